@@ -1,0 +1,79 @@
+"""Distances between two blocks of vectors, computed inside one task with bounded memory."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from trainyard.batches import row_chunks
+
+# Matrix products lose about this share of a squared length to rounding, with a wide margin.
+_ROUNDING = 1e-11
+
+
+def geometry(vectors: np.ndarray, metric: str) -> np.ndarray:
+    """Points whose Euclidean distances rank as ``metric`` ranks the vectors."""
+    if metric == "euclidean":
+        return vectors
+    if metric == "cosine":
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    raise ValueError(f"the metric must be 'euclidean' or 'cosine', got {metric!r}")
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All squared distances by a matrix product: fast, but subject to rounding."""
+    squares = (-2 * left) @ right.T
+    squares += np.square(left).sum(axis=1)[:, None]
+    squares += np.square(right).sum(axis=1)
+    return np.maximum(squares, 0, out=squares)
+
+
+def kth_smallest(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The k-th smallest value of each row; infinity if rows are shorter than that."""
+    if k > matrix.shape[1]:
+        return np.full(len(matrix), np.inf)
+    return np.partition(matrix, k - 1, axis=1)[:, k - 1]
+
+
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Cosines along the last axis. For vectors of counts, equal cosines come out exactly equal."""
+    product = (left * right).sum(axis=-1)
+    lengths = np.square(left).sum(axis=-1) * np.square(right).sum(axis=-1)
+    return np.sign(product) * np.sqrt(product * product / lengths)
+
+
+def closest(
+    queries: np.ndarray,
+    corpus: np.ndarray,
+    k: int,
+    metric: str = "euclidean",
+    reach: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, corpus rows and distances of each query's ``k`` nearest; earlier rows win ties.
+
+    ``reach`` gives per query a squared distance beyond which nothing is wanted. A matrix product
+    draws up a generous shortlist, whose distances are then computed directly.
+    """
+    if not len(queries) or not len(corpus):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+    points, targets = geometry(queries, metric), geometry(corpus, metric)
+    found = []
+    for chunk in row_chunks(len(queries), len(corpus)):
+        rough = squared_distances(points[chunk], targets)
+        limit = kth_smallest(rough, k)
+        if reach is not None:
+            limit = np.minimum(limit, reach[chunk])
+        limit += _ROUNDING * (limit + np.square(points[chunk]).sum(axis=1))
+        rows, columns = np.nonzero(rough <= limit[:, None])
+        rows = rows + chunk.start
+
+        exact = np.empty(len(rows))
+        for pairs in row_chunks(len(rows), corpus.shape[1]):
+            left, right = queries[rows[pairs]], corpus[columns[pairs]]
+            if metric == "cosine":
+                exact[pairs] = 1 - cosines(left, right)
+            else:
+                exact[pairs] = np.sqrt(np.square(left - right).sum(axis=1))
+        ranked = np.lexsort((columns, exact, rows))
+        best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append((rows[best], columns[best], exact[best]))
+    return tuple(np.concatenate(part) for part in zip(*found))
