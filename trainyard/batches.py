@@ -1,26 +1,45 @@
 """Moving between Arrow batches and numpy matrices inside tasks."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trainyard.execution import task_count
 
+_PACKED_TYPE = "<f4"
 _VALUES_PER_CHUNK = 1 << 21
 _VALUES_PER_STRIPE = 1 << 14
 _STRIPE_SCHEMA = "start long, terms binary"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long, non-null arrays as a matrix of doubles."""
+    """A column of equally long, non-null arrays, or of ``packed`` ones, as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), _PACKED_TYPE)
+    width = len(values) // max(len(vectors), 1)
+    return values.astype(np.float64, copy=False).reshape(len(vectors), width)
+
+
+def packed(vector: Column) -> Column:
+    """A vector as the bytes of its single-precision values. Null stays null.
+
+    Parquet handles an array value by value, so long vectors are far faster to store this way.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        rows = iter(to_matrix(vectors.drop_null()).astype(_PACKED_TYPE))
+        present = vectors.is_valid().to_pylist()
+        return pa.array([next(rows).tobytes() if given else None for given in present], pa.binary())
+
+    return pack(vector)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -36,6 +36,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own, which later steps read rather than compute again.
+
+    The optimizer copies an expression into every filter that uses it, including the null checks
+    that it infers for joins. It does not look through a generator. Use one per ``select``.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf

@@ -122,12 +122,13 @@ def model_tensor(
     """
     if not 0 < crop <= resize:
         raise ValueError(f"cannot crop {crop} pixels from a side of {resize}")
+    is_central = seed is None
 
     def prepare(stack: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         sides = np.array(stack.shape[1:3])
         resized = resize * sides // sides.min()
         # Per picture: the first row and column of the square, and whether to mirror it.
-        if seed is None:
+        if is_central:
             choices = np.array([[*((resized - crop) // 2), 0]])
         else:
             limits = [*(resized - crop + 1), 2]

@@ -8,15 +8,18 @@ the overlap by position and by bitmap (Sandes et al., 2020). Only the survivors
 only once per distinct pair of names.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from difflib import SequenceMatcher
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.execution import task_count
-from trainyard.functions.core import ColumnOrName
+from trainyard.functions.core import computed_once
+from trainyard.functions.similarity import edit_similarity, matching_ratio
+
+SCORERS = {"ratio": matching_ratio, "levenshtein": edit_similarity}
 
 # The commonest characters of names, commonest last. The order affects speed only.
 _COMMON_CHARACTERS = "gbmdkhslnrtuoiea "
@@ -26,27 +29,6 @@ _BITMAP_WORDS = 4
 _ROUNDING_MARGIN = 1e-9
 
 
-def matching_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The Ratcliff-Obershelp similarity, from longest common substrings. It is not symmetric."""
-
-    @F.arrow_udf("double")
-    def ratio(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        ratios = (SequenceMatcher(None, a, b, autojunk=False).ratio() for a, b in pairs)
-        return pa.array(ratios, pa.float64())
-
-    # Keeps the optimizer from scoring once for a filter and again for the result.
-    return ratio.asNondeterministic()(left, right)
-
-
-def edit_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """One minus the Levenshtein distance over the longer length."""
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
-
-
-SCORERS = {"ratio": matching_ratio, "levenshtein": edit_similarity}
-
-
 def fuzzy_join(
     left: DataFrame,
     right: DataFrame,
@@ -118,12 +100,12 @@ def _leading_tokens(df: DataFrame, name: str, block: Sequence[str], bound: float
             instr('{_COMMON_CHARACTERS}', char) / pow(index + 2 - array_position(chars, char), 2),
             'token',
             xxhash64(char, index - array_position(chars, char))
-        ))).token AS tokens"""
+        ))).token"""
     bitmaps = (
-        f"""aggregate(
+        f"""coalesce(aggregate(
             filter(tokens, token -> pmod(shiftright(token, 6), {_BITMAP_WORDS}) = {word}),
             0L, (bits, token) -> bits | shiftleft(1L, int(token & 63))
-        ) AS bits_{word}"""
+        ), 0) AS bits_{word}"""
         for word in range(_BITMAP_WORDS)
     )
     may_all_differ = f"size(tokens) - int(floor(size(tokens) * {bound / (2 - bound)}D))"
@@ -131,8 +113,8 @@ def _leading_tokens(df: DataFrame, name: str, block: Sequence[str], bound: float
         df.select(*block, F.col(name).alias("name"))
         .where("length(name) > 0")
         .distinct()
-        .selectExpr("*", "sort_array(split(name, '')) AS chars")
-        .selectExpr("*", tokens)
+        .withColumn("chars", F.sort_array(F.split("name", "")))
+        .withColumn("tokens", computed_once(F.expr(tokens)))
         .selectExpr("*", "size(tokens) AS size", *bitmaps)
         .selectExpr("*", f"posexplode_outer(slice(tokens, 1, {may_all_differ})) AS (place, token)")
         .selectExpr("* EXCEPT (chars, tokens, place)", "size - place AS remaining")

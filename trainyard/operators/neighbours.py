@@ -181,7 +181,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _sample(vectors: DataFrame, metric: str) -> tuple[int, np.ndarray]:
     """The row count, and a repeatable random sample of bounded size."""
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    is_packed = dict(vectors.dtypes)["vector"] == "binary"
+    length = "length(vector) div 4" if is_packed else "size(vector)"
+    count, width = vectors.selectExpr("count(*)", f"max({length})").first()
     size = min(32 * math.isqrt(count), (count + 1) // 2, _MAX_SAMPLE_VALUES // (width or 1))
     ticket = F.shiftrightunsigned(F.xxhash64("id"), 1)
     thinned = vectors.where(ticket <= 2.0**63 * (2 * size + 64) / max(count, 1))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import row_chunks, to_matrix
+from trainyard.batches import packed, row_chunks, to_matrix
 from trainyard.distances import cosines
 from trainyard.functions.chunks import text_chunks
 from trainyard.operators.neighbours import nearest_neighbours
@@ -25,7 +25,7 @@ def chunk_documents(documents: DataFrame, size: int = 500) -> DataFrame:
 
 def embed_passages(passages: DataFrame, embed: Embedder) -> DataFrame:
     """Add each passage's ``vector``. Stored, the result is the index that ``retrieve`` searches."""
-    return passages.withColumn("vector", embed(F.col("chunk")))
+    return passages.withColumn("vector", packed(embed(F.col("chunk"))))
 
 
 def retrieve(questions: DataFrame, index: DataFrame, embed: Embedder, k: int = 10) -> DataFrame:

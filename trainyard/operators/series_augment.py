@@ -75,7 +75,7 @@ def time_warp(
 ) -> DataFrame:
     """Move each sample to ``time_<axis>`` at a smoothly varying speed, and resample evenly."""
     draws = Draws(seed, "time warp", "series_id")
-    places = {"step": "pos", "next_step": "pos + 1"}
+    places = {"step": "pos", "next_step": "least(pos + 1, n - 1)"}
     speeds = _with_curves(materialize(samples), places, draws, sigma, knots, axes)
     in_ticks = f"bigint(greatest({{}}, {_SLOWEST_SPEED}D) * {_TICKS_PER_RECORDING}D / n)"
     names = [f"{place}_{axis}" for place in places for axis in axes]

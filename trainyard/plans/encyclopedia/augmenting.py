@@ -51,11 +51,9 @@ def export_variants(
     return varied
 
 
-def abstract_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def abstract_sentences(pages: DataFrame) -> DataFrame:
     """``page_id``, ``topic`` and ``words`` of the labelled abstracts that have a word."""
-    labelled = ABSTRACTS.table(spark, data_dir).where(
-        "topic IS NOT NULL AND description RLIKE '[A-Za-z]'"
-    )
+    labelled = pages.where("topic IS NOT NULL AND description RLIKE '[A-Za-z]'")
     return labelled.select("page_id", "topic", plain_words("description").alias("words"))
 
 
@@ -67,10 +65,11 @@ def before_and_after(sentences: DataFrame, augmenter: SentenceAugmenter, method:
 
 def text_random_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abstract with one random swap of two words for every ten words."""
-    return before_and_after(abstract_sentences(spark, data_dir), SentenceAugmenter("page_id"), "swap")
+    sentences = abstract_sentences(ABSTRACTS.table(spark, data_dir))
+    return before_and_after(sentences, SentenceAugmenter("page_id"), "swap")
 
 
 def text_random_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abstract with about a tenth of its words dropped at random."""
-    sentences = abstract_sentences(spark, data_dir)
+    sentences = abstract_sentences(ABSTRACTS.table(spark, data_dir))
     return before_and_after(sentences, SentenceAugmenter("page_id"), "delete")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import spread
+from trainyard.functions.core import computed_once
 from trainyard.functions.markup import clean_wiki, is_redirect, wiki_body
 from trainyard.functions.text import tokens
 from trainyard.models.word_vectors import fit_word_vectors
@@ -25,9 +26,7 @@ def clean_wiki_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """
     if not is_finished(spark, f"{output}/pages"):
         bodies = spread(WIKI_DUMP.read(spark, dump)).select(
-            # Exploding keeps the optimizer from extracting the body again for the filter.
-            "page_id",
-            F.explode(F.array(wiki_body("page_xml"))).alias("body"),
+            "page_id", computed_once(wiki_body("page_xml")).alias("body")
         )
         cleaned = (
             bodies.where(~is_redirect("body"))

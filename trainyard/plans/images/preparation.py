@@ -75,6 +75,25 @@ def augment_pictures(
     )
 
 
+def prepare_tensors(
+    spark: SparkSession,
+    pictures: str,
+    resize: int = 256,
+    crop: int = 224,
+    training_seed: int | None = None,
+) -> DataFrame:
+    """Resize and crop each usable picture to a model input, as normalised RGB and as raw BGR.
+
+    The crop is central. With a ``training_seed`` it is random, and mirrored half of the time.
+    """
+    seed = None if training_seed is None else Draws(training_seed, "crop", "file_path").bits()
+    return spread(PICTURES.read(spark, pictures).where(is_usable())).select(
+        "file_path",
+        model_tensor(resize, crop, seed=seed).alias("rgb_normalized"),
+        model_tensor(resize, crop, normalize=False, bgr=True, seed=seed).alias("bgr_raw"),
+    )
+
+
 def image_folder_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's class, its split and its new path, with 80% of every class for training."""
     output = scratch_folder(spark, "picture-splits")
@@ -94,11 +113,7 @@ def image_random_augment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_tensor_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture as a 14 by 14 model input, both as normalised RGB and as raw BGR."""
-    return spread(PICTURES.table(spark, data_dir).where(is_usable())).select(
-        "file_path",
-        model_tensor(resize=16, crop=14).alias("rgb_normalized"),
-        model_tensor(resize=16, crop=14, normalize=False, bgr=True).alias("bgr_raw"),
-    )
+    return prepare_tensors(spark, PICTURES.path(data_dir), resize=16, crop=14)
 
 
 def image_edge_filters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import spread
+from trainyard.functions.core import computed_once
 from trainyard.functions.dates import date_to_epoch
 from trainyard.functions.text import WHITE_SPACE
 from trainyard.sources.datasets import RATING_FILES
@@ -35,7 +36,8 @@ def parse_rating_files(files: DataFrame) -> DataFrame:
     lines = (
         spread(stretches)
         .selectExpr("file_id", "header", "first_no", "posexplode(lines) AS (offset, line)")
-        .withColumns({"line_no": F.expr("first_no + offset"), "line": F.btrim("line", blanks)})
+        .withColumn("line_no", F.expr("first_no + offset"))
+        .withColumn("line", computed_once(F.btrim("line", blanks)))
         .where("line != '' AND (line_no > 1 OR header IS NULL)")
     )
     well_formed = F.col("header").isNotNull() & F.col("line").rlike(_RATING)

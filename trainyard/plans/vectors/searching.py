@@ -16,27 +16,27 @@ NEIGHBOURS = 30
 PERPLEXITY = 10
 
 
-def embedding_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``id``, ``vector`` and ``label`` of the embeddings that are complete and finite."""
-    usable = EMBEDDINGS.table(spark, data_dir).where(is_finite_vector("embedding", WIDTH))
+    usable = embeddings.where(is_finite_vector("embedding", WIDTH))
     return usable.selectExpr("vec_id AS id", "embedding AS vector", "label")
 
 
 def vector_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 nearest neighbours of every vector."""
-    graph = neighbour_graph(embedding_vectors(spark, data_dir), NEIGHBOURS)
+    graph = neighbour_graph(usable_vectors(EMBEDDINGS.table(spark, data_dir)), NEIGHBOURS)
     return graph.withColumnRenamed("id", "vec_id")
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 neighbours of every vector, at least about 85% of which are among its 30 nearest."""
-    graph = neighbour_graph(embedding_vectors(spark, data_dir), NEIGHBOURS, recall=0.85)
+    graph = neighbour_graph(usable_vectors(EMBEDDINGS.table(spark, data_dir)), NEIGHBOURS, recall=0.85)
     return graph.withColumnRenamed("id", "vec_id")
 
 
 def vector_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric affinities that a t-SNE layout fits; none unless all have 30 neighbours."""
-    vectors = embedding_vectors(spark, data_dir)
+    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
     count = vectors.count()
     graph = neighbour_graph(vectors.where(F.lit(count > NEIGHBOURS)), NEIGHBOURS)
     return symmetrize(conditional_affinities(graph, PERPLEXITY), count)
@@ -44,6 +44,7 @@ def vector_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_mmr_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, ten of its 20 nearest that are relevant to it but unlike each other."""
-    vectors = embedding_vectors(spark, data_dir).where("exists(vector, value -> value != 0)")
+    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
+    vectors = vectors.where("exists(vector, value -> value != 0)")
     picks = mmr_rerank(neighbour_graph(vectors, 20), vectors, vectors, k=10)
     return picks.selectExpr("id AS query_id", "place", "neighbor_id AS vec_id", "relevance")

@@ -9,19 +9,19 @@ from trainyard.execution import spread
 from trainyard.functions.arrays import ACTIVATIONS, as_vector, k_max_pool, log_softmax
 from trainyard.functions.core import all_finite
 from trainyard.operators.matrices import center_and_scale, with_principal_components
-from trainyard.plans.vectors.searching import embedding_vectors
+from trainyard.plans.vectors.searching import usable_vectors
 from trainyard.sources.datasets import EMBEDDINGS, PAYMENT_COMPONENTS, PAYMENTS
 
 
 def vector_center_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component of each vector, centred, and scaled so that the largest value is 1."""
-    scaled = center_and_scale(embedding_vectors(spark, data_dir))
+    scaled = center_and_scale(usable_vectors(EMBEDDINGS.table(spark, data_dir)))
     return scaled.selectExpr("id AS vec_id", "posexplode(vector) AS (pos, value)")
 
 
 def vector_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's first two principal components."""
-    projected = with_principal_components(embedding_vectors(spark, data_dir))
+    projected = with_principal_components(usable_vectors(EMBEDDINGS.table(spark, data_dir)))
     return projected.selectExpr("id AS vec_id", "components[0] AS pc1", "components[1] AS pc2")
 
 

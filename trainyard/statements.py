@@ -1,7 +1,7 @@
 """The SQL files that state, independently of the Spark code, what the queries return.
 
 They are written in DuckDB's dialect, over views named like the tables. A file can use another
-one of its folder as a subquery by naming it: ``FROM {{other}}``.
+one as a subquery by naming it: ``FROM {{other}}``.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ import re
 from pathlib import Path
 
 
-def read_statements(root: Path = Path(__file__).parent) -> dict[str, str]:
-    """All statements below ``root`` by file name, each with its subqueries filled in."""
-    return {path.stem: _expanded(path) for path in sorted(root.rglob("*.sql"))}
+def read_statements(*more_folders: Path) -> dict[str, str]:
+    """This package's statements, and those below ``more_folders``, by file name and ready to run."""
+    folders = (Path(__file__).parent, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
+    def expanded(name: str) -> str:
+        text = files[name].read_text(encoding="utf-8")
+        return re.sub(r"\{\{(\w+)\}\}", lambda use: f"({expanded(use[1])})", text)
 
-def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"({_expanded(path.with_stem(use[1]))})", text)
+    return {name: expanded(name) for name in files}

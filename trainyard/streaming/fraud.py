@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.functions.core import computed_once
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.functions.geo import extract_point
 from trainyard.functions.payloads import number_fields
@@ -107,7 +108,7 @@ def _payments(spark: SparkSession, requests: str, *routes: str) -> DataFrame:
     """Requests with their ``features``, or, if those cannot be read, with their ``payload``."""
     return (
         route_requests(spark, requests, *routes)
-        .withColumn("features", number_fields("payload", PAYLOAD_KEYS))
+        .withColumn("features", computed_once(number_fields("payload", PAYLOAD_KEYS)))
         .selectExpr("request_id", "features", "if(features IS NULL, payload, NULL) AS payload")
     )
 
