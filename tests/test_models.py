@@ -73,8 +73,10 @@ def test_saved_text_classifier_scores_like_the_original(spark, texts, tmp_path,
     assert original == reloaded and all(chances[label] > 0.9 for _, label, _, chances in original)
 
 
-def test_words_that_occur_together_get_similar_vectors(texts):
-    words, _, vectors = zip(*fit_word_vectors(texts, F.col("words"), dimensions=8, epochs=3).collect())
+@pytest.mark.parametrize("trained", [30, 24])
+def test_words_that_occur_together_get_similar_vectors(texts, trained):
+    learned = fit_word_vectors(texts, "id", F.col("words"), 8, epochs=3, max_trained_words=trained)
+    words, _, vectors = zip(*learned.collect())
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = (units @ units.T - 2 * np.eye(30)).argmax(axis=1)
     assert all(word[0] == words[other][0] for word, other in zip(words, nearest))

@@ -122,17 +122,20 @@ def edit_similarity(a, b):
     return 1 - costs[-1] / max(len(a), len(b))
 
 
-@pytest.mark.parametrize(("scorer", "threshold"), [("ratio", 0.0), ("ratio", 0.8), ("levenshtein", 0.5)])
-def test_fuzzy_filters_lose_no_pair(spark, scorer, threshold):
+@pytest.mark.parametrize(
+    ("scorer", "threshold", "broadcast_bytes"),
+    [("ratio", 0.0, 1 << 20), ("ratio", 0.8, 1 << 20), ("ratio", 0.6, 0), ("levenshtein", 0.5, 1 << 20)],
+)
+def test_fuzzy_filters_lose_no_pair(spark, scorer, threshold, broadcast_bytes):
     dice = random.Random(1)
     left, right = (
         {"".join(dice.choices("aaebZ 🙂", k=dice.randint(1, 12))) for _ in range(120)} for _ in "lr"
     )
     score = edit_similarity if scorer == "levenshtein" else lambda a, b: SequenceMatcher(None, a, b).ratio()
     frames = local_frame(spark, zip(left), "a string"), local_frame(spark, zip(right), "b string")
-    found = fuzzy_join(*frames, "a", "b", threshold, scorer=scorer).select("a", "b", "similarity")
+    found = fuzzy_join(*frames, "a", "b", threshold, (), scorer, broadcast_bytes)
     expected = sorted((a, b, score(a, b)) for a in left for b in right if score(a, b) > threshold)
-    assert expected and tuples(found) == expected
+    assert expected and tuples(found["a", "b", "similarity"]) == expected
 
 
 def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):

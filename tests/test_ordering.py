@@ -31,13 +31,13 @@ def test_running_sums_equal_those_of_a_plain_window(skewed, by):
 
 
 def test_a_hot_group_is_cut_into_small_pieces(skewed):
-    slicing = ordering._sampled_slicing(skewed, ["time", "id"], ["g"])
-    assert max(size for *_, size in skewed.groupBy(slicing.slice, "g").count().collect()) < 500
+    sliced = ordering._sliced_if_skewed(skewed, ["time", "id"], ["g"])
+    assert max(size for *_, size in sliced.groupBy("_slice", "g").count().collect()) < 500
 
 
 def test_even_groups_need_no_slicing(spark):
     even = spark.range(3000).selectExpr("id", "id % 500 AS g")
-    assert ordering._sampled_slicing(even, ["id"], ["g"]) is None
+    assert ordering._sliced_if_skewed(even, ["id"], ["g"]) is even
 
 
 def test_large_tables_are_thinned_before_sampling(skewed, monkeypatch):
@@ -45,6 +45,13 @@ def test_large_tables_are_thinned_before_sampling(skewed, monkeypatch):
     assert ordering.with_position(skewed, ["id"]).where("position != id").isEmpty()
 
 
+def test_planning_stays_quick_with_the_partitions_of_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    numbered = ordering.with_position(session.range(0, 20_000, 1, 1), ["id"])
+    assert numbered.where("position = id").count() == 20_000
+
+
 def test_trailing_windows_see_across_blocks(spark):
     found = ordering.with_trailing_window(
         spark.range(50),

@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 # Class lists and per-class figures are collected and broadcast; this is their size bound.
 MAX_CLASSES = 100_000
 
-_BYTES_PER_SCAN_TASK = 128 << 20
+BYTES_PER_SCAN_TASK = 128 << 20
 _MAX_CONCURRENT_JOBS = 16
 
 
@@ -56,10 +56,10 @@ def estimated_bytes(df: DataFrame) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly work on each row.
 
-    A large table already has enough partitions and is returned as it is, without a shuffle.
+    A table that is large, or in many files, has enough partitions and is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * _BYTES_PER_SCAN_TASK:
+    if estimated_bytes(df) < cores * BYTES_PER_SCAN_TASK and len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

@@ -27,7 +27,7 @@ class CentroidClassifier:
     def fit(cls, examples: DataFrame) -> CentroidClassifier:
         """Average the ``features`` of each ``label``."""
         means = (
-            examples.select("label", F.posexplode("features"))
+            examples.select("label", F.posexplode_outer("features"))
             .groupBy("label", "pos")
             .agg(F.avg("col").alias("mean"))
             .groupBy("label")

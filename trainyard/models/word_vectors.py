@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize, task_count
+from trainyard.execution import lookup_table, task_count
 from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.operators.vocabulary import word_counts
+from trainyard.operators.vocabulary import encode_words, rank_words, word_counts
 
 # Workers learn apart and are then averaged, so each needs enough text to learn from.
 _MIN_WORDS_PER_WORKER = 50_000
@@ -17,28 +18,68 @@ _MIN_WORDS_PER_WORKER = 50_000
 
 def fit_word_vectors(
     corpus: DataFrame,
+    key: str,
     words: Column,
     dimensions: int = 50,
     window: int = 5,
     min_count: int = 5,
     epochs: int = 1,
+    max_trained_words: int = 1_000_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``word``, ``n_occurrences`` and ``vector`` of all words that occur ``min_count`` times."""
-    counts = materialize(word_counts(corpus, words, min_count))
-    occurrences = counts.agg(F.sum("n_occurrences")).first()[0]
-    if not occurrences:
+    """``word``, ``n_occurrences`` and ``vector`` of all words that occur ``min_count`` times.
+
+    MLlib broadcasts its whole vocabulary, so only the ``max_trained_words`` most frequent words
+    are trained one by one, and any others under one shared id. Each of those then gets the mean
+    vector of the windows in which it occurs (Khodak et al., 2018), by joins.
+    """
+    counts = lookup_table(word_counts(corpus, words, min_count))
+    size, occurrences = counts.agg(F.count("*"), F.sum("n_occurrences")).first()
+    if not size:
         return counts.withColumn("vector", F.lit(None).cast("array<float>"))
 
+    workers = min(task_count(corpus.sparkSession), occurrences // _MIN_WORDS_PER_WORKER + 1)
     learner = Word2Vec(
         vectorSize=dimensions,
         windowSize=window,
         minCount=min_count,
         maxIter=epochs,
-        numPartitions=min(task_count(corpus.sparkSession), occurrences // _MIN_WORDS_PER_WORKER + 1),
+        numPartitions=workers,
         seed=seed,
         inputCol="words",
     )
-    vectors = learner.fit(corpus.select(words.alias("words"))).getVectors()
+    texts = corpus.select(key, words.alias("words"))
+    if size <= max_trained_words:
+        vectors = learner.fit(texts).getVectors()
+    else:
+        vectors = _fit_large_vocabulary(texts, key, counts, learner, max_trained_words)
     as_floats = vector_to_array(F.col("vector"), "float32")
     return counts.join(vectors.withColumn("vector", as_floats), "word")
+
+
+def _fit_large_vocabulary(
+    texts: DataFrame, key: str, counts: DataFrame, learner: Word2Vec, max_trained_words: int
+) -> DataFrame:
+    shared_id, window = 0, learner.getWindowSize()
+    frequent = rank_words(counts, max_trained_words, first_id=shared_id + 1)
+    ids = lookup_table(counts.select("word").join(frequent, "word", "left").fillna(shared_id))
+    encoded = encode_words(texts, key, "words", ids)
+    model = learner.fit(encoded.selectExpr("CAST(word_ids AS array<string>) AS words"))
+    trained = lookup_table(model.getVectors().selectExpr("int(word) AS word_id", "vector"))
+
+    windows = f"""inline(transform(words, (word, at) -> struct(
+        word, slice(words, greatest(at - {window}, 0) + 1, least(at, {window}) + {window + 1}) AS near
+    )))"""
+    others = (
+        texts.selectExpr(windows)
+        .join(ids.where(F.col("word_id") == shared_id), "word", "left_semi")
+        .selectExpr("word AS centre", "explode(near) AS word")
+        .join(ids, "word")
+        .groupBy("centre", "word_id")
+        .count()
+        .join(trained, "word_id")
+        .groupBy(F.col("centre").alias("word"))
+        .agg(Summarizer.mean(F.col("vector"), F.col("count").cast("double")).alias("vector"))
+    )
+    own = ids.where(F.col("word_id") != shared_id).join(trained, "word_id")
+    return own.select("word", "vector").unionByName(others)

@@ -24,6 +24,7 @@ SCORERS = {"ratio": matching_ratio, "levenshtein": edit_similarity}
 # The commonest characters of names, commonest last. The order affects speed only.
 _COMMON_CHARACTERS = "gbmdkhslnrtuoiea "
 _BITMAP_WORDS = 4
+_TOKEN_ROW_BYTES = 80
 
 # Filters use a slightly lower threshold, so that rounding can never lose a match.
 _ROUNDING_MARGIN = 1e-9
@@ -37,6 +38,7 @@ def fuzzy_join(
     threshold: float = 0.6,
     block: Sequence[str] = (),
     scorer: str = "ratio",
+    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """For each distinct left name, all right rows with a ``similarity`` above ``threshold``.
 
@@ -51,18 +53,30 @@ def fuzzy_join(
         f"least(2 * l.remaining, 2 * r.remaining, l.size + r.size - ({unshared}))"
         f" >= {bound}D * (l.size + r.size)"
     )
-    left_tokens = _leading_tokens(left, left_name, block, bound).alias("l")
-    right_tokens = _leading_tokens(right, right_name, block, bound).alias("r")
-    candidates = (
-        left_tokens.join(right_tokens, [*block, "token"])
+    tasks = task_count(left.sparkSession)
+    left_names = _distinct_names(left, left_name, block).withColumn("lot", F.xxhash64("name"))
+    # A fixed count, because the names are few in bytes but each meets many others.
+    left_tokens = _leading_tokens(left_names.repartition(tasks, "lot"), bound)
+    right_tokens = _leading_tokens(_distinct_names(right, right_name, block), bound)
+
+    on = [*block, "token"]
+    token_bytes = F.length(right_name).cast("long") * (F.octet_length(right_name) + _TOKEN_ROW_BYTES)
+    if (right.agg(F.sum(token_bytes)).first()[0] or 0) <= max_broadcast_bytes:
+        # Each name's candidates then stay in its partition, and no pair is ever shuffled.
+        right_tokens = F.broadcast(right_tokens)
+    else:
+        # An alphabet has few characters, so every token is a hot key.
+        left_tokens = left_tokens.withColumn("salt", F.pmod("lot", tasks))
+        right_tokens = right_tokens.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS salt")
+        on.append("salt")
+
+    return (
+        left_tokens.alias("l")
+        .join(right_tokens.alias("r"), on)
         .where(may_match)
-        .select(*block, F.col("l.name").alias(left_name), F.col("r.name").alias(right_name))
-        # A fixed count, because these rows are few in bytes but slow to score.
-        .repartition(task_count(left.sparkSession), left_name, right_name)
+        .select("lot", *block, F.col("l.name").alias(left_name), F.col("r.name").alias(right_name))
         .distinct()
-    )
-    return (
-        candidates.withColumn("similarity", SCORERS[scorer](left_name, right_name))
+        .withColumn("similarity", SCORERS[scorer](left_name, right_name))
         .where(F.col("similarity") > threshold)
         .join(right, [*block, right_name])
     )
@@ -89,8 +103,12 @@ def _first_row(df: DataFrame, by: str, order_by: Sequence[Column]) -> DataFrame:
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _leading_tokens(df: DataFrame, name: str, block: Sequence[str], bound: float) -> DataFrame:
-    """The rarest tokens of each distinct name, of which any match must share at least one.
+def _distinct_names(df: DataFrame, name: str, block: Sequence[str]) -> DataFrame:
+    return df.select(*block, F.col(name).alias("name")).where("name != ''").distinct()
+
+
+def _leading_tokens(names: DataFrame, bound: float) -> DataFrame:
+    """The rarest tokens of each name, of which any match must share at least one.
 
     A token is a character together with the number of times it has occurred in the name so far.
     """
@@ -110,10 +128,7 @@ def _leading_tokens(df: DataFrame, name: str, block: Sequence[str], bound: float
     )
     may_all_differ = f"size(tokens) - int(floor(size(tokens) * {bound / (2 - bound)}D))"
     return (
-        df.select(*block, F.col(name).alias("name"))
-        .where("length(name) > 0")
-        .distinct()
-        .withColumn("chars", F.sort_array(F.split("name", "")))
+        names.withColumn("chars", F.sort_array(F.split("name", "")))
         .withColumn("tokens", computed_once(F.expr(tokens)))
         .selectExpr("*", "size(tokens) AS size", *bitmaps)
         .selectExpr("*", f"posexplode_outer(slice(tokens, 1, {may_all_differ})) AS (place, token)")

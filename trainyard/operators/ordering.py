@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trainyard.execution import estimated_bytes, task_count
-from trainyard.functions.core import ColumnOrName, as_column, bind, constant, whole_quotient
+from trainyard.functions.core import ColumnOrName, as_column, constant, whole_quotient
 from trainyard.functions.draws import Draws
 
 _SLICES_PER_PARTITION = 4
@@ -36,13 +35,6 @@ _EXACT_JSON = {
 }
 
 
-class _Slicing(NamedTuple):
-    """A row's slice, and its piece, which is null if no slice boundary touches its group."""
-
-    slice: Column
-    piece: Column
-
-
 def with_running_sums(
     df: DataFrame,
     values: Mapping[str, Column],
@@ -50,7 +42,7 @@ def with_running_sums(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """For each entry of ``values`` add ``name``, its sum up to this row, and ``name_total``."""
-    return _running_sums(df, values, order_by, by, _sampled_slicing(df, order_by, by))
+    return _running_sums(_sliced_if_skewed(df, order_by, by), values, order_by, by)
 
 
 def with_position(
@@ -72,8 +64,8 @@ def with_random_position(
     slice_bits = (_slice_count(df) - 1).bit_length()
     # Random tickets are evenly spread, so their top bits make equal slices without sampling.
     top_bits = F.shiftright(ticket, 64 - slice_bits) + (1 << (slice_bits - 1))
-    slicing = _Slicing(top_bits.cast("int"), F.col(_SLICE))
-    counted = _running_sums(df, {"_rows": F.lit(1)}, [ticket, key], (), slicing)
+    sliced = df.withColumns(dict.fromkeys((_SLICE, _PIECE), top_bits.cast("int")))
+    counted = _running_sums(sliced, {"_rows": F.lit(1)}, [ticket, key], by=())
     return _as_position(counted, position, size)
 
 
@@ -139,34 +131,35 @@ def _group_key(by: Sequence[str]) -> Column:
     return F.struct(*by) if by else F.struct(F.lit(0).alias("everything"))
 
 
-def _sampled_slicing(
+def _sliced_if_skewed(
     df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str]
-) -> _Slicing | None:
-    """Slice at evenly spaced keys of a sample; None if no group is large enough to need it."""
+) -> DataFrame:
+    """Add each row's slice and piece, unless a sample shows that no group needs cutting.
+
+    The piece is null in groups that no slice boundary touches.
+    """
     group = _group_key(by)
     order = (as_column(column).alias(f"order_{number}") for number, column in enumerate(order_by))
     key = F.struct(group.alias("group"), *order)
     keys = df.select(key.alias("key"))
     boundaries = _boundaries(keys, _slice_count(df))
     if not any(first.group == third.group for first, third in zip(boundaries, boundaries[2:])):
-        return None
+        return df
 
     listed = F.lit(f"[{','.join(boundary.key for boundary in boundaries)}]")
     bounds = F.sort_array(F.from_json(listed, ArrayType(keys.schema[0].dataType), _EXACT_JSON))
-    strides = constant([1 << n for n in range(len(boundaries).bit_length())][::-1], "array<int>")
-
-    def binary_search(row_key: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(bounds, further - 1) <= row_key, further).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+    # A binary search for the number of boundaries up to the key. One projection per step keeps it
+    # in generated code, where a lambda would be interpreted, and twenty times slower.
+    sliced, passed = df.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for step in reversed(range(len(boundaries).bit_length())):
+        further = passed + (1 << step)
+        reaches = F.get(bounds, further - 1) <= key
+        sliced = sliced.withColumn(_SLICE, F.when(reaches, further).otherwise(passed))
 
-    index = F.col(_SLICE)
-    opens_slice = F.get(bounds, index - 1)["group"] == group
-    closes_slice = F.get(bounds, index)["group"] == group
-    piece = F.when(opens_slice, 2 * index).when(closes_slice, 2 * index + 1)
-    return _Slicing(bind(key, binary_search), piece)
+    opens_slice = F.get(bounds, passed - 1)["group"] == group
+    closes_slice = F.get(bounds, passed)["group"] == group
+    piece = F.when(opens_slice, 2 * passed).when(closes_slice, 2 * passed + 1)
+    return sliced.withColumn(_PIECE, piece)
 
 
 def _boundaries(keys: DataFrame, slices: int) -> list[Row]:
@@ -191,11 +184,9 @@ def _running_sums(
     values: Mapping[str, Column],
     order_by: Sequence[ColumnOrName],
     by: Sequence[str],
-    slicing: _Slicing | None,
 ) -> DataFrame:
     offsets: dict[str, tuple[Column, Column]] = {}
-    if slicing is not None:
-        df = df.withColumn(_SLICE, slicing.slice).withColumn(_PIECE, slicing.piece)
+    if _SLICE in df.columns:
         offsets = _piece_offsets(df, values, by)
         by = [_SLICE, *by]
 
@@ -215,10 +206,11 @@ def _piece_offsets(
     sliced: DataFrame, values: Mapping[str, Column], by: Sequence[str]
 ) -> dict[str, tuple[Column, Column]]:
     """Per value, its sum over the earlier pieces of a row's group, and over all other pieces."""
-    cut_group = F.when(F.col(_PIECE).isNotNull(), _group_key(by))
+    # Not a filter: the optimizer would copy the whole binary search into it, step by step.
+    is_cut = F.col(_PIECE).isNotNull()
     totals = (
-        sliced.groupBy(_PIECE, cut_group.alias("_group"))
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        sliced.groupBy(_PIECE, F.when(is_cut, _group_key(by)).alias("_group"))
+        .agg(*(F.sum(F.when(is_cut, value)).alias(name) for name, value in values.items()))
         .withColumn("_group", F.to_json("_group", _EXACT_JSON))
     )
     pieces = sorted(row for row in totals.collect() if row[_PIECE] is not None)

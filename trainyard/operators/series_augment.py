@@ -8,14 +8,14 @@ so each of its rows can work that out for itself.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize
 from trainyard.functions.core import all_finite
+from trainyard.functions.curves import random_curve
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.ordering import with_position, with_running_sums
 
@@ -63,7 +63,13 @@ def magnitude_warp(
 ) -> DataFrame:
     """Multiply each axis of a recording by a smooth random curve ``factor_<axis>`` near 1."""
     draws = Draws(seed, "magnitude warp", "series_id")
-    return _apply_factors(_with_curves(samples, {"factor": "pos"}, draws, sigma, knots, axes), axes)
+    factors = {
+        f"factor_{axis}": F.when(F.col("n") == 1, 1.0).otherwise(
+            random_curve(draws.fork(axis).bits(), _share_passed("pos"), sigma, knots)
+        )
+        for axis in axes
+    }
+    return _apply_factors(samples.withColumns(factors), axes)
 
 
 def time_warp(
@@ -75,13 +81,15 @@ def time_warp(
 ) -> DataFrame:
     """Move each sample to ``time_<axis>`` at a smoothly varying speed, and resample evenly."""
     draws = Draws(seed, "time warp", "series_id")
-    places = {"step": "pos", "next_step": "least(pos + 1, n - 1)"}
-    speeds = _with_curves(materialize(samples), places, draws, sigma, knots, axes)
-    in_ticks = f"bigint(greatest({{}}, {_SLOWEST_SPEED}D) * {_TICKS_PER_RECORDING}D / n)"
-    names = [f"{place}_{axis}" for place in places for axis in axes]
-    ticks = speeds.withColumns({name: F.expr(in_ticks.format(name)) for name in names})
+    steps = {}
+    for axis in axes:
+        for name, place in (("step", "pos"), ("next_step", "least(pos + 1, n - 1)")):
+            speed = random_curve(draws.fork(axis).bits(), _share_passed(place), sigma, knots)
+            ticks = F.greatest(speed, F.lit(_SLOWEST_SPEED)) * _TICKS_PER_RECORDING / F.col("n")
+            steps[f"{name}_{axis}"] = ticks.cast("long")
     clocks = {f"clock_{axis}": F.col(f"step_{axis}") for axis in axes}
-    timed = materialize(with_running_sums(ticks, clocks, ["pos"], ["series_id"]))
+    stepped = materialize(samples.withColumns(steps))
+    timed = materialize(with_running_sums(stepped, clocks, ["pos"], ["series_id"]))
 
     def time(axis: str, shift: str = "") -> str:
         return f"(clock_{axis} {shift}) / clock_{axis}_total * (n - 1)"
@@ -193,53 +201,9 @@ def _apply_factors(samples: DataFrame, axes: Sequence[str]) -> DataFrame:
     return samples.selectExpr("*", *(f"{axis} * factor_{axis} AS new_{axis}" for axis in axes))
 
 
-def _with_curves(
-    samples: DataFrame,
-    places: Mapping[str, str],
-    draws: Draws,
-    sigma: float,
-    knots: int,
-    axes: Sequence[str],
-) -> DataFrame:
-    """Add ``<name>_<axis>``: the recording's random curve at each of the named ``places``.
-
-    The curve is the not-a-knot cubic spline through evenly spaced normal values. Such a spline is
-    one cubic plus a truncated cube at every knot but the outer two on each side, so a fixed matrix
-    turns the drawn values into its coefficients.
-    """
-    if knots < 4:
-        raise ValueError(f"a cubic spline needs at least 4 knots, got {knots}")
-    grid, joints = np.arange(knots, dtype=float), range(2, knots - 2)
-    basis = [grid**power for power in range(4)] + [np.maximum(grid - j, 0) ** 3 for j in joints]
-    to_coefficients = np.linalg.inv(np.column_stack(basis)).tolist()
-
-    def curve(axis: str, u: str) -> Column:
-        terms = ["1", u, f"{u} * {u}", f"{u} * {u} * {u}"]
-        terms += [f"if({u} > {j}, ({u} - {j}) * ({u} - {j}) * ({u} - {j}), 0)" for j in joints]
-        value = " + ".join(f"_coefficient_{axis}{k} * {term}" for k, term in enumerate(terms))
-        return F.expr(f"if(n > 1, {value}, 1)")
-
-    drawn = {
-        f"_knot_{axis}{k}": draws.fork(f"{axis}{k}").normal(1.0, sigma)
-        for axis in axes
-        for k in range(knots)
-    }
-    coefficients = (
-        " + ".join(f"{weight}D * _knot_{axis}{k}" for k, weight in enumerate(weights))
-        + f" AS _coefficient_{axis}{row}"
-        for axis in axes
-        for row, weights in enumerate(to_coefficients)
-    )
-    in_knot_units = (
-        f"({place}) / greatest(n - 1, 1) * {knots - 1} AS _at_{name}"
-        for name, place in places.items()
-    )
-    curves = (curve(a, f"_at_{name}").alias(f"{name}_{a}") for name in places for a in axes)
-    return (
-        samples.withColumns(drawn)
-        .selectExpr(*samples.columns, *coefficients, *in_knot_units)
-        .select(*samples.columns, *curves)
-    )
+def _share_passed(place: str) -> Column:
+    """How far into its recording a position is, from 0 to 1."""
+    return F.expr(f"{place} / greatest(n - 1, 1)")
 
 
 def _interpolate(points: DataFrame, axes: Sequence[str]) -> DataFrame:

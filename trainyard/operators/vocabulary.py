@@ -28,8 +28,13 @@ def build_vocabulary(
     min_count: int = 1,
     first_id: int = 1,
 ) -> DataFrame:
-    """``word``, ``word_id`` and ``n_occurrences``, numbered by falling frequency, then by word."""
-    counts = word_counts(df, words, min_count).withColumn("rarity", -F.col("n_occurrences"))
+    """``word``, ``word_id`` and ``n_occurrences`` of the most frequent words."""
+    return rank_words(word_counts(df, words, min_count), max_size, first_id)
+
+
+def rank_words(counts: DataFrame, max_size: int | None = None, first_id: int = 1) -> DataFrame:
+    """Number the result of ``word_counts`` as ``word_id``, by falling frequency, then by word."""
+    counts = counts.withColumn("rarity", -F.col("n_occurrences"))
     if max_size is None:
         ranked = with_position(materialize(counts), ["rarity", "word"])
     else:

@@ -46,7 +46,8 @@ def train_word_vectors(
     """Learn and save a vector for each frequent word, or load those that ``output`` has already."""
     if not is_finished(spark, f"{output}/vectors"):
         corpus = clean_wiki_dump(spark, dump, output)
-        vectors = fit_word_vectors(corpus, tokens("clean_text"), dimensions, min_count=min_count)
+        words = tokens("clean_text")
+        vectors = fit_word_vectors(corpus, "page_id", words, dimensions, min_count=min_count)
         publish(spark, f"{output}/vectors", vectors.write.parquet)
     return spark.read.schema(_VECTOR_SCHEMA).parquet(f"{output}/vectors")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import concurrently, materialize
+from trainyard.execution import BYTES_PER_SCAN_TASK, concurrently, materialize, task_count
 from trainyard.sources.datasets import REQUESTS, Dataset, is_table
 from trainyard.storage import exists, folder_numbers, is_file, publish
 
@@ -22,7 +24,9 @@ def read_stream(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
     if is_file(spark, path):
         # The file source takes folders and patterns only, so name a single file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format, dataset.schema)
+    # A backlog is worked off in batches of one scan task per core, not in one go.
+    batch_bytes = task_count(spark) * BYTES_PER_SCAN_TASK
+    return spark.readStream.load(path, file_format, dataset.schema, maxBytesPerTrigger=batch_bytes)
 
 
 def route_requests(spark: SparkSession, path: str, *routes: str) -> DataFrame:
@@ -32,7 +36,14 @@ def route_requests(spark: SparkSession, path: str, *routes: str) -> DataFrame:
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Each request once. A copy or an original may come days late, so no watermark expires ids."""
-    return requests.dropDuplicates(["request_id"])
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    # A stream drops duplicates only after the shuffle, where a storm of retries would hit one task.
+    thinned = requests.mapInArrow(without_nearby_copies, requests.schema)
+    return thinned.dropDuplicates(["request_id"])
 
 
 def run_stream(
