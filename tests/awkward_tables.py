@@ -64,6 +64,7 @@ def _requests(_: list[dict]) -> Iterator[dict]:
         fraud.replace("V14", "v14"),
         fraud.replace('"', "'"),
         *(fraud.replace("-2.5", value) for value in ("NaN", '"-3"', "true", "null", "-03", "[1]")),
+        *(fraud.replace("}", f', "extra": {bad}}}') for bad in ("NaN", '"\\x"', '"\t"', "[1,]")),
         "null",
         "",
         None,
@@ -73,10 +74,14 @@ def _requests(_: list[dict]) -> Iterator[dict]:
         '{"1": 2e0, "2": -1, "1234567890123456789": 3, "3": [4], "4": " 4", "5.": 1, "999999": 5}',
         "{}",
         '{"1": 2} x',
+        '{"1": 2, "3": "\\x"}',
+        '{"1": 2, "3": "\t"}',
     ]
     urls = ['{"url": 5}', '{"url": null}', '{"url": "http://img.invalid/loose.png"}', '{"url": ""}']
     bodies = {"/predict_map": payments, "/recommend": ratings, "/classify_image": urls}
-    usual = {"received_at": datetime(2024, 3, 10, 2, 30, 0, 123456), "user_id": 7, "latency_ms": 5.0}
+    usual = {
+        "received_at": datetime(2024, 3, 10, 2, 30, 0, 123456), "user_id": 7, "latency_ms": 5.0
+    }
     for route, payloads in bodies.items():
         for payload in payloads:
             yield usual | {"route": route, "payload": payload}
@@ -92,7 +97,7 @@ def _reviews(_: list[dict]) -> Iterator[dict]:
         "x" * 100,
         "x" * 101,
         "&amp;lt; &notit; &amp &#x1F642; &#150; &#0; &Eacute; a < b > c <!-- <b>\n --> <3 " * 4,
-        "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN} e\N{COMBINING ACUTE ACCENT}🙂 " * 300,
+        "İ\N{KELVIN SIGN} e\N{COMBINING ACUTE ACCENT}🙂 " * 300,
         "\N{EM SPACE}<P\nclass='a'>Wide&nbsp;\N{IDEOGRAPHIC SPACE}gaps</P> <unclosed " * 9,
         ",, \t",
         "",
@@ -109,8 +114,10 @@ def _wiki_pages(_: list[dict]) -> Iterator[dict]:
         "<text xml:space='preserve' />",
         "<text a='b'></text>",
         "<text a='b'>see #ReDirect</text>",
-        "<text a='b'>[[Image:a.png|THUMB|20px|A cap]] {{a|{{b}}}} [[de:Weg]] R2D2</text><text >x</text>",
-        "<text a='b'>&amp;lt;ref a&amp;gt;gone&amp;lt;/ref&amp;gt; [[Category:Kept|no]] a &amp; b\n; c</text>",
+        "<text a='b'>[[Image:a.png|THUMB|20px|A cap]] {{a|{{b}}}} [[de:Weg]]"
+        " R2D2</text><text >x</text>",
+        "<text a='b'>&amp;lt;ref a&amp;gt;gone&amp;lt;/ref&amp;gt;"
+        " [[Category:Kept|no]] a &amp; b\n; c</text>",
     ]
     descriptions = [
         "Word",
@@ -130,7 +137,8 @@ def _movies(_: list[dict]) -> Iterator[dict]:
         "",
         "\n5:\n1,2,2005-01-01",
         "1234567890123456789:\n1,2,2005-01-01",
-        " 77: \r\n\r\n\t1,2.5,2004-02-29\n1,2,2005-02-29\n1,-2,2005-01-01\n78:\n1,2,2005-1-1\n1,2,0000-01-01",
+        " 77: \r\n\r\n\t1,2.5,2004-02-29\n1,2,2005-02-29\n1,-2,2005-01-01"
+        "\n78:\n1,2,2005-1-1\n1,2,0000-01-01",
         "79:\n" + "\n".join(f"{n % 41},{n % 5 + 1},{days[n % 6]}" for n in range(4200)),
         None,
     ]
@@ -140,7 +148,9 @@ def _movies(_: list[dict]) -> Iterator[dict]:
 def _ratings(_: list[dict]) -> Iterator[dict]:
     for user, count in ((-1, 1), (-2, 2), (-90, 90), (2**40, 600)):
         for number in range(count):
-            yield {"user_id": user, "movie_id": number % 70, "rating": number % 11 / 2, "rated_at": 9}
+            yield {
+                "user_id": user, "movie_id": number % 70, "rating": number % 11 / 2, "rated_at": 9
+            }
     for rating, time in ((nan, 1), (inf, 2), (None, 3), (3.0, None), (2.0, -1), (3.0, 10**12)):
         yield {"user_id": 7, "movie_id": -4, "rating": rating, "rated_at": time}
 
@@ -152,7 +162,8 @@ def _stock_prices(_: list[dict]) -> Iterator[dict]:
             quotes = {"open_price": price, "high_price": nan, "close_price": price}
             if ticker == "GAPS" and day % 7 == 0:
                 quotes = {"low_price": inf}
-            yield from [{"ticker": ticker, "trade_date": date(2015, 1, 1) + timedelta(day)} | quotes] * 2
+            key = {"ticker": ticker, "trade_date": date(2015, 1, 1) + timedelta(day)}
+            yield from [key | quotes] * 2
 
 
 def _sensor_samples(_: list[dict]) -> Iterator[dict]:
@@ -164,7 +175,7 @@ def _sensor_samples(_: list[dict]) -> Iterator[dict]:
 
 
 def _football_matches(_: list[dict]) -> Iterator[dict]:
-    names = ["", None, "Q", "qqqww", "Zyx Polar", "Zyx Outer 🙂", "Zyx Nameless", "zzzzzzzzzzzz" * 20]
+    names = ["", None, "Q", "qqqww", "Zyx Polar", "Zyx Outer 🙂", "Zyx Nameless", "z" * 240]
     for home, visitor in zip(names, names[1:] + names[:1]):
         yield {"home": home, "visitor": visitor, "hcountry": "ZYX", "vcountry": None}
     yield {"home": "Q", "visitor": "Q", "hcountry": "NOC", "vcountry": "ZYX"}
@@ -175,7 +186,9 @@ def _venues(_: list[dict]) -> Iterator[dict]:
     usual = {"venue_label": "Ground", "coordinates": "Point(+7 50.5)", "country_code": "ZYX"}
     for club in ("", "Q", "Q", "qqqxx", "zzzzzzzzzzzy" * 20):
         yield usual | {"club_label": club}
-    yield usual | {"club_label": "Zyx Polar", "coordinates": "Point(0 90)", "country_label": "Zyxia"}
+    yield usual | {
+        "club_label": "Zyx Polar", "coordinates": "Point(0 90)", "country_label": "Zyxia"
+    }
     yield usual | {"club_label": "Zyx Outer 🙂", "coordinates": "Point(-170 -60)"}
     yield usual | {"club_label": "Zyx Nameless", "venue_label": None}
 
@@ -228,7 +241,9 @@ def _conversations(_: list[dict]) -> Iterator[dict]:
 
 
 def _pages(_: list[dict]) -> Iterator[dict]:
-    pages = ["<title></title>", "<TITLE>x</TITLE>", "<title> A\n&amp;amp; &#66;</title><title>x</title>"]
+    pages = [
+        "<title></title>", "<TITLE>x</TITLE>", "<title> A\n&amp;amp; &#66;</title><title>x</title>"
+    ]
     return ({"html": html} for html in [*pages, "<title>open", None])
 
 

@@ -55,8 +55,12 @@ def running_queries(
     """The queries of all selected tests. Small ones mostly wait, so several run at once."""
     marks = (item.get_closest_marker("query") for item in request.session.items)
     queries = dict.fromkeys(mark.kwargs["function"] for mark in marks if mark)
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, tables.folder).toArrow()
+
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    yield {query: pool.submit(lambda q: q(spark, tables.folder).toArrow(), query) for query in queries}
+    yield {query: pool.submit(run, query) for query in queries}
     pool.shutdown(cancel_futures=True)
 
 

@@ -42,7 +42,9 @@ def passages(tables):
 
 @query(questions.document_chunks)
 def test_chunks(rows, tables):
-    assert {k: row["chunk"] for k, row in keyed(rows, "doc_id", "chunk_no").items()} == passages(tables)
+    assert {
+        k: row["chunk"] for k, row in keyed(rows, "doc_id", "chunk_no").items()
+    } == passages(tables)
 
 
 def letter_pairs(text):

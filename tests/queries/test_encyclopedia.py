@@ -1,14 +1,13 @@
 """Topics, sentence edits and word vectors."""
 
 import math
-import re
 import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
 
 from tests.sentences import assert_deleted, assert_swapped, sentence_words
-from tests.support import finite, grouped, keyed, plausible, query
+from tests.support import each_query, finite, grouped, keyed, plausible, query
 from trainyard.plans.encyclopedia import augmenting, topics, words
 from trainyard.statements import read_statements
 
@@ -20,7 +19,9 @@ def test_normalised_text(rows, tables):
     for page in tables.rows("wiki_pages"):
         cleaned = page["description"] and page["description"].translate(changes).lower()
         folded = cleaned and "".join(filter(str.isascii, unicodedata.normalize("NFKD", cleaned)))
-        expected[page["page_id"]] = {"page_id": page["page_id"], "cleaned": cleaned, "folded": folded}
+        expected[page["page_id"]] = {
+            "page_id": page["page_id"], "cleaned": cleaned, "folded": folded
+        }
     assert keyed(rows, "page_id") == expected
 
 
@@ -42,18 +43,22 @@ def test_grams_are_counted_and_spread_over_buckets(rows, tables):
     assert plausible(sum(bucket < 500_000 for bucket in buckets.values()), len(buckets), 0.25)
 
 
-@query(topics.topic_classifier_train)
-def test_three_likeliest_topics(rows, tables):
-    pages = {p["page_id"]: p["topic"] for p in tables.rows("wiki_pages") if p["topic"] in range(1, 15)}
+@each_query(topics.topic_classifier_train, topics.topic_char_classifier_train)
+def test_three_likeliest_topics(name, rows, tables):
+    pages = {
+        p["page_id"]: p["topic"] for p in tables.rows("wiki_pages") if p["topic"] in range(1, 15)
+    }
     assert {row["page_id"]: row["topic"] for row in rows} == pages
     for choices in grouped(rows, "page_id").values():
         choices.sort(key=lambda row: (-row["probability"], row["predicted_topic"]))
         assert [row["place"] for row in choices] == [1, 2, 3]
         assert len({row["predicted_topic"] for row in choices} & set(range(1, 15))) == 3
         assert 0 < sum(row["probability"] for row in choices) <= 1 + 1e-12
-    hits = [r["topic"] == r["predicted_topic"] for r in rows if (r["split"], r["place"]) == ("test", 1)]
+    hits = [
+        r["topic"] == r["predicted_topic"] for r in rows if (r["split"], r["place"]) == ("test", 1)
+    ]
     assert len(hits) == math.ceil(len(pages) / 10)
-    assert len(hits) < 200 or np.mean(hits) > 0.75
+    assert len(hits) < 200 or np.mean(hits) > 0.75, name
 
 
 @query(augmenting.text_random_swap)
@@ -75,7 +80,7 @@ def test_a_tenth_of_the_words_is_deleted(rows, tables):
 
 
 def topics_of_words(tables):
-    corpus = f"SELECT * FROM ({read_statements()['wiki_corpus_clean']}) JOIN wiki_pages USING (page_id)"
+    corpus = f"FROM ({read_statements()['wiki_corpus_clean']}) JOIN wiki_pages USING (page_id)"
     counts = defaultdict(Counter)
     for page in tables.sql(corpus).to_pylist():
         for word in page["clean_text"].split():

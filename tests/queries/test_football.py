@@ -84,7 +84,9 @@ def test_coverage(rows, matches, grounds):
 @query(stadiums.team_stadium_candidates)
 def test_all_similar_clubs_of_the_same_country_are_listed(rows, matches, venues):
     expected = Counter()
-    for team, code in {(match[role], match[f"{role[0]}country"]) for match in matches for role in ROLES}:
+    for team, code in {
+        (match[role], match[f"{role[0]}country"]) for match in matches for role in ROLES
+    }:
         local = [venue for venue in venues if code is not None and venue["country_code"] == code]
         country = next((v["country_label"] for v in local if v["country_label"] is not None), code)
         similar = [

@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from numpy.testing import assert_allclose
 
-from tests.support import finite, grouped, keyed, query, trustworthiness
-from trainyard.plans.images import classifying, features, preparation
+from tests.support import each_query, finite, grouped, keyed, query, trustworthiness
+from trainyard.plans.images import classifying, features, preparation, transfer
 from trainyard.statements import read_statements
 
 
@@ -46,25 +47,37 @@ def test_filters(rows, pictures):
             assert results[path, kernel]["pixels"] == values.clip(0, 255).ravel().tolist()
 
 
-@query(preparation.image_tensor_prepare)
-def test_tensors(rows, pictures):
+def resized_planes(picture):
+    """Red, green and blue with a shorter side of 16."""
+    weights = []
+    for old in picture.shape[:2]:
+        new = 16 * old // min(picture.shape[:2])
+        spots = (np.arange(new) + 0.5) * old / new - 0.5
+        weights.append([np.interp(spots, range(old), unit) for unit in np.eye(old)])
+    return np.einsum("hwc,hi,wj->cij", picture * np.ones(3), *weights, optimize=True)
+
+
+@each_query(preparation.image_tensor_prepare, preparation.image_training_tensors)
+def test_tensors_are_crops_of_the_resized_picture(name, rows, pictures):
     assert keyed(rows, "file_path").keys() == pictures.keys()
     for row in rows:
-        picture = pictures[row["file_path"]] * np.ones(3)
-        weights = []
-        for old in picture.shape[:2]:
-            new = 16 * old // min(picture.shape[:2])
-            spots = ((np.arange(new) + 0.5) * old / new - 0.5)[(new - 14) // 2 :][:14]
-            weights.append([np.interp(spots, range(old), unit) for unit in np.eye(old)])
-        planes = np.einsum("hwc,hi,wj->cij", picture, *weights, optimize=True)
-        assert_allclose(row["bgr_raw"], planes[::-1].ravel(), atol=1e-9)
+        planes = np.reshape(row["bgr_raw"], (3, 14, 14))[::-1]
         normalised = (planes.T / 255 - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225]
         assert_allclose(row["rgb_normalized"], normalised.T.ravel(), atol=1e-9)
+        (crops,) = sliding_window_view(resized_planes(pictures[row["file_path"]]), planes.shape)
+        if name == "image_tensor_prepare":
+            assert_allclose(
+                planes, crops[(len(crops) - 1) // 2, (len(crops[0]) - 1) // 2], atol=1e-9
+            )
+        else:
+            assert np.isclose([crops, crops[..., ::-1]], planes).all(axis=(3, 4, 5)).any()
 
 
 @query(preparation.image_random_augment)
 def test_copies_keep_shape_and_label_but_differ(rows, pictures):
-    assert set(keyed(rows, "file_path", "copy_no")) == {(p, n) for p in pictures for n in (1, 2, 3, 4)}
+    assert set(keyed(rows, "file_path", "copy_no")) == {
+        (p, n) for p in pictures for n in (1, 2, 3, 4)
+    }
     for path, copies in grouped(rows, "file_path").items():
         for copy in copies:
             assert (copy["height"], copy["width"], copy["channels"]) == pictures[path].shape
@@ -88,7 +101,7 @@ def test_three_models_classify_every_picture(rows, labelled):
             assert np.mean([row["label"] == row["prediction"] for row in splits["test"]]) > 0.8
 
 
-@query(classifying.image_transfer_train)
+@query(transfer.image_transfer_train)
 def test_best_epoch_is_marked(rows, labelled):
     n_train = sum(round(0.8 * len(same)) for same in grouped(labelled.values(), "label").values())
     assert set(keyed(rows, "dataset", "epoch")) == {
@@ -101,6 +114,15 @@ def test_best_epoch_is_marked(rows, labelled):
         assert n_train < 1000 or best["val_accuracy"] > 0.8
 
 
+@query(transfer.image_transfer_leaderboard)
+def test_both_strategies_are_compared_on_both_data_sets(rows, labelled):
+    assert set(keyed(rows, "dataset")) == {"colour", "gray"}
+    if len(labelled) >= 1000:
+        assert all(
+            0.75 < row[name] <= 1 for row in rows for name in ("final_layer", "hidden_layer")
+        )
+
+
 @query(features.image_tsne_layout)
 def test_layout_is_centred_and_keeps_neighbours(rows, labelled):
     assert keyed(rows, "file_path").keys() == (labelled.keys() if len(labelled) > 30 else set())

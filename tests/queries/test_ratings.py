@@ -4,7 +4,7 @@ import math
 from statistics import fmean
 
 from tests.support import finite, keyed, plausible, query
-from trainyard.plans.ratings import recommending, splitting
+from trainyard.plans.ratings import exploring, recommending, splitting
 from trainyard.statements import read_statements
 
 HELD_OUT = """row_number() OVER (PARTITION BY user_id ORDER BY rated_at, rating_id)
@@ -81,3 +81,29 @@ def test_predictions_cover_the_holdout_and_beat_the_mean(rows, tables):
         actual, mean = [row["actual"] for row in rows], fmean(rating["rating"] for rating in train)
         error = math.dist(actual, [row["prediction"] for row in rows])
         assert error < 0.93 * math.dist(actual, [mean] * len(rows))
+
+
+@query(exploring.rating_profile_pages)
+def test_pages_are_slices_of_the_whole_profiles(rows, tables):
+    expected = []
+    for profile in tables.sql(read_statements()["rating_profiles"]).to_pylist():
+        for page, start in enumerate(range(0, profile["n"], 1000)):
+            ids, ratings = (
+                profile[name][start : start + 1000] for name in ("minor_ids", "ratings")
+            )
+            expected.append((profile["major"], profile["major_id"], page, len(ids), ids, ratings))
+    assert sorted(tuple(row.values()) for row in rows) == sorted(expected)
+
+
+@query(exploring.rating_sparse_batches)
+def test_each_user_is_one_row_of_a_batch_and_each_movie_one_column(rows, tables):
+    ratings = tables.sql("FROM ratings WHERE isfinite(rating) ORDER BY rating_id").to_pylist()
+    cells, places, columns = keyed(rows, "rating_id"), {}, {}
+    assert len(cells) == len(ratings)
+    for rating in ratings:
+        cell = cells[rating["rating_id"]]
+        place = cell["batch_no"], cell["row_no"]
+        assert cell["rating"] == rating["rating"]
+        assert cell["column_no"] == columns.setdefault(rating["movie_id"], len(columns))
+        assert place == places.setdefault(rating["user_id"], place)
+    assert sorted(places.values()) == [divmod(number, 128) for number in range(len(places))]

@@ -34,7 +34,9 @@ def is_payment(body):
 
 def alert_scores(tables):
     payments = {key: b for key, b in bodies(tables, "/predict_map").items() if is_payment(b)}
-    return {k: 1 / (1 + math.exp(5 + 2 * b["V14"])) for k, b in payments.items() if b["V14"] <= -2.5}
+    return {
+        k: 1 / (1 + math.exp(5 + 2 * b["V14"])) for k, b in payments.items() if b["V14"] <= -2.5
+    }
 
 
 @query(fraud.fraud_score_stream)
@@ -44,7 +46,9 @@ def test_well_formed_payments_are_scored(rows, tables):
     scores = {True: [], False: []}
     for row in rows:
         if is_payment(body := requests[row["request_id"]]):
-            assert (row["status"], row["amount"]) == ("ok", body["Amount"]) and 0 <= row["score"] <= 1
+            assert (
+                (row["status"], row["amount"]) == ("ok", body["Amount"]) and 0 <= row["score"] <= 1
+            )
             scores[body["V14"] < -4].append(row["score"])
         else:
             assert (row["status"], row["amount"], row["score"]) == ("bad_request", None, None)
@@ -58,7 +62,9 @@ def test_each_fraud_raises_one_alert_at_a_random_place(rows, tables):
     venues = keyed(tables.rows("venues"), "venue_id")
     for row in rows:
         venue = venues[row["venue_id"]]
-        assert (row["title"], row["latitude"], row["longitude"]) == (venue["city"], *position(venue))
+        assert (row["title"], row["latitude"], row["longitude"]) == (
+            venue["city"], *position(venue)
+        )
     first_half = set(sorted(venues)[: len(venues) // 2])
     assert plausible(sum(row["venue_id"] in first_half for row in rows), len(rows), 0.5)
 
@@ -92,13 +98,17 @@ def test_each_usable_entry_gets_a_prediction_if_both_sides_are_known(rows, table
         assert row["user_id"] == callers[row["request_id"]]
         assert row["known"] == (row["user_id"] in users and row["movie_id"] in movies)
         assert finite(row["prediction"]) if row["known"] else row["prediction"] is None
-        assert seen.setdefault((row["user_id"], row["movie_id"]), row["prediction"]) == row["prediction"]
+        assert seen.setdefault((row["user_id"], row["movie_id"]), row["prediction"]) == row[
+            "prediction"
+        ]
 
 
 @query(pictures.image_classify_stream)
 def test_pictures_get_the_names_of_the_nearest_class_means(rows, tables):
     known = tables.sql(read_statements()["image_sample_features"]).to_pylist()
-    features = {f"http://img.invalid/{picture['file_path']}": picture["features"] for picture in known}
+    features = {
+        f"http://img.invalid/{picture['file_path']}": picture["features"] for picture in known
+    }
     means = {
         label: np.mean([picture["features"] for picture in members], axis=0)
         for label, members in sorted(grouped(known, "label").items())

@@ -29,7 +29,9 @@ def test_reviews_are_cleaned_and_balanced(rows, tables):
         stars = 3 if review["overall"] is None else review["overall"]
         if len(text) > 100:
             expected[review["review_id"]] = (0 if stars < 3 else 1 if stars > 3 else -1, text)
-    assert {k: (r["label"], r["sentences"]) for k, r in keyed(rows, "review_id").items()} == expected
+    assert (
+        {k: (r["label"], r["sentences"]) for k, r in keyed(rows, "review_id").items()} == expected
+    )
 
     sizes = Counter(row["label"] for row in rows)
     used = Counter(row["label"] for row in rows if row["split"] != "unused")
@@ -41,16 +43,17 @@ def test_reviews_are_cleaned_and_balanced(rows, tables):
 
 @each_query(sentiment.review_char_sentiment_train, sentiment.review_word_sentiment_train)
 def test_classifier_scores_every_review_that_takes_a_side(name, rows, tables):
-    reviews = keyed(
-        [r for r in tables.rows("reviews") if finite(r["overall"]) and r["overall"] != 3], "review_id"
-    )
+    polar = [r for r in tables.rows("reviews") if finite(r["overall"]) and r["overall"] != 3]
+    reviews = keyed(polar, "review_id")
     assert keyed(rows, "review_id").keys() == reviews.keys()
     chance_of_text = {}
     for row in rows:
         review, chance = reviews[row["review_id"]], row["probability"]
         assert row["label"] == (review["overall"] > 3)
         assert 0 <= chance <= 1 and row["prediction"] == (chance > 0.5)
-        assert chance_of_text.setdefault((review["summary"], review["review_text"]), chance) == chance
+        assert (
+            chance_of_text.setdefault((review["summary"], review["review_text"]), chance) == chance
+        )
     test = [row for row in rows if row["split"] == "test"]
     assert len(test) == math.ceil(len(rows) / 10)
     assert len(test) < 500 or auc(test, "label", "probability") > 0.83, name

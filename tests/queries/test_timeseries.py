@@ -16,7 +16,9 @@ AXES = ["x", "y", "z"]
 
 @query(stocks.stock_forecast_train)
 def test_forecasts_line_up_with_the_prices(result, tables):
-    assert_same_table(result.drop_columns("forecast"), tables.sql(read_statements()["daily_prices"]))
+    assert_same_table(
+        result.drop_columns("forecast"), tables.sql(read_statements()["daily_prices"])
+    )
     errors, naive_errors = [], []
     for days in grouped(result.sort_by("trade_date").to_pylist(), "ticker").values():
         splits = grouped(days, "split")
@@ -33,6 +35,23 @@ def test_forecasts_line_up_with_the_prices(result, tables):
     assert len(errors) < 500 or math.hypot(*errors) < 1.25 * math.hypot(*naive_errors)
 
 
+@query(stocks.stock_weekly_lag_forecast)
+def test_forecasts_from_five_lags_are_the_least_squares_ones(rows, tables):
+    assert len(rows) == tables.sql(read_statements()["daily_prices"]).num_rows
+    for days in grouped(sorted(rows, key=lambda row: row["trade_date"]), "ticker").values():
+        windows = [
+            (part[at], [1, *(day["price"] for day in part[at - 5 : at])])
+            for part in grouped(days, "split").values()
+            for at in range(5, len(part) - 1)
+        ]
+        train = [(lags, day["price"]) for day, lags in windows if day["split"] == "train"]
+        if len(train) > 6:
+            weights = np.linalg.lstsq(*zip(*train))[0]
+            expected = [weights @ lags for _, lags in windows]
+            assert_allclose([day.pop("forecast") for day, _ in windows], expected, rtol=1e-6)
+        assert all(day.get("forecast") is None for day in days)
+
+
 def recordings(result):
     return [series for _, series in result.to_pandas().sort_values("pos").groupby("series_id")]
 
@@ -42,7 +61,7 @@ def columns(frame, prefix=""):
 
 
 def assert_spline(curves):
-    """Each column is cubic but for a break in the third derivative at the middle two of six knots."""
+    """Each column is a cubic whose third derivative jumps only at the middle two of six knots."""
     u = np.linspace(0, 5, len(curves))[:, None]
     basis = np.hstack([u ** np.arange(4), np.maximum(u - [2, 3], 0) ** 3])
     assert_allclose(basis @ np.linalg.lstsq(basis, curves)[0], curves, atol=1e-8)
@@ -51,8 +70,8 @@ def assert_spline(curves):
 @each_query(*(function for name, function in QUERIES.items() if name.startswith("sensor_")))
 def test_each_distinct_complete_sample_appears_once(name, result, tables):
     expected = tables.sql(
-        """SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY t) - 1)::INT AS pos,
-            x, y, z
+        """SELECT series_id, x, y, z,
+            (row_number() OVER (PARTITION BY series_id ORDER BY t) - 1)::INT AS pos
         FROM (SELECT DISTINCT * FROM sensor_samples WHERE isfinite(COLUMNS('^[xyz]$')))"""
     )
     assert_same_table(result.select(expected.column_names), expected)

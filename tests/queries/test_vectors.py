@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.support import distance_matrix, grouped, keyed, query
+from tests.support import distance_matrix, grouped, keyed, query, trustworthiness
 from trainyard.plans.vectors import searching, transforming
 from trainyard.statements import read_statements
 
@@ -58,7 +58,9 @@ def test_affinities(rows, embeddings):
             joint = expected.get((src, dst), 0) + weight / (2 * len(ids))
             expected[src, dst] = expected[dst, src] = joint
     assert keyed(rows, "src", "dst").keys() == expected.keys()
-    assert_allclose([r["p"] for r in rows], [expected[r["src"], r["dst"]] for r in rows], atol=1e-10)
+    assert_allclose(
+        [r["p"] for r in rows], [expected[r["src"], r["dst"]] for r in rows], atol=1e-10
+    )
 
 
 @query(searching.vector_mmr_rerank)
@@ -86,3 +88,14 @@ def test_principal_components(result, embeddings):
         for name, direction in zip(("pc1", "pc2"), np.linalg.svd(centred, full_matrices=False).Vh):
             expected = centred @ direction * np.sign(max(direction, key=abs))
             assert_allclose(found[name], expected, atol=1e-5)
+
+
+@query(transforming.vector_tsne_layout)
+def test_layout_keeps_neighbours_better_than_chance_and_copies_together(result, embeddings):
+    ids, vectors = embeddings
+    found = result.sort_by("vec_id")
+    assert found["vec_id"].to_pylist() == ids.tolist()
+    layout = np.column_stack([found["x"], found["y"]])
+    distinct, first_rows = np.unique(vectors, axis=0, return_index=True)
+    assert np.isfinite(layout).all() and len(np.unique(layout, axis=0)) == len(distinct)
+    assert len(distinct) < 100 or trustworthiness(distinct, layout[first_rows]) > 0.6

@@ -75,7 +75,9 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
             assert actual.equals(expected), f"{name}: {actual.diff(expected)[:500]}"
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "string"
+) -> list:
     """An expression of the column ``value``, for each of the values."""
     rows = local_frame(spark, ((value,) for value in values), f"value {kind}")
     return [row[0] for row in rows.select(expression).collect()]

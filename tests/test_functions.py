@@ -21,7 +21,9 @@ from trainyard.functions.text import character_grams, word_pairs
 
 
 def test_draws_depend_on_seed_purpose_and_key_only(spark):
-    draws = [Draws(1, "a", "id"), Draws(2, "a", "id"), Draws(1, "b", "id"), Draws(1, "a", "id").fork(0)]
+    draws = [
+        Draws(1, "a", "id"), Draws(2, "a", "id"), Draws(1, "b", "id"), Draws(1, "a", "id").fork(0)
+    ]
     columns = [family.uniform().alias(f"u{number}") for number, family in enumerate(draws)]
     once, again = (spark.range(0, 4000, 1, parts).select(*columns).collect() for parts in (1, 7))
     assert once == again
@@ -49,7 +51,9 @@ def test_chunks_lose_nothing_and_agree_with_the_plain_recursion(text):
 
 
 def test_grams_never_split_a_code_point(spark):
-    assert evaluate(spark, character_grams("value", 2, 3), ["a🙂\n", "a"]) == [["a🙂", "🙂\n", "a🙂\n"], []]
+    assert evaluate(spark, character_grams("value", 2, 3), ["a🙂\n", "a"]) == [
+        ["a🙂", "🙂\n", "a🙂\n"], []
+    ]
     words = [[], ["a"], ["a", "b", "c"]]
     assert evaluate(spark, word_pairs("value"), words, "array<string>") == [[], [], ["a b", "b c"]]
 
@@ -89,14 +93,27 @@ def test_epoch_conversions_ignore_the_session_zone(spark):
 
 def test_only_valid_positions_are_projected(spark):
     points = ["Point(180 0)", "Point(0 -89.99999999999)", "Point(0 90)", "Point(181 0)", "Point(1)"]
-    edge, near_pole, *invalid = evaluate(spark, geo.web_mercator(*geo.extract_point("value")), points)
+    edge, near_pole, *invalid = evaluate(
+        spark, geo.web_mercator(*geo.extract_point("value")), points
+    )
     assert edge == pytest.approx((20_037_508.34, 0)) and -1e9 < near_pole.y < -1e8
     assert invalid == [None] * 3
 
 
 def test_a_payload_must_be_one_standard_json_object(spark):
     good = [' {"a": 1}\n', "{}", '{"a": {"b": [1, null]}}']
-    bad = ['{"a": 1}}', '{"a": 1}]', '{"a": 1},', "{},{}", "{'a': 1}", '{"a": NaN}', "[]", "1", "", None]
+    bad = [
+        '{"a": 1}}',
+        '{"a": 1}]',
+        '{"a": 1},',
+        "{},{}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[]",
+        "1",
+        "",
+        None,
+    ]
     is_object = payloads.json_object("value").isNotNull()
     assert evaluate(spark, is_object, good + bad) == [True] * len(good) + [False] * len(bad)
 

@@ -38,8 +38,12 @@ def test_later_flights_reuse_the_dictionaries(spark, run):
     line = "2000,1,1,6,900,1000,AA,1,60,{},{},100,0,5\n"
     first = run("build-flight-features", flights=line.format("XXX", "YYY"))
     options = "--dictionaries", first / "dictionaries"
-    later = run("build-flight-features", *options, output="later", flights=line.format("YYY", "NEW"))
-    assert tuples(spark.read.parquet(str(later / "features"))["origin_id", "dest_id"]) == [(1, None)]
+    later = run(
+        "build-flight-features", *options, output="later", flights=line.format("YYY", "NEW")
+    )
+    assert (
+        tuples(spark.read.parquet(str(later / "features"))["origin_id", "dest_id"]) == [(1, None)]
+    )
 
 
 def test_rating_files_become_one_folder_per_preset_and_split(spark, run):
@@ -64,18 +68,26 @@ def test_a_rating_log_is_split_per_user(spark, run):
 
 def test_indexes_map_back_to_the_original_ids(spark, run):
     output = run("index-rating-ids", ratings=LOG)
-    restored = restore_rating_ids(*(spark.read.parquet(str(output / n)) for n in ("ratings", "id_maps")))
+    restored = restore_rating_ids(
+        *(spark.read.parquet(str(output / n)) for n in ("ratings", "id_maps"))
+    )
     found = tuples(restored["rating_id", "user_id", "movie_id"])
     assert found == [(1, 1, 8), (2, 1, 8), (3, 1, None), (4, None, None)]
 
 
 def test_review_sets_are_json_lines(run):
-    reviews = [{"overall": stars, "summary": "<b>A</b>", "reviewText": "&amp;"} for stars in (1, 3, 5)]
-    output = run("build-review-dataset", "--min-length", 2, reviews="\n".join(map(json.dumps, reviews)))
+    reviews = [
+        {"overall": stars, "summary": "<b>A</b>", "reviewText": "&amp;"} for stars in (1, 3, 5)
+    ]
+    output = run(
+        "build-review-dataset", "--min-length", 2, reviews="\n".join(map(json.dumps, reviews))
+    )
     assert list(map(json.loads, sorted(written_lines(output / "sets")))) == [
         {"label": label, "sentences": "a &"} for label in (0, 1)
     ]
-    assert [(row["label"], row["n"]) for row in report(output, "labels")] == [(-1, 1), (0, 1), (1, 1)]
+    assert [(row["label"], row["n"]) for row in report(output, "labels")] == [
+        (-1, 1), (0, 1), (1, 1)
+    ]
 
 
 def test_finished_character_export_is_not_redone(run):
@@ -110,7 +122,9 @@ def test_checked_candidates_serve_as_the_venue_list(run, tmp_path):
         matches="date,home,visitor,h,v\n2000-01-01,Alpha FC,Omega,AAA,AAA\n",
         venues='club,venue,city,point,country,code\nAlpha,"The, Bowl",,Point(1.5 -2),Aland,AAA\n',
     )
-    assert "Alpha FC,AAA,1,Aland,Alpha,\"The, Bowl\",0.7692307692307693,-2.0,1.5" in written_lines(candidates)
+    assert "Alpha FC,AAA,1,Aland,Alpha,\"The, Bowl\",0.7692307692307693,-2.0,1.5" in written_lines(
+        candidates
+    )
     venues = run("accept-stadium-candidates", "--candidates", candidates, output="venues.parquet")
     options = "--matches", tmp_path / "matches", "--venues", venues, "--threshold", 0.99
     (coverage,) = report(run("locate-matches", *options, output="located"), "coverage")
@@ -124,4 +138,6 @@ def test_picture_files_are_laid_out_unchanged(spark, run, tmp_path):
     output = run("split-picture-folder", "--pictures", tmp_path / "tree")
     validation = spark.read.parquet(str(output / "pictures/split=val/class=cats"))
     assert tuples(validation["file_path", "content"]) == [("cats/4.jpg", b"\x04")]
-    assert [(row["split"], row["n"]) for row in report(output, "files")] == [("train", 4), ("val", 1)]
+    assert [(row["split"], row["n"]) for row in report(output, "files")] == [
+        ("train", 4), ("val", 1)
+    ]

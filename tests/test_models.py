@@ -58,7 +58,9 @@ def test_probe_layers_apply_to_raw_features(blobs):
 def texts(spark):
     """Texts whose words start with their label."""
     dice = np.random.default_rng(0)
-    rows = [(n, n % 2, [f"{n % 2}-{word}" for word in dice.integers(15, size=20)]) for n in range(400)]
+    rows = [
+        (n, n % 2, [f"{n % 2}-{word}" for word in dice.integers(15, size=20)]) for n in range(400)
+    ]
     return local_frame(spark, rows, "id int, label int, words array<string>").coalesce(1)
 
 
@@ -114,12 +116,16 @@ def test_language_model_uses_context_and_resumes_to_the_same_weights(spark, tmp_
     np.testing.assert_allclose(final.weights, straight.latest().weights)
 
     positions = counting.selectExpr("explode(word_ids) AS token", "true AS hidden")
-    assert final.details["loss"] < unigram_loss(positions, "token", "hidden").first().loss / 3
+    baseline = unigram_loss(positions, "token", "hidden").first().loss
+    assert model.evaluate(counting, final.weights).first().loss < baseline / 3
+    assert final.details["loss"] < baseline / 3
     with pytest.raises(ValueError, match="were made with"):
         MaskedLanguageModel().train(counting, resumed, 3)
 
 
 def test_inference_does_not_depend_on_the_batch_size(spark):
-    scores = batch_infer(lambda: lambda rows: rows @ np.array([[1, 0], [1, 2]]), "value", batch_size=2)
+    scores = batch_infer(
+        lambda: lambda rows: rows @ np.array([[1, 0], [1, 2]]), "value", batch_size=2
+    )
     found = evaluate(spark, scores, [[n, 1] for n in range(9)], "array<double>")
     assert found == [[n + 1, 2] for n in range(9)]

@@ -8,6 +8,7 @@ from trainyard.batches import packed
 from trainyard.execution import local_frame
 from trainyard.operators import neighbours
 from trainyard.operators.affinities import kernel_total
+from trainyard.operators.cells import Cells
 from trainyard.operators.tsne import Tsne, tsne_layout
 
 
@@ -17,12 +18,13 @@ def frame(spark, points):
 
 def clusters(count, width, seed=0):
     dice = np.random.default_rng(seed)
-    return dice.normal(0, 20, (12, width))[dice.integers(12, size=count)] + dice.normal(size=(count, width))
+    centres = dice.normal(0, 20, (12, width))
+    return centres[dice.integers(12, size=count)] + dice.normal(size=(count, width))
 
 
 def test_far_cells_are_skipped():
     points = clusters(4000, 8)
-    cells = neighbours._Cells.fit(points[:1000], 24)
+    cells = Cells.fit(points[:1000], 24)
     visits = sum(len(rows) for rows, _, _ in cells.visits(points, k=10))
     assert visits < 0.25 * len(points) * len(cells.centres)
 
@@ -43,17 +45,22 @@ def test_fewer_vectors_than_neighbours(spark):
 
 
 def test_too_many_queries_to_broadcast_give_the_same_result(spark):
-    queries = frame(spark, clusters(60, 5, seed=1))
-    corpus = frame(spark, clusters(700, 5)).withColumn("vector", packed("vector"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    queries = frame(session, clusters(60, 5, seed=1))
+    corpus = frame(session, clusters(700, 5)).withColumn("vector", packed("vector"))
     broadcast, by_cells = (
-        tuples(neighbours.nearest_neighbours(queries, corpus, 4, "cosine", limit)) for limit in (60, 59)
+        tuples(neighbours.nearest_neighbours(queries, corpus, 4, "cosine", limit))
+        for limit in (60, 59)
     )
     assert len(broadcast) == 240 and broadcast == by_cells
 
 
 def test_a_pair_with_an_unknown_id_has_no_distance(spark):
     pairs = local_frame(spark, [(0, 1), (0, 9)], "left_id long, right_id long")
-    found = neighbours.pair_distances(pairs, frame(spark, np.array([[0.0, 0], [3, 4]])), "euclidean")
+    found = neighbours.pair_distances(
+        pairs, frame(spark, np.array([[0.0, 0], [3, 4]])), "euclidean"
+    )
     assert tuples(found) == [(0, 1, 5), (0, 9, None)]
 
 

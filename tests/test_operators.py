@@ -23,10 +23,14 @@ from trainyard.operators.vocabulary import build_vocabulary
 
 
 def test_binary_report_per_group(spark):
-    scores = {"hard": [0, 1, 0, 1, 1], "p": [0.2, 0.7, 0.4, 0.3, 0.2], "q": [0.2, 0.7, 0.4, 0.3, 0.3]}
+    scores = {
+        "hard": [0, 1, 0, 1, 1], "p": [0.2, 0.7, 0.4, 0.3, 0.2], "q": [0.2, 0.7, 0.4, 0.3, 0.3]
+    }
     rows = [(m, label, s) for m in scores for label, s in zip([0, 1, 0, 0, 1], scores[m])]
     examples = local_frame(spark, [*rows, ("lone", 0, 0.5)], "m string, label int, score double")
-    report = {row.m: row for row in metrics.binary_report(examples, "label", "score", ["m"]).collect()}
+    report = {
+        row.m: row for row in metrics.binary_report(examples, "label", "score", ["m"]).collect()
+    }
     assert report["hard"][1:10] == pytest.approx((5, 2, 1, 0, 2, 0.8, 2 / 3, 1, 0.8))
     assert report["p"][-2:] == pytest.approx((0.5833333333, 0.6113513951))
     assert report["q"][-2:] == pytest.approx((0.75, 0.5302583735))
@@ -34,7 +38,9 @@ def test_binary_report_per_group(spark):
 
 
 def test_rating_errors_round_halves_to_even_and_mask_zeros(spark):
-    predictions = local_frame(spark, [(2.5, 2), (3.5, 4), (3, 0)], "prediction double, actual double")
+    predictions = local_frame(
+        spark, [(2.5, 2), (3.5, 4), (3, 0)], "prediction double, actual double"
+    )
     expected = (3, math.sqrt(9.5 / 3), math.sqrt(3), 2, 0.5)
     assert metrics.rating_errors(predictions).first() == pytest.approx(expected)
 
@@ -62,7 +68,9 @@ def test_columns_share_a_dictionary_that_decodes_and_rejects_strangers(spark):
     restored = encoding.decode(encoded, ids, "code", "id", "restored")
     assert tuples(restored.select("n", "id", "restored")) == [(0, 2, "c"), (1, 3, "d"), (2, 4, "e")]
     with pytest.raises(PySparkException, match="unseen code: z"):
-        encoding.encode(rows.withColumn("new", F.lit("z")), ids, "code", "new", "id", True).collect()
+        encoding.encode(
+            rows.withColumn("new", F.lit("z")), ids, "code", "new", "id", True
+        ).collect()
 
 
 def test_strict_downcast_fails_on_overflow(spark):
@@ -94,7 +102,9 @@ def test_an_empty_pool_attaches_nulls(spark):
 
 
 def test_paged_profiles_hold_every_rating_in_order(spark):
-    ratings = spark.range(5).selectExpr("id", "7 AS user", "10 - id AS movie", "double(id) AS rating")
+    ratings = spark.range(5).selectExpr(
+        "id", "7 AS user", "10 - id AS movie", "double(id) AS rating"
+    )
     assert tuples(sparse_profiles(ratings, "user", "movie", "id", page_size=3)) == [
         (7, 0, 3, [6, 7, 8], [4, 3, 2]),
         (7, 1, 2, [9, 10], [1, 0]),
@@ -102,9 +112,13 @@ def test_paged_profiles_hold_every_rating_in_order(spark):
 
 
 def test_the_last_lag_window_can_be_kept(spark):
-    days = spark.range(4).selectExpr("'a' AS key", "'train' AS split", "date_from_unix_date(id) AS d", "id")
+    days = spark.range(4).selectExpr(
+        "'a' AS key", "'train' AS split", "date_from_unix_date(id) AS d", "id"
+    )
     lags = (DailySeries("key", "d").lags("id", 2, keep_last) for keep_last in (False, True))
-    assert tuples(days.select("id", *lags))[1:] == [(1, None, None), (2, [0, 1], [0, 1]), (3, None, [1, 2])]
+    assert tuples(days.select("id", *lags))[1:] == [
+        (1, None, None), (2, [0, 1], [0, 1]), (3, None, [1, 2])
+    ]
 
 
 def test_a_vocabulary_without_a_size_limit_keeps_all_frequent_words(spark):
@@ -113,6 +127,10 @@ def test_a_vocabulary_without_a_size_limit_keeps_all_frequent_words(spark):
     assert tuples(found) == [("a", 1, 2), ("b", 2, 2), ("c", 0, 3)]
 
 
+def matching_ratio(a, b):
+    return SequenceMatcher(None, a, b).ratio()
+
+
 def edit_similarity(a, b):
     costs = range(len(b) + 1)
     for row, x in enumerate(a, start=1):
@@ -124,14 +142,14 @@ def edit_similarity(a, b):
 
 @pytest.mark.parametrize(
     ("scorer", "threshold", "broadcast_bytes"),
-    [("ratio", 0.0, 1 << 20), ("ratio", 0.8, 1 << 20), ("ratio", 0.6, 0), ("levenshtein", 0.5, 1 << 20)],
+    [("ratio", 0.0, 10**6), ("ratio", 0.8, 10**6), ("ratio", 0.6, 0), ("levenshtein", 0.5, 10**6)],
 )
 def test_fuzzy_filters_lose_no_pair(spark, scorer, threshold, broadcast_bytes):
     dice = random.Random(1)
     left, right = (
         {"".join(dice.choices("aaebZ 🙂", k=dice.randint(1, 12))) for _ in range(120)} for _ in "lr"
     )
-    score = edit_similarity if scorer == "levenshtein" else lambda a, b: SequenceMatcher(None, a, b).ratio()
+    score = {"levenshtein": edit_similarity, "ratio": matching_ratio}[scorer]
     frames = local_frame(spark, zip(left), "a string"), local_frame(spark, zip(right), "b string")
     found = fuzzy_join(*frames, "a", "b", threshold, (), scorer, broadcast_bytes)
     expected = sorted((a, b, score(a, b)) for a in left for b in right if score(a, b) > threshold)
@@ -146,7 +164,9 @@ def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
     synsets = synsets_from_pairs(local_frame(spark, pairs, "word string, synonym string"))
     variants = SentenceAugmenter("id", synsets, ["the"]).variants(sentences, count=39).collect()
 
-    assert sorted((v.id, v.variant_no) for v in variants) == [(i, n + 1) for i in range(4) for n in range(39)]
+    assert sorted((v.id, v.variant_no) for v in variants) == [
+        (i, n + 1) for i in range(4) for n in range(39)
+    ]
     assert set(Counter((v.id, v.method) for v in variants).values()) == {9, 10}
     checks = {
         "swap": assert_swapped,
@@ -157,4 +177,6 @@ def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
     for row in variants:
         checks[row.method](row.words, row.variant)
     for method in ("replace", "insert"):
-        assert {v.variant[0] for v in variants if (v.id, v.method) == (3, method)} == synonyms["big"]
+        assert (
+            {v.variant[0] for v in variants if (v.id, v.method) == (3, method)} == synonyms["big"]
+        )

@@ -25,7 +25,9 @@ def skewed(spark):
 def test_running_sums_equal_those_of_a_plain_window(skewed, by):
     order = ["time", "number", "id"]
     window = Window.partitionBy(*by or [F.col("id") < 0])
-    expected = skewed.select("id", F.sum("id").over(window.orderBy(order)), F.sum("id").over(window))
+    expected = skewed.select(
+        "id", F.sum("id").over(window.orderBy(order)), F.sum("id").over(window)
+    )
     found = ordering.with_running_sums(skewed, {"sum": F.col("id")}, order, by)
     assert tuples(found.select("id", "sum", "sum_total")) == tuples(expected)
 
@@ -63,7 +65,9 @@ def test_trailing_windows_see_across_blocks(spark):
     assert tuples(found) == [(n, sum(range(max(n - 9, 0), n + 1))) for n in range(50)]
 
 
-@pytest.mark.parametrize(("count", "drop_last", "kept"), [(7, False, 7), (7, True, 6), (6, True, 6)])
+@pytest.mark.parametrize(
+    ("count", "drop_last", "kept"), [(7, False, 7), (7, True, 6), (6, True, 6)]
+)
 def test_only_an_incomplete_batch_is_dropped(spark, count, drop_last, kept):
     batches = ordering.assign_batches(spark.range(count), ["id"], 3, drop_last)
     assert tuples(batches) == [(n, n // 3) for n in range(kept)]

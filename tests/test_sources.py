@@ -22,7 +22,9 @@ def png(rows, colour_type):
     def chunk(body):
         return struct.pack(">I", len(body) - 4) + body + struct.pack(">I", zlib.crc32(body))
 
-    header = struct.pack(">IIBBBBB", len(rows[0]) // (colour_type + 1), len(rows), 8, colour_type, 0, 0, 0)
+    header = struct.pack(
+        ">IIBBBBB", len(rows[0]) // (colour_type + 1), len(rows), 8, colour_type, 0, 0, 0
+    )
     data = zlib.compress(b"".join(bytes([0, *row]) for row in rows))
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + header) + chunk(b"IDAT" + data) + chunk(b"IEND")
 
@@ -42,7 +44,9 @@ def png(rows, colour_type):
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_a_csv_file_reads_like_its_table(spark, tables, tmp_path, dataset, header, has_ids, encoding):
+def test_a_csv_file_reads_like_its_table(
+    spark, tables, tmp_path, dataset, header, has_ids, encoding
+):
     names = dataset.table(spark, tables.folder).columns[0 if has_ids else 1 :]
     spelling = {"nan": "NaN", "inf": "Inf", "None": ""}
 
@@ -53,7 +57,9 @@ def test_a_csv_file_reads_like_its_table(spark, tables, tmp_path, dataset, heade
     with open(tmp_path / "raw.csv", "w", encoding=encoding, newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([names] * header + records)
     found = [as_text(row) for row in dataset.read(spark, str(tmp_path / "raw.csv")).collect()]
-    assert found == [r if has_ids else [str(number), *r] for number, r in enumerate(records, start=1)]
+    assert found == [
+        r if has_ids else [str(number), *r] for number, r in enumerate(records, start=1)
+    ]
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -84,7 +90,9 @@ def test_folders_of_text_files(spark, tmp_path):
     (tmp_path / "mv_0002.txt").write_text("2:")
     assert tuples(datasets.RATING_FILES.read(spark, str(tmp_path))) == [(2, "2:"), (17, "17:\nx\n")]
     assert tuples(datasets.DOCUMENTS.read(spark, str(tmp_path))) == [(1, "2:"), (2, "17:\nx\n")]
-    assert tuples(datasets.QUESTIONS.read(spark, str(tmp_path))) == [(1, "2:"), (2, "17:"), (3, "x")]
+    assert tuples(datasets.QUESTIONS.read(spark, str(tmp_path))) == [
+        (1, "2:"), (2, "17:"), (3, "x")
+    ]
 
 
 def test_rating_triples_by_position(spark, tmp_path):

@@ -79,7 +79,9 @@ def test_totals_carry_on_after_a_stop(spark, inbox, places, output):
     inbox.deliver(payment(1, -9), payment(2, -9))
     fraud.count_alerts(spark, inbox.path, places, output)
     inbox.deliver(payment(1, -9), payment(3, -9), payment(4, 0))
-    assert tuples(fraud.count_alerts(spark, inbox.path, places, output)) == [(1, "Even", 1), (2, "Odd", 2)]
+    assert tuples(fraud.count_alerts(spark, inbox.path, places, output)) == [
+        (1, "Even", 1), (2, "Odd", 2)
+    ]
 
 
 def test_sessions_take_late_turns_and_an_earlier_exit(spark, inbox, output):
@@ -97,10 +99,14 @@ def test_sessions_take_late_turns_and_an_earlier_exit(spark, inbox, output):
 
 def test_each_good_request_gets_one_map_of_predictions(spark, inbox, output, tmp_path):
     schema = "{0}_id long, {0}_index int, {0}_bias double, {0}_factors array<float>"
-    sides = (local_frame(spark, [(7, 0, 1.25, [1])], schema.format(side)) for side in ("user", "movie"))
+    sides = (
+        local_frame(spark, [(7, 0, 1.25, [1])], schema.format(side)) for side in ("user", "movie")
+    )
     RatingModel(*sides).save(str(tmp_path / "model"))
     for number, payload in enumerate(['{"7": 1, "8": 2}', "{}", "[]"]):
-        inbox.deliver({"request_id": number, "route": "/recommend", "user_id": 7, "payload": payload})
+        inbox.deliver(
+            {"request_id": number, "route": "/recommend", "user_id": 7, "payload": payload}
+        )
     recommend(spark, inbox.path, str(tmp_path / "model"), output)
     assert list(map(json.loads, sorted(written_lines(f"{output}/responses")))) == [
         {"request_id": 0, "predictions": {"7": 3.5, "8": None}},

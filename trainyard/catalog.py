@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 
 from trainyard import plans, streaming
-from trainyard.plans.corpus.masked_language import pretrain_language_model
+from trainyard.plans.corpus.masked_language import evaluate_language_model, pretrain_language_model
 from trainyard.plans.corpus.questions import build_contexts, index_documents
 from trainyard.plans.encyclopedia.augmenting import augment_sentence_file
 from trainyard.plans.encyclopedia.topics import export_topic_lines, train_topic_classifier
@@ -25,7 +25,7 @@ from trainyard.plans.football.stadiums import (
 from trainyard.plans.football.travels import draw_route_map
 from trainyard.plans.fraud.loading import load_fraud_tables
 from trainyard.plans.fraud.training import train_fraud_model
-from trainyard.plans.images.classifying import train_final_layer, train_picture_classifiers
+from trainyard.plans.images.classifying import train_picture_classifiers
 from trainyard.plans.images.features import lay_out_pictures
 from trainyard.plans.images.preparation import (
     augment_pictures,
@@ -33,6 +33,7 @@ from trainyard.plans.images.preparation import (
     prepare_tensors,
     split_picture_folder,
 )
+from trainyard.plans.images.transfer import train_final_layer
 from trainyard.plans.ratings.exploring import title_ratings
 from trainyard.plans.ratings.recommending import measure_predictions, train_recommender
 from trainyard.plans.ratings.splitting import (
@@ -80,6 +81,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     clean_wiki_dump,
     train_word_vectors,
     pretrain_language_model,
+    evaluate_language_model,
     index_documents,
     build_contexts,
     track_sessions,

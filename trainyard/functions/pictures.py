@@ -5,6 +5,8 @@
 Arrow batches, on all pictures of the same shape at once.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -63,7 +65,8 @@ def map_pictures(function: StackFunction, element: str, seed: Column | None = No
                 order.append(rows)
         return pa.concat_arrays(results).take(np.concatenate(order).argsort())
 
-    return apply(F.array("height", "width", "channels"), "pixels", F.lit(0 if seed is None else seed))
+    shape = F.array("height", "width", "channels")
+    return apply(shape, "pixels", F.lit(0) if seed is None else seed)
 
 
 def grayscale() -> Column:

@@ -1,10 +1,13 @@
-"""One-step forecasts of daily series, each series with its own least-squares line."""
+"""One-step forecasts of daily series, each series with its own least-squares fit."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.batches import to_matrix
 from trainyard.operators.metrics import rmse
 from trainyard.operators.series import DailySeries
 
@@ -17,7 +20,7 @@ def with_forecasts(days: DataFrame, series: DailySeries, value: str) -> DataFram
 
     ``days`` has a ``split``. The line is fitted on scaled training values, and everything is
     returned in the original units. A series too flat for a line is forecast to repeat itself, and
-    has a null slope. Days without a lag window, and series without a training pair, get no forecast.
+    has a null slope. There is no forecast without a lag window, or without any training pair.
     """
     paired = series.scale(days, value).withColumn("input", series.lags("scaled", 1)[0])
     known = F.when(F.col("split") == "train", F.col("input"))
@@ -38,6 +41,28 @@ def with_forecasts(days: DataFrame, series: DailySeries, value: str) -> DataFram
     )
 
 
+def with_autoregression(days: DataFrame, series: DailySeries, value: str, steps: int) -> DataFrame:
+    """Add each day's ``forecast`` from the ``steps`` days before, by its series' own weights.
+
+    A series needs more training windows than it has weights, or it gets no forecasts.
+    """
+
+    def fit(own_days: pa.Table) -> pa.Table:
+        has_window = own_days["lags"].is_valid().to_numpy()
+        inputs = np.column_stack([to_matrix(own_days["lags"].drop_null()), has_window[has_window]])
+        trains = own_days["split"].to_numpy()[has_window] == "train"
+        estimates = np.full(len(own_days), np.nan)
+        if trains.sum() > steps + 1:
+            targets = own_days["scaled"].to_numpy()[has_window]
+            estimates[has_window] = inputs @ np.linalg.lstsq(inputs[trains], targets[trains])[0]
+        return own_days.append_column("estimate", pa.array(estimates, from_pandas=True))
+
+    windows = series.scale(days, value).withColumn("lags", series.lags("scaled", steps))
+    schema = f"{windows.schema.toDDL()}, estimate double"
+    fitted = windows.groupBy(series.key).applyInArrow(fit, schema)
+    return fitted.select(*days.columns, series.unscale("estimate").alias("forecast"))
+
+
 def forecast_errors(forecasts: DataFrame, series: DailySeries, value: str) -> DataFrame:
     """Per series: the number of forecasts in each split, the line, and ``test_rmse``."""
     train, test = (F.when(F.col("split") == name, F.col("forecast")) for name in ("train", "test"))

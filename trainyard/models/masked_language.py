@@ -7,6 +7,8 @@ exact cross-entropy at the cost of two small softmaxes. In each epoch the text i
 every worker descends over its share, and the workers' weights are averaged.
 """
 
+from __future__ import annotations
+
 import logging
 import math
 from collections.abc import Iterator
@@ -22,9 +24,12 @@ from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 from trainyard.models.probe import log_softmax
 from trainyard.operators.masking import PAD_ID, Masking, mask_tokens
+from trainyard.operators.metrics import masked_loss
 
 logger = logging.getLogger(__name__)
 
+_Weights = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -48,13 +53,31 @@ class MaskedLanguageModel:
             done, weights, run = 0, self._initial_weights(), 1
 
         for epoch in range(done + 1, until_epoch + 1):
-            draws = Draws(self.seed, f"mask in epoch {epoch}", "doc_id")
-            masked = mask_tokens(sequences, "word_ids", draws, self.masking)
-            weights, targets, loss = self._epoch(masked.select("src_tokens", "tgt_tokens"), weights)
+            weights, targets, loss = self._epoch(self._masked(sequences, f"epoch {epoch}"), weights)
             logger.info("epoch %d: mean loss %s over %d masked tokens", epoch, loss, targets)
             details = {"settings": asdict(self), "run": run, "n_masked": targets, "loss": loss}
             store.save(Checkpoint(epoch, weights, details))
 
+    def evaluate(self, sequences: DataFrame, weights: np.ndarray) -> DataFrame:
+        """``n_masked`` and the mean ``loss`` of trained weights on newly masked ``word_ids``."""
+        shared = sequences.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            named = self._named(shared.value)
+            for contexts, targets in self._examples(batches):
+                state = (named["embeddings"][contexts] * named["offset_weights"]).sum(axis=1)
+                stages = _stages(named, state, targets)
+                log_p = sum(scores[np.arange(len(state)), truth] for *_, truth, scores in stages)
+                yield pa.record_batch({"target": targets, "log_p": log_p})
+
+        masked = self._masked(sequences, "evaluation")
+        positions = masked.mapInArrow(score, "target int, log_p float")
+        return masked_loss(positions, "target", "log_p", PAD_ID)
+
+    def _masked(self, sequences: DataFrame, occasion: str) -> DataFrame:
+        draws = Draws(self.seed, f"mask for {occasion}", "doc_id")
+        return mask_tokens(sequences, "word_ids", draws, self.masking)["src_tokens", "tgt_tokens"]
+
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         side = math.isqrt(self.masking.vocabulary_size - 1) + 1
         return {
@@ -66,7 +89,7 @@ class MaskedLanguageModel:
             "place_bias": (side, side),
         }
 
-    def _named(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+    def _named(self, weights: np.ndarray) -> _Weights:
         """Views of the flat weight vector."""
         shapes = self._shapes()
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()]))
@@ -89,12 +112,8 @@ class MaskedLanguageModel:
         def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             weights, seen, loss = shared.value.copy(), 0, 0.0
             named = self._named(weights)
-            for batch in batches:
-                contexts, targets = self._examples(batch)
-                order = np.random.default_rng(self.seed).permutation(len(targets))
-                for first in range(0, len(order), self.targets_per_step):
-                    rows = order[first : first + self.targets_per_step]
-                    loss += self._step(named, contexts[rows], targets[rows])
+            for contexts, targets in self._examples(batches):
+                loss += self._step(named, contexts, targets)
                 seen += len(targets)
             return np.append(seen * weights.astype(np.float64), [seen, loss])
 
@@ -103,39 +122,49 @@ class MaskedLanguageModel:
         seen, loss = int(sums[-2]), float(sums[-1])
         return (sums[:-2] / seen, seen, loss / seen) if seen else (start, 0, None)
 
-    def _examples(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """For each position with a target: the ids around it, and the target."""
-        shown, targets = (batch[name].flatten().to_numpy() for name in ("src_tokens", "tgt_tokens"))
-        owner = np.repeat(np.arange(len(batch)), batch["src_tokens"].value_lengths())
-        places = np.flatnonzero(targets != PAD_ID)[:, None]
-        around = places + np.arange(2 * self.reach + 1)
-        same_text = np.pad(owner, self.reach, constant_values=-1)[around] == owner[places]
-        return np.where(same_text, np.pad(shown, self.reach)[around], PAD_ID), targets[places[:, 0]]
-
-    def _step(self, named: dict[str, np.ndarray], contexts: np.ndarray, targets: np.ndarray) -> float:
+    def _examples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Shuffled mini-batches of the positions with a target: the ids around, and the target."""
+        dice = np.random.default_rng(self.seed)
+        for batch in batches:
+            shown, targets = (column.flatten().to_numpy() for column in batch.columns)
+            text_no = np.repeat(np.arange(len(batch)), batch["src_tokens"].value_lengths())
+            shuffled = dice.permutation(np.flatnonzero(targets != PAD_ID))
+            for first in range(0, len(shuffled), self.targets_per_step):
+                places = shuffled[first : first + self.targets_per_step]
+                around = places[:, None] + np.arange(-self.reach, self.reach + 1)
+                inside = around.clip(0, len(shown) - 1)
+                same_text = (inside == around) & (text_no[inside] == text_no[places, None])
+                yield np.where(same_text, shown[inside], PAD_ID), targets[places]
+
+    def _step(self, named: _Weights, contexts: np.ndarray, targets: np.ndarray) -> float:
         """One gradient step in place. Returns the summed loss before it."""
         rate, rows = self.learning_rate, np.arange(len(targets))
         seen = named["embeddings"][contexts]
         state = (seen * named["offset_weights"]).sum(axis=1)
-        groups, places = np.divmod(targets, len(named["place_bias"]))
 
         loss, state_slope = 0.0, np.zeros_like(state)
-        for stage, given, truth in (("group", np.zeros_like(groups), groups), ("place", groups, places)):
-            projection, bias = named[f"to_{stage}"], named[f"{stage}_bias"]
-            scores = log_softmax(state @ projection + bias[given])
+        for stage, given, truth, scores in _stages(named, state, targets):
             loss -= float(scores[rows, truth].sum())
             errors = np.exp(scores)
             errors[rows, truth] -= 1
-            state_slope += errors @ projection.T
-            projection -= _bounded(rate * state.T @ errors)
-            _subtract_rows(bias, given, rate * errors)
+            state_slope += errors @ named[f"to_{stage}"].T
+            named[f"to_{stage}"] -= _bounded(rate * state.T @ errors)
+            _subtract_rows(named[f"{stage}_bias"], given, rate * errors)
 
-        slopes = state_slope[:, None] * named["offset_weights"]
-        _subtract_rows(named["embeddings"], contexts.ravel(), rate * np.vstack(slopes))
+        slopes = (state_slope[:, None] * named["offset_weights"]).reshape(-1, self.dimensions)
+        _subtract_rows(named["embeddings"], contexts.ravel(), rate * slopes)
         named["offset_weights"] -= _bounded(rate * (state_slope[:, None] * seen).sum(axis=0))
         return loss
 
 
+def _stages(named: _Weights, state: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+    """For both steps of a prediction: its name, what is given, the truth, and log probabilities."""
+    groups, places = np.divmod(targets, len(named["place_bias"]))
+    for stage, given, truth in (("group", 0 * groups, groups), ("place", groups, places)):
+        scores = state @ named[f"to_{stage}"] + named[f"{stage}_bias"][given]
+        yield stage, given, truth, log_softmax(scores)
+
+
 def _bounded(update: np.ndarray) -> np.ndarray:
     """Clip a step, so that a weight shared by most targets cannot overshoot."""
     return update.clip(-0.1, 0.1)

@@ -4,6 +4,8 @@ In an epoch every worker runs mini-batch descent over its share of the examples,
 weights are then averaged (Zinkevich et al., 2010): one Spark job, however many steps it holds.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -101,10 +103,10 @@ def probe_outcomes(examples: DataFrame, layers: list[np.ndarray], by: str) -> Da
                     }
                 )
 
-    schema = f"{examples.select(by, 'label').schema.toDDL()}, epoch int, prediction int, loss double"
+    kept = examples.select(by, "label").schema.toDDL()
     return (
         examples.select(by, "label", "features")
-        .mapInArrow(evaluate, schema)
+        .mapInArrow(evaluate, f"{kept}, epoch int, prediction int, loss double")
         .groupBy(by, "epoch", "label", "prediction")
         .agg(F.count("*").alias("n"), F.sum("loss").alias("loss"))
     )

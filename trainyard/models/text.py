@@ -15,10 +15,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.functions.characters import WINDOW_LENGTH
+from trainyard.functions.core import bind
+from trainyard.functions.text import character_grams, join_texts, tokens, word_pairs
 from trainyard.models.classifiers import CLASSIFIER_COLUMNS, PROBABILITY, VECTOR
 from trainyard.storage import exists
 
 _FOLDERS = {LogisticRegressionModel: "logistic", NaiveBayesModel: "naive_bayes"}
+_GRAM_LENGTH = 5
+
+
+def word_terms(*fields: str) -> Column:
+    """The lowercased words of the fields, and the pairs of adjacent words."""
+    words = tokens(F.lower(join_texts(" ", *fields)), separators=",")
+    return bind(words, lambda once: F.concat(once, word_pairs(once)))
+
+
+def character_terms(*fields: str) -> Column:
+    """The overlapping character grams within the input window of character-level models."""
+    window = F.lower(F.substring(join_texts(" ", *fields), 1, WINDOW_LENGTH))
+    return character_grams(window, _GRAM_LENGTH, _GRAM_LENGTH)
 
 
 @dataclass(frozen=True)
@@ -73,8 +89,9 @@ class TextClassifier:
 
     def with_probabilities(self, df: DataFrame, terms: Column) -> DataFrame:
         """Add the array ``probabilities``, indexed by label."""
-        scored = self.model.transform(_hashed(df.withColumn("_terms", terms), self.model.numFeatures))
-        return scored.select(*df.columns, vector_to_array(F.col(PROBABILITY)).alias("probabilities"))
+        hashed = _hashed(df.withColumn("_terms", terms), self.model.numFeatures)
+        probabilities = vector_to_array(F.col(PROBABILITY)).alias("probabilities")
+        return self.model.transform(hashed).select(*df.columns, probabilities)
 
 
 def _hashed(df: DataFrame, buckets: int) -> DataFrame:

@@ -67,11 +67,9 @@ def _fit_large_vocabulary(
     model = learner.fit(encoded.selectExpr("CAST(word_ids AS array<string>) AS words"))
     trained = lookup_table(model.getVectors().selectExpr("int(word) AS word_id", "vector"))
 
-    windows = f"""inline(transform(words, (word, at) -> struct(
-        word, slice(words, greatest(at - {window}, 0) + 1, least(at, {window}) + {window + 1}) AS near
-    )))"""
+    near = f"slice(words, greatest(at - {window}, 0) + 1, least(at, {window}) + {window + 1})"
     others = (
-        texts.selectExpr(windows)
+        texts.selectExpr(f"inline(transform(words, (word, at) -> struct(word, {near} AS near)))")
         .join(ids.where(F.col("word_id") == shared_id), "word", "left_semi")
         .selectExpr("word AS centre", "explode(near) AS word")
         .join(ids, "word")

@@ -19,6 +19,11 @@ def geometry(vectors: np.ndarray, metric: str) -> np.ndarray:
     raise ValueError(f"the metric must be 'euclidean' or 'cosine', got {metric!r}")
 
 
+def squared_reach(distances: np.ndarray, metric: str) -> np.ndarray:
+    """Distances under ``metric`` as squared distances between the points of ``geometry``."""
+    return 2 * distances if metric == "cosine" else np.square(distances)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared distances by a matrix product: fast, but subject to rounding."""
     squares = (-2 * left) @ right.T

@@ -60,7 +60,8 @@ def fuzzy_join(
     right_tokens = _leading_tokens(_distinct_names(right, right_name, block), bound)
 
     on = [*block, "token"]
-    token_bytes = F.length(right_name).cast("long") * (F.octet_length(right_name) + _TOKEN_ROW_BYTES)
+    size = F.octet_length(right_name).cast("long")
+    token_bytes = size * (size + _TOKEN_ROW_BYTES)
     if (right.agg(F.sum(token_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         # Each name's candidates then stay in its partition, and no pair is ever shuffled.
         right_tokens = F.broadcast(right_tokens)

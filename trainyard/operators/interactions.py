@@ -8,10 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.execution import lookup_table, materialize
 from trainyard.functions.core import whole_quotient
 from trainyard.functions.dates import epoch_to_date
-from trainyard.operators.joins import drop_cold_start
-from trainyard.operators.ordering import with_position
+from trainyard.functions.draws import DEFAULT_SEED
+from trainyard.operators.encoding import encode, first_seen_dictionaries
+from trainyard.operators.joins import drop_cold_start, lookup_join
+from trainyard.operators.ordering import with_position, with_random_position
 
 
 class Period(NamedTuple):
@@ -77,3 +80,27 @@ def sparse_profiles(
     return vectors.withColumns(
         {"minor_ids": F.col("entries")[minor], "ratings": F.col("entries.rating")}
     ).drop("entries")
+
+
+def sparse_batches(
+    ratings: DataFrame,
+    major: str,
+    minor: str,
+    order_by: str,
+    batch_size: int = 128,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add each rating's place in a sparse training batch: ``batch_no``, ``row_no``, ``column_no``.
+
+    A batch is a matrix with one row for each of ``batch_size`` random majors, and one column per
+    minor, by first appearance. It stays in coordinate form, so no vector is ever gathered.
+    """
+    majors = with_random_position(materialize(ratings.select(major).distinct()), major, seed)
+    rows = majors.select(
+        major,
+        whole_quotient("position", batch_size).alias("batch_no"),
+        (F.col("position") % batch_size).cast("int").alias("row_no"),
+    )
+    columns = lookup_table(first_seen_dictionaries(ratings, {minor: [minor]}, order_by))
+    placed = lookup_join(ratings, lookup_table(rows), major)
+    return encode(placed, columns, domain=minor, column=minor, to="column_no")

@@ -22,7 +22,9 @@ def lookup_join(facts: DataFrame, entities: DataFrame, on: str) -> DataFrame:
     return facts.join(entities, on, "left").select(*facts.columns, *added)
 
 
-def enrich_roles(facts: DataFrame, entities: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
+def enrich_roles(
+    facts: DataFrame, entities: DataFrame, key: str, roles: Sequence[str]
+) -> DataFrame:
     """Look up the entity in each role column, and add its columns as ``<role>_<column>``."""
     for role in roles:
         names = (role if name == key else f"{role}_{name}" for name in entities.columns)
@@ -36,10 +38,8 @@ def drop_cold_start(df: DataFrame, ids: Sequence[str], by: Sequence[str] = ()) -
     A model cannot predict for them. Only held-out rows and distinct ids are shuffled.
     """
     train, held_out = df.where(~F.col("held_out")), df.where(F.col("held_out"))
-    known_ids = concurrently(
-        df.sparkSession, *(partial(lookup_table, train.select(*by, name).distinct()) for name in ids)
-    )
-    for known in known_ids:
+    listings = (partial(lookup_table, train.select(*by, name).distinct()) for name in ids)
+    for known in concurrently(df.sparkSession, *listings):
         held_out = held_out.join(known, known.columns, "left_semi")
     return train.unionByName(held_out)
 

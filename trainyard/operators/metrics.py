@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import materialize
 from trainyard.functions.core import ColumnOrName, as_column, constant
 from trainyard.operators.ordering import with_running_sums
+from trainyard.operators.selection import union_named
 
 # A certain but wrong prediction costs -ln of this, rather than infinity.
 _SMALLEST_PROBABILITY = 1e-15
@@ -137,9 +138,9 @@ def multiclass_report(
     )
     recalls = ", ".join(f"struct({k} AS k, avg(int(ahead < {k})) AS recall)" for k in ks)
     return (
-        examples.selectExpr("count(*) AS n", "-avg(own) AS cross_entropy", f"array({recalls}) AS ks")
-        .selectExpr("n", "cross_entropy", "inline(ks)")
-        .selectExpr("k", "n", "recall / k AS precision", "recall", "cross_entropy")
+        examples.selectExpr("count(*) AS n", "-avg(own) AS loss", f"array({recalls}) AS ks")
+        .selectExpr("n", "loss", "inline(ks)")
+        .selectExpr("k", "n", "recall / k AS precision", "recall", "loss AS cross_entropy")
     )
 
 
@@ -149,7 +150,9 @@ def rmse(prediction: ColumnOrName, actual: ColumnOrName) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def rating_errors(df: DataFrame, prediction: str = "prediction", actual: str = "actual") -> DataFrame:
+def rating_errors(
+    df: DataFrame, prediction: str = "prediction", actual: str = "actual"
+) -> DataFrame:
     """The error as it is, with predictions rounded half to even, and without unrated zeros."""
     rated = F.when(F.col(actual) != 0, F.col(actual))
     return df.agg(
@@ -183,3 +186,9 @@ def leaderboard(report: DataFrame, metric: str) -> DataFrame:
         .withColumn("place", F.size(better) + 1)
         .drop("_models")
     )
+
+
+def best_per_strategy(reports: Mapping[str, DataFrame], by: str, metric: str) -> DataFrame:
+    """One row per value of ``by``, with a column per named report that holds its best metric."""
+    stacked = union_named({name: df.select(by, metric) for name, df in reports.items()}, "strategy")
+    return stacked.groupBy(by).pivot("strategy", list(reports)).max(metric)

@@ -9,37 +9,37 @@ much is saved depends on the data: vectors without any cluster structure rule ou
 only an approximate search, which visits the nearest few cells, avoids quadratic work.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainyard.batches import row_chunks, to_matrix
-from trainyard.distances import closest, geometry, kth_smallest, squared_distances
+from trainyard.batches import to_matrix
 from trainyard.execution import spread, task_count
 from trainyard.functions.arrays import euclidean_distance, l1_distance
 from trainyard.functions.core import constant
+from trainyard.operators.cells import Cells
+from trainyard.operators.distances import closest, geometry, squared_reach
 
 MAX_BROADCAST_QUERIES = 4096
 
 _MAX_SAMPLE_VALUES = 1 << 23
 _MAX_GROUP_VALUES = 1 << 22
 _MAX_CELLS = 4096
-_CENTRE_ITERATIONS = 8
+_MIN_BAND_ROWS = 256
 
 # A cell holds this many times the square root of the corpus. An exact search visits more cells
 # than an approximate one, so larger cells keep the shuffled copies of a query few.
 _EXACT_CELL_FACTOR, _APPROXIMATE_CELL_FACTOR = 16, 4
 
-# Relative allowance for rounding, so that no bound ever excludes a true neighbour.
-_SLACK = 1e-9
-
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -90,17 +90,18 @@ def _hit_schema(queries: DataFrame, corpus: DataFrame) -> StructType:
     return schema.add("neighbor_id", corpus.schema["id"].dataType).add("distance", "double")
 
 
-def _hits(queries: pa.Table, corpus: pa.Table, k: int, metric: str) -> pa.Table:
-    """The best ``k`` of one part of the corpus, within each query's ``reach`` if it has one."""
+def _search(
+    queries: pa.Table, corpus: pa.Table, k: int, metric: str, reach: np.ndarray
+) -> tuple[np.ndarray, pa.Table]:
+    """Each query's best ``k`` within its reach in one part of the corpus, with the query's row."""
     id_fields = corpus.select(["id"]).flatten()
     by_id = [(name, "ascending") for name in id_fields.column_names]
     corpus = corpus.take(pc.sort_indices(id_fields, by_id))
-    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
     rows, columns, distances = closest(
         to_matrix(queries["vector"]), to_matrix(corpus["vector"]), k, metric, reach
     )
     found = [queries["id"].take(rows), corpus["id"].take(columns), distances]
-    return pa.table(found, names=["id", "neighbor_id", "distance"])
+    return rows, pa.table(found, names=["id", "neighbor_id", "distance"])
 
 
 def _scan_corpus(
@@ -109,76 +110,18 @@ def _scan_corpus(
     shared = corpus.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With the task's best distances so far as the bound, later batches add few hits.
+        best = np.full((len(shared.value), 2 * k), np.inf)
         for batch in batches:
-            yield from _hits(shared.value, pa.table(batch), k, metric).to_batches()
+            reach = squared_reach(best[:, k - 1], metric)
+            rows, hits = _search(shared.value, pa.table(batch), k, metric, reach)
+            best[rows, k + np.arange(len(rows)) - np.searchsorted(rows, rows)] = hits["distance"]
+            best.sort(axis=1)
+            yield from hits.to_batches()
 
     return corpus.mapInArrow(scan, schema)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Voronoi cells, a corpus sample with each row's cell, and how many cells a query may visit."""
-
-    centres: np.ndarray
-    gaps: np.ndarray
-    sample: np.ndarray
-    sample_cells: np.ndarray
-    probes: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> "_Cells":
-        """Place up to ``count`` centres by k-means on one half of the sample."""
-        points = sample[::2]
-        centres = np.unique(points[:count], axis=0)
-        for _ in range(_CENTRE_ITERATIONS):
-            nearest, sums = _nearest(points, centres), np.zeros_like(centres)
-            np.add.at(sums, nearest, points)
-            sizes = np.bincount(nearest, minlength=len(centres))
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        gaps = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
-        return cls(centres, gaps, sample, _nearest(sample, centres), len(centres))
-
-    def tuned(self, recall: float, neighbours: int) -> "_Cells":
-        """With the fewest probes that reach ``recall`` on the other half of the sample."""
-        points, cells = self.sample[1::2], self.sample_cells[1::2]
-        tried = points[:MAX_BROADCAST_QUERIES]
-        rows, columns, _ = closest(tried, points, neighbours + 1)
-        differs = (tried[rows] != points[columns]).any(axis=1)
-        if not differs.any():
-            return self
-        ranks = squared_distances(tried, self.centres).argsort(axis=1).argsort(axis=1)
-        needed = ranks[rows[differs], cells[columns[differs]]] + 1
-        return replace(self, probes=int(np.quantile(needed, recall, method="higher")))
-
-    def visits(self, points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Chunks of (row, cell, squared reach) for the cells that each point has to search."""
-        for chunk in row_chunks(len(points), len(self.sample)):
-            part = points[chunk]
-            to_centres = squared_distances(part, self.centres)
-            allowed = to_centres <= kth_smallest(to_centres, self.probes)[:, None]
-            to_sample = squared_distances(part, self.sample)
-            to_sample[~allowed[:, self.sample_cells]] = np.inf
-            reach = kth_smallest(to_sample, k)
-            allowed[np.isinf(reach)] = True
-
-            size = np.square(part).sum(axis=1)
-            reach += _SLACK * (size + reach)
-            # A cell lies beyond the plane halfway between its centre and the nearest centre.
-            beyond = to_centres - to_centres.min(axis=1, keepdims=True)
-            beyond -= _SLACK * (size[:, None] + to_centres)
-            with np.errstate(invalid="ignore"):
-                too_far = beyond > 2 * self.gaps[to_centres.argmin(axis=1)] * np.sqrt(reach)[:, None]
-            rows, cells = np.nonzero(allowed & ~too_far)
-            yield rows + chunk.start, cells.astype(np.int32), reach[rows]
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = np.zeros(len(points), dtype=np.int32)
-    for chunk in row_chunks(len(points), len(centres)):
-        nearest[chunk] = squared_distances(points[chunk], centres).argmin(axis=1)
-    return nearest
-
-
 def _sample(vectors: DataFrame, metric: str) -> tuple[int, np.ndarray]:
     """The row count, and a repeatable random sample of bounded size."""
     is_packed = dict(vectors.dtypes)["vector"] == "binary"
@@ -201,51 +144,61 @@ def _search_cells(
         return spark.createDataFrame([], schema)
 
     factor = _EXACT_CELL_FACTOR if recall is None else _APPROXIMATE_CELL_FACTOR
-    cells = _Cells.fit(sample, min(math.ceil(math.sqrt(corpus_size) / factor), _MAX_CELLS))
+    cells = Cells.fit(sample, min(math.ceil(math.sqrt(corpus_size) / factor), _MAX_CELLS))
     if recall is not None:
+        # Half of the sample holds only this many of a vector's true neighbours.
         cells = cells.tuned(recall, max(k * len(sample) // (2 * corpus_size), 3))
+
+    # A crowded cell is cut into shards, and its visitors into bands, to bound every group.
+    group_rows = _MAX_GROUP_VALUES // sample.shape[1]
+    visits = query_count * cells.visit_shares(tried, k)
+    band_rows = min(group_rows, visits.sum() / (2 * task_count(spark)) + _MIN_BAND_ROWS)
+    parts = {
+        "shard": corpus_size * cells.member_shares() // group_rows + 1,
+        "band": visits // band_rows + 1,
+    }
+
+    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        return _search(visitors, members, k, metric, visitors["reach"].to_numpy())[1]
+
+    # Broadcast values are pickled by name, so the fields travel rather than the object.
     shared = spark.sparkContext.broadcast(vars(cells))
+    visitors = _grouped(_visitors(queries, shared, k, metric), "band", parts)
+    members = _grouped(_members(corpus, shared, k, metric), "shard", parts)
+    return visitors.cogroup(members).applyInArrow(search, schema)
+
+
+def _members(corpus: DataFrame, cells: Broadcast, k: int, metric: str) -> DataFrame:
+    """The corpus vectors, each with the ``cell`` that it lies in."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = geometry(to_matrix(batch["vector"]), metric)
-            yield batch.append_column("cell", pa.array(_nearest(points, shared.value["centres"])))
+            yield batch.append_column("cell", pa.array(Cells(**cells.value).homes(points)))
+
+    # Of many equal vectors, only the k with the lowest ids can be anyone's neighbour.
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    useful = corpus.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
+    return useful.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int")
+
+
+def _visitors(queries: DataFrame, cells: Broadcast, k: int, metric: str) -> DataFrame:
+    """Each query once per ``cell`` that it has to search, with its squared ``reach``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = geometry(to_matrix(batch["vector"]), metric)
-            for rows, visited, reach in _Cells(**shared.value).visits(points, k):
+            for rows, visited, reach in Cells(**cells.value).visits(points, k):
                 copies = batch.take(rows).append_column("cell", pa.array(visited))
                 yield copies.append_column("reach", pa.array(reach))
 
-    # Of many equal vectors, only the k with the lowest ids can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    useful = corpus.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
-    members = useful.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int")
-    visitors = spread(queries).mapInArrow(route, f"{queries.schema.toDDL()}, cell int, reach double")
+    return spread(queries).mapInArrow(route, f"{queries.schema.toDDL()}, cell int, reach double")
 
-    # A crowded cell is cut into shards, and its visitors into bands, to bound every group.
-    partitions = task_count(spark)
-    group_rows = _MAX_GROUP_VALUES // sample.shape[1]
-    tried = tried[:MAX_BROADCAST_QUERIES]
-    visited = np.concatenate([visited for _, visited, _ in cells.visits(tried, k)])
-    visits = np.bincount(visited, minlength=len(cells.centres)) * query_count / len(tried)
-    homes = _nearest(np.unique(sample, axis=0), cells.centres)
-    sizes = np.bincount(homes, minlength=len(cells.centres)) * corpus_size / len(sample)
-    shards = sizes // group_rows + 1
-    bands = visits // min(group_rows, visits.sum() / (2 * partitions) + 256) + 1
-
-    def grouped(side: DataFrame, own: str, counts: dict[str, np.ndarray]):
-        """Each row in one part of its own kind, copied to every part of the other kind."""
-        for part, per_cell in counts.items():
-            count = F.get(constant(per_cell.astype(int).tolist(), "array<long>"), "cell")
-            every = F.explode(F.sequence(F.lit(0), count - 1))
-            side = side.withColumn(part, F.pmod(F.xxhash64("id"), count) if part == own else every)
-        return side.repartition(partitions, "cell", *counts).groupBy("cell", *counts)
-
-    def search(cell_visitors: pa.Table, cell_members: pa.Table) -> pa.Table:
-        return _hits(cell_visitors, cell_members, k, metric)
-
-    parts = {"shard": shards, "band": bands}
-    paired = grouped(visitors, "band", parts).cogroup(grouped(members, "shard", parts))
-    return paired.applyInArrow(search, schema)
+
+def _grouped(side: DataFrame, own: str, parts: dict[str, np.ndarray]) -> GroupedData:
+    """Put each row in one of its cell's parts of its ``own`` kind, and in all of the other kind."""
+    for kind, per_cell in parts.items():
+        count = F.get(constant(per_cell.astype(int).tolist(), "array<long>"), "cell")
+        every = F.explode(F.sequence(F.lit(0), count - 1))
+        side = side.withColumn(kind, F.pmod(F.xxhash64("id"), count) if kind == own else every)
+    return side.repartition(task_count(side.sparkSession), "cell", *parts).groupBy("cell", *parts)

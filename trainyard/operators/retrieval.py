@@ -1,5 +1,7 @@
 """Finding the passages that answer a question."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
 
 import numpy as np
@@ -8,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.batches import packed, row_chunks, to_matrix
-from trainyard.distances import cosines
 from trainyard.functions.chunks import text_chunks
+from trainyard.operators.distances import cosines
 from trainyard.operators.neighbours import nearest_neighbours
 
 # Maps a text column to a vector column, with null for a text that it can make nothing of.
@@ -89,7 +91,9 @@ def mmr_rerank(
         .agg(F.expr("sort_array(collect_list(struct(neighbor_id, vector))) AS offered"))
         .join(queries.select("id", "vector"), "id")
         .select("id", "offered.neighbor_id", F.posexplode(pick("vector", "offered.vector")))
-        .selectExpr("id", "pos + 1 AS place", "neighbor_id[col.slot] AS neighbor_id", "col.relevance")
+        .selectExpr(
+            "id", "pos + 1 AS place", "neighbor_id[col.slot] AS neighbor_id", "col.relevance"
+        )
     )
 
 

@@ -7,14 +7,14 @@ only on a row's key and the seed, so they survive reruns, repartitioning and tas
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import MAX_CLASSES, collect_bounded, local_frame
+from trainyard.execution import MAX_CLASSES, collect_bounded, local_frame, lookup_table
 from trainyard.functions.core import ColumnOrName, exact_share, floor_share
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.ordering import with_position, with_random_position
@@ -28,8 +28,10 @@ def random_split(df: DataFrame, key: str, shares: Shares, seed: int = DEFAULT_SE
     The splits follow each other in the order of ``shares``, and each ends at the floor of its
     cumulative share of the rows.
     """
-    split = _cut(shares, "position", lambda share: floor_share("_size", share))
-    return with_random_position(df, key, seed, size="_size").withColumn("split", split).drop("_size")
+    ends = _cumulative(shares)
+    within = {name: F.col("position") < floor_share("_size", end) for name, end in ends.items()}
+    shuffled = with_random_position(df, key, seed, size="_size")
+    return shuffled.withColumn("split", _first_that_holds(within)).drop("_size")
 
 
 def holdout(
@@ -68,10 +70,23 @@ def stratified_holdout(
 def ordered_class_split(
     df: DataFrame, label: str, order_by: Sequence[ColumnOrName], shares: Shares
 ) -> DataFrame:
-    """Add ``split`` by cutting each class, in order, at its rounded cumulative shares."""
-    split = _cut(shares, "_position", lambda share: F.bround(F.col("_size") * float(share)))
-    numbered = with_position(df, order_by, [label], position="_position", size="_size")
-    return numbered.withColumn("split", split).drop("_position", "_size")
+    """Add ``split`` by cutting each class, in order, at its rounded cumulative shares.
+
+    Only the keys are sorted, to find each split's last one. The rows, which may hold whole
+    pictures, are then compared with those. Rows without a label are left out.
+    """
+    key = F.struct(*order_by)
+    ends = {name: F.bround(F.col("size") * float(end)) for name, end in _cumulative(shares).items()}
+    last_keys = (F.max(F.when(F.col("position") < end, F.col("key"))) for end in ends.values())
+    cuts = (
+        with_position(df.select(label, key.alias("key")), ["key"], [label], size="size")
+        .where((F.col("position") + 1).isin(*ends.values()))
+        .groupBy(label)
+        .agg(F.array(*last_keys).alias("_last_keys"))
+    )
+    within = {name: key <= F.col("_last_keys")[place] for place, name in enumerate(ends)}
+    split = _first_that_holds(within).alias("split")
+    return df.join(lookup_table(cuts), label).select(*df.columns, split)
 
 
 def hold_out_latest(
@@ -121,14 +136,16 @@ def balanced_split(
     return df.withColumn("split", F.when(draws.uniform() < chance, side).otherwise("unused"))
 
 
-def _cut(shares: Shares, position: str, end_of: Callable[[Fraction], Column]) -> Column:
-    """The name of the first split whose end lies beyond ``position``."""
+def _cumulative(shares: Shares) -> dict[str, Fraction]:
+    """The share of the rows that lies before the end of each split."""
     if min(shares.values()) < 0 or not math.isclose(sum(shares.values()), 1):
         raise ValueError(f"split shares must be non-negative and sum to 1, got {dict(shares)}")
-    *names, last = shares
-    ends = accumulate(exact_share(shares[name]) for name in names)
-    earlier = (F.when(F.col(position) < end_of(end), name) for name, end in zip(names, ends))
-    return F.coalesce(*earlier, F.lit(last))
+    *inner_ends, _ = accumulate(map(exact_share, shares.values()))
+    return dict(zip(shares, [*inner_ends, Fraction(1)]))
+
+
+def _first_that_holds(conditions: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
 def _apportion(places: int, sizes: Sequence[int]) -> list[int]:

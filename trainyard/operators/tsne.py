@@ -12,6 +12,8 @@ shuffles. So the layout is built from coarse to fine:
    Liu, 2020). Blocks move independently, so one shuffle pays for many steps.
 """
 
+from __future__ import annotations
+
 import logging
 import math
 from collections.abc import Callable, Iterator
@@ -24,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
-from trainyard.distances import closest, squared_distances
 from trainyard.execution import concurrently, local_frame, materialize, task_count
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.affinities import calibrate, conditional_affinities, symmetrize
+from trainyard.operators.distances import closest, squared_distances
 from trainyard.operators.matrices import center_and_scale, principal_directions
 from trainyard.operators.neighbours import neighbour_graph
 from trainyard.operators.selection import union_all
@@ -129,7 +131,8 @@ def _sketch(nodes: DataFrame, count: int, settings: Tsne) -> tuple[DataFrame, li
     vectors = to_matrix(sample)
     size, near = len(vectors), min(settings.neighbours, len(vectors) - 1)
 
-    rows, columns, distances = (a.reshape(size, -1)[:, 1:] for a in closest(vectors, vectors, near + 1))
+    with_self = closest(vectors, vectors, near + 1)
+    rows, columns, distances = (found.reshape(size, -1)[:, 1:] for found in with_self)
     p = np.tile(calibrate(np.square(distances), settings.perplexity).ravel(), 2) / (2 * size)
     pairs = np.concatenate([rows * size + columns, columns * size + rows]).ravel()
     pairs, pair_of_edge = np.unique(pairs, return_inverse=True)
@@ -153,7 +156,9 @@ def _sketch(nodes: DataFrame, count: int, settings: Tsne) -> tuple[DataFrame, li
     return materialize(place_by_landmarks(nodes, landmarks, k=1).drop("vector")), progress
 
 
-def _sweep(layout: DataFrame, edges: DataFrame, count: int, sweep: int, settings: Tsne) -> DataFrame:
+def _sweep(
+    layout: DataFrame, edges: DataFrame, count: int, sweep: int, settings: Tsne
+) -> DataFrame:
     """New positions after one sweep, with each point's share ``cost`` of the divergence."""
     blocks = math.ceil(count / settings.block_rows)
 
@@ -171,8 +176,8 @@ def _sweep(layout: DataFrame, edges: DataFrame, count: int, sweep: int, settings
         for _ in range(settings.steps_per_sweep):
             costs = next(descent)
         x, y = (start + _SWEEP_DAMPING * (positions - start)).T
-        cost = share * (costs() - p * math.log(share))
-        return pa.table({"id": points["id"], "x": x, "y": y, "cost": np.bincount(sources, cost, len(x))})
+        cost = np.bincount(sources, share * (costs() - p * math.log(share)), len(start))
+        return pa.table({"id": points["id"], "x": x, "y": y, "cost": cost})
 
     def by_block(df: DataFrame):
         block = Draws(settings.seed, f"sweep {sweep}", "id").below(blocks)

@@ -10,6 +10,9 @@ from trainyard.functions.core import ColumnOrName, as_column
 from trainyard.functions.text import subwords, word_pairs
 from trainyard.operators.ordering import with_position
 
+# The top words are merged in one task from one list per partition, so the lists must be few.
+_MAX_MERGED_LISTS = 256
+
 
 def word_counts(df: DataFrame, words: ColumnOrName, min_count: int = 1) -> DataFrame:
     """Each ``word`` that occurs at least ``min_count`` times, with its ``n_occurrences``."""
@@ -38,6 +41,8 @@ def rank_words(counts: DataFrame, max_size: int | None = None, first_id: int = 1
     if max_size is None:
         ranked = with_position(materialize(counts), ["rarity", "word"])
     else:
+        if task_count(counts.sparkSession) > _MAX_MERGED_LISTS:
+            counts = counts.repartition(_MAX_MERGED_LISTS)
         ranked = (
             counts.orderBy("rarity", "word")
             .limit(max_size)

@@ -20,7 +20,8 @@ from trainyard.operators.masking import (
 )
 from trainyard.operators.vocabulary import build_vocabulary, encode_words
 from trainyard.sources.datasets import DOCUMENTS
-from trainyard.storage import is_finished, publish, scratch_folder
+from trainyard.sources.sinks import table_once
+from trainyard.storage import scratch_folder
 
 
 def token_vocabulary(documents: DataFrame, masking: Masking) -> DataFrame:
@@ -36,8 +37,9 @@ def masked_batches(
     vocabulary = lookup_table(token_vocabulary(documents, masking))
     kept = F.slice(tokens("text"), 1, masking.max_tokens)
     encoded = materialize(encode_words(documents, "doc_id", kept, vocabulary, UNKNOWN_ID))
+    sequences = encoded.where("size(word_ids) > 0")
     # Masking triples a row, so it comes after the shuffles.
-    batched = shuffled_batches(encoded.where("size(word_ids) > 0"), "doc_id", "word_ids", batch_size, seed)
+    batched = shuffled_batches(sequences, "doc_id", "word_ids", batch_size, seed)
     masked = mask_tokens(batched, "word_ids", Draws(seed, "mask", "doc_id"), masking)
     return pad_sequences(masked, F.col("longest") + 2).selectExpr(
         "doc_id", "size(word_ids) AS n_tokens", "batch_no", "src_tokens", "tgt_tokens", "attention_mask"
@@ -52,20 +54,29 @@ def pretrain_language_model(
     Returns, per ``epoch``, the ``run`` that trained it, ``n_masked`` and the mean ``loss``.
     """
     model = MaskedLanguageModel()
-    if not is_finished(spark, f"{output}/sequences"):
-        texts = spread(DOCUMENTS.read(spark, documents))
-        if not is_finished(spark, f"{output}/vocabulary"):
-            publish(spark, f"{output}/vocabulary", token_vocabulary(texts, model.masking).write.parquet)
-        vocabulary = spark.read.parquet(f"{output}/vocabulary")
-        encoded = encode_words(texts, "doc_id", tokens("text"), vocabulary, UNKNOWN_ID)
-        publish(spark, f"{output}/sequences", encoded.write.parquet)
-
+    texts = spread(DOCUMENTS.read(spark, documents))
+    vocabulary = table_once(
+        spark, f"{output}/vocabulary", lambda: token_vocabulary(texts, model.masking)
+    )
+    sequences = table_once(spark, f"{output}/sequences", lambda: _token_ids(texts, vocabulary))
     store = CheckpointStore(spark, f"{output}/checkpoints")
-    model.train(spark.read.parquet(f"{output}/sequences"), store, epochs)
+    model.train(sequences, store, epochs)
     details = F.from_json("details", "run int, n_masked long, loss double").alias("details")
     return store.table().select(F.col("step").alias("epoch"), details).select("epoch", "details.*")
 
 
+def evaluate_language_model(spark: SparkSession, documents: str, model: str) -> DataFrame:
+    """The mean loss over masked tokens of other documents, at a pretraining's latest checkpoint."""
+    vocabulary = spark.read.parquet(f"{model}/vocabulary")
+    sequences = _token_ids(spread(DOCUMENTS.read(spark, documents)), vocabulary)
+    latest = CheckpointStore(spark, f"{model}/checkpoints").latest()
+    return MaskedLanguageModel().evaluate(sequences, latest.weights)
+
+
+def _token_ids(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return encode_words(documents, "doc_id", tokens("text"), vocabulary, UNKNOWN_ID)
+
+
 def masked_batches_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents as masked, shuffled and padded training batches of eight."""
     return masked_batches(DOCUMENTS.table(spark, data_dir))

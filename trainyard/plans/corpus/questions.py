@@ -26,7 +26,7 @@ def index_documents(
     *,
     embed: Embedder = letter_pair_counts,
 ) -> DataFrame:
-    """Cut documents into passages, embed them, and store them as an index for any later question."""
+    """Cut documents into passages, embed them, and store them as an index for later questions."""
     passages = chunk_documents(spread(DOCUMENTS.read(spark, documents)), chunk_size)
     return write_table(embed_passages(passages, embed), index)
 

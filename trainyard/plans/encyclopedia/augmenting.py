@@ -59,8 +59,11 @@ def abstract_sentences(pages: DataFrame) -> DataFrame:
 
 def before_and_after(sentences: DataFrame, augmenter: SentenceAugmenter, method: str) -> DataFrame:
     """Each sentence as text, ``original`` and ``variant``, under a single method."""
-    texts = F.array_join("words", " ").alias("original"), F.array_join("variant", " ").alias("variant")
-    return augmenter.vary(sentences, method).select(*sentences.drop("words").columns, *texts)
+    return augmenter.vary(sentences, method).select(
+        *sentences.drop("words").columns,
+        F.array_join("words", " ").alias("original"),
+        F.array_join("variant", " ").alias("variant"),
+    )
 
 
 def text_random_swap(spark: SparkSession, data_dir: str) -> DataFrame:

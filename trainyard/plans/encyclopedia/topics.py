@@ -17,7 +17,7 @@ from trainyard.functions.text import (
     normalize_text,
     tokens,
 )
-from trainyard.models.text import TextClassifier
+from trainyard.models.text import TextClassifier, character_terms
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.ordering import shuffle_rows
 from trainyard.operators.profiles import describe_texts
@@ -57,18 +57,27 @@ def export_topic_lines(
 
 
 def train_topic_classifier(
-    spark: SparkSession, abstracts: str, output: str, test_share: float = 0.1, top: int = 3
+    spark: SparkSession,
+    abstracts: str,
+    output: str,
+    test_share: float = 0.1,
+    top: int = 3,
+    by_characters: bool = False,
 ) -> DataFrame:
-    """Train and save a topic classifier, and give the ``top`` likeliest topics of every page."""
+    """Train and save a topic classifier, and give the ``top`` likeliest topics of every page.
+
+    It sees the words of title and description, or with ``by_characters`` their character grams.
+    """
     pages = ABSTRACTS.read(spark, abstracts).where(F.col("topic").between(1, len(TOPIC_NAMES)))
     pages = materialize(holdout(pages, "page_id", test_share))
     words = tokens(normalize_text(join_texts(" ", "title", "description")))
+    terms = character_terms("title", "description") if by_characters else words
     train = pages.where("split = 'train'").withColumn("label", zero_based("topic"))
-    classifier = TextClassifier.fit_naive_bayes(train, words, len(TOPIC_NAMES))
+    classifier = TextClassifier.fit_naive_bayes(train, terms, len(TOPIC_NAMES))
     classifier.save(f"{output}/model")
 
     likeliest = (
-        classifier.with_probabilities(pages, words)
+        classifier.with_probabilities(pages, terms)
         .select("page_id", "topic", "split", F.posexplode(top_k("probabilities", top)))
         .selectExpr(
             "page_id",
@@ -96,6 +105,12 @@ def topic_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_topic_classifier(spark, ABSTRACTS.path(data_dir), output)
 
 
+def topic_char_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's split, and its three likeliest topics judging by its characters alone."""
+    output = scratch_folder(spark, "topic-character-classifier")
+    return train_topic_classifier(spark, ABSTRACTS.path(data_dir), output, by_characters=True)
+
+
 def topic_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abstract ready for tokenising: ``cleaned``, and also ``folded`` to ASCII."""
     cleaned = normalize_text("description").alias("cleaned")

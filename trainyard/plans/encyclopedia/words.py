@@ -12,11 +12,19 @@ from trainyard.functions.text import tokens
 from trainyard.models.word_vectors import fit_word_vectors
 from trainyard.operators.tsne import Tsne, tsne_layout
 from trainyard.sources.datasets import WIKI_DUMP
-from trainyard.sources.sinks import write_lines
+from trainyard.sources.sinks import table_once, write_lines
 from trainyard.storage import is_finished, publish, scratch_folder
 
-_PAGE_SCHEMA = "page_id long, clean_text string, n_words int"
-_VECTOR_SCHEMA = "word string, n_occurrences long, vector array<float>"
+
+def clean_pages(pages: DataFrame) -> DataFrame:
+    """``clean_text`` and ``n_words`` of each page that has a body and is not a redirect."""
+    return (
+        spread(pages)
+        .select("page_id", computed_once(wiki_body("page_xml")).alias("body"))
+        .where(~is_redirect("body"))
+        .select("page_id", clean_wiki("body").alias("clean_text"))
+        .withColumn("n_words", F.size(tokens("clean_text")))
+    )
 
 
 def clean_wiki_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
@@ -24,17 +32,7 @@ def clean_wiki_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
 
     Whatever an earlier run has finished in ``output`` is used as it is.
     """
-    if not is_finished(spark, f"{output}/pages"):
-        bodies = spread(WIKI_DUMP.read(spark, dump)).select(
-            "page_id", computed_once(wiki_body("page_xml")).alias("body")
-        )
-        cleaned = (
-            bodies.where(~is_redirect("body"))
-            .select("page_id", clean_wiki("body").alias("clean_text"))
-            .withColumn("n_words", F.size(tokens("clean_text")))
-        )
-        publish(spark, f"{output}/pages", cleaned.write.parquet)
-    pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{output}/pages")
+    pages = table_once(spark, f"{output}/pages", lambda: clean_pages(WIKI_DUMP.read(spark, dump)))
     if not is_finished(spark, f"{output}/corpus"):
         publish(spark, f"{output}/corpus", lambda path: write_lines(pages, "clean_text", path))
     return pages
@@ -44,12 +42,12 @@ def train_word_vectors(
     spark: SparkSession, dump: str, output: str, dimensions: int = 50, min_count: int = 5
 ) -> DataFrame:
     """Learn and save a vector for each frequent word, or load those that ``output`` has already."""
-    if not is_finished(spark, f"{output}/vectors"):
-        corpus = clean_wiki_dump(spark, dump, output)
-        words = tokens("clean_text")
-        vectors = fit_word_vectors(corpus, "page_id", words, dimensions, min_count=min_count)
-        publish(spark, f"{output}/vectors", vectors.write.parquet)
-    return spark.read.schema(_VECTOR_SCHEMA).parquet(f"{output}/vectors")
+
+    def learn() -> DataFrame:
+        corpus, words = clean_wiki_dump(spark, dump, output), tokens("clean_text")
+        return fit_word_vectors(corpus, "page_id", words, dimensions, min_count=min_count)
+
+    return table_once(spark, f"{output}/vectors", learn)
 
 
 def map_words(vectors: DataFrame, most_frequent: int = 10_000) -> DataFrame:
@@ -65,7 +63,8 @@ def wiki_corpus_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-dimensional vector for each word that occurs at least five times in the dump."""
-    return train_word_vectors(spark, WIKI_DUMP.path(data_dir), scratch_folder(spark, "word-vectors"))
+    output = scratch_folder(spark, "word-vectors")
+    return train_word_vectors(spark, WIKI_DUMP.path(data_dir), output)
 
 
 def word_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,9 @@ def _load(store: TableStore, rows: DataFrame, name: str, mode: str) -> DataFrame
 
     columns = _NUMERIC_COLUMNS[name]
     listed = local_frame(store.spark, ((c, found) for c in columns), "field string, n_rows long")
-    return listed.join(describe_numbers(store.load(name), columns), "field", "left").selectExpr(
-        "field AS column_name", "n_rows", "coalesce(n_values, 0) AS n_values", "min_value", "max_value"
+    profile = listed.join(describe_numbers(store.load(name), columns), "field", "left")
+    return profile.fillna({"n_values": 0}).selectExpr(
+        "field AS column_name", "n_rows", "n_values", "min_value", "max_value"
     )
 
 

@@ -81,9 +81,8 @@ def compare_classifiers(
     examples = materialize(holdout(examples, key, test_share))
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
     training_set = TrainingSet(train, width)
-    n_train, *models = concurrently(
-        examples.sparkSession, train.count, *(partial(fit, training_set) for fit in CONTENDERS.values())
-    )
+    fits = (partial(fit, training_set) for fit in CONTENDERS.values())
+    n_train, *models = concurrently(examples.sparkSession, train.count, *fits)
     scores = union_named(
         {name: with_score(test, model) for name, model in zip(CONTENDERS, models)}, "model"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 from trainyard.execution import concurrently, materialize
 from trainyard.functions.arrays import log_softmax
 from trainyard.functions.core import constant
-from trainyard.functions.pictures import LUMINANCE
 from trainyard.models.centroids import CentroidClassifier
-from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 from trainyard.models.classifiers import Boosting, TrainingSet, with_class
-from trainyard.models.probe import ProbeTraining, fit_probe, probe_outcomes
-from trainyard.operators.encoding import sorted_classes, with_class_id
-from trainyard.operators.metrics import (
-    accuracy_report,
-    confusion_matrix,
-    mark_best_epoch,
-    multiclass_report,
+from trainyard.operators.encoding import sorted_classes
+from trainyard.operators.metrics import accuracy_report, confusion_matrix, multiclass_report
+from trainyard.operators.selection import union_named
+from trainyard.operators.splits import holdout
+from trainyard.plans.images.features import (
+    GRID_FEATURES,
+    labelled_features,
+    split_by_name,
+    with_numeric_label,
 )
-from trainyard.operators.selection import union_all, union_named
-from trainyard.operators.splits import holdout, ordered_class_split
-from trainyard.plans.images.features import labelled_features
 from trainyard.sources.datasets import PICTURES
 from trainyard.sources.sinks import write_report, write_table
 from trainyard.storage import scratch_folder
@@ -38,14 +35,6 @@ CLASSIFIERS: dict[str, Callable[[TrainingSet], Transformer]] = {
     "boosted": lambda train: train.fit_boosted_multiclass(Boosting(trees=4, min_leaf_rows=5)),
 }
 
-# The grid features are triples of red, green and blue.
-_GRID_FEATURES = 48
-_CELL_LUMINANCE = " + ".join(f"{w / 1000}D * features[at + {n}]" for n, w in enumerate(LUMINANCE))
-_COLOUR_SCHEMES = {
-    "colour": "features",
-    "gray": f"transform(sequence(0, size(features) - 1, 3), at -> {_CELL_LUMINANCE})",
-}
-
 
 def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -> DataFrame:
     """Fit all ``CLASSIFIERS`` on six sevenths of the pictures, and report their test accuracy."""
@@ -53,7 +42,7 @@ def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -
     features = materialize(holdout(features, "file_path", test_share=Fraction(1, 7)))
     train = features.where("split = 'train'")
     classes = sorted_classes(train, "label")
-    training_set = TrainingSet(_with_numeric_label(train, classes), _GRID_FEATURES, len(classes))
+    training_set = TrainingSet(with_numeric_label(train, classes), GRID_FEATURES, len(classes))
     models = concurrently(spark, *(partial(fit, training_set) for fit in CLASSIFIERS.values()))
 
     name = F.get(constant(classes, "array<string>"), "prediction").alias("prediction")
@@ -67,71 +56,10 @@ def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -
     return predictions
 
 
-def train_final_layer(
-    spark: SparkSession,
-    pictures: str,
-    output: str,
-    epochs: int = ProbeTraining.epochs,
-    learning_rate: float = ProbeTraining.learning_rate,
-) -> DataFrame:
-    """Train a softmax layer on frozen features, in colour and in gray, keeping the best epoch.
-
-    Returns the size, accuracy and mean loss of both splits per ``dataset`` and ``epoch``.
-    """
-    features = _split_by_name(PICTURES.read(spark, pictures))
-    classes = sorted_classes(features, "label")
-    examples = materialize(_with_numeric_label(features, classes))
-    training = ProbeTraining(epochs=epochs, learning_rate=learning_rate)
-
-    def train(dataset: str) -> DataFrame:
-        own = examples.withColumn("features", F.expr(_COLOUR_SCHEMES[dataset]))
-        layers = fit_probe(own.where("split = 'train'"), len(classes), training)
-        outcomes = materialize(probe_outcomes(own, layers, by="split"))
-        confusion = outcomes.where("split = 'val'").drop("split", "loss")
-        write_report(confusion, output, f"{dataset}_confusion")
-
-        history = _epoch_history(outcomes, epochs).select(F.lit(dataset).alias("dataset"), "*")
-        history = materialize(mark_best_epoch(history, "val_accuracy", ["dataset"]))
-        best = history.where("is_best").first()
-        details = {"classes": classes, "val_accuracy": best.val_accuracy}
-        store = CheckpointStore(spark, f"{output}/models/{dataset}")
-        store.save(Checkpoint(best.epoch, layers[best.epoch - 1], details))
-        return history
-
-    histories = union_all(concurrently(spark, *(partial(train, name) for name in _COLOUR_SCHEMES)))
-    write_report(histories, output, "epochs")
-    return histories
-
-
-def _epoch_history(outcomes: DataFrame, epochs: int) -> DataFrame:
-    figures = []
-    for split in ("train", "val"):
-        size = f"sum(if(split = '{split}', n, 0))"
-        right = f"sum(if(split = '{split}' AND label = prediction, n, 0))"
-        figures += [
-            f"{size} AS n_{split}",
-            f"coalesce(try_divide({right}, {size}), 0) AS {split}_accuracy",
-            f"try_divide(sum(if(split = '{split}', loss, 0)), {size}) AS {split}_loss",
-        ]
-    all_epochs = outcomes.sparkSession.range(1, epochs + 1, 1, 1).selectExpr("int(id) AS epoch")
-    listed = all_epochs.unionByName(outcomes, allowMissingColumns=True)
-    return listed.groupBy("epoch").agg(*map(F.expr, figures))
-
-
-def _with_numeric_label(features: DataFrame, classes: Sequence[str]) -> DataFrame:
-    numbered = with_class_id(features, "label", classes)
-    return numbered.drop("label").withColumnRenamed("class_id", "label")
-
-
-def _split_by_name(pictures: DataFrame) -> DataFrame:
-    """Features, with the first 80% of each class for training and the rest for validation."""
-    features = materialize(labelled_features(pictures))
-    return ordered_class_split(features, "label", ["file_path"], {"train": 0.8, "val": 0.2})
-
-
 def _nearest_mean_model(spark: SparkSession, data_dir: str) -> tuple[CentroidClassifier, DataFrame]:
-    features = materialize(_split_by_name(PICTURES.table(spark, data_dir)))
-    return CentroidClassifier.fit(features.where("split = 'train'")), features.where("split = 'val'")
+    features = split_by_name(PICTURES.table(spark, data_dir))
+    model = CentroidClassifier.fit(features.where("split = 'train'"))
+    return model, features.where("split = 'val'")
 
 
 def image_classifiers_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +68,6 @@ def image_classifiers_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_picture_classifiers(spark, PICTURES.path(data_dir), output)
 
 
-def image_transfer_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of a final layer on frozen features after each of 15 epochs."""
-    history = train_final_layer(spark, PICTURES.path(data_dir), scratch_folder(spark, "final-layer"))
-    return history.select(
-        "dataset", "epoch", "n_train", "n_val", "train_accuracy", "val_accuracy", "is_best"
-    )
-
-
 def image_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes the nearest-mean classifier confuses on the validation pictures."""
     model, validation = _nearest_mean_model(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from trainyard.execution import concurrently, materialize
 from trainyard.functions.labels import folder_label
 from trainyard.functions.pictures import grid_means, is_usable
+from trainyard.operators.encoding import with_class_id
 from trainyard.operators.ordering import with_position
+from trainyard.operators.splits import ordered_class_split
 from trainyard.operators.tsne import Tsne, tsne_layout
 from trainyard.sources.datasets import PICTURES
 from trainyard.sources.sinks import write_report, write_table
@@ -20,6 +22,9 @@ from trainyard.storage import scratch_folder
 # combine ``batch_infer`` with ``model_tensor``.
 FeatureModel = Callable[[], Column]
 
+# The default model gives red, green and blue for each of 16 cells.
+GRID_FEATURES = 48
+
 
 def labelled_features(pictures: DataFrame, feature_model: FeatureModel = grid_means) -> DataFrame:
     """``file_path``, ``label`` and ``features`` of the usable pictures in a class folder."""
@@ -28,6 +33,18 @@ def labelled_features(pictures: DataFrame, feature_model: FeatureModel = grid_me
     return usable.select("file_path", "label", feature_model().alias("features"))
 
 
+def split_by_name(pictures: DataFrame, feature_model: FeatureModel = grid_means) -> DataFrame:
+    """Labelled features, with the first 80% of each class as 'train' and the rest as 'val'."""
+    features = materialize(labelled_features(pictures, feature_model))
+    return ordered_class_split(features, "label", ["file_path"], {"train": 0.8, "val": 0.2})
+
+
+def with_numeric_label(features: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Replace each ``label`` by its place in ``classes``."""
+    numbered = with_class_id(features, "label", classes)
+    return numbered.drop("label").withColumnRenamed("class_id", "label")
+
+
 def sample_features(
     pictures: DataFrame, per_class: int = 5000, feature_model: FeatureModel = grid_means
 ) -> DataFrame:

@@ -46,7 +46,8 @@ def split_picture_folder(
 def convert_to_grayscale(spark: SparkSession, pictures: str, output: str) -> DataFrame:
     """Write a gray copy of a collection under the same paths, and quarantine unusable pictures."""
     source = PICTURES.read(spark, pictures)
-    gray = spread(source.where(is_usable())).withColumns({"pixels": grayscale(), "channels": F.lit(1)})
+    usable = spread(source.where(is_usable()))
+    gray = usable.withColumns({"pixels": grayscale(), "channels": F.lit(1)})
     stored, _ = concurrently(
         spark,
         lambda: write_table(gray, PICTURES.path(output)),
@@ -107,7 +108,7 @@ def image_grayscale_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_random_augment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four copies of each picture, each flipped, cropped, warped, noised and brightened at random."""
+    """Four copies of each picture with a random flip, crop, warp, noise and brightness."""
     return augment_pictures(spark, PICTURES.path(data_dir))
 
 
@@ -116,6 +117,12 @@ def image_tensor_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_tensors(spark, PICTURES.path(data_dir), resize=16, crop=14)
 
 
+def image_training_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model inputs as for training: cropped at random, and mirrored half of the time."""
+    pictures = PICTURES.path(data_dir)
+    return prepare_tensors(spark, pictures, resize=16, crop=14, training_seed=DEFAULT_SEED)
+
+
 def image_edge_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture under the sharpening, Laplacian and two Sobel filters."""
     results = (filtered(kernel).alias(name) for name, kernel in KERNELS.items())

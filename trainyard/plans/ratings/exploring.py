@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.functions.core import is_finite
-from trainyard.operators.interactions import interaction_stats, sparse_profiles
+from trainyard.operators.interactions import interaction_stats, sparse_batches, sparse_profiles
 from trainyard.operators.joins import lookup_join
 from trainyard.operators.selection import union_named
 from trainyard.sources.datasets import MOVIE_TITLES, RATINGS
@@ -29,10 +29,26 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse rating vector of every user and of every movie."""
+    """The sparse rating vector of every user and of every movie, each as one row."""
+    return _profiles(RATINGS.table(spark, data_dir), page_size=None)
+
+
+def rating_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same vectors in rows of at most 1,000 ratings, for logs where one would be too long."""
+    return _profiles(RATINGS.table(spark, data_dir), page_size=1000)
+
+
+def rating_sparse_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings as shuffled user-by-movie batches of 128 users, for training an autoencoder."""
     rated = RATINGS.table(spark, data_dir).where(is_finite("rating"))
+    batches = sparse_batches(rated, "user_id", "movie_id", "rating_id")
+    return batches.select("rating_id", "batch_no", "row_no", "column_no", "rating")
+
+
+def _profiles(ratings: DataFrame, page_size: int | None) -> DataFrame:
+    rated = ratings.where(is_finite("rating"))
     profiles = {
-        "user": sparse_profiles(rated, "user_id", "movie_id", "rating_id"),
-        "movie": sparse_profiles(rated, "movie_id", "user_id", "rating_id"),
+        "user": sparse_profiles(rated, "user_id", "movie_id", "rating_id", page_size),
+        "movie": sparse_profiles(rated, "movie_id", "user_id", "rating_id", page_size),
     }
     return union_named(profiles, "major")

@@ -1,4 +1,4 @@
-"""Parsing rating files that hold one movie each: a line ``id:``, then ``user,rating,date`` lines."""
+"""Parsing per-movie rating files: a line ``id:``, then ``user,rating,date`` lines."""
 
 from __future__ import annotations
 

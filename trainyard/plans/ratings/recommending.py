@@ -37,7 +37,8 @@ def train_recommender(spark: SparkSession, train: str, holdout: str, output: str
     Pairs whose user or movie the training ratings lack get no prediction.
     """
     RatingModel.fit(read_rating_triples(spark, train)).save(f"{output}/model")
-    predicted = RatingModel.load(spark, f"{output}/model").predict(read_rating_triples(spark, holdout))
+    model = RatingModel.load(spark, f"{output}/model")
+    predicted = model.predict(read_rating_triples(spark, holdout))
     lines = predicted.dropna().select("user_id", "movie_id", "prediction", "rating")
     write_delimited(lines, f"{output}/predictions", "\t")
     write_report(measure_predictions(spark, f"{output}/predictions"), output, "errors")

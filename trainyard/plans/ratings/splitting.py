@@ -36,7 +36,8 @@ def hold_out_latest_ratings(
     ratings: DataFrame, train_share: float = TRAIN_SHARE, min_ratings: int = 1
 ) -> DataFrame:
     """Add ``held_out``, which is false for the earliest ``train_share`` of each user's ratings."""
-    return hold_out_latest(ratings, ["user_id"], ["rated_at", "rating_id"], train_share, min_ratings)
+    in_time_order = ["rated_at", "rating_id"]
+    return hold_out_latest(ratings, ["user_id"], in_time_order, train_share, min_ratings)
 
 
 def split_ratings_by_date(
@@ -76,12 +77,13 @@ def split_ratings_by_user(
 
 
 def _write_sets(splits: DataFrame, by: Sequence[str], rejected: DataFrame, output: str) -> None:
+    triples = splits.select(*TRIPLE, *by)
     sizes = splits.groupBy(*by).agg(
         F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
     )
     concurrently(
         splits.sparkSession,
-        lambda: write_delimited(splits.select(*TRIPLE, *by), f"{output}/sets", "\t", partition_by=by),
+        lambda: write_delimited(triples, f"{output}/sets", "\t", partition_by=by),
         lambda: write_report(sizes, output, "sets"),
         lambda: quarantine(rejected, output),
     )

@@ -25,7 +25,7 @@ SEQUENCE_LENGTH = 100
 def export_review_characters(
     spark: SparkSession, reviews: str, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write shuffled CSV lines of label and character ids, unless ``output`` is already finished."""
+    """Write shuffled CSV lines of label and character ids, unless ``output`` is finished."""
     windows = polar_reviews(REVIEWS.read(spark, reviews)).select(
         "review_id", "label", char_window(join_texts("", "summary", "review_text")).alias("window")
     )

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, materialize, spread
-from trainyard.functions.characters import WINDOW_LENGTH
-from trainyard.functions.core import bind
 from trainyard.functions.labels import binarize
 from trainyard.functions.markup import html_title
-from trainyard.functions.text import character_grams, join_texts, labelled_line, tokens, word_pairs
-from trainyard.models.text import TextClassifier
+from trainyard.functions.text import labelled_line
+from trainyard.models.text import TextClassifier, character_terms, word_terms
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.splits import holdout
 from trainyard.plans.reviews.dataset import polar_reviews
@@ -20,19 +17,6 @@ from trainyard.sources.sinks import write_delimited, write_lines, write_report,
 from trainyard.storage import scratch_folder
 
 _FIELDS = ("summary", "review_text")
-_GRAM_LENGTH = 5
-
-
-def word_terms(*fields: str) -> Column:
-    """The lowercased words of the fields, and the pairs of adjacent words."""
-    words = tokens(F.lower(join_texts(" ", *fields)), separators=",")
-    return bind(words, lambda once: F.concat(once, word_pairs(once)))
-
-
-def character_terms(*fields: str) -> Column:
-    """The overlapping character grams within the input window of character-level models."""
-    window = F.lower(F.substring(join_texts(" ", *fields), 1, WINDOW_LENGTH))
-    return character_grams(window, _GRAM_LENGTH, _GRAM_LENGTH)
 
 
 def train_character_sentiment(
@@ -50,10 +34,11 @@ def train_word_sentiment(
 ) -> DataFrame:
     """Train and save a classifier on words and word pairs, and write its sets as labelled lines."""
     examples = _examples(spark, reviews, test_share)
+    line = labelled_line("label", *_FIELDS)
     scores, _ = concurrently(
         spark,
         lambda: _train_and_score(examples, word_terms(*_FIELDS), output),
-        lambda: write_lines(examples, labelled_line("label", *_FIELDS), f"{output}/sets", ["split"]),
+        lambda: write_lines(examples, line, f"{output}/sets", ["split"]),
     )
     return scores
 
@@ -78,7 +63,8 @@ def _train_and_score(examples: DataFrame, terms: Column, output: str) -> DataFra
         .withColumn("prediction", binarize("probability"))
     )
     scores = write_table(scored, f"{output}/scores")
-    write_report(accuracy_report(scores.where("split = 'test'"), "label", "prediction"), output, "test")
+    test = scores.where("split = 'test'")
+    write_report(accuracy_report(test, "label", "prediction"), output, "test")
     return scores
 
 

@@ -12,7 +12,7 @@ from trainyard.sources.datasets import REQUESTS
 
 def request_latency_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each request, its route's mean latency over the last 30 requests and over all so far."""
-    timed = REQUESTS.table(spark, data_dir).where(is_finite("latency_ms"))
-    requests = materialize(timed.select("request_id", "route", "received_at", "latency_ms").distinct())
+    log = REQUESTS.table(spark, data_dir).select("request_id", "route", "received_at", "latency_ms")
+    requests = materialize(log.where(is_finite("latency_ms")).distinct())
     means = with_moving_means(requests, "latency_ms", ["received_at", "request_id"], by=["route"])
     return means.select("request_id", "route", "trailing_mean", "running_mean")

@@ -22,7 +22,7 @@ METHODS = {
 def augment_recordings(
     spark: SparkSession, samples: str, method: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Each sample with its new values under one of the ``METHODS``. Each seed gives another copy."""
+    """Each sample with its new values under one of the ``METHODS``. Each seed gives a new copy."""
     if method not in METHODS:
         raise ValueError(f"the method must be one of {list(METHODS)}, got {method!r}")
     numbered = series_augment.number_samples(SENSOR_SAMPLES.read(spark, samples))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.functions.core import row_mean
-from trainyard.models.forecaster import forecast_errors, with_forecasts
+from trainyard.models.forecaster import forecast_errors, with_autoregression, with_forecasts
 from trainyard.operators.series import DailySeries
 from trainyard.sources.datasets import STOCK_PRICES
 from trainyard.sources.sinks import write_report, write_table
@@ -44,6 +44,12 @@ def stock_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors(forecasts, STOCKS, "price").where("slope IS NOT NULL")
 
 
+def stock_weekly_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true series of each stock, lined up with forecasts from the previous five days."""
+    days = daily_prices(STOCK_PRICES.table(spark, data_dir))
+    return with_autoregression(days, STOCKS, "price", steps=5)
+
+
 def stock_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supervised examples: a day's scaled price as target, and those of the days before as lags."""
     scaled = STOCKS.scale(daily_prices(STOCK_PRICES.table(spark, data_dir)), "price")

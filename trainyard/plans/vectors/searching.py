@@ -24,14 +24,14 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def vector_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 nearest neighbours of every vector."""
-    graph = neighbour_graph(usable_vectors(EMBEDDINGS.table(spark, data_dir)), NEIGHBOURS)
-    return graph.withColumnRenamed("id", "vec_id")
+    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
+    return neighbour_graph(vectors, NEIGHBOURS).withColumnRenamed("id", "vec_id")
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 neighbours of every vector, at least about 85% of which are among its 30 nearest."""
-    graph = neighbour_graph(usable_vectors(EMBEDDINGS.table(spark, data_dir)), NEIGHBOURS, recall=0.85)
-    return graph.withColumnRenamed("id", "vec_id")
+    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
+    return neighbour_graph(vectors, NEIGHBOURS, recall=0.85).withColumnRenamed("id", "vec_id")
 
 
 def vector_affinities(spark: SparkSession, data_dir: str) -> DataFrame:

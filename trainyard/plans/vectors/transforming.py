@@ -9,7 +9,8 @@ from trainyard.execution import spread
 from trainyard.functions.arrays import ACTIVATIONS, as_vector, k_max_pool, log_softmax
 from trainyard.functions.core import all_finite
 from trainyard.operators.matrices import center_and_scale, with_principal_components
-from trainyard.plans.vectors.searching import usable_vectors
+from trainyard.operators.tsne import Tsne, tsne_layout
+from trainyard.plans.vectors.searching import PERPLEXITY, usable_vectors
 from trainyard.sources.datasets import EMBEDDINGS, PAYMENT_COMPONENTS, PAYMENTS
 
 
@@ -25,6 +26,12 @@ def vector_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.selectExpr("id AS vec_id", "components[0] AS pc1", "components[1] AS pc2")
 
 
+def vector_tsne_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A two-dimensional map on which similar vectors lie together. Labels do not influence it."""
+    layout = tsne_layout(usable_vectors(EMBEDDINGS.table(spark, data_dir)), Tsne(PERPLEXITY))
+    return layout.points.selectExpr("id AS vec_id", "label", "x", "y")
+
+
 def vector_k_max_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight largest values of each embedding, in their original order."""
     embeddings = EMBEDDINGS.table(spark, data_dir).where("embedding IS NOT NULL")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainyard.sources import files
 
@@ -61,7 +62,8 @@ def _numbered(read: RawReader) -> RawReader:
 def _review_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Accepts the text under ``reviewText`` too, as public review dumps have it."""
     reviews = files.read_json_lines(spark, path, f"{schema}, reviewText string")
-    return reviews.selectExpr("overall", "summary", "coalesce(review_text, reviewText) AS review_text")
+    text = F.coalesce("review_text", "reviewText").alias("review_text")
+    return reviews.select("overall", "summary", text)
 
 
 def _rating_files(spark: SparkSession, path: str, _: str) -> DataFrame:

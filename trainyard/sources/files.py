@@ -65,7 +65,9 @@ def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per text file below ``folder``: its ``file_name`` and its ``text``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return files.select("_metadata.file_name", F.col("value").alias("text"))
 
 
@@ -92,7 +94,9 @@ def read_label_list(spark: SparkSession, path: str) -> DataFrame:
 def read_labelled_sentences(spark: SparkSession, path: str) -> DataFrame:
     """``label`` and ``sentence`` from lines in which the first tab separates the two."""
     fields = F.split("value", "\t", 2)
-    return spark.read.text(path).select(fields[0].alias("label"), F.get(fields, 1).alias("sentence"))
+    return spark.read.text(path).select(
+        fields[0].alias("label"), F.get(fields, 1).alias("sentence")
+    )
 
 
 def read_rating_triples(

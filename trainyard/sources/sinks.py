@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.execution import local_frame
 from trainyard.functions.core import ColumnOrName
+from trainyard.storage import is_finished, publish
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +17,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def table_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is built first unless an earlier run has finished it."""
+    if is_finished(spark, path):
+        return spark.read.parquet(path)
+    df = build()
+    publish(spark, path, df.write.parquet)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_delimited(
     df: DataFrame,
     path: str,

@@ -11,7 +11,7 @@ from pathlib import Path
 
 
 def read_statements(*more_folders: Path) -> dict[str, str]:
-    """This package's statements, and those below ``more_folders``, by file name and ready to run."""
+    """This package's statements, and any below ``more_folders``, by name and ready to run."""
     folders = (Path(__file__).parent, *more_folders)
     files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 

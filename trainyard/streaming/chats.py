@@ -11,18 +11,21 @@ from trainyard.storage import scratch_folder
 from trainyard.streaming.runner import read_output, read_stream, run_stream
 
 
-def track_sessions(spark: SparkSession, turns: str, output: str, poll_seconds: int = 0) -> DataFrame:
+def track_sessions(
+    spark: SparkSession, turns: str, output: str, poll_seconds: int = 0
+) -> DataFrame:
     """Keep each session's history, closing it at an exit word, and return the current sessions.
 
     A session's state is the set of its messages, so turns may come twice, late or out of order.
     Each batch writes the new row of just the sessions that it touched.
     """
     exits = F.transform("log", lambda message: is_exit(message["role"], message["text"]))
+    before_first_exit = F.array_position(F.array_append(exits, True), True) - 1
     sessions = (
         complete_messages(read_stream(spark, CONVERSATIONS, turns))
         .groupBy("conv_id")
         .agg(message_log().alias("log"))
-        .withColumn("n_messages", F.array_position(F.array_append(exits, True), True).cast("int") - 1)
+        .withColumn("n_messages", before_first_exit.cast("int"))
         .select(
             "conv_id",
             F.expr("n_messages < size(log) AS closed"),

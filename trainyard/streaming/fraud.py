@@ -43,9 +43,9 @@ def score_payments(
     response_schema = "request_id long, amount double, fraud double"
     answered = read_output(spark, output, "responses", response_schema, "json")
     refused = read_output(spark, output, "quarantine", "request_id long")
-    return answered.selectExpr("request_id", "'ok' AS status", "amount", "fraud AS score").unionByName(
-        refused.selectExpr("request_id", "'bad_request' AS status"), allowMissingColumns=True
-    )
+    good = answered.selectExpr("request_id", "'ok' AS status", "amount", "fraud AS score")
+    bad = refused.selectExpr("request_id", "'bad_request' AS status")
+    return good.unionByName(bad, allowMissingColumns=True)
 
 
 def raise_alerts(
@@ -96,9 +96,11 @@ def count_alerts(
         .groupBy("venue_id", "title")
         .agg(F.count("*").alias("n_alerts"))
     )
-    run_stream(
-        totals, output, lambda now: {"totals": now.write.format("parquet")}, "complete", poll_seconds
-    )
+
+    def outputs(current: DataFrame) -> dict[str, DataFrameWriter]:
+        return {"totals": current.write.format("parquet")}
+
+    run_stream(totals, output, outputs, "complete", poll_seconds)
     latest = max(folder_numbers(spark, f"{output}/totals", "batch"), default=0)
     written = read_output(spark, output, "totals", totals.schema.toDDL())
     return written.where(F.col("batch") == latest).drop("batch")

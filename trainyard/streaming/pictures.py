@@ -48,8 +48,8 @@ def classify_pictures(
             "quarantine": batch.where("url IS NULL").drop("url").write.format("parquet"),
         }
 
-    posted = first_deliveries(route_requests(spark, requests, ROUTE).select("request_id", "payload"))
-    decoded = posted.withColumn("url", string_field("payload", "url"))
+    posted = route_requests(spark, requests, ROUTE).select("request_id", "payload")
+    decoded = first_deliveries(posted).withColumn("url", string_field("payload", "url"))
     run_stream(decoded, output, outputs, poll_seconds=poll_seconds)
     schema = "request_id long, status string, labels array<string>"
     return read_output(spark, output, "responses", schema, "json").drop("batch")

@@ -37,7 +37,8 @@ def recommend(
             .agg(F.max("rating").alias("rating"))
         )
         answers = materialize(rating_model.predict(asked))
-        predictions = answers.dropna(subset="movie_id").withColumn("known", F.isnotnull("prediction"))
+        known = F.col("prediction").isNotNull()
+        predictions = answers.where("movie_id IS NOT NULL").withColumn("known", known)
         return {
             "predictions": predictions.write.format("parquet"),
             "responses": answers.groupBy("request_id").agg(F.expr(as_map)).write.format("json"),
