@@ -223,7 +223,11 @@ def _interpolate(points: DataFrame, axes: Sequence[str]) -> DataFrame:
         points.select("series_id", "axis", "before", "at", "after", "value")
         .selectExpr("*", f"explode({reached}) AS pos")
         .selectExpr(
-            "series_id", "int(pos) AS pos", "axis", "pos = at AS exact", f"value * {weight} AS share"
+            "series_id",
+            "int(pos) AS pos",
+            "axis",
+            "pos = at AS exact",
+            f"value * {weight} AS share",
         )
         .groupBy("series_id", "pos")
         .agg(*kept, *new)

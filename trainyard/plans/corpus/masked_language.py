@@ -30,7 +30,10 @@ def token_vocabulary(documents: DataFrame, masking: Masking) -> DataFrame:
 
 
 def masked_batches(
-    documents: DataFrame, masking: Masking = Masking(), batch_size: int = 8, seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    masking: Masking = Masking(),
+    batch_size: int = 8,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One masked sequence per document, as long as the model allows, in padded random batches."""
     documents = spread(documents)
@@ -42,7 +45,12 @@ def masked_batches(
     batched = shuffled_batches(sequences, "doc_id", "word_ids", batch_size, seed)
     masked = mask_tokens(batched, "word_ids", Draws(seed, "mask", "doc_id"), masking)
     return pad_sequences(masked, F.col("longest") + 2).selectExpr(
-        "doc_id", "size(word_ids) AS n_tokens", "batch_no", "src_tokens", "tgt_tokens", "attention_mask"
+        "doc_id",
+        "size(word_ids) AS n_tokens",
+        "batch_no",
+        "src_tokens",
+        "tgt_tokens",
+        "attention_mask",
     )
 
 

@@ -20,7 +20,11 @@ from trainyard.storage import scratch_folder
 
 
 def split_picture_folder(
-    spark: SparkSession, pictures: str, output: str, train_share: float = 0.8, val_share: float = 0.2
+    spark: SparkSession,
+    pictures: str,
+    output: str,
+    train_share: float = 0.8,
+    val_share: float = 0.2,
 ) -> DataFrame:
     """Split each class folder by file name, and write the pictures by split, then class.
 
