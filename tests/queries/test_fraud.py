@@ -77,6 +77,7 @@ def test_grid_spans_the_features_and_beats_never_predicting_fraud(rows, tables):
         points = np.array([[payment["v4"], payment["v14"]] for payment in payments])
         low, span = points.min(axis=0), np.ptp(points, axis=0)
         assert [mesh[3, 199]["v4"], mesh[3, 199]["v14"]] == pytest.approx(low + span * [3 / 199, 1])
-        labels = np.array([payment["is_fraud"] for payment in payments])
+    labels = np.array([payment["is_fraud"] for payment in payments])
+    if labels.sum() >= 200:
         predicted = [mesh[i, j]["prediction"] for i, j in np.rint((points - low) / span * 199)]
-        assert labels.sum() < 200 or (labels == predicted).sum() >= (labels == 0).sum()
+        assert (labels == predicted).sum() >= (labels == 0).sum()

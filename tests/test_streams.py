@@ -65,6 +65,17 @@ def test_a_batch_that_failed_halfway_is_completed(spark, inbox, output):
         assert tuples(read_output(spark, output, name, "request_id long")) == [(1, 0), (2, 1)]
 
 
+def test_batches_are_processed_with_adaptive_execution(spark, inbox, output):
+    def outputs(batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return {}
+
+    settings = []
+    inbox.deliver(payment(1, 0))
+    run_stream(first_deliveries(route_requests(spark, inbox.path, "/predict_map")), output, outputs)
+    assert settings == ["true"]
+
+
 def test_alerts_are_appended_once_and_bad_requests_quarantined(spark, inbox, places, output):
     inbox.deliver(payment(1, -2.5), payment(2, 0), payment(3, "text"))
     before = tuples(fraud.raise_alerts(spark, inbox.path, places, output))

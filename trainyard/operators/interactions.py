@@ -14,7 +14,7 @@ from trainyard.functions.dates import epoch_to_date
 from trainyard.functions.draws import DEFAULT_SEED
 from trainyard.operators.encoding import encode, first_seen_dictionaries
 from trainyard.operators.joins import drop_cold_start, lookup_join
-from trainyard.operators.ordering import with_position, with_random_position
+from trainyard.operators.ordering import ordered_lists, with_position, with_random_position
 
 
 class Period(NamedTuple):
@@ -71,15 +71,18 @@ def sparse_profiles(
     A whole vector is one row, which has to fit into a task. Where a single user or movie is too
     large for that, ``page_size`` cuts every vector into rows numbered by ``page``.
     """
-    keys = [F.col(major).alias("major_id")]
+    keys, order = [major], [minor, tie_break]
     if page_size is not None:
-        ratings = with_position(ratings, [minor, tie_break], [major], position="_position")
-        keys.append(whole_quotient("_position", page_size).alias("page"))
-    entries = F.sort_array(F.collect_list(F.struct(minor, tie_break, "rating")))
-    vectors = ratings.groupBy(*keys).agg(F.count("*").alias("n"), entries.alias("entries"))
-    return vectors.withColumns(
-        {"minor_ids": F.col("entries")[minor], "ratings": F.col("entries.rating")}
-    ).drop("entries")
+        numbered = with_position(ratings, order, keys, position="page")
+        ratings = materialize(numbered.withColumn("page", whole_quotient("page", page_size)))
+        keys = [major, "page"]
+    return ordered_lists(ratings, [minor, "rating"], order, keys).select(
+        F.col(major).alias("major_id"),
+        *keys[1:],
+        F.size(minor).cast("long").alias("n"),
+        F.col(minor).alias("minor_ids"),
+        F.col("rating").alias("ratings"),
+    )
 
 
 def sparse_batches(

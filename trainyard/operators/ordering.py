@@ -93,6 +93,28 @@ def with_trailing_window(
     )
 
 
+def ordered_lists(
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """One row per group, with each of ``columns`` as the array of its values in order.
+
+    A large group is sorted and packed slice by slice, so that its own task only has to join a few
+    finished arrays. The whole row must still fit there.
+    """
+    sliced = _sliced_if_skewed(df, order_by, by)
+    parts = [] if sliced is df else [_SLICE]
+
+    def gathered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        entry = F.struct(*order, *(name for name in columns if name not in order))
+        lists = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+        return lists.select(*keys, *(F.col("_entries")[name].alias(name) for name in columns))
+
+    pieces = gathered(sliced, [*by, *parts], order_by)
+    if not parts:
+        return pieces
+    return gathered(pieces, by, parts).withColumns({name: F.flatten(name) for name in columns})
+
+
 def assign_batches(
     df: DataFrame, order_by: Sequence[ColumnOrName], batch_size: int, drop_last: bool = False
 ) -> DataFrame:

@@ -77,7 +77,9 @@ def tsne_layout(df: DataFrame, settings: Tsne, vector: str = "vector") -> Layout
     spark = df.sparkSession
     rows = materialize(df.withColumn("_node", F.xxhash64(vector)))
     distinct = rows.select(F.col("_node").alias("id"), F.col(vector).alias("vector"))
-    nodes = materialize(center_and_scale(distinct).dropDuplicates(["id"]))
+    # Single precision halves the shuffles, and hides the order in which the means were summed.
+    scaled = center_and_scale(distinct).withColumn("vector", F.col("vector").cast("array<float>"))
+    nodes = materialize(scaled.dropDuplicates(["id"]))
     count = nodes.count()
     history_schema = "phase string, step int, divergence double"
     if count < 2:

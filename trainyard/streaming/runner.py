@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
@@ -55,11 +56,11 @@ def run_stream(
     looking for more. A folder appears whole or not at all, and a batch that is replayed after a
     failure writes only the folders that are missing.
     """
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
         # Computing the batch also commits its state, which a replay must do too.
-        writers = outputs(materialize(batch))
+        writers = outputs(_in_session(spark, materialize(batch)))
         due = {f"{output}/{name}/batch={number}": writer for name, writer in writers.items()}
         missing = (path for path in due if not exists(spark, path))
         concurrently(spark, *(partial(publish, spark, path, due[path].save) for path in missing))
@@ -72,6 +73,19 @@ def run_stream(
     writer.start(checkpointLocation=f"{output}/progress").awaitTermination()
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Hand a micro-batch over to the job's own session.
+
+    A stateful stream runs in a copy of it without adaptive execution, where a join could not split
+    the requests for one popular item.
+    """
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    handed_over = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return handed_over
+
+
 def read_output(
     spark: SparkSession, output: str, name: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
