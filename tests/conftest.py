@@ -9,14 +9,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Tables
+from tests.support import Tables, sample_folder
 from trainyard.session import build_session
 
 # Tests are short-lived, so the JVM's optimising compiler costs more than it gains.
@@ -44,30 +43,30 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     if "TEST_TABLES" in os.environ:
         return Tables(os.environ["TEST_TABLES"])
     folder = tmp_path_factory.mktemp("tables")
-    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_awkward_tables(sample_folder("sf0.001"), folder)
     return Tables(folder)
 
 
 @pytest.fixture(scope="session")
 def running_queries(
     request: pytest.FixtureRequest, spark: SparkSession, tables: Tables
-) -> Iterator[dict[Callable, Future]]:
+) -> Iterator[dict[tuple, Future]]:
     """The queries of all selected tests. Small ones mostly wait, so several run at once."""
-    marks = (item.get_closest_marker("query") for item in request.session.items)
-    queries = dict.fromkeys(mark.kwargs["function"] for mark in marks if mark)
 
-    def run(query: Callable) -> pa.Table:
-        return query(spark, tables.folder).toArrow()
+    def run(query: Callable, scale: str | None) -> pa.Table:
+        return query(spark, str(sample_folder(scale)) if scale else tables.folder).toArrow()
 
+    marks = (item.get_closest_marker("query") for item in request.session.items)
+    wanted = dict.fromkeys(mark.args for mark in marks if mark)
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    yield {query: pool.submit(run, query) for query in queries}
+    yield {arguments: pool.submit(run, *arguments) for arguments in wanted}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(request: pytest.FixtureRequest, running_queries: dict[Callable, Future]) -> pa.Table:
+def result(request: pytest.FixtureRequest, running_queries: dict[tuple, Future]) -> pa.Table:
     """The result of the query that the test is marked with."""
-    return running_queries[request.node.get_closest_marker("query").kwargs["function"]].result()
+    return running_queries[request.node.get_closest_marker("query").args].result()
 
 
 @pytest.fixture

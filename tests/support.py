@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -35,14 +36,19 @@ class Tables:
         return pa.table(self._database.sql(statement))
 
 
-def query(function: Callable) -> pytest.MarkDecorator:
-    """Mark a test as examining the ``result`` or ``rows`` of a query."""
-    return pytest.mark.query(function=function)
+def sample_folder(scale: str) -> Path:
+    """The folder of the sample tables of one size, such as 'sf0.01'."""
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
-def each_query(*functions: Callable) -> pytest.MarkDecorator:
+def query(function: Callable, scale: str | None = None) -> pytest.MarkDecorator:
+    """Mark a test as examining a query's ``result``, on ``tables`` or on samples of a ``scale``."""
+    return pytest.mark.query(function, scale)
+
+
+def each_query(*functions: Callable, scale: str | None = None) -> pytest.MarkDecorator:
     """Run a test once per query, with the query's ``name``."""
-    cases = [pytest.param(function.__name__, marks=query(function)) for function in functions]
+    cases = [pytest.param(f.__name__, marks=query(f, scale)) for f in functions]
     return pytest.mark.parametrize("name", cases)
 
 

@@ -92,12 +92,13 @@ def test_epoch_conversions_ignore_the_session_zone(spark):
 
 
 def test_only_valid_positions_are_projected(spark):
-    points = ["Point(180 0)", "Point(0 -89.99999999999)", "Point(0 90)", "Point(181 0)", "Point(1)"]
+    points = ["Point(180 0)", "Point(0 -89.99999)", "Point(0 90)", "Point(181 0)", "Point(1)"]
+    points.append("Point(0 -89.99999999999)")  # A pole, as far as doubles can tell.
     edge, near_pole, *invalid = evaluate(
         spark, geo.web_mercator(*geo.extract_point("value")), points
     )
     assert edge == pytest.approx((20_037_508.34, 0)) and -1e9 < near_pole.y < -1e8
-    assert invalid == [None] * 3
+    assert invalid == [None] * 4
 
 
 def test_a_payload_must_be_one_standard_json_object(spark):

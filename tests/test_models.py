@@ -13,7 +13,7 @@ from trainyard.models.logistic import resume_descent
 from trainyard.models.masked_language import MaskedLanguageModel, unigram_loss
 from trainyard.models.probe import ProbeTraining, fit_probe
 from trainyard.models.recommender import RatingModel
-from trainyard.models.text import TextClassifier
+from trainyard.models.text import TextClassifier, with_term_vector
 from trainyard.models.word_vectors import fit_word_vectors
 from trainyard.operators.masking import Masking
 from trainyard.operators.metrics import rmse
@@ -66,10 +66,11 @@ def texts(spark):
 
 @pytest.mark.parametrize("fit", [TextClassifier.fit_logistic, TextClassifier.fit_naive_bayes])
 def test_saved_text_classifier_scores_like_the_original(spark, texts, tmp_path, fit):
-    model = fit(texts.where("id >= 20"), F.col("words"), classes=2, buckets=256)
+    examples = with_term_vector(texts, F.col("words"), buckets=256)
+    model = fit(examples.where("id >= 20"))
     model.save(str(tmp_path))
     original, reloaded = (
-        tuples(classifier.with_probabilities(texts.where("id < 20"), F.col("words")))
+        tuples(classifier.with_probabilities(examples.where("id < 20")))
         for classifier in (model, TextClassifier.load(spark, str(tmp_path)))
     )
     assert original == reloaded and all(chances[label] > 0.9 for _, label, _, chances in original)

@@ -19,7 +19,9 @@ Result = TypeVar("Result")
 # Class lists and per-class figures are collected and broadcast; this is their size bound.
 MAX_CLASSES = 100_000
 
-BYTES_PER_SCAN_TASK = 128 << 20
+# Under this size per core, a scan has so few row groups that most cores would get none.
+_SMALL_BYTES_PER_CORE = 32 << 20
+
 _MAX_CONCURRENT_JOBS = 16
 
 
@@ -59,7 +61,7 @@ def spread(df: DataFrame) -> DataFrame:
     A table that is large, or in many files, has enough partitions and is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * BYTES_PER_SCAN_TASK and len(df.inputFiles()) < cores:
+    if estimated_bytes(df) < cores * _SMALL_BYTES_PER_CORE and len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

@@ -20,14 +20,13 @@ def extract_point(text: ColumnOrName) -> tuple[Column, Column]:
     return latitude.alias("latitude"), longitude.alias("longitude")
 
 
-def is_mappable(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
-    """Whether a position is valid and off the poles, which the projection sends to infinity."""
-    return (F.abs(latitude) < 90) & (F.abs(longitude) <= 180)
-
-
 def web_mercator(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
-    """A position as ``struct<x, y>`` in Web Mercator metres; null unless it is mappable."""
+    """A position as ``struct<x, y>`` in Web Mercator metres.
+
+    It is null if out of range or at a pole, which the projection sends to infinity.
+    """
+    sine = F.sin(F.radians(latitude))
+    mappable = (F.abs(latitude) < 90) & (F.abs(sine) < 1) & (F.abs(longitude) <= 180)
     x = EARTH_RADIUS_METRES * F.radians(longitude)
-    # Equal to R/2 * ln((1 + sin) / (1 - sin)), but finite however close to a pole.
-    y = EARTH_RADIUS_METRES * F.signum(latitude) * F.asinh(F.tan(F.radians(F.abs(latitude))))
-    return F.when(is_mappable(latitude, longitude), F.struct(x.alias("x"), y.alias("y")))
+    y = EARTH_RADIUS_METRES / 2 * F.log(F.try_divide(1 + sine, 1 - sine))
+    return F.when(mappable, F.struct(x.alias("x"), y.alias("y")))

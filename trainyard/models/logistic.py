@@ -5,12 +5,13 @@ MLlib's solver keeps its state to itself, so a run that is interrupted has to st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trainyard.functions.arrays import dot
-from trainyard.functions.core import constant, sigmoid
+from trainyard.batches import sum_over_partitions, to_matrix
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 
 
@@ -46,14 +47,15 @@ def _descend(
 
 
 def _mean_gradient(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
-    chance = sigmoid(dot("features", constant(weights.tolist(), "array<double>")))
-    slopes = (
-        examples.select("features", (chance - F.col("label")).alias("error"))
-        .selectExpr("error", "posexplode(features)")
-        .groupBy("pos")
-        .agg(F.expr("avg(error * col)"))
-    )
-    gradient = np.zeros_like(weights)
-    for position, slope in slopes.collect():
-        gradient[position] = slope
-    return gradient
+    """In Arrow batches, because Spark would compile an expression anew for each step's weights."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(len(weights) + 1)
+        for batch in batches:
+            features = to_matrix(batch["features"])
+            chances = np.exp(-np.logaddexp(0, -features @ weights))
+            total += np.append((chances - batch["label"].to_numpy()) @ features, len(batch))
+        return total
+
+    sums = sum_over_partitions(examples.select("features", "label"), summed, len(weights) + 1)
+    return sums[:-1] / max(sums[-1], 1)

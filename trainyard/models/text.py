@@ -37,43 +37,38 @@ def character_terms(*fields: str) -> Column:
     return character_grams(window, _GRAM_LENGTH, _GRAM_LENGTH)
 
 
-@dataclass(frozen=True)
-class TextClassifier:
-    """Predicts a ``label`` from 0 to ``classes - 1`` from which terms a text contains.
+def with_term_vector(df: DataFrame, terms: Column, buckets: int = 1 << 18) -> DataFrame:
+    """Add the sparse vector that says which ``terms`` a text has, each hashed to a bucket.
 
-    Terms are given as an array column: words, word pairs, character grams or any mix of them.
+    This is the costly part of fitting and of scoring, so materialize the result to do both.
     """
+    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_terms", outputCol=VECTOR)
+    return hashing.transform(df.withColumn("_terms", terms)).drop("_terms")
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """Predicts a ``label`` from 0 to ``classes - 1`` for rows from ``with_term_vector``."""
 
     model: LogisticRegressionModel | NaiveBayesModel
 
     @classmethod
     def fit_logistic(
-        cls,
-        examples: DataFrame,
-        terms: Column,
-        classes: int = 2,
-        buckets: int = 1 << 18,
-        iterations: int = 15,
-        penalty: float = 0.001,
+        cls, examples: DataFrame, classes: int = 2, iterations: int = 15, penalty: float = 0.001
     ) -> TextClassifier:
         """Logistic regression: well calibrated, at one pass over the examples per iteration."""
         learner = LogisticRegression(
             maxIter=iterations, regParam=penalty, standardization=False, **CLASSIFIER_COLUMNS
         )
-        return cls(learner.fit(_training_rows(examples, terms, classes, buckets)))
+        return cls(learner.fit(_smoothed(examples, classes)))
 
     @classmethod
     def fit_naive_bayes(
-        cls,
-        examples: DataFrame,
-        terms: Column,
-        classes: int,
-        buckets: int = 1 << 16,
-        smoothing: float = 0.1,
+        cls, examples: DataFrame, classes: int = 2, smoothing: float = 0.1
     ) -> TextClassifier:
         """Multinomial naive Bayes: a single pass, whatever the number of classes."""
         learner = NaiveBayes(smoothing=smoothing, **CLASSIFIER_COLUMNS)
-        return cls(learner.fit(_training_rows(examples, terms, classes, buckets)))
+        return cls(learner.fit(_smoothed(examples, classes)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:
@@ -83,25 +78,24 @@ class TextClassifier:
                 return cls(model_type.load(f"{folder}/{name}"))
         raise FileNotFoundError(f"there is no text classifier in {folder}")
 
+    @property
+    def buckets(self) -> int:
+        """The length of the term vectors that the model takes."""
+        return self.model.numFeatures
+
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         self.model.save(f"{folder}/{_FOLDERS[type(self.model)]}")
 
-    def with_probabilities(self, df: DataFrame, terms: Column) -> DataFrame:
-        """Add the array ``probabilities``, indexed by label."""
-        hashed = _hashed(df.withColumn("_terms", terms), self.model.numFeatures)
+    def with_probabilities(self, df: DataFrame) -> DataFrame:
+        """Replace the term vector by the array ``probabilities``, indexed by label."""
         probabilities = vector_to_array(F.col(PROBABILITY)).alias("probabilities")
-        return self.model.transform(hashed).select(*df.columns, probabilities)
-
-
-def _hashed(df: DataFrame, buckets: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_terms", outputCol=VECTOR)
-    return hashing.transform(df)
+        return self.model.transform(df).select(*df.drop(VECTOR).columns, probabilities)
 
 
-def _training_rows(examples: DataFrame, terms: Column, classes: int, buckets: int) -> DataFrame:
-    """The hashed examples. One empty text per class smooths the prior of classes without any."""
-    prior = examples.sparkSession.range(classes, numPartitions=1).selectExpr(
-        "id AS label", "CAST(array() AS array<string>) AS _terms"
-    )
-    return _hashed(examples.select("label", terms.alias("_terms")).unionByName(prior), buckets)
+def _smoothed(examples: DataFrame, classes: int) -> DataFrame:
+    """The examples and one empty text per class, which gives a prior to classes without any."""
+    buckets = examples.schema[VECTOR].metadata["ml_attr"]["num_attrs"]
+    labels = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
+    empty_texts = with_term_vector(labels, F.array().cast("array<string>"), buckets)
+    return examples.select("label", VECTOR).unionByName(empty_texts)

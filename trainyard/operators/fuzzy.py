@@ -1,10 +1,11 @@
-"""Joining tables on names that are spelt alike, exactly and without comparing all pairs.
+"""Joining tables on names that are spelt alike, exactly and without a cross join.
 
 Neither similarity on offer can exceed twice the number of characters that two names share, over
 their summed lengths. That makes the search a set-similarity join (Xiao et al., 2008): with every
 name's characters listed rarest first, two names can only pass the threshold if the heads of their
 lists meet. So candidates come from an equi-join on those characters, whose condition also bounds
-the overlap by position and by bitmap (Sandes et al., 2020). Only the survivors are scored, and
+the overlap by position and by bitmap (Sandes et al., 2020). At a low threshold many names still
+meet there, but rejecting a pair takes a few bit operations. Only the survivors are scored, and
 only once per distinct pair of names.
 """
 

@@ -25,6 +25,7 @@ from trainyard.functions.draws import Draws
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 1 << 15
 _SAMPLED_KEYS_PER_SLICE = 16
+_MAX_BOUNDARY_LENGTH = 200
 _LARGE_TABLE_BYTES = 1 << 30
 _ROWS_PER_BLOCK = 4096
 
@@ -161,8 +162,11 @@ def _sliced_if_skewed(
     The piece is null in groups that no slice boundary touches.
     """
     group = _group_key(by)
-    order = (as_column(column).alias(f"order_{number}") for number, column in enumerate(order_by))
-    key = F.struct(group.alias("group"), *order)
+    order = list(map(as_column, order_by))
+    if df.select(order[-1]).dtypes[0][1] == "string":
+        # Keeps the boundaries short. Texts that begin alike share a slice, and sort in full there.
+        order[-1] = F.substring(order[-1], 1, _MAX_BOUNDARY_LENGTH)
+    key = F.struct(group.alias("group"), *(c.alias(f"order_{n}") for n, c in enumerate(order)))
     keys = df.select(key.alias("key"))
     boundaries = _boundaries(keys, _slice_count(df))
     if not any(first.group == third.group for first, third in zip(boundaries, boundaries[2:])):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +27,12 @@ def augment_sentence_file(
 ) -> DataFrame:
     """Write ``variants`` edited copies of each line of label, tab and sentence.
 
-    ``synonyms`` has lines of synset, tab and word, and ``stop_words`` one word per line. About
-    ``share`` of the words are changed in each copy.
+    ``synonyms`` has lines of synset, tab and word, and ``stop_words`` one word per line; without
+    it, Spark's English list applies. About ``share`` of the words are changed in each copy.
     """
-    stops = []
-    if stop_words is not None:
+    if stop_words is None:
+        stops = StopWordsRemover.loadDefaultStopWords("english")
+    else:
         rows = collect_bounded(spark.read.text(stop_words), _MAX_STOP_WORDS, "stop words")
         stops = [row.value for row in rows]
     synsets = read_delimited(spark, synonyms, "synset string, word string", separator="\t")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
+from trainyard.execution import materialize, spread
 from trainyard.functions.arrays import top_k
 from trainyard.functions.draws import DEFAULT_SEED
 from trainyard.functions.labels import map_codes, zero_based
@@ -17,7 +17,7 @@ from trainyard.functions.text import (
     normalize_text,
     tokens,
 )
-from trainyard.models.text import TextClassifier, character_terms
+from trainyard.models.text import TextClassifier, character_terms, with_term_vector
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.ordering import shuffle_rows
 from trainyard.operators.profiles import describe_texts
@@ -44,6 +44,7 @@ TOPIC_NAMES = (
     "Film",
     "WrittenWork",
 )
+_TERM_BUCKETS = 1 << 16
 
 
 def export_topic_lines(
@@ -69,15 +70,16 @@ def train_topic_classifier(
     It sees the words of title and description, or with ``by_characters`` their character grams.
     """
     pages = ABSTRACTS.read(spark, abstracts).where(F.col("topic").between(1, len(TOPIC_NAMES)))
-    pages = materialize(holdout(pages, "page_id", test_share))
     words = tokens(normalize_text(join_texts(" ", "title", "description")))
     terms = character_terms("title", "description") if by_characters else words
+    split = spread(holdout(pages, "page_id", test_share))
+    pages = materialize(with_term_vector(split, terms, _TERM_BUCKETS).drop("title", "description"))
     train = pages.where("split = 'train'").withColumn("label", zero_based("topic"))
-    classifier = TextClassifier.fit_naive_bayes(train, terms, len(TOPIC_NAMES))
+    classifier = TextClassifier.fit_naive_bayes(train, len(TOPIC_NAMES))
     classifier.save(f"{output}/model")
 
     likeliest = (
-        classifier.with_probabilities(pages, terms)
+        classifier.with_probabilities(pages)
         .select("page_id", "topic", "split", F.posexplode(top_k("probabilities", top)))
         .selectExpr(
             "page_id",

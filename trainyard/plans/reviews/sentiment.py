@@ -8,7 +8,7 @@ from trainyard.execution import concurrently, materialize, spread
 from trainyard.functions.labels import binarize
 from trainyard.functions.markup import html_title
 from trainyard.functions.text import labelled_line
-from trainyard.models.text import TextClassifier, character_terms, word_terms
+from trainyard.models.text import TextClassifier, character_terms, with_term_vector, word_terms
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.splits import holdout
 from trainyard.plans.reviews.dataset import polar_reviews
@@ -23,8 +23,8 @@ def train_character_sentiment(
     spark: SparkSession, reviews: str, output: str, test_share: float = 0.1
 ) -> DataFrame:
     """Train and save a classifier that sees characters only, and write its test predictions."""
-    examples = _examples(spark, reviews, test_share)
-    scores = _train_and_score(examples, character_terms(*_FIELDS), output)
+    examples = _examples(REVIEWS.read(spark, reviews), character_terms(*_FIELDS), test_share)
+    scores = _train_and_score(examples, output)
     write_delimited(scores.where("split = 'test'"), f"{output}/test_predictions", header=True)
     return scores
 
@@ -33,11 +33,11 @@ def train_word_sentiment(
     spark: SparkSession, reviews: str, output: str, test_share: float = 0.1
 ) -> DataFrame:
     """Train and save a classifier on words and word pairs, and write its sets as labelled lines."""
-    examples = _examples(spark, reviews, test_share)
+    examples = _examples(REVIEWS.read(spark, reviews), word_terms(*_FIELDS), test_share)
     line = labelled_line("label", *_FIELDS)
     scores, _ = concurrently(
         spark,
-        lambda: _train_and_score(examples, word_terms(*_FIELDS), output),
+        lambda: _train_and_score(examples, output),
         lambda: write_lines(examples, line, f"{output}/sets", ["split"]),
     )
     return scores
@@ -48,17 +48,17 @@ def score_page_titles(spark: SparkSession, pages: str, model: str) -> DataFrame:
     return _title_sentiment(WEB_PAGES.read(spark, pages), TextClassifier.load(spark, model))
 
 
-def _examples(spark: SparkSession, reviews: str, test_share: float) -> DataFrame:
-    polar = polar_reviews(REVIEWS.read(spark, reviews))
-    return materialize(spread(holdout(polar, "review_id", test_share)))
+def _examples(reviews: DataFrame, terms: Column, test_share: float) -> DataFrame:
+    split = holdout(polar_reviews(reviews), "review_id", test_share)
+    return materialize(with_term_vector(spread(split), terms))
 
 
-def _train_and_score(examples: DataFrame, terms: Column, output: str) -> DataFrame:
+def _train_and_score(examples: DataFrame, output: str) -> DataFrame:
     """Fit, save, score all examples with the saved copy, and report on the test split."""
-    TextClassifier.fit_logistic(examples.where("split = 'train'"), terms).save(f"{output}/model")
+    TextClassifier.fit_logistic(examples.where("split = 'train'")).save(f"{output}/model")
     scored = (
         TextClassifier.load(examples.sparkSession, f"{output}/model")
-        .with_probabilities(examples, terms)
+        .with_probabilities(examples)
         .selectExpr("review_id", "label", "split", "probabilities[1] AS probability")
         .withColumn("prediction", binarize("probability"))
     )
@@ -70,7 +70,8 @@ def _train_and_score(examples: DataFrame, terms: Column, output: str) -> DataFra
 
 def _title_sentiment(pages: DataFrame, classifier: TextClassifier) -> DataFrame:
     titles = pages.select("page_id", html_title("html").alias("title"))
-    return classifier.with_probabilities(titles, word_terms("title")).selectExpr(
+    hashed = with_term_vector(titles, word_terms("title"), classifier.buckets)
+    return classifier.with_probabilities(hashed).selectExpr(
         "page_id",
         "title",
         "nvl2(title, if(probabilities[1] > 0.5, 'Positive', 'Negative'), NULL) AS sentiment",
@@ -93,5 +94,6 @@ def review_word_sentiment_train(spark: SparkSession, data_dir: str) -> DataFrame
 def page_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of each web page's title, by a word classifier of all reviews."""
     reviews = spread(polar_reviews(REVIEWS.table(spark, data_dir)))
-    classifier = TextClassifier.fit_logistic(reviews, word_terms(*_FIELDS))
+    examples = with_term_vector(reviews, word_terms(*_FIELDS)).drop(*_FIELDS)
+    classifier = TextClassifier.fit_logistic(materialize(examples))
     return _title_sentiment(WEB_PAGES.table(spark, data_dir), classifier)

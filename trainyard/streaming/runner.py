@@ -11,13 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import BYTES_PER_SCAN_TASK, concurrently, materialize, task_count
+from trainyard.execution import concurrently, materialize, task_count
 from trainyard.sources.datasets import REQUESTS, Dataset, is_table
 from trainyard.storage import exists, folder_numbers, is_file, publish
 
 # Turns a micro-batch into named outputs, each a writer that lacks only its path.
 Outputs = Callable[[DataFrame], Mapping[str, DataFrameWriter]]
 
+# A backlog is worked off in micro-batches of this size per task, not in one go.
+_BYTES_PER_TASK = 128 << 20
+
+# By default Spark ignores a file that is delivered more than a week after it was written.
+_MAX_FILE_AGE = "3650d"
+
 
 def read_stream(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
     """Follow a Parquet table, or a folder of JSON lines, under the data set's schema."""
@@ -25,9 +31,11 @@ def read_stream(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
     if is_file(spark, path):
         # The file source takes folders and patterns only, so name a single file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    # A backlog is worked off in batches of one scan task per core, not in one go.
-    batch_bytes = task_count(spark) * BYTES_PER_SCAN_TASK
-    return spark.readStream.load(path, file_format, dataset.schema, maxBytesPerTrigger=batch_bytes)
+    return (
+        spark.readStream.option("maxBytesPerTrigger", task_count(spark) * _BYTES_PER_TASK)
+        .option("maxFileAge", _MAX_FILE_AGE)
+        .load(path, file_format, dataset.schema)
+    )
 
 
 def route_requests(spark: SparkSession, path: str, *routes: str) -> DataFrame:
