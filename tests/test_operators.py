@@ -19,7 +19,7 @@ from trainyard.operators.joins import RowPool, lookup_join
 from trainyard.operators.profiles import describe_numbers, impurity
 from trainyard.operators.series import DailySeries
 from trainyard.operators.text_augment import SentenceAugmenter, synsets_from_pairs
-from trainyard.operators.vocabulary import build_vocabulary
+from trainyard.operators.vocabulary import build_vocabulary, encode_words
 
 
 def test_binary_report_per_group(spark):
@@ -127,6 +127,15 @@ def test_a_vocabulary_without_a_size_limit_keeps_all_frequent_words(spark):
     assert tuples(found) == [("a", 1, 2), ("b", 2, 2), ("c", 0, 3)]
 
 
+@pytest.mark.parametrize("broadcast_words", [2, 1])
+def test_words_are_encoded_alike_by_broadcast_and_by_join(spark, broadcast_words):
+    texts = local_frame(spark, enumerate([list("bxa"), [], None, ["x"]]), "id int, w array<string>")
+    vocabulary = local_frame(spark, [("a", 1), ("b", 2)], "word string, word_id int")
+    for unknown_id, expected in {None: [[2, 1], [], [], []], 9: [[2, 9, 1], [], [], [9]]}.items():
+        found = encode_words(texts, "id", "w", vocabulary, unknown_id, broadcast_words)
+        assert tuples(found) == list(enumerate(expected))
+
+
 def matching_ratio(a, b):
     return SequenceMatcher(None, a, b).ratio()
 

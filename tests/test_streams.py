@@ -86,11 +86,12 @@ def test_alerts_are_appended_once_and_bad_requests_quarantined(spark, inbox, pla
     assert tuples(quarantined) == [(3, payment(3, "text")["payload"], 0)]
 
 
-def test_totals_carry_on_after_a_stop(spark, inbox, places, output):
+@pytest.mark.parametrize("days", [None, 7])
+def test_totals_carry_on_after_a_stop(spark, inbox, places, output, days):
     inbox.deliver(payment(1, -9), payment(2, -9))
-    fraud.count_alerts(spark, inbox.path, places, output)
+    fraud.count_alerts(spark, inbox.path, places, output, remember_days=days)
     inbox.deliver(payment(1, -9), payment(3, -9), payment(4, 0))
-    assert tuples(fraud.count_alerts(spark, inbox.path, places, output)) == [
+    assert tuples(fraud.count_alerts(spark, inbox.path, places, output, remember_days=days)) == [
         (1, "Even", 1), (2, "Odd", 2)
     ]
 

@@ -99,15 +99,16 @@ def word_pairs(words: ColumnOrName) -> Column:
     return bind(as_column(words), pairs)
 
 
-def character_grams(text: ColumnOrName, shortest: int, longest: int) -> Column:
-    """Every substring of ``shortest`` to ``longest`` code points, overlaps included."""
-    patterns = (f"(?s)(?=(.{{{length}}}))." for length in range(shortest, longest + 1))
+def character_grams(text: ColumnOrName, shortest: int, longest: int, of: str = ".") -> Column:
+    """Every run of ``shortest`` to ``longest`` code points that match ``of``, overlaps included."""
+    patterns = (f"(?s)(?=({of}{{{length}}}))." for length in range(shortest, longest + 1))
     return F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns))
 
 
-def subwords(word: ColumnOrName, shortest: int = 3, longest: int = 6) -> Column:
-    """The character grams of a word, with '<' and '>' marking its start and end."""
-    return character_grams(F.concat(F.lit("<"), word, F.lit(">")), shortest, longest)
+def subwords(words: ColumnOrName, shortest: int = 3, longest: int = 6) -> Column:
+    """The character grams of an array of words, with '<' and '>' marking their starts and ends."""
+    marked = F.concat(F.lit("<"), F.array_join(words, "> <"), F.lit(">"))
+    return character_grams(marked, shortest, longest, of="[^ ]")
 
 
 def labelled_line(label: ColumnOrName, *fields: ColumnOrName, prefix: str = "__label__") -> Column:

@@ -143,6 +143,11 @@ def _search_cells(
     if not corpus_size or not query_count:
         return spark.createDataFrame([], schema)
 
+    if len(np.unique(sample, axis=0)) < len(sample):
+        # Of many equal vectors, only the k with the lowest ids can be anyone's neighbour.
+        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        corpus = corpus.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
+
     factor = _EXACT_CELL_FACTOR if recall is None else _APPROXIMATE_CELL_FACTOR
     cells = Cells.fit(sample, min(math.ceil(math.sqrt(corpus_size) / factor), _MAX_CELLS))
     if recall is not None:
@@ -176,10 +181,7 @@ def _members(corpus: DataFrame, cells: Broadcast, k: int, metric: str) -> DataFr
             points = geometry(to_matrix(batch["vector"]), metric)
             yield batch.append_column("cell", pa.array(Cells(**cells.value).homes(points)))
 
-    # Of many equal vectors, only the k with the lowest ids can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    useful = corpus.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
-    return useful.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int")
+    return corpus.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int")
 
 
 def _visitors(queries: DataFrame, cells: Broadcast, k: int, metric: str) -> DataFrame:

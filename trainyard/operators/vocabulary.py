@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, task_count
-from trainyard.functions.core import ColumnOrName, as_column
+from trainyard.functions.core import ColumnOrName, quoted
 from trainyard.functions.text import subwords, word_pairs
 from trainyard.operators.ordering import with_position
 
@@ -60,42 +64,67 @@ def encode_words(
     words: ColumnOrName,
     vocabulary: DataFrame,
     unknown_id: int | None = None,
+    max_broadcast_words: int = 200_000,
 ) -> DataFrame:
     """``key`` and ``word_ids``, in text order. Unknown words are dropped or get ``unknown_id``.
 
-    Pass a stored vocabulary, so that Spark knows whether it is small enough to broadcast.
+    A small vocabulary is broadcast and the texts are encoded in place. With a larger one they are
+    taken apart, joined to it, and put together again.
     """
+    entries = vocabulary.select("word", "word_id")
+    listed = entries.limit(max_broadcast_words + 1).toArrow()
+    if listed.num_rows <= max_broadcast_words:
+        shared = df.sparkSession.sparkContext.broadcast(listed)
+        return df.select(key, _looked_up(words, shared, unknown_id).alias("word_ids"))
+
     fallback = F.when(F.col("word").isNotNull(), unknown_id).cast("int")
     in_order = "sort_array(collect_list(if(word_id IS NULL, NULL, struct(place, word_id))))"
     return (
         df.select(key, F.posexplode_outer(words).alias("place", "word"))
-        .join(vocabulary.select("word", "word_id"), "word", "left")
+        .join(entries, "word", "left")
         .withColumn("word_id", F.coalesce("word_id", fallback))
         .groupBy(key)
         .agg(F.expr(f"{in_order}.word_id AS word_ids"))
     )
 
 
+def _looked_up(words: ColumnOrName, vocabulary: Broadcast, unknown_id: int | None) -> Column:
+    """By Arrow's hash lookup, because Spark searches a map from end to end."""
+
+    @F.arrow_udf("array<int>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        known, ids = (column.combine_chunks() for column in vocabulary.value.columns)
+        found = ids.take(pc.index_in(texts.flatten(), known)).fill_null(unknown_id)
+        owners = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, found.drop_null())
+
+    return look_up(words)
+
+
 def hashed_ngrams(
     df: DataFrame, key: str, words: ColumnOrName, buckets: int = 2_000_000
 ) -> DataFrame:
-    """Per text, each distinct ``gram`` of ``kind`` word, pair or subword: ``n`` and ``bucket``."""
+    """Per text, each distinct ``gram`` of ``kind`` word, pair or subword: ``n`` and ``bucket``.
+
+    The grams are twenty times the text, so they are counted within their row rather than by a
+    shuffle: once sorted, equal grams form a run.
+    """
 
-    def of_kind(kind: str, grams: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), grams.alias("grams"))
+    def of_kind(kind: str, grams: ColumnOrName) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.sort_array(grams).alias("grams"))
 
     kinds = F.array(
-        of_kind("word", F.col("words")),
+        of_kind("word", "words"),
         of_kind("pair", word_pairs("words")),
-        of_kind("subword", F.flatten(F.transform("words", lambda word: subwords(word)))),
+        of_kind("subword", subwords("words")),
     )
+    run_edges = "filter(sequence(0, size(grams)), at -> NOT get(grams, at) <=> get(grams, at - 1))"
     return (
-        # The grams are twenty times the text. Partitioned by key, they are counted in place.
-        df.repartition(task_count(df.sparkSession), key)
-        .select(key, as_column(words).alias("words"))
+        df.select(key, F.coalesce(words, F.array()).alias("words"))
         .select(key, F.inline(kinds))
-        .select(key, "kind", F.explode("grams").alias("gram"))
-        .groupBy(key, "kind", "gram")
-        .agg(F.count("*").cast("int").alias("n"))
+        .withColumn("edges", F.expr(run_edges))
+        .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (run, end)")
+        .selectExpr(quoted(key), "kind", "grams[end - 1] AS gram", "end - edges[run] AS n")
         .withColumn("bucket", F.pmod(F.xxhash64("kind", "gram"), buckets).cast("int"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, materialize, spread
+from trainyard.execution import spread
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.functions.text import tokens
 from trainyard.models.checkpoints import CheckpointStore
@@ -36,11 +36,10 @@ def masked_batches(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One masked sequence per document, as long as the model allows, in padded random batches."""
-    documents = spread(documents)
-    vocabulary = lookup_table(token_vocabulary(documents, masking))
+    documents = spread(documents.where(F.col("text").rlike(r"\S")))
     kept = F.slice(tokens("text"), 1, masking.max_tokens)
-    encoded = materialize(encode_words(documents, "doc_id", kept, vocabulary, UNKNOWN_ID))
-    sequences = encoded.where("size(word_ids) > 0")
+    vocabulary = token_vocabulary(documents, masking)
+    sequences = encode_words(documents, "doc_id", kept, vocabulary, UNKNOWN_ID)
     # Masking triples a row, so it comes after the shuffles.
     batched = shuffled_batches(sequences, "doc_id", "word_ids", batch_size, seed)
     masked = mask_tokens(batched, "word_ids", Draws(seed, "mask", "doc_id"), masking)

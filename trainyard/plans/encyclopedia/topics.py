@@ -131,4 +131,4 @@ def topic_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_ngram_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, word pairs and subwords of each abstract, counted and hashed to buckets."""
     words = tokens(lower_ascii("description"))
-    return hashed_ngrams(ABSTRACTS.table(spark, data_dir), "page_id", words)
+    return hashed_ngrams(spread(ABSTRACTS.table(spark, data_dir)), "page_id", words)

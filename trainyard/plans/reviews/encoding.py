@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, spread
+from trainyard.execution import spread
 from trainyard.functions.arrays import pad_left
 from trainyard.functions.characters import char_ids, char_one_hot, char_window
 from trainyard.functions.draws import DEFAULT_SEED
@@ -61,7 +61,7 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_word_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as the ids of its last 100 known words, padded at the front."""
-    vocabulary = lookup_table(review_vocabulary(spark, data_dir))
+    vocabulary = review_vocabulary(spark, data_dir)
     reviews = spread(REVIEWS.table(spark, data_dir))
     return encode_words(reviews, "review_id", letter_runs("review_text"), vocabulary).select(
         "review_id",

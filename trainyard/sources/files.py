@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,16 +145,28 @@ def read_pictures(spark: SparkSession, root: str) -> DataFrame:
 
     An unreadable file keeps its ``file_path`` and has nulls elsewhere.
     """
-    images = spark.read.load(root, "image", recursiveFileLookup=True).select("image.*")
-    # The decoder gives bytes in the order blue, green, red and alpha.
-    values = "transform(regexp_extract_all(hex(data), '..', 0), h -> smallint(conv(h, 16, 10)))"
-    pixels = """transform(values, (value, at) ->
-        if(nChannels = 1 OR at % nChannels = 3, value, values[at + 2 - 2 * (at % nChannels)]))"""
+
+    @F.arrow_udf("array<smallint>")
+    def red_first(data: pa.Array, channels: pa.Array) -> pa.Array:
+        """The decoder gives each pixel's bytes in the order blue, green, red and alpha."""
+        pictures = []
+        for raw, count in zip(data.to_pylist(), channels.to_pylist()):
+            order = [2, 1, 0, 3][:count] if count > 1 else [0]
+            values = np.frombuffer(raw, np.uint8).reshape(-1, len(order))
+            pictures.append(values[:, order].astype(np.int16).ravel())
+        return pa.array(pictures, pa.list_(pa.int16()))
+
+    decoded = {
+        "height": F.col("height"),
+        "width": F.col("width"),
+        "channels": F.col("nChannels"),
+        "pixels": red_first("data", "nChannels"),
+    }
     location = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
-    decoded = {"height": "height", "width": "width", "channels": "nChannels", "pixels": pixels}
-    return images.withColumn("values", F.expr(values)).select(
+    images = spark.read.load(root, "image", recursiveFileLookup=True).select("image.*")
+    return images.select(
         _below(spark, root, location).alias("file_path"),
-        *(F.expr(f"if(height > 0, {value}, NULL) AS {name}") for name, value in decoded.items()),
+        *(F.when(F.col("height") > 0, value).alias(name) for name, value in decoded.items()),
     )
 
 

@@ -26,7 +26,12 @@ _ALERT_SCHEMA = (
 
 
 def score_payments(
-    spark: SparkSession, requests: str, model: str, output: str, poll_seconds: int = 0
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    poll_seconds: int = 0,
+    remember_days: float | None = None,
 ) -> DataFrame:
     """Answer each payment request with its fraud score, and quarantine malformed ones."""
     score = load_scorer(model)
@@ -38,7 +43,8 @@ def score_payments(
         return {"responses": responses.write.format("json"), "quarantine": _malformed(batch)}
 
     payments = _payments(spark, requests, SCORE_ROUTE, ALERT_ROUTE)
-    run_stream(first_deliveries(payments), output, outputs, poll_seconds=poll_seconds)
+    payments = first_deliveries(payments, remember_days)
+    run_stream(payments, output, outputs, poll_seconds=poll_seconds)
 
     response_schema = "request_id long, amount double, fraud double"
     answered = read_output(spark, output, "responses", response_schema, "json")
@@ -56,6 +62,7 @@ def raise_alerts(
     model: str | None = None,
     threshold: float = 0.5,
     poll_seconds: int = 0,
+    remember_days: float | None = None,
 ) -> DataFrame:
     """Append an alert for each payment that scores ``threshold`` or more.
 
@@ -70,7 +77,8 @@ def raise_alerts(
         return {"alerts": alerts.write.format("parquet"), "quarantine": _malformed(batch)}
 
     payments = _payments(spark, requests, ALERT_ROUTE)
-    run_stream(first_deliveries(payments), output, outputs, poll_seconds=poll_seconds)
+    payments = first_deliveries(payments, remember_days)
+    run_stream(payments, output, outputs, poll_seconds=poll_seconds)
     return read_output(spark, output, "alerts", _ALERT_SCHEMA).drop("batch")
 
 
@@ -82,6 +90,7 @@ def count_alerts(
     model: str | None = None,
     threshold: float = 0.5,
     poll_seconds: int = 0,
+    remember_days: float | None = None,
 ) -> DataFrame:
     """Keep the number of alerts per place since the stream began.
 
@@ -91,7 +100,7 @@ def count_alerts(
     frauds = load_scorer(model)(payments).where(F.col("score") >= threshold)
     totals = (
         _place_pool(spark, places)
-        .attach(first_deliveries(frauds.select("request_id")), F.col("request_id"))
+        .attach(first_deliveries(frauds.select("request_id"), remember_days), F.col("request_id"))
         .where("venue_id IS NOT NULL")
         .groupBy("venue_id", "title")
         .agg(F.count("*").alias("n_alerts"))

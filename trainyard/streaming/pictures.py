@@ -25,6 +25,7 @@ def classify_pictures(
     base_url: str = "http://img.invalid/",
     top: int = 5,
     poll_seconds: int = 0,
+    remember_days: float | None = None,
 ) -> DataFrame:
     """Answer each request with the best class names of the picture at its URL.
 
@@ -49,7 +50,8 @@ def classify_pictures(
         }
 
     posted = route_requests(spark, requests, ROUTE).select("request_id", "payload")
-    decoded = first_deliveries(posted).withColumn("url", string_field("payload", "url"))
+    distinct = first_deliveries(posted, remember_days)
+    decoded = distinct.withColumn("url", string_field("payload", "url"))
     run_stream(decoded, output, outputs, poll_seconds=poll_seconds)
     schema = "request_id long, status string, labels array<string>"
     return read_output(spark, output, "responses", schema, "json").drop("batch")

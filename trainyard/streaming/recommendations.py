@@ -21,7 +21,12 @@ _PREDICTION_SCHEMA = (
 
 
 def recommend(
-    spark: SparkSession, requests: str, model: str, output: str, poll_seconds: int = 0
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    poll_seconds: int = 0,
+    remember_days: float | None = None,
 ) -> DataFrame:
     """Answer each request with a JSON map of predicted ratings, and quarantine malformed ones."""
     rating_model = RatingModel.load(spark, model)
@@ -46,7 +51,8 @@ def recommend(
         }
 
     posted = route_requests(spark, requests, ROUTE).select("request_id", "user_id", "payload")
-    decoded = first_deliveries(posted).withColumn("entries", rating_entries(json_object("payload")))
+    distinct = first_deliveries(posted, remember_days)
+    decoded = distinct.withColumn("entries", rating_entries(json_object("payload")))
     run_stream(decoded, output, outputs, poll_seconds=poll_seconds)
     return read_output(spark, output, "predictions", _PREDICTION_SCHEMA).drop("batch")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -43,8 +44,12 @@ def route_requests(spark: SparkSession, path: str, *routes: str) -> DataFrame:
     return read_stream(spark, REQUESTS, path).where(F.col("route").isin(*routes))
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once. A copy or an original may come days late, so no watermark expires ids."""
+def first_deliveries(requests: DataFrame, remember_days: float | None = None) -> DataFrame:
+    """Each request once, however late it or its copies arrive.
+
+    That takes state for every id. ``remember_days`` bounds it by forgetting ids that long after
+    their arrival: no request is lost then either, but an even later copy is answered again.
+    """
 
     def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +57,14 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
     # A stream drops duplicates only after the shuffle, where a storm of retries would hit one task.
     thinned = requests.mapInArrow(without_nearby_copies, requests.schema)
-    return thinned.dropDuplicates(["request_id"])
+    if remember_days is None:
+        return thinned.dropDuplicates(["request_id"])
+    return (
+        thinned.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", f"{timedelta(remember_days).total_seconds():.0f} seconds")
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("_arrival")
+    )
 
 
 def run_stream(
