@@ -226,6 +226,7 @@ def _documents(_: list[dict]) -> Iterator[dict]:
 
 
 def _conversations(_: list[dict]) -> Iterator[dict]:
+    # These chat turns are made up for the tests.
     turns = [
         (-1, 0, "user", "GoodBYE"),
         (-2, 0, "assistant", "exit"),

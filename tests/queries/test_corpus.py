@@ -8,30 +8,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from tests.brute_force import split_text
 from tests.support import grouped, keyed, plausible, query
 from trainyard.functions.text import WHITE_SPACE
 from trainyard.plans.corpus import masked_language, questions
 
 
-def split_text(text, separators=("\n\n", "\n", " ")):
-    while separators and separators[0] not in text:
-        separators = separators[1:]
-    if separators:
-        head, *others = text.split(separators[0])
-        pieces = [head, *(separators[0] + piece for piece in others)]
-    else:
-        pieces = list(text)
-    chunks = [""]
-    for piece in pieces:
-        if len(piece) >= 500:
-            chunks += [*split_text(piece, separators[1:]), ""]
-        elif len(chunks[-1] + piece) > 500:
-            chunks.append(piece)
-        else:
-            chunks[-1] += piece
-    return chunks
-
-
 def passages(tables):
     found = {}
     for document in tables.rows("documents"):

@@ -2,12 +2,12 @@
 
 import math
 import unicodedata
-from collections import Counter, defaultdict
+from collections import Counter
 
+from tests.brute_force import topics_of_words
 from tests.sentences import assert_deleted, assert_swapped, sentence_words
 from tests.support import each_query, finite, grouped, keyed, plausible, query
 from trainyard.plans.encyclopedia import augmenting, topics, words
-from trainyard.statements import read_statements
 
 
 @query(topics.topic_text_normalize)
@@ -73,15 +73,6 @@ def test_a_tenth_of_the_words_is_deleted(rows, tables):
     assert plausible(before - after, before, 0.1)
 
 
-def topics_of_words(tables):
-    corpus = f"FROM ({read_statements()['wiki_corpus_clean']}) JOIN wiki_pages USING (page_id)"
-    counts = defaultdict(Counter)
-    for page in tables.sql(corpus).to_pylist():
-        for word in page["clean_text"].split():
-            counts[word][page["topic"]] += 1
-    return {word: count for word, count in counts.items() if count.total() >= 5}
-
-
 @query(words.wiki_word_vectors_train)
 def test_every_frequent_word_gets_a_vector(rows, tables):
     counts, learned = topics_of_words(tables), keyed(rows, "word")

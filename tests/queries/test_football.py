@@ -2,12 +2,12 @@
 
 import bisect
 import math
-import re
 from collections import Counter
 from difflib import SequenceMatcher
 
 import pytest
 
+from tests.brute_force import position
 from tests.support import keyed, query
 from trainyard.plans.football import stadiums, travels
 
@@ -18,11 +18,6 @@ def similarity(team, club):
     return SequenceMatcher(None, team, club, autojunk=False).ratio() if team and club else 0.0
 
 
-def position(venue):
-    found = re.search(r"([-+]?\d*\.?\d+) ([-+]?\d*\.?\d+)", venue["coordinates"] or "")
-    return (float(found[2]), float(found[1])) if found else (None, None)
-
-
 @pytest.fixture(scope="module")
 def matches(tables):
     return tables.rows("football_matches")

@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.queries.test_encyclopedia import topics_of_words
+from tests.brute_force import topics_of_words
 from tests.support import (
     Tables,
     auc,

@@ -8,7 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.queries.test_football import position
+from tests.brute_force import position
 from tests.support import finite, grouped, keyed, plausible, query
 from trainyard.statements import read_statements
 from trainyard.streaming import fraud, pictures, recommendations

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.queries.test_corpus import split_text
+from tests.brute_force import split_text
 from tests.support import evaluate
 from trainyard.execution import local_frame
 from trainyard.functions import arrays, characters, chunks, dates, geo, labels, payloads, similarity

@@ -58,7 +58,7 @@ def test_impurity_of_several_classes(spark):
 
 def test_numbers_are_described_by_their_finite_values(spark):
     values = local_frame(spark, [(1,), (3,), (math.nan,), (None,)], "v double")
-    assert tuples(describe_numbers(values, ["v"])) == [("v", 3, 1, 3, 2, math.sqrt(2))]
+    assert tuples(describe_numbers(values, ["v"])) == [("v", 3, 1, 3, 2, math.sqrt(2), [1, 1, 3])]
 
 
 def test_columns_share_a_dictionary_that_decodes_and_rejects_strangers(spark):

@@ -9,7 +9,9 @@ import pytest
 
 from tests.support import tuples, written_lines
 from trainyard.execution import local_frame
+from trainyard.models.classifiers import Boosting, with_score
 from trainyard.models.recommender import RatingModel
+from trainyard.plans.fraud.model import fit_fraud_model
 from trainyard.streaming import fraud
 from trainyard.streaming.chats import track_sessions
 from trainyard.streaming.recommendations import recommend
@@ -76,6 +78,17 @@ def test_batches_are_processed_with_adaptive_execution(spark, inbox, output):
     assert settings == ["true"]
 
 
+def test_streamed_scores_equal_the_saved_models_batch_scores(spark, inbox, output, tmp_path):
+    vectors = [[v14 * (key == "V14") for key in fraud.PAYLOAD_KEYS] for v14 in (0, -9)]
+    examples = local_frame(spark, enumerate(vectors), "label int, features array<double>")
+    model = fit_fraud_model(examples, Boosting(trees=2, min_leaf_rows=1))
+    model.save(str(tmp_path / "model"))
+    inbox.deliver(payment(0, 0), payment(1, -9))
+    streamed = fraud.score_payments(spark, inbox.path, str(tmp_path / "model"), output)
+    scores = tuples(with_score(examples, model)["label", "score"])
+    assert tuples(streamed["request_id", "score"]) == scores and scores[0][1] < 0.5 < scores[1][1]
+
+
 def test_alerts_are_appended_once_and_bad_requests_quarantined(spark, inbox, places, output):
     inbox.deliver(payment(1, -2.5), payment(2, 0), payment(3, "text"))
     before = tuples(fraud.raise_alerts(spark, inbox.path, places, output))
@@ -97,6 +110,7 @@ def test_totals_carry_on_after_a_stop(spark, inbox, places, output, days):
 
 
 def test_sessions_take_late_turns_and_an_earlier_exit(spark, inbox, output):
+    # These chat turns are made up for the test.
     def turn(conv_id, number, text):
         return {"conv_id": conv_id, "turn": number, "role": "user", "text": text}
 

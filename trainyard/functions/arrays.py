@@ -73,8 +73,8 @@ def product(*vectors: ColumnOrName) -> Column:
 
 
 def activate(vector: ColumnOrName, kind: str) -> Column:
-    """Apply one of the ``ACTIVATIONS`` to every component."""
-    return F.transform(vector, ACTIVATIONS[kind])
+    """Apply one of the ``ACTIVATIONS`` to every component, or 'none'."""
+    return as_column(vector) if kind == "none" else F.transform(vector, ACTIVATIONS[kind])
 
 
 def log_softmax(scores: ColumnOrName) -> Column:

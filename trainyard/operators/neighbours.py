@@ -28,16 +28,16 @@ from trainyard.functions.arrays import euclidean_distance, l1_distance
 from trainyard.functions.core import constant
 from trainyard.operators.cells import Cells
 from trainyard.operators.distances import closest, geometry, squared_reach
-
-MAX_BROADCAST_QUERIES = 4096
+from trainyard.operators.selection import random_rows
 
 _MAX_SAMPLE_VALUES = 1 << 23
 _MAX_GROUP_VALUES = 1 << 22
 _MAX_CELLS = 4096
 _MIN_BAND_ROWS = 256
 
-# A cell holds this many times the square root of the corpus. An exact search visits more cells
-# than an approximate one, so larger cells keep the shuffled copies of a query few.
+# The sample and a cell hold so many times the square root of the corpus. An exact search visits
+# more cells than an approximate one, so larger cells keep the shuffled copies of a query few.
+_SAMPLE_FACTOR = 32
 _EXACT_CELL_FACTOR, _APPROXIMATE_CELL_FACTOR = 16, 4
 
 
@@ -46,17 +46,19 @@ def nearest_neighbours(
     corpus: DataFrame,
     k: int,
     metric: str = "euclidean",
-    max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
+    max_broadcast_queries: int = 4096,
+    recall: float | None = None,
 ) -> DataFrame:
-    """The exact ``k`` nearest corpus vectors of each query, by 'euclidean' or 'cosine' distance.
+    """The ``k`` nearest corpus vectors of each query, by 'euclidean' or 'cosine' distance.
 
-    A few queries are broadcast, so that the corpus is only scanned. More are joined by cells.
+    A few queries are broadcast, so that the corpus is only scanned. More are joined by cells,
+    exactly unless a ``recall`` is given, as for ``neighbour_graph``.
     """
     queries, corpus = queries.select("id", "vector"), corpus.select("id", "vector")
     few = queries.limit(max_broadcast_queries + 1).toArrow()
     if few.num_rows <= max_broadcast_queries:
         return _best(_scan_corpus(few, corpus, k, metric, _hit_schema(queries, corpus)), k)
-    return _best(_search_cells(queries, corpus, k, metric, recall=None), k)
+    return _best(_search_cells(queries, corpus, k, metric, recall), k)
 
 
 def neighbour_graph(vectors: DataFrame, k: int, recall: float | None = None) -> DataFrame:
@@ -127,11 +129,9 @@ def _sample(vectors: DataFrame, metric: str) -> tuple[int, np.ndarray]:
     is_packed = dict(vectors.dtypes)["vector"] == "binary"
     length = "length(vector) div 4" if is_packed else "size(vector)"
     count, width = vectors.selectExpr("count(*)", f"max({length})").first()
-    size = min(32 * math.isqrt(count), (count + 1) // 2, _MAX_SAMPLE_VALUES // (width or 1))
-    ticket = F.shiftrightunsigned(F.xxhash64("id"), 1)
-    thinned = vectors.where(ticket <= 2.0**63 * (2 * size + 64) / max(count, 1))
-    rows = thinned.orderBy(ticket).limit(size).select("vector").toArrow()
-    return count, geometry(to_matrix(rows["vector"]), metric)
+    size = min(_SAMPLE_FACTOR * math.isqrt(count), (count + 1) // 2)
+    rows = random_rows(vectors, "id", min(size, _MAX_SAMPLE_VALUES // (width or 1)), count)
+    return count, geometry(to_matrix(rows.select("vector").toArrow()["vector"]), metric)
 
 
 def _search_cells(
@@ -169,11 +169,11 @@ def _search_cells(
     # Broadcast values are pickled by name, so the fields travel rather than the object.
     shared = spark.sparkContext.broadcast(vars(cells))
     visitors = _grouped(_visitors(queries, shared, k, metric), "band", parts)
-    members = _grouped(_members(corpus, shared, k, metric), "shard", parts)
+    members = _grouped(_members(corpus, shared, metric), "shard", parts)
     return visitors.cogroup(members).applyInArrow(search, schema)
 
 
-def _members(corpus: DataFrame, cells: Broadcast, k: int, metric: str) -> DataFrame:
+def _members(corpus: DataFrame, cells: Broadcast, metric: str) -> DataFrame:
     """The corpus vectors, each with the ``cell`` that it lies in."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

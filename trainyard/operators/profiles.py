@@ -56,7 +56,7 @@ def describe_texts(df: DataFrame, fields: Sequence[str], by: Sequence[str] = ())
 
 
 def describe_numbers(df: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``field``: the non-null count, and extremes and moments of finite values."""
+    """Per group and ``field``: the non-null count, and the distribution of finite values."""
     numbers = df.select(*by, *fields).unpivot(list(by), list(fields), "field", "value")
     finite = F.when(is_finite("value"), F.col("value").cast("double"))
     return numbers.groupBy(*by, "field").agg(
@@ -65,4 +65,5 @@ def describe_numbers(df: DataFrame, fields: Sequence[str], by: Sequence[str] = (
         F.max(finite).alias("max_value"),
         F.avg(finite).alias("mean"),
         F.stddev(finite).alias("deviation"),
+        F.percentile_approx(finite, [0.25, 0.5, 0.75]).alias("approximate_quartiles"),
     )

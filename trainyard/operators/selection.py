@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.arrays import as_vector
+from trainyard.functions.draws import DEFAULT_SEED, Draws
 
 
 def select_features(
     df: DataFrame, label: str, keep: Sequence[str] = (), exclude: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``keep`` columns, ``label``, and the remaining columns as one array ``features``."""
-    names = [name for name in df.columns if name not in {label, *keep, *exclude}]
+    """The ``keep`` columns, ``label``, and the others, by name, as one array ``features``."""
+    names = sorted(set(df.columns) - {label, *keep, *exclude})
     return df.select(*keep, F.col(label).alias("label"), as_vector(names).alias("features"))
 
 
@@ -24,6 +25,16 @@ def longer_than(df: DataFrame, text: str, code_points: int = 0) -> DataFrame:
     return df.where(F.length(text) > code_points)
 
 
+def random_rows(
+    df: DataFrame, key: str, size: int, row_count: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A repeatable sample of ``size`` of the ``row_count`` rows, in random order."""
+    ticket = Draws(seed, "sample", key).uniform()
+    # Thin to a safe surplus first, or each of many partitions would send ``size`` rows of its own.
+    surplus = 2 * size + 64
+    return df.where(ticket * row_count < surplus).orderBy(ticket).limit(size)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, duplicates included."""
     return reduce(lambda so_far, frame: so_far.unionByName(frame), frames)

@@ -5,42 +5,44 @@ shuffles. So the layout is built from coarse to fine:
 
 1. A bounded random sample, the landmarks, is laid out in full, starting from its principal
    components. That settles the overall arrangement.
-2. Every point is placed among its nearest landmarks.
-3. A few sweeps then descend on the true objective for all points. A sweep deals the points into
-   random blocks. A point is attracted by its neighbours, wherever they were after the last sweep,
-   and repelled by its block, which stands for everyone (the random batch method of Jin, Li and
-   Liu, 2020). Blocks move independently, so one shuffle pays for many steps.
+2. Up to sixteen times as many points are placed at the nearest point that has a position.
+3. A few sweeps descend on the true objective for those points. A sweep deals them into random
+   blocks. A point is attracted by its neighbours, wherever they were after the last sweep, and
+   repelled by its block, which stands for everyone (the random batch method of Jin, Li and Liu,
+   2020). Blocks move independently, so one shuffle pays for many steps.
+
+Steps 2 and 3 repeat until all points are placed. The last level takes nearly all of the work.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
 from trainyard.execution import concurrently, local_frame, materialize, task_count
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.affinities import calibrate, conditional_affinities, symmetrize
-from trainyard.operators.distances import closest, squared_distances
+from trainyard.operators.descent import Descent
+from trainyard.operators.distances import closest
 from trainyard.operators.matrices import center_and_scale, principal_directions
-from trainyard.operators.neighbours import neighbour_graph
-from trainyard.operators.selection import union_all
+from trainyard.operators.neighbours import nearest_neighbours, neighbour_graph
+from trainyard.operators.selection import random_rows
 
 logger = logging.getLogger(__name__)
 
-_EXAGGERATION = 12.0
-_EARLY_MOMENTUM, _LATE_MOMENTUM = 0.5, 0.8
+_GROWTH_PER_LEVEL = 16
 _STARTING_SPREAD = 1e-4
 _NEIGHBOUR_RECALL = 0.9
 _REPORT_EVERY = 50
+_HISTORY_SCHEMA = "n_points long, step int, divergence double"
 
 # Neighbours move at the same time, so a full move would overshoot.
 _SWEEP_DAMPING = 0.8
@@ -48,7 +50,7 @@ _SWEEP_DAMPING = 0.8
 
 @dataclass(frozen=True)
 class Tsne:
-    """The settings of a layout."""
+    """The settings of a layout. ``sweeps`` is their number per level."""
 
     perplexity: float = 30.0
     learning_rate: float = 200.0
@@ -66,43 +68,30 @@ class Tsne:
 
 
 class Layout(NamedTuple):
-    """The input rows with ``x`` and ``y``, and the ``divergence`` by ``phase`` and ``step``."""
+    """Rows with ``x`` and ``y``, the ``divergence`` along the way, and the steps taken."""
 
     points: DataFrame
     history: DataFrame
+    steps: int
 
 
 def tsne_layout(df: DataFrame, settings: Tsne, vector: str = "vector") -> Layout:
     """Lay out the rows of ``df`` around the origin. Equal vectors share one position."""
-    spark = df.sparkSession
     rows = materialize(df.withColumn("_node", F.xxhash64(vector)))
-    distinct = rows.select(F.col("_node").alias("id"), F.col(vector).alias("vector"))
+    scaled = center_and_scale(rows.select("_node", vector).toDF("id", "vector"))
     # Single precision halves the shuffles, and hides the order in which the means were summed.
-    scaled = center_and_scale(distinct).withColumn("vector", F.col("vector").cast("array<float>"))
-    nodes = materialize(scaled.dropDuplicates(["id"]))
+    nodes = scaled.withColumn("vector", F.col("vector").cast("array<float>"))
+    nodes = materialize(nodes.dropDuplicates(["id"]))
     count = nodes.count()
-    history_schema = "phase string, step int, divergence double"
     if count < 2:
         at_origin = df.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-        return Layout(at_origin, local_frame(spark, [], history_schema))
+        return Layout(at_origin, local_frame(df.sparkSession, [], _HISTORY_SCHEMA), steps=0)
 
-    def link() -> DataFrame:
-        graph = neighbour_graph(nodes, settings.neighbours, _NEIGHBOUR_RECALL)
-        return materialize(symmetrize(conditional_affinities(graph, settings.perplexity), count))
-
-    edges, (layout, progress) = concurrently(spark, link, lambda: _sketch(nodes, count, settings))
-    history = [local_frame(spark, progress, history_schema)]
-    for sweep in range(1, settings.sweeps + 1):
-        layout = materialize(_sweep(layout, edges, count, sweep, settings))
-        step = settings.landmark_steps + sweep * settings.steps_per_sweep
-        history.append(
-            layout.selectExpr("'all points' AS phase", f"{step} AS step", "sum(cost) AS divergence")
-        )
-
-    placed = rows.join(layout.selectExpr("id AS _node", "x", "y"), "_node")
+    layout = _lay_out(nodes, count, settings)
+    placed = rows.join(layout.points.selectExpr("id AS _node", "x", "y"), "_node")
     centre = placed.agg(F.avg("x").alias("x"), F.avg("y").alias("y")).first()
     centred = ((F.col(axis) - centre[axis]).alias(axis) for axis in "xy")
-    return Layout(placed.select(*df.columns, *centred), union_all(history))
+    return layout._replace(points=placed.select(*df.columns, *centred))
 
 
 def place_by_landmarks(points: DataFrame, landmarks: pa.Table, k: int = 5) -> DataFrame:
@@ -112,7 +101,7 @@ def place_by_landmarks(points: DataFrame, landmarks: pa.Table, k: int = 5) -> Da
     is broadcast, so the points are not shuffled.
     """
     shared = points.sparkSession.sparkContext.broadcast(
-        (to_matrix(landmarks["vector"]), np.column_stack([landmarks["x"], landmarks["y"]]))
+        (to_matrix(landmarks["vector"]), _positions(landmarks))
     )
 
     @F.arrow_udf("array<double>")
@@ -125,104 +114,100 @@ def place_by_landmarks(points: DataFrame, landmarks: pa.Table, k: int = 5) -> Da
     return placed.selectExpr("* EXCEPT (_place)", "_place[0] AS x", "_place[1] AS y")
 
 
-def _sketch(nodes: DataFrame, count: int, settings: Tsne) -> tuple[DataFrame, list[tuple]]:
-    """Lay out the landmarks and place all nodes among them. Also returns the divergences."""
-    draws = Draws(settings.seed, "landmarks", "id")
-    thinned = nodes.where(draws.uniform() < (2 * settings.landmarks + 64) / count)
-    sample = thinned.orderBy(draws.uniform()).limit(settings.landmarks).toArrow()["vector"]
-    vectors = to_matrix(sample)
-    size, near = len(vectors), min(settings.neighbours, len(vectors) - 1)
+def _positions(points: pa.Table) -> np.ndarray:
+    return np.column_stack([points["x"], points["y"]])
+
+
+def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
+    """One level: place the nodes by a coarser layout, then sweep."""
+
+    def link() -> DataFrame:
+        graph = neighbour_graph(nodes, settings.neighbours, _NEIGHBOUR_RECALL)
+        return materialize(symmetrize(conditional_affinities(graph, settings.perplexity), count))
+
+    place = _by_landmarks if count <= settings.landmarks * _GROWTH_PER_LEVEL else _by_coarser_level
+    edges, (points, history, steps) = concurrently(
+        nodes.sparkSession, link, lambda: place(nodes, count, settings)
+    )
+    for _ in range(settings.sweeps):
+        steps += settings.steps_per_sweep
+        draws = Draws(settings.seed, f"blocks until step {steps}", "id")
+        points = materialize(_sweep(points, edges, count, draws, settings))
+        history = history.union(points.agg(F.count("*"), F.lit(steps), F.sum("cost")))
+    return Layout(points, history, steps)
+
+
+def _by_coarser_level(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
+    is_kept = Draws(settings.seed, f"thinning {count}", "id").below(_GROWTH_PER_LEVEL) == 0
+    fewer = materialize(nodes.where(is_kept))
+    coarse = _lay_out(fewer, fewer.count(), settings)
+    nearest = nearest_neighbours(nodes, fewer, k=1, recall=_NEIGHBOUR_RECALL)
+    placed = nearest.join(coarse.points.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+    return coarse._replace(points=materialize(placed.select("id", "x", "y")))
 
-    with_self = closest(vectors, vectors, near + 1)
-    rows, columns, distances = (found.reshape(size, -1)[:, 1:] for found in with_self)
-    p = np.tile(calibrate(np.square(distances), settings.perplexity).ravel(), 2) / (2 * size)
-    pairs = np.concatenate([rows * size + columns, columns * size + rows]).ravel()
-    pairs, pair_of_edge = np.unique(pairs, return_inverse=True)
-    (sources, targets), p = np.divmod(pairs, size), np.bincount(pair_of_edge, p)
+
+def _by_landmarks(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
+    sample = random_rows(nodes, "id", settings.landmarks, count, settings.seed).toArrow()["vector"]
+    vectors = to_matrix(sample)
+    affinities = _dense_affinities(vectors, settings)
+    sources, targets = np.nonzero(affinities)
 
     centred = vectors - vectors.mean(axis=0)
-    positions = centred @ principal_directions(centred.T @ centred, 2).T
-    positions *= _STARTING_SPREAD / (positions.std() or 1.0)
-    positions += np.random.default_rng(settings.seed).normal(0, _STARTING_SPREAD / 100, (size, 2))
+    components = centred @ principal_directions(centred.T @ centred, 2).T
+    # A little noise lets points that lie on one line leave it.
+    noise = np.random.default_rng(settings.seed).normal(0, 0.01, components.shape)
+    start = _STARTING_SPREAD * (components / (components.std() or 1.0) + noise)
 
+    descent = Descent(start, sources, affinities[sources, targets], settings.learning_rate)
     progress = []
-    descent = _descend(
-        positions, sources, lambda: positions[targets], p, settings, settings.landmark_steps // 2
-    )
-    for step, costs in zip(range(1, settings.landmark_steps + 1), descent):
+    for step in range(1, settings.landmark_steps + 1):
+        descent.step(descent.positions[targets], early=2 * step <= settings.landmark_steps)
         if step % _REPORT_EVERY == 0:
-            progress.append(("landmarks", step, float(costs().sum())))
-            logger.info("t-SNE %s, step %d: divergence %.4f", *progress[-1])
+            progress.append((len(vectors), step, float(descent.edge_costs().sum())))
+            logger.info("t-SNE of %d landmarks, step %d: divergence %.4f", *progress[-1])
 
-    landmarks = pa.table({"vector": sample, "x": positions[:, 0], "y": positions[:, 1]})
-    return materialize(place_by_landmarks(nodes, landmarks, k=1).drop("vector")), progress
+    x, y = descent.positions.T
+    placed = place_by_landmarks(nodes, pa.table({"vector": sample, "x": x, "y": y}), k=1)
+    history = local_frame(nodes.sparkSession, progress, _HISTORY_SCHEMA)
+    return Layout(materialize(placed.drop("vector")), history, settings.landmark_steps)
+
+
+def _dense_affinities(vectors: np.ndarray, settings: Tsne) -> np.ndarray:
+    size = len(vectors)
+    with_self = closest(vectors, vectors, settings.neighbours + 1)
+    rows, columns, distances = (found.reshape(size, -1)[:, 1:] for found in with_self)
+    conditional = np.zeros((size, size))
+    conditional[rows, columns] = calibrate(np.square(distances), settings.perplexity)
+    return (conditional + conditional.T) / (2 * size)
 
 
 def _sweep(
-    layout: DataFrame, edges: DataFrame, count: int, sweep: int, settings: Tsne
+    points: DataFrame, edges: DataFrame, count: int, draws: Draws, settings: Tsne
 ) -> DataFrame:
     """New positions after one sweep, with each point's share ``cost`` of the divergence."""
-    blocks = math.ceil(count / settings.block_rows)
 
-    def move(points: pa.Table, pulls: pa.Table) -> pa.Table:
-        points = points.sort_by("id")
+    def move(block: pa.Table, pulls: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
         pulls = pulls.sort_by([("id", "ascending"), ("dst", "ascending")])
-        start = np.column_stack([points["x"], points["y"]])
-        anchors = np.column_stack([pulls["x"], pulls["y"]])
-        sources = np.searchsorted(points["id"].to_numpy(), pulls["id"].to_numpy())
-        share = len(start) / count
+        start, neighbours = _positions(block), _positions(pulls)
+        sources = np.searchsorted(block["id"].to_numpy(), pulls["id"].to_numpy())
+        # Scaled so, the block's affinities sum to about 1, as if it were the whole table.
+        share = len(block) / count
         p = pulls["p"].to_numpy() / share
 
-        positions = start.copy()
-        descent = _descend(positions, sources, lambda: anchors, p, settings, early_steps=0)
+        descent = Descent(start, sources, p, settings.learning_rate)
         for _ in range(settings.steps_per_sweep):
-            costs = next(descent)
-        x, y = (start + _SWEEP_DAMPING * (positions - start)).T
-        cost = np.bincount(sources, share * (costs() - p * math.log(share)), len(start))
-        return pa.table({"id": points["id"], "x": x, "y": y, "cost": cost})
+            descent.step(neighbours)
+        x, y = (start + _SWEEP_DAMPING * (descent.positions - start)).T
+        costs = share * (descent.edge_costs() - p * math.log(share))
+        cost = np.bincount(sources, costs, len(block))
+        return pa.table({"id": block["id"], "x": x, "y": y, "cost": cost})
 
-    def by_block(df: DataFrame):
-        block = Draws(settings.seed, f"sweep {sweep}", "id").below(blocks)
-        partitions = task_count(df.sparkSession)
-        return df.withColumn("block", block).repartition(partitions, "block").groupBy("block")
+    def by_block(df: DataFrame) -> GroupedData:
+        dealt = df.withColumn("block", draws.below(math.ceil(count / settings.block_rows)))
+        return dealt.repartition(task_count(df.sparkSession), "block").groupBy("block")
 
-    pulls = edges.join(layout.selectExpr("id AS dst", "x AS to_x", "y AS to_y"), "dst")
+    pulls = edges.join(points.selectExpr("id AS dst", "x AS to_x", "y AS to_y"), "dst")
     pulls = pulls.selectExpr("src AS id", "dst", "p", "to_x AS x", "to_y AS y")
-    paired = by_block(layout.select("id", "x", "y")).cogroup(by_block(pulls))
+    paired = by_block(points.select("id", "x", "y")).cogroup(by_block(pulls))
     return paired.applyInArrow(move, "id long, x double, y double, cost double")
-
-
-def _descend(
-    positions: np.ndarray,
-    sources: np.ndarray,
-    pulled_to: Callable[[], np.ndarray],
-    p: np.ndarray,
-    settings: Tsne,
-    early_steps: int,
-) -> Iterator[Callable[[], np.ndarray]]:
-    """Move ``positions`` in place, one step per item, with momentum and adaptive gains.
-
-    Edge ``e`` pulls point ``sources[e]`` towards ``pulled_to()[e]`` with affinity ``p[e]``. Each
-    item is a function that gives every edge's share of the divergence at that step.
-    """
-    velocity, gains, step = np.zeros_like(positions), np.ones_like(positions), 0
-    while True:
-        early, step = step < early_steps, step + 1
-        offsets = positions[sources] - pulled_to()
-        closeness = 1 / (1 + np.einsum("ij,ij->i", offsets, offsets))
-        pull = [np.bincount(sources, p * closeness * axis, len(positions)) for axis in offsets.T]
-
-        single = positions.astype(np.float32)
-        kernel = squared_distances(single, single)
-        np.reciprocal(kernel + 1, out=kernel)
-        np.fill_diagonal(kernel, 0)
-        total = float(kernel.sum()) or 1.0
-        kernel *= kernel
-        push = (kernel.sum(axis=1)[:, None] * single - kernel @ single) / total
-
-        gradient = (_EXAGGERATION if early else 1) * np.column_stack(pull) - push
-        gains = np.maximum(np.where(gradient * velocity > 0, gains * 0.8, gains + 0.2), 0.01)
-        velocity *= _EARLY_MOMENTUM if early else _LATE_MOMENTUM
-        velocity -= settings.learning_rate * gains * gradient
-        positions += velocity
-        yield lambda q=closeness / total: p * np.log(np.maximum(p, np.finfo(float).tiny) / q)
