@@ -23,6 +23,17 @@ _JVM_OPTIONS = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCo
 _QUERIES_AT_ONCE = 5
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests of queries last, so that the others run while those are being computed."""
+    items.sort(key=lambda item: item.get_closest_marker("query") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request: pytest.FixtureRequest) -> None:
+    if any(item.get_closest_marker("query") for item in request.session.items):
+        request.getfixturevalue("running_queries")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     os.environ.setdefault("_JAVA_OPTIONS", _JVM_OPTIONS)

@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import tuples, written_lines
 from trainyard import cli
+from trainyard.execution import local_frame
 from trainyard.plans.encyclopedia.words import clean_wiki_dump, train_word_vectors
+from trainyard.plans.ratings.parsing import parse_rating_files
 from trainyard.plans.ratings.splitting import restore_rating_ids
 
 
@@ -56,6 +58,16 @@ def test_rating_files_become_one_folder_per_preset_and_split(spark, run):
     assert spark.read.parquet(str(output / "quarantine")).first()[1:] == (4, "bad_line", "bad")
 
 
+def test_a_very_large_rating_file_is_parsed_by_several_tasks(spark):
+    text = "5:\n" + "1,4,2005-07-01\n" * 80_000
+    parsed = parse_rating_files(
+        local_frame(spark, [(1, text)], "movie_id long, rating_file string")
+    )
+    figures = "count_if(status = 'ok')", "max(line_no)", "count(DISTINCT task)"
+    found = parsed.selectExpr("*", "spark_partition_id() AS task").selectExpr(*figures)
+    assert found.first() == (80_000, 80_001, 3)
+
+
 LOG = "user,movie,rating,time\n1,8,2.5,20\n1,8,4,10\n1,9,,30\n2,9,5,10\n"
 
 

@@ -184,8 +184,10 @@ def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
         "replace": lambda *pair: assert_replaced(*pair, synonyms | {"the": set()}),
     }
     for row in variants:
-        checks[row.method](row.words, row.variant)
+        checks[row.method](texts[row.id].split(), row.variant.split(" "))
     for method in ("replace", "insert"):
         assert (
-            {v.variant[0] for v in variants if (v.id, v.method) == (3, method)} == synonyms["big"]
+            {
+                v.variant.split()[0] for v in variants if (v.id, v.method) == (3, method)
+            } == synonyms["big"]
         )

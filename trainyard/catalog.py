@@ -25,7 +25,7 @@ from trainyard.plans.football.stadiums import (
 from trainyard.plans.football.travels import draw_route_map
 from trainyard.plans.fraud.loading import load_fraud_tables
 from trainyard.plans.fraud.training import train_fraud_model
-from trainyard.plans.images.classifying import train_picture_classifiers
+from trainyard.plans.images.classifying import publish_class_means, train_picture_classifiers
 from trainyard.plans.images.features import lay_out_pictures
 from trainyard.plans.images.preparation import (
     augment_pictures,
@@ -98,6 +98,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     train_picture_classifiers,
     train_final_layer,
     lay_out_pictures,
+    publish_class_means,
     classify_pictures,
 )
 

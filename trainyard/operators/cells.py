@@ -74,7 +74,8 @@ class Cells:
             to_centres = squared_distances(part, self.centres)
             allowed = to_centres <= kth_smallest(to_centres, self.probes)[:, None]
             to_sample = squared_distances(part, self.sample)
-            to_sample[~allowed[:, self.sample_cells]] = np.inf
+            if not allowed.all():
+                to_sample += np.where(allowed, 0, np.inf).take(self.sample_cells, axis=1)
             reach = kth_smallest(to_sample, k)
             allowed[np.isinf(reach)] = True
 

@@ -61,15 +61,15 @@ def closest(
     if not len(queries) or not len(corpus):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
     points, targets = geometry(queries, metric), geometry(corpus, metric)
+    lengths = np.square(points).sum(axis=1)
+    reach = np.full(len(points), np.inf) if reach is None else reach
+    # With the lengths as extra components, a single product gives the squared distances.
+    factors = np.column_stack([-2 * points, lengths, np.ones(len(points))])
+    cofactors = np.vstack([targets.T, np.ones(len(targets)), np.square(targets).sum(axis=1)])
     found = []
     for chunk in row_chunks(len(queries), len(corpus)):
-        rough = squared_distances(points[chunk], targets)
-        limit = kth_smallest(rough, k)
-        if reach is not None:
-            limit = np.minimum(limit, reach[chunk])
-        limit += _ROUNDING * (limit + np.square(points[chunk]).sum(axis=1))
-        rows, columns = np.nonzero(rough <= limit[:, None])
-        rows = rows + chunk.start
+        rows, columns = _shortlist(factors[chunk] @ cofactors, lengths[chunk], reach[chunk], k)
+        rows += chunk.start
 
         exact = np.empty(len(rows))
         for pairs in row_chunks(len(rows), corpus.shape[1]):
@@ -82,3 +82,19 @@ def closest(
         best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((rows[best], columns[best], exact[best]))
     return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _shortlist(
+    rough: np.ndarray, lengths: np.ndarray, reach: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of each row that are, up to rounding, within reach and among its ``k`` smallest."""
+
+    def within(squares: np.ndarray, limit: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        return squares <= (limit + _ROUNDING * (np.abs(limit) + scale))[:, None]
+
+    listed = within(rough, reach, lengths)
+    crowded = np.count_nonzero(listed, axis=1) > 2 * k
+    if crowded.any():
+        squares = rough[crowded]
+        listed[crowded] = within(squares, kth_smallest(squares, k), lengths[crowded])
+    return np.divmod(np.flatnonzero(listed), rough.shape[1])

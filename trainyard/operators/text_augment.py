@@ -57,7 +57,7 @@ class SentenceAugmenter:
     seed: int = DEFAULT_SEED
 
     def vary(self, sentences: DataFrame, method: str) -> DataFrame:
-        """Add ``variant``: the words after one of the ``METHODS``."""
+        """Replace ``words`` by ``variant``: their text after one of the ``METHODS``."""
         if method not in METHODS:
             raise ValueError(f"the method must be one of {METHODS}, got {method!r}")
         varied = self._edit(sentences, F.array(F.lit(method)), [method])
@@ -78,7 +78,7 @@ class SentenceAugmenter:
 
     def _edit(self, sentences: DataFrame, chosen: Column, methods: Sequence[str]) -> DataFrame:
         """One variant per entry of the array ``chosen``, whose values are among ``methods``."""
-        columns = [*sentences.columns, "variant_no", "method"]
+        columns = [*sentences.drop("words").columns, "variant_no", "method"]
         members = self._numbered_synonyms() if {"replace", "insert"} & set(methods) else None
         if members is not None:
             sentences = self._with_senses(sentences, members)
@@ -95,11 +95,10 @@ class SentenceAugmenter:
         edited = (
             sentences.select("*", F.posexplode(chosen).alias("variant_no", "method"))
             .withColumn("variant_no", F.col("variant_no") + 1)
-            .select(*columns, edit.alias("edit"))
+            .select(*columns, F.inline(F.array(edit)))
+            .select(*columns, F.array_join("words", " ").alias("variant"), "picks")
         )
-        if members is None:
-            return edited.select(*columns, F.col("edit.words").alias("variant"))
-        return self._fill_in_picks(edited, members, columns)
+        return edited.drop("picks") if members is None else self._fill_in_picks(edited, members)
 
     def _numbered_synonyms(self) -> DataFrame:
         """``synset``, ``word``, the word's ``slot`` in the synset, and the synset's ``size``."""
@@ -129,20 +128,21 @@ class SentenceAugmenter:
             .select("row.*", "known")
         )
 
-    def _fill_in_picks(
-        self, edited: DataFrame, members: DataFrame, columns: Sequence[str]
-    ) -> DataFrame:
+    def _fill_in_picks(self, edited: DataFrame, members: DataFrame) -> DataFrame:
+        """Look up the ``picks``, and put them into each ``variant`` in place of their tokens."""
+        row = F.struct(*edited.drop("picks").columns).alias("row")
         picked = "map_from_entries(collect_list(if(token IS NULL, NULL, struct(token, word))))"
-        filled = "transform(edit.words, word -> coalesce(try_element_at(picked, word), word))"
+        filled = "transform(split(variant, ' '), w -> coalesce(try_element_at(picked, w), w))"
         return (
-            edited.select(self.key, "variant_no", "edit.picks", F.struct("*").alias("row"))
+            edited.select(self.key, "variant_no", "picks", row)
             .select("*", F.posexplode_outer("picks").alias("place", "pick"))
             .select(self.key, "variant_no", "pick.*", F.expr(_ON_FIRST))
             .join(members, ["synset", "slot"], "left")
             .groupBy(self.key, "variant_no")
             .agg(F.first("row", ignorenulls=True).alias("row"), F.expr(picked).alias("picked"))
             .select("row.*", "picked")
-            .select(*columns, F.expr(filled).alias("variant"))
+            .withColumn("variant", F.array_join(F.expr(filled), " "))
+            .drop("picked")
         )
 
 
@@ -218,7 +218,7 @@ def _insert(draws: Draws, edits: Column) -> Column:
             if sources:
                 sense = dice.choice(senses[sources[0]])
                 slot = (sense["slot"] + dice.randrange(1, sense["size"])) % sense["size"]
-                token = f" {number}"  # No real word contains a space.
+                token = f"\t{number}"  # No real word contains white space.
                 senses[token] = [{**sense, "slot": slot}]
                 picks.append({"token": token, "synset": sense["synset"], "slot": slot})
                 words.insert(dice.randrange(len(words)), token)

@@ -46,7 +46,7 @@ def export_variants(
     sentences: DataFrame, label: str, augmenter: SentenceAugmenter, output: str, variants: int = 9
 ) -> DataFrame:
     """Write lines of label, tab and variant, and return each ``sentence`` with its ``method``."""
-    sentence = F.array_join("variant", " ").alias("sentence")
+    sentence = F.col("variant").alias("sentence")
     varied = augmenter.variants(sentences, variants)
     varied = materialize(varied.select(augmenter.key, "variant_no", label, "method", sentence))
     write_lines(varied, F.concat_ws("\t", F.col(label).cast("string"), "sentence"), output)
@@ -61,11 +61,7 @@ def abstract_sentences(pages: DataFrame) -> DataFrame:
 
 def before_and_after(sentences: DataFrame, augmenter: SentenceAugmenter, method: str) -> DataFrame:
     """Each sentence as text, ``original`` and ``variant``, under a single method."""
-    return augmenter.vary(sentences, method).select(
-        *sentences.drop("words").columns,
-        F.array_join("words", " ").alias("original"),
-        F.array_join("variant", " ").alias("variant"),
-    )
+    return augmenter.vary(sentences.withColumn("original", F.array_join("words", " ")), method)
 
 
 def text_random_swap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import concurrently, materialize
+from trainyard.execution import concurrently, local_frame, materialize
 from trainyard.functions.arrays import log_softmax
 from trainyard.functions.core import constant
 from trainyard.models.centroids import CentroidClassifier
@@ -56,6 +56,13 @@ def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -
     return predictions
 
 
+def publish_class_means(spark: SparkSession, pictures: str, output: str) -> DataFrame:
+    """Save the nearest-mean classifier of all pictures for the stream, and list its classes."""
+    model = CentroidClassifier.fit(labelled_features(PICTURES.read(spark, pictures)))
+    model.save(spark, output)
+    return local_frame(spark, enumerate(model.classes), "class_id int, name string")
+
+
 def _nearest_mean_model(spark: SparkSession, data_dir: str) -> tuple[CentroidClassifier, DataFrame]:
     features = split_by_name(PICTURES.table(spark, data_dir))
     model = CentroidClassifier.fit(features.where("split = 'train'"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import spread
+from trainyard.execution import spread, task_count
 from trainyard.functions.core import computed_once
 from trainyard.functions.dates import date_to_epoch
 from trainyard.functions.text import WHITE_SPACE
@@ -14,7 +14,8 @@ from trainyard.sources.datasets import RATING_FILES
 _HEADER = r"\A([0-9]{1,18}):\z"
 _RATING = r"\A[0-9]{1,18},[0-9]+(?:\.[0-9]+)?,(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# A popular movie's file is cut into stretches of this many lines, for many tasks to parse.
+# The file of a very popular movie is shuffled in stretches of lines, for many tasks to parse.
+_LARGE_FILE_BYTES = 1 << 20
 _STRETCH = 4096
 
 
@@ -24,20 +25,14 @@ def parse_rating_files(files: DataFrame) -> DataFrame:
     The status is 'ok', 'bad_line', or 'bad_file' for a file without a header. Only 'ok' rows have
     ``movie_id``, ``user_id``, ``rating`` and ``rated_at``.
     """
-    blanks = F.lit(WHITE_SPACE)
-    header = F.regexp_extract(F.btrim(F.col("lines")[0], blanks), _HEADER, 1).try_cast("long")
-    stretches = (
-        files.where("rating_file IS NOT NULL")
-        .selectExpr("movie_id AS file_id", r"split(rating_file, '\n') AS lines")
-        .withColumn("header", header)
-        .selectExpr("*", f"explode(sequence(1, size(lines), {_STRETCH})) AS first_no")
-        .selectExpr("file_id", "header", "first_no", f"slice(lines, first_no, {_STRETCH}) AS lines")
-    )
+    is_large = F.octet_length("rating_file") > _LARGE_FILE_BYTES
+    large = _stretches(files.where(is_large)).repartition(task_count(files.sparkSession))
     lines = (
-        spread(stretches)
+        _stretches(spread(files.where(~is_large)))
+        .unionByName(large)
         .selectExpr("file_id", "header", "first_no", "posexplode(lines) AS (offset, line)")
         .withColumn("line_no", F.expr("first_no + offset"))
-        .withColumn("line", computed_once(F.btrim("line", blanks)))
+        .withColumn("line", computed_once(_trimmed(F.col("line"))))
         .where("line != '' AND (line_no > 1 OR header IS NULL)")
     )
     well_formed = F.col("header").isNotNull() & F.col("line").rlike(_RATING)
@@ -58,6 +53,21 @@ def parse_rating_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(files: DataFrame) -> DataFrame:
+    """Runs of ``lines``, each with the number of its first line and the id in its file's header."""
+    header = F.regexp_extract(_trimmed(F.col("lines")[0]), _HEADER, 1).try_cast("long")
+    return (
+        files.selectExpr("movie_id AS file_id", r"split(rating_file, '\n') AS lines")
+        .withColumn("header", header)
+        .selectExpr("*", f"explode(sequence(1, size(lines), {_STRETCH})) AS first_no")
+        .selectExpr("file_id", "header", "first_no", f"slice(lines, first_no, {_STRETCH}) AS lines")
+    )
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def rating_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of the per-movie rating files as one validated rating table."""
     return parse_rating_files(RATING_FILES.table(spark, data_dir)).drop("line")

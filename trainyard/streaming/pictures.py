@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import lookup_table
 from trainyard.functions.payloads import string_field
 from trainyard.models.centroids import CentroidClassifier
+from trainyard.plans.images.classifying import publish_class_means
 from trainyard.plans.images.features import labelled_features
 from trainyard.sources.datasets import PICTURES, REQUESTS
 from trainyard.storage import scratch_folder
@@ -60,6 +61,5 @@ def classify_pictures(
 def image_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the class means of all pictures, then the status and labels of each request."""
     output, pictures = scratch_folder(spark, "picture-labels"), PICTURES.path(data_dir)
-    model = CentroidClassifier.fit(labelled_features(PICTURES.read(spark, pictures)))
-    model.save(spark, f"{output}/model")
+    publish_class_means(spark, pictures, f"{output}/model")
     return classify_pictures(spark, REQUESTS.path(data_dir), pictures, f"{output}/model", output)
