@@ -85,14 +85,16 @@ def test_words_that_occur_together_get_similar_vectors(texts, trained):
     assert all(word[0] == words[other][0] for word, other in zip(words, nearest))
 
 
-def test_recommender_learns_tastes_that_biases_cannot_explain(spark):
+@pytest.mark.parametrize("per_index", [100, 20])
+def test_recommender_learns_tastes_that_biases_cannot_explain(spark, per_index):
     ratings = spark.range(1600).selectExpr(
         "id div 40 + 5000000000 AS user_id",
         "id % 40 AS movie_id",
         "if((id div 40 + id) % 2 = 0, 5D, 1D) AS rating",
         "pmod(xxhash64(id), 4) = 0 AS held_out",
     )
-    predicted = RatingModel.fit(ratings.where("NOT held_out")).predict(ratings.where("held_out"))
+    model = RatingModel.fit(ratings.where("NOT held_out"), max_ratings_per_index=per_index)
+    predicted = model.predict(ratings.where("held_out"))
     assert predicted.agg(rmse("prediction", "rating")).first()[0] < 0.6
 
 

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, lookup_table, materialize, task_count
 from trainyard.functions.arrays import dot
 from trainyard.functions.core import clip
-from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.operators.ordering import with_random_position
+from trainyard.functions.draws import DEFAULT_SEED, Draws
+from trainyard.operators.ordering import with_running_sums
 
 _SIDES = ("user", "movie")
 _SIDE_SCHEMA = "{0}_id long, {0}_index int, {0}_bias double, {0}_factors array<float>"
-_RATINGS_PER_BLOCK = 25_000
+_MIN_RATINGS_PER_BLOCK = 25_000
 
 
 @dataclass(frozen=True)
@@ -37,35 +39,42 @@ class RatingModel:
         iterations: int = 6,
         penalty: float = 0.2,
         bias_damping: float = 4.0,
+        max_ratings_per_index: int = 20_000,
         seed: int = DEFAULT_SEED,
     ) -> RatingModel:
-        """Fit damped biases on ``user_id``, ``movie_id`` and ``rating``, then ALS on the rest."""
+        """Fit damped biases on ``user_id``, ``movie_id`` and ``rating``, then ALS on the rest.
+
+        Repeated ratings of a pair count as their mean. ALS takes 32-bit indexes only, and gathers
+        all ratings of an index in one task. So a user or movie with very many ratings deals them
+        out to several indexes, whose factors are averaged afterwards.
+        """
         spark = ratings.sparkSession
-        ratings = materialize(ratings.select("user_id", "movie_id", "rating"))
-        count, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+        pairs = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+        pairs = materialize(pairs)
+        count, mean = pairs.agg(F.count("*"), F.avg("rating")).first()
         if not count:
             return cls(*(spark.createDataFrame([], _SIDE_SCHEMA.format(s)) for s in _SIDES))
 
-        def side(rows: DataFrame, name: str, residual: Column, offset: float) -> DataFrame:
-            """Biases, and dense indexes, because ALS takes no ids beyond 32 bits."""
-            bias = offset + F.sum(residual) / (F.count("*") + bias_damping)
-            biases = materialize(rows.groupBy(f"{name}_id").agg(bias.alias(f"{name}_bias")))
-            indexed = with_random_position(biases, f"{name}_id", seed)
-            columns = f"{name}_id", f"int(position) AS {name}_index", f"{name}_bias"
-            return lookup_table(indexed.selectExpr(*columns))
-
-        movies = side(ratings, "movie", F.col("rating") - mean, mean)
-        ratings = ratings.join(movies, "movie_id")
-        users = side(ratings, "user", F.expr("rating - movie_bias"), 0.0)
-        residuals = ratings.join(users, "user_id").selectExpr(
-            "user_index AS user", "movie_index AS item", "rating - movie_bias - user_bias AS rating"
+        def damped_mean(residual: Column) -> Column:
+            return F.sum(residual) / (F.count("*") + bias_damping)
+
+        movie_bias = mean + damped_mean(F.col("rating") - mean)
+        movies = _indexed(pairs, "movie", movie_bias, max_ratings_per_index)
+        pairs = pairs.join(movies, "movie_id")
+        user_bias = damped_mean(F.expr("rating - movie_bias"))
+        users = _indexed(pairs, "user", user_bias, max_ratings_per_index)
+        residuals = pairs.join(users, "user_id").select(
+            _dealt_index("user", seed).alias("user"),
+            _dealt_index("movie", seed).alias("item"),
+            F.expr("rating - movie_bias - user_bias AS rating"),
         )
+
         als = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed)
-        blocks = min(task_count(spark), count // _RATINGS_PER_BLOCK + 1)
+        blocks = min(task_count(spark), count // _MIN_RATINGS_PER_BLOCK + 1)
         fitted = als.setNumBlocks(blocks).fit(residuals)
         return cls(
-            users.join(fitted.userFactors.toDF("user_index", "user_factors"), "user_index"),
-            movies.join(fitted.itemFactors.toDF("movie_index", "movie_factors"), "movie_index"),
+            _with_factors(users, "user", fitted.userFactors),
+            _with_factors(movies, "movie", fitted.itemFactors),
         )
 
     @classmethod
@@ -91,3 +100,34 @@ class RatingModel:
             .join(self.movies, "movie_id", "left")
             .select(*pairs.columns, clip(estimate, *scale).alias("prediction"))
         )
+
+
+def _indexed(pairs: DataFrame, side: str, bias: Column, max_ratings: int) -> DataFrame:
+    """Per id: its bias, and its run of indexes, as the first ``index`` and the count ``parts``."""
+    parts = F.ceil(F.count("*") / max_ratings).alias("parts")
+    entities = materialize(pairs.groupBy(f"{side}_id").agg(bias.alias("bias"), parts))
+    numbered = with_running_sums(entities, {"used": F.col("parts")}, [f"{side}_id"]).selectExpr(
+        f"{side}_id",
+        f"int(used - parts) AS {side}_index",
+        f"bias AS {side}_bias",
+        f"int(parts) AS {side}_parts",
+    )
+    return lookup_table(numbered)
+
+
+def _dealt_index(side: str, seed: int) -> Column:
+    """One of the side's indexes, drawn per pair, which keeps all indexes in one factor space."""
+    draws = Draws(seed, f"{side} index", "user_id", "movie_id")
+    return F.col(f"{side}_index") + draws.below(F.col(f"{side}_parts"))
+
+
+def _with_factors(entities: DataFrame, side: str, factors: DataFrame) -> DataFrame:
+    """Replace ``parts`` by the mean factors of each entity's indexes."""
+    mean = Summarizer.mean(array_to_vector(F.col("features")))
+    indexes = F.expr(f"sequence({side}_index, {side}_index + {side}_parts - 1)")
+    return (
+        entities.withColumn("id", F.explode(indexes))
+        .join(factors, "id")
+        .groupBy(f"{side}_id", f"{side}_index", f"{side}_bias")
+        .agg(vector_to_array(mean, "float32").alias(f"{side}_factors"))
+    )
