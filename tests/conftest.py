@@ -65,7 +65,9 @@ def running_queries(
     """The queries of all selected tests. Small ones mostly wait, so several run at once."""
 
     def run(query: Callable, scale: str | None) -> pa.Table:
-        return query(spark, str(sample_folder(scale)) if scale else tables.folder).toArrow()
+        df = query(spark, str(sample_folder(scale)) if scale else tables.folder)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return df.toArrow().replace_schema_metadata({"plan": plan})
 
     marks = (item.get_closest_marker("query") for item in request.session.items)
     wanted = dict.fromkeys(mark.args for mark in marks if mark)
@@ -76,7 +78,7 @@ def running_queries(
 
 @pytest.fixture
 def result(request: pytest.FixtureRequest, running_queries: dict[tuple, Future]) -> pa.Table:
-    """The result of the query that the test is marked with."""
+    """The result of the query that the test is marked with, and its plan as metadata."""
     return running_queries[request.node.get_closest_marker("query").args].result()
 
 

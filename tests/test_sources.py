@@ -130,7 +130,7 @@ def test_csv_round_trip_and_no_overwriting(spark, tmp_path):
 
 
 def test_label_list_round_trip(spark, tmp_path):
-    names = ["tabby, tabby cat", "", "é"]
+    names = ["tabby, tabby cat", "", "é", "two\r\nlines", "100%0A"]
     sinks.write_label_list(spark, names, str(tmp_path / "labels"))
     assert tuples(files.read_label_list(spark, str(tmp_path / "labels"))) == list(enumerate(names))
 

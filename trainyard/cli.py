@@ -44,7 +44,8 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         else:
-            command.add_argument(flag, type=kind, default=parameter.default, help="%(default)s")
+            shown = "default: %(default)s"
+            command.add_argument(flag, type=kind, default=parameter.default, help=shown)
     command.add_argument("--save", help="write the result to this new folder, as Parquet")
 
 

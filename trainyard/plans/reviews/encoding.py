@@ -49,7 +49,7 @@ def review_char_onehot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = polar_reviews(REVIEWS.table(spark, data_dir)).select(
         "review_id", "label", char_window(join_texts(" ", "summary", "review_text")).alias("window")
     )
-    batched = assign_batches(windows, ["review_id"], BATCH_SIZE, drop_last=True)
+    batched = spread(assign_batches(windows, ["review_id"], BATCH_SIZE, drop_last=True))
     return batched.select("review_id", "batch_no", "label", char_one_hot("window").alias("hot"))
 
 

@@ -14,6 +14,9 @@ from trainyard.execution import local_frame
 from trainyard.functions.labels import folder_label, name_prefix_label
 from trainyard.storage import absolute_path
 
+# How a label list spells the characters that would break its one name per line.
+LABEL_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+
 
 def read_delimited(
     spark: SparkSession,
@@ -88,9 +91,10 @@ def read_wiki_dump(spark: SparkSession, path: str) -> DataFrame:
 def read_label_list(spark: SparkSession, path: str) -> DataFrame:
     """``class_id`` and ``name`` from one file of lines 'code name', whose order gives the ids."""
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\r?\n")))
-    return lines.where("col != ''").selectExpr(
-        "pos AS class_id", "substring(col, instr(col, ' ') + 1) AS name"
-    )
+    name = F.expr("substring(col, instr(col, ' ') + 1)")
+    for character, escape in reversed(LABEL_ESCAPES.items()):
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    return lines.where("col != ''").select(F.col("pos").alias("class_id"), name.alias("name"))
 
 
 def read_labelled_sentences(spark: SparkSession, path: str) -> DataFrame:

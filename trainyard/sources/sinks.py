@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.execution import local_frame
 from trainyard.functions.core import ColumnOrName
+from trainyard.sources.files import LABEL_ESCAPES
 from trainyard.storage import is_finished, publish
 
 
@@ -58,7 +59,8 @@ def write_lines(
 
 def write_label_list(spark: SparkSession, names: Sequence[str], path: str) -> None:
     """Write class names in the form that ``read_label_list`` reads."""
-    text = "\n".join(f"c{class_id} {name}" for class_id, name in enumerate(names))
+    escaped = (name.translate(str.maketrans(LABEL_ESCAPES)) for name in names)
+    text = "\n".join(f"c{class_id} {name}" for class_id, name in enumerate(escaped))
     write_lines(local_frame(spark, [(text,)], "text string"), "text", path)
 
 
