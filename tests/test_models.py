@@ -24,8 +24,9 @@ def blobs(spark):
     """Train and test examples of three classes around separate centres."""
     dice = np.random.default_rng(0)
     labels = dice.integers(3, size=600)
-    rows = list(zip((4 * np.eye(3)[labels] + dice.normal(size=(600, 3))).tolist(), labels.tolist()))
-    schema = "features array<double>, label int"
+    features = 4 * np.eye(3)[labels] + dice.normal(size=(600, 3))
+    rows = list(zip(range(600), features.tolist(), labels.tolist()))
+    schema = "id int, features array<double>, label int"
     return [local_frame(spark, part, schema).coalesce(2) for part in (rows[:450], rows[450:])]
 
 
@@ -39,18 +40,27 @@ def blobs(spark):
 )
 def test_classifiers_separate_the_classes(blobs, fit):
     train, test = blobs
-    predicted = with_class(test, fit(TrainingSet(train, width=3, classes=3)))
+    predicted = with_class(test, fit(TrainingSet(train, "id", width=3, classes=3)))
     assert predicted.selectExpr("avg(int(label = prediction))").first()[0] > 0.9
 
 
+def test_a_model_does_not_depend_on_how_its_examples_were_partitioned(blobs):
+    train, test = blobs
+    forests = (
+        TrainingSet(rows, "id", 3, 3).fit_forest(3, 2) for rows in (train, train.repartition(5))
+    )
+    first, second = (tuples(with_score(test, forest)) for forest in forests)
+    assert first == second
+
+
 def test_without_examples_the_model_is_a_constant(blobs):
-    model = TrainingSet(blobs[0].limit(0), width=3).fit_boosted(Boosting(trees=1), balance=True)
+    model = TrainingSet(blobs[0].limit(0), "id", 3).fit_boosted(Boosting(trees=1), balance=True)
     assert with_score(blobs[1], model).select("score").distinct().count() == 1
 
 
 def test_probe_layers_apply_to_raw_features(blobs):
-    layer = fit_probe(blobs[0], 3, ProbeTraining(epochs=2))[-1]
-    features, labels = zip(*blobs[1].collect())
+    layer = fit_probe(blobs[0], "id", 3, ProbeTraining(epochs=2))[-1]
+    _, features, labels = zip(*blobs[1].collect())
     assert ((features @ layer[:-1] + layer[-1]).argmax(axis=1) == labels).mean() > 0.95
 
 

@@ -81,6 +81,7 @@ def test_batches_are_processed_with_adaptive_execution(spark, inbox, output):
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, inbox, output, tmp_path):
     vectors = [[v14 * (key == "V14") for key in fraud.PAYLOAD_KEYS] for v14 in (0, -9)]
     examples = local_frame(spark, enumerate(vectors), "label int, features array<double>")
+    examples = examples.selectExpr("label AS payment_id", "*")
     model = fit_fraud_model(examples, Boosting(trees=2, min_leaf_rows=1))
     model.save(str(tmp_path / "model"))
     inbox.deliver(payment(0, 0), payment(1, -9))

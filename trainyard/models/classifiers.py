@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import concurrently, local_frame
 from trainyard.functions.core import clip
 from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.storage import shared_folder
+from trainyard.models.shards import training_shards
 
 logger = logging.getLogger(__name__)
 
@@ -71,13 +71,14 @@ class Boosting:
 
 
 class TrainingSet:
-    """Examples with ``width`` features and labels from 0 to ``classes - 1``, ready to fit on."""
+    """Examples with a unique ``key``, ``width`` features and labels below ``classes``."""
 
-    def __init__(self, examples: DataFrame, width: int, classes: int = 2):
+    def __init__(self, examples: DataFrame, key: str, width: int, classes: int = 2):
         self._spark, self._width, self._classes = examples.sparkSession, width, max(classes, 2)
-        # With a checkpoint folder, MLlib cuts the lineage of its iterations there.
-        shared_folder(self._spark)
-        if examples.isEmpty():
+        self.size = examples.count()
+        if self.size:
+            examples = training_shards(examples, key, self.size * width)
+        else:
             logger.warning("there are no training examples, so the model will be a constant")
             blank = [([0.0] * width, 0)]
             examples = local_frame(self._spark, blank, "features array<double>, label int")
@@ -113,9 +114,9 @@ class TrainingSet:
         booster.setFeaturesCol(VECTOR).setProbabilityCol(PROBABILITY)
         booster.setRawPredictionCol("").setPredictionCol("")
         if balance:
-            total, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-            class_size = F.when(F.col("label") == 1, positives).otherwise(total - positives)
-            examples = examples.withColumn("weight", total / 2 / class_size)
+            positives = examples.where("label = 1").count()
+            class_size = F.when(F.col("label") == 1, positives).otherwise(self.size - positives)
+            examples = examples.withColumn("weight", self.size / 2 / class_size)
             booster.setWeightCol("weight")
         return booster.fit(examples)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trainyard.batches import sum_over_partitions, to_matrix
 from trainyard.functions.draws import DEFAULT_SEED
+from trainyard.models.shards import training_shards
 from trainyard.operators.matrices import component_stats
 
 
@@ -38,11 +39,13 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def fit_probe(examples: DataFrame, classes: int, training: ProbeTraining) -> list[np.ndarray]:
+def fit_probe(
+    examples: DataFrame, key: str, classes: int, training: ProbeTraining
+) -> list[np.ndarray]:
     """The layer after each epoch: a column per class, a row per feature, and the biases last."""
     stats = component_stats(examples, "features")
     mean, scale = stats.mean, np.where(stats.deviation > 1e-12, stats.deviation, 1.0)
-    examples = examples.select("features", "label")
+    examples = training_shards(examples, key, stats.count * len(mean))
     weights, layers = np.zeros((len(mean) + 1, classes)), []
     for epoch in range(training.epochs):
         weights = _epoch(examples, weights, mean, scale, epoch, training)

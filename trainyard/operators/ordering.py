@@ -135,10 +135,12 @@ def cap_per_class(
     return numbered.where(F.col("_position") < limit).drop("_position")
 
 
-def shuffle_rows(df: DataFrame, key: str, seed: int) -> DataFrame:
-    """Deal the rows to partitions at random, in random order, ready to be written."""
+def shuffle_rows(df: DataFrame, key: str, seed: int, partitions: int | None = None) -> DataFrame:
+    """Deal the rows to partitions at random, in random order. By default Spark picks how many."""
     draws = Draws(seed, "shuffle", key)
-    return df.repartition(draws.fork("partition").bits()).sortWithinPartitions(draws.bits(), key)
+    lot = draws.fork("partition").bits()
+    dealt = df.repartition(lot) if partitions is None else df.repartition(partitions, lot)
+    return dealt.sortWithinPartitions(draws.bits(), key)
 
 
 def _as_position(counted: DataFrame, position: str, size: str | None) -> DataFrame:

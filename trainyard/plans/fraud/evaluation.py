@@ -42,5 +42,6 @@ def fraud_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     count, *ranges = examples.selectExpr("count(*)", *extremes).first()
     if not count:
         return spark.createDataFrame([], "i int, j int, v4 double, v14 double, prediction int")
-    grid = decision_grid(spark, TrainingSet(examples, width=2).fit_tree(depth=3), ranges)
+    tree = TrainingSet(examples, "payment_id", width=2).fit_tree(depth=3)
+    grid = decision_grid(spark, tree, ranges)
     return grid.selectExpr("i", "j", "features[0] AS v4", "features[1] AS v14", "prediction")

@@ -29,7 +29,8 @@ def fit_fraud_model(
     examples: DataFrame, boosting: Boosting = FRAUD_BOOSTING
 ) -> GBTClassificationModel:
     """Boosted trees for which the frauds weigh as much as all other payments."""
-    return TrainingSet(examples, len(PAYMENT_FEATURES)).fit_boosted(boosting, balance=True)
+    training_set = TrainingSet(examples, "payment_id", len(PAYMENT_FEATURES))
+    return training_set.fit_boosted(boosting, balance=True)
 
 
 def scorecard(v14: Column) -> Column:

@@ -80,14 +80,15 @@ def compare_classifiers(
     """Fit all ``CONTENDERS`` on one split of any two-class table and rank them by accuracy."""
     examples = materialize(holdout(examples, key, test_share))
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
-    training_set = TrainingSet(train, width)
+    training_set = TrainingSet(train, key, width)
     fits = (partial(fit, training_set) for fit in CONTENDERS.values())
-    n_train, *models = concurrently(examples.sparkSession, train.count, *fits)
+    models = concurrently(examples.sparkSession, *fits)
     scores = union_named(
         {name: with_score(test, model) for name, model in zip(CONTENDERS, models)}, "model"
     )
+    n_train = f"{training_set.size}L AS n_train"
     report = binary_report(scores, "label", "score", ["model"]).selectExpr(
-        "model", f"{n_train}L AS n_train", "n AS n_test", "tp", "fp", "fn", "tn", "accuracy", "auc"
+        "model", n_train, "n AS n_test", "tp", "fp", "fn", "tn", "accuracy", "auc"
     )
     return leaderboard(report, "accuracy")
 

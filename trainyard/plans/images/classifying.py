@@ -42,7 +42,8 @@ def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -
     features = materialize(holdout(features, "file_path", test_share=Fraction(1, 7)))
     train = features.where("split = 'train'")
     classes = sorted_classes(train, "label")
-    training_set = TrainingSet(with_numeric_label(train, classes), GRID_FEATURES, len(classes))
+    examples = with_numeric_label(train, classes)
+    training_set = TrainingSet(examples, "file_path", GRID_FEATURES, len(classes))
     models = concurrently(spark, *(partial(fit, training_set) for fit in CLASSIFIERS.values()))
 
     name = F.get(constant(classes, "array<string>"), "prediction").alias("prediction")

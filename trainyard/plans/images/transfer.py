@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, local_frame, materialize
-from trainyard.functions.draws import DEFAULT_SEED
 from trainyard.functions.pictures import LUMINANCE
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 from trainyard.models.classifiers import TrainingSet, with_class
 from trainyard.models.probe import ProbeTraining, fit_probe, probe_outcomes
 from trainyard.operators.encoding import sorted_classes
 from trainyard.operators.metrics import accuracy_report, best_per_strategy, mark_best_epoch
-from trainyard.operators.ordering import shuffle_rows
 from trainyard.operators.selection import union_named
 from trainyard.plans.images.features import GRID_FEATURES, split_by_name, with_numeric_label
 from trainyard.sources.datasets import PICTURES
@@ -46,9 +44,7 @@ def _datasets(pictures: DataFrame) -> tuple[list[str], dict[str, DataFrame]]:
     """The class names, and the split examples with their features in colour and in gray."""
     features = split_by_name(pictures)
     classes = sorted_classes(features, "label")
-    # Folders are listed class by class, but every worker has to see all classes.
-    mixed = shuffle_rows(with_numeric_label(features, classes), "file_path", DEFAULT_SEED)
-    colour = materialize(mixed)
+    colour = materialize(with_numeric_label(features, classes))
     in_gray = F.expr(f"transform(sequence(0, size(features) - 1, 3), at -> {_CELL_LUMINANCE})")
     return classes, {"colour": colour, "gray": colour.withColumn("features", in_gray)}
 
@@ -61,7 +57,7 @@ def _train_layers(
     output: str,
 ) -> DataFrame:
     fits = (
-        partial(fit_probe, examples.where("split = 'train'"), len(classes), training)
+        partial(fit_probe, examples.where("split = 'train'"), "file_path", len(classes), training)
         for examples in datasets.values()
     )
     layers = dict(zip(datasets, concurrently(spark, *fits)))
@@ -120,7 +116,7 @@ def image_transfer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_hidden_layer(name: str) -> DataFrame:
         train, validation = (datasets[name].where(F.col("split") == s) for s in ("train", "val"))
-        network = TrainingSet(train, _WIDTHS[name], len(classes)).fit_network()
+        network = TrainingSet(train, "file_path", _WIDTHS[name], len(classes)).fit_network()
         return accuracy_report(with_class(validation, network), "label", "prediction")
 
     history, *reports = concurrently(
