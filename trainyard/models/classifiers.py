@@ -113,7 +113,7 @@ class TrainingSet:
         booster = GBTClassifier(**boosting.parameters())
         booster.setFeaturesCol(VECTOR).setProbabilityCol(PROBABILITY)
         booster.setRawPredictionCol("").setPredictionCol("")
-        if balance:
+        if balance and self.size:
             positives = examples.where("label = 1").count()
             class_size = F.when(F.col("label") == 1, positives).otherwise(self.size - positives)
             examples = examples.withColumn("weight", self.size / 2 / class_size)
