@@ -201,6 +201,7 @@ def _images(_: list[dict]) -> Iterator[dict]:
         yield gray | {"file_path": f"Zed/bad{number}.png", "pixels": [0] * 19 + last}
     yield gray | {"file_path": "Zed/huge.png", "height": 2**31 - 1, "width": 2**31 - 1}
     yield {"file_path": "Zed/unreadable.png"}
+    yield {"file_path": "é" * 200 + "/long.png"}
 
 
 def _embeddings(samples: list[dict]) -> Iterator[dict]:

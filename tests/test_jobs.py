@@ -7,9 +7,16 @@ import pytest
 from tests.support import tuples, written_lines
 from trainyard import cli
 from trainyard.execution import local_frame
+from trainyard.functions.pictures import model_tensor
+from trainyard.models.inference import batch_infer
+from trainyard.plans.corpus.masked_language import evaluate_language_model
+from trainyard.plans.corpus.questions import build_contexts, index_documents
 from trainyard.plans.encyclopedia.words import clean_wiki_dump, train_word_vectors
+from trainyard.plans.images.features import sample_features
 from trainyard.plans.ratings.parsing import parse_rating_files
 from trainyard.plans.ratings.splitting import restore_rating_ids
+from trainyard.plans.reviews.sentiment import score_page_titles
+from trainyard.sources.datasets import PICTURES
 
 
 @pytest.fixture
@@ -153,3 +160,41 @@ def test_picture_files_are_laid_out_unchanged(spark, run, tmp_path):
     assert [(row["split"], row["n"]) for row in report(output, "files")] == [
         ("train", 4), ("val", 1)
     ]
+
+
+def test_an_index_serves_later_questions_with_any_embedding_model(spark, tmp_path):
+    def embed(text):
+        return batch_infer(lambda: lambda texts: [[t.count(c) for c in "ab"] for t in texts], text)
+
+    (tmp_path / "documents").mkdir()
+    (tmp_path / "documents/only.txt").write_text("aaa\n\nbbb\n\naab")
+    (tmp_path / "questions.txt").write_text("a\nb\n")
+    documents, questions, index = (str(tmp_path / n) for n in ("documents", "questions.txt", "i"))
+    index_documents(spark, documents, index, chunk_size=6, embed=embed)
+    contexts = build_contexts(spark, questions, index, passages=2, embed=embed)
+    assert tuples(contexts["item_id", "context"]) == [(1, "aaa\n\naab"), (2, "bbb\n\naab")]
+
+
+def test_a_pretrained_model_can_supply_the_picture_features(spark):
+    def brightness():
+        tensor = model_tensor(resize=4, crop=2, normalize=False)
+        return batch_infer(lambda: lambda tensors: tensors.mean(axis=1), tensor)
+
+    rows = [(f"cats/{n}.png", 4, 4, 1, [n] * 16) for n in (1, 2)]
+    found = sample_features(local_frame(spark, rows, PICTURES.schema), 1, brightness)
+    assert tuples(found["class_rank", "in_sample", "features"]) == [(1, True, [1]), (2, False, [2])]
+
+
+def test_a_pretrained_language_model_is_evaluated_from_its_folder(spark, run, tmp_path):
+    model = run("pretrain-language-model", "--epochs", 1, documents="one two three " * 200)
+    loss = evaluate_language_model(spark, str(tmp_path / "documents"), str(model)).first()
+    assert loss.n_masked == 90 and 0 < loss.loss < 5
+
+
+def test_page_titles_are_scored_by_a_saved_word_model(spark, run, tmp_path):
+    output = run("train-word-sentiment", reviews="5,good,\n1,bad,\n" * 10)
+    pages = [{"page_id": n, "html": f"<title>{t}</title>"} for n, t in enumerate(["Bad", "GOOD"])]
+    (tmp_path / "pages").write_text("\n".join(map(json.dumps, pages)))
+    scored = score_page_titles(spark, str(tmp_path / "pages"), str(output / "model"))
+    assert tuples(scored["page_id", "sentiment"]) == [(0, "Negative"), (1, "Positive")]
+    assert set(written_lines(output / "sets")) == {"__label__0 , bad ,  ", "__label__1 , good ,  "}

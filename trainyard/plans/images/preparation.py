@@ -18,6 +18,9 @@ from trainyard.sources.files import scan_labelled_files
 from trainyard.sources.sinks import quarantine, write_report, write_table
 from trainyard.storage import scratch_folder
 
+# So many characters fit into a folder name of 255 bytes, whatever they are.
+_MAX_FOLDER_NAME = 60
+
 
 def split_picture_folder(
     spark: SparkSession,
@@ -39,9 +42,8 @@ def split_picture_folder(
     assigned = ordered_class_split(files, "label", ["file_path"], shares)
     assigned = with_class_id(assigned, "label", sorted_classes(files, "label"))
     # A folder name cannot spell every label, so the label also stays a column of its own.
-    stored = write_table(
-        assigned.withColumn("class", F.col("label")), f"{output}/pictures", ["split", "class"]
-    )
+    foldered = assigned.withColumn("class", F.substring("label", 1, _MAX_FOLDER_NAME))
+    stored = write_table(foldered, f"{output}/pictures", ["split", "class"])
     write_report(class_distribution(stored, "label", ["split"]), output, "files")
     new_path = F.concat_ws("/", "split", "file_path").alias("new_path")
     return stored.select("file_path", "label", "class_id", "split", new_path)
