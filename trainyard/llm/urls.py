@@ -60,14 +60,15 @@ class UrlFilter:
         """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row.
 
         The longest rule that fits decides, and 'block' among equally long ones. Without one, a score
-        above ``threshold`` blocks. A null or malformed ``url`` is judged as an empty host and path.
+        above ``threshold`` blocks. A null or malformed ``url`` has no host to judge, and is allowed.
         """
         parts = spread(pages.select("page_id", "url")).select("page_id", *url_parts())
         vectors = with_term_vector(parts, _grams(), self.classifier.buckets)
         score = F.col("probabilities")[1]
+        is_blocked = (score > threshold) & (F.col("host") != "")
         learned = F.struct(
             F.lit(None).cast("string").alias("rule"),
-            F.when(score > threshold, "block").otherwise("allow").alias("verdict"),
+            F.when(is_blocked, "block").otherwise("allow").alias("verdict"),
         )
         ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule[0] != "block"))
         return (
