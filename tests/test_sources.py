@@ -72,6 +72,16 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert tuples(numbered.where("value LIKE '%7'")) == [(n, str(n)) for n in range(7, 500, 10)]
 
 
+def test_line_numbers_survive_a_change_of_split_size(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("\n".join(map(str, range(1, 500))))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    numbered = files.with_line_numbers(session.read.text(str(tmp_path)), "line")
+    for size in ("170", "5000"):
+        session.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert tuples(numbered.select("*")) == [(n, str(n)) for n in range(1, 500)]
+
+
 def test_review_dump(spark, tmp_path):
     reviews = [{"overall": 5, "reviewText": "a", "other": 1}, {"summary": "s", "review_text": "b"}]
     (tmp_path / "reviews.json").write_text("\n".join(map(json.dumps, reviews)))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import local_frame
+from trainyard.execution import lookup_table, materialize
 from trainyard.functions.labels import folder_label, name_prefix_label
+from trainyard.operators.ordering import with_running_sums
 from trainyard.storage import absolute_path
 
 # How a label list spells the characters that would break its one name per line.
@@ -44,28 +44,24 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
     """Number the records of a file scan from 1, in the order of file names and then of the file.
 
-    The records are not shuffled. One count per input split is collected, which is no more than
-    Spark holds to plan the scan, and comes back as an offset.
+    Spark cuts files anew for every scan, by the parallelism of the moment. So the scan is stored
+    once, and both the rows and the count of each split come from that copy.
     """
     split = ["_file", "_start"]
-    tagged = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_serial"),
+    tagged = materialize(
+        scan.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
     )
-    splits = sorted(tagged.groupBy(split).agg(F.min("_serial"), F.count("*")).collect())
-    first_numbers = accumulate((count for *_, count in splits), initial=1)
-    shifts = local_frame(
-        scan.sparkSession,
-        (
-            (file, start, number - serial)
-            for (file, start, serial, _), number in zip(splits, first_numbers)
-        ),
-        "_file string, _start long, _shift long",
+    splits = tagged.groupBy(split).agg(F.min("_serial").alias("_first"), F.count("*").alias("_n"))
+    shifts = with_running_sums(lookup_table(splits), {"_end": F.col("_n")}, split).selectExpr(
+        *split, "_end - _n + 1 - _first AS _shift"
     )
     number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return tagged.join(F.broadcast(shifts), split).select(number, *scan.columns)
+    return tagged.join(lookup_table(shifts), split).select(number, *scan.columns)
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
