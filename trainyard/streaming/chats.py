@@ -10,6 +10,11 @@ from trainyard.sources.datasets import CONVERSATIONS
 from trainyard.storage import scratch_folder
 from trainyard.streaming.runner import read_output, read_stream, run_stream
 
+_SESSION_SCHEMA = (
+    "conv_id long, closed boolean, exit_turn long, n_messages int,"
+    " history array<struct<role: string, text: string>>"
+)
+
 
 def track_sessions(
     spark: SparkSession, turns: str, output: str, poll_seconds: int = 0
@@ -41,8 +46,13 @@ def track_sessions(
         "update",
         poll_seconds,
     )
-    versions = read_output(spark, output, "sessions", sessions.schema.toDDL())
-    newest = F.max_by(F.struct(*sessions.columns), "batch").alias("newest")
+    return current_sessions(spark, output)
+
+
+def current_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """One row per session, as of the last finished batch. Works while the stream is running."""
+    versions = read_output(spark, output, "sessions", _SESSION_SCHEMA)
+    newest = F.max_by(F.struct(*versions.drop("batch").columns), "batch").alias("newest")
     return versions.groupBy("conv_id").agg(newest).select("newest.*")
 
 

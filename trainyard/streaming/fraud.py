@@ -72,13 +72,18 @@ def raise_alerts(
     ticket = Draws(DEFAULT_SEED, "alert place", "request_id").bits()
 
     def outputs(batch: DataFrame) -> dict[str, DataFrameWriter]:
-        frauds = score(batch.where("features IS NOT NULL")).where(F.col("score") >= threshold)
+        frauds = batch.where("features IS NOT NULL")
         alerts = pool.attach(frauds.select("request_id", "score"), ticket)
         return {"alerts": alerts.write.format("parquet"), "quarantine": _malformed(batch)}
 
     payments = _payments(spark, requests, ALERT_ROUTE)
-    payments = first_deliveries(payments, remember_days)
-    run_stream(payments, output, outputs, poll_seconds=poll_seconds)
+    # Copies score alike, so only the requests that lead to an output need to be remembered.
+    notable = (
+        score(payments.where("features IS NOT NULL"))
+        .where(F.col("score") >= threshold)
+        .unionByName(payments.where("features IS NULL"), allowMissingColumns=True)
+    )
+    run_stream(first_deliveries(notable, remember_days), output, outputs, poll_seconds=poll_seconds)
     return read_output(spark, output, "alerts", _ALERT_SCHEMA).drop("batch")
 
 
