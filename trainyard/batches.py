@@ -44,6 +44,18 @@ def packed(vector: Column) -> Column:
     return pack(vector)
 
 
+def packed_norm(vector: Column) -> Column:
+    """The Euclidean length of a ``packed`` vector, and 0 for null."""
+
+    @F.arrow_udf("double")
+    def norm(vectors: pa.Array) -> pa.Array:
+        lengths, present = np.zeros(len(vectors)), np.asarray(vectors.is_valid())
+        lengths[present] = np.linalg.norm(to_matrix(vectors.drop_null()), axis=1)
+        return pa.array(lengths)
+
+    return norm(vector)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -13,6 +13,7 @@ from trainyard import plans, streaming
 from trainyard.plans.corpus.masked_language import evaluate_language_model, pretrain_language_model
 from trainyard.plans.corpus.questions import build_contexts, index_documents
 from trainyard.plans.encyclopedia.augmenting import augment_sentence_file
+from trainyard.plans.encyclopedia.tagging import tag_texts
 from trainyard.plans.encyclopedia.topics import export_topic_lines, train_topic_classifier
 from trainyard.plans.encyclopedia.words import clean_wiki_dump, train_word_vectors
 from trainyard.plans.flights.delay_models import train_delay_models
@@ -35,7 +36,11 @@ from trainyard.plans.images.preparation import (
 )
 from trainyard.plans.images.transfer import train_final_layer
 from trainyard.plans.ratings.exploring import title_ratings
-from trainyard.plans.ratings.recommending import measure_predictions, train_recommender
+from trainyard.plans.ratings.recommending import (
+    list_top_movies,
+    measure_predictions,
+    train_recommender,
+)
 from trainyard.plans.ratings.splitting import (
     index_rating_ids,
     split_ratings_by_date,
@@ -50,8 +55,9 @@ from trainyard.plans.reviews.sentiment import (
 )
 from trainyard.plans.timeseries.sensors import augment_recordings
 from trainyard.plans.timeseries.stocks import forecast_stocks
-from trainyard.streaming.chats import track_sessions
+from trainyard.streaming.chats import current_sessions, track_sessions
 from trainyard.streaming.fraud import count_alerts, raise_alerts, score_payments
+from trainyard.streaming.passages import keep_index_current
 from trainyard.streaming.pictures import classify_pictures
 from trainyard.streaming.recommendations import recommend
 
@@ -69,6 +75,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     title_ratings,
     train_recommender,
     measure_predictions,
+    list_top_movies,
     recommend,
     build_review_dataset,
     export_review_characters,
@@ -77,14 +84,17 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     score_page_titles,
     export_topic_lines,
     train_topic_classifier,
+    tag_texts,
     augment_sentence_file,
     clean_wiki_dump,
     train_word_vectors,
     pretrain_language_model,
     evaluate_language_model,
     index_documents,
+    keep_index_current,
     build_contexts,
     track_sessions,
+    current_sessions,
     forecast_stocks,
     augment_recordings,
     locate_matches,

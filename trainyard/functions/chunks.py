@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from trainyard.functions.text import WHITE_SPACE
 SEPARATORS = ("\n\n", "\n", " ")
 
 
-def _chunks(text: str, size: int, separators: Sequence[str]) -> Iterator[str]:
+def _chunks(text: str, size: int, overlap: int, separators: Sequence[str]) -> Iterator[str]:
     """Cut before the best separator that occurs, and pack the pieces greedily."""
     present = [separator for separator in separators if separator in text]
     if len(text) < size or not present:
@@ -27,22 +28,25 @@ def _chunks(text: str, size: int, separators: Sequence[str]) -> Iterator[str]:
     for piece_start, piece_end in zip([0, *cuts], [*cuts, len(text)]):
         if piece_end - piece_start >= size:
             yield text[chunk_start:piece_start]
-            yield from _chunks(text[piece_start:piece_end], size, present[1:])
+            yield from _chunks(text[piece_start:piece_end], size, overlap, present[1:])
             chunk_start = piece_end
         elif piece_end - chunk_start > size:
             yield text[chunk_start:piece_start]
-            chunk_start = piece_start
+            earliest = max(piece_start - overlap, piece_end - size)
+            chunk_start = cuts[bisect_left(cuts, earliest)]
     yield text[chunk_start:]
 
 
-def text_chunks(text: ColumnOrName, size: int = 500) -> Column:
+def text_chunks(text: ColumnOrName, size: int = 500, overlap: int = 0) -> Column:
     """The whole text as an array of trimmed, non-empty passages of at most ``size`` code points.
 
+    A passage starts with as many last pieces of the one before as fit into ``overlap`` code points.
     Where one passage ends depends on where the last one did, so this is a loop in Python.
     """
 
     def passages(text: str | None) -> list[str]:
-        trimmed = (chunk.strip(WHITE_SPACE) for chunk in _chunks(text or "", size, SEPARATORS))
+        chunks = _chunks(text or "", size, overlap, SEPARATORS)
+        trimmed = (chunk.strip(WHITE_SPACE) for chunk in chunks)
         return [chunk for chunk in trimmed if chunk]
 
     @F.arrow_udf("array<string>")

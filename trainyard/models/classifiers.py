@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import MaxAbsScaler, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -144,8 +144,10 @@ class TrainingSet:
             seed=DEFAULT_SEED,
             **(CLASSIFIER_COLUMNS | {"featuresCol": "_standardised"}),
         )
-        scaler = StandardScaler(withMean=True, inputCol=VECTOR, outputCol="_standardised")
-        return Pipeline(stages=[scaler, network]).fit(self._classified())
+        # The variance of huge finite values would overflow, so they are brought within ±1 first.
+        bounder = MaxAbsScaler(inputCol=VECTOR, outputCol="_bounded")
+        scaler = StandardScaler(withMean=True, inputCol="_bounded", outputCol="_standardised")
+        return Pipeline(stages=[bounder, scaler, network]).fit(self._classified())
 
 
 class _OneAgainstRest(Transformer):

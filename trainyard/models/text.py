@@ -31,10 +31,19 @@ def word_terms(*fields: str) -> Column:
     return bind(words, lambda once: F.concat(once, word_pairs(once)))
 
 
-def character_terms(*fields: str) -> Column:
-    """The overlapping character grams within the input window of character-level models."""
-    window = F.lower(F.substring(join_texts(" ", *fields), 1, WINDOW_LENGTH))
-    return character_grams(window, _GRAM_LENGTH, _GRAM_LENGTH)
+def character_terms(*fields: str, window: int | None = WINDOW_LENGTH) -> Column:
+    """The overlapping character grams within a model's input ``window``, or in the whole text.
+
+    A text that is shorter than a gram is its own term.
+    """
+    text = join_texts(" ", *fields)
+    text = F.lower(text if window is None else F.substring(text, 1, window))
+    return bind(
+        text,
+        lambda once: F.when(F.length(once).between(1, _GRAM_LENGTH - 1), F.array(once)).otherwise(
+            character_grams(once, _GRAM_LENGTH, _GRAM_LENGTH)
+        ),
+    )
 
 
 def with_term_vector(df: DataFrame, terms: Column, buckets: int = 1 << 18) -> DataFrame:

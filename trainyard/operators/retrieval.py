@@ -18,10 +18,10 @@ from trainyard.operators.neighbours import nearest_neighbours
 Embedder = Callable[[Column], Column]
 
 
-def chunk_documents(documents: DataFrame, size: int = 500) -> DataFrame:
+def chunk_documents(documents: DataFrame, size: int = 500, overlap: int = 0) -> DataFrame:
     """``doc_id``, ``chunk_no`` from 0 and ``chunk`` for all passages of each ``text``."""
     return documents.select(
-        "doc_id", F.posexplode(text_chunks("text", size)).alias("chunk_no", "chunk")
+        "doc_id", F.posexplode(text_chunks("text", size, overlap)).alias("chunk_no", "chunk")
     )
 
 

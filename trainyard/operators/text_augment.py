@@ -63,13 +63,21 @@ class SentenceAugmenter:
         varied = self._edit(sentences, F.array(F.lit(method)), [method])
         return varied.drop("variant_no", "method")
 
-    def variants(self, sentences: DataFrame, count: int = 9) -> DataFrame:
+    def variants(self, sentences: DataFrame, count: float = 9) -> DataFrame:
         """``count`` rows per sentence, with ``variant_no`` from 1, ``method`` and ``variant``.
 
         They are a random choice among equally many candidates of each method. The choice is
-        made first, so no candidate is built only to be thrown away.
+        made first, so no candidate is built only to be thrown away. A ``count`` below 1 is an
+        expected number: each method's one candidate is kept with a quarter of that chance.
         """
         draws = Draws(self.seed, "methods", self.key)
+        if count < 1:
+            kept = F.filter(
+                constant(list(METHODS), "array<string>"),
+                lambda method: draws.uniform(method) < count / len(METHODS),
+            )
+            return self._edit(sentences, kept, METHODS)
+        count = int(count)
         candidates = F.transform(
             constant(list(METHODS) * (count // len(METHODS) + 1), "array<string>"),
             lambda method, number: F.struct(draws.bits(number), method.alias("method")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, spread
@@ -57,6 +57,20 @@ def export_topic_lines(
     return lines
 
 
+def topic_terms(*fields: str, by_characters: bool = False) -> Column:
+    """What a topic model sees of whole texts, in training and in use: words, or character grams."""
+    if by_characters:
+        return character_terms(*fields, window=None)
+    return tokens(normalize_text(join_texts(" ", *fields)))
+
+
+def fit_topic_model(examples: DataFrame, terms: Column) -> TextClassifier:
+    """A classifier of ``topic``, from 1 to 14, by the given ``terms``."""
+    vectors = with_term_vector(examples, terms, _TERM_BUCKETS)
+    labelled = vectors.withColumn("label", zero_based("topic"))
+    return TextClassifier.fit_naive_bayes(labelled, len(TOPIC_NAMES))
+
+
 def train_topic_classifier(
     spark: SparkSession,
     abstracts: str,
@@ -70,8 +84,7 @@ def train_topic_classifier(
     It sees the words of title and description, or with ``by_characters`` their character grams.
     """
     pages = ABSTRACTS.read(spark, abstracts).where(F.col("topic").between(1, len(TOPIC_NAMES)))
-    words = tokens(normalize_text(join_texts(" ", "title", "description")))
-    terms = character_terms("title", "description") if by_characters else words
+    terms = topic_terms("title", "description", by_characters=by_characters)
     split = spread(holdout(pages, "page_id", test_share))
     pages = materialize(with_term_vector(split, terms, _TERM_BUCKETS).drop("title", "description"))
     train = pages.where("split = 'train'").withColumn("label", zero_based("topic"))

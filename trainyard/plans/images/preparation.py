@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, spread
@@ -18,8 +18,14 @@ from trainyard.sources.files import scan_labelled_files
 from trainyard.sources.sinks import quarantine, write_report, write_table
 from trainyard.storage import scratch_folder
 
-# So many characters fit into a folder name of 255 bytes, whatever they are.
-_MAX_FOLDER_NAME = 60
+# So many characters fit into a folder name of 255 bytes beside a class id, whatever they are.
+_MAX_FOLDER_NAME = 58
+
+
+def class_folder() -> Column:
+    """The ``label``, or if that is too long for a folder its start, made unique by ``class_id``."""
+    shortened = F.concat_ws("~", F.substring("label", 1, _MAX_FOLDER_NAME), "class_id")
+    return F.when(F.length("label") <= _MAX_FOLDER_NAME, F.col("label")).otherwise(shortened)
 
 
 def split_picture_folder(
@@ -42,7 +48,7 @@ def split_picture_folder(
     assigned = ordered_class_split(files, "label", ["file_path"], shares)
     assigned = with_class_id(assigned, "label", sorted_classes(files, "label"))
     # A folder name cannot spell every label, so the label also stays a column of its own.
-    foldered = assigned.withColumn("class", F.substring("label", 1, _MAX_FOLDER_NAME))
+    foldered = assigned.withColumn("class", class_folder())
     stored = write_table(foldered, f"{output}/pictures", ["split", "class"])
     write_report(class_distribution(stored, "label", ["split"]), output, "files")
     new_path = F.concat_ws("/", "split", "file_path").alias("new_path")

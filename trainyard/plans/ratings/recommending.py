@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
+from trainyard.execution import lookup_table, materialize
 from trainyard.models.recommender import RatingModel
+from trainyard.models.shortlists import best_unseen_movies
 from trainyard.operators.metrics import rating_errors
 from trainyard.plans.ratings.splitting import TRIPLE, hold_out_latest_ratings
-from trainyard.sources.datasets import RATINGS
+from trainyard.sources.datasets import MOVIE_TITLES, RATINGS
 from trainyard.sources.files import read_delimited, read_rating_triples
 from trainyard.sources.sinks import write_delimited, write_report
 from trainyard.storage import scratch_folder
@@ -45,11 +46,32 @@ def train_recommender(spark: SparkSession, train: str, holdout: str, output: str
     return read_predictions(spark, f"{output}/predictions")
 
 
+def list_top_movies(spark: SparkSession, model: str, seen: str, length: int = 10) -> DataFrame:
+    """Each user's ``length`` best movies by a saved model, among those not in the triples ``seen``."""
+    ratings = read_rating_triples(spark, seen)
+    return best_unseen_movies(RatingModel.load(spark, model), ratings, length)
+
+
 def recommender_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of each user's later ratings, by a model of everyone's earlier ones.
+    """Predictions of each user's later ratings, by a model of everyone's earlier ones."""
+    output = _write_splits(spark, data_dir)
+    return train_recommender(spark, f"{output}/train", f"{output}/holdout", output)
 
-    Where a user has rated a movie more than once, only the latest rating counts.
-    """
+
+def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unseen movies with titles, by a model of everyone's earlier ratings."""
+    output = _write_splits(spark, data_dir)
+    RatingModel.fit(read_rating_triples(spark, f"{output}/train")).save(f"{output}/model")
+    titles = lookup_table(MOVIE_TITLES.table(spark, data_dir).select("movie_id", "title"))
+    return (
+        list_top_movies(spark, f"{output}/model", f"{output}/train")
+        .join(titles, "movie_id", "left")
+        .select("user_id", "place", "movie_id", "title", "prediction")
+    )
+
+
+def _write_splits(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with ``train`` and ``holdout``. Of repeated ratings only the latest counts."""
     output = scratch_folder(spark, "recommender")
     latest = (
         explicit_ratings(RATINGS.table(spark, data_dir))
@@ -61,4 +83,4 @@ def recommender_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = materialize(hold_out_latest_ratings(materialize(latest)))
     for name, condition in (("train", "NOT held_out"), ("holdout", "held_out")):
         write_delimited(marked.where(condition).select(*TRIPLE), f"{output}/{name}", "\t")
-    return train_recommender(spark, f"{output}/train", f"{output}/holdout", output)
+    return output

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from trainyard.execution import lookup_table
 from trainyard.functions.payloads import string_field
 from trainyard.models.centroids import CentroidClassifier
+from trainyard.models.softmax import SoftmaxLayer
+from trainyard.plans.images.backbone import Backbone
 from trainyard.plans.images.classifying import publish_class_means
 from trainyard.plans.images.features import labelled_features
 from trainyard.sources.datasets import PICTURES, REQUESTS
@@ -27,18 +29,23 @@ def classify_pictures(
     top: int = 5,
     poll_seconds: int = 0,
     remember_days: float | None = None,
+    *,
+    backbone: Backbone | None = None,
 ) -> DataFrame:
     """Answer each request with the best class names of the picture at its URL.
 
     The collection is served under ``base_url``. Its pictures are classified once, up front, so a
-    micro-batch joins to a narrow table rather than decoding pixels.
+    micro-batch joins to a narrow table rather than decoding pixels. ``model`` holds class means,
+    or with a ``backbone`` the final layer that was trained on its outputs.
     """
-    catalogue = lookup_table(
-        labelled_features(PICTURES.read(spark, pictures)).select(
-            F.concat(F.lit(base_url), "file_path").alias("url"),
-            CentroidClassifier.load(spark, model).best_labels(top).alias("labels"),
-        )
-    )
+    collection = PICTURES.read(spark, pictures)
+    if backbone is None:
+        labels = CentroidClassifier.load(spark, model).best_labels(top)
+        classified = labelled_features(collection).withColumn("top_labels", labels)
+    else:
+        classified = SoftmaxLayer.load(spark, model).classify(backbone.features(collection), top)
+    url = F.concat(F.lit(base_url), "file_path").alias("url")
+    catalogue = lookup_table(classified.select(url, F.col("top_labels").alias("labels")))
     status = """CASE
         WHEN url IS NULL THEN 'bad_request' WHEN labels IS NULL THEN 'not_found' ELSE 'ok'
     END AS status"""
