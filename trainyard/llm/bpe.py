@@ -7,7 +7,6 @@ import codecs
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +47,8 @@ class Transducer:
         self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
         self._transitions: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(256)]
         self._size = 0
-        self._merged = lru_cache(_MAX_REMEMBERED)(self._merge)
+        self._merged = lru_cache(_MAX_REMEMBERED)(self._extend)
+        self._stable = lru_cache(_MAX_REMEMBERED)(lambda run: self._merge(b"".join(run)) == run)
         self._flushed = lru_cache(_MAX_REMEMBERED)(lambda state: self._ids(self._merged(state)))
         self._encoded = lru_cache(_MAX_REMEMBERED)(self._run)
 
@@ -72,13 +72,29 @@ class Transducer:
             for known in self._transitions:
                 known.clear()
         pending = state + bytes([byte])
-        boundaries = (end for end in range(len(pending)) if pending[end:] in self._beginnings)
-        final = commonprefix([self._merged(pending[:end]) for end in boundaries])
-        transition = self._ids(final), pending[sum(map(len, final)) :]
+        final = self._merged(state)
+        for end in range(len(state)):
+            if final and pending[end:] in self._beginnings:
+                other = self._merged(state[:end])
+                while final != other[: len(final)]:
+                    final = final[:-1]
+        transition = (self._ids(final), pending[sum(map(len, final)) :]) if final else (b"", pending)
         self._transitions[byte][state] = transition
         self._size += 1
         return transition
 
+    def _extend(self, data: bytes) -> tuple[bytes, ...]:
+        """The tokens of ``data`` from those of a prefix.
+
+        Tokens are an encoding exactly if the merges give back each two adjacent ones.
+        """
+        for start in range(len(data)):
+            if (last := data[start:]) in self._ranks:
+                tokens = (*self._merged(data[:start]), last)
+                if self._stable(tokens[-2:]):
+                    return tokens
+        return self._merge(data)
+
     def _merge(self, data: bytes) -> tuple[bytes, ...]:
         """Apply the merges to a few bytes: the lowest rank first, and the leftmost among equals."""
         parts, ranks = [data[i : i + 1] for i in range(len(data))], self._ranks
