@@ -1,4 +1,7 @@
-"""A small bidirectional gated recurrent network that labels every byte of a segment."""
+"""A small bidirectional gated recurrent network that labels every byte of a segment.
+
+Gates and states are squashed by the softsign, which costs a fraction of a hyperbolic tangent.
+"""
 
 from __future__ import annotations
 
@@ -77,9 +80,9 @@ class ByteGru(NamedTuple):
 
         # How a state changes with the input of each gate, and with the recurrent term of each.
         update, reset = gates[:, _UPDATE], gates[:, _RESET]
-        by_candidate = (1 - update) * (1 - candidates**2)
-        by_update = (earlier - candidates) * update * (1 - update)
-        by_reset = by_candidate * echoes * reset * (1 - reset)
+        by_candidate = (1 - update) * (1 - np.abs(candidates)) ** 2
+        by_update = (earlier - candidates) * _gate_slope(update)
+        by_reset = by_candidate * echoes * _gate_slope(reset)
         by_input = np.stack([by_update, by_reset, by_candidate], axis=1)
         by_echo = np.stack([by_update, by_reset, by_candidate * reset], axis=1)
 
@@ -102,8 +105,8 @@ class ByteGru(NamedTuple):
         state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
         for current in symbols:
             given, echo = self.inputs.take(current, axis=1), state @ self.recurrent
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (given[:_CANDIDATE] + echo[:_CANDIDATE]))
-            candidate = np.tanh(given[_CANDIDATE] + gates[_RESET] * echo[_CANDIDATE])
+            gates = 0.5 + 0.5 * _softsign(given[:_CANDIDATE] + echo[:_CANDIDATE])
+            candidate = _softsign(given[_CANDIDATE] + gates[_RESET] * echo[_CANDIDATE])
             state = candidate + gates[_UPDATE] * (state - candidate)
             yield state, gates, candidate, echo[_CANDIDATE]
 
@@ -114,6 +117,16 @@ class ByteGru(NamedTuple):
         return scores / scores.sum(axis=1, keepdims=True)
 
 
+def _softsign(values: np.ndarray) -> np.ndarray:
+    scale = np.abs(values)
+    scale += 1
+    return np.divide(values, scale, out=scale)
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.minimum(gate, 1 - gate) ** 2
+
+
 def _symbols(segments: np.ndarray) -> np.ndarray:
     """Rows of the input weights by time, direction and segment."""
     forwards = segments.T.astype(np.intp)
