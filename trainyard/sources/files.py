@@ -57,7 +57,7 @@ def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
         )
     )
     splits = tagged.groupBy(split).agg(F.min("_serial").alias("_first"), F.count("*").alias("_n"))
-    shifts = with_running_sums(lookup_table(splits), {"_end": F.col("_n")}, split).selectExpr(
+    shifts = with_running_sums(materialize(splits), {"_end": F.col("_n")}, split).selectExpr(
         *split, "_end - _n + 1 - _first AS _shift"
     )
     number = (F.col("_serial") + F.col("_shift")).alias(name)
