@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -27,8 +28,12 @@ def expected_ids(ranks):
 
 
 @pytest.fixture(scope="module")
-def found_ids(ranks):
-    transducer = Transducer(ranks)
+def transducer(ranks):
+    return Transducer(ranks)
+
+
+@pytest.fixture(scope="module")
+def found_ids(transducer):
     return lambda text: np.frombuffer(transducer.encode(text), "<u4").tolist()
 
 
@@ -38,6 +43,13 @@ def test_any_text_is_encoded_like_tiktoken(found_ids, expected_ids, text):
     assert found_ids(text) == expected_ids(text)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("aet  's\n\x1c\x85\u00a0\u1680\u2028\u3000.0é日", max_size=20), min_size=2))
+def test_a_batch_is_encoded_like_its_texts_one_by_one(transducer, expected_ids, texts):
+    packed = transducer.encode_all(pa.array(texts)[1:]).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [*map(expected_ids, texts[1:])]
+
+
 def test_long_runs_of_tokens_are_encoded_like_tiktoken(ranks, found_ids, expected_ids):
     tokens = random.Random(1).choices([token for token in ranks if b" " not in token], k=5000)
     for text in (b"".join(tokens).decode(errors="ignore"), "a" * 20_001, "." * 999, " " * 999):

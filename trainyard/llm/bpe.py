@@ -14,13 +14,17 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.llm.texts import offsets_of
+from trainyard.llm.texts import offsets_of, text_chunks
 
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_TRANSITIONS = 400_000
+# The first bytes of all white space characters in UTF-8.
+_WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+
+_MAX_TRANSITIONS = 600_000
 _MAX_REMEMBERED = 200_000
+_LONGEST_REMEMBERED = 64
 _TOKENS_PER_READ = 1024
 _ID_TYPE = "<u4"
 
@@ -50,11 +54,25 @@ class Transducer:
         self._merged = lru_cache(_MAX_REMEMBERED)(self._extend)
         self._stable = lru_cache(_MAX_REMEMBERED)(lambda run: self._merge(b"".join(run)) == run)
         self._flushed = lru_cache(_MAX_REMEMBERED)(lambda state: self._ids(self._merged(state)))
-        self._encoded = lru_cache(_MAX_REMEMBERED)(self._run)
+        self._encoded_word = lru_cache(_MAX_REMEMBERED)(self.encode)
+        self._splits_at_words = pattern == SPLIT_PATTERN
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return b"".join(map(self._encoded, self._split(text)))
+        return b"".join(map(self._run, self._split(text)))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of some non-null texts. Every distinct word is read only once."""
+        bounds, data = _flattened(texts)
+        cuts = _word_starts(data) if self._splits_at_words else bounds[:0]
+        cuts = np.sort(np.concatenate([bounds, cuts]), kind="stable")
+        words = _assembled(pa.large_string(), cuts, data).dictionary_encode()
+        distinct = [
+            self._encoded_word(word) if len(word) <= _LONGEST_REMEMBERED else self.encode(word)
+            for word in words.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        id_cuts, ids = _flattened(pa.array(distinct, pa.large_binary()).take(words.indices))
+        return _assembled(pa.large_binary(), id_cuts[np.searchsorted(cuts, bounds)], ids)
 
     def _run(self, piece: str) -> bytes:
         data = piece.encode()
@@ -111,6 +129,25 @@ class Transducer:
         return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The spaces ahead of a visible character. ``SPLIT_PATTERN`` starts a piece at each of them."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]
+
+
+def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts and the last one ends, and the bytes of all values."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _assembled(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def decode_stream(tokens: dict[int, bytes], reads: Iterable[Iterable[int]]) -> Iterator[str]:
     """The text of each run of ids as it arrives. An unknown id raises ``KeyError``.
 
@@ -153,7 +190,9 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
             transducer = vocabulary.value.transducer()
-            return pa.array((transducer.encode(text.as_py() or "") for text in texts), pa.binary())
+            chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})])
+            encoded = [transducer.encode_all(chunk["text"]) for chunk in chunks]
+            return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().cast(pa.binary())
 
         # Otherwise the optimizer copies the call into each use of its result.
         return encode.asNondeterministic()(text)
