@@ -8,16 +8,14 @@ of any size: it is never listed in a row, nor expanded into pairs.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table, materialize
-from trainyard.functions.core import ColumnOrName, as_column, bind, constant, floor_share
+from trainyard.functions.core import bind, constant, floor_share
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.ordering import with_position
 
@@ -28,8 +26,6 @@ _INSERT_ATTEMPTS, _SWAP_ATTEMPTS = 9, 3
 
 # A pick asks for the word in ``slot`` of ``synset`` wherever a sentence has ``token``.
 _PICKS = "array<struct<token: string, synset: string, slot: long>>"
-_ARROW_PICK = pa.struct({"token": pa.string(), "synset": pa.string(), "slot": pa.int64()})
-_ARROW_WORDS = pa.list_(pa.string())
 
 # An exploded sentence rides along on its first element, which saves joining it back.
 _ON_FIRST = "if(place > 0, NULL, row) AS row"
@@ -92,14 +88,15 @@ class SentenceAugmenter:
             sentences = self._with_senses(sentences, members)
 
         draws = Draws(self.seed, "edit", self.key, "variant_no", "method")
-        edits = F.greatest(floor_share(F.size("words").cast("long"), self.share), F.lit(1))
+        edits = floor_share(F.size("words").cast("long"), self.share)
+        edits = F.greatest(edits.cast("int"), F.lit(1))
         makers = {
-            "replace": lambda: _replace(draws, edits.cast("int"), self.stop_words),
+            "replace": lambda: _replace(draws, edits, self.stop_words),
             "insert": lambda: _insert(draws, edits),
             "swap": lambda: _without_picks(_swap(draws, edits)),
             "delete": lambda: _without_picks(_delete(draws, self.share)),
         }
-        edit = F.coalesce(*(_only_for(method, makers[method]()) for method in methods))
+        edit = F.coalesce(*(F.when(F.col("method") == name, makers[name]()) for name in methods))
         edited = (
             sentences.select("*", F.posexplode(chosen).alias("variant_no", "method"))
             .withColumn("variant_no", F.col("variant_no") + 1)
@@ -154,24 +151,27 @@ class SentenceAugmenter:
         )
 
 
-def _only_for(method: str, value: ColumnOrName) -> Column:
-    """``value`` in the rows of one method and null elsewhere, which keeps Arrow batches small."""
-    return F.when(F.col("method") == method, as_column(value))
-
-
 def _without_picks(words: Column) -> Column:
     return F.struct(words.alias("words"), F.array().cast(_PICKS).alias("picks"))
 
 
+def _synonym(draws: Draws, senses: Column, ticket: Column) -> Column:
+    """A random one of a word's ``senses``, moved to the slot of another word of its synset."""
+    sense = F.get(senses, draws.fork("sense").below(F.size(senses), ticket).cast("int"))
+    step = draws.fork("synonym").below(sense["size"] - 1, ticket) + 1
+    return sense.withField("slot", (sense["slot"] + step) % sense["size"])
+
+
+def _pick(token: Column, sense: Column) -> Column:
+    fields = (sense[name].alias(name) for name in ("synset", "slot"))
+    return F.struct(token.alias("token"), *fields)
+
+
 def _replace(draws: Draws, edits: Column, stop_words: Sequence[str]) -> Column:
     """Pick a synonym for ``edits`` different words."""
 
     def pick(entry: Column) -> Column:
-        word, senses = entry["word"], entry["senses"]
-        sense = F.get(senses, draws.fork("sense").below(F.size(senses), word).cast("int"))
-        step = draws.fork("synonym").below(sense["size"] - 1, word) + 1
-        slot = (sense["slot"] + step) % sense["size"]
-        return F.struct(word.alias("token"), sense["synset"].alias("synset"), slot.alias("slot"))
+        return _pick(entry["word"], _synonym(draws, entry["senses"], entry["word"]))
 
     stops = constant(sorted(stop_words), "array<string>")
     ticketed = F.transform(
@@ -192,50 +192,65 @@ def _delete(draws: Draws, share: float) -> Column:
     )
 
 
-def _swap(draws: Draws, edits: Column) -> Column:
-    """Swap two words ``edits`` times. Each swap builds on the last, so this loops in Python."""
+def _steps(edits: Column) -> Column:
+    """The numbers of the edits, each of which builds on the last. No words take no edits."""
+    return F.filter(F.sequence(F.lit(1), edits), lambda _: F.size("words") > 0)
+
+
+def _places(draws: Draws, words: Column, step: Column, count: int) -> Column:
+    """``count`` random places among ``words``, drawn anew for every ``step``."""
+    attempts = F.sequence(F.lit(1), F.lit(count))
+    return F.transform(attempts, lambda at: draws.below(F.size(words), step, at).cast("int"))
 
-    def swapped(words: list[str] | None, count: int, seed: int) -> list[str] | None:
-        if not words:
-            return words
-        dice = random.Random(seed)
-        for _ in range(count):
-            first, *others = dice.choices(range(len(words)), k=1 + _SWAP_ATTEMPTS)
-            second = next((other for other in others if other != first), first)
-            words[first], words[second] = words[second], words[first]
-        return words
 
-    @F.arrow_udf("array<string>")
-    def swap(words: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
-        rows = (column.to_pylist() for column in (words, counts, seeds))
-        return pa.array(map(swapped, *rows), _ARROW_WORDS)
+def _swap(draws: Draws, edits: Column) -> Column:
+    """Swap two words ``edits`` times."""
+
+    def swapped(words: Column, places: Column) -> Column:
+        one, other = places[0], F.coalesce(F.get(places, 1), places[0])
+        return F.transform(
+            words,
+            lambda word, at: F.when(at == one, F.get(words, other))
+            .when(at == other, F.get(words, one))
+            .otherwise(word),
+        )
+
+    def swap(words: Column, step: Column) -> Column:
+        places = F.array_distinct(_places(draws, words, step, 1 + _SWAP_ATTEMPTS))
+        return bind(places, lambda drawn: swapped(words, drawn))
 
-    return swap(_only_for("swap", "words"), edits, draws.bits())
+    return F.aggregate(_steps(edits), "words", swap)
 
 
 def _insert(draws: Draws, edits: Column) -> Column:
-    """Insert ``edits`` synonyms. One can be the source of the next, so this loops in Python."""
-
-    def extended(words: list[str] | None, known: list[dict], count: int, seed: int) -> dict:
-        if not words:
-            return {"words": words, "picks": []}
-        dice, picks = random.Random(seed), []
-        senses = {entry["word"]: entry["senses"] for entry in known}
-        for number in range(count):
-            sources = [word for word in dice.choices(words, k=_INSERT_ATTEMPTS) if word in senses]
-            if sources:
-                sense = dice.choice(senses[sources[0]])
-                slot = (sense["slot"] + dice.randrange(1, sense["size"])) % sense["size"]
-                token = f"\t{number}"  # No real word contains white space.
-                senses[token] = [{**sense, "slot": slot}]
-                picks.append({"token": token, "synset": sense["synset"], "slot": slot})
-                words.insert(dice.randrange(len(words)), token)
-        return {"words": words, "picks": picks}
-
-    @F.arrow_udf(f"struct<words: array<string>, picks: {_PICKS}>")
-    def insert(words: pa.Array, known: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
-        rows = (column.to_pylist() for column in (words, known, counts, seeds))
-        edit_type = pa.struct({"words": _ARROW_WORDS, "picks": pa.list_(_ARROW_PICK)})
-        return pa.array(list(map(extended, *rows)), edit_type)
-
-    return insert(_only_for("insert", "words"), _only_for("insert", "known"), edits, draws.bits())
+    """Insert ``edits`` synonyms, as tokens to be looked up. One can be the source of the next."""
+
+    def extended(state: Column, sense: Column, step: Column) -> Column:
+        token = F.concat(F.lit("\t"), step.cast("string"))  # No real word contains white space.
+        place = draws.fork("place").below(F.size(state["words"]), step).cast("int")
+        entry = F.struct(token.alias("word"), F.array(sense).alias("senses"))
+        return F.when(sense.isNull(), state).otherwise(
+            F.struct(
+                F.array_insert(state["words"], place + 1, token).alias("words"),
+                F.array_append(state["known"], entry).alias("known"),
+                F.array_append(state["picks"], _pick(token, sense)).alias("picks"),
+            )
+        )
+
+    def insert(state: Column, step: Column) -> Column:
+        drawn = F.transform(
+            _places(draws, state["words"], step, _INSERT_ATTEMPTS),
+            lambda at: F.filter(state["known"], lambda one: one["word"] == F.get(state["words"], at)),
+        )
+        sense = bind(
+            F.get(F.flatten(drawn), 0)["senses"], lambda senses: _synonym(draws, senses, step)
+        )
+        return bind(sense, lambda chosen: extended(state, chosen, step))
+
+    start = F.struct("words", "known", F.array().cast(_PICKS).alias("picks"))
+    return F.aggregate(
+        _steps(edits),
+        start,
+        insert,
+        lambda state: F.struct(state["words"].alias("words"), state["picks"].alias("picks")),
+    )
