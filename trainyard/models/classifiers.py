@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import (
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, local_frame
 from trainyard.functions.core import clip
-from trainyard.functions.draws import DEFAULT_SEED
+from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.models.shards import training_shards
 
 logger = logging.getLogger(__name__)
@@ -41,23 +41,27 @@ CLASSIFIER_COLUMNS = {
 # A regressor's output is kept this far from 0 and 1 when it serves as a probability.
 _SCORE_MARGIN = 0.0001
 
+_VALIDATES, _VALIDATION_SHARE = "_validates", 0.1
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of a boosted ensemble. Every level of every tree is one pass over the examples."""
+    """The size of a boosted ensemble. Every level of every tree is one pass over the examples.
+
+    Boosting ends after ``trees`` rounds, or at the first that lowers the loss on a held-out tenth of
+    the examples by less than the share ``tolerance``. Every leaf holds at least one part in
+    ``max_leaves`` of the examples' weight, which bounds their number at any ``depth``.
+    """
 
-    trees: int = 20
+    trees: int = 200
     depth: int = 3
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
+    max_leaves: int | None = None
+    tolerance: float = 0.01
     bins: int = 32
     seed: int = DEFAULT_SEED
 
-    @staticmethod
-    def depth_for(max_leaves: int) -> int:
-        """The greatest depth at which a tree, grown level by level, respects ``max_leaves``."""
-        return max_leaves.bit_length() - 1
-
     def parameters(self) -> dict:
         """These settings under MLlib's names."""
         return {
@@ -65,6 +69,9 @@ class Boosting:
             "maxDepth": self.depth,
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
+            "minWeightFractionPerNode": 1 / self.max_leaves if self.max_leaves else 0.0,
+            "validationIndicatorCol": _VALIDATES,
+            "validationTol": self.tolerance,
             "maxBins": self.bins,
             "seed": self.seed,
         }
@@ -82,7 +89,18 @@ class TrainingSet:
             logger.warning("there are no training examples, so the model will be a constant")
             blank = [([0.0] * width, 0)]
             examples = local_frame(self._spark, blank, "features array<double>, label int")
-        self._examples = examples.select(array_to_vector(F.col("features")).alias(VECTOR), "label")
+        # Drawn by the features, so that no example is validated against its own copy.
+        validates = Draws(DEFAULT_SEED, "validation", "features").uniform() < _VALIDATION_SHARE
+        self._examples = examples.select(
+            array_to_vector(F.col("features")).alias(VECTOR), "label", validates.alias(_VALIDATES)
+        )
+
+    @cached_property
+    def _validated(self) -> DataFrame:
+        """The examples for boosting. If a side of the draw is empty, all serve on both sides."""
+        if self._examples.select(_VALIDATES).distinct().count() == 2:
+            return self._examples
+        return self._examples.withColumn(_VALIDATES, F.explode(F.lit([False, True])))
 
     def _classified(self) -> DataFrame:
         declared = {"ml_attr": {"type": "nominal", "num_vals": self._classes}}
@@ -109,7 +127,7 @@ class TrainingSet:
 
     def fit_boosted(self, boosting: Boosting, balance: bool = False) -> GBTClassificationModel:
         """Boosted trees for two classes. ``balance`` weights both classes to equal totals."""
-        examples = self._examples
+        examples = self._validated
         booster = GBTClassifier(**boosting.parameters())
         booster.setFeaturesCol(VECTOR).setProbabilityCol(PROBABILITY)
         booster.setRawPredictionCol("").setPredictionCol("")
@@ -122,11 +140,12 @@ class TrainingSet:
 
     def fit_boosted_multiclass(self, boosting: Boosting) -> Transformer:
         """One boosted ensemble per class against the rest, all fitted at the same time."""
+        examples = self._validated
 
         def against_rest(label: int) -> GBTClassificationModel:
             booster = GBTClassifier(featuresCol=VECTOR, predictionCol="", **boosting.parameters())
             booster.setRawPredictionCol("").setProbabilityCol(f"{PROBABILITY}_{label}")
-            return booster.fit(self._examples.withColumn("label", F.expr(f"int(label = {label})")))
+            return booster.fit(examples.withColumn("label", F.expr(f"int(label = {label})")))
 
         fits = (partial(against_rest, label) for label in range(self._classes))
         return _OneAgainstRest(concurrently(self._spark, *fits))
@@ -134,7 +153,7 @@ class TrainingSet:
     def fit_boosted_regressor(self, boosting: Boosting) -> GBTRegressionModel:
         """Boosted regression trees on the label as a number."""
         regressor = GBTRegressor(featuresCol=VECTOR, predictionCol="score", **boosting.parameters())
-        return regressor.fit(self._examples)
+        return regressor.fit(self._validated)
 
     def fit_network(self, hidden: Sequence[int] = (32,), iterations: int = 40) -> Transformer:
         """A multilayer perceptron on standardised features."""

@@ -14,7 +14,7 @@ from trainyard.models.classifiers import Boosting, TrainingSet, with_score
 from trainyard.sources.datasets import PAYMENT_FEATURES
 
 # Frauds are few, and deeper trees learn them by heart.
-FRAUD_BOOSTING = Boosting(trees=20, depth=3)
+FRAUD_BOOSTING = Boosting(trees=300, depth=3)
 
 
 def labelled_payments(payments: DataFrame, features: Sequence[str] = PAYMENT_FEATURES) -> DataFrame:

@@ -32,11 +32,12 @@ from trainyard.sources.sinks import write_report, write_table
 from trainyard.sources.tables import TableStore
 from trainyard.storage import scratch_folder
 
-CONTENDERS: dict[str, Callable[[TrainingSet], Transformer]] = {
-    "boosted": lambda train: train.fit_boosted(Boosting(trees=15, depth=4)),
-    "boosted_shallow": lambda train: train.fit_boosted(Boosting(trees=30, depth=2)),
-    "bagged_shallow": lambda train: train.fit_forest(trees=100, depth=2, row_share=0.6),
-    "network": lambda train: train.fit_network(hidden=[16], iterations=25),
+# Each takes the examples and the most rounds: trees of an ensemble, or iterations of a network.
+CONTENDERS: dict[str, Callable[[TrainingSet, int], Transformer]] = {
+    "boosted": lambda train, rounds: train.fit_boosted(Boosting(rounds, depth=4)),
+    "boosted_shallow": lambda train, rounds: train.fit_boosted(Boosting(rounds, depth=2)),
+    "bagged_shallow": lambda train, rounds: train.fit_forest(rounds, depth=2, row_share=0.6),
+    "network": lambda train, rounds: train.fit_network(hidden=[16], iterations=rounds),
 }
 
 
@@ -75,13 +76,13 @@ def train_fraud_model(
 
 
 def compare_classifiers(
-    examples: DataFrame, key: str, width: int, test_share: float = 0.33
+    examples: DataFrame, key: str, width: int, test_share: float = 0.33, rounds: int = 500
 ) -> DataFrame:
     """Fit all ``CONTENDERS`` on one split of any two-class table and rank them by accuracy."""
     examples = materialize(holdout(examples, key, test_share))
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
     training_set = TrainingSet(train, key, width)
-    fits = (partial(fit, training_set) for fit in CONTENDERS.values())
+    fits = (partial(fit, training_set, rounds) for fit in CONTENDERS.values())
     models = concurrently(examples.sparkSession, *fits)
     scores = union_named(
         {name: with_score(test, model) for name, model in zip(CONTENDERS, models)}, "model"

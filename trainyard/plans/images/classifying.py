@@ -29,14 +29,19 @@ from trainyard.sources.datasets import PICTURES
 from trainyard.sources.sinks import write_report, write_table
 from trainyard.storage import scratch_folder
 
-CLASSIFIERS: dict[str, Callable[[TrainingSet], Transformer]] = {
-    "network": lambda train: train.fit_network(hidden=[32], iterations=30),
-    "forest": lambda train: train.fit_forest(trees=30, depth=8, row_share=0.6),
-    "boosted": lambda train: train.fit_boosted_multiclass(Boosting(trees=4, min_leaf_rows=5)),
+# Each takes the examples and the most rounds: trees of an ensemble, or iterations of a network.
+CLASSIFIERS: dict[str, Callable[[TrainingSet, int], Transformer]] = {
+    "network": lambda train, rounds: train.fit_network(hidden=[32], iterations=rounds),
+    "forest": lambda train, rounds: train.fit_forest(rounds, depth=8, row_share=0.6),
+    "boosted": lambda train, rounds: train.fit_boosted_multiclass(
+        Boosting(rounds, learning_rate=0.3, min_leaf_rows=5, tolerance=0.03)
+    ),
 }
 
 
-def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -> DataFrame:
+def train_picture_classifiers(
+    spark: SparkSession, pictures: str, output: str, rounds: int = 100
+) -> DataFrame:
     """Fit all ``CLASSIFIERS`` on six sevenths of the pictures, and report their test accuracy."""
     features = labelled_features(PICTURES.read(spark, pictures))
     features = materialize(holdout(features, "file_path", test_share=Fraction(1, 7)))
@@ -44,7 +49,8 @@ def train_picture_classifiers(spark: SparkSession, pictures: str, output: str) -
     classes = sorted_classes(train, "label")
     examples = with_numeric_label(train, classes)
     training_set = TrainingSet(examples, "file_path", GRID_FEATURES, len(classes))
-    models = concurrently(spark, *(partial(fit, training_set) for fit in CLASSIFIERS.values()))
+    fits = (partial(fit, training_set, rounds) for fit in CLASSIFIERS.values())
+    models = concurrently(spark, *fits)
 
     name = F.get(constant(classes, "array<string>"), "prediction").alias("prediction")
     predicted = {kind: with_class(features, model) for kind, model in zip(CLASSIFIERS, models)}
