@@ -12,6 +12,7 @@ from trainyard.execution import lookup_table
 from trainyard.llm.grouping import Records, RepeatFinder, with_group_minima
 
 _POSTING = {"key": "i8", "id": "i8", "weight": "i4", "capacity": "i4"}
+_MEMBERS_PER_SHARD = 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -70,7 +71,6 @@ def connect_lists(postings: DataFrame, verify: Callable[[DataFrame], DataFrame])
     members = lookup_table(
         viable.selectExpr(
             *_POSTING,
-            "shard",
             "pivot.id AS pivot_id",
             "weight <= pivot.capacity AND pivot.weight <= capacity AS fits_pivot",
         )
@@ -90,21 +90,24 @@ def _distinct_pairs(df: DataFrame, one: str, other: str) -> DataFrame:
 
 def _pairs_across_components(members: DataFrame) -> DataFrame:
     """Join the lists as cells of one shard and component, so that no component meets itself."""
-    cells = members.groupBy("key", "shard", "component_id").agg(
-        F.min("weight").alias("weight"),
-        F.max("capacity").alias("capacity"),
-        F.collect_list(F.struct("id", "weight", "capacity")).alias("members"),
-    )
     mixed = (
         members.groupBy("key")
         .agg(
-            F.collect_set("shard").alias("shards"),
+            F.ceil(F.count("*") / _MEMBERS_PER_SHARD).alias("shards"),
             (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
         )
         .where("is_mixed")
     )
-    cells = lookup_table(cells.join(mixed, "key"))
-    visiting = cells.withColumn("shard", F.explode("shards"))
+    cells = lookup_table(
+        members.join(mixed, "key")
+        .groupBy("key", "shards", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "component_id")
+        .agg(
+            F.min("weight").alias("weight"),
+            F.max("capacity").alias("capacity"),
+            F.collect_list(F.struct("id", "weight", "capacity")).alias("members"),
+        )
+    )
+    visiting = cells.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     meet = F.expr(
         "x.key = y.key AND x.shard = y.shard AND x.component_id > y.component_id"
         " AND x.weight <= y.capacity AND y.weight <= x.capacity"
