@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, least_reachable, lower_ascii, prose, words_of
-from trainyard.llm import embeddings
+from trainyard.llm import components, embeddings, jaccard
 from trainyard.llm.components import connected_components
 from trainyard.llm.embeddings import LatticeDeduplicator, e8_neighbours, nearest_e8
 from trainyard.llm.jaccard import JaccardJoin
@@ -71,8 +71,9 @@ def test_shared_lines_are_dropped(spark, keep_first):
         assert (row.text, row.n_lines, row.n_dropped, row.keep_bitmap) == expected[row.doc_id]
 
 
-@pytest.mark.parametrize("boundary", [None, 60])
-def test_jaccard_components_equal_brute_force(spark, boundary):
+@pytest.mark.parametrize("boundary, slots", [(None, 1 << 20), (60, 1 << 20), (20, 1)])
+def test_jaccard_components_equal_brute_force(spark, monkeypatch, boundary, slots):
+    monkeypatch.setattr(components, "_MEMBERS_PER_SHARD", 4)
     draw, texts = random.Random(3), [*ODD_TEXTS, *ODD_TEXTS]
     for family, length in enumerate([5, 9, 12, 23, 40, 58, 64, 70, 130, 260]):
         for variant in range(14):
@@ -93,10 +94,23 @@ def test_jaccard_components_equal_brute_force(spark, boundary):
     ]
     expected = list(zip(range(len(sets)), map(len, sets), least_reachable(len(sets), links)))
 
-    rows = JaccardJoin(4, 85, boundary).components(documents(spark, texts, [0])).collect()
+    rows = JaccardJoin(4, 85, boundary, slots).components(documents(spark, texts, [0])).collect()
     assert sorted(map(tuple, rows)) == [expected[0], *expected]
 
 
+def test_a_passage_that_the_sketch_misses_makes_no_candidates(spark, monkeypatch):
+    listed = []
+
+    def record(postings, verify):
+        listed.extend(postings.collect())
+        return postings.selectExpr("id", "id AS root")
+
+    monkeypatch.setattr(jaccard, "connect_lists", record)
+    texts = [" ".join(prose(i, 400) + prose("passage", 80)) for i in range(50)]
+    JaccardJoin(4, 85, boundary=0, sketch_slots=1).components(documents(spark, texts))
+    assert listed == []
+
+
 def test_a_chain_becomes_one_component(spark):
     order = random.Random(4).sample(range(40), 40)
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")

@@ -4,6 +4,10 @@ All sets are put in one order, rare shingles first. Two similar sets then share
 their short prefixes. A small set enumerates the two-element subsets of its prefix and meets only
 sets with an equal subset, however common each shingle is. A large set has too many subsets, and
 scans the inverted lists of its prefix instead. The boundary is the size of least estimated cost.
+
+A sketch of fixed size tells only the very common shingles. So the order opens with a range of
+hashes that is posted in full, and within it the shingles that prove to be in one set come first.
+They fill the prefix of a text that shares just a passage, which then meets no other text.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.batches import sum_over_partitions
@@ -36,8 +40,11 @@ from trainyard.llm.texts import (
 
 # The cost model weighs the boundaries up to this size.
 _LARGEST_BOUNDARY = 256
-_SETS_PER_CHUNK = 4096
-_SUMMARY = "id long, size long, digest binary, prefix binary, parity array<long>, scan_cost double"
+_SETS_PER_CHUNK = 2048
+_SUMMARY = (
+    "id long, size long, digest binary, prefix binary, opening long, parity array<long>,"
+    " scan_cost double"
+)
 
 # A shingle in only one set flips one bit, so the differing bits bound the sets' difference from
 # below. One bitmap may be twice as long as the other, and is then folded in half.
@@ -80,6 +87,7 @@ class JaccardJoin:
         postings = shared_postings(
             distinct.select("id", "size", "prefix"), partial(self._postings, boundary), expected
         )
+        postings = lookup_table(self._behind_private_shingles(postings, sets, boundary))
         roots = connect_lists(postings, partial(self._verify, sets, document_texts(docs)))
         return with_component(copies, roots, "first").selectExpr(
             "id AS doc_id", "size AS n_shingles", "if(size = 0, id, component_id) AS component_id"
@@ -124,19 +132,23 @@ class JaccardJoin:
     def _summaries(
         self, commonness: Broadcast, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        # The opening holds twice the share of a set that its prefix does.
+        opening_end = np.uint64((2 * (100 - self.percent) << 64) // 100)
         for chunk in text_chunks(batches):
             rows = []
             for doc_id, shingles in zip(chunk["doc_id"].to_pylist(), self._sets(chunk["text"])):
                 levels = commonness.value[self._slots(shingles)]
-                rarest = np.argsort(levels, kind="stable")[: self._prefix_length(len(shingles))]
+                order, length = levels.argsort(kind="stable"), self._prefix_length(len(shingles))
+                opening = np.count_nonzero(levels[: shingles.searchsorted(opening_end)] == 0)
                 rows.append(
                     {
                         "id": doc_id,
                         "size": len(shingles),
                         "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
-                        "prefix": shingles[rarest].tobytes(),
+                        "prefix": shingles[order[: max(length, opening)]].tobytes(),
+                        "opening": int(opening),
                         "parity": _parity_bitmap(shingles),
-                        "scan_cost": np.exp2(levels[rarest], dtype=float).sum(),
+                        "scan_cost": np.exp2(levels[order[:length]], dtype=float).sum(),
                     }
                 )
             yield pa.RecordBatch.from_pylist(rows)
@@ -144,8 +156,9 @@ class JaccardJoin:
     def _plan(self, sets: DataFrame) -> tuple[int, int]:
         """The largest size that counts as small, and about how many postings that makes."""
         prefix = F.least(F.floor(F.col("size") * (100 - self.percent) / 100) + 2, "size")
+        posted = F.greatest(prefix, "opening")
         by_size = sets.groupBy(F.least("size", F.lit(_LARGEST_BOUNDARY + 1))).agg(
-            F.sum(prefix * (prefix - 1) / 2), F.sum("scan_cost"), F.sum(prefix)
+            F.sum(prefix * (prefix - 1) / 2), F.sum("scan_cost"), F.sum(posted)
         )
         costs = np.zeros((_LARGEST_BOUNDARY + 2, 3))
         for size, *figures in by_size.collect():
@@ -160,12 +173,11 @@ class JaccardJoin:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A set's keys, each with the overlap still possible if it is the first key shared."""
         if size <= boundary:
-            first, second = np.triu_indices(len(prefix), 1)
+            first, second = np.triu_indices(self._prefix_length(size), 1)
             yield scramble(prefix[first] * MULTIPLIERS[0] + prefix[second]), size - second + 1
         # Small sets close to the boundary must also be found by the large ones.
         if 100 * size >= self.percent * (boundary + 1):
-            scanned = prefix[: size * (100 - self.percent) // 100 + 1]
-            yield scanned, size - np.arange(len(scanned))
+            yield prefix, size - np.arange(len(prefix))
 
     def _postings(self, boundary: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch in batches:
@@ -187,6 +199,26 @@ class JaccardJoin:
                     "capacity": overlap * (100 + self.percent) // self.percent - size,
                 }
 
+    def _behind_private_shingles(self, shared: DataFrame, sets: DataFrame, boundary: int) -> DataFrame:
+        """The postings still in a prefix once the shared ones move to the end of their opening.
+
+        Those of small sets keep their places, which can only admit more candidates.
+        """
+
+        def capacity(overlap: str) -> str:
+            return f"int(({overlap}) * {100 + self.percent} DIV {self.percent} - weight)"
+
+        in_opening = f"weight > {boundary} AND capacity > {capacity('weight - opening')}"
+        from_last = Window.partitionBy("id", "in_opening").orderBy("capacity")
+        moved = capacity("weight - opening + remaining")
+        return (
+            shared.join(sets.select("id", "opening"), "id")
+            .withColumn("in_opening", F.expr(in_opening))
+            .withColumn("remaining", F.row_number().over(from_last))
+            .selectExpr("key", "id", "weight", f"if(in_opening, {moved}, capacity) AS capacity")
+            .where(f"100L * capacity >= {self.percent}L * weight")
+        )
+
     def _verify(self, sets: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs that link. Texts are fetched only for those that their bitmaps allow."""
         for end in "ab":
@@ -199,7 +231,8 @@ class JaccardJoin:
             .select("a", "b")
         )
         wanted = broadcast_if_small(likely.selectExpr("explode(array(a, b)) AS doc_id"))
-        texts = texts.join(wanted, "doc_id", "semi").dropDuplicates(["doc_id"])
+        # Stored, so that adaptive execution can split the many pairs of one list's pivot.
+        texts = lookup_table(texts.join(wanted, "doc_id", "semi").dropDuplicates(["doc_id"]))
         both = likely.join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "text"), "a")
         return both.mapInArrow(self._linked, "a long, b long")
 
