@@ -23,6 +23,8 @@ from trainyard.llm.texts import (
     Words,
     document_texts,
     offsets_of,
+    runs,
+    scramble,
     text_chunks,
     window_hashes,
 )
@@ -39,6 +41,8 @@ DIFFERENCE_COVERS = {
 # Shorter anchors would repeat by chance.
 _MIN_ANCHOR_WORDS = 8
 _PLACE = {"key": "i8", "id": "i8", "position": "i4"}
+_WORDS_PER_SHELF = 2_000_000
+_SHELVED = "shelf long, id binary, position binary"
 _MARKS = "doc_id long, marks array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, kept_text string,"
@@ -60,13 +64,14 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = document_texts(docs)
     about_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     about_anchors = about_words * len(DIFFERENCE_COVERS[period]) // period
+    shelve = partial(_by_shelf, about_words // _WORDS_PER_SHELF + 1)
 
     anchors = RepeatFinder(_PLACE, about_anchors).find(
-        spread(texts), partial(_anchors, window, period), _by_document, _MARKS
+        spread(texts), partial(_anchors, window, period), shelve, _SHELVED
     )
     anchored = texts.join(_gathered(anchors), "doc_id").dropDuplicates(["doc_id"])
     repeats = RepeatFinder(_PLACE | {"check": "i8"}, about_anchors, spare_first=True).find(
-        anchored, partial(_extensions, window, period), _by_document, _MARKS
+        anchored, partial(_extensions, window, period), shelve, _SHELVED
     )
     marked = texts.join(_gathered(repeats), "doc_id", "left")
     return marked.mapInArrow(partial(_cut, window), _RESULT)
@@ -134,12 +139,26 @@ def _places(chunk: pa.RecordBatch, words: Words, starts: np.ndarray) -> Records:
     return {"id": chunk["doc_id"].to_numpy()[words.row[starts]], "position": words.position[starts]}
 
 
-def _by_document(records: Records) -> pa.Table:
-    ids, counts = np.unique(records["id"], return_counts=True)
-    positions = records["position"][np.argsort(records["id"])]
-    marks = pa.ListArray.from_arrays(offsets_of(counts), positions)
+def _by_shelf(shelves: int, records: Records) -> pa.Table:
+    """The places, packed into one row per shelf: a random set of documents of bounded length."""
+    shelf = (scramble(records["id"].astype(np.uint64)) % np.uint64(shelves)).astype(np.int64)
+    order = np.lexsort([records["id"], shelf])
+    parts = [order[start:stop] for start, stop in runs(shelf[order])]
+    packed = {
+        name: pa.array([records[name][part].tobytes() for part in parts], pa.binary())
+        for name in ("id", "position")
+    }
+    return pa.table({"shelf": np.unique(shelf), **packed})
+
+
+def _by_document(shelf: pa.Table) -> pa.Table:
+    owners, positions = (
+        np.frombuffer(b"".join(shelf[name].to_pylist()), _PLACE[name]) for name in ("id", "position")
+    )
+    ids, counts = np.unique(owners, return_counts=True)
+    marks = pa.ListArray.from_arrays(offsets_of(counts), positions[np.argsort(owners)])
     return pa.table({"doc_id": ids, "marks": marks})
 
 
-def _gathered(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+def _gathered(shelved: DataFrame) -> DataFrame:
+    return shelved.groupBy("shelf").applyInArrow(_by_document, _MARKS)
