@@ -11,11 +11,18 @@ from tests.llm.corpora import ODD_TEXTS, documents, least_reachable, lower_ascii
 from trainyard.llm import components, embeddings, jaccard
 from trainyard.llm.components import connected_components
 from trainyard.llm.embeddings import LatticeDeduplicator, e8_neighbours, nearest_e8
+from trainyard.llm.grouping import pack_column, unpack_column
 from trainyard.llm.jaccard import JaccardJoin
 from trainyard.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from trainyard.llm.substrings import DIFFERENCE_COVERS, remove_repeated_substrings
 
 
+@pytest.mark.parametrize("kind", ["i1", "i4", "i8"])
+def test_packed_columns_survive_overflowing_differences(kind):
+    values = np.array([3, 3, np.iinfo(kind).min, np.iinfo(kind).max, -1, 0], kind)
+    assert unpack_column(pack_column(values), kind).tolist() == values.tolist()
+
+
 def test_difference_covers_hold_every_distance():
     for period, cover in DIFFERENCE_COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))

@@ -38,6 +38,19 @@ def with_group_minima(df: DataFrame, key: str, **values: Column) -> DataFrame:
     return sharded.join(minima, [key, "shard"])
 
 
+def pack_column(values: np.ndarray) -> bytes:
+    """Integers as the byte planes of their differences, which the shuffle compresses well."""
+    steps = values.copy()
+    steps[1:] -= values[:-1]
+    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_column(packed: bytes, kind: str) -> np.ndarray:
+    """The integers of numpy type ``kind`` that ``pack_column`` was given."""
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), kind).cumsum(dtype=kind)
+
+
 @dataclass(frozen=True)
 class RepeatFinder:
     """Finds, among very many small records, those whose hash occurs more than once.
@@ -67,11 +80,11 @@ class RepeatFinder:
 
         def receive(bucket: pa.Table) -> pa.Table:
             records = {
-                name: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-                for name, kind in (self.fields | {"settled": "?"}).items()
+                name: np.concatenate([unpack_column(part, kind) for part in bucket[name].to_pylist()])
+                for name, kind in (self.fields | {"settled": "i1"}).items()
             }
             _, repeated = self._compare(records)
-            chosen = repeated | records["settled"]
+            chosen = repeated | (records["settled"] == 1)
             return present({name: records[name][chosen] for name in self.fields})
 
         columns = ", ".join(f"{name} binary" for name in [*self.fields, "settled"])
@@ -97,11 +110,12 @@ class RepeatFinder:
 
     def _pack(self, records: Records) -> pa.RecordBatch:
         records = {name: records[name].astype(kind) for name, kind in self.fields.items()}
-        follows, records["settled"] = self._compare(records)
+        follows, settled = self._compare(records)
+        records["settled"] = settled.astype("i1")
         route = scramble(np.where(follows, records["id"], records["key"]).astype(np.uint64))
         buckets = self.expected // _RECORDS_PER_BUCKET + 1
         bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         parts = [order[start:stop] for start, stop in runs(bucket[order])]
-        columns = {name: [data[part].tobytes() for part in parts] for name, data in records.items()}
+        columns = {name: [pack_column(data[at]) for at in parts] for name, data in records.items()}
         return pa.record_batch({"bucket": [int(bucket[part[0]]) for part in parts], **columns})
