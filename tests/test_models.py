@@ -86,15 +86,24 @@ def test_saved_text_classifier_scores_like_the_original(spark, texts, tmp_path,
     assert original == reloaded and all(chances[label] > 0.9 for _, label, _, chances in original)
 
 
-@pytest.mark.parametrize("trained", [30, 24])
-def test_words_that_occur_together_get_similar_vectors(texts, trained):
-    learned = fit_word_vectors(texts, "id", F.col("words"), 8, epochs=3, max_trained_words=trained)
+@pytest.mark.parametrize("per_block", [30, 24])
+def test_words_that_occur_together_get_similar_vectors(texts, per_block):
+    learned = fit_word_vectors(texts, "id", F.col("words"), 8, epochs=3, words_per_block=per_block)
     words, _, vectors = zip(*learned.collect())
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = (units @ units.T - 2 * np.eye(30)).argmax(axis=1)
     assert all(word[0] == words[other][0] for word, other in zip(words, nearest))
 
 
+def test_word_vectors_are_the_same_when_the_vocabulary_outgrows_a_task(texts):
+    roomy, cramped = (
+        sorted(fit_word_vectors(texts, "id", F.col("words"), 8, 5, 5, 2, room).collect())
+        for room in (30, 7)
+    )
+    assert len(roomy) == 30 and [row[:2] for row in roomy] == [row[:2] for row in cramped]
+    np.testing.assert_allclose([r.vector for r in roomy], [r.vector for r in cramped], atol=1e-5)
+
+
 @pytest.mark.parametrize("per_index", [100, 20])
 def test_recommender_learns_tastes_that_biases_cannot_explain(spark, per_index):
     ratings = spark.range(1600).selectExpr(

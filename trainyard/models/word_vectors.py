@@ -1,19 +1,36 @@
-"""Skip-gram word vectors (Mikolov et al., 2013)."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., 2013).
+
+The corpus is reduced to counts of word and context, and the vectors stay in a table, so no machine
+holds the vocabulary. Words are dealt into blocks; the counts between two blocks form a tile. Each
+epoch sends the vectors to their tiles, sums the tiles' gradients per word, and moves every word
+once. How the words are dealt changes nothing but rounding.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, task_count
-from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.operators.vocabulary import encode_words, rank_words, word_counts
+from trainyard.batches import from_matrix, row_chunks, to_matrix
+from trainyard.execution import lookup_table, materialize, spread, task_count
+from trainyard.functions.arrays import dot
+from trainyard.functions.core import computed_once
+from trainyard.functions.draws import DEFAULT_SEED, Draws
+from trainyard.operators.vocabulary import build_vocabulary, encode_words
+
+_TOO_RARE = -1
+_PAIRS_PER_TILE = 1_000_000
+
+# Noise weighs five times as much as the corpus. Each epoch draws about so many words to be it.
+_NOISE_RATIO, _NOISE_WORDS = 5, 1000
 
-# Workers learn apart and are then averaged, so each needs enough text to learn from.
-_MIN_WORDS_PER_WORKER = 50_000
+_STARTING_LENGTH, _FIRST_STEP, _MOMENTUM = 0.1, 0.3, 0.5
 
 
 def fit_word_vectors(
@@ -23,61 +40,150 @@ def fit_word_vectors(
     dimensions: int = 50,
     window: int = 5,
     min_count: int = 5,
-    epochs: int = 1,
-    max_trained_words: int = 1_000_000,
+    epochs: int = 12,
+    words_per_block: int = 100_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``word``, ``n_occurrences`` and ``vector`` of all words that occur ``min_count`` times.
 
-    MLlib broadcasts its whole vocabulary, so only the ``max_trained_words`` most frequent words
-    are trained one by one, and any others under one shared id. Each of those then gets the mean
-    vector of the windows in which it occurs (Khodak et al., 2018), by joins.
+    Each learns to tell those of them that stand up to ``window`` places away from random ones.
+    ``words_per_block`` bounds the memory of a task, not the vocabulary.
     """
-    counts = lookup_table(word_counts(corpus, words, min_count))
-    size, occurrences = counts.agg(F.count("*"), F.sum("n_occurrences")).first()
+    vocabulary = lookup_table(build_vocabulary(corpus, words, min_count=min_count, first_id=0))
+    size = vocabulary.count()
     if not size:
-        return counts.withColumn("vector", F.lit(None).cast("array<float>"))
-
-    workers = min(task_count(corpus.sparkSession), occurrences // _MIN_WORDS_PER_WORKER + 1)
-    learner = Word2Vec(
-        vectorSize=dimensions,
-        windowSize=window,
-        minCount=min_count,
-        maxIter=epochs,
-        numPartitions=workers,
-        seed=seed,
-        inputCol="words",
+        return vocabulary.drop("word_id").withColumn("vector", F.lit(None).cast("array<float>"))
+
+    encoded = encode_words(spread(corpus), key, words, vocabulary, _TOO_RARE)
+    pairs = lookup_table(_pair_weights(encoded, window))
+    count, total = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
+    pairs = pairs.withColumn("share", F.col("weight") / total)
+    blocks = max(
+        math.ceil(size / words_per_block),
+        math.ceil(math.sqrt(count / _PAIRS_PER_TILE)),
+        math.isqrt(corpus.sparkSession.sparkContext.defaultParallelism),
+    )
+    tiles = materialize(
+        pairs.groupBy(_tile(F.col("word_id"), F.col("context_id"), blocks).alias("tile"))
+        .agg(F.collect_list(F.struct("word_id", "context_id", "share")).alias("pairs"))
+        .select("tile", "pairs.word_id", "pairs.context_id", "pairs.share")
+    )
+
+    table = materialize(_starting_table(vocabulary, pairs, dimensions, seed))
+    for epoch in range(epochs):
+        slopes = _slopes(table, tiles, blocks, Draws(seed, f"noise {epoch}", "word_id"))
+        # Checkpoints inherit size estimates, which every epoch squares; Parquet resets them.
+        store = materialize if epoch % 4 else lookup_table
+        table = store(_moved(table, slopes, _FIRST_STEP * (1 - epoch / epochs)))
+    learned = vocabulary.join(table.where("NOT is_context"), "word_id")
+    return learned.select("word", "n_occurrences", "vector")
+
+
+def _pair_weights(encoded: DataFrame, window: int) -> DataFrame:
+    """How often each ``context_id`` stands near each ``word_id``. Nearer places weigh more."""
+    both_ways = "inline(array(struct(one, other), struct(other AS one, one AS other)))"
+    return (
+        encoded.selectExpr("word_ids", "posexplode_outer(word_ids) AS (at, one)")
+        .selectExpr("one", f"posexplode(slice(word_ids, at + 2, {window})) AS (gap, other)")
+        .where(f"one != {_TOO_RARE} AND other != {_TOO_RARE}")
+        .selectExpr("gap", f"{both_ways} AS (word_id, context_id)")
+        .groupBy("word_id", "context_id")
+        .agg(F.sum(window - F.col("gap")).alias("weight"))
     )
-    texts = corpus.select(key, words.alias("words"))
-    if size <= max_trained_words:
-        vectors = learner.fit(texts).getVectors()
-    else:
-        vectors = _fit_large_vocabulary(texts, key, counts, learner, max_trained_words)
-    as_floats = vector_to_array(F.col("vector"), "float32")
-    return counts.join(vectors.withColumn("vector", as_floats), "word")
 
 
-def _fit_large_vocabulary(
-    texts: DataFrame, key: str, counts: DataFrame, learner: Word2Vec, max_trained_words: int
+def _tile(word_id: Column, context_id: Column, blocks: int) -> Column:
+    return word_id % blocks * blocks + context_id % blocks
+
+
+def _starting_table(
+    vocabulary: DataFrame, pairs: DataFrame, dimensions: int, seed: int
 ) -> DataFrame:
-    shared_id, window = 0, learner.getWindowSize()
-    frequent = rank_words(counts, max_trained_words, first_id=shared_id + 1)
-    ids = lookup_table(counts.select("word").join(frequent, "word", "left").fillna(shared_id))
-    encoded = encode_words(texts, key, "words", ids)
-    model = learner.fit(encoded.selectExpr("CAST(word_ids AS array<string>) AS words"))
-    trained = lookup_table(model.getVectors().selectExpr("int(word) AS word_id", "vector"))
-
-    near = f"slice(words, greatest(at - {window}, 0) + 1, least(at, {window}) + {window + 1})"
-    others = (
-        texts.selectExpr(f"inline(transform(words, (word, at) -> struct(word, {near} AS near)))")
-        .join(ids.where(F.col("word_id") == shared_id), "word", "left_semi")
-        .selectExpr("word AS centre", "explode(near) AS word")
-        .join(ids, "word")
-        .groupBy("centre", "word_id")
-        .count()
-        .join(trained, "word_id")
-        .groupBy(F.col("centre").alias("word"))
-        .agg(Summarizer.mean(F.col("vector"), F.col("count").cast("double")).alias("vector"))
+    """Each word twice, as a centre and as a context, with its ``share`` of all pairs."""
+    draws = Draws(seed, "starting vector", "word_id", "is_context")
+    span = _STARTING_LENGTH * math.sqrt(12 / dimensions)
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    vector = F.transform(axes, lambda axis: (span * (draws.uniform(axis) - 0.5)).cast("float"))
+    return (
+        vocabulary.select("word_id")
+        .join(pairs.groupBy("word_id").agg(F.sum("share").alias("share")), "word_id", "left")
+        .fillna({"share": 0.0})
+        .withColumn("is_context", F.explode(F.lit([False, True])))
+        .withColumns({"vector": vector, "velocity": F.array_repeat(F.lit(0.0), dimensions)})
+    )
+
+
+def _slopes(table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws) -> DataFrame:
+    """The ``slope`` of the log-likelihood of all pairs, for each row of ``table``."""
+
+    def by_tile(df: DataFrame) -> GroupedData:
+        tasks = min(task_count(df.sparkSession), 4 * blocks**2)
+        return df.repartition(tasks, "tile").groupBy("tile")
+
+    # A noise word is weighted against its chance of being drawn, so the gradient has no bias.
+    chance = F.least(F.lit(1.0), _NOISE_WORDS * F.col("share"))
+    weight = F.when(noise.uniform() < chance, F.col("share") / chance).otherwise(0.0)
+    own, other = F.col("word_id"), F.col("other_block")
+    as_centre, as_context = _tile(own, other, blocks), _tile(other, own, blocks)
+    tile = F.when(F.col("is_context"), as_context).otherwise(as_centre)
+    sent = (
+        table.withColumn("other_block", F.explode(F.lit(list(range(blocks)))))
+        .withColumns({"tile": tile, "noise": weight})
+        .drop("velocity", "other_block")
+    )
+    return (
+        by_tile(sent)
+        .cogroup(by_tile(tiles))
+        .applyInArrow(_tile_slopes, "word_id int, is_context boolean, slope array<double>")
+        .groupBy("word_id", "is_context")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("slope")))).alias("slope"))
+    )
+
+
+def _tile_slopes(members: pa.Table, pairs: pa.Table) -> pa.Table:
+    """One tile's part of the slopes: its pairs attract, and its noise words repel."""
+    members = members.sort_by("word_id")
+    ids, shares, noise = (members[name].to_numpy() for name in ("word_id", "share", "noise"))
+    is_context = members["is_context"].to_numpy()
+    centres, contexts = np.flatnonzero(~is_context), np.flatnonzero(is_context)
+    word_ids, context_ids, pair_shares = (
+        pairs[name].combine_chunks().flatten().to_numpy()
+        for name in ("word_id", "context_id", "share")
+    )
+    left = centres[np.searchsorted(ids[centres], word_ids)]
+    right = contexts[np.searchsorted(ids[contexts], context_ids)]
+
+    # Going axis by axis spares a copy of both vectors for every pair.
+    axes = np.ascontiguousarray(to_matrix(members["vector"]).T)
+    pull = pair_shares * (1 - _seems_real(sum(axis[left] * axis[right] for axis in axes)))
+    slopes = np.zeros_like(axes)
+    for axis, slope in zip(axes, slopes):
+        slope += np.bincount(left, pull * axis[right], len(ids))
+        slope += np.bincount(right, pull * axis[left], len(ids))
+
+    for own, others in ((centres, contexts), (contexts, centres)):
+        drawn = others[noise[others] > 0]
+        for chunk in row_chunks(len(own), len(drawn)):
+            rows = own[chunk]
+            push = noise[drawn, None] * _seems_real(axes[:, drawn].T @ axes[:, rows])
+            slopes[:, rows] -= _NOISE_RATIO * shares[rows] * (axes[:, drawn] @ push)
+    return members.select(["word_id", "is_context"]).append_column("slope", from_matrix(slopes.T))
+
+
+def _seems_real(scores: np.ndarray) -> np.ndarray:
+    """The model's probability that a pair comes from the corpus rather than from the noise."""
+    return (1 + np.tanh((scores - math.log(_NOISE_RATIO)) / 2)) / 2
+
+
+def _moved(table: DataFrame, slopes: DataFrame, step: float) -> DataFrame:
+    """Move along each slope's direction, so that rare words learn as fast as frequent ones."""
+    length = F.coalesce(F.nullif(F.sqrt(dot("slope", "slope")), F.lit(0.0)), F.lit(1.0))
+    velocity = f"zip_with(velocity, slope, (v, s) -> {_MOMENTUM}D * v + s / slope_length)"
+    vector = f"zip_with(vector, velocity, (x, v) -> float(x + {step}D * v))"
+    return (
+        table.join(slopes.hint("merge"), ["word_id", "is_context"])
+        .withColumn("slope_length", computed_once(length))
+        .withColumn("velocity", F.expr(velocity))
+        .withColumn("vector", F.expr(vector))
+        .select(table.columns)
     )
-    own = ids.where(F.col("word_id") != shared_id).join(trained, "word_id")
-    return own.select("word", "vector").unionByName(others)
