@@ -14,7 +14,7 @@ from trainyard.llm.urls import Rule, UrlFilter
 
 
 def weighted_similarity(one, other):
-    a, b = ({" ".join(words[i : i + 5]) for i in range(len(words) - 4)} for words in (one, other))
+    a, b = ({" ".join(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in (one, other))
     return sum(map(len, a & b)) / sum(map(len, a | b))
 
 
@@ -30,7 +30,7 @@ def test_leaks_equal_brute_force_over_all_windows(spark):
     expected = {}
     for doc_id, text in enumerate(texts):
         words = re.findall(r"\w+", (text or "").lower())
-        for item_id, item in enumerate(items):
+        for item_id, item in [*enumerate(items), (8, ["one"])]:
             starts = range(len(words) - len(item) + 1)
             scores = [weighted_similarity(words[i : i + len(item)], item) for i in starts]
             if max(scores, default=0) >= 0.8:
@@ -43,6 +43,28 @@ def test_leaks_equal_brute_force_over_all_windows(spark):
     assert len(rows) == len(expected) > 15
 
 
+def test_no_copy_just_above_the_threshold_is_missed(spark):
+    # The items and their deliberately altered copies are made up for the test.
+    items = [prose(f"item{n}", 52) for n in range(400)]
+    copies = [item[:25] + ["edit"] + item[26:] for item in items]
+    scores = enumerate(map(weighted_similarity, items, copies))
+    expected = {(n, n): score for n, score in scores if score >= 0.8}
+    listed = list(enumerate(map(" ".join, items)))
+    benchmark = spark.createDataFrame(listed, "item_id long, text string")
+    rows = find_leaks(documents(spark, list(map(" ".join, copies))), benchmark).collect()
+    assert len(rows) == len(expected) > 300
+    assert {row[:2]: row.similarity for row in rows} == expected
+
+
+def test_items_shorter_than_a_shingle_match_word_for_word(spark):
+    listed = [(0, "Red fox"), (1, "owl"), (2, "a b c d"), (3, "?!"), (4, "a b c d e f")]
+    benchmark = spark.createDataFrame(listed, "item_id long, text string")
+    texts = ["the red, FOX met a red fox and an owl", "owl", "fox red owls a b c", "x a b c d e f"]
+    assert sorted(map(tuple, find_leaks(documents(spark, texts), benchmark).collect())) == [
+        (0, 0, 1, 2, 1), (0, 1, 9, 1, 1), (1, 1, 0, 1, 1), (3, 2, 1, 4, 1), (3, 4, 1, 6, 1)
+    ]
+
+
 def test_backpropagation_agrees_with_finite_differences():
     draw = np.random.default_rng(1)
     network = ByteGru(*(weights.astype(float) for weights in ByteGru.initial(2, 4, draw)))

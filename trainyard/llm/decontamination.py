@@ -1,15 +1,15 @@
-"""Finding benchmark items inside documents by SimHash, in DataFrame functions only.
+"""Finding benchmark items inside documents, in DataFrame functions only.
 
 Every window that has as many words as an item, and enough benchmark shingles to possibly match one,
-gets a 64-bit SimHash. Fingerprints are cut into eight blocks: two within the radius differ by at
-most an eighth of it in some block, so an index of the items' blocks and their near variants finds
-them all. Exact weighted Jaccard similarity decides. A shingle weighs as much as it has characters,
-so that runs of short, common words count for less.
+is looked up in an index of the items' rarest shingles. The index holds so many of them that the
+others cannot reach the threshold alone, so it misses no match. Exact weighted Jaccard similarity
+decides. A shingle weighs as much as it has characters, so that runs of short, common words count
+for less.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table, spread
@@ -17,44 +17,42 @@ from trainyard.llm.grouping import broadcast_if_small
 from trainyard.llm.texts import document_texts
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_BLOCKS, _BLOCK_BITS = 8, 8
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, radius: int = 15
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The best window for each document and item (``item_id``, ``text``) that it contains.
 
     Gives ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``; among equally
-    good windows the first. A window matches if its fingerprint is within ``radius`` bits and its
-    ``width``-word shingles reach ``threshold``. Words are runs of letters and digits, in lower
-    case. Null texts, and documents or items of fewer than ``width`` words, match nothing.
+    good windows the first. A window matches if its ``width``-word shingles reach ``threshold``. A
+    shorter item is one shingle, and so matches word for word. Words are runs of letters and digits,
+    in lower case. Null and wordless texts match nothing.
     """
-    worded = benchmark.where("item_id IS NOT NULL").select("item_id", _words().alias("words"))
-    items = lookup_table(_fingerprinted(worded.where(F.size("words") >= width).distinct(), width))
-    windows = _fingerprinted(_possible_windows(docs, items, width, threshold), width)
-    windows = lookup_table(windows.drop("shingles"))
-
-    flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
-    index = (
-        _by_block(items.select("n_words", "fingerprint").distinct())
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .selectExpr("n_words", "block", "bits ^ flip AS bits", "fingerprint AS item_fingerprint")
+    items = lookup_table(
+        benchmark.select("item_id", _words().alias("words"))
+        .where("item_id IS NOT NULL AND size(words) > 0")
+        .distinct()
+        .withColumns({"n_words": F.size("words"), "shingles": _shingles(width)})
+        .withColumn("item_weight", _weight(F.col("shingles")))
+        .withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
-    difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    close_blocks = F.array(*(F.bit_count(part) <= radius // _BLOCKS for part in _cut(difference)))
+    windows = lookup_table(_possible_windows(docs, items, width, threshold))
+
+    place = ["doc_id", "first_word", "n_words"]
+    index = broadcast_if_small(lookup_table(_rarest_shingles(items, threshold)))
     candidates = (
-        _by_block(windows)
-        .join(broadcast_if_small(lookup_table(index)), ["n_words", "block", "bits"])
-        .where(F.bit_count(difference) <= radius)
-        .where(F.col("block") == F.array_position(close_blocks, True) - 1)
-    )
-    known = items.selectExpr(
-        "item_id", "n_words", "fingerprint AS item_fingerprint", "shingles AS item_shingles"
+        windows.select(*place, F.explode(_shingles(width)).alias("shingle"))
+        .withColumn("shingle", F.xxhash64("shingle"))
+        .join(index, ["n_words", "shingle"])
+        .select(*place, "wording")
+        .distinct()
     )
+    known = items.selectExpr("item_id", "wording", "shingles AS item_shingles")
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     return (
-        candidates.join(known, ["n_words", "item_fingerprint"])
+        windows.join(candidates, place)
+        .join(broadcast_if_small(known), "wording")
         .withColumn("shingles", _shingles(width))
         .withColumn("similarity", shared / _weight(F.array_union("shingles", "item_shingles")))
         .groupBy("doc_id", "item_id")
@@ -71,7 +69,7 @@ def _words() -> Column:
 
 
 def _shingles(width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     return F.array_distinct(
         F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
     )
@@ -81,49 +79,41 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, one: total + F.length(one))
 
 
-def _fingerprinted(df: DataFrame, width: int) -> DataFrame:
-    """Add ``n_words``, ``shingles`` and their weighted SimHash ``fingerprint`` to ``words``."""
-    votes = "transform(shingles, one -> struct(xxhash64(one) AS hash, length(one) AS weight))"
-    fingerprint = """aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(bigint(
-        aggregate(votes, 0, (sum, vote) -> sum + vote.weight * (2 * getbit(vote.hash, bit) - 1)) > 0
-        ), bit))"""
-    # Passing the votes through a generator computes them once rather than once per bit.
+def _rarest_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """Per ``wording``, the hashes of shingles of which every matching window holds at least one."""
+    shingles = items.dropDuplicates(["wording"]).select(
+        "wording", "n_words", "item_weight", F.explode("shingles").alias("shingle")
+    )
+    commonest_first = Window.partitionBy("wording").orderBy(F.desc("count"), "shingle")
     return (
-        df.withColumns({"n_words": F.size("words"), "shingles": _shingles(width)})
-        .withColumn("votes", F.explode(F.array(F.expr(votes))))
-        .withColumn("fingerprint", F.expr(fingerprint))
-        .drop("votes")
+        shingles.join(shingles.groupBy("shingle").count(), "shingle")
+        .withColumn("weight_so_far", F.sum(F.length("shingle")).over(commonest_first))
+        .where(F.col("weight_so_far") / F.col("item_weight") >= threshold)
+        .select("wording", "n_words", F.xxhash64("shingle").alias("shingle"))
     )
 
 
-def _cut(fingerprint: Column) -> list[Column]:
-    mask = (1 << _BLOCK_BITS) - 1
-    return [F.shiftright(fingerprint, i * _BLOCK_BITS).bitwiseAND(mask) for i in range(_BLOCKS)]
-
-
-def _by_block(df: DataFrame) -> DataFrame:
-    return df.select("*", F.posexplode(F.array(_cut(F.col("fingerprint")))).alias("block", "bits"))
-
-
-def _with_shingle_hashes(df: DataFrame, width: int) -> DataFrame:
-    """One row per ``position`` in ``words``, with the hash of the ``shingle`` that starts there."""
+def _with_shingle_hashes(df: DataFrame, *widths: int) -> DataFrame:
+    """Per ``position`` in ``words`` and width, the hash of the ``shingle`` that starts there."""
     placed = df.select("*", F.posexplode_outer("words").alias("position", "word"))
-    following = (F.get("words", F.col("position") + shift) for shift in range(1, width))
-    return placed.withColumn("shingle", F.xxhash64("word", *following))
+    following = [F.get("words", F.col("position") + shift) for shift in range(1, max(widths))]
+    hashes = [F.xxhash64("word", *following[: width - 1]) for width in widths]
+    return placed.withColumn("shingle", F.explode(F.array(hashes)))
 
 
 def _possible_windows(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
     """The item-sized windows, less those that cannot hold ``threshold`` of any item's weight."""
-    weighed = items.select("words", "n_words", _weight(F.col("shingles")).alias("item_weight"))
+    shorter = items.where(F.col("n_words") < width).select("n_words").distinct().collect()
     vocabulary = (
-        _with_shingle_hashes(weighed, width)
-        .where(F.col("position") + width <= F.col("n_words"))
+        _with_shingle_hashes(items.select("words", "n_words", "item_weight"), width)
+        .where(f"position <= greatest(n_words - {width}, 0)")
         .withColumn("weight", F.expr(f"length(array_join(slice(words, position + 1, {width}), ' '))"))
         .groupBy("shingle", "n_words")
         .agg(F.max("weight").alias("weight"), F.min("item_weight").alias("item_weight"))
     )
     texts = document_texts(docs)
-    hits = _with_shingle_hashes(spread(texts).select("doc_id", _words().alias("words")), width)
+    worded = spread(texts).select("doc_id", _words().alias("words"))
+    hits = _with_shingle_hashes(worded, width, *(item.n_words for item in shorter))
     # Windows are grouped in stretches of n_words starts, and a hit lies in windows of two of them.
     stretches = (
         hits.join(broadcast_if_small(lookup_table(vocabulary)), "shingle")
@@ -140,7 +130,7 @@ def _possible_windows(docs: DataFrame, items: DataFrame, width: int, threshold:
     )
     starts = f"""filter(sequence(stretch, stretch + n_words - 1), start -> needed <= aggregate(
         hits, 0L, (sum, hit) ->
-        sum + if(hit.position >= start AND hit.position <= start + n_words - {width}, hit.weight, 0)
+        sum + if(hit.position - start BETWEEN 0 AND greatest(n_words - {width}, 0), hit.weight, 0)
     ))"""
     spans = (
         stretches.select("doc_id", "n_words", F.explode(F.expr(starts)).alias("first_word"))
@@ -152,5 +142,6 @@ def _possible_windows(docs: DataFrame, items: DataFrame, width: int, threshold:
         .select("doc_id", "spans", _words().alias("words"))
         .select("doc_id", "words", F.inline("spans"))
         .where("first_word + n_words <= size(words)")
-        .selectExpr("doc_id", "first_word", "slice(words, first_word + 1, n_words) AS words")
+        .withColumn("words", F.expr("slice(words, first_word + 1, n_words)"))
+        .select("doc_id", "first_word", "n_words", "words")
     )
