@@ -117,6 +117,20 @@ def test_recommender_learns_tastes_that_biases_cannot_explain(spark, per_index):
     assert predicted.agg(rmse("prediction", "rating")).first()[0] < 0.6
 
 
+def test_a_hot_movie_gets_one_fit_to_all_its_ratings(spark):
+    ratings = spark.range(300).selectExpr(
+        "id div 5 AS user_id", "id % 5 AS movie_id", "double(pmod(xxhash64(id), 5) + 1) AS rating"
+    )
+    model = RatingModel.fit(ratings, rank=2, iterations=2, penalty=0.2, max_ratings_per_index=10)
+    rows = ratings.join(model.users, "user_id").join(model.movies, "movie_id").collect()
+    for movie_id in range(5):
+        own = [row for row in rows if row.movie_id == movie_id]
+        given = np.array([row.user_factors for row in own])
+        rest = [row.rating - row.user_bias - row.movie_bias for row in own]
+        expected = np.linalg.solve(given.T @ given + 0.2 * 60 * np.eye(2), given.T @ rest)
+        np.testing.assert_allclose(own[0].movie_factors, expected, atol=1e-5)
+
+
 def test_checkpoints_are_found_by_number(spark, blobs, tmp_path):
     store = CheckpointStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no checkpoint to resume from"):

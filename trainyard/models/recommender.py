@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.batches import from_matrix, to_matrix
 from trainyard.execution import concurrently, lookup_table, materialize, task_count
 from trainyard.functions.arrays import dot
 from trainyard.functions.core import clip
@@ -46,7 +49,8 @@ class RatingModel:
 
         Repeated ratings of a pair count as their mean. ALS takes 32-bit indexes only, and gathers
         all ratings of an index in one task. So a user or movie with very many ratings deals them
-        out to several indexes, whose factors are averaged afterwards.
+        out to several indexes. That only gives the start for a last alternation, in which every
+        user and then every movie gets one fit to all of its ratings.
         """
         spark = ratings.sparkSession
         pairs = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
@@ -64,18 +68,21 @@ class RatingModel:
         user_bias = damped_mean(F.expr("rating - movie_bias"))
         users = _indexed(pairs, "user", user_bias, max_ratings_per_index)
         residuals = pairs.join(users, "user_id").select(
+            "user_id",
+            "movie_id",
             _dealt_index("user", seed).alias("user"),
             _dealt_index("movie", seed).alias("item"),
             F.expr("rating - movie_bias - user_bias AS rating"),
         )
+        residuals = materialize(residuals)
 
         als = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed)
         blocks = min(task_count(spark), count // _MIN_RATINGS_PER_BLOCK + 1)
         fitted = als.setNumBlocks(blocks).fit(residuals)
-        return cls(
-            _with_factors(users, "user", fitted.userFactors),
-            _with_factors(movies, "movie", fitted.itemFactors),
-        )
+        start = lookup_table(_with_factors(movies, "movie", fitted.itemFactors))
+        users = _solved(users, "user", residuals.join(start, "movie_id"), rank, penalty)
+        movies = _solved(movies, "movie", residuals.join(users, "user_id"), rank, penalty)
+        return cls(users, movies)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RatingModel:
@@ -131,3 +138,27 @@ def _with_factors(entities: DataFrame, side: str, factors: DataFrame) -> DataFra
         .groupBy(f"{side}_id", f"{side}_index", f"{side}_bias")
         .agg(vector_to_array(mean, "float32").alias(f"{side}_factors"))
     )
+
+
+def _solved(
+    entities: DataFrame, side: str, residuals: DataFrame, rank: int, penalty: float
+) -> DataFrame:
+    """Replace ``parts`` by each entity's ridge fit, given the other side's factors.
+
+    The normal equations are sums, so the ratings of a hot id never have to meet in one task. As in
+    ALS, the penalty grows with the number of ratings.
+    """
+
+    @F.arrow_udf("array<float>")
+    def solve(means: pa.Array) -> pa.Array:
+        systems = to_matrix(means).reshape(-1, rank, rank + 1)
+        factors = np.linalg.solve(systems[..., :-1] + penalty * np.eye(rank), systems[..., -1:])
+        return from_matrix(factors[..., 0].astype(np.float32))
+
+    (other,) = set(_SIDES) - {side}
+    given = [f"double({other}_factors[{axis}])" for axis in range(rank)]
+    products = ", ".join(f"{row} * {column}" for row in given for column in (*given, "rating"))
+    means = Summarizer.mean(array_to_vector(F.expr(f"array({products})")))
+    equations = residuals.groupBy(f"{side}_id").agg(vector_to_array(means).alias("means"))
+    solved = equations.select(f"{side}_id", solve("means").alias(f"{side}_factors"))
+    return lookup_table(entities.drop(f"{side}_parts").join(solved, f"{side}_id"))
