@@ -53,6 +53,12 @@ def test_a_model_does_not_depend_on_how_its_examples_were_partitioned(blobs):
     assert first == second
 
 
+def test_boosting_goes_on_while_the_loss_falls_slowly(blobs):
+    examples = blobs[0].withColumn("label", F.expr("int(label = 0)"))
+    slowly = Boosting(trees=5, depth=1, learning_rate=0.001)
+    assert TrainingSet(examples, "id", 3).fit_boosted(slowly).getNumTrees == 5
+
+
 def test_without_examples_the_model_is_a_constant(blobs):
     model = TrainingSet(blobs[0].limit(0), "id", 3).fit_boosted(Boosting(trees=1), balance=True)
     assert with_score(blobs[1], model).select("score").distinct().count() == 1

@@ -49,8 +49,9 @@ class Boosting:
     """The size of a boosted ensemble. Every level of every tree is one pass over the examples.
 
     Boosting ends after ``trees`` rounds, or at the first that lowers the loss on a held-out tenth of
-    the examples by less than the share ``tolerance``. Every leaf holds at least one part in
-    ``max_leaves`` of the examples' weight, which bounds their number at any ``depth``.
+    the examples by less than the share ``tolerance``: by default, only when that loss rises. Every
+    leaf holds at least one part in ``max_leaves`` of the examples' weight, which bounds their number
+    at any ``depth``.
     """
 
     trees: int = 200
@@ -58,7 +59,7 @@ class Boosting:
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     max_leaves: int | None = None
-    tolerance: float = 0.01
+    tolerance: float = 0.0
     bins: int = 32
     seed: int = DEFAULT_SEED
 

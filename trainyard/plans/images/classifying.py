@@ -34,7 +34,7 @@ CLASSIFIERS: dict[str, Callable[[TrainingSet, int], Transformer]] = {
     "network": lambda train, rounds: train.fit_network(hidden=[32], iterations=rounds),
     "forest": lambda train, rounds: train.fit_forest(rounds, depth=8, row_share=0.6),
     "boosted": lambda train, rounds: train.fit_boosted_multiclass(
-        Boosting(rounds, learning_rate=0.3, min_leaf_rows=5, tolerance=0.03)
+        Boosting(rounds, learning_rate=0.3, min_leaf_rows=5)
     ),
 }
 
