@@ -165,6 +165,23 @@ def test_language_model_uses_context_and_resumes_to_the_same_weights(spark, tmp_
         MaskedLanguageModel().train(counting, resumed, 3)
 
 
+def test_averaged_models_do_not_depend_on_partitions_or_arrow_batches(spark, tmp_path):
+    def learn(partitions, batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        rows = session.range(0, 30, 1, partitions)
+        counting = rows.selectExpr(
+            "id AS doc_id", "transform(sequence(id, id + 6000), n -> int(n % 20 + 4)) AS word_ids"
+        )
+        store = CheckpointStore(session, str(tmp_path / str(partitions)))
+        MaskedLanguageModel(Masking(vocabulary_size=25)).train(counting, store, 1)
+        points = rows.selectExpr("id", "array(sin(id), cos(id)) AS features", "id % 3 AS label")
+        layers = fit_probe(points, "id", 3, ProbeTraining(epochs=1))
+        return np.append(store.latest().weights, layers)
+
+    np.testing.assert_allclose(learn(1, 1000), learn(4, 7), atol=1e-9)
+
+
 def test_inference_does_not_depend_on_the_batch_size(spark):
     scores = batch_infer(
         lambda: lambda rows: rows @ np.array([[1, 0], [1, 2]]), "value", batch_size=2

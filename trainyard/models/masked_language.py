@@ -4,7 +4,8 @@ The model is log-bilinear (Mnih and Hinton, 2007): the embeddings of the tokens
 each weighted by its offset, add up to a state that predicts the token there. The id is predicted
 in two steps, first its group and then its place in the group (Goodman, 2001), so the loss is an
 exact cross-entropy at the cost of two small softmaxes. In each epoch the text is masked anew,
-every worker descends over its share, and the workers' weights are averaged.
+every worker descends over its share, and the workers' weights are averaged. The shares depend on the
+text alone, so every session learns the same weights.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import sum_over_partitions
+from trainyard.batches import sum_over_shards
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 from trainyard.models.probe import log_softmax
+from trainyard.models.shards import shard_count
 from trainyard.operators.masking import PAD_ID, Masking, mask_tokens
 from trainyard.operators.metrics import masked_loss
 
@@ -52,8 +54,10 @@ class MaskedLanguageModel:
         else:
             done, weights, run = 0, self._initial_weights(), 1
 
+        shards = shard_count(sequences.agg(F.sum(F.array_size("word_ids"))).first()[0] or 0)
         for epoch in range(done + 1, until_epoch + 1):
-            weights, targets, loss = self._epoch(self._masked(sequences, f"epoch {epoch}"), weights)
+            masked = self._masked(sequences, f"epoch {epoch}")
+            weights, targets, loss = self._epoch(masked, shards, weights)
             logger.info("epoch %d: mean loss %s over %d masked tokens", epoch, loss, targets)
             details = {"settings": asdict(self), "run": run, "n_masked": targets, "loss": loss}
             store.save(Checkpoint(epoch, weights, details))
@@ -76,7 +80,8 @@ class MaskedLanguageModel:
 
     def _masked(self, sequences: DataFrame, occasion: str) -> DataFrame:
         draws = Draws(self.seed, f"mask for {occasion}", "doc_id")
-        return mask_tokens(sequences, "word_ids", draws, self.masking)["src_tokens", "tgt_tokens"]
+        masked = mask_tokens(sequences, "word_ids", draws, self.masking)
+        return masked["doc_id", "src_tokens", "tgt_tokens"]
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         side = math.isqrt(self.masking.vocabulary_size - 1) + 1
@@ -105,7 +110,9 @@ class MaskedLanguageModel:
         named["place_bias"][:], named["group_bias"][:] = np.log(zipf), np.log(zipf.sum(axis=1))
         return weights
 
-    def _epoch(self, masked: DataFrame, start: np.ndarray) -> tuple[np.ndarray, int, float | None]:
+    def _epoch(
+        self, masked: DataFrame, shards: int, start: np.ndarray
+    ) -> tuple[np.ndarray, int, float | None]:
         """The averaged weights, the number of targets and their mean loss."""
         shared = masked.sparkSession.sparkContext.broadcast(start.astype(np.float32))
 
@@ -117,7 +124,7 @@ class MaskedLanguageModel:
                 seen += len(targets)
             return np.append(seen * weights.astype(np.float64), [seen, loss])
 
-        sums = sum_over_partitions(masked, descend, len(start) + 2)
+        sums = sum_over_shards(masked, shards, descend, len(start) + 2)
         shared.unpersist()
         seen, loss = int(sums[-2]), float(sums[-1])
         return (sums[:-2] / seen, seen, loss / seen) if seen else (start, 0, None)
@@ -126,7 +133,7 @@ class MaskedLanguageModel:
         """Shuffled mini-batches of the positions with a target: the ids around, and the target."""
         dice = np.random.default_rng(self.seed)
         for batch in batches:
-            shown, targets = (column.flatten().to_numpy() for column in batch.columns)
+            shown, targets = (column.flatten().to_numpy() for column in batch.columns[1:])
             text_no = np.repeat(np.arange(len(batch)), batch["src_tokens"].value_lengths())
             shuffled = dice.permutation(np.flatnonzero(targets != PAD_ID))
             for first in range(0, len(shuffled), self.targets_per_step):

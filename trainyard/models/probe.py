@@ -2,6 +2,7 @@
 
 In an epoch every worker runs mini-batch descent over its share of the examples, and the workers'
 weights are then averaged (Zinkevich et al., 2010): one Spark job, however many steps it holds.
+The shares depend on the examples alone, so every session learns the same layer.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import sum_over_partitions, to_matrix
+from trainyard.batches import sum_over_shards, to_matrix
 from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.models.shards import training_shards
+from trainyard.models.shards import shard_count
 from trainyard.operators.matrices import component_stats
 
 
@@ -45,10 +46,10 @@ def fit_probe(
     """The layer after each epoch: a column per class, a row per feature, and the biases last."""
     stats = component_stats(examples, "features")
     mean, scale = stats.mean, np.where(stats.deviation > 1e-12, stats.deviation, 1.0)
-    examples = training_shards(examples, key, stats.count * len(mean))
+    examples, shards = examples[key, "features", "label"], shard_count(stats.count * len(mean))
     weights, layers = np.zeros((len(mean) + 1, classes)), []
     for epoch in range(training.epochs):
-        weights = _epoch(examples, weights, mean, scale, epoch, training)
+        weights = _epoch(examples, shards, weights, mean, scale, epoch, training)
         # The descent sees standardised features; the returned layer takes them as they are.
         slopes = weights[:-1] / scale[:, None]
         layers.append(np.vstack([slopes, weights[-1] - mean @ slopes]))
@@ -57,6 +58,7 @@ def fit_probe(
 
 def _epoch(
     examples: DataFrame,
+    shards: int,
     start: np.ndarray,
     mean: np.ndarray,
     scale: np.ndarray,
@@ -80,7 +82,7 @@ def _epoch(
             seen += len(batch)
         return np.append(seen * weights, seen)
 
-    sums = sum_over_partitions(examples, descend, start.size + 1)
+    sums = sum_over_shards(examples, shards, descend, start.size + 1)
     return (sums[:-1] / max(sums[-1], 1)).reshape(start.shape)
 
 
