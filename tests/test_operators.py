@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from difflib import SequenceMatcher
 
@@ -13,6 +14,7 @@ from tests.sentences import assert_deleted, assert_inserted, assert_replaced, as
 from tests.support import tuples
 from trainyard.execution import collect_bounded, local_frame, lookup_table
 from trainyard.operators import encoding, metrics
+from trainyard.operators.conversations import prompt_histories
 from trainyard.operators.fuzzy import fuzzy_join
 from trainyard.operators.interactions import sparse_profiles
 from trainyard.operators.joins import RowPool, lookup_join
@@ -191,3 +193,15 @@ def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
                 v.variant.split()[0] for v in variants if (v.id, v.method) == (3, method)
             } == synonyms["big"]
         )
+
+
+def test_prompts_of_a_long_conversation_are_built_from_blocks(spark):
+    # These chat turns are made up for the test.
+    log = [(1, n, "assistant" if n % 3 else "user", f"line {n}") for n in range(100)]
+    turns = local_frame(spark, log[::-1] + log, "conv_id long, turn long, role string, text string")
+    prompts = prompt_histories(turns, [("system", "hi")])
+    plan = prompts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[conv_id#\w+\]", plan)
+    assert sorted((r.message_no, list(map(tuple, r.messages))) for r in prompts.collect()) == [
+        (n, [("system", "hi"), *(row[2:] for row in log[: n + 1])]) for n in range(0, 100, 3)
+    ]

@@ -124,6 +124,21 @@ def test_sessions_take_late_turns_and_an_earlier_exit(spark, inbox, output):
     ]
 
 
+def test_sessions_keep_nothing_that_follows_their_exit(spark, inbox, output):
+    # These chat turns are made up for the test.
+    def turn(number, text):
+        return {"conv_id": 1, "turn": number, "role": "user", "text": text}
+
+    inbox.deliver(turn(0, "hello"), turn(1, "bye"), turn(2, "surplus"))
+    track_sessions(spark, inbox.path, output)
+    inbox.deliver(turn(3, "more surplus"))
+    assert tuples(track_sessions(spark, inbox.path, output)) == [
+        (1, True, 1, 1, [("user", "hello")])
+    ]
+    state = str(spark.read.format("statestore").load(f"{output}/progress").collect())
+    assert "hello" in state and "surplus" not in state
+
+
 def test_each_good_request_gets_one_map_of_predictions(spark, inbox, output, tmp_path):
     schema = "{0}_id long, {0}_index int, {0}_bias double, {0}_factors array<float>"
     sides = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, task_count
 from trainyard.functions.core import ColumnOrName, as_column, constant
-from trainyard.operators.ordering import with_running_sums
+from trainyard.operators.ordering import with_position, with_running_sums
 
 EXIT_WORDS = ("exit", "quit", "bye")
 
@@ -68,25 +68,26 @@ def prompt_histories(turns: DataFrame, preamble: Sequence[tuple[str, str]]) -> D
 
     The last prompt holds the whole conversation, so gathering it costs no more memory than one
     result row. The result grows with the square of a conversation's length, however, so the
-    prompts of a long conversation are built by many tasks.
+    messages are packed in blocks, and each block is sent to the stretches of prompts that hold it.
+    Both the blocks and the stretches of a long conversation are dealt out to many tasks.
     """
-    stride = _MESSAGES_PER_TASK_ROW
+    stride, tasks = _MESSAGES_PER_TASK_ROW, task_count(turns.sparkSession)
+    messages = materialize(complete_messages(turns).distinct())
     stretches = (
-        complete_messages(turns)
-        .groupBy("conv_id")
-        .agg(message_log().alias("log"))
-        .selectExpr("conv_id", "log", f"explode(sequence(0, size(log) - 1, {stride})) AS start")
-        .selectExpr("conv_id", "start", f"slice(log, 1, start + {stride}) AS log")
-    )
-    later = stretches.where("start > 0").repartition(
-        task_count(turns.sparkSession), "conv_id", "start"
+        with_position(messages, MESSAGE_FIELDS, ["conv_id"], size="n_messages")
+        .withColumn("block", F.expr(f"int(position - position % {stride})"))
+        .repartition(tasks, "conv_id", "block")
+        .groupBy("conv_id", "block", "n_messages")
+        .agg(message_log().alias("part"))
+        .withColumn("start", F.expr(f"explode(sequence(block, int(n_messages) - 1, {stride}))"))
+        .repartition(tasks, "conv_id", "start")
+        .groupBy("conv_id", "start")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(block, part))).part) AS log"))
     )
     opening = constant([{"role": role, "text": text} for role, text in preamble], _MESSAGE_LIST)
     so_far = without_turns(F.expr("slice(log, 1, message_no + 1)"))
     return (
-        stretches.where("start = 0")
-        .unionByName(later)
-        .selectExpr("conv_id", "log", "explode(sequence(start, size(log) - 1)) AS message_no")
+        stretches.withColumn("message_no", F.expr("explode(sequence(start, size(log) - 1))"))
         .where("log[message_no].role = 'user'")
         .select(
             "conv_id",

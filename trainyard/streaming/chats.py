@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from trainyard.operators.conversations import complete_messages, is_exit, message_log, without_turns
+from trainyard.operators.conversations import complete_messages, is_exit
 from trainyard.sources.datasets import CONVERSATIONS
 from trainyard.storage import scratch_folder
 from trainyard.streaming.runner import read_output, read_stream, run_stream
@@ -14,6 +19,7 @@ _SESSION_SCHEMA = (
     "conv_id long, closed boolean, exit_turn long, n_messages int,"
     " history array<struct<role: string, text: string>>"
 )
+_STATE_SCHEMA = "log array<struct<turn: long, role: string, text: string, exits: boolean>>"
 
 
 def track_sessions(
@@ -21,23 +27,15 @@ def track_sessions(
 ) -> DataFrame:
     """Keep each session's history, closing it at an exit word, and return the current sessions.
 
-    A session's state is the set of its messages, so turns may come twice, late or out of order.
-    Each batch writes the new row of just the sessions that it touched.
+    A session's state is the set of its messages up to the earliest exit, so turns may come twice,
+    late or out of order. Each batch writes the new row of just the sessions that it touched.
     """
-    exits = F.transform("log", lambda message: is_exit(message["role"], message["text"]))
-    before_first_exit = F.array_position(F.array_append(exits, True), True) - 1
+    messages = complete_messages(read_stream(spark, CONVERSATIONS, turns))
     sessions = (
-        complete_messages(read_stream(spark, CONVERSATIONS, turns))
+        messages.mapInArrow(_without_nearby_copies, messages.schema)
+        .withColumn("exits", is_exit("role", "text"))
         .groupBy("conv_id")
-        .agg(message_log().alias("log"))
-        .withColumn("n_messages", before_first_exit.cast("int"))
-        .select(
-            "conv_id",
-            F.expr("n_messages < size(log) AS closed"),
-            F.expr("get(log, n_messages).turn AS exit_turn"),
-            "n_messages",
-            without_turns(F.slice("log", 1, "n_messages")).alias("history"),
-        )
+        .applyInPandasWithState(_updated, _SESSION_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout")
     )
     run_stream(
         sessions,
@@ -49,6 +47,35 @@ def track_sessions(
     return current_sessions(spark, output)
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats ahead of the shuffle, after which a storm of retries would hit one task."""
+    for batch in batches:
+        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
+
+
+def _updated(
+    key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A session's new row. Its exit can only move earlier, so what follows it is dropped."""
+    log = [tuple(message) for message in state.get[0]] if state.exists else []
+    for frame in arrivals:
+        log = sorted({*log, *(tuple(row[1:]) for row in frame.to_numpy(object).tolist())})
+        log = log[: next((at + 1 for at, (*_, exits) in enumerate(log) if exits), None)]
+    state.update((log,))
+
+    last_turn, *_, closed = log[-1]
+    history = [{"role": role, "text": text} for _, role, text, exits in log if not exits]
+    session = {
+        "conv_id": key[0],
+        "closed": closed,
+        "exit_turn": last_turn if closed else None,
+        "n_messages": len(history),
+        "history": history,
+    }
+    yield pd.DataFrame([session], dtype=object)
+
+
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:
     """One row per session, as of the last finished batch. Works while the stream is running."""
     versions = read_output(spark, output, "sessions", _SESSION_SCHEMA)
