@@ -72,12 +72,13 @@ def test_kernel_total_is_accurate_at_any_spread_despite_an_outlier(spark, scale)
     assert kernel_total(layout).first()[0] == pytest.approx(exact, rel=0.002)
 
 
-def test_layout_grows_from_few_landmarks_level_by_level(spark):
+def test_every_point_takes_the_whole_descent(spark):
     points = clusters(1000, 6)
-    settings = Tsne(perplexity=10, landmarks=60, sweeps=2, block_rows=400)
+    settings = Tsne(perplexity=10, block_rows=400)
     layout = tsne_layout(frame(spark, points), settings)
     positions = np.array(tuples(layout.points.drop("vector")))[:, 1:]
     assert len(np.unique(positions, axis=0)) == 1000 and trustworthiness(points, positions) > 0.97
-    *coarse, first, second = layout.history.orderBy("step").collect()
-    assert coarse[-1].n_points < 100 and first.n_points == 1000 and layout.steps == 500 + 4 * 40
+    history = layout.history.orderBy("step").collect()
+    assert {row.n_points for row in history} == {1000} and layout.steps == history[-1].step == 600
+    *_, first, second = history
     assert 0 < second.divergence < first.divergence

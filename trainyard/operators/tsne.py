@@ -1,47 +1,36 @@
 """Two-dimensional t-SNE layouts of tables of any size.
 
 Plain t-SNE takes hundreds of steps that each need all positions, which would be hundreds of
-shuffles. So the layout is built from coarse to fine:
-
-1. A bounded random sample, the landmarks, is laid out in full, starting from its principal
-   components. That settles the overall arrangement.
-2. Up to sixteen times as many points are placed at the nearest point that has a position.
-3. A few sweeps descend on the true objective for those points. A sweep deals them into random
-   blocks. A point is attracted by its neighbours, wherever they were after the last sweep, and
-   repelled by its block, which stands for everyone (the random batch method of Jin, Li and Liu,
-   2020). Blocks move independently, so one shuffle pays for many steps.
-
-Steps 2 and 3 repeat until all points are placed. The last level takes nearly all of the work.
+shuffles. So all points start from their principal components and descend in sweeps. A sweep deals
+them into random blocks. A point is attracted by its neighbours, wherever they were after the last
+sweep, and repelled by its block, which stands for everyone (the random batch method of Jin, Li and
+Liu, 2020). Blocks move independently, so one shuffle pays for many steps.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
-from trainyard.execution import concurrently, local_frame, materialize, task_count
+from trainyard.execution import local_frame, lookup_table, materialize, task_count
 from trainyard.functions.draws import DEFAULT_SEED, Draws
-from trainyard.operators.affinities import calibrate, conditional_affinities, symmetrize
+from trainyard.operators.affinities import conditional_affinities, symmetrize
 from trainyard.operators.descent import Descent
 from trainyard.operators.distances import closest
-from trainyard.operators.matrices import center_and_scale, principal_directions
-from trainyard.operators.neighbours import nearest_neighbours, neighbour_graph
-from trainyard.operators.selection import random_rows
-
-logger = logging.getLogger(__name__)
+from trainyard.operators.matrices import center_and_scale, with_principal_components
+from trainyard.operators.neighbours import neighbour_graph
 
-_GROWTH_PER_LEVEL = 16
-_STARTING_SPREAD = 1e-4
+# Neighbours that stand still during a sweep keep a layout from growing, so it starts at full size.
+_STARTING_SPREAD = 5.0
+_EARLY_SHARE = 0.25
 _NEIGHBOUR_RECALL = 0.9
-_REPORT_EVERY = 50
 _HISTORY_SCHEMA = "n_points long, step int, divergence double"
 
 # Neighbours move at the same time, so a full move would overshoot.
@@ -50,14 +39,12 @@ _SWEEP_DAMPING = 0.8
 
 @dataclass(frozen=True)
 class Tsne:
-    """The settings of a layout. ``sweeps`` is their number per level."""
+    """The settings of a layout. Every point takes every step of every sweep."""
 
     perplexity: float = 30.0
     learning_rate: float = 200.0
-    landmarks: int = 500
-    landmark_steps: int = 500
-    sweeps: int = 3
-    steps_per_sweep: int = 40
+    sweeps: int = 40
+    steps_per_sweep: int = 15
     block_rows: int = 1000
     seed: int = DEFAULT_SEED
 
@@ -119,70 +106,40 @@ def _positions(points: pa.Table) -> np.ndarray:
 
 
 def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
-    """One level: place the nodes by a coarser layout, then sweep."""
-
-    def link() -> DataFrame:
-        graph = neighbour_graph(nodes, settings.neighbours, _NEIGHBOUR_RECALL)
-        return materialize(symmetrize(conditional_affinities(graph, settings.perplexity), count))
-
-    place = _by_landmarks if count <= settings.landmarks * _GROWTH_PER_LEVEL else _by_coarser_level
-    edges, (points, history, steps) = concurrently(
-        nodes.sparkSession, link, lambda: place(nodes, count, settings)
-    )
-    for _ in range(settings.sweeps):
+    graph = neighbour_graph(nodes, settings.neighbours, _NEIGHBOUR_RECALL)
+    edges = materialize(symmetrize(conditional_affinities(graph, settings.perplexity), count))
+    points, steps = lookup_table(_starting_points(nodes, settings.seed)), 0
+    costs = local_frame(nodes.sparkSession, [], "step int, cost double")
+    for sweep in range(settings.sweeps):
         steps += settings.steps_per_sweep
         draws = Draws(settings.seed, f"blocks until step {steps}", "id")
-        points = materialize(_sweep(points, edges, count, draws, settings))
-        history = history.union(points.agg(F.count("*"), F.lit(steps), F.sum("cost")))
-    return Layout(points, history, steps)
-
-
-def _by_coarser_level(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
-    is_kept = Draws(settings.seed, f"thinning {count}", "id").below(_GROWTH_PER_LEVEL) == 0
-    fewer = materialize(nodes.where(is_kept))
-    coarse = _lay_out(fewer, fewer.count(), settings)
-    nearest = nearest_neighbours(nodes, fewer, k=1, recall=_NEIGHBOUR_RECALL)
-    placed = nearest.join(coarse.points.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
-    return coarse._replace(points=materialize(placed.select("id", "x", "y")))
-
-
-def _by_landmarks(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
-    sample = random_rows(nodes, "id", settings.landmarks, count, settings.seed).toArrow()["vector"]
-    vectors = to_matrix(sample)
-    affinities = _dense_affinities(vectors, settings)
-    sources, targets = np.nonzero(affinities)
-
-    centred = vectors - vectors.mean(axis=0)
-    components = centred @ principal_directions(centred.T @ centred, 2).T
-    # A little noise lets points that lie on one line leave it.
-    noise = np.random.default_rng(settings.seed).normal(0, 0.01, components.shape)
-    start = _STARTING_SPREAD * (components / (components.std() or 1.0) + noise)
-
-    descent = Descent(start, sources, affinities[sources, targets], settings.learning_rate)
-    progress = []
-    for step in range(1, settings.landmark_steps + 1):
-        descent.step(descent.positions[targets], early=2 * step <= settings.landmark_steps)
-        if step % _REPORT_EVERY == 0:
-            progress.append((len(vectors), step, float(descent.edge_costs().sum())))
-            logger.info("t-SNE of %d landmarks, step %d: divergence %.4f", *progress[-1])
-
-    x, y = descent.positions.T
-    placed = place_by_landmarks(nodes, pa.table({"vector": sample, "x": x, "y": y}), k=1)
-    history = local_frame(nodes.sparkSession, progress, _HISTORY_SCHEMA)
-    return Layout(materialize(placed.drop("vector")), history, settings.landmark_steps)
-
-
-def _dense_affinities(vectors: np.ndarray, settings: Tsne) -> np.ndarray:
-    size = len(vectors)
-    with_self = closest(vectors, vectors, settings.neighbours + 1)
-    rows, columns, distances = (found.reshape(size, -1)[:, 1:] for found in with_self)
-    conditional = np.zeros((size, size))
-    conditional[rows, columns] = calibrate(np.square(distances), settings.perplexity)
-    return (conditional + conditional.T) / (2 * size)
+        early = sweep < int(_EARLY_SHARE * settings.sweeps)
+        # Checkpoints would inherit size estimates, which every sweep squares.
+        points = lookup_table(_sweep(points, edges, count, draws, early, settings))
+        costs = costs.union(points.select(F.lit(steps), "cost"))
+    history = costs.groupBy("step").agg(
+        F.count("*").alias("n_points"), F.sum("cost").alias("divergence")
+    )
+    return Layout(points, history.select("n_points", "step", "divergence").orderBy("step"), steps)
+
+
+def _starting_points(nodes: DataFrame, seed: int) -> DataFrame:
+    projected = materialize(with_principal_components(nodes).select("id", "components"))
+    size = projected.selectExpr("sqrt(avg(pow(components[0], 2) + pow(components[1], 2)) / 2)")
+    scale = size.first()[0] or 1.0
+
+    def start(index: int, axis: str) -> Column:
+        # A little noise lets points that lie on one line leave it.
+        noise = Draws(seed, f"starting {axis}", "id").normal(deviation=0.01)
+        place = _STARTING_SPREAD * (F.col("components")[index] / scale + noise)
+        # Single precision hides the order in which the covariances were summed.
+        return place.cast("float").cast("double").alias(axis)
+
+    return projected.select("id", start(0, "x"), start(1, "y"))
 
 
 def _sweep(
-    points: DataFrame, edges: DataFrame, count: int, draws: Draws, settings: Tsne
+    points: DataFrame, edges: DataFrame, count: int, draws: Draws, early: bool, settings: Tsne
 ) -> DataFrame:
     """New positions after one sweep, with each point's share ``cost`` of the divergence."""
 
@@ -197,7 +154,7 @@ def _sweep(
 
         descent = Descent(start, sources, p, settings.learning_rate)
         for _ in range(settings.steps_per_sweep):
-            descent.step(neighbours)
+            descent.step(neighbours, early)
         x, y = (start + _SWEEP_DAMPING * (descent.positions - start)).T
         costs = share * (descent.edge_costs() - p * math.log(share))
         cost = np.bincount(sources, costs, len(block))
