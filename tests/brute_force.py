@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from trainyard.statements import read_statements
 
 
-def split_text(text, separators=("\n\n", "\n", " ")):
+def split_text(text, separators=("\n\n", "\n", " "), overlap=0):
     """Untrimmed chunks of at most 500 code points."""
     while separators and separators[0] not in text:
         separators = separators[1:]
@@ -15,15 +15,18 @@ def split_text(text, separators=("\n\n", "\n", " ")):
         pieces = [head, *(separators[0] + piece for piece in others)]
     else:
         pieces = list(text)
-    chunks = [""]
+    chunks, current = [], []
     for piece in pieces:
         if len(piece) >= 500:
-            chunks += [*split_text(piece, separators[1:]), ""]
-        elif len(chunks[-1] + piece) > 500:
-            chunks.append(piece)
-        else:
-            chunks[-1] += piece
-    return chunks
+            chunks += ["".join(current), *split_text(piece, separators[1:], overlap)]
+            current = []
+            continue
+        if len("".join(current) + piece) > 500:
+            chunks.append("".join(current))
+            while len("".join(current)) > min(overlap, 500 - len(piece)):
+                del current[0]
+        current.append(piece)
+    return [*chunks, "".join(current)]
 
 
 def position(venue):

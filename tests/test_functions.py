@@ -6,7 +6,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,13 +43,30 @@ def test_similarity_of_club_names(spark):
     assert evaluate(spark, ratio, pairs, "array<string>") == pytest.approx([0.923077, 0.810811])
 
 
-@given(st.lists(st.sampled_from(["\n", " ", "a", "b" * 249, "c" * 499]), max_size=25).map("".join))
+PIECES = st.sampled_from(["\n", " ", "a", "d" * 60, "b" * 249, "c" * 499])
+
+
+@given(st.lists(PIECES, max_size=25).map("".join))
+@settings(deadline=None)
 def test_chunks_lose_nothing_and_agree_with_the_plain_recursion(text):
-    found = list(chunks._chunks(text, 500, chunks.SEPARATORS))
+    found = list(chunks._chunks(text, 500, 0, chunks.SEPARATORS))
     assert "".join(found) == text and all(len(chunk) <= 500 for chunk in found)
     assert list(filter(None, found)) == list(filter(None, split_text(text)))
 
 
+@given(st.lists(PIECES, max_size=25).map("".join))
+@settings(deadline=None)
+def test_overlapping_chunks_agree_with_the_plain_recursion(text):
+    found = chunks._chunks(text, 500, 100, chunks.SEPARATORS)
+    assert list(filter(None, found)) == list(filter(None, split_text(text, overlap=100)))
+
+
+def test_text_without_separators_overlaps_too(spark):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 1200)))
+    (found,) = evaluate(spark, chunks.text_chunks("value", overlap=100), [text])
+    assert found == [text[:500], text[400:900], text[800:]]
+
+
 def test_grams_never_split_a_code_point(spark):
     assert evaluate(spark, character_grams("value", 2, 3), ["a🙂\n", "a"]) == [
         ["a🙂", "🙂\n", "a🙂\n"], []

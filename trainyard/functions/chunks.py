@@ -21,7 +21,8 @@ def _chunks(text: str, size: int, overlap: int, separators: Sequence[str]) -> It
     """Cut before the best separator that occurs, and pack the pieces greedily."""
     present = [separator for separator in separators if separator in text]
     if len(text) < size or not present:
-        yield from (text[start : start + size] for start in range(0, len(text), size))
+        starts = range(0, max(len(text) - overlap, 1), size - overlap)
+        yield from (text[start : start + size] for start in starts)
         return
     cuts = [match.start() for match in re.finditer(re.escape(present[0]), text)]
     chunk_start = 0
@@ -43,6 +44,8 @@ def text_chunks(text: ColumnOrName, size: int = 500, overlap: int = 0) -> Column
     A passage starts with as many last pieces of the one before as fit into ``overlap`` code points.
     Where one passage ends depends on where the last one did, so this is a loop in Python.
     """
+    if not 0 <= overlap < size:
+        raise ValueError(f"the overlap must lie between 0 and {size - 1}, got {overlap}")
 
     def passages(text: str | None) -> list[str]:
         chunks = _chunks(text or "", size, overlap, SEPARATORS)
