@@ -132,10 +132,8 @@ class TrainingSet:
         booster = GBTClassifier(**boosting.parameters())
         booster.setFeaturesCol(VECTOR).setProbabilityCol(PROBABILITY)
         booster.setRawPredictionCol("").setPredictionCol("")
-        if balance and self.size:
-            positives = examples.where("label = 1").count()
-            class_size = F.when(F.col("label") == 1, positives).otherwise(self.size - positives)
-            examples = examples.withColumn("weight", self.size / 2 / class_size)
+        if balance:
+            examples = with_balancing_weights(examples)
             booster.setWeightCol("weight")
         return booster.fit(examples)
 
@@ -170,6 +168,13 @@ class TrainingSet:
         return Pipeline(stages=[bounder, scaler, network]).fit(self._classified())
 
 
+def with_balancing_weights(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` under which the rows of each ``label``, 0 or 1, total half of all rows."""
+    rows, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    class_size = F.when(F.col("label") == 1, positives).otherwise(rows - positives)
+    return examples.withColumn("weight", rows / 2 / class_size)
+
+
 class _OneAgainstRest(Transformer):
     """Like MLlib's ``OneVsRestModel``, but gives probabilities and scores inside the JVM."""
 
