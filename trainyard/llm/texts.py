@@ -26,6 +26,12 @@ def document_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def token_sequences(encoded: DataFrame) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of the rows that have an id. Null ids and lists hold nothing."""
+    ids = "CAST(coalesce(array_compact(token_ids), array()) AS array<long>) AS token_ids"
+    return encoded.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", ids)
+
+
 def fold_case(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII takes the much faster ``lower``."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -40,6 +46,32 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def id_chunks(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+    """Runs of a few megabytes of ``token_ids``: each ``doc_id``, their bounds and all their ids."""
+    for batch in batches:
+        lists = batch["token_ids"]
+        bounds, ids = offsets_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        for start, stop in runs(bounds[1:] * ids.itemsize // _CHUNK_BYTES):
+            cuts = bounds[start : stop + 1]
+            yield batch["doc_id"].to_numpy()[start:stop], (cuts - cuts[0], ids[cuts[0] : cuts[-1]])
+
+
+def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string starts and the last one ends, and the bytes of all of them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def assembled(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The large strings or binaries that lie between ``bounds`` in ``data``."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and stop of each run of equal values."""
     if len(values):
