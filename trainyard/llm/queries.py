@@ -15,9 +15,15 @@ from trainyard.llm.jaccard import JaccardJoin
 from trainyard.llm.language import LanguageIdentifier
 from trainyard.llm.licenses import scan_licenses
 from trainyard.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
+from trainyard.llm.negatives import NegativeMiner
+from trainyard.llm.search import LexicalSearch
 from trainyard.llm.substrings import remove_repeated_substrings
+from trainyard.llm.token_files import TokenFiles
+from trainyard.llm.word_tokenizer import WordTokenizer
+from trainyard.storage import scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,9 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def multilingual_codec(spark: SparkSession, folder: str | None = None) -> BytePairCodec:
-    """The codec of the multilingual vocabulary in ``folder``, by default ``TOKENIZER_DIR``."""
-    return BytePairCodec(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    """The codec of the multilingual vocabulary."""
+    return BytePairCodec(spark, vocabulary_path(RANK_FILE, folder))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +104,25 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, read back from token files of all of them."""
+    tokenizer = WordTokenizer(spark, vocabulary_path(WORD_TOKENIZER_FILE), END_OF_DOCUMENT)
+    files = TokenFiles(spark, scratch_folder(spark, "token-files"))
+    files.write_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    stored = files.read(as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every hundredth vector, with every seventh label moved on by one."""
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return NegativeMiner().mine(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalSearch(top=20).rank(docs, items)
