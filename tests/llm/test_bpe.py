@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from trainyard.llm.bpe import SPLIT_PATTERN, Transducer, decode_stream, read_ranks, unpack_ids
+from tests.support import tuples
+from trainyard.llm.bpe import SPLIT_PATTERN, BatchCodec, decode_stream, read_ranks
 from trainyard.llm.queries import RANK_FILE, multilingual_codec
+from trainyard.llm.transducer import Transducer
 
 
 @pytest.fixture(scope="module")
@@ -28,44 +30,70 @@ def expected_ids(ranks):
 
 
 @pytest.fixture(scope="module")
-def transducer(ranks):
-    return Transducer(ranks)
+def codec(ranks):
+    return BatchCodec(ranks)
 
 
-@pytest.fixture(scope="module")
-def found_ids(transducer):
-    return lambda text: np.frombuffer(transducer.encode(text), "<u4").tolist()
+def encoded(codec, texts):
+    bounds, ids = codec.encode(texts if isinstance(texts, pa.Array) else pa.array(texts))
+    return [part.tolist() for part in np.split(ids, bounds[1:-1])]
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.text("aeinrst 's\n\t\x1c\x85\u00a0\u2028.-01éñ日本語🙂", max_size=80))
-def test_any_text_is_encoded_like_tiktoken(found_ids, expected_ids, text):
-    assert found_ids(text) == expected_ids(text)
+@given(st.text("aeinrst 's\n\t\x00\x1c\x85  .-01éñ日本語🙂", max_size=80))
+def test_any_text_is_encoded_like_tiktoken(codec, expected_ids, text):
+    assert encoded(codec, [text]) == [expected_ids(text)]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("aet  's\n\x1c\x85\u00a0\u1680\u2028\u3000.0é日", max_size=20), min_size=2))
-def test_a_batch_is_encoded_like_its_texts_one_by_one(transducer, expected_ids, texts):
-    packed = transducer.encode_all(pa.array(texts)[1:]).to_pylist()
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [*map(expected_ids, texts[1:])]
+@given(st.lists(st.text("aet  's\n\x1c\x85   　.0é日", max_size=20), min_size=2))
+def test_a_batch_is_encoded_like_its_texts_one_by_one(codec, expected_ids, texts):
+    assert encoded(codec, pa.array(texts)[1:]) == [*map(expected_ids, texts[1:])]
 
 
-def test_long_runs_of_tokens_are_encoded_like_tiktoken(ranks, found_ids, expected_ids):
+def test_long_runs_of_tokens_are_encoded_like_tiktoken(ranks, codec, expected_ids):
     tokens = random.Random(1).choices([token for token in ranks if b" " not in token], k=5000)
-    for text in (b"".join(tokens).decode(errors="ignore"), "a" * 20_001, "." * 999, " " * 999):
-        assert found_ids(text) == expected_ids(text)
+    texts = [b"".join(tokens).decode(errors="ignore"), "a" * 20_001, "." * 999, " " * 999]
+    texts += [sign * count for sign in ".-ㅋ" for count in range(1, 90)]
+    assert encoded(codec, texts) == [*map(expected_ids, texts)]
+
+
+def test_tokens_are_written_after_a_bounded_lookahead(ranks):
+    piece, sizes = "".join(prose(2, 2000)).encode(), {i: len(token) for token, i in ranks.items()}
+    unread, written = iter(piece), 0
+    for token in Transducer(ranks, 1 << 20).stream(unread):
+        written += sizes[token]
+        assert len(piece) - unread.__length_hint__() - written <= 16
+    assert written == len(piece)
+
+
+def test_full_caches_forget_without_changing_any_id(ranks, expected_ids):
+    budget, pool_before = 1 << 17, pa.total_allocated_bytes()
+    tight = BatchCodec(ranks, cache_bytes=budget)
+    texts = [" ".join(prose(seed % 4, 2000)) for seed in range(6)]
+    assert encoded(tight, texts[:1]) == [expected_ids(texts[0])]
+    tracemalloc.start()
+    assert all(encoded(tight, [text]) == [expected_ids(text)] for text in texts)
+    grown, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert grown < 2 * budget and pa.total_allocated_bytes() - pool_before < 2 << 20
 
 
 def test_a_split_character_waits_for_its_last_byte():
-    tokens = {0: b"a\xe2", 1: b"\x82", 2: b"\xac"}
-    assert list(decode_stream(tokens, [[0], [1], [2, 0]])) == ["a", "", "€a", "\ufffd"]
+    assert list(decode_stream([b"a\xe2", b"\x82", b"\xaca\xe2"])) == ["a", "", "€a", "�"]
 
 
-def test_columns_make_the_round_trip(spark, expected_ids):
+def test_tables_make_the_round_trip(spark, expected_ids):
     texts = [*ODD_TEXTS, "<|endoftext|>", " 日本🙂".join(prose(1, 5000))]
+    expected = sorted((i, texts[i] or "") for i in [*range(len(texts)), 3])
     codec = multilingual_codec(spark)
-    packed = codec.encode(F.col("text"))
-    columns = "text", unpack_ids(packed), codec.decode(packed)
-    for text, ids, decoded in documents(spark, texts, [3]).select(*columns).collect():
-        assert ids == expected_ids(text or "") and decoded == (text or "")
-    assert documents(spark, []).select(*columns).collect() == []
+    tokens = codec.encode(documents(spark, texts, [3]))
+    assert tuples(tokens) == [(i, ids := expected_ids(text), len(ids)) for i, text in expected]
+    assert tuples(codec.decode(tokens)) == expected
+    assert codec.decode(codec.encode(documents(spark, []))).collect() == []
+
+
+def test_null_and_unknown_ids_are_decoded_too(spark, expected_ids):
+    rows = [(0, None), (1, [None, *expected_ids("é")]), (2, [-1, 10**6]), (None, [1])]
+    tokens = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    assert tuples(multilingual_codec(spark).decode(tokens)) == [(0, ""), (1, "é"), (2, "�" * 2)]

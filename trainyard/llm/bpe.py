@@ -1,20 +1,29 @@
-"""Byte-level byte-pair encoding by a lazily built transducer, and streaming decoding."""
+"""Byte-level byte-pair encoding of documents, and streaming decoding."""
 
 from __future__ import annotations
 
 import base64
 import codecs
-import struct
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from trainyard.llm.texts import offsets_of, text_chunks
+from pyspark.sql import DataFrame, SparkSession
+
+from trainyard.execution import spread
+from trainyard.llm.memo import Sequences, WordMemo, as_binary
+from trainyard.llm.texts import (
+    cut_at,
+    document_texts,
+    flattened,
+    id_chunks,
+    offsets_of,
+    text_chunks,
+    token_sequences,
+)
+from trainyard.llm.transducer import Transducer
 
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,11 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all white space characters in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
-_MAX_TRANSITIONS = 600_000
-_MAX_REMEMBERED = 200_000
-_LONGEST_REMEMBERED = 64
-_TOKENS_PER_READ = 1024
-_ID_TYPE = "<u4"
+_CACHE_BYTES = 96 << 20
+_BYTES_PER_READ = 1 << 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,193 +42,121 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class Transducer:
-    """Reads bytes and writes token ids, packed as little-endian 32-bit numbers.
-
-    A state is the bytes read but not yet written. Whatever follows, the final encoding has a token
-    boundary at a place in them from which the rest begins some token, and up to a boundary it is
-    the encoding of the bytes before it. So the tokens on which all such places agree are final. How
-    far that lags behind depends on the merges alone. Transitions are worked out when first taken,
-    and forgotten when there are too many.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._split = ranks, regex.compile(pattern).findall
-        self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
-        self._transitions: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(256)]
-        self._size = 0
-        self._merged = lru_cache(_MAX_REMEMBERED)(self._extend)
-        self._stable = lru_cache(_MAX_REMEMBERED)(lambda run: self._merge(b"".join(run)) == run)
-        self._flushed = lru_cache(_MAX_REMEMBERED)(lambda state: self._ids(self._merged(state)))
-        self._encoded_word = lru_cache(_MAX_REMEMBERED)(self.encode)
-        self._splits_at_words = pattern == SPLIT_PATTERN
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        return b"".join(map(self._run, self._split(text)))
-
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each of some non-null texts. Every distinct word is read only once."""
-        bounds, data = _flattened(texts)
-        cuts = _word_starts(data) if self._splits_at_words else bounds[:0]
-        cuts = np.sort(np.concatenate([bounds, cuts]), kind="stable")
-        words = _assembled(pa.large_string(), cuts, data).dictionary_encode()
-        distinct = [
-            self._encoded_word(word) if len(word) <= _LONGEST_REMEMBERED else self.encode(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        id_cuts, ids = _flattened(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return _assembled(pa.large_binary(), id_cuts[np.searchsorted(cuts, bounds)], ids)
-
-    def _run(self, piece: str) -> bytes:
-        data = piece.encode()
-        if data in self._ranks:
-            return self._ids([data])
-        state, written, transitions = b"", [], self._transitions
-        for byte in data:
-            output, state = transitions[byte].get(state) or self._determinise(state, byte)
-            written.append(output)
-        return b"".join(written) + self._flushed(state)
-
-    def _determinise(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
-        if self._size >= _MAX_TRANSITIONS:
-            self._size = 0
-            for known in self._transitions:
-                known.clear()
-        pending = state + bytes([byte])
-        final = self._merged(state)
-        for end in range(len(state)):
-            if final and pending[end:] in self._beginnings:
-                other = self._merged(state[:end])
-                while final != other[: len(final)]:
-                    final = final[:-1]
-        transition = (self._ids(final), pending[sum(map(len, final)) :]) if final else (b"", pending)
-        self._transitions[byte][state] = transition
-        self._size += 1
-        return transition
-
-    def _extend(self, data: bytes) -> tuple[bytes, ...]:
-        """The tokens of ``data`` from those of a prefix.
-
-        Tokens are an encoding exactly if the merges give back each two adjacent ones.
-        """
-        for start in range(len(data)):
-            if (last := data[start:]) in self._ranks:
-                tokens = (*self._merged(data[:start]), last)
-                if self._stable(tokens[-2:]):
-                    return tokens
-        return self._merge(data)
-
-    def _merge(self, data: bytes) -> tuple[bytes, ...]:
-        """Apply the merges to a few bytes: the lowest rank first, and the leftmost among equals."""
-        parts, ranks = [data[i : i + 1] for i in range(len(data))], self._ranks
-        while merges := [
-            (ranks[joined], i, joined)
-            for i, joined in enumerate(map(bytes.__add__, parts, parts[1:]))
-            if joined in ranks
-        ]:
-            _, i, joined = min(merges)
-            parts[i : i + 2] = [joined]
-        return tuple(parts)
-
-    def _ids(self, tokens: Sequence[bytes]) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces ahead of a visible character. ``SPLIT_PATTERN`` starts a piece at each of them."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]
-
-
-def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value starts and the last one ends, and the bytes of all values."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
-    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
-
-
-def _assembled(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
-
-
-def decode_stream(tokens: dict[int, bytes], reads: Iterable[Iterable[int]]) -> Iterator[str]:
-    """The text of each run of ids as it arrives. An unknown id raises ``KeyError``.
+def decode_stream(reads: Iterable[bytes]) -> Iterator[str]:
+    """The text of each run of token bytes as it arrives.
 
     A character that is split between runs waits in the state of an incremental UTF-8 decoder. Bytes
     that form no character become U+FFFD.
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    for ids in reads:
-        yield decoder.decode(b"".join(map(tokens.__getitem__, ids)))
+    yield from map(decoder.decode, reads)
     yield decoder.decode(b"", final=True)
 
 
-class _Vocabulary:
-    """What is broadcast. A worker keeps it between tasks, and with it the transitions so far."""
+class BatchCodec:
+    """Encodes and decodes the texts of one batch after another, remembering ``cache_bytes``."""
+
+    def __init__(
+        self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cache_bytes: int = _CACHE_BYTES
+    ):
+        self._split = regex.compile(pattern).findall
+        self._splits_at_words = pattern == SPLIT_PATTERN
+        self._words = WordMemo(cache_bytes // 4)
+        self._transducer = Transducer(ranks, cache_bytes * 3 // 4)
+        tokens = {rank: token for token, rank in ranks.items()}
+        listed = [tokens.get(rank, "�".encode()) for rank in range(max(tokens) + 2)]
+        self._tokens = pa.array(listed, pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> Sequences:
+        """The ids of some non-null texts. Every distinct word is read only once."""
+        bounds, data = flattened(texts)
+        starts = _word_starts(data) if self._splits_at_words else bounds[:0]
+        firsts, words = cut_at(bounds, data, starts)
+        cuts, ids = self._words.ids(words, self._encode_words)
+        return cuts[firsts], ids
+
+    def decode(self, sequences: Sequences) -> pa.Array:
+        """The text of each sequence. An unknown id becomes U+FFFD."""
+        bounds, ids = sequences
+        unknown = len(self._tokens) - 1
+        cuts, data = flattened(self._tokens.take(np.where(ids < 0, unknown, ids).clip(max=unknown)))
+
+        def text(start: int, stop: int) -> str:
+            starts = range(start, stop, _BYTES_PER_READ)
+            reads = (data[at : min(at + _BYTES_PER_READ, stop)].tobytes() for at in starts)
+            return "".join(decode_stream(reads))
+
+        return pa.array([text(*span) for span in pairwise(cuts[bounds].tolist())], pa.string())
+
+    def _encode_words(self, words: list[str]) -> Sequences:
+        pieces = list(map(self._split, words))
+        bounds, ids = self._transducer.encode([one.encode() for some in pieces for one in some])
+        return bounds[offsets_of(list(map(len, pieces)))], ids
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.ranks, self._pattern, self._transducer = ranks, pattern, None
 
-    def transducer(self) -> Transducer:
-        if self._transducer is None:
-            self._transducer = Transducer(self.ranks, self._pattern)
-        return self._transducer
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The spaces ahead of a visible character. ``SPLIT_PATTERN`` starts a piece at each of them."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]
 
 
 class BytePairCodec:
-    """Column functions for the vocabulary in a rank file, which executors need not see.
+    """Encodes and decodes tables by the vocabulary in a rank file, which executors need not see.
 
-    Ids are packed as little-endian unsigned 32-bit numbers, the form that training jobs map into
-    memory. Null counts as empty in both directions, texts are encoded whole, and the strings of
-    special tokens are ordinary text.
+    Every row with a ``doc_id`` gives one row, repeated ones too, and an empty table gives none. Null
+    counts as empty in both directions, texts of any length are encoded whole, and the strings of
+    special tokens are ordinary text. A worker remembers at most ``cache_bytes`` between tasks.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
-        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(read_ranks(rank_file), pattern))
+    def __init__(
+        self,
+        spark: SparkSession,
+        rank_file: str,
+        pattern: str = SPLIT_PATTERN,
+        cache_bytes: int = _CACHE_BYTES,
+    ):
+        settings = read_ranks(rank_file), pattern, cache_bytes
+        self._shared = spark.sparkContext.broadcast({"settings": settings})
 
-    def encode(self, text: Column) -> Column:
-        """The packed ids of a text."""
-        vocabulary = self._vocabulary
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``token_ids`` and ``n_tokens`` of each ``text``."""
 
-        @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            transducer = vocabulary.value.transducer()
-            chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})])
-            encoded = [transducer.encode_all(chunk["text"]) for chunk in chunks]
-            return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().cast(pa.binary())
+        def encoded(codec: BatchCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+            for chunk in text_chunks(batches):
+                bounds, ids = codec.encode(chunk["text"])
+                lists = pa.ListArray.from_arrays(bounds, ids.view(np.int32))
+                yield {"doc_id": chunk["doc_id"], "token_ids": lists, "n_tokens": np.diff(bounds)}
 
-        # Otherwise the optimizer copies the call into each use of its result.
-        return encode.asNondeterministic()(text)
+        schema = "doc_id long, token_ids array<int>, n_tokens long"
+        return self._map(document_texts(docs), encoded, schema)
 
-    def decode(self, packed: Column) -> Column:
-        """The text of packed ids."""
-        vocabulary = self._vocabulary
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id`` and the ``text`` of its ``token_ids``. Null ids are skipped."""
 
-        @F.arrow_udf("string")
-        def decode(rows: pa.Array) -> pa.Array:
-            tokens = {rank: token for token, rank in vocabulary.value.ranks.items()}
-            texts = ("".join(decode_stream(tokens, _reads(row.as_py() or b""))) for row in rows)
-            return pa.array(texts, pa.string())
+        def decoded(codec: BatchCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+            for doc_ids, sequences in id_chunks(batches):
+                yield {"doc_id": doc_ids, "text": codec.decode(sequences)}
 
-        return decode(packed)
+        return self._map(token_sequences(encoded), decoded, "doc_id long, text string")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, its ``ids`` as bytes of ``ID_TYPE``, and the text ``decoded`` from them."""
 
-def unpack_ids(packed: Column) -> Column:
-    """Packed ids as an array of integers."""
+        def both(codec: BatchCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+            for chunk in text_chunks(batches):
+                sequences = codec.encode(chunk["text"])
+                ids = as_binary(sequences).cast(pa.binary())
+                yield {"doc_id": chunk["doc_id"], "ids": ids, "decoded": codec.decode(sequences)}
 
-    @F.arrow_udf("array<int>")
-    def unpack(rows: pa.Array) -> pa.Array:
-        parts = rows.fill_null(b"").to_pylist()
-        ids = np.frombuffer(b"".join(parts), _ID_TYPE).view(np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(part) // 4 for part in parts]), ids)
+        return self._map(document_texts(docs), both, "doc_id long, ids binary, decoded string")
 
-    return unpack(packed)
+    def _map(self, df: DataFrame, convert: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+        shared = self._shared
 
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A worker keeps a broadcast value between tasks, and with it the transitions so far.
+            if "codec" not in shared.value:
+                shared.value["codec"] = BatchCodec(*shared.value["settings"])
+            return map(pa.record_batch, convert(shared.value["codec"], batches))
 
-def _reads(packed: bytes) -> Iterator[list[int]]:
-    ids = np.frombuffer(packed, _ID_TYPE)
-    for start in range(0, len(ids), _TOKENS_PER_READ):
-        yield ids[start : start + _TOKENS_PER_READ].tolist()
+        return spread(df).mapInArrow(run, schema)

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import spread
 from trainyard.llm.bpe import BytePairCodec
 from trainyard.llm.decontamination import find_leaks
 from trainyard.llm.embeddings import LatticeDeduplicator
@@ -96,13 +95,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text decoded from them."""
-    codec = multilingual_codec(spark)
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return multilingual_codec(spark).round_trip(docs).selectExpr(
         "doc_id",
-        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "octet_length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -44,6 +44,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for start, stop in runs(ends // _CHUNK_BYTES):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would keep all that it ever needed at once.
+        pa.default_memory_pool().release_unused()
 
 
 def id_chunks(
@@ -72,6 +74,12 @@ def assembled(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
+def cut_at(bounds: np.ndarray, data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """``flattened`` texts cut at further places: the first piece of each text, and all pieces."""
+    cuts = np.sort(np.concatenate([bounds, places]), kind="stable")
+    return np.searchsorted(cuts, bounds), assembled(pa.large_string(), cuts, data)
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and stop of each run of equal values."""
     if len(values):
