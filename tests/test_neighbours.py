@@ -40,7 +40,7 @@ def test_graph_is_exact_with_many_cells_shards_ties_and_copies(spark, monkeypatc
 
 
 def test_fewer_vectors_than_neighbours(spark):
-    found = neighbours.neighbour_graph(frame(spark, np.array([[0.0], [2.0]])), 5, recall=0.5)
+    found = neighbours.neighbour_graph(frame(spark, np.array([[0.0], [2.0]])), 5)
     assert tuples(found) == [(0, 1, 1, 2), (1, 1, 0, 2)]
 
 
@@ -72,13 +72,13 @@ def test_kernel_total_is_accurate_at_any_spread_despite_an_outlier(spark, scale)
     assert kernel_total(layout).first()[0] == pytest.approx(exact, rel=0.002)
 
 
-def test_every_point_takes_the_whole_descent(spark):
+def test_every_point_descends_until_the_divergence_settles(spark):
     points = clusters(1000, 6)
     settings = Tsne(perplexity=10, block_rows=400)
     layout = tsne_layout(frame(spark, points), settings)
     positions = np.array(tuples(layout.points.drop("vector")))[:, 1:]
     assert len(np.unique(positions, axis=0)) == 1000 and trustworthiness(points, positions) > 0.97
     history = layout.history.orderBy("step").collect()
-    assert {row.n_points for row in history} == {1000} and layout.steps == history[-1].step == 600
-    *_, first, second = history
-    assert 0 < second.divergence < first.divergence
+    assert {row.n_points for row in history} == {1000} and layout.steps == history[-1].step
+    first, *_, last = (row.divergence for row in history[-5:])
+    assert len(history) < settings.sweeps and 0 < first - 4 * settings.tolerance < last < first

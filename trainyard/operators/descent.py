@@ -10,15 +10,24 @@ from trainyard.operators.distances import squared_distances
 _EXAGGERATION = 12.0
 _EARLY_MOMENTUM, _LATE_MOMENTUM = 0.5, 0.8
 _GAIN_RISE, _GAIN_DECAY, _MIN_GAIN = 0.2, 0.8, 0.01
+# At the full rate, exaggerated pulls would throw points past their neighbours.
+_EARLY_RATE = 2 / _EXAGGERATION
 
 
 class Descent:
     """Points that repel each other. Edge ``e`` pulls at ``sources[e]`` with weight ``p[e]``."""
 
-    def __init__(self, start: np.ndarray, sources: np.ndarray, p: np.ndarray, learning_rate: float):
-        self.positions = start
+    def __init__(
+        self,
+        start: np.ndarray,
+        gains: np.ndarray,
+        sources: np.ndarray,
+        p: np.ndarray,
+        learning_rate: float,
+    ):
+        self.positions, self.gains = start, gains
         self._sources, self._p, self._learning_rate = sources, p, learning_rate
-        self._velocity, self._gains = np.zeros_like(start), np.ones_like(start)
+        self._velocity = np.zeros_like(start)
         self._q = np.ones_like(p)
 
     def step(self, pulled_to: np.ndarray, early: bool = False) -> None:
@@ -32,10 +41,11 @@ class Descent:
 
         gradient = (_EXAGGERATION if early else 1) * pull - push / kernel_total
         turning = gradient * self._velocity > 0
-        gains = np.where(turning, self._gains * _GAIN_DECAY, self._gains + _GAIN_RISE)
-        self._gains = np.maximum(gains, _MIN_GAIN)
+        gains = np.where(turning, self.gains * _GAIN_DECAY, self.gains + _GAIN_RISE)
+        self.gains = np.maximum(gains, _MIN_GAIN)
         momentum = _EARLY_MOMENTUM if early else _LATE_MOMENTUM
-        self._velocity = momentum * self._velocity - self._learning_rate * self._gains * gradient
+        rate = self._learning_rate * (_EARLY_RATE if early else 1)
+        self._velocity = momentum * self._velocity - rate * self.gains * gradient
         self.positions = self.positions + self._velocity
 
     def edge_costs(self) -> np.ndarray:

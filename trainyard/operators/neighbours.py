@@ -6,7 +6,7 @@ Large tables are joined by Voronoi cells (Lu et al., 2012). Each corpus vector g
 its nearest centre. A bounded sample tells each query how far away its k-th neighbour can be at
 most, and the query visits only the cells that reach into that radius. The result is exact. How
 much is saved depends on the data: vectors without any cluster structure rule out no cell, and then
-only an approximate search, which visits the nearest few cells, avoids quadratic work.
+only the approximate graph of ``neighbour_descent`` avoids quadratic work.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def nearest_neighbours(
     """The ``k`` nearest corpus vectors of each query, by 'euclidean' or 'cosine' distance.
 
     A few queries are broadcast, so that the corpus is only scanned. More are joined by cells,
-    exactly unless a ``recall`` is given, as for ``neighbour_graph``.
+    exactly unless a ``recall`` is given: then each query visits only as many cells as it takes, on
+    a held-out sample, to find that share of the true neighbours.
     """
     queries, corpus = queries.select("id", "vector"), corpus.select("id", "vector")
     few = queries.limit(max_broadcast_queries + 1).toArrow()
@@ -61,14 +62,10 @@ def nearest_neighbours(
     return _best(_search_cells(queries, corpus, k, metric, recall), k)
 
 
-def neighbour_graph(vectors: DataFrame, k: int, recall: float | None = None) -> DataFrame:
-    """The ``k`` nearest other vectors of each vector, by Euclidean distance.
-
-    With ``recall``, each vector visits only as many cells as it takes, on a held-out sample, to
-    find that share of the true neighbours. Distances are true ones either way.
-    """
+def neighbour_graph(vectors: DataFrame, k: int) -> DataFrame:
+    """The exact ``k`` nearest other vectors of each vector, by Euclidean distance."""
     vectors = vectors.select("id", "vector")
-    hits = _search_cells(vectors, vectors, k + 1, "euclidean", recall)
+    hits = _search_cells(vectors, vectors, k + 1, "euclidean", recall=None)
     return _best(hits.where("id != neighbor_id"), k)
 
 

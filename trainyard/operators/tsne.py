@@ -5,6 +5,9 @@ shuffles. So all points start from their principal components and descend in swe
 them into random blocks. A point is attracted by its neighbours, wherever they were after the last
 sweep, and repelled by its block, which stands for everyone (the random batch method of Jin, Li and
 Liu, 2020). Blocks move independently, so one shuffle pays for many steps.
+
+A point's gains and its last move stay with it in the table. Each sweep starts from where that
+momentum would carry everyone, and sweeps end when the measured divergence has stopped falling.
 """
 
 from __future__ import annotations
@@ -15,37 +18,44 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
-from trainyard.execution import local_frame, lookup_table, materialize, task_count
+from trainyard.execution import concurrently, local_frame, lookup_table, materialize, task_count
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.affinities import conditional_affinities, symmetrize
 from trainyard.operators.descent import Descent
 from trainyard.operators.distances import closest
 from trainyard.operators.matrices import center_and_scale, with_principal_components
-from trainyard.operators.neighbours import neighbour_graph
+from trainyard.operators.neighbour_descent import NeighbourDescent
 
 # Neighbours that stand still during a sweep keep a layout from growing, so it starts at full size.
 _STARTING_SPREAD = 5.0
-_EARLY_SHARE = 0.25
+_EARLY_SWEEPS = 3
 _NEIGHBOUR_RECALL = 0.9
 _HISTORY_SCHEMA = "n_points long, step int, divergence double"
 
 # Neighbours move at the same time, so a full move would overshoot.
-_SWEEP_DAMPING = 0.8
+_SWEEP_DAMPING, _SWEEP_MOMENTUM = 0.7, 0.75
+# The divergence is measured on random blocks, so its fall is averaged over this many sweeps.
+_SWEEPS_COMPARED = 4
+_STATE = ("x", "y", "move_x", "move_y", "gain_x", "gain_y")
 
 
 @dataclass(frozen=True)
 class Tsne:
-    """The settings of a layout. Every point takes every step of every sweep."""
+    """The settings of a layout. Every point takes every step of every sweep.
+
+    The descent ends after ``sweeps``, or once a sweep lowers the divergence by under ``tolerance``.
+    """
 
     perplexity: float = 30.0
     learning_rate: float = 200.0
     sweeps: int = 40
     steps_per_sweep: int = 15
-    block_rows: int = 1000
+    tolerance: float = 0.03
+    block_rows: int = 640
     seed: int = DEFAULT_SEED
 
     @property
@@ -101,26 +111,33 @@ def place_by_landmarks(points: DataFrame, landmarks: pa.Table, k: int = 5) -> Da
     return placed.selectExpr("* EXCEPT (_place)", "_place[0] AS x", "_place[1] AS y")
 
 
-def _positions(points: pa.Table) -> np.ndarray:
-    return np.column_stack([points["x"], points["y"]])
+def _positions(points: pa.Table, prefix: str = "") -> np.ndarray:
+    return np.column_stack([points[f"{prefix}x"], points[f"{prefix}y"]])
 
 
 def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
-    graph = neighbour_graph(nodes, settings.neighbours, _NEIGHBOUR_RECALL)
-    edges = materialize(symmetrize(conditional_affinities(graph, settings.perplexity), count))
-    points, steps = lookup_table(_starting_points(nodes, settings.seed)), 0
-    costs = local_frame(nodes.sparkSession, [], "step int, cost double")
-    for sweep in range(settings.sweeps):
-        steps += settings.steps_per_sweep
-        draws = Draws(settings.seed, f"blocks until step {steps}", "id")
-        early = sweep < int(_EARLY_SHARE * settings.sweeps)
-        # Checkpoints would inherit size estimates, which every sweep squares.
-        points = lookup_table(_sweep(points, edges, count, draws, early, settings))
-        costs = costs.union(points.select(F.lit(steps), "cost"))
-    history = costs.groupBy("step").agg(
-        F.count("*").alias("n_points"), F.sum("cost").alias("divergence")
+    def affinities() -> DataFrame:
+        graph = NeighbourDescent(settings.neighbours, _NEIGHBOUR_RECALL).graph(nodes).edges
+        return lookup_table(symmetrize(conditional_affinities(graph, settings.perplexity), count))
+
+    spark, divergences = nodes.sparkSession, []
+    edges, points = concurrently(
+        spark, affinities, lambda: lookup_table(_starting_points(nodes, settings.seed))
     )
-    return Layout(points, history.select("n_points", "step", "divergence").orderBy("step"), steps)
+    while len(divergences) < settings.sweeps and not _has_settled(divergences, settings.tolerance):
+        draws = Draws(settings.seed, f"blocks of sweep {len(divergences)}", "id")
+        moved = _sweep(points, edges, count, draws, len(divergences) < _EARLY_SWEEPS, settings)
+        measured = Observation()
+        # Checkpoints would inherit size estimates, which every sweep squares.
+        points = lookup_table(moved.observe(measured, F.sum("cost").alias("cost")).drop("cost"))
+        divergences.append(measured.get["cost"])
+    rows = [(count, n * settings.steps_per_sweep, cost) for n, cost in enumerate(divergences, 1)]
+    return Layout(points, local_frame(spark, rows, _HISTORY_SCHEMA), len(rows) * settings.steps_per_sweep)
+
+
+def _has_settled(divergences: list[float], tolerance: float) -> bool:
+    recent = divergences[_EARLY_SWEEPS:][-_SWEEPS_COMPARED - 1 :]
+    return len(recent) > _SWEEPS_COMPARED and recent[0] - recent[-1] < _SWEEPS_COMPARED * tolerance
 
 
 def _starting_points(nodes: DataFrame, seed: int) -> DataFrame:
@@ -133,9 +150,10 @@ def _starting_points(nodes: DataFrame, seed: int) -> DataFrame:
         noise = Draws(seed, f"starting {axis}", "id").normal(deviation=0.01)
         place = _STARTING_SPREAD * (F.col("components")[index] / scale + noise)
         # Single precision hides the order in which the covariances were summed.
-        return place.cast("float").cast("double").alias(axis)
+        return place.cast("float").cast("double")
 
-    return projected.select("id", start(0, "x"), start(1, "y"))
+    at_rest = map(F.lit, (0.0, 0.0, 1.0, 1.0))
+    return projected.select("id", start(0, "x"), start(1, "y"), *at_rest).toDF("id", *_STATE)
 
 
 def _sweep(
@@ -146,25 +164,25 @@ def _sweep(
     def move(block: pa.Table, pulls: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         pulls = pulls.sort_by([("id", "ascending"), ("dst", "ascending")])
-        start, neighbours = _positions(block), _positions(pulls)
+        start, neighbours = _positions(block, "ahead_"), _positions(pulls, "ahead_")
         sources = np.searchsorted(block["id"].to_numpy(), pulls["id"].to_numpy())
         # Scaled so, the block's affinities sum to about 1, as if it were the whole table.
         share = len(block) / count
         p = pulls["p"].to_numpy() / share
 
-        descent = Descent(start, sources, p, settings.learning_rate)
+        descent = Descent(start, _positions(block, "gain_"), sources, p, settings.learning_rate)
         for _ in range(settings.steps_per_sweep):
             descent.step(neighbours, early)
-        x, y = (start + _SWEEP_DAMPING * (descent.positions - start)).T
-        costs = share * (descent.edge_costs() - p * math.log(share))
-        cost = np.bincount(sources, costs, len(block))
-        return pa.table({"id": block["id"], "x": x, "y": y, "cost": cost})
+        reached = start + _SWEEP_DAMPING * (descent.positions - start)
+        state = np.hstack([reached, reached - _positions(block), descent.gains])
+        cost = np.bincount(sources, share * (descent.edge_costs() - p * math.log(share)), len(block))
+        return pa.table({"id": block["id"], **dict(zip(_STATE, state.T)), "cost": cost})
 
     def by_block(df: DataFrame) -> GroupedData:
         dealt = df.withColumn("block", draws.below(math.ceil(count / settings.block_rows)))
         return dealt.repartition(task_count(df.sparkSession), "block").groupBy("block")
 
-    pulls = edges.join(points.selectExpr("id AS dst", "x AS to_x", "y AS to_y"), "dst")
-    pulls = pulls.selectExpr("src AS id", "dst", "p", "to_x AS x", "to_y AS y")
-    paired = by_block(points.select("id", "x", "y")).cogroup(by_block(pulls))
-    return paired.applyInArrow(move, "id long, x double, y double, cost double")
+    ahead = [f"{axis} + {_SWEEP_MOMENTUM}D * move_{axis} AS ahead_{axis}" for axis in "xy"]
+    pulls = edges.join(points.selectExpr("id AS dst", *ahead), "dst").withColumnRenamed("src", "id")
+    paired = by_block(points.selectExpr("*", *ahead)).cogroup(by_block(pulls))
+    return paired.applyInArrow(move, f"id long, {' double, '.join(_STATE)} double, cost double")

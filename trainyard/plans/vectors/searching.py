@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trainyard.functions.arrays import is_finite_vector
 from trainyard.operators.affinities import conditional_affinities, symmetrize
+from trainyard.operators.neighbour_descent import NeighbourDescent
 from trainyard.operators.neighbours import neighbour_graph
 from trainyard.operators.retrieval import mmr_rerank
 from trainyard.sources.datasets import EMBEDDINGS
@@ -22,29 +23,56 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.selectExpr("vec_id AS id", "embedding AS vector", "label")
 
 
+def _graph(vectors: DataFrame, k: int, recall: float | None) -> DataFrame:
+    if recall is None:
+        return neighbour_graph(vectors, k)
+    return NeighbourDescent(k, recall).graph(vectors).edges
+
+
+def link_neighbours(
+    spark: SparkSession, embeddings: str, k: int = NEIGHBOURS, recall: float | None = None
+) -> DataFrame:
+    """The ``k`` nearest neighbours of every vector: exact, or with a measured ``recall``.
+
+    The exact search is quadratic unless the vectors form clusters. The other one is not.
+    """
+    vectors = usable_vectors(EMBEDDINGS.read(spark, embeddings))
+    return _graph(vectors, k, recall).withColumnRenamed("id", "vec_id")
+
+
+def weigh_affinities(spark: SparkSession, embeddings: str, recall: float | None = None) -> DataFrame:
+    """Symmetric affinities over each vector's 30 neighbours, exact or found with ``recall``."""
+    vectors = usable_vectors(EMBEDDINGS.read(spark, embeddings))
+    count = vectors.count()
+    graph = _graph(vectors.where(F.lit(count > NEIGHBOURS)), NEIGHBOURS, recall)
+    return symmetrize(conditional_affinities(graph, PERPLEXITY), count)
+
+
+def diversify_neighbours(
+    spark: SparkSession, embeddings: str, recall: float | None = None
+) -> DataFrame:
+    """Ten relevant but unlike ones of each vector's 20 neighbours, exact or found with ``recall``."""
+    vectors = usable_vectors(EMBEDDINGS.read(spark, embeddings))
+    vectors = vectors.where("exists(vector, value -> value != 0)")
+    picks = mmr_rerank(_graph(vectors, 20, recall), vectors, vectors, k=10)
+    return picks.selectExpr("id AS query_id", "place", "neighbor_id AS vec_id", "relevance")
+
+
 def vector_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 nearest neighbours of every vector."""
-    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
-    return neighbour_graph(vectors, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+    return link_neighbours(spark, EMBEDDINGS.path(data_dir))
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """30 neighbours of every vector, at least about 85% of which are among its 30 nearest."""
-    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
-    return neighbour_graph(vectors, NEIGHBOURS, recall=0.85).withColumnRenamed("id", "vec_id")
+    """30 neighbours of every vector, at least 90% of which are among its 30 nearest."""
+    return link_neighbours(spark, EMBEDDINGS.path(data_dir), recall=0.9)
 
 
 def vector_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric affinities that a t-SNE layout fits; none unless all have 30 neighbours."""
-    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
-    count = vectors.count()
-    graph = neighbour_graph(vectors.where(F.lit(count > NEIGHBOURS)), NEIGHBOURS)
-    return symmetrize(conditional_affinities(graph, PERPLEXITY), count)
+    return weigh_affinities(spark, EMBEDDINGS.path(data_dir))
 
 
 def vector_mmr_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, ten of its 20 nearest that are relevant to it but unlike each other."""
-    vectors = usable_vectors(EMBEDDINGS.table(spark, data_dir))
-    vectors = vectors.where("exists(vector, value -> value != 0)")
-    picks = mmr_rerank(neighbour_graph(vectors, 20), vectors, vectors, k=10)
-    return picks.selectExpr("id AS query_id", "place", "neighbor_id AS vec_id", "relevance")
+    return diversify_neighbours(spark, EMBEDDINGS.path(data_dir))
