@@ -1,12 +1,7 @@
 """Joining tables on names that are spelt alike, exactly and without a cross join.
 
-Neither similarity on offer can exceed twice the number of characters that two names share, over
-their summed lengths. That makes the search a set-similarity join (Xiao et al., 2008): with every
-name's characters listed rarest first, two names can only pass the threshold if the heads of their
-lists meet. So candidates come from an equi-join on those characters, whose condition also bounds
-the overlap by position and by bitmap (Sandes et al., 2020). At a low threshold many names still
-meet there, but rejecting a pair takes a few bit operations. Only the survivors are scored, and
-only once per distinct pair of names.
+A ``NameIndex`` proposes the pairs that could be similar enough. Only those are scored, and only once
+per distinct pair of names. Further keyword arguments of both joins go to that index.
 """
 
 from __future__ import annotations
@@ -16,20 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainyard.execution import task_count
-from trainyard.functions.core import computed_once
+from trainyard.execution import lookup_table
 from trainyard.functions.similarity import edit_similarity, matching_ratio
+from trainyard.operators.name_index import GRAM_LEVELS, NameIndex, gram_length
+from trainyard.operators.selection import union_all
 
 SCORERS = {"ratio": matching_ratio, "levenshtein": edit_similarity}
 
-# The commonest characters of names, commonest last. The order affects speed only.
-_COMMON_CHARACTERS = "gbmdkhslnrtuoiea "
-_BITMAP_WORDS = 4
-_TOKEN_ROW_BYTES = 80
-
-# Filters use a slightly lower threshold, so that rounding can never lose a match.
-_ROUNDING_MARGIN = 1e-9
-
 
 def fuzzy_join(
     left: DataFrame,
@@ -39,45 +27,20 @@ def fuzzy_join(
     threshold: float = 0.6,
     block: Sequence[str] = (),
     scorer: str = "ratio",
-    max_broadcast_bytes: int = 64 << 20,
+    **index_settings: int,
 ) -> DataFrame:
     """For each distinct left name, all right rows with a ``similarity`` above ``threshold``.
 
     Both sides must agree on the ``block`` columns. Null and empty names match nothing. The result
     has ``left_name``, ``similarity`` and the columns of ``right``.
     """
-    if not 0 <= threshold <= 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
-    bound = max(threshold - _ROUNDING_MARGIN, 0.0)
-    unshared = " + ".join(f"bit_count(l.bits_{n} ^ r.bits_{n})" for n in range(_BITMAP_WORDS))
-    may_match = F.expr(
-        f"least(2 * l.remaining, 2 * r.remaining, l.size + r.size - ({unshared}))"
-        f" >= {bound}D * (l.size + r.size)"
-    )
-    tasks = task_count(left.sparkSession)
-    left_names = _distinct_names(left, left_name, block).withColumn("lot", F.xxhash64("name"))
-    # A fixed count, because the names are few in bytes but each meets many others.
-    left_tokens = _leading_tokens(left_names.repartition(tasks, "lot"), bound)
-    right_tokens = _leading_tokens(_distinct_names(right, right_name, block), bound)
-
-    on = [*block, "token"]
-    size = F.octet_length(right_name).cast("long")
-    token_bytes = size * (size + _TOKEN_ROW_BYTES)
-    if (right.agg(F.sum(token_bytes)).first()[0] or 0) <= max_broadcast_bytes:
-        # Each name's candidates then stay in its partition, and no pair is ever shuffled.
-        right_tokens = F.broadcast(right_tokens)
-    else:
-        # An alphabet has few characters, so every token is a hot key.
-        left_tokens = left_tokens.withColumn("salt", F.pmod("lot", tasks))
-        right_tokens = right_tokens.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS salt")
-        on.append("salt")
-
+    _check(threshold)
+    q = gram_length(threshold)
+    index = NameIndex(_distinct_names(right, right_name, block), [q], block, **index_settings)
+    queries = _distinct_names(left, left_name, block).withColumn("floor", F.lit(float(threshold)))
     return (
-        left_tokens.alias("l")
-        .join(right_tokens.alias("r"), on)
-        .where(may_match)
-        .select("lot", *block, F.col("l.name").alias(left_name), F.col("r.name").alias(right_name))
-        .distinct()
+        index.candidates(queries, q, threshold)
+        .select(*block, F.col("name").alias(left_name), F.col("match.name").alias(right_name))
         .withColumn("similarity", SCORERS[scorer](left_name, right_name))
         .where(F.col("similarity") > threshold)
         .join(right, [*block, right_name])
@@ -92,47 +55,51 @@ def fuzzy_best_match(
     tie_break: str,
     threshold: float = 0.6,
     scorer: str = "ratio",
+    **index_settings: int,
 ) -> DataFrame:
-    """Like ``fuzzy_join``, with only the best right row; the lowest ``tie_break`` wins ties."""
-    first_of_name = _first_row(right, right_name, [F.col(tie_break)])
-    matches = fuzzy_join(left, first_of_name, left_name, right_name, threshold, scorer=scorer)
-    return _first_row(matches, left_name, [F.desc("similarity"), F.col(tie_break)])
+    """Like ``fuzzy_join``, with only the best right row; the lowest ``tie_break`` wins ties.
 
+    The search goes best first. Equal names are settled at once. The others look for very similar
+    names, which rare long grams find cheaply, and only those still unsettled go on to lower levels.
+    Nor does a name ever look below the best score that it has met.
+    """
+    _check(threshold)
+    place = F.row_number().over(Window.partitionBy(right_name).orderBy(tie_break))
+    firsts = right.where(F.col(right_name) != "").withColumn("_place", place).where("_place = 1")
+    firsts = lookup_table(firsts.drop("_place"))
+    targets = firsts.select(F.col(right_name).alias("name"), F.col(tie_break).alias("tie"))
+    levels = {q: max(at, threshold) for q, at in GRAM_LEVELS.items() if q >= gram_length(threshold)}
+    index = NameIndex(targets, list(levels), **index_settings)
+
+    equal = targets.select("name", _entry(F.lit(1.0), F.struct("name", "tie")))
+    searching = _distinct_names(left, left_name).join(equal, "name", "left")
+    score, settled, reached = F.coalesce(-F.col("best.cost"), F.lit(0.0)), [], 1.0
+    for q, level in levels.items():
+        searching = lookup_table(searching)
+        settled.append(searching.where(score >= reached))
+        searching, reached = searching.where(score < reached), level
+        queries = searching.select("name", F.greatest(score, F.lit(level)).alias("floor"))
+        similarity = SCORERS[scorer]("name", "match.name")
+        met = index.candidates(queries, q, level).select("name", _entry(similarity, F.col("match")))
+        searching = searching.union(met).groupBy("name").agg(F.min("best").alias("best"))
+    return (
+        union_all([*settled, searching])
+        .where(score > threshold)
+        .select("name", "best.name", score)
+        .toDF(left_name, right_name, "similarity")
+        .join(firsts, right_name)
+    )
 
-def _first_row(df: DataFrame, by: str, order_by: Sequence[Column]) -> DataFrame:
-    """One row per group. Spark applies this limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(by).orderBy(*order_by))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
+def _entry(similarity: Column, match: Column) -> Column:
+    """A match in the form whose minimum is the best one."""
+    return F.struct((-similarity).alias("cost"), *(match[n].alias(n) for n in ("tie", "name"))).alias("best")
 
-def _distinct_names(df: DataFrame, name: str, block: Sequence[str]) -> DataFrame:
-    return df.select(*block, F.col(name).alias("name")).where("name != ''").distinct()
 
+def _check(threshold: float) -> None:
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
 
-def _leading_tokens(names: DataFrame, bound: float) -> DataFrame:
-    """The rarest tokens of each name, of which any match must share at least one.
 
-    A token is a character together with the number of times it has occurred in the name so far.
-    """
-    tokens = f"""
-        sort_array(transform(chars, (char, index) -> named_struct(
-            'commonness',
-            instr('{_COMMON_CHARACTERS}', char) / pow(index + 2 - array_position(chars, char), 2),
-            'token',
-            xxhash64(char, index - array_position(chars, char))
-        ))).token"""
-    bitmaps = (
-        f"""coalesce(aggregate(
-            filter(tokens, token -> pmod(shiftright(token, 6), {_BITMAP_WORDS}) = {word}),
-            0L, (bits, token) -> bits | shiftleft(1L, int(token & 63))
-        ), 0) AS bits_{word}"""
-        for word in range(_BITMAP_WORDS)
-    )
-    may_all_differ = f"size(tokens) - int(floor(size(tokens) * {bound / (2 - bound)}D))"
-    return (
-        names.withColumn("chars", F.sort_array(F.split("name", "")))
-        .withColumn("tokens", computed_once(F.expr(tokens)))
-        .selectExpr("*", "size(tokens) AS size", *bitmaps)
-        .selectExpr("*", f"posexplode_outer(slice(tokens, 1, {may_all_differ})) AS (place, token)")
-        .selectExpr("* EXCEPT (chars, tokens, place)", "size - place AS remaining")
-    )
+def _distinct_names(df: DataFrame, name: str, block: Sequence[str] = ()) -> DataFrame:
+    return df.select(*block, F.col(name).alias("name")).where("name != ''").distinct()

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import concurrently, lookup_table
+from trainyard.execution import concurrently, lookup_table, task_count
 from trainyard.operators.ordering import with_position
 
 
@@ -44,6 +44,31 @@ def drop_cold_start(df: DataFrame, ids: Sequence[str], by: Sequence[str] = ()) -
     return train.unionByName(held_out)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
+    """An inner join, with the sides named ``l`` and ``r``, for keys that are hot on both sides.
+
+    Their work is the product of their rows, which adaptive execution cannot see in their bytes.
+    The rows of such a key are dealt into bands of about ``tile_rows`` on each side, and each band
+    is copied once per band of the other side. All other rows are shuffled once.
+    """
+    spark, names = left.sparkSession, ("_left_band", "_right_band")
+    sides = concurrently(spark, *(partial(lookup_table, df.dropna(subset=on)) for df in (left, right)))
+    counts = [df.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(n)) for df, n in zip(sides, names)]
+    hot = lookup_table(counts[0].join(counts[1], list(on)).where(F.greatest(*names) > 1))
+
+    def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            df.join(hot, list(on), "left")
+            .fillna(1, names)
+            .withColumn(own, F.pmod(F.xxhash64(*df.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(task_count(spark), *on, *names)
+        )
+
+    by_tile = [*on, *names]
+    return tiled(sides[0], *names).alias("l").join(tiled(sides[1], *names[::-1]).alias("r"), by_tile)
+
+
 class RowPool:
     """The rows of a table, numbered so that each event can pick one without a cross join."""
 
