@@ -5,6 +5,25 @@ from collections import Counter, defaultdict
 
 from trainyard.statements import read_statements
 
+HELD_OUT = """row_number() OVER (PARTITION BY user_id ORDER BY rated_at, rating_id)
+    > floor(0.7::DOUBLE * count(*) OVER (PARTITION BY user_id)) AS held_out"""
+
+
+def marked_ratings(tables):
+    """The latest rating per pair, whether it is ``held_out``, and whether its user ``is_new``."""
+    return tables.sql(
+        f"""WITH latest AS (
+            SELECT DISTINCT ON (user_id, movie_id) * FROM ratings
+            WHERE rating > 0 AND rating <= 5 AND rated_at IS NOT NULL
+            ORDER BY rated_at DESC, rating_id DESC
+        ), users AS (
+            SELECT user_id, count(*) OVER () // 5
+                >= row_number() OVER (ORDER BY min(rated_at) DESC, user_id DESC) AS is_new
+            FROM latest GROUP BY user_id
+        )
+        SELECT *, {HELD_OUT} FROM latest JOIN users USING (user_id)"""
+    ).to_pylist()
+
 
 def split_text(text, separators=("\n\n", "\n", " "), overlap=0):
     """Untrimmed chunks of at most 500 code points."""

@@ -1,12 +1,14 @@
 """Splitting ratings and predicting them."""
 
-from tests.support import finite, keyed, plausible, query
+from collections import Counter
+
+import pytest
+
+from tests.brute_force import HELD_OUT, marked_ratings
+from tests.support import finite, grouped, keyed, plausible, query
 from trainyard.plans.ratings import exploring, recommending, splitting
 from trainyard.statements import read_statements
 
-HELD_OUT = """row_number() OVER (PARTITION BY user_id ORDER BY rated_at, rating_id)
-    > floor(0.7::DOUBLE * count(*) OVER (PARTITION BY user_id)) AS held_out"""
-
 
 def without_split(rows):
     assert all((row["split"] == "train") != row["held_out"] for row in rows)
@@ -58,14 +60,36 @@ def test_each_user_trains_on_their_earliest_ratings(rows, tables):
     assert plausible(list(dict(sides).values()).count("valid"), len(sides), 0.5)
 
 
+@pytest.fixture(scope="module")
+def marked(tables):
+    return marked_ratings(tables)
+
+
+@query(recommending.recommend_top_movies)
+def test_every_user_gets_ten_unseen_movies_in_order(rows, marked, tables):
+    seen = {(r["user_id"], r["movie_id"]) for r in marked if not r["held_out"]}
+    movies, titles = {movie for _, movie in seen}, keyed(tables.rows("movies"), "movie_id")
+    lists = grouped(sorted(rows, key=lambda row: (-row["prediction"], row["movie_id"])), "user_id")
+    for user in {user for user, _ in seen} | set(lists):
+        unseen = {movie for movie in movies if (user, movie) not in seen}
+        assert [row["place"] for row in lists[user]] == list(range(1, min(len(unseen), 10) + 1))
+        assert set(keyed(lists[user], "movie_id")) <= unseen
+    assert all(row["title"] == titles.get(row["movie_id"], {}).get("title") for row in rows)
+
+
+@query(recommending.recommend_new_users)
+def test_newcomers_get_predictions_for_their_later_ratings(rows, marked):
+    movies = {rating["movie_id"] for rating in marked if not rating["is_new"]}
+    usable = [rating for rating in marked if rating["is_new"] and rating["movie_id"] in movies]
+    posted = Counter(rating["user_id"] for rating in usable if not rating["held_out"])
+    assert sorted((r["user_id"], r["movie_id"], r["n_posted"], r["actual"]) for r in rows) == sorted(
+        (r["user_id"], r["movie_id"], posted[r["user_id"]], r["rating"]) for r in usable if r["held_out"]
+    )
+    assert rows and all(finite(row["prediction"]) for row in rows)
+
+
 @query(recommending.recommender_train_predict)
-def test_predictions_cover_the_holdout(rows, tables):
-    marked = tables.sql(
-        f"""SELECT *, {HELD_OUT} FROM (
-            SELECT DISTINCT ON (user_id, movie_id) * FROM ratings
-            WHERE rating > 0 AND rating <= 5 AND rated_at IS NOT NULL
-            ORDER BY rated_at DESC, rating_id DESC)"""
-    ).to_pylist()
+def test_predictions_cover_the_holdout(rows, marked):
     train = [rating for rating in marked if not rating["held_out"]]
     users, movies = ({rating[side] for rating in train} for side in ("user_id", "movie_id"))
     assert {pair: row["actual"] for pair, row in keyed(rows, "user_id", "movie_id").items()} == {

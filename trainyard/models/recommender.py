@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,6 +100,48 @@ class RatingModel:
             lambda: self.movies.write.parquet(f"{folder}/movies"),
         )
 
+    def fold_in(
+        self,
+        people: DataFrame,
+        posted: DataFrame,
+        bias_damping: float = 3.0,
+        penalty: float = 1.5,
+        scale: tuple[float, float] = (0.0, 5.0),
+    ) -> RatingModel:
+        """A model of the same movies for other ``people``, from nothing but what they ``posted``.
+
+        Each ``user_id`` gets the bias and factors of one ridge fit to its ``n_posted`` ratings of
+        known movies, and zeros if there are none. Repeated ratings count as their mean, moved into
+        the ``scale``. The normal equations are sums, so nobody's ratings have to meet in one task.
+        """
+        rank = self.movies.selectExpr("coalesce(max(size(movie_factors)), 0)").first()[0]
+        pairs = (
+            posted.where("NOT isnan(rating)")
+            .groupBy("user_id", "movie_id")
+            .agg(F.avg(clip("rating", *scale)).alias("rating"))
+            .dropna()
+            .join(self.movies, "movie_id")
+        )
+        given = ["1D", *(f"double(movie_factors[{axis}])" for axis in range(rank))]
+        equations = pairs.groupBy("user_id").agg(
+            vector_to_array(Summarizer.sum(_products(given, "(rating - movie_bias)"))).alias("sums"),
+            F.count("*").alias("n_posted"),
+        )
+        solution = _ridge_solution("sums", [bias_damping, *[penalty] * rank]).alias("solution")
+        users = (
+            people.select("user_id")
+            .distinct()
+            .join(equations.select("user_id", "n_posted", solution), "user_id", "left")
+            .withColumn("solution", F.coalesce("solution", F.expr(f"array_repeat(0F, {rank + 1})")))
+            .selectExpr(
+                "user_id",
+                "coalesce(n_posted, 0) AS n_posted",
+                "double(solution[0]) AS user_bias",
+                f"slice(solution, 2, {rank}) AS user_factors",
+            )
+        )
+        return RatingModel(lookup_table(users), self.movies)
+
     def predict(self, pairs: DataFrame, scale: tuple[float, float] = (0.0, 5.0)) -> DataFrame:
         """Add ``prediction``, within the rating ``scale``; null for an unknown user or movie."""
         estimate = F.expr("movie_bias + user_bias") + dot("user_factors", "movie_factors")
@@ -148,17 +191,26 @@ def _solved(
     The normal equations are sums, so the ratings of a hot id never have to meet in one task. As in
     ALS, the penalty grows with the number of ratings.
     """
-
-    @F.arrow_udf("array<float>")
-    def solve(means: pa.Array) -> pa.Array:
-        systems = to_matrix(means).reshape(-1, rank, rank + 1)
-        factors = np.linalg.solve(systems[..., :-1] + penalty * np.eye(rank), systems[..., -1:])
-        return from_matrix(factors[..., 0].astype(np.float32))
-
     (other,) = set(_SIDES) - {side}
     given = [f"double({other}_factors[{axis}])" for axis in range(rank)]
-    products = ", ".join(f"{row} * {column}" for row in given for column in (*given, "rating"))
-    means = Summarizer.mean(array_to_vector(F.expr(f"array({products})")))
-    equations = residuals.groupBy(f"{side}_id").agg(vector_to_array(means).alias("means"))
-    solved = equations.select(f"{side}_id", solve("means").alias(f"{side}_factors"))
+    means = vector_to_array(Summarizer.mean(_products(given, "rating")))
+    equations = residuals.groupBy(f"{side}_id").agg(means.alias("means"))
+    factors = _ridge_solution("means", [penalty] * rank).alias(f"{side}_factors")
+    solved = equations.select(f"{side}_id", factors)
     return lookup_table(entities.drop(f"{side}_parts").join(solved, f"{side}_id"))
+
+
+def _products(given: Sequence[str], target: str) -> Column:
+    """One row's terms of the normal equations, with their right-hand side as the last column."""
+    products = ", ".join(f"{row} * {column}" for row in given for column in (*given, target))
+    return array_to_vector(F.expr(f"array({products})"))
+
+
+def _ridge_solution(equations: str, penalties: Sequence[float]) -> Column:
+    @F.arrow_udf("array<float>")
+    def solve(terms: pa.Array) -> pa.Array:
+        systems = to_matrix(terms).reshape(-1, len(penalties), len(penalties) + 1)
+        solutions = np.linalg.solve(systems[..., :-1] + np.diag(penalties), systems[..., -1:])
+        return from_matrix(solutions[..., 0].astype(np.float32))
+
+    return solve(equations)

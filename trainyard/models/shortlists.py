@@ -1,71 +1,174 @@
-"""Each user's best unseen movies under a rating model, scored exactly in tiles of bounded size."""
+"""Each user's best unseen movies under a rating model, by exact maximum-inner-product search.
+
+A prediction is at most the two biases plus the product of the factors' lengths (Teflioudi, Gemulla
+and Mykytiuk, 2015). Movies are sorted by that bound for a typical user and cut into blocks, which
+are searched in waves of growing size. A user visits only the blocks whose bound could still beat
+the last place on their list, and leaves the search once no remaining block could. So most users
+meet only the head of the catalogue, however long it is.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.batches import to_matrix
+from trainyard.execution import lookup_table, task_count
+from trainyard.functions.arrays import dot
+from trainyard.functions.core import clip, constant, whole_quotient
 from trainyard.models.recommender import RatingModel
+from trainyard.operators.ordering import with_position
+from trainyard.operators.selection import union_all
+
+# A list is sorted by the negated prediction, so that the lower movie id wins ties.
+_LIST = "array<struct<cost: double, movie_id: long>>"
+_BOUNDS = "array<struct<block: long, promise: double, shortest: double, longest: double, id: long>>"
+_WAVE_GROWTH, _MAX_WAVE_BLOCKS = 4, 256
+_ROUNDING_MARGIN = 1e-5
 
 
-def best_unseen_movies(
-    model: RatingModel,
-    seen: DataFrame,
-    length: int = 10,
-    scale: tuple[float, float] = (0.0, 5.0),
-    tile_side: int = 2048,
-) -> DataFrame:
-    """``user_id``, ``movie_id``, ``prediction`` and ``place``; the lower movie id wins ties.
+class Shortlists(NamedTuple):
+    """``user_id``, ``movie_id``, ``prediction`` and ``place``, and the work that they took.
 
-    A block of users meets a block of movies in one matrix product, and only the best ``length`` per
-    user leave it. The pairs ``seen`` are cut by movie block too, so no user's list grows beyond one.
+    A visit is one user meeting one block of movies.
     """
-    user_blocks = model.users.count() // tile_side + 1
-    movie_blocks = model.movies.count() // tile_side + 1
-    row = F.pmod(F.hash("user_id"), F.lit(user_blocks)).alias("row")
-    column = F.pmod(F.hash("movie_id"), F.lit(movie_blocks)).alias("column")
-    watched = seen.groupBy("user_id", column).agg(F.collect_set("movie_id").alias("seen"))
-    users = model.users.select(
-        "*", row, F.expr(f"explode(sequence(0, {movie_blocks - 1}))").alias("column")
-    ).join(watched, ["user_id", "column"], "left")
-    movies = model.movies.select(
-        "*", column, F.expr(f"explode(sequence(0, {user_blocks - 1}))").alias("row")
-    )
-    tiles = users.groupBy("row", "column").cogroup(movies.groupBy("row", "column"))
-    schema = "user_id long, movie_id long, prediction double"
-    ranking = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
-    return (
-        tiles.applyInArrow(partial(_best_in_tile, length, scale), schema)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= length)
-    )
 
+    rows: DataFrame
+    visits: int
+    skipped_visits: int
+
+
+@dataclass(frozen=True)
+class Shortlister:
+    """Lists of ``length`` movies. One task scores ``band_users`` against ``block_movies``."""
+
+    length: int = 10
+    scale: tuple[float, float] = (0.0, 5.0)
+    block_movies: int = 512
+    band_users: int = 8192
+
+    def best_unseen(self, model: RatingModel, seen: DataFrame) -> Shortlists:
+        """Every user's best movies but for the pairs ``seen``; the lower movie id wins ties."""
+        users = model.users.withColumns({"norm": _norm("user"), "best": F.array().cast(_LIST)})
+        user_count, typical = users.selectExpr("count(*)", "coalesce(avg(norm), 0)").first()
+        movies = model.movies.withColumn("norm", _norm("movie"))
+        movies = movies.withColumn("promise", F.col("movie_bias") + typical * F.col("norm"))
+        ranked = with_position(movies, [-F.col("promise"), "movie_id"])
+        block = whole_quotient("position", self.block_movies)
+        catalogue = lookup_table(ranked.withColumn("block", block))
+
+        finished, visits, start, size = [], 0, 0, 1
+        while True:
+            stop = start + size
+            hopeful = self._hopeful_blocks(_bounds(catalogue, start, stop), typical)
+            users = users.withColumn("blocks", hopeful)
+            finished.append(users.where("size(blocks) = 0").select("user_id", "best"))
+            in_wave = F.array_remove("blocks", stop)
+            users = users.where("size(blocks) > 0").withColumn("blocks", in_wave)
+            remaining, due = users.selectExpr("count(*)", "sum(size(blocks))").first()
+            if not remaining:
+                break
+            wave = catalogue.where(F.col("block").between(start, stop - 1))
+            users = lookup_table(self._after_wave(users, remaining, wave, seen))
+            visits, start, size = visits + due, stop, min(_WAVE_GROWTH * size, _MAX_WAVE_BLOCKS)
+
+        entries = union_all(finished).selectExpr("user_id", "posexplode(best) AS (at, entry)")
+        rows = entries.selectExpr(
+            "user_id", "entry.movie_id", "0 - entry.cost AS prediction", "at + 1 AS place"
+        )
+        blocks = math.ceil(catalogue.count() / self.block_movies)
+        return Shortlists(rows, visits, user_count * blocks - visits)
+
+    def _hopeful_blocks(self, bounds: Column, typical: float) -> Column:
+        """The numbers of the blocks that might hold a movie for a user's list."""
 
-def _best_in_tile(
-    length: int, scale: tuple[float, float], users: pa.Table, movies: pa.Table
-) -> pa.Table:
-    movies = movies.sort_by("movie_id")
-    movie_ids, everyone = movies["movie_id"].to_numpy(), np.arange(len(users))
-    places = min(length, len(movies)) if len(users) else 0
-    best, values = np.zeros((places, len(users)), int), np.zeros((places, len(users)))
-    if places:
-        scores = to_matrix(users["user_factors"]) @ to_matrix(movies["movie_factors"]).T
+        def may_enter(bound: Column) -> Column:
+            excess = F.col("norm") - typical
+            gain = F.greatest(excess * bound["shortest"], excess * bound["longest"])
+            reach = clip(F.col("user_bias") + bound["promise"] + gain + _ROUNDING_MARGIN, *self.scale)
+            last = F.get("best", self.length - 1)
+            ties_ahead = (-reach == last["cost"]) & (bound["id"] < last["movie_id"])
+            return last.isNull() | (-reach < last["cost"]) | ties_ahead
+
+        return F.filter(bounds, may_enter)["block"]
+
+    def _after_wave(
+        self, users: DataFrame, count: int, wave: DataFrame, seen: DataFrame
+    ) -> DataFrame:
+        """Merge the best of each user's ``blocks`` into their list."""
+        bands = math.ceil(count / self.band_users)
+        # Cut by block, nobody's list of seen movies is longer than one block.
+        watched = (
+            seen.join(wave.select("movie_id", "block"), "movie_id")
+            .groupBy("user_id", "block")
+            .agg(F.collect_set("movie_id").alias("seen"))
+        )
+        visitors = users.select(
+            "user_id",
+            "user_bias",
+            "user_factors",
+            F.coalesce(F.get("best", self.length - 1)["cost"], F.lit(math.inf)).alias("last_cost"),
+            F.pmod(F.xxhash64("user_id"), F.lit(bands)).alias("band"),
+            F.explode("blocks").alias("block"),
+        ).join(watched, ["user_id", "block"], "left")
+        offered = wave.withColumn("band", F.expr(f"explode(sequence(0L, {bands - 1}L))"))
+
+        def search(band: pa.Table, block: pa.Table) -> pa.Table:
+            return self._best_in_tile(band, block)
+
+        tasks = task_count(users.sparkSession)
+        left, right = (
+            side.repartition(tasks, "band", "block").groupBy("band", "block")
+            for side in (visitors, offered)
+        )
+        found = (
+            left.cogroup(right)
+            .applyInArrow(search, "user_id long, cost double, movie_id long")
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("cost", "movie_id")).alias("found"))
+        )
+        merged = F.slice(F.sort_array(F.concat("best", "found")), 1, self.length)
+        joined = users.join(found, "user_id", "left")
+        return joined.withColumn("best", F.coalesce(merged, "best")).drop("found", "blocks")
+
+    def _best_in_tile(self, users: pa.Table, movies: pa.Table) -> pa.Table:
+        movies = movies.sort_by("movie_id")
+        movie_ids, factors = movies["movie_id"].to_numpy(), to_matrix(movies["movie_factors"])
+        scores = to_matrix(users["user_factors"]).reshape(-1, factors.shape[1]) @ factors.T
         scores += users["user_bias"].to_numpy()[:, None] + movies["movie_bias"].to_numpy()
-        np.clip(scores, *scale, out=scores)
+        costs = -scores.clip(*self.scale)
         seen = users["seen"].combine_chunks()
-        viewers, watched = pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()
-        known = np.isin(watched, movie_ids)
-        scores[viewers[known], np.searchsorted(movie_ids, watched[known])] = -np.inf
-        for place in range(places):
-            best[place] = scores.argmax(axis=1)
-            values[place] = scores[everyone, best[place]]
-            scores[everyone, best[place]] = -np.inf
-    columns = np.tile(users["user_id"].to_numpy(), places), movie_ids[best.ravel()], values.ravel()
-    listed = pa.table(list(columns), ["user_id", "movie_id", "prediction"])
-    return listed.filter(np.isfinite(values.ravel()))
+        watched = movie_ids.searchsorted(seen.flatten().to_numpy())
+        costs[pc.list_parent_indices(seen).to_numpy(), watched] = np.inf
+
+        best = np.argsort(costs, axis=1, kind="stable")[:, : self.length]
+        costs = np.take_along_axis(costs, best, axis=1)
+        useful = np.isfinite(costs) & (costs <= users["last_cost"].to_numpy()[:, None])
+        columns = users["user_id"].take(useful.nonzero()[0]), costs[useful], movie_ids[best[useful]]
+        return pa.table(list(columns), ["user_id", "cost", "movie_id"])
+
+
+def _norm(side: str) -> Column:
+    return F.sqrt(dot(f"{side}_factors", f"{side}_factors"))
+
+
+def _bounds(catalogue: DataFrame, start: int, stop: int) -> Column:
+    """A summary of each block of a wave, and under the number ``stop`` one of all later blocks."""
+    summaries = (
+        catalogue.where(F.col("block") >= start)
+        .groupBy(F.least("block", F.lit(stop)).alias("block"))
+        .agg(
+            F.max("promise").alias("promise"),
+            F.min("norm").alias("shortest"),
+            F.max("norm").alias("longest"),
+            F.min("movie_id").alias("id"),
+        )
+    )
+    return constant([row.asDict() for row in summaries.collect()], _BOUNDS)

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, materialize
+from trainyard.execution import concurrently, lookup_table, materialize
 from trainyard.models.recommender import RatingModel
-from trainyard.models.shortlists import best_unseen_movies
+from trainyard.models.shortlists import Shortlister
 from trainyard.operators.metrics import rating_errors
+from trainyard.operators.ordering import with_position
 from trainyard.plans.ratings.splitting import TRIPLE, hold_out_latest_ratings
 from trainyard.sources.datasets import MOVIE_TITLES, RATINGS
 from trainyard.sources.files import read_delimited, read_rating_triples
-from trainyard.sources.sinks import write_delimited, write_report
+from trainyard.sources.sinks import write_delimited, write_report, write_table
 from trainyard.storage import scratch_folder
 
+_BY_TIME = {"train": "NOT held_out", "holdout": "held_out"}
+_BY_ARRIVAL = {
+    "train": "NOT is_new",
+    "posted": "is_new AND NOT held_out",
+    "wanted": "is_new AND held_out",
+}
+
 
 def explicit_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings that are on the scale. A zero means that the user gave none."""
@@ -49,30 +60,64 @@ def train_recommender(spark: SparkSession, train: str, holdout: str, output: str
 def list_top_movies(spark: SparkSession, model: str, seen: str, length: int = 10) -> DataFrame:
     """Each user's ``length`` best movies by a saved model, among those not in the triples ``seen``."""
     ratings = read_rating_triples(spark, seen)
-    return best_unseen_movies(RatingModel.load(spark, model), ratings, length)
+    return Shortlister(length).best_unseen(RatingModel.load(spark, model), ratings).rows
+
+
+def predict_for_newcomers(
+    spark: SparkSession, model: str, posted: str, wanted: str, output: str
+) -> DataFrame:
+    """Predict the triples ``wanted`` for people that a saved model has never seen.
+
+    Each is judged by their triples in ``posted`` alone, and the model stays as it is. Movies that
+    it does not know are left out. The error against the wanted ratings is reported.
+    """
+    asked = read_rating_triples(spark, wanted).withColumnRenamed("rating", "actual")
+    newcomers = RatingModel.load(spark, model).fold_in(asked, read_rating_triples(spark, posted))
+    predicted = (
+        newcomers.predict(asked)
+        .where("prediction IS NOT NULL")
+        .join(newcomers.users, "user_id")
+        .select("user_id", "movie_id", "n_posted", "prediction", "actual")
+    )
+    stored = write_table(predicted, f"{output}/predictions")
+    write_report(rating_errors(stored), output, "errors")
+    return stored
 
 
 def recommender_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of each user's later ratings, by a model of everyone's earlier ones."""
-    output = _write_splits(spark, data_dir)
-    return train_recommender(spark, f"{output}/train", f"{output}/holdout", output)
+    output = scratch_folder(spark, "recommender")
+    train, holdout = _write_splits(_marked_ratings(spark, data_dir), _BY_TIME, output)
+    return train_recommender(spark, train, holdout, output)
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unseen movies with titles, by a model of everyone's earlier ratings."""
-    output = _write_splits(spark, data_dir)
-    RatingModel.fit(read_rating_triples(spark, f"{output}/train")).save(f"{output}/model")
+    output = scratch_folder(spark, "top-movies")
+    (train,) = _write_splits(_marked_ratings(spark, data_dir), {"train": "NOT held_out"}, output)
+    RatingModel.fit(read_rating_triples(spark, train)).save(f"{output}/model")
     titles = lookup_table(MOVIE_TITLES.table(spark, data_dir).select("movie_id", "title"))
     return (
-        list_top_movies(spark, f"{output}/model", f"{output}/train")
+        list_top_movies(spark, f"{output}/model", train)
         .join(titles, "movie_id", "left")
         .select("user_id", "place", "movie_id", "title", "prediction")
     )
 
 
-def _write_splits(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with ``train`` and ``holdout``. Of repeated ratings only the latest counts."""
-    output = scratch_folder(spark, "recommender")
+def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later ratings of the newest fifth of the users, by a model of everyone else."""
+    output, ratings = scratch_folder(spark, "newcomers"), _marked_ratings(spark, data_dir)
+    arrivals = lookup_table(ratings.groupBy("user_id").agg(F.min("rated_at").alias("since")))
+    ranked = with_position(arrivals, ["since", "user_id"], size="users")
+    people = ranked.selectExpr("user_id", "position >= users - users DIV 5 AS is_new")
+    marked = ratings.join(lookup_table(people), "user_id")
+    train, posted, wanted = _write_splits(marked, _BY_ARRIVAL, output)
+    RatingModel.fit(read_rating_triples(spark, train)).save(f"{output}/model")
+    return predict_for_newcomers(spark, f"{output}/model", posted, wanted, output)
+
+
+def _marked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest rating of each pair, ``held_out`` unless it is among its user's earlier ones."""
     latest = (
         explicit_ratings(RATINGS.table(spark, data_dir))
         .where("rated_at IS NOT NULL")
@@ -80,7 +125,14 @@ def _write_splits(spark: SparkSession, data_dir: str) -> str:
         .agg(F.max(F.struct("rated_at", "rating_id", "rating")).alias("latest"))
         .select("user_id", "movie_id", "latest.*")
     )
-    marked = materialize(hold_out_latest_ratings(materialize(latest)))
-    for name, condition in (("train", "NOT held_out"), ("holdout", "held_out")):
-        write_delimited(marked.where(condition).select(*TRIPLE), f"{output}/{name}", "\t")
-    return output
+    return materialize(hold_out_latest_ratings(materialize(latest)))
+
+
+def _write_splits(ratings: DataFrame, conditions: Mapping[str, str], output: str) -> list[str]:
+    """Write the triples that meet each condition, and return their folders."""
+
+    def write(name: str) -> str:
+        write_delimited(ratings.where(conditions[name]).select(*TRIPLE), f"{output}/{name}", "\t")
+        return f"{output}/{name}"
+
+    return concurrently(ratings.sparkSession, *(partial(write, name) for name in conditions))

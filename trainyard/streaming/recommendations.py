@@ -27,13 +27,26 @@ def recommend(
     output: str,
     poll_seconds: int = 0,
     remember_days: float | None = None,
+    from_posts: bool = False,
 ) -> DataFrame:
-    """Answer each request with a JSON map of predicted ratings, and quarantine malformed ones."""
+    """Answer each request with a JSON map of predicted ratings, and quarantine malformed ones.
+
+    The caller's taste is the one that the model has stored. With ``from_posts`` it is worked out
+    from the ratings in each request instead, which serves unknown and missing callers too.
+    """
     rating_model = RatingModel.load(spark, model)
-    is_good = F.expr("user_id IS NOT NULL AND entries IS NOT NULL")
+    is_good = F.isnotnull("entries") & (F.isnotnull("user_id") | F.lit(from_posts))
     as_map = """map_from_entries(sort_array(collect_list(
         if(movie_id IS NULL, NULL, struct(movie_id, prediction))))) AS predictions"""
 
+    def predicted(asked: DataFrame) -> DataFrame:
+        if not from_posts:
+            return rating_model.predict(asked)
+        # Every request is a newcomer of its own, whoever sent it.
+        posts = asked.withColumns({"caller": F.col("user_id"), "user_id": F.col("request_id")})
+        answers = rating_model.fold_in(posts, posts).predict(posts)
+        return answers.withColumn("user_id", F.col("caller")).drop("caller")
+
     def outputs(batch: DataFrame) -> dict[str, DataFrameWriter]:
         asked = (
             batch.where(is_good)
@@ -41,7 +54,7 @@ def recommend(
             .groupBy("request_id", "user_id", F.col("item_id").alias("movie_id"))
             .agg(F.max("rating").alias("rating"))
         )
-        answers = materialize(rating_model.predict(asked))
+        answers = materialize(predicted(asked))
         known = F.col("prediction").isNotNull()
         predictions = answers.where("movie_id IS NOT NULL").withColumn("known", known)
         return {
