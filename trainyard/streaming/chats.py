@@ -1,25 +1,34 @@
-"""Keeping the history of every chat session as its turns arrive."""
+"""Keeping the history of every chat session as its turns arrive.
+
+Nothing is ever rewritten. The stream appends each new message to a log, and its digest to a list in
+the state store, so a turn costs the same however long its session is. The current row of every
+session is put together from that log.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-from trainyard.operators.conversations import complete_messages, is_exit
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from trainyard.execution import materialize
+from trainyard.operators.conversations import (
+    MESSAGE_FIELDS,
+    complete_messages,
+    cut_at_exit,
+    is_exit,
+)
+from trainyard.operators.ordering import ordered_lists
+from trainyard.session import STATE_ON_DISK, with_settings
 from trainyard.sources.datasets import CONVERSATIONS
 from trainyard.storage import scratch_folder
 from trainyard.streaming.runner import read_output, read_stream, run_stream
 
-_SESSION_SCHEMA = (
-    "conv_id long, closed boolean, exit_turn long, n_messages int,"
-    " history array<struct<role: string, text: string>>"
-)
-_STATE_SCHEMA = "log array<struct<turn: long, role: string, text: string, exits: boolean>>"
+# A very long session is cut into stretches, which have their own state and go to different tasks.
+_TURNS_PER_STRETCH = 1024
 
 
 def track_sessions(
@@ -27,22 +36,19 @@ def track_sessions(
 ) -> DataFrame:
     """Keep each session's history, closing it at an exit word, and return the current sessions.
 
-    A session's state is the set of its messages up to the earliest exit, so turns may come twice,
-    late or out of order. Each batch writes the new row of just the sessions that it touched.
+    Turns may come twice, late or out of order.
     """
-    messages = complete_messages(read_stream(spark, CONVERSATIONS, turns))
-    sessions = (
-        messages.mapInArrow(_without_nearby_copies, messages.schema)
+    arriving = complete_messages(read_stream(with_settings(spark, STATE_ON_DISK), CONVERSATIONS, turns))
+    messages = (
+        arriving.mapInArrow(_without_nearby_copies, arriving.schema)
+        .withColumn("stretch", F.expr(f"turn DIV {_TURNS_PER_STRETCH}"))
+        .withColumn("digest", F.md5(F.to_json(F.struct(*MESSAGE_FIELDS))))
         .withColumn("exits", is_exit("role", "text"))
-        .groupBy("conv_id")
-        .applyInPandasWithState(_updated, _SESSION_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout")
+        .groupBy("conv_id", "stretch")
+        .transformWithState(_NewMessages(), CONVERSATIONS.schema, "Append", "None")
     )
     run_stream(
-        sessions,
-        output,
-        lambda changed: {"sessions": changed.write.format("parquet")},
-        "update",
-        poll_seconds,
+        messages, output, lambda new: {"log": new.write.format("parquet")}, poll_seconds=poll_seconds
     )
     return current_sessions(spark, output)
 
@@ -54,33 +60,51 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield from grouped.aggregate([]).to_batches()
 
 
-def _updated(
-    key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """A session's new row. Its exit can only move earlier, so what follows it is dropped."""
-    log = [tuple(message) for message in state.get[0]] if state.exists else []
-    for frame in arrivals:
-        log = sorted({*log, *(tuple(row[1:]) for row in frame.to_numpy(object).tolist())})
-        log = log[: next((at + 1 for at, (*_, exits) in enumerate(log) if exits), None)]
-    state.update((log,))
-
-    last_turn, *_, closed = log[-1]
-    history = [{"role": role, "text": text} for _, role, text, exits in log if not exits]
-    session = {
-        "conv_id": key[0],
-        "closed": closed,
-        "exit_turn": last_turn if closed else None,
-        "n_messages": len(history),
-        "history": history,
-    }
-    yield pd.DataFrame([session], dtype=object)
+class _NewMessages(StatefulProcessor):
+    """Passes each message on once, unless it follows an exit: that can only move earlier."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._logged = handle.getListState("logged", "digest string")
+        self._exit = handle.getValueState("exit", "turn long, role string, text string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        logged = {digest for (digest,) in self._logged.get()}
+        new = {row.digest: row for row in rows if row.digest not in logged}
+        earliest_exit, passed = self._exit.get() if logged else None, []
+        for row in sorted(new.values(), key=_order):
+            if earliest_exit and _order(row) > tuple(earliest_exit):
+                break
+            passed.append(row)
+            if row.exits:
+                self._exit.update(earliest_exit := _order(row))
+        if passed:
+            self._logged.appendList([(row.digest,) for row in passed])
+        return (Row(conv_id=r.conv_id, turn=r.turn, role=r.role, text=r.text) for r in passed)
+
+
+def _order(message: Row) -> tuple:
+    return tuple(message[name] for name in MESSAGE_FIELDS)
 
 
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:
     """One row per session, as of the last finished batch. Works while the stream is running."""
-    versions = read_output(spark, output, "sessions", _SESSION_SCHEMA)
-    newest = F.max_by(F.struct(*versions.drop("batch").columns), "batch").alias("newest")
-    return versions.groupBy("conv_id").agg(newest).select("newest.*")
+    log = read_output(spark, output, "log", CONVERSATIONS.schema)
+    exit_turn = F.min(F.when(is_exit("role", "text"), F.col("turn"))).alias("exit_turn")
+    kept = cut_at_exit(log).select("conv_id", "message_no", F.struct("role", "text").alias("history"))
+    histories = ordered_lists(materialize(kept), ["history"], ["message_no"], ["conv_id"])
+    return (
+        log.groupBy("conv_id")
+        .agg(exit_turn)
+        .join(histories, "conv_id", "left")
+        .withColumn("history", F.coalesce("history", F.array()))
+        .selectExpr(
+            "conv_id",
+            "exit_turn IS NOT NULL AS closed",
+            "exit_turn",
+            "size(history) AS n_messages",
+            "history",
+        )
+    )
 
 
 def chat_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
