@@ -4,6 +4,7 @@ The requests and chat turns are made up for the tests.
 """
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +12,16 @@ from tests.support import tuples, written_lines
 from trainyard.execution import local_frame
 from trainyard.models.classifiers import Boosting, with_score
 from trainyard.models.recommender import RatingModel
+from trainyard.models.softmax import SoftmaxLayer
 from trainyard.plans.fraud.model import fit_fraud_model
+from trainyard.plans.images.backbone import Backbone
+from trainyard.sources.datasets import PICTURES
 from trainyard.streaming import fraud
 from trainyard.streaming.chats import track_sessions
+from trainyard.streaming.pictures import classify_pictures
 from trainyard.streaming.recommendations import recommend
 from trainyard.streaming.runner import first_deliveries, read_output, route_requests, run_stream
+from trainyard.streaming.uploads import classify_uploads
 
 
 class Inbox:
@@ -135,8 +141,24 @@ def test_sessions_keep_nothing_that_follows_their_exit(spark, inbox, output):
     assert tuples(track_sessions(spark, inbox.path, output)) == [
         (1, True, 1, 1, [("user", "hello")])
     ]
-    state = str(spark.read.format("statestore").load(f"{output}/progress").collect())
-    assert "hello" in state and "surplus" not in state
+    assert tuples(read_output(spark, output, "log", "text string")) == [("bye", 0), ("hello", 0)]
+    state = spark.read.format("statestore").load(f"{output}/progress", stateVarName="logged")
+    assert state.count() == 2
+
+
+def test_a_turn_writes_no_more_to_a_long_session_than_to_a_new_one(spark, inbox, output):
+    def turns(numbers):
+        return ({"conv_id": 1, "turn": n, "role": "user", "text": f"turn {n}"} for n in numbers)
+
+    for numbers in (range(1, 2000), range(2)):
+        inbox.deliver(*turns(numbers))
+        (session,) = track_sessions(spark, inbox.path, output).collect()
+    assert [text for _, text in session.history] == [turn["text"] for turn in turns(range(2000))]
+    first, second = (
+        sum(log.stat().st_size for log in Path(output).rglob(f"{version}.changelog")) for version in (1, 2)
+    )
+    assert 0 < second < first / 100
+    assert read_output(spark, output, "log", "turn long").where("batch = 1").collect() == [(0, 1)]
 
 
 def test_each_good_request_gets_one_map_of_predictions(spark, inbox, output, tmp_path):
@@ -155,3 +177,58 @@ def test_each_good_request_gets_one_map_of_predictions(spark, inbox, output, tmp
         {"request_id": 1, "predictions": {}},
     ]
     assert tuples(read_output(spark, output, "quarantine", "payload string")) == [("[]", 0)]
+
+
+def test_posted_ratings_decide_for_known_unknown_and_missing_callers(spark, inbox, output, tmp_path):
+    schema = "{0}_id long, {0}_index int, {0}_bias double, {0}_factors array<float>"
+    sides = (local_frame(spark, [(7, 0, 3, [1])], schema.format(side)) for side in ("user", "movie"))
+    RatingModel(*sides).save(str(tmp_path / "model"))
+    for number, (caller, stars) in enumerate([(7, 5), (8, 5), (None, 5), (7, 1)]):
+        payload = json.dumps({"7": stars})
+        inbox.deliver({"request_id": number, "route": "/recommend", "user_id": caller, "payload": payload})
+    answers = recommend(spark, inbox.path, str(tmp_path / "model"), output, from_posts=True)
+    # With penalties of 3 and 1.5, one rating moves the prediction halfway to it.
+    assert tuples(answers.selectExpr("request_id", "user_id", "round(prediction, 4)")) == [
+        (0, 7, 4), (1, 8, 4), (2, None, 4), (3, 7, 2)
+    ]
+
+
+@pytest.fixture(scope="module")
+def colour_model(spark, tmp_path_factory):
+    """A frozen model that gives a picture's colour, and a saved layer that tells red from blue."""
+    folder = str(tmp_path_factory.mktemp("layer") / "model")
+    examples = [("red", [2, -2, -2]), ("blue", [-2, -2, 2])]
+    SoftmaxLayer.fit(local_frame(spark, examples, "label string, features array<double>"), 5).save(spark, folder)
+    return Backbone(lambda: lambda tensors: tensors, resize=1, crop=1), folder
+
+
+def picture(name, side, *pixel):
+    fields = {"height": side, "width": side, "channels": len(pixel), "pixels": pixel * side**2}
+    return {"file_path": name, **fields}
+
+
+def test_uploads_are_classified_by_their_pixels_once_across_a_stop(spark, inbox, output, colour_model):
+    inbox.deliver(picture("blue/a", 1, 255, 0, 0), picture("two channels", 4, 0, 0))
+    before = tuples(classify_uploads(spark, inbox.path, *colour_model, output))
+    inbox.deliver(picture("late", 9, 0, 0, 255, 7), picture("late copy", 1, 255, 0, 0), {"file_path": "null"})
+    after = tuples(classify_uploads(spark, inbox.path, *colour_model, output))
+    assert [row[:3] for row in after] == [
+        ("blue/a", "ok", ["red", "blue"]),
+        ("late", "ok", ["blue", "red"]),
+        ("late copy", "ok", ["red", "blue"]),
+        ("null", "bad_request", None),
+        ("two channels", "bad_request", None),
+    ]
+    assert before == after[::4] and after[2][3] == after[0][3]
+    quarantined = read_output(spark, output, "quarantine", "file_path string")
+    assert tuples(quarantined) == [("null", 1), ("two channels", 0)]
+
+
+def test_requested_pictures_can_be_classified_by_a_backbone(spark, inbox, output, colour_model, tmp_path):
+    (backbone, model), pictures = colour_model, str(tmp_path / "images.parquet")
+    local_frame(spark, [picture("a", 4, 0, 0, 255).values()], PICTURES.schema).write.parquet(pictures)
+    for number, name in enumerate("ab"):
+        payload = json.dumps({"url": f"http://img.invalid/{name}"})
+        inbox.deliver({"request_id": number, "route": "/classify_image", "payload": payload})
+    answers = classify_pictures(spark, inbox.path, pictures, model, output, backbone=backbone)
+    assert tuples(answers) == [(0, "ok", ["blue", "red"]), (1, "not_found", None)]

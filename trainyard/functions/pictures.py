@@ -35,11 +35,12 @@ KERNELS = {
 StackFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def is_usable(min_side: int = 4) -> Column:
-    """Whether a picture is complete, gray or RGB, and not too small. Never null."""
+def is_usable(min_side: int = 4, channels: Sequence[int] = (1, 3)) -> Column:
+    """Whether a picture is complete, by default gray or RGB, and not too small. Never null."""
     return F.expr(
         f"""coalesce(
-            channels IN (1, 3) AND height >= {min_side} AND width >= {min_side}
+            channels IN ({", ".join(map(str, channels))})
+            AND height >= {min_side} AND width >= {min_side}
             AND size(pixels) = double(height) * width * channels
             AND array_min(pixels) >= 0 AND array_max(pixels) <= 255
             AND NOT array_contains(pixels, -1S), -- null, and so unusable, if a value is null
@@ -47,6 +48,12 @@ def is_usable(min_side: int = 4) -> Column:
     )
 
 
+def without_alpha() -> dict[str, Column]:
+    """``pixels`` and ``channels`` with a fourth channel left out."""
+    opaque = "if(channels = 4, filter(pixels, (value, at) -> at % 4 < 3), pixels)"
+    return {"pixels": F.expr(opaque), "channels": F.least("channels", F.lit(3))}
+
+
 def map_pictures(function: StackFunction, element: str, seed: Column | None = None) -> Column:
     """Apply ``function`` to each picture; the result is an array of 'double' or 'smallint'."""
     dtype = {"double": np.float64, "smallint": np.int16}[element]

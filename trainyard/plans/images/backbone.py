@@ -28,12 +28,15 @@ class Backbone:
     crop: int = 224
     batch_size: int = 64
 
+    def outputs(self, pictures: DataFrame) -> DataFrame:
+        """``file_path`` and ``features`` of complete gray or RGB pictures of any size."""
+        outputs = batch_infer(self.load, model_tensor(self.resize, self.crop), self.batch_size)
+        return spread(pictures).select("file_path", outputs.alias("features"))
+
     def features(self, pictures: DataFrame) -> DataFrame:
         """``file_path``, ``label`` (null outside a folder) and ``features`` of usable pictures."""
-        outputs = batch_infer(self.load, model_tensor(self.resize, self.crop), self.batch_size)
-        return spread(pictures.where(is_usable())).select(
-            "file_path", folder_label("file_path").alias("label"), outputs.alias("features")
-        )
+        outputs = self.outputs(pictures.where(is_usable()))
+        return outputs.select("file_path", folder_label("file_path").alias("label"), "features")
 
 
 def transfer_backbone(
