@@ -1,6 +1,7 @@
 """Topics, sentence edits and word vectors."""
 
 import math
+import re
 import unicodedata
 from collections import Counter
 
@@ -8,6 +9,7 @@ from tests.brute_force import topics_of_words
 from tests.sentences import assert_deleted, assert_swapped, sentence_words
 from tests.support import each_query, finite, grouped, keyed, plausible, query
 from trainyard.plans.encyclopedia import augmenting, topics, words
+from trainyard.statements import read_statements
 
 
 @query(topics.topic_text_normalize)
@@ -82,6 +84,25 @@ def test_every_frequent_word_gets_a_vector(rows, tables):
     assert all(len(r["vector"]) == 50 and finite(*r["vector"]) and any(r["vector"]) for r in rows)
 
 
+@query(words.wiki_subword_vectors_train)
+def test_rare_and_unseen_words_get_a_vector_too(rows, tables):
+    pages = tables.sql(read_statements()["wiki_corpus_clean"])["clean_text"].to_pylist()
+    counts = Counter(word for text in pages for word in text.split())
+    abstracts = " ".join(page["description"] or "" for page in tables.rows("wiki_pages"))
+    everything = {*counts, *map(str.lower, re.findall("[A-Za-z]+", abstracts))}
+    assert {w: (r["n_occurrences"], r["in_vocabulary"]) for w, r in keyed(rows, "word").items()} == {
+        word: (counts[word], counts[word] >= 5) for word in everything
+    }
+
+    def grams(word):
+        return {f"<{word}>"[at : at + 3] for at in range(len(word))}
+
+    learned = {gram for word, count in counts.items() if count >= 5 for gram in grams(word)}
+    for row in rows:
+        assert len(row["vector"]) == 50 and finite(*row["vector"])
+        assert any(row["vector"]) or not grams(row["word"]) & learned
+
+
 @query(words.word_map_layout)
 def test_every_frequent_word_is_on_the_map(rows, tables):
     assert len(keyed(rows, "word")) == min(len(topics_of_words(tables)), 10_000)

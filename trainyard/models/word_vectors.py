@@ -9,6 +9,7 @@ once. How the words are dealt changes nothing but rounding.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from trainyard.batches import from_matrix, row_chunks, to_matrix
 from trainyard.execution import lookup_table, materialize, spread, task_count
 from trainyard.functions.arrays import dot
-from trainyard.functions.core import computed_once
+from trainyard.functions.core import ColumnOrName, as_column, computed_once
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.vocabulary import build_vocabulary, encode_words
 
@@ -49,34 +50,79 @@ def fit_word_vectors(
     Each learns to tell those of them that stand up to ``window`` places away from random ones.
     ``words_per_block`` bounds the memory of a task, not the vocabulary.
     """
-    vocabulary = lookup_table(build_vocabulary(corpus, words, min_count=min_count, first_id=0))
-    size = vocabulary.count()
-    if not size:
-        return vocabulary.drop("word_id").withColumn("vector", F.lit(None).cast("array<float>"))
-
-    encoded = encode_words(spread(corpus), key, words, vocabulary, _TOO_RARE)
-    pairs = lookup_table(_pair_weights(encoded, window))
-    count, total = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
-    pairs = pairs.withColumn("share", F.col("weight") / total)
-    blocks = max(
-        math.ceil(size / words_per_block),
-        math.ceil(math.sqrt(count / _PAIRS_PER_TILE)),
-        math.isqrt(corpus.sparkSession.sparkContext.defaultParallelism),
-    )
-    tiles = materialize(
-        pairs.groupBy(_tile(F.col("word_id"), F.col("context_id"), blocks).alias("tile"))
-        .agg(F.collect_list(F.struct("word_id", "context_id", "share")).alias("pairs"))
-        .select("tile", "pairs.word_id", "pairs.context_id", "pairs.share")
-    )
+    task = SkipGram(corpus, key, words, window, min_count, words_per_block, seed)
+    roles = task.vocabulary.select("word_id", F.explode(F.lit([False, True])).alias("is_context"))
+    start = random_vectors(roles, dimensions, seed)
+    learned = descend(start, task.slopes, epochs if task.size else 0).where("NOT is_context")
+    return task.vocabulary.join(learned, "word_id").select("word", "n_occurrences", "vector")
+
+
+class SkipGram:
+    """A corpus as its ``vocabulary`` of ``size`` words, their ``shares`` of all pairs, and tiles."""
+
+    def __init__(
+        self,
+        corpus: DataFrame,
+        key: str,
+        words: Column,
+        window: int = 5,
+        min_count: int = 5,
+        words_per_block: int = 100_000,
+        seed: int = DEFAULT_SEED,
+    ):
+        vocabulary = lookup_table(build_vocabulary(corpus, words, min_count=min_count, first_id=0))
+        self.vocabulary, self.size, self._seed = vocabulary, vocabulary.count(), seed
+        encoded = encode_words(spread(corpus), key, words, vocabulary, _TOO_RARE)
+        pairs = lookup_table(_pair_weights(encoded, window))
+        count, total = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
+        pairs = pairs.withColumn("share", F.col("weight") / total)
+        self._blocks = blocks = max(
+            math.ceil(self.size / words_per_block),
+            math.ceil(math.sqrt(count / _PAIRS_PER_TILE)),
+            math.isqrt(corpus.sparkSession.sparkContext.defaultParallelism),
+        )
+        self._tiles = materialize(
+            pairs.groupBy(_tile(F.col("word_id"), F.col("context_id"), blocks).alias("tile"))
+            .agg(F.collect_list(F.struct("word_id", "context_id", "share")).alias("pairs"))
+            .select("tile", "pairs.word_id", "pairs.context_id", "pairs.share")
+        )
+        self.shares = lookup_table(
+            vocabulary.select("word_id")
+            .join(pairs.groupBy("word_id").agg(F.sum("share").alias("share")), "word_id", "left")
+            .fillna({"share": 0.0})
+        )
+
+    def slopes(self, table: DataFrame, epoch: int) -> DataFrame:
+        """The ``slope`` for the ``vector`` of each ``word_id``, as a centre and as a context."""
+        rows = table.select("word_id", "is_context", "vector").join(self.shares, "word_id")
+        return _slopes(rows, self._tiles, self._blocks, Draws(self._seed, f"noise {epoch}", "word_id"))
+
+
+def random_vectors(rows: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """Add a short ``vector`` at rest to each ``word_id`` and ``is_context``."""
+    draws = Draws(seed, "starting vector", "word_id", "is_context")
+    span = _STARTING_LENGTH * math.sqrt(12 / dimensions)
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    vector = F.transform(axes, lambda axis: (span * (draws.uniform(axis) - 0.5)).cast("float"))
+    return rows.withColumns({"vector": vector, "velocity": F.array_repeat(F.lit(0.0), dimensions)})
+
 
-    table = materialize(_starting_table(vocabulary, pairs, dimensions, seed))
+def descend(
+    table: DataFrame, slopes: Callable[[DataFrame, int], DataFrame], epochs: int
+) -> DataFrame:
+    """Move every vector of the table once per epoch, in ever smaller steps."""
+    table = materialize(table)
     for epoch in range(epochs):
-        slopes = _slopes(table, tiles, blocks, Draws(seed, f"noise {epoch}", "word_id"))
         # Checkpoints inherit size estimates, which every epoch squares; Parquet resets them.
         store = materialize if epoch % 4 else lookup_table
-        table = store(_moved(table, slopes, _FIRST_STEP * (1 - epoch / epochs)))
-    learned = vocabulary.join(table.where("NOT is_context"), "word_id")
-    return learned.select("word", "n_occurrences", "vector")
+        table = store(_moved(table, slopes(table, epoch), _FIRST_STEP * (1 - epoch / epochs)))
+    return table
+
+
+def vector_sum(vector: str, weight: ColumnOrName | None = None) -> Column:
+    """The aggregate sum of equally long arrays, each times its positive ``weight`` if given."""
+    weights = None if weight is None else as_column(weight)
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weights))
 
 
 def _pair_weights(encoded: DataFrame, window: int) -> DataFrame:
@@ -96,23 +142,6 @@ def _tile(word_id: Column, context_id: Column, blocks: int) -> Column:
     return word_id % blocks * blocks + context_id % blocks
 
 
-def _starting_table(
-    vocabulary: DataFrame, pairs: DataFrame, dimensions: int, seed: int
-) -> DataFrame:
-    """Each word twice, as a centre and as a context, with its ``share`` of all pairs."""
-    draws = Draws(seed, "starting vector", "word_id", "is_context")
-    span = _STARTING_LENGTH * math.sqrt(12 / dimensions)
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    vector = F.transform(axes, lambda axis: (span * (draws.uniform(axis) - 0.5)).cast("float"))
-    return (
-        vocabulary.select("word_id")
-        .join(pairs.groupBy("word_id").agg(F.sum("share").alias("share")), "word_id", "left")
-        .fillna({"share": 0.0})
-        .withColumn("is_context", F.explode(F.lit([False, True])))
-        .withColumns({"vector": vector, "velocity": F.array_repeat(F.lit(0.0), dimensions)})
-    )
-
-
 def _slopes(table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws) -> DataFrame:
     """The ``slope`` of the log-likelihood of all pairs, for each row of ``table``."""
 
@@ -129,14 +158,14 @@ def _slopes(table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws) -> Da
     sent = (
         table.withColumn("other_block", F.explode(F.lit(list(range(blocks)))))
         .withColumns({"tile": tile, "noise": weight})
-        .drop("velocity", "other_block")
+        .drop("other_block")
     )
     return (
         by_tile(sent)
         .cogroup(by_tile(tiles))
         .applyInArrow(_tile_slopes, "word_id int, is_context boolean, slope array<double>")
         .groupBy("word_id", "is_context")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("slope")))).alias("slope"))
+        .agg(vector_sum("slope").alias("slope"))
     )
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import spread
+from trainyard.execution import lookup_table, spread
 from trainyard.functions.core import computed_once
 from trainyard.functions.markup import clean_wiki, is_redirect, wiki_body
 from trainyard.functions.text import tokens
-from trainyard.models.word_vectors import fit_word_vectors
+from trainyard.models.subword_vectors import Spelling, SubwordModel
+from trainyard.models.word_vectors import SkipGram, fit_word_vectors
 from trainyard.operators.tsne import Tsne, tsne_layout
-from trainyard.sources.datasets import WIKI_DUMP
+from trainyard.sources.datasets import ABSTRACTS, WIKI_DUMP, WORD_LIST
 from trainyard.sources.sinks import table_once, write_lines
 from trainyard.storage import is_finished, publish, scratch_folder
 
@@ -50,6 +51,26 @@ def train_word_vectors(
     return table_once(spark, f"{output}/vectors", learn)
 
 
+def train_subword_vectors(
+    spark: SparkSession, dump: str, output: str, dimensions: int = 50, min_count: int = 5
+) -> DataFrame:
+    """Learn vectors for the pieces of words, unless ``output/model`` has them already.
+
+    Returns the vectors that the saved model gives its own vocabulary.
+    """
+    if not is_finished(spark, f"{output}/model/pieces"):
+        corpus = clean_wiki_dump(spark, dump, output)
+        task = SkipGram(corpus, "page_id", tokens("clean_text"), min_count=min_count)
+        publish(spark, f"{output}/model", SubwordModel.fit(task, Spelling(dimensions=dimensions)).save)
+    model = SubwordModel.load(spark, f"{output}/model")
+    return model.embed(model.vocabulary.select("word"))
+
+
+def embed_words(spark: SparkSession, model: str, words: str) -> DataFrame:
+    """A vector for each line of a word list, seen in training or not, by a saved subword model."""
+    return SubwordModel.load(spark, model).embed(WORD_LIST.read(spark, words))
+
+
 def map_words(vectors: DataFrame, most_frequent: int = 10_000) -> DataFrame:
     """Positions ``x`` and ``y`` of the most frequent words, with similar words close together."""
     frequent = vectors.orderBy(F.desc("n_occurrences"), "word").limit(most_frequent)
@@ -67,6 +88,18 @@ def wiki_word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_word_vectors(spark, WIKI_DUMP.path(data_dir), output)
 
 
+def wiki_subword_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for every word of the dump or its abstracts, from the pieces of the frequent ones."""
+    output, dump = scratch_folder(spark, "subword-vectors"), WIKI_DUMP.path(data_dir)
+    train_subword_vectors(spark, dump, output)
+    in_corpus = clean_wiki_dump(spark, dump, output).select(F.explode(tokens("clean_text")), F.lit(1))
+    runs = F.explode(F.regexp_extract_all("description", F.lit("[A-Za-z]+"), 0)).alias("run")
+    in_abstracts = ABSTRACTS.table(spark, data_dir).select(runs).select(F.lower("run"), F.lit(0))
+    words = in_corpus.union(in_abstracts).toDF("word", "n")
+    counted = lookup_table(words.groupBy("word").agg(F.sum("n").alias("n_occurrences")))
+    return SubwordModel.load(spark, f"{output}/model").embed(counted)
+
+
 def word_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A t-SNE map of the vectors of the dump's 10,000 most frequent words."""
     return map_words(wiki_word_vectors_train(spark, data_dir))

@@ -111,6 +111,9 @@ WIKI_DUMP = Dataset(
     "page_id long, page_xml string",
     lambda spark, path, _: files.read_wiki_dump(spark, path),
 )
+WORD_LIST = Dataset(
+    "words", "word string", lambda spark, path, schema: spark.read.schema(schema).text(path)
+)
 
 MOVIE_TITLES = Dataset(
     "movies", "movie_id long, release_year int, title string", _csv(encoding="ISO-8859-1")
