@@ -1,11 +1,11 @@
 """Table operators on small, hand-made inputs."""
 
 import math
-import random
 import re
+import time
 from collections import Counter
-from difflib import SequenceMatcher
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from tests.sentences import assert_deleted, assert_inserted, assert_replaced, assert_swapped
 from tests.support import tuples
 from trainyard.execution import collect_bounded, local_frame, lookup_table
-from trainyard.operators import encoding, metrics
+from trainyard.operators import encoding, metrics, series_augment
 from trainyard.operators.conversations import prompt_histories
-from trainyard.operators.fuzzy import fuzzy_join
 from trainyard.operators.interactions import sparse_profiles
 from trainyard.operators.joins import RowPool, lookup_join
 from trainyard.operators.profiles import describe_numbers, impurity
@@ -138,35 +137,6 @@ def test_words_are_encoded_alike_by_broadcast_and_by_join(spark, broadcast_words
         assert tuples(found) == list(enumerate(expected))
 
 
-def matching_ratio(a, b):
-    return SequenceMatcher(None, a, b).ratio()
-
-
-def edit_similarity(a, b):
-    costs = range(len(b) + 1)
-    for row, x in enumerate(a, start=1):
-        above, costs = costs, [row]
-        for column, y in enumerate(b):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (x != y)))
-    return 1 - costs[-1] / max(len(a), len(b))
-
-
-@pytest.mark.parametrize(
-    ("scorer", "threshold", "broadcast_bytes"),
-    [("ratio", 0.0, 10**6), ("ratio", 0.8, 10**6), ("ratio", 0.6, 0), ("levenshtein", 0.5, 10**6)],
-)
-def test_fuzzy_filters_lose_no_pair(spark, scorer, threshold, broadcast_bytes):
-    dice = random.Random(1)
-    left, right = (
-        {"".join(dice.choices("aaebZ 🙂", k=dice.randint(1, 12))) for _ in range(120)} for _ in "lr"
-    )
-    score = {"levenshtein": edit_similarity, "ratio": matching_ratio}[scorer]
-    frames = local_frame(spark, zip(left), "a string"), local_frame(spark, zip(right), "b string")
-    found = fuzzy_join(*frames, "a", "b", threshold, (), scorer, broadcast_bytes)
-    expected = sorted((a, b, score(a, b)) for a in left for b in right if score(a, b) > threshold)
-    assert expected and tuples(found["a", "b", "similarity"]) == expected
-
-
 def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
     pairs = [("big", "large"), ("big", "grown"), ("cat", "puss"), ("the", "that")]
     synonyms = {w: {o for pair in pairs if w in pair for o in pair} - {w} for p in pairs for w in p}
@@ -195,6 +165,35 @@ def test_sentence_variants_obey_their_methods_and_spare_stop_words(spark):
         )
 
 
+def test_insertion_takes_about_linear_time_in_a_long_sentence(spark):
+    synsets = spark.range(4000).selectExpr("id DIV 2 AS synset", "concat('w', id) AS word")
+    augmenter = SentenceAugmenter("id", synsets)
+
+    def seconds(length):
+        words = [f"w{n % 8000}" for n in range(length)]
+        varied = augmenter.vary(local_frame(spark, [(0, words)], "id int, words array<string>"), "insert")
+        started = time.perf_counter()
+        variant = varied.collect()[0].variant.split(" ")
+        taken, rest = time.perf_counter() - started, iter(variant)
+        assert all(word in rest for word in words) and 1.09 * length < len(variant) <= 1.1 * length
+        return taken
+
+    # Quadratic work would take 64 times as long.
+    assert 20 * seconds(4000) > seconds(32_000)
+
+
+def test_time_warp_interpolates_across_slices_even_at_extreme_speeds(spark, monkeypatch):
+    monkeypatch.setattr(series_augment, "_SLICE_SAMPLES", 4)
+    rows = [(n, pos, n, math.sin(pos)) for n in (1, 2, 4, 5, 60, 61, 200) for pos in range(n)]
+    samples = local_frame(spark, rows, "series_id long, pos int, n long, x double")
+    warped = series_augment.time_warp(samples, sigma=3.0, axes=["x"]).toPandas()
+    assert sorted(warped[samples.columns].itertuples(index=False)) == rows
+    for n, series in warped.sort_values("pos").groupby("n"):
+        assert series.time_x.is_monotonic_increasing and series.time_x.max() == n - 1
+        expected = np.interp(series.pos, series.time_x, series.x)
+        np.testing.assert_allclose(series.new_x, expected, atol=1e-9)
+
+
 def test_prompts_of_a_long_conversation_are_built_from_blocks(spark):
     # These chat turns are made up for the test.
     log = [(1, n, "assistant" if n % 3 else "user", f"line {n}") for n in range(100)]

@@ -10,18 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize
 from trainyard.functions.core import all_finite
 from trainyard.functions.curves import random_curve
 from trainyard.functions.draws import DEFAULT_SEED, Draws
-from trainyard.operators.ordering import with_position, with_running_sums
+from trainyard.operators.ordering import with_position
 
 AXES = ("x", "y", "z")
 
 _SLOWEST_SPEED = 0.001
+_SLICE_SAMPLES = 4096
 
 # Warped time is summed in whole ticks, about this many per recording, so that the sums are the
 # same in whichever order they are added.
@@ -81,33 +82,81 @@ def time_warp(
 ) -> DataFrame:
     """Move each sample to ``time_<axis>`` at a smoothly varying speed, and resample evenly."""
     draws = Draws(seed, "time warp", "series_id")
-    steps = {}
+
+    def ticks(axis: str) -> Column:
+        speed = random_curve(draws.fork(axis).bits(), _share_passed("pos"), sigma, knots)
+        return (F.greatest(speed, F.lit(_SLOWEST_SPEED)) * _TICKS_PER_RECORDING / F.col("n")).cast("long")
+
+    timed = _with_segments(samples.withColumns({f"ticks_{axis}": ticks(axis) for axis in axes}), axes)
+    times = (F.col(f"segment_{axis}.stop").alias(f"time_{axis}") for axis in axes)
+    return _merge_times(timed.withColumn("sample", F.struct(*samples.columns, *times)), axes)
+
+
+def _with_segments(stepped: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add ``segment_<axis>``: the warped times and the values of the sample before and this one.
+
+    Time is the running sum of ``ticks_<axis>``, taken slice by slice. Of a whole recording only the
+    totals of its slices meet in one task.
+    """
+    home = F.expr(f"pos DIV {_SLICE_SAMPLES}")
+    totals = stepped.groupBy("series_id", home.alias("slice")).agg(
+        *(F.sum(f"ticks_{axis}").alias(axis) for axis in axes)
+    )
+    recording, columns = Window.partitionBy("series_id"), []
     for axis in axes:
-        for name, place in (("step", "pos"), ("next_step", "least(pos + 1, n - 1)")):
-            speed = random_curve(draws.fork(axis).bits(), _share_passed(place), sigma, knots)
-            ticks = F.greatest(speed, F.lit(_SLOWEST_SPEED)) * _TICKS_PER_RECORDING / F.col("n")
-            steps[f"{name}_{axis}"] = ticks.cast("long")
-    clocks = {f"clock_{axis}": F.col(f"step_{axis}") for axis in axes}
-    stepped = materialize(samples.withColumns(steps))
-    timed = materialize(with_running_sums(stepped, clocks, ["pos"], ["series_id"]))
-
-    def time(axis: str, shift: str = "") -> str:
-        return f"(clock_{axis} {shift}) / clock_{axis}_total * (n - 1)"
-
-    per_axis = ", ".join(
-        f"""struct(
-            {number} AS axis,
-            if(pos > 0, {time(axis, f"- step_{axis}")}, NULL) AS before,
-            {time(axis)} AS at,
-            if(pos < n - 1, {time(axis, f"+ next_step_{axis}")}, NULL) AS after,
-            {axis} AS value)"""
-        for number, axis in enumerate(axes)
+        before = F.sum(axis).over(recording.orderBy("slice")) - F.col(axis)
+        columns += [before.alias(f"before_{axis}"), F.sum(axis).over(recording).alias(f"all_{axis}")]
+    offsets = totals.select("series_id", "slice", *columns)
+
+    def segment(axis: str) -> Column:
+        in_slice = Window.partitionBy("series_id", "slice").orderBy("pos")
+        ticks = F.when(F.col("slice") == home, F.col(f"ticks_{axis}"))
+        clock = F.col(f"before_{axis}") + F.sum(ticks).over(in_slice)
+        start, stop = (at / F.col(f"all_{axis}") * (F.col("n") - 1) for at in (clock - ticks, clock))
+        earlier, value = F.lag(axis).over(in_slice).alias("earlier"), F.col(axis).alias("value")
+        return F.struct(start.alias("start"), stop.alias("stop"), earlier, value)
+
+    # The last sample of a slice visits the next one, to be seen from its first.
+    slices = F.sequence(home, F.expr(f"(pos + 1L) DIV {_SLICE_SAMPLES}"))
+    return (
+        stepped.withColumn("slice", F.explode(slices))
+        .join(offsets, ["series_id", "slice"])
+        .withColumns({f"segment_{axis}": segment(axis) for axis in axes})
+        .where(F.col("slice") == home)
+    )
+
+
+def _merge_times(timed: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each ``sample`` with ``new_<axis>``, from the segment that covers its position.
+
+    Segments are sorted in among the samples, each just ahead of the first position that it covers.
+    So the segment for a sample is the last one before it in its slice.
+    """
+    entries = ["struct(bigint(pos) AS first, bigint(pos) AS last, -1 AS axis, NULL AS segment, sample)"]
+    entries += [
+        f"""struct(if(pos = 0, 0, floor(segment_{axis}.start) + 1) AS first,
+            floor(segment_{axis}.stop) AS last, {n} AS axis, segment_{axis} AS segment, NULL AS sample)"""
+        for n, axis in enumerate(axes)
+    ]
+    merged = Window.partitionBy("series_id", "slice").orderBy("first", F.desc("axis"))
+    covering = (
+        F.last(F.when(F.col("axis") == n, F.col("segment")), ignorenulls=True)
+        .over(merged.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias(f"_{axis}")
+        for n, axis in enumerate(axes)
     )
-    resampled = _interpolate(timed.selectExpr("series_id", f"inline(array({per_axis}))"), axes)
+    between = """coalesce(
+        {0}.earlier * (({0}.stop - sample.pos) / ({0}.stop - {0}.start))
+        + {0}.value * ((sample.pos - {0}.start) / ({0}.stop - {0}.start)), {0}.value)"""
+    new = (f"if(sample.pos = 0, _{a}.value, {between.format(f'_{a}')}) AS new_{a}" for a in axes)
+    slices = f"explode(sequence(first DIV {_SLICE_SAMPLES}, last DIV {_SLICE_SAMPLES})) AS slice"
     return (
-        timed.selectExpr(*samples.columns, *(f"{time(axis)} AS time_{axis}" for axis in axes))
-        .join(resampled, ["series_id", "pos"])
-        .drop(*(f"kept_{axis}" for axis in axes))
+        timed.selectExpr("series_id", f"inline(array({', '.join(entries)}))")
+        .where("first <= last")
+        .selectExpr("* EXCEPT (last)", slices)
+        .select("sample", *covering)
+        .where("sample IS NOT NULL")
+        .selectExpr("sample.*", *new)
     )
 
 

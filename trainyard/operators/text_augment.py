@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table, materialize
-from trainyard.functions.core import bind, constant, floor_share
+from trainyard.functions.core import bind, computed_once, constant, floor_share
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.ordering import with_position
 
@@ -24,6 +24,8 @@ METHODS = ("replace", "insert", "swap", "delete")
 # How often an edit draws anew when it has hit a word without synonyms, or the same place twice.
 _INSERT_ATTEMPTS, _SWAP_ATTEMPTS = 9, 3
 
+_SENSE = "struct<synset: string, slot: long, size: long>"
+
 # A pick asks for the word in ``slot`` of ``synset`` wherever a sentence has ``token``.
 _PICKS = "array<struct<token: string, synset: string, slot: long>>"
 
@@ -114,7 +116,7 @@ class SentenceAugmenter:
         return lookup_table(numbered.where("size > 1"))
 
     def _with_senses(self, sentences: DataFrame, members: DataFrame) -> DataFrame:
-        """Add ``known``: the sentence's distinct words that have synonyms, with their senses."""
+        """Add ``known``: the sentence's distinct words that have synonyms, sorted, with senses."""
         senses = lookup_table(
             members.groupBy("word").agg(
                 F.expr("sort_array(collect_list(struct(synset, slot, size))) AS senses")
@@ -130,14 +132,17 @@ class SentenceAugmenter:
                 F.first("row", ignorenulls=True).alias("row"),
                 F.expr("collect_list(if(senses IS NULL, NULL, struct(word, senses))) AS known"),
             )
-            .select("row.*", "known")
+            .select("row.*", computed_once(F.sort_array("known")).alias("known"))
         )
 
     def _fill_in_picks(self, edited: DataFrame, members: DataFrame) -> DataFrame:
         """Look up the ``picks``, and put them into each ``variant`` in place of their tokens."""
         row = F.struct(*edited.drop("picks").columns).alias("row")
-        picked = "map_from_entries(collect_list(if(token IS NULL, NULL, struct(token, word))))"
-        filled = "transform(split(variant, ' '), w -> coalesce(try_element_at(picked, w), w))"
+        picked = "sort_array(collect_list(if(token IS NULL, NULL, struct(token, word))))"
+        filled = F.transform(
+            F.split("variant", " "),
+            lambda word: F.coalesce(_entry_of("picked", "token", word)["word"], word),
+        )
         return (
             edited.select(self.key, "variant_no", "picks", row)
             .select("*", F.posexplode_outer("picks").alias("place", "pick"))
@@ -145,12 +150,27 @@ class SentenceAugmenter:
             .join(members, ["synset", "slot"], "left")
             .groupBy(self.key, "variant_no")
             .agg(F.first("row", ignorenulls=True).alias("row"), F.expr(picked).alias("picked"))
-            .select("row.*", "picked")
-            .withColumn("variant", F.array_join(F.expr(filled), " "))
+            .select("row.*", computed_once(F.col("picked")).alias("picked"))
+            .withColumn("variant", F.array_join(filled, " "))
             .drop("picked")
         )
 
 
+def _entry_of(entries: str, field: str, value: Column) -> Column:
+    """The entry with that value, or null, by binary search in an array sorted by ``field``.
+
+    Spark would look through a map entry by entry.
+    """
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(entries, further)[field] <= value, further).otherwise(place)
+
+    bits = F.expr(f"sequence(int(log2(size({entries}) + 1)), 0)")
+    entry = F.get(entries, F.aggregate(bits, F.lit(0), advance))
+    return bind(entry, lambda found: F.when(found[field] == value, found))
+
+
 def _without_picks(words: Column) -> Column:
     return F.struct(words.alias("words"), F.array().cast(_PICKS).alias("picks"))
 
@@ -223,34 +243,52 @@ def _swap(draws: Draws, edits: Column) -> Column:
 
 
 def _insert(draws: Draws, edits: Column) -> Column:
-    """Insert ``edits`` synonyms, as tokens to be looked up. One can be the source of the next."""
-
-    def extended(state: Column, sense: Column, step: Column) -> Column:
-        token = F.concat(F.lit("\t"), step.cast("string"))  # No real word contains white space.
-        place = draws.fork("place").below(F.size(state["words"]), step).cast("int")
-        entry = F.struct(token.alias("word"), F.array(sense).alias("senses"))
-        return F.when(sense.isNull(), state).otherwise(
-            F.struct(
-                F.array_insert(state["words"], place + 1, token).alias("words"),
-                F.array_append(state["known"], entry).alias("known"),
-                F.array_append(state["picks"], _pick(token, sense)).alias("picks"),
-            )
-        )
+    """Insert ``edits`` synonyms, as tokens to be looked up. One can be the source of the next.
 
-    def insert(state: Column, step: Column) -> Column:
-        drawn = F.transform(
-            _places(draws, state["words"], step, _INSERT_ATTEMPTS),
-            lambda at: F.filter(state["known"], lambda one: one["word"] == F.get(state["words"], at)),
+    No step touches the sentence. Words are drawn by number, the inserted ones after the original
+    ones, and a new word only notes the ``path`` of the one that it precedes, plus its own number.
+    Sorting by those paths then builds the sentence once.
+    """
+    length = F.size("words")
+
+    def token(number: Column) -> Column:
+        return F.concat(F.lit("\t"), number.cast("string"))  # No real word contains white space.
+
+    def insert(inserted: Column, step: Column) -> Column:
+        def drawn(purpose: Draws, *more: Column) -> Column:
+            return purpose.below(length + F.size(inserted), step, *more).cast("int")
+
+        def senses(number: Column) -> Column:
+            own = F.array(F.get(inserted, number - length)["sense"])
+            listed = _entry_of("known", "word", F.get("words", number))["senses"]
+            return F.when(number < length, listed).otherwise(own)
+
+        def entry(sense: Column) -> Column:
+            follower = drawn(draws.fork("place"))
+            path = F.coalesce(F.get(inserted, follower - length)["path"], F.array(follower))
+            return F.struct(sense.alias("sense"), F.array_append(path, step).alias("path"))
+
+        source = F.aggregate(
+            F.sequence(F.lit(1), F.lit(_INSERT_ATTEMPTS)),
+            F.lit(None).cast(f"array<{_SENSE}>"),
+            lambda found, attempt: F.coalesce(found, bind(drawn(draws, attempt), senses)),
         )
-        sense = bind(
-            F.get(F.flatten(drawn), 0)["senses"], lambda senses: _synonym(draws, senses, step)
+        return bind(
+            source,
+            lambda given: F.when(given.isNull(), inserted).otherwise(
+                F.array_append(inserted, entry(_synonym(draws, given, step)))
+            ),
         )
-        return bind(sense, lambda chosen: extended(state, chosen, step))
-
-    start = F.struct("words", "known", F.array().cast(_PICKS).alias("picks"))
-    return F.aggregate(
-        _steps(edits),
-        start,
-        insert,
-        lambda state: F.struct(state["words"].alias("words"), state["picks"].alias("picks")),
-    )
+
+    def placed(path: Column, word: Column) -> Column:
+        # The last number puts a word after all that were inserted before it.
+        return F.struct(F.array_append(path, edits + 1).alias("path"), word.alias("word"))
+
+    def sentence(inserted: Column) -> Column:
+        old = F.transform("words", lambda word, number: placed(F.array(number), word))
+        new = F.transform(inserted, lambda one, number: placed(one["path"], token(number)))
+        picks = F.transform(inserted, lambda one, number: _pick(token(number), one["sense"]))
+        return F.struct(F.sort_array(F.concat(old, new))["word"].alias("words"), picks.alias("picks"))
+
+    nothing = F.array().cast(f"array<struct<sense: {_SENSE}, path: array<int>>>")
+    return F.aggregate(_steps(edits), nothing, insert, sentence)
