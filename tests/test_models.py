@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, tuples
 from trainyard.execution import local_frame
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
-from trainyard.models.classifiers import Boosting, TrainingSet, with_class, with_score
+from trainyard.models.classifiers import (
+    Boosting,
+    TrainingSet,
+    with_balancing_weights,
+    with_class,
+    with_score,
+)
 from trainyard.models.inference import batch_infer
 from trainyard.models.logistic import resume_descent
 from trainyard.models.masked_language import MaskedLanguageModel, unigram_loss
 from trainyard.models.probe import ProbeTraining, fit_probe
 from trainyard.models.recommender import RatingModel
+from trainyard.models.subword_vectors import Spelling, SubwordModel
 from trainyard.models.text import TextClassifier, with_term_vector
-from trainyard.models.word_vectors import fit_word_vectors
+from trainyard.models.word_vectors import SkipGram, fit_word_vectors
 from trainyard.operators.masking import Masking
 from trainyard.operators.metrics import rmse
 
@@ -64,8 +71,16 @@ def test_without_examples_the_model_is_a_constant(blobs):
     assert with_score(blobs[1], model).select("score").distinct().count() == 1
 
 
+@pytest.mark.parametrize(
+    "labels, weights", [([0, 1], [1, 1]), ([0, 0, 0, 1], [2 / 3] * 3 + [2]), ([1, 1], [0.5, 0.5])]
+)
+def test_both_classes_of_a_tiny_table_weigh_the_same(spark, labels, weights):
+    weighted = with_balancing_weights(local_frame(spark, zip(labels), "label int"))
+    assert tuples(weighted) == list(zip(labels, weights))
+
+
 def test_probe_layers_apply_to_raw_features(blobs):
-    layer = fit_probe(blobs[0], "id", 3, ProbeTraining(epochs=2))[-1]
+    layer = fit_probe(blobs[0], 3, ProbeTraining(epochs=2))[-1]
     _, features, labels = zip(*blobs[1].collect())
     assert ((features @ layer[:-1] + layer[-1]).argmax(axis=1) == labels).mean() > 0.95
 
@@ -110,6 +125,24 @@ def test_word_vectors_are_the_same_when_the_vocabulary_outgrows_a_task(texts):
     np.testing.assert_allclose([r.vector for r in roomy], [r.vector for r in cramped], atol=1e-5)
 
 
+def test_a_saved_subword_model_gives_any_word_the_mean_of_its_pieces(spark, texts, tmp_path):
+    spelling = Spelling(shortest=3, longest=4, dimensions=8)
+    SubwordModel.fit(SkipGram(texts, "id", F.col("words")), spelling, epochs=2).save(str(tmp_path))
+    model = SubwordModel.load(spark, str(tmp_path))
+    words = local_frame(spark, zip(["0-1", "1-1", "0-x", "xyz", "xyz", "", None]), "word string")
+    rows = model.embed(words).collect()
+    found = {row.word: np.array(row.vector) for row in rows}
+    assert len(rows) == 7 and {row.word for row in rows if row.in_vocabulary} == {"0-1", "1-1"}
+    assert all(found[word].tolist() == [0] * 8 for word in ("xyz", "", None))
+    assert found["0-x"] @ found["0-1"] > found["0-x"] @ found["1-1"]
+
+    # '<0-1>' has three substrings of three characters and two of four, and is a piece itself.
+    (ids,) = model.vocabulary.where("word = '0-1'").select(model.spelling.piece_ids()).first()
+    pieces = dict(model.pieces.collect())
+    assert len(ids) == 6
+    np.testing.assert_allclose(found["0-1"], np.mean([pieces[i] for i in ids], axis=0), atol=1e-6)
+
+
 @pytest.mark.parametrize("per_index", [100, 20])
 def test_recommender_learns_tastes_that_biases_cannot_explain(spark, per_index):
     ratings = spark.range(1600).selectExpr(
@@ -150,7 +183,7 @@ def test_language_model_uses_context_and_resumes_to_the_same_weights(spark, tmp_
     counting = spark.range(0, 60, 1, 1).selectExpr(
         "id AS doc_id", "transform(sequence(id, id + 700), n -> int(n % 20 + 4)) AS word_ids"
     )
-    model = MaskedLanguageModel(Masking(vocabulary_size=25), targets_per_step=32)
+    model = MaskedLanguageModel(Masking(vocabulary_size=25))
     straight, resumed = (CheckpointStore(spark, str(tmp_path / name)) for name in "ab")
     for store, until_epoch in ((straight, 2), (resumed, 1), (resumed, 2)):
         model.train(counting, store, until_epoch)
@@ -165,7 +198,7 @@ def test_language_model_uses_context_and_resumes_to_the_same_weights(spark, tmp_
         MaskedLanguageModel().train(counting, resumed, 3)
 
 
-def test_averaged_models_do_not_depend_on_partitions_or_arrow_batches(spark, tmp_path):
+def test_summed_gradients_do_not_depend_on_partitions_or_arrow_batches(spark, tmp_path):
     def learn(partitions, batch_rows):
         session = spark.newSession()
         session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
@@ -176,7 +209,7 @@ def test_averaged_models_do_not_depend_on_partitions_or_arrow_batches(spark, tmp
         store = CheckpointStore(session, str(tmp_path / str(partitions)))
         MaskedLanguageModel(Masking(vocabulary_size=25)).train(counting, store, 1)
         points = rows.selectExpr("id", "array(sin(id), cos(id)) AS features", "id % 3 AS label")
-        layers = fit_probe(points, "id", 3, ProbeTraining(epochs=1))
+        layers = fit_probe(points, 3, ProbeTraining(epochs=1))
         return np.append(store.latest().weights, layers)
 
     np.testing.assert_allclose(learn(1, 1000), learn(4, 7), atol=1e-9)

@@ -84,32 +84,6 @@ def sum_over_partitions(
     return _total(df.coalesce(workers).mapInArrow(stripes, _STRIPE_SCHEMA), workers, size)
 
 
-def sum_over_shards(
-    df: DataFrame,
-    shards: int,
-    contribute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    size: int,
-) -> np.ndarray:
-    """Add up one vector of ``size`` numbers per random shard of the rows.
-
-    A shard comes as one batch, whose rows and order depend only on their values. So the result is
-    the same in every session, even if ``contribute`` is more than a sum over rows.
-    """
-
-    def stripes(shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by("_ticket").drop_columns(["_ticket", "_shard"]).combine_chunks()
-        return pa.Table.from_batches(list(_stripes(contribute(iter(rows.to_batches())), size)))
-
-    parts = (
-        df.withColumn("_ticket", F.xxhash64(*df.columns))
-        .withColumn("_shard", F.pmod("_ticket", shards))
-        .repartition(min(task_count(df.sparkSession), 4 * shards), "_shard")
-        .groupBy("_shard")
-        .applyInArrow(stripes, _STRIPE_SCHEMA)
-    )
-    return _total(parts, shards, size)
-
-
 def _stripes(vector: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     terms = np.ravel(vector)
     for start in range(0, size, _VALUES_PER_STRIPE):

@@ -3,9 +3,10 @@
 The model is log-bilinear (Mnih and Hinton, 2007): the embeddings of the tokens around a position,
 each weighted by its offset, add up to a state that predicts the token there. The id is predicted
 in two steps, first its group and then its place in the group (Goodman, 2001), so the loss is an
-exact cross-entropy at the cost of two small softmaxes. In each epoch the text is masked anew,
-every worker descends over its share, and the workers' weights are averaged. The shares depend on the
-text alone, so every session learns the same weights.
+exact cross-entropy at the cost of two small softmaxes. In each epoch the text is masked anew and
+dealt into a fixed number of batches. Spark sums the gradient over all targets of a batch, and the
+one set of weights takes one step. So the rule is the same for a corpus of any size, and its
+partitioning changes nothing but rounding.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import sum_over_shards
+from trainyard.batches import sum_over_partitions
+from trainyard.execution import lookup_table
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
 from trainyard.models.probe import log_softmax
-from trainyard.models.shards import shard_count
 from trainyard.operators.masking import PAD_ID, Masking, mask_tokens
 from trainyard.operators.metrics import masked_loss
 
@@ -32,6 +33,10 @@ logger = logging.getLogger(__name__)
 
 _Weights = dict[str, np.ndarray]
 
+_TARGETS_AT_ONCE = 4096
+# A weight whose mean gradient stays well below this, such as that of a rare word, hardly moves.
+_FAINT_GRADIENT = 1e-3
+
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -40,8 +45,8 @@ class MaskedLanguageModel:
     masking: Masking = Masking()
     dimensions: int = 16
     reach: int = 2
-    learning_rate: float = 0.02
-    targets_per_step: int = 256
+    learning_rate: float = 0.1
+    steps_per_epoch: int = 16
     seed: int = DEFAULT_SEED
 
     def train(self, sequences: DataFrame, store: CheckpointStore, until_epoch: int) -> None:
@@ -54,10 +59,8 @@ class MaskedLanguageModel:
         else:
             done, weights, run = 0, self._initial_weights(), 1
 
-        shards = shard_count(sequences.agg(F.sum(F.array_size("word_ids"))).first()[0] or 0)
         for epoch in range(done + 1, until_epoch + 1):
-            masked = self._masked(sequences, f"epoch {epoch}")
-            weights, targets, loss = self._epoch(masked, shards, weights)
+            weights, targets, loss = self._epoch(sequences, epoch, weights)
             logger.info("epoch %d: mean loss %s over %d masked tokens", epoch, loss, targets)
             details = {"settings": asdict(self), "run": run, "n_masked": targets, "loss": loss}
             store.save(Checkpoint(epoch, weights, details))
@@ -81,7 +84,8 @@ class MaskedLanguageModel:
     def _masked(self, sequences: DataFrame, occasion: str) -> DataFrame:
         draws = Draws(self.seed, f"mask for {occasion}", "doc_id")
         masked = mask_tokens(sequences, "word_ids", draws, self.masking)
-        return masked["doc_id", "src_tokens", "tgt_tokens"]
+        step = draws.fork("step").below(self.steps_per_epoch).alias("step")
+        return masked.select(step, "src_tokens", "tgt_tokens")
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         side = math.isqrt(self.masking.vocabulary_size - 1) + 1
@@ -111,57 +115,65 @@ class MaskedLanguageModel:
         return weights
 
     def _epoch(
-        self, masked: DataFrame, shards: int, start: np.ndarray
+        self, sequences: DataFrame, epoch: int, weights: np.ndarray
     ) -> tuple[np.ndarray, int, float | None]:
-        """The averaged weights, the number of targets and their mean loss."""
-        shared = masked.sparkSession.sparkContext.broadcast(start.astype(np.float32))
-
-        def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            weights, seen, loss = shared.value.copy(), 0, 0.0
-            named = self._named(weights)
+        """The weights after one Adagrad step per batch, the number of targets and their mean loss."""
+        # Sorted, a batch lies in few row groups, and a step skips all others.
+        masked = lookup_table(self._masked(sequences, f"epoch {epoch}").sortWithinPartitions("step"))
+        squares, targets, loss = _FAINT_GRADIENT**2, 0, 0.0
+        for step in range(self.steps_per_epoch):
+            sums = self._gradient(masked.where(F.col("step") == step), weights)
+            gradient = sums[:-2] / max(sums[-2], 1)
+            squares = squares + np.square(gradient)
+            weights = weights - self.learning_rate * gradient / np.sqrt(squares)
+            targets, loss = targets + int(sums[-2]), loss + float(sums[-1])
+        return weights, targets, loss / targets if targets else None
+
+    def _gradient(self, masked: DataFrame, weights: np.ndarray) -> np.ndarray:
+        """The gradient summed over all targets, followed by their number and their summed loss."""
+        shared = masked.sparkSession.sparkContext.broadcast(weights)
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sums = np.zeros(len(shared.value) + 2)
+            named, slopes = self._named(shared.value), self._named(sums)
             for contexts, targets in self._examples(batches):
-                loss += self._step(named, contexts, targets)
-                seen += len(targets)
-            return np.append(seen * weights.astype(np.float64), [seen, loss])
+                sums[-2:] += len(targets), _add_slopes(named, contexts, targets, slopes)
+            return sums
 
-        sums = sum_over_shards(masked, shards, descend, len(start) + 2)
+        sums = sum_over_partitions(masked, contribute, len(weights) + 2)
         shared.unpersist()
-        seen, loss = int(sums[-2]), float(sums[-1])
-        return (sums[:-2] / seen, seen, loss / seen) if seen else (start, 0, None)
+        return sums
 
     def _examples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Shuffled mini-batches of the positions with a target: the ids around, and the target."""
-        dice = np.random.default_rng(self.seed)
+        """Runs of the positions with a target: the ids around each, and the target."""
         for batch in batches:
             shown, targets = (column.flatten().to_numpy() for column in batch.columns[1:])
             text_no = np.repeat(np.arange(len(batch)), batch["src_tokens"].value_lengths())
-            shuffled = dice.permutation(np.flatnonzero(targets != PAD_ID))
-            for first in range(0, len(shuffled), self.targets_per_step):
-                places = shuffled[first : first + self.targets_per_step]
+            wanted = np.flatnonzero(targets != PAD_ID)
+            for first in range(0, len(wanted), _TARGETS_AT_ONCE):
+                places = wanted[first : first + _TARGETS_AT_ONCE]
                 around = places[:, None] + np.arange(-self.reach, self.reach + 1)
                 inside = around.clip(0, len(shown) - 1)
                 same_text = (inside == around) & (text_no[inside] == text_no[places, None])
                 yield np.where(same_text, shown[inside], PAD_ID), targets[places]
 
-    def _step(self, named: _Weights, contexts: np.ndarray, targets: np.ndarray) -> float:
-        """One gradient step in place. Returns the summed loss before it."""
-        rate, rows = self.learning_rate, np.arange(len(targets))
-        seen = named["embeddings"][contexts]
-        state = (seen * named["offset_weights"]).sum(axis=1)
-
-        loss, state_slope = 0.0, np.zeros_like(state)
-        for stage, given, truth, scores in _stages(named, state, targets):
-            loss -= float(scores[rows, truth].sum())
-            errors = np.exp(scores)
-            errors[rows, truth] -= 1
-            state_slope += errors @ named[f"to_{stage}"].T
-            named[f"to_{stage}"] -= _bounded(rate * state.T @ errors)
-            _subtract_rows(named[f"{stage}_bias"], given, rate * errors)
 
-        slopes = (state_slope[:, None] * named["offset_weights"]).reshape(-1, self.dimensions)
-        _subtract_rows(named["embeddings"], contexts.ravel(), rate * slopes)
-        named["offset_weights"] -= _bounded(rate * (state_slope[:, None] * seen).sum(axis=0))
-        return loss
+def _add_slopes(named: _Weights, contexts: np.ndarray, targets: np.ndarray, slopes: _Weights) -> float:
+    """Add the gradient of some targets to ``slopes``, and return their summed loss."""
+    rows, seen = np.arange(len(targets)), named["embeddings"][contexts]
+    state = (seen * named["offset_weights"]).sum(axis=1)
+    loss, state_slope = 0.0, np.zeros_like(state)
+    for stage, given, truth, scores in _stages(named, state, targets):
+        loss -= float(scores[rows, truth].sum())
+        errors = np.exp(scores)
+        errors[rows, truth] -= 1
+        state_slope += errors @ named[f"to_{stage}"].T
+        slopes[f"to_{stage}"] += state.T @ errors
+        _add_rows(slopes[f"{stage}_bias"], given, errors)
+    by_offset = state_slope[:, None] * named["offset_weights"]
+    _add_rows(slopes["embeddings"], contexts.ravel(), by_offset.reshape(contexts.size, -1))
+    slopes["offset_weights"] += (state_slope[:, None] * seen).sum(axis=0)
+    return loss
 
 
 def _stages(named: _Weights, state: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
@@ -172,16 +184,11 @@ def _stages(named: _Weights, state: np.ndarray, targets: np.ndarray) -> Iterator
         yield stage, given, truth, log_softmax(scores)
 
 
-def _bounded(update: np.ndarray) -> np.ndarray:
-    """Clip a step, so that a weight shared by most targets cannot overshoot."""
-    return update.clip(-0.1, 0.1)
-
-
-def _subtract_rows(table: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
-    """Subtract each update from its row of ``table``, summing those for the same row."""
+def _add_rows(table: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+    """Add each term to its row of ``table``, summing those for the same row."""
     order = rows.argsort(kind="stable")
     touched, starts = np.unique(rows[order], return_index=True)
-    table[touched] -= _bounded(np.add.reduceat(updates[order], starts))
+    table[touched] += np.add.reduceat(terms[order], starts)
 
 
 def unigram_loss(positions: DataFrame, token: str, is_masked: str) -> DataFrame:

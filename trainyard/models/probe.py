@@ -1,37 +1,34 @@
 """A softmax layer on frozen features, trained epoch by epoch.
 
-In an epoch every worker runs mini-batch descent over its share of the examples, and the workers'
-weights are then averaged (Zinkevich et al., 2010): one Spark job, however many steps it holds.
-The shares depend on the examples alone, so every session learns the same layer.
+An epoch is one pass in which Spark sums the gradient over all examples, and one step. The step is
+scaled by the inverse of the features' second moments, which bound the curvature of the loss
+(Böhning, 1992), so a few such steps are enough. The rule is the same for any number of examples,
+and their partitioning changes nothing but rounding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import sum_over_shards, to_matrix
-from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.models.shards import shard_count
+from trainyard.batches import sum_over_partitions, to_matrix
 from trainyard.operators.matrices import component_stats
 
 
 @dataclass(frozen=True)
 class ProbeTraining:
-    """The schedule of the descent. The rate shrinks by ``decay`` every ``decay_every`` epochs."""
+    """The schedule of the descent. Without momentum, a rate of up to 2 never raises the loss."""
 
     epochs: int = 15
-    learning_rate: float = 0.05
+    learning_rate: float = 2.0
     momentum: float = 0.9
-    batch_size: int = 64
-    decay: float = 0.1
-    decay_every: int = 10
-    seed: int = DEFAULT_SEED
+    ridge: float = 0.01
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -40,50 +37,42 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def fit_probe(
-    examples: DataFrame, key: str, classes: int, training: ProbeTraining
-) -> list[np.ndarray]:
+def fit_probe(examples: DataFrame, classes: int, training: ProbeTraining) -> list[np.ndarray]:
     """The layer after each epoch: a column per class, a row per feature, and the biases last."""
     stats = component_stats(examples, "features")
     mean, scale = stats.mean, np.where(stats.deviation > 1e-12, stats.deviation, 1.0)
-    examples, shards = examples[key, "features", "label"], shard_count(stats.count * len(mean))
-    weights, layers = np.zeros((len(mean) + 1, classes)), []
-    for epoch in range(training.epochs):
-        weights = _epoch(examples, shards, weights, mean, scale, epoch, training)
+    width, examples = len(mean) + 1, examples["features", "label"]
+
+    def mean_product(other: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The mean outer product of the standardised inputs with a function of them and the label."""
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros((width, size))
+            for batch in batches:
+                standardised = (to_matrix(batch["features"]) - mean) / scale
+                inputs = np.column_stack([standardised, np.ones(len(batch))])
+                total += inputs.T @ other(inputs, batch["label"].to_numpy())
+            return total
+
+        sums = sum_over_partitions(examples, contribute, width * size)
+        return sums.reshape(width, size) / max(stats.count, 1)
+
+    moments = mean_product(lambda inputs, _: inputs, width) + training.ridge * np.eye(width)
+    weights, velocity, layers = np.zeros((width, classes)), 0, []
+    for _ in range(training.epochs):
+        gradient = mean_product(partial(_errors, weights), classes)
+        velocity = training.momentum * velocity + np.linalg.solve(moments, gradient)
+        weights = weights - training.learning_rate * velocity
         # The descent sees standardised features; the returned layer takes them as they are.
         slopes = weights[:-1] / scale[:, None]
         layers.append(np.vstack([slopes, weights[-1] - mean @ slopes]))
     return layers
 
 
-def _epoch(
-    examples: DataFrame,
-    shards: int,
-    start: np.ndarray,
-    mean: np.ndarray,
-    scale: np.ndarray,
-    epoch: int,
-    training: ProbeTraining,
-) -> np.ndarray:
-    rate = training.learning_rate * training.decay ** (epoch // training.decay_every)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        weights, velocity, seen = start.copy(), np.zeros_like(start), 0
-        dice = np.random.default_rng([training.seed, epoch])
-        for batch in batches:
-            standardised = (to_matrix(batch["features"]) - mean) / scale
-            inputs = np.column_stack([standardised, np.ones(len(batch))])
-            labels, order = batch["label"].to_numpy(), dice.permutation(len(batch))
-            for rows in np.array_split(order, -(-len(batch) // training.batch_size)):
-                errors = np.exp(log_softmax(inputs[rows] @ weights))
-                errors[np.arange(len(rows)), labels[rows]] -= 1
-                velocity = training.momentum * velocity + inputs[rows].T @ errors / len(rows)
-                weights -= rate * velocity
-            seen += len(batch)
-        return np.append(seen * weights, seen)
-
-    sums = sum_over_shards(examples, shards, descend, start.size + 1)
-    return (sums[:-1] / max(sums[-1], 1)).reshape(start.shape)
+def _errors(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    errors = np.exp(log_softmax(inputs @ weights))
+    errors[np.arange(len(labels)), labels] -= 1
+    return errors
 
 
 def probe_outcomes(examples: DataFrame, layers: list[np.ndarray], by: str) -> DataFrame:
