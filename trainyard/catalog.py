@@ -15,7 +15,12 @@ from trainyard.plans.corpus.questions import build_contexts, index_documents
 from trainyard.plans.encyclopedia.augmenting import augment_sentence_file
 from trainyard.plans.encyclopedia.tagging import tag_texts
 from trainyard.plans.encyclopedia.topics import export_topic_lines, train_topic_classifier
-from trainyard.plans.encyclopedia.words import clean_wiki_dump, train_word_vectors
+from trainyard.plans.encyclopedia.words import (
+    clean_wiki_dump,
+    embed_words,
+    train_subword_vectors,
+    train_word_vectors,
+)
 from trainyard.plans.flights.delay_models import train_delay_models
 from trainyard.plans.flights.features import build_flight_features
 from trainyard.plans.football.stadiums import (
@@ -39,6 +44,7 @@ from trainyard.plans.ratings.exploring import title_ratings
 from trainyard.plans.ratings.recommending import (
     list_top_movies,
     measure_predictions,
+    predict_for_newcomers,
     train_recommender,
 )
 from trainyard.plans.ratings.splitting import (
@@ -55,6 +61,11 @@ from trainyard.plans.reviews.sentiment import (
 )
 from trainyard.plans.timeseries.sensors import augment_recordings
 from trainyard.plans.timeseries.stocks import forecast_stocks
+from trainyard.plans.vectors.searching import (
+    diversify_neighbours,
+    link_neighbours,
+    weigh_affinities,
+)
 from trainyard.streaming.chats import current_sessions, track_sessions
 from trainyard.streaming.fraud import count_alerts, raise_alerts, score_payments
 from trainyard.streaming.passages import keep_index_current
@@ -76,6 +87,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     train_recommender,
     measure_predictions,
     list_top_movies,
+    predict_for_newcomers,
     recommend,
     build_review_dataset,
     export_review_characters,
@@ -88,6 +100,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     augment_sentence_file,
     clean_wiki_dump,
     train_word_vectors,
+    train_subword_vectors,
+    embed_words,
     pretrain_language_model,
     evaluate_language_model,
     index_documents,
@@ -110,6 +124,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     lay_out_pictures,
     publish_class_means,
     classify_pictures,
+    link_neighbours,
+    weigh_affinities,
+    diversify_neighbours,
 )
 
 
