@@ -12,12 +12,14 @@ from tests.brute_force import split_text
 from tests.support import grouped, keyed, plausible, query
 from trainyard.functions.text import WHITE_SPACE
 from trainyard.plans.corpus import masked_language, questions
+from trainyard.streaming.passages import passage_index_stream
 
 
-def passages(tables):
+def passages(tables, overlap=0):
     found = {}
     for document in tables.rows("documents"):
-        trimmed = filter(None, (c.strip(WHITE_SPACE) for c in split_text(document["text"] or "")))
+        chunks = split_text(document["text"] or "", overlap=overlap)
+        trimmed = filter(None, (chunk.strip(WHITE_SPACE) for chunk in chunks))
         found |= {(document["doc_id"], number): chunk for number, chunk in enumerate(trimmed)}
     return found
 
@@ -29,6 +31,15 @@ def test_chunks(rows, tables):
     } == passages(tables)
 
 
+@query(passage_index_stream)
+def test_the_live_index_holds_overlapping_chunks_and_their_embeddings(rows, tables):
+    found = keyed(rows, "doc_id", "chunk_no")
+    assert {key: row["chunk"] for key, row in found.items()} == passages(tables, overlap=100)
+    for row in rows:
+        pairs = Counter(pair.lower() for pair in re.findall("(?=([A-Za-z]{2}))", row["chunk"]))
+        assert row["norm"] == pytest.approx(math.hypot(*pairs.values()))
+
+
 def letter_pairs(text):
     pairs = re.findall(b"(?=([a-z]{2}))", text.encode().lower())
     return np.bincount([26 * (a - 97) + b - 97 for a, b in pairs], minlength=676).astype(float)
