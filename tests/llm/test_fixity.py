@@ -1,5 +1,8 @@
 """Reading WARC files and locating damage in a replica. All damage is made up for the tests."""
 
+import gzip
+import random
+
 from pyspark.sql import functions as F
 
 from trainyard.llm.fixity import MerkleForest
@@ -22,6 +25,22 @@ def test_packed_records_are_read_back_from_their_file(spark, tmp_path):
     assert [row.id for row in found[-3:]] == ["urn:page:3", None, "urn:page:2"]
 
 
+def test_compressed_members_and_both_versions_are_read_like_a_plain_file(spark, tmp_path):
+    records = [b"WARC/1.%d\r\nContent-Length: 1\r\n\r\n%d\r\n\r\n" % (n % 2, n) for n in range(5)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    placed = [(n * len(record), record) for n, record in enumerate(records)]
+    expected = [(name, *row) for name in ("a.warc", "b.warc") for row in placed]
+    assert sorted(map(tuple, read_archives(spark, str(tmp_path)).collect())) == expected
+
+
+def test_packing_ignores_other_columns_and_leaves_no_pages_empty(spark):
+    pages = spark.createDataFrame([(1, "u", "x"), (None, "u", "y")], "page_id long, url string, html string")
+    clashing = pages.selectExpr("*", "1 AS archive", "2 AS offset", "3 AS record")
+    assert pack_pages(clashing, "").collect() == pack_pages(pages.limit(1), "").collect() != []
+    assert pack_pages(pages.limit(0), "").collect() == []
+
+
 def test_the_audit_names_exactly_the_damaged_records(spark):
     primary = {(name, 9000 * i): b"record %d" % i for name in "ab" for i in range(100)}
     primary |= {("b", 5): None, ("lost", 0): b"x"}
@@ -42,5 +61,19 @@ def test_the_audit_names_exactly_the_damaged_records(spark):
     ]
 
 
+def test_random_damage_is_found_as_by_comparing_every_record(spark):
+    dice = random.Random(0)
+    places = sorted({(dice.choice("abc"), dice.getrandbits(dice.randint(1, 30))) for _ in range(900)})
+    ours, theirs = (
+        {place: dice.choices([b"x", b"y"], [40, 1])[0] for place in places if dice.random() < 0.98}
+        for _ in "pm"
+    )
+    kinds = {(True, True): "altered", (True, False): "missing", (False, True): "unexpected"}
+    expected = [(*at, kinds[at in ours, at in theirs]) for at in places if ours.get(at) != theirs.get(at)]
+    rows = [(name, *at, data) for name, side in zip("pm", (ours, theirs)) for at, data in side.items()]
+    report = MerkleForest.build(spark.createDataFrame(rows, RECORDS)).audit("p", "m")
+    assert sorted(map(tuple, report["archive", "offset", "finding"].collect())) == expected
+
+
 def test_no_records_give_an_empty_report(spark):
     assert MerkleForest.build(spark.createDataFrame([], RECORDS)).audit("p", "m").collect() == []

@@ -38,16 +38,19 @@ def pack_pages(pages: DataFrame, captured_at: str, records_per_archive: int = 10
     return records.select("archive", offset.alias("offset"), "record", "page_id")
 
 
-def read_archives(spark: SparkSession, folder: str, version: str = "1.1") -> DataFrame:
-    """The records of the uncompressed ``*.warc`` files in a folder, named by their file.
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files in a folder: WARC 1.0 or 1.1, plain or in gzip members (``.gz``).
+
+    An archive is named by its file without ``.gz``, and offsets count uncompressed bytes, so a
+    compressed replica equals a plain one. A gzip stream that cannot be read raises an error.
 
     Files are cut at version lines rather than by declared lengths, so that large ones are read in
     parallel and a damaged header does not hide the records after it. A body that quotes a version
     line is cut there too, alike in all replicas. Bytes before the first such line are one record.
     """
-    line = f"WARC/{version}\r\n"
-    pieces = spark.read.text(folder, lineSep=line, pathGlobFilter="*.warc").select(
-        F.col("_metadata.file_name").alias("archive"),
+    line = _VERSION_LINE.removesuffix("1\r\n")
+    pieces = spark.read.text(folder, lineSep=line).select(
+        F.regexp_replace("_metadata.file_name", r"\.gz$", "").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").cast("binary").alias("piece"),
