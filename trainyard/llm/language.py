@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,84 +12,124 @@ from pyspark.sql import functions as F
 from trainyard.execution import collect_bounded, local_frame, spread
 from trainyard.functions.draws import DEFAULT_SEED
 from trainyard.llm.recurrent import SEGMENT_BYTES, ByteGru, to_segments
-from trainyard.llm.texts import text_chunks
+from trainyard.llm.texts import flattened, text_chunks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _SEGMENTS_AT_ONCE = 512
 
+# Per byte: a letter in lower case, a byte beyond ASCII as it is, and 0 for all others.
+_LETTERS = np.array(
+    [b if b > 0x7F else (b | 0x20) * chr(b).isalpha() for b in range(256)], np.uint16
+)
+# A language's usual pairs are the commonest ones that make up this share of its sample.
+_USUAL_SHARE = 0.95
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned ``languages``, in order, and the network that tells them apart."""
+    """The learned ``languages``, the network that tells them apart, and their usual byte pairs."""
 
     languages: tuple[str, ...]
     network: ByteGru | None
+    usual_pairs: np.ndarray
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
         samples_per_language: int = 2000,
+        segments_per_document: int = 1,
         units: int = 8,
         steps: int = 200,
         seed: int = DEFAULT_SEED,
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``, ignoring rows without a label or a letter.
 
-        The sample is one random segment from each of at most ``samples_per_language`` random
-        documents per language. It is drawn by ``doc_id`` and does not depend on partitioning.
+        The sample is ``segments_per_document`` random segments from each of at most
+        ``samples_per_language`` random documents per language. It is drawn by ``doc_id`` and does
+        not depend on partitioning.
         """
-        sample = _sample(labelled, samples_per_language, seed)
+        sample = _sample(labelled, samples_per_language, segments_per_document, seed)
         if not sample:
-            return cls((), None)
+            return cls((), None, np.zeros((0, 1 << 16), bool))
         names, texts = zip(*sample)
         languages, labels = np.unique(np.array(names, object), return_inverse=True)
-        return cls(tuple(languages), ByteGru.fit(to_segments(texts)[0], labels, units, steps, seed))
+        network = ByteGru.fit(to_segments(texts)[0], labels, units, steps, seed)
+        joined = (b" ".join(text for name, text in sample if name == own) for own in languages)
+        return cls(tuple(languages), network, np.array(list(map(_usual_pairs, joined))))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``lang_pred`` and ``score``, its mean probability over all bytes.
+        """Add or replace ``lang_pred``, ``score`` (its mean probability) and ``familiarity``.
+
+        The network can only choose among the languages that it knows. ``familiarity`` tells whether
+        the text is like the chosen one at all: the share of its letter pairs that are usual there.
 
-        Every row is judged by its whole ``text`` alone, read in segments. Ties go to the first
-        language in order. A null or letterless text is 'und' with score 0, as is every text if
-        there was nothing to learn from.
+        Every row is judged by its whole ``text`` alone, read in segments, and an empty table stays
+        empty. Ties go to the first language in order. A null or letterless text is 'und' with
+        zeros, as is every text if there was nothing to learn from.
         """
-        rows = spread(docs.drop("lang_pred", "score"))
+        rows = spread(docs.drop("lang_pred", "score", "familiarity"))
         readable = F.when(_has_letter(), F.col("text")).otherwise("")
         judged = rows.select(F.struct("*").alias("row"), self._judge(readable).alias("verdict"))
         return judged.select("row.*", "verdict.*")
 
     def _judge(self, text: Column) -> Column:
-        names = np.array([UNDETERMINED, *self.languages], object)
-
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, familiarity double")
         def judge(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})])
-            pooled = np.concatenate([np.zeros((0, len(names))), *self._pooled(chunks)])
-            best = pa.array(names[pooled.argmax(axis=1)], pa.string())
-            return pa.StructArray.from_arrays([best, pooled.max(axis=1)], ["lang_pred", "score"])
+            return pa.concat_arrays([self._verdicts(chunk["text"]) for chunk in chunks])
 
         # Otherwise a filter on the verdict is pushed down and runs the network a second time.
         return judge.asNondeterministic()(text.cast("binary"))
 
-    def _pooled(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def _verdicts(self, texts: pa.Array) -> pa.StructArray:
+        pooled = self._pooled(texts)
+        best = pooled.argmax(axis=1)
+        names = pa.array([UNDETERMINED, *self.languages], pa.string()).take(best)
+        columns = [names, pooled.max(axis=1), (best > 0) * self._familiarity(texts, best - 1)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiarity"])
+
+    def _pooled(self, texts: pa.Array) -> np.ndarray:
         """Per text a zero, which stands for 'und', and the mean probability of each language."""
-        for chunk in chunks:
-            segments, owners = to_segments(chunk["text"].to_pylist())
-            sums = np.zeros((len(chunk), 1 + len(self.languages)))
-            for start in range(0, len(segments) if self.languages else 0, _SEGMENTS_AT_ONCE):
-                part = slice(start, start + _SEGMENTS_AT_ONCE)
-                per_segment = self.network.probabilities(segments[part]).sum(axis=0).T
-                np.add.at(sums[:, 1:], owners[part], per_segment)
-            yield sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+        segments, owners = to_segments(texts.to_pylist())
+        sums = np.zeros((len(texts), 1 + len(self.languages)))
+        for start in range(0, len(segments) if self.languages else 0, _SEGMENTS_AT_ONCE):
+            part = slice(start, start + _SEGMENTS_AT_ONCE)
+            per_segment = self.network.probabilities(segments[part]).sum(axis=0).T
+            np.add.at(sums[:, 1:], owners[part], per_segment)
+        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+
+    def _familiarity(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """Every text starts with two usual pairs to its credit, so one odd word is not fatal."""
+        bounds, data = flattened(texts)
+        shares = np.ones(len(texts))
+        for row in np.flatnonzero(languages >= 0):
+            pairs = _letter_pairs(data[bounds[row] : bounds[row + 1]])
+            is_usual = self.usual_pairs[languages[row]][pairs]
+            shares[row] = (np.count_nonzero(is_usual) + 2) / (len(is_usual) + 2)
+        return shares
+
+
+def _letter_pairs(data: np.ndarray) -> np.ndarray:
+    """The adjacent bytes within words, each two as one number."""
+    letters = _LETTERS.take(data)
+    return (letters[:-1] << 8 | letters[1:])[(letters[:-1] > 0) & (letters[1:] > 0)]
+
+
+def _usual_pairs(sample: bytes) -> np.ndarray:
+    counts = np.bincount(_letter_pairs(np.frombuffer(sample, np.uint8)), minlength=1 << 16)
+    commonest = np.sort(counts)[::-1]
+    least = commonest[commonest.cumsum().searchsorted(_USUAL_SHARE * counts.sum())]
+    return counts >= max(least, 1)
 
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, size: int, seed: int) -> list[tuple[str, bytes]]:
+def _sample(labelled: DataFrame, size: int, segments: int, seed: int) -> list[tuple[str, bytes]]:
     """Distinct pairs of language and segment. Languages are thinned out before they are ranked."""
     usable = labelled.select("doc_id", "text", "lang").where(F.isnotnull("lang") & _has_letter())
     counts = collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages")
@@ -98,14 +137,14 @@ def _sample(labelled: DataFrame, size: int, seed: int) -> list[tuple[str, bytes]
     shares = local_frame(labelled.sparkSession, shares, "lang string, share double")
     ticket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / (1 << 53)
     starts = F.greatest(F.octet_length("text") - SEGMENT_BYTES + 1, F.lit(1))
-    start = F.pmod(F.hash(F.lit(seed), "text"), starts) + 1
-    segment = F.substring(F.col("text").cast("binary"), start, SEGMENT_BYTES)
-    in_language = Window.partitionBy("lang").orderBy("ticket", "segment")
+    places = (F.pmod(F.hash(F.lit(seed + n), "text"), starts) + 1 for n in range(segments))
+    cut = F.array(*(F.substring(F.col("text").cast("binary"), at, SEGMENT_BYTES) for at in places))
+    in_language = Window.partitionBy("lang").orderBy("ticket", "segments")
     drawn = (
         usable.join(F.broadcast(shares), "lang")
         .where(ticket < F.col("share"))
-        .select("lang", ticket.alias("ticket"), segment.alias("segment"))
+        .select("lang", ticket.alias("ticket"), cut.alias("segments"))
         .withColumn("place", F.row_number().over(in_language))
         .where(F.col("place") <= size)
     )
-    return sorted({(row.lang, bytes(row.segment)) for row in drawn.collect()})
+    return sorted({(row.lang, bytes(one)) for row in drawn.collect() for one in row.segments})
