@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given. An empty table stays empty.
+Rows that share a ``doc_id`` are one document: it counts once, and its rows stay or go together.
 """
 
 from __future__ import annotations
@@ -9,34 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, spread
-from trainyard.llm.bpe import unpack_ids
+from trainyard.execution import lookup_table
 from trainyard.llm.decontamination import find_leaks
 from trainyard.llm.grouping import broadcast_if_small
 from trainyard.llm.jaccard import JaccardJoin
-from trainyard.llm.language import UNDETERMINED, LanguageIdentifier
+from trainyard.llm.language import LanguageIdentifier
 from trainyard.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from trainyard.llm.queries import multilingual_codec, read_table
 
-# Low enough to keep a text that is written in two known languages.
-MIN_LANGUAGE_SCORE = 0.35
+# Prose has about 0.95 and random letters a third. Half a text in another known script still passes.
+MIN_FAMILIARITY = 0.45
+# Shorter items, such as a one-word answer, turn up in documents that never saw the benchmark.
+MIN_LEAKED_WORDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those unlike every language among the ``lang`` labels.
+    """Drop the texts that are unlike every language among the ``lang`` labels.
 
-    Without any label there is nothing to judge by, and all documents stay.
+    Those are null and letterless texts, other scripts and junk: too few of their letter pairs are
+    usual in the language that they resemble most, the first in order among ties. Texts are read
+    whole. Without any label there is nothing to judge by, and all documents stay.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs
     judged = identifier.predict(docs.select("text", F.struct("*").alias("document")))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select("document.*")
+    return judged.where(F.col("familiarity") >= MIN_FAMILIARITY).select("document.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share, and bring ``n_chars`` up to date."""
+    """Remove the lines that ten documents share, and bring ``n_chars`` up to date.
+
+    No document is dropped, however long. A null text becomes an empty one.
+    """
     rows = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest"))
     kept = apply_keep_bitmaps(rows, line_keep_bitmaps(docs)).select("rest.*", "text")
     if "n_chars" in docs.columns:
@@ -45,21 +51,26 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group linked by an 80% overlap of five-word shingles."""
+    """Keep the least ``doc_id`` of each group linked by an 80% overlap of five-word shingles.
+
+    Whole texts are compared. Null and wordless ones are linked with nothing, and stay.
+    """
     groups = JaccardJoin(width=5, percent=80).components(docs)
     return _without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that contain, anywhere, a ``benchmark`` item of eight words or more.
+
+    Null and wordless texts contain none, and stay.
+    """
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.where(F.col("n_words") >= MIN_LEAKED_WORDS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document."""
-    ids = unpack_ids(multilingual_codec(spark).encode(F.col("text")))
-    encoded = spread(docs.select("doc_id", "text")).select("doc_id", ids.alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every whole text. A null one has no tokens."""
+    return multilingual_codec(spark).encode(docs)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
