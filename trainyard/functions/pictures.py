@@ -130,6 +130,13 @@ def model_tensor(
     the centre. With a ``seed`` per picture, as in training, the square is cut at a random place
     and mirrored half of the time.
     """
+    return model_tensors(resize, crop, [(normalize, bgr)], seed)
+
+
+def model_tensors(
+    resize: int, crop: int, forms: Sequence[tuple[bool, bool]], seed: Column | None = None
+) -> Column:
+    """The ``model_tensor`` for each pair of ``normalize`` and ``bgr``, end to end, resized once."""
     if not 0 < crop <= resize:
         raise ValueError(f"cannot crop {crop} pixels from a side of {resize}")
     is_central = seed is None
@@ -149,9 +156,12 @@ def model_tensor(
         )
         columns = np.where(choices[:, [2]], columns[:, ::-1], columns)
         square = _as_colour(sample_bilinear(stack, rows[:, :, None], columns[:, None, :]))
-        if normalize:
-            square = (square / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS
-        return (square[..., ::-1] if bgr else square).transpose(0, 3, 1, 2)
+        normalised = (square / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS
+        tensors = [
+            (normalised if normalize else square)[..., :: -1 if bgr else 1]
+            for normalize, bgr in forms
+        ]
+        return np.concatenate(tensors, axis=3).transpose(0, 3, 1, 2)
 
     return map_pictures(prepare, "double", seed)
 

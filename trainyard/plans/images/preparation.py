@@ -9,7 +9,7 @@ from trainyard.execution import concurrently, spread
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.functions.labels import folder_label
 from trainyard.functions.picture_augment import PictureAugmenter
-from trainyard.functions.pictures import KERNELS, filtered, grayscale, is_usable, model_tensor
+from trainyard.functions.pictures import KERNELS, filtered, grayscale, is_usable, model_tensors
 from trainyard.operators.encoding import sorted_classes, with_class_id
 from trainyard.operators.profiles import class_distribution
 from trainyard.operators.splits import ordered_class_split
@@ -100,10 +100,12 @@ def prepare_tensors(
     The crop is central. With a ``training_seed`` it is random, and mirrored half of the time.
     """
     seed = None if training_seed is None else Draws(training_seed, "crop", "file_path").bits()
-    return spread(PICTURES.read(spark, pictures).where(is_usable())).select(
+    both, length = model_tensors(resize, crop, [(True, False), (False, True)], seed), 3 * crop**2
+    usable = spread(PICTURES.read(spark, pictures).where(is_usable()))
+    return usable.withColumn("both", both).select(
         "file_path",
-        model_tensor(resize, crop, seed=seed).alias("rgb_normalized"),
-        model_tensor(resize, crop, normalize=False, bgr=True, seed=seed).alias("bgr_raw"),
+        F.slice("both", 1, length).alias("rgb_normalized"),
+        F.slice("both", length + 1, length).alias("bgr_raw"),
     )
 
 

@@ -76,12 +76,17 @@ def raise_alerts(
         alerts = pool.attach(frauds.select("request_id", "score"), ticket)
         return {"alerts": alerts.write.format("parquet"), "quarantine": _malformed(batch)}
 
-    payments = _payments(spark, requests, ALERT_ROUTE)
+    # Malformed requests pass the scorer as zeros. A branch of their own would parse all twice.
+    readable = F.coalesce("features", F.array_repeat(F.lit(0.0), len(PAYLOAD_KEYS)))
+    payments = _payments(spark, requests, ALERT_ROUTE).withColumns(
+        {"is_good": F.isnotnull("features"), "features": readable}
+    )
     # Copies score alike, so only the requests that lead to an output need to be remembered.
     notable = (
-        score(payments.where("features IS NOT NULL"))
-        .where(F.col("score") >= threshold)
-        .unionByName(payments.where("features IS NULL"), allowMissingColumns=True)
+        score(payments)
+        .where(~F.col("is_good") | (F.col("score") >= threshold))
+        .withColumns({name: F.expr(f"if(is_good, {name}, NULL)") for name in ("features", "score")})
+        .drop("is_good")
     )
     run_stream(first_deliveries(notable, remember_days), output, outputs, poll_seconds=poll_seconds)
     return read_output(spark, output, "alerts", _ALERT_SCHEMA).drop("batch")
