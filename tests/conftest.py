@@ -35,12 +35,13 @@ def start_queries_early(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     os.environ.setdefault("_JAVA_OPTIONS", _JVM_OPTIONS)
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -7,7 +7,6 @@ checkpoints and stored tables, goes into numbered folders, and readers take the
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -19,15 +18,14 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: a temporary folder of one machine would be
-    invisible to the executors of a cluster.
+    Only a local session may leave the setting out. It then uses a folder in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="trainyard-"))
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
     return context.getCheckpointDir()
 
 
