@@ -1,14 +1,16 @@
 """Benchmark leaks, languages, licenses and URLs."""
 
+import random
 import re
+import string
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from trainyard.llm.decontamination import find_leaks
+from trainyard.llm.decontamination import find_leaks, within_radius
 from trainyard.llm.language import LanguageIdentifier
-from trainyard.llm.licenses import Template, scan_licenses
+from trainyard.llm.licenses import NOTICES, Template, scan_licenses
 from trainyard.llm.recurrent import ByteGru, to_segments
 from trainyard.llm.urls import Rule, UrlFilter
 
@@ -56,6 +58,31 @@ def test_no_copy_just_above_the_threshold_is_missed(spark):
     assert {row[:2]: row.similarity for row in rows} == expected
 
 
+@pytest.mark.parametrize("radius", [0, 5, 21])
+def test_hamming_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
+    dice = random.Random(radius)
+    items = [dice.getrandbits(64) for _ in range(20)]
+    # Flips dealt evenly to the blocks are the hardest to find, so they join the random ones.
+    evenly = [8 * block + bit for bit in range(8) for block in range(8)]
+    flips = [order[:n] for n in range(26) for order in (evenly, evenly[::-1])]
+    flips += [dice.sample(range(64), n % 26) for n in range(260)]
+    windows = {item ^ sum(1 << bit for bit in bits) for item in items[:3] for bits in flips}
+
+    def table(fingerprints):
+        rows = [(9, fingerprint - (1 << 63)) for fingerprint in fingerprints]
+        return spark.createDataFrame(rows, "n_words int, fingerprint long")
+
+    found = within_radius(table(windows), table(items), radius).collect()
+    expected = [(a, b) for a in windows for b in items if (a ^ b).bit_count() <= radius]
+    assert sorted((a + (1 << 63), b + (1 << 63)) for _, a, b in found) == sorted(expected)
+
+
+@pytest.mark.parametrize("texts, items", [([], [(0, "a b c d e")]), (["a b c d e"], [])])
+def test_an_empty_table_has_no_leaks(spark, texts, items):
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert find_leaks(documents(spark, texts), benchmark).collect() == []
+
+
 def test_items_shorter_than_a_shingle_match_word_for_word(spark):
     listed = [(0, "Red fox"), (1, "owl"), (2, "a b c d"), (3, "?!"), (4, "a b c d e f")]
     benchmark = spark.createDataFrame(listed, "item_id long, text string")
@@ -82,7 +109,9 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_languages_of_held_out_texts_are_recognised(spark):
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijkléñab"}
-    rows = [(i, " ".join(prose(i, 30, letters[lang])), lang) for i, lang in enumerate([*letters] * 40)]
+    rows = [
+        (i, " ".join(prose(i, 30, letters[lang])), lang) for i, lang in enumerate([*letters] * 40)
+    ]
     rows += [(200, None, "dd"), (201, "unlabelled", None)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     identifier = LanguageIdentifier.fit(labelled, steps=40)
@@ -93,6 +122,11 @@ def test_languages_of_held_out_texts_are_recognised(spark):
     found = sorted(identifier.predict(docs).select("doc_id", "lang_pred", "score").collect())
     assert [row.lang_pred for row in found] == ["aa", "bb", "cc", "bb"] + ["und"] * 4
     assert all(0.6 < row.score <= 1 for row in found[:4]) and found[4].score == 0
+    # Other scripts and junk, made up for the test.
+    foreign = ["привет мир как дела", "مرحبا بالعالم", "日本語の文章です", "qzxq " * 9]
+    foreign.append(" ".join(prose(3, 40, string.ascii_letters)))
+    judged = identifier.predict(documents(spark, texts + foreign)).orderBy("doc_id").collect()
+    assert [round(row.familiarity) for row in judged] == [1] * 3 + [0] * 5
     assert identifier.predict(docs.limit(0)).collect() == []
     untrained = LanguageIdentifier.fit(labelled.limit(0))
     assert {row.lang_pred for row in untrained.predict(docs).collect()} == {"und"}
@@ -114,6 +148,26 @@ def test_templates_need_their_mandatory_wording(text, spans):
     assert template.spans(text.encode().split()) == spans
 
 
+@pytest.mark.parametrize("label, markup", NOTICES)
+def test_every_notice_accepts_what_a_regular_expression_accepts(label, markup):
+    def piece(match):
+        special = {"[": "(?:", "]": ")?", " ": ""}
+        return rf"(?:\w+ ){{1,{match[1]}}}" if match[1] else special.get(match[0], f"{match[0]} ")
+
+    pattern = re.compile(r"\b" + re.sub(r"<\w+:(\d+)>|\w+|.", piece, markup))
+    dice, template, outcomes = random.Random(label), Template(markup), set()
+    for _ in range(200):
+        text = re.sub(r"\[([^]]*)]", lambda region: dice.choice(["", region[1]]), markup)
+        words = re.sub(
+            r"<\w+:(\d+)>", lambda free: "x " * dice.randint(0, int(free[1]) + 1), text
+        ).split()
+        at = dice.randrange(len(words))
+        words[at : at + dice.randint(0, 1)] = dice.choice([[], ["other"]])
+        outcomes.add(accepted := bool(template.spans([word.encode() for word in words])))
+        assert accepted == bool(pattern.search(" ".join([*words, ""])))
+    assert outcomes == {True, False}
+
+
 @pytest.mark.parametrize("markup", ["[only optional]", "open [end", "close] end"])
 def test_malformed_templates_are_refused(markup):
     with pytest.raises(ValueError):
@@ -140,7 +194,9 @@ def test_rules_come_before_the_url_classifier(spark):
     examples += [(f"http://{name}-library.test/read", False) for name in prose(2, 60)]
     examples += [(None, True), ("http://unlabelled.test", None)]
     labelled = spark.createDataFrame(examples, "url string, blocked boolean")
-    rules = [Rule("allow", "org", "/"), Rule("allow", "a.org", "/es/"), Rule("block", "a.org", "/es/")]
+    rules = [
+        Rule("allow", "org", "/"), Rule("allow", "a.org", "/es/"), Rule("block", "a.org", "/es/")
+    ]
     cases = {
         "http://new-casino.test/win": ("new-casino.test", "/win", None, "block"),
         "http://new-library.test/read#x": ("new-library.test", "/read", None, "allow"),
@@ -150,7 +206,9 @@ def test_rules_come_before_the_url_classifier(spark):
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = documents(spark, list(cases), [6]).withColumnsRenamed({"doc_id": "page_id", "text": "url"})
+    pages = documents(spark, list(cases), [6]).withColumnsRenamed(
+        {"doc_id": "page_id", "text": "url"}
+    )
     url_filter = UrlFilter.fit(labelled, buckets=4096, iterations=10)
     rows = url_filter.judge(pages, rules).orderBy("page_id").collect()
     assert [row[1:5] for row in rows] == [*cases.values(), cases[None]]

@@ -1,58 +1,54 @@
-"""Finding benchmark items inside documents, in DataFrame functions only.
+"""Finding benchmark items inside documents by SimHash, in DataFrame functions only.
 
 Every window that has as many words as an item, and enough benchmark shingles to possibly match one,
-is looked up in an index of the items' rarest shingles. The index holds so many of them that the
-others cannot reach the threshold alone, so it misses no match. Exact weighted Jaccard similarity
-decides. A shingle weighs as much as it has characters, so that runs of short, common words count
-for less.
+gets a 64-bit SimHash. Fingerprints are cut into eight blocks, among which the radius is shared out:
+two fingerprints within it stay within the share of at least one block (Norouzi, Punjani and Fleet,
+2012). So an index of the items' blocks and their near variants finds them all. Exact weighted
+Jaccard similarity decides. A shingle weighs as much as it has characters, so that runs of short,
+common words count for less.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table, spread
+from trainyard.functions.core import computed_once, constant
 from trainyard.llm.grouping import broadcast_if_small
 from trainyard.llm.texts import document_texts
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_BLOCKS, _BLOCK_BITS = 8, 8
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, radius: int = 21
 ) -> DataFrame:
     """The best window for each document and item (``item_id``, ``text``) that it contains.
 
     Gives ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``; among equally
-    good windows the first. A window matches if its ``width``-word shingles reach ``threshold``. A
-    shorter item is one shingle, and so matches word for word. Words are runs of letters and digits,
-    in lower case. Null and wordless texts match nothing.
+    good windows the first. A window matches if its fingerprint is within ``radius`` bits and its
+    ``width``-word shingles reach ``threshold``. At a similarity of 0.8 fingerprints differ in about
+    ten bits, and the default radius lies four standard deviations above that.
+
+    An item of fewer than ``width`` words is one shingle, and so matches word for word. Words are
+    runs of letters and digits, in lower case. Texts of any length are searched whole. Null and
+    wordless texts match nothing, repeated rows are reported once, and an empty table gives no rows.
     """
-    items = lookup_table(
-        benchmark.select("item_id", _words().alias("words"))
-        .where("item_id IS NOT NULL AND size(words) > 0")
-        .distinct()
-        .withColumns({"n_words": F.size("words"), "shingles": _shingles(width)})
-        .withColumn("item_weight", _weight(F.col("shingles")))
-        .withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
-    )
-    windows = lookup_table(_possible_windows(docs, items, width, threshold))
-
-    place = ["doc_id", "first_word", "n_words"]
-    index = broadcast_if_small(lookup_table(_rarest_shingles(items, threshold)))
-    candidates = (
-        windows.select(*place, F.explode(_shingles(width)).alias("shingle"))
-        .withColumn("shingle", F.xxhash64("shingle"))
-        .join(index, ["n_words", "shingle"])
-        .select(*place, "wording")
-        .distinct()
+    worded = benchmark.select("item_id", _words().alias("words"))
+    worded = worded.where("item_id IS NOT NULL AND size(words) > 0").distinct()
+    items = _fingerprinted(worded, width).withColumn("item_weight", _weight(F.col("shingles")))
+    items = lookup_table(items)
+    windows = _fingerprinted(_possible_windows(docs, items, width, threshold), width)
+    candidates = within_radius(lookup_table(windows.drop("shingles")), items, radius)
+
+    known = items.selectExpr(
+        "item_id", "n_words", "fingerprint AS item_fingerprint", "shingles AS item_shingles"
     )
-    known = items.selectExpr("item_id", "wording", "shingles AS item_shingles")
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     return (
-        windows.join(candidates, place)
-        .join(broadcast_if_small(known), "wording")
+        candidates.join(known, ["n_words", "item_fingerprint"])
         .withColumn("shingles", _shingles(width))
         .withColumn("similarity", shared / _weight(F.array_union("shingles", "item_shingles")))
         .groupBy("doc_id", "item_id")
@@ -64,6 +60,29 @@ def find_leaks(
     )
 
 
+def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Each window once per ``item_fingerprint`` of its ``n_words`` at most ``radius`` bits away."""
+    # Exceeding every block's share takes one bit more than the radius.
+    shares = [(radius - block) // _BLOCKS for block in range(_BLOCKS)]
+    masks = range(1 << _BLOCK_BITS)
+    flips = [[mask for mask in masks if mask.bit_count() <= share] for share in shares]
+    index = (
+        _by_block(items.select("n_words", "fingerprint").distinct())
+        .withColumn("flip", F.explode(constant(flips, "array<array<int>>")[F.col("block")]))
+        .selectExpr("n_words", "block", "bits ^ flip AS bits", "fingerprint AS item_fingerprint")
+    )
+    difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    flipped = map(F.bit_count, _cut(difference))
+    is_close = F.array(*(bits <= share for bits, share in zip(flipped, shares)))
+    return (
+        _by_block(windows)
+        .join(broadcast_if_small(lookup_table(index)), ["n_words", "block", "bits"])
+        .where(F.bit_count(difference) <= radius)
+        .where(F.col("block") == F.array_position(is_close, True) - 1)
+        .select(*windows.columns, "item_fingerprint")
+    )
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
@@ -79,20 +98,29 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, one: total + F.length(one))
 
 
-def _rarest_shingles(items: DataFrame, threshold: float) -> DataFrame:
-    """Per ``wording``, the hashes of shingles of which every matching window holds at least one."""
-    shingles = items.dropDuplicates(["wording"]).select(
-        "wording", "n_words", "item_weight", F.explode("shingles").alias("shingle")
-    )
-    commonest_first = Window.partitionBy("wording").orderBy(F.desc("count"), "shingle")
+def _fingerprinted(df: DataFrame, width: int) -> DataFrame:
+    """Add ``n_words``, ``shingles`` and their weighted SimHash ``fingerprint`` to ``words``."""
+    votes = "transform(shingles, one -> struct(xxhash64(one) AS hash, length(one) AS weight))"
+    fingerprint = """aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(bigint(
+        aggregate(votes, 0L, (sum, vote) -> sum + vote.weight * (2 * getbit(vote.hash, bit) - 1))
+        > 0), bit))"""
     return (
-        shingles.join(shingles.groupBy("shingle").count(), "shingle")
-        .withColumn("weight_so_far", F.sum(F.length("shingle")).over(commonest_first))
-        .where(F.col("weight_so_far") / F.col("item_weight") >= threshold)
-        .select("wording", "n_words", F.xxhash64("shingle").alias("shingle"))
+        df.withColumns({"n_words": F.size("words"), "shingles": _shingles(width)})
+        .withColumn("votes", computed_once(F.expr(votes)))
+        .withColumn("fingerprint", F.expr(fingerprint))
+        .drop("votes")
     )
 
 
+def _cut(fingerprint: Column) -> list[Column]:
+    mask = (1 << _BLOCK_BITS) - 1
+    return [F.shiftright(fingerprint, i * _BLOCK_BITS).bitwiseAND(mask) for i in range(_BLOCKS)]
+
+
+def _by_block(df: DataFrame) -> DataFrame:
+    return df.select("*", F.posexplode(F.array(_cut(F.col("fingerprint")))).alias("block", "bits"))
+
+
 def _with_shingle_hashes(df: DataFrame, *widths: int) -> DataFrame:
     """Per ``position`` in ``words`` and width, the hash of the ``shingle`` that starts there."""
     placed = df.select("*", F.posexplode_outer("words").alias("position", "word"))
@@ -107,7 +135,9 @@ def _possible_windows(docs: DataFrame, items: DataFrame, width: int, threshold:
     vocabulary = (
         _with_shingle_hashes(items.select("words", "n_words", "item_weight"), width)
         .where(f"position <= greatest(n_words - {width}, 0)")
-        .withColumn("weight", F.expr(f"length(array_join(slice(words, position + 1, {width}), ' '))"))
+        .withColumn(
+            "weight", F.expr(f"length(array_join(slice(words, position + 1, {width}), ' '))")
+        )
         .groupBy("shingle", "n_words")
         .agg(F.max("weight").alias("weight"), F.min("item_weight").alias("item_weight"))
     )
