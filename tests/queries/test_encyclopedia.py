@@ -90,7 +90,9 @@ def test_rare_and_unseen_words_get_a_vector_too(rows, tables):
     counts = Counter(word for text in pages for word in text.split())
     abstracts = " ".join(page["description"] or "" for page in tables.rows("wiki_pages"))
     everything = {*counts, *map(str.lower, re.findall("[A-Za-z]+", abstracts))}
-    assert {w: (r["n_occurrences"], r["in_vocabulary"]) for w, r in keyed(rows, "word").items()} == {
+    assert {
+        w: (r["n_occurrences"], r["in_vocabulary"]) for w, r in keyed(rows, "word").items()
+    } == {
         word: (counts[word], counts[word] >= 5) for word in everything
     }
 

@@ -6,10 +6,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.brute_force import topics_of_words
+from tests.brute_force import marked_ratings, topics_of_words
 from tests.support import (
     Tables,
     auc,
+    distance_matrix,
     each_query,
     grouped,
     keyed,
@@ -17,7 +18,8 @@ from tests.support import (
     sample_folder,
     trustworthiness,
 )
-from trainyard.plans.encyclopedia import topics, words
+from trainyard.plans.encyclopedia import tagging, topics, words
+from trainyard.plans.flights import delay_models
 from trainyard.plans.fraud import training
 from trainyard.plans.images import classifying, features, transfer
 from trainyard.plans.ratings import recommending
@@ -41,6 +43,17 @@ def test_fraud_model(rows):
     assert auc(held_out(rows), "is_fraud", "score") > 0.9
 
 
+@query(training.tabular_model_comparison, LARGE)
+def test_compared_models(rows):
+    assert len(rows) == 4 and all(row["auc"] > 0.8 for row in rows)
+
+
+@query(delay_models.flight_delay_models, LARGE)
+def test_delay_models(rows):
+    scores = grouped(held_out(rows), "model")
+    assert len(scores) == 2 and all(auc(own, "delayed", "score") > 0.7 for own in scores.values())
+
+
 @each_query(
     sentiment.review_char_sentiment_train, sentiment.review_word_sentiment_train, scale=LARGE
 )
@@ -54,15 +67,85 @@ def test_topics(name, rows):
     assert fmean(row["topic"] == row["predicted_topic"] for row in first_choices) > 0.75, name
 
 
+@query(tagging.topic_saved_model_score, LARGE)
+def test_a_saved_topic_model_tags_whole_articles(rows, large_tables):
+    pages = keyed(large_tables.rows("wiki_pages"), "page_id")
+    pairs = [
+        (pages[r["page_id"]]["topic"], r["predicted_topic"]) for r in grouped(rows, "place")[1]
+    ]
+    assert len(rows) == 3 * len(pairs) and fmean(own == found for own, found in pairs if own) > 0.7
+
+
+def units(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def topical_words(tables):
+    """The frequent words that belong to one topic, and their topics."""
+    counts = topics_of_words(tables)
+    topical = [word for word, c in counts.items() if max(c.values()) >= 0.8 * c.total() >= 40]
+    return topical, np.array([counts[word].most_common(1)[0][0] for word in topical])
+
+
+def topic_contrast(vectors, tables):
+    """The mean cosine between words of one topic, less that between words of different ones."""
+    topical, topic = topical_words(tables)
+    chosen = units(np.array([vectors[word] for word in topical]))
+    cosines, alike = chosen @ chosen.T, topic[:, None] == topic
+    return cosines[np.triu(alike, 1)].mean() - cosines[~alike].mean()
+
+
 @query(words.wiki_word_vectors_train, LARGE)
 def test_words_of_one_topic_get_similar_vectors(rows, large_tables):
-    counts, learned = topics_of_words(large_tables), keyed(rows, "word")
-    topical = [word for word, c in counts.items() if max(c.values()) >= 0.8 * c.total() >= 40]
-    topic = np.array([counts[word].most_common(1)[0][0] for word in topical])
-    vectors = np.array([learned[word]["vector"] for word in topical])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines, alike = vectors @ vectors.T, topic[:, None] == topic
-    assert cosines[np.triu(alike, 1)].mean() > cosines[~alike].mean() + 0.05
+    assert topic_contrast({row["word"]: row["vector"] for row in rows}, large_tables) > 0.05
+
+
+@query(words.wiki_word_vectors_train, LARGE)
+def test_the_word_map_keeps_neighbours(spark, result, rows, large_tables):
+    mapped = {
+        row.word: (row.x, row.y) for row in words.map_words(spark.createDataFrame(result)).collect()
+    }
+    vectors, layout = np.array([row["vector"] for row in rows]), [
+        mapped[row["word"]] for row in rows
+    ]
+    # Most of these vectors are noise: principal components reach 0.62, and exact t-SNE about 0.76.
+    assert trustworthiness(vectors, np.array(layout)) > 0.67
+    topical, topic = topical_words(large_tables)
+    nearest = distance_matrix(np.array([mapped[word] for word in topical])).argmin(axis=1)
+    assert (topic[nearest] == topic).mean() > 0.6
+
+
+@query(words.wiki_subword_vectors_train, LARGE)
+def test_pieces_carry_topics_and_reach_words_outside_the_vocabulary(rows, large_tables):
+    known, vectors = (np.array([row[name] for row in rows]) for name in ("in_vocabulary", "vector"))
+    centred = units(vectors - vectors[known].mean(axis=0))
+    assert topic_contrast({row["word"]: v for row, v in zip(rows, centred)}, large_tables) > 0.15
+    stems = np.unique([row["word"][:6] for row in rows], return_inverse=True)[1]
+    inside, outside = np.nonzero(stems[known, None] == stems[~known])
+    related = (centred[known][inside] * centred[~known][outside]).sum(axis=1).mean()
+    assert related > centred[known].mean(axis=0) @ centred[~known].mean(axis=0) + 0.2
+
+
+def movie_means(ratings):
+    return {
+        movie: fmean(r["rating"] for r in own)
+        for movie, own in grouped(ratings, "movie_id").items()
+    }
+
+
+@query(recommending.recommend_top_movies, LARGE)
+def test_listed_movies_are_well_liked(rows, large_tables):
+    train = [rating for rating in marked_ratings(large_tables) if not rating["held_out"]]
+    means = movie_means(train)
+    assert fmean(means[row["movie_id"]] for row in rows) > fmean(r["rating"] for r in train) + 0.3
+
+
+@query(recommending.recommend_new_users, LARGE)
+def test_newcomers_are_served_better_than_by_movie_means(rows, large_tables):
+    means = movie_means(rating for rating in marked_ratings(large_tables) if not rating["is_new"])
+    actual = [row["actual"] for row in rows]
+    error = math.dist(actual, [row["prediction"] for row in rows])
+    assert error < 0.9 * math.dist(actual, [means[row["movie_id"]] for row in rows])
 
 
 @query(recommending.recommender_train_predict, LARGE)

@@ -82,8 +82,11 @@ def test_newcomers_get_predictions_for_their_later_ratings(rows, marked):
     movies = {rating["movie_id"] for rating in marked if not rating["is_new"]}
     usable = [rating for rating in marked if rating["is_new"] and rating["movie_id"] in movies]
     posted = Counter(rating["user_id"] for rating in usable if not rating["held_out"])
-    assert sorted((r["user_id"], r["movie_id"], r["n_posted"], r["actual"]) for r in rows) == sorted(
-        (r["user_id"], r["movie_id"], posted[r["user_id"]], r["rating"]) for r in usable if r["held_out"]
+    assert sorted(
+        (r["user_id"], r["movie_id"], r["n_posted"], r["actual"]) for r in rows
+    ) == sorted(
+        (r["user_id"], r["movie_id"], posted[r["user_id"]], r["rating"])
+        for r in usable if r["held_out"]
     )
     assert rows and all(finite(row["prediction"]) for row in rows)
 

@@ -75,13 +75,19 @@ def test_a_hot_country_is_joined_in_tiles_without_losing_a_pair(spark):
     )
     found = fuzzy_join(*frames, "a", "b", 0.5, ["country"], **IN_TILES)
     pairs = [(here, a, b) for here, a in left for there, b in right if here and here == there]
-    assert tuples(found["country", "a", "b"]) == sorted(p for p in pairs if matching_ratio(*p[1:]) > 0.5)
+    assert tuples(found["country", "a", "b"]) == sorted(
+        p for p in pairs if matching_ratio(*p[1:]) > 0.5
+    )
 
 
 def test_tiles_bound_the_work_of_a_key_that_is_hot_on_both_sides(spark):
-    left, right = (spark.range(300).selectExpr("greatest(id, 200) AS key", f"id AS {n}") for n in "ab")
+    left, right = (
+        spark.range(300).selectExpr("greatest(id, 200) AS key", f"id AS {n}") for n in "ab"
+    )
     joined = tiled_join(left, right, ["key"], tile_rows=20)
-    tiles = joined.groupBy("key", "_left_band", "_right_band").agg(F.count_distinct("a", "b"), F.count("*"))
+    tiles = joined.groupBy("key", "_left_band", "_right_band").agg(
+        F.count_distinct("a", "b"), F.count("*")
+    )
     *_, distinct, sizes = zip(*tiles.collect())
     assert sum(distinct) == sum(sizes) == 201**2 + 99 and max(sizes) < 40**2
 

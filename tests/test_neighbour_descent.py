@@ -10,7 +10,9 @@ from trainyard.operators.neighbour_descent import NeighbourDescent
 
 
 def frame(spark, points):
-    return spark.createDataFrame(pa.table({"id": range(len(points)), "vector": from_matrix(points)}))
+    return spark.createDataFrame(
+        pa.table({"id": range(len(points)), "vector": from_matrix(points)})
+    )
 
 
 def on_a_sphere(count, width):
@@ -21,11 +23,15 @@ def on_a_sphere(count, width):
 def true_recall(edges, points, k, every=1):
     """Also checks that each vector has ``k`` others, in order and with their true distances."""
     found = edges.toArrow().sort_by([("id", "ascending"), ("place", "ascending")])
-    ids, distances = (found[n].to_numpy().reshape(len(points), k) for n in ("neighbor_id", "distance"))
+    ids, distances = (
+        found[n].to_numpy().reshape(len(points), k) for n in ("neighbor_id", "distance")
+    )
     assert (np.diff(np.sort(np.column_stack([ids, range(len(ids))]))) > 0).all()
     assert (np.diff(distances) >= 0).all()
     points, ids, distances = points.astype(float), ids[::every], distances[::every]
-    np.testing.assert_allclose(distances, np.linalg.norm(points[ids] - points[::every, None], axis=2))
+    np.testing.assert_allclose(
+        distances, np.linalg.norm(points[ids] - points[::every, None], axis=2)
+    )
     exact = closest(points[::every], points, k + 1)[2].reshape(-1, k + 1)
     return (distances <= exact[:, -1:]).mean()
 
@@ -39,7 +45,9 @@ def test_nine_in_ten_neighbours_of_unclustered_vectors_are_found(spark):
 
 def test_comparisons_per_vector_grow_far_more_slowly_than_the_table(spark):
     search = NeighbourDescent(8, breadth=16, group_rows=128)
-    small, large = (search.graph(frame(spark, on_a_sphere(n, 8))).history[-1] for n in (1500, 24_000))
+    small, large = (
+        search.graph(frame(spark, on_a_sphere(n, 8))).history[-1] for n in (1500, 24_000)
+    )
     assert min(small.recall, large.recall) >= 0.9
     assert large.comparisons < 3 * small.comparisons and large.comparisons < 24_000 / 20
 
@@ -61,5 +69,7 @@ def test_lists_are_widened_when_rounds_stop_paying(spark):
 
 def test_tiny_tables_get_all_that_there_is(spark):
     points = np.array([[0.0], [2.0]])
-    assert tuples(NeighbourDescent(5).graph(frame(spark, points)).edges) == [(0, 1, 1, 2), (1, 1, 0, 2)]
+    assert tuples(
+        NeighbourDescent(5).graph(frame(spark, points)).edges
+    ) == [(0, 1, 1, 2), (1, 1, 0, 2)]
     assert NeighbourDescent(5).graph(frame(spark, points[:1])).edges.isEmpty()

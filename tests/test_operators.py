@@ -171,7 +171,9 @@ def test_insertion_takes_about_linear_time_in_a_long_sentence(spark):
 
     def seconds(length):
         words = [f"w{n % 8000}" for n in range(length)]
-        varied = augmenter.vary(local_frame(spark, [(0, words)], "id int, words array<string>"), "insert")
+        varied = augmenter.vary(
+            local_frame(spark, [(0, words)], "id int, words array<string>"), "insert"
+        )
         started = time.perf_counter()
         variant = varied.collect()[0].variant.split(" ")
         taken, rest = time.perf_counter() - started, iter(variant)

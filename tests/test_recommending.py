@@ -46,7 +46,8 @@ def test_top_lists_equal_brute_force_and_skip_most_of_the_catalogue(spark):
     pairs = local_frame(spark, [*np.argwhere(seen).tolist() * 2, (0, -7), (-7, 0)], PAIRS)
     found = Shortlister(block_movies=32, band_users=30).best_unseen(model, pairs)
     assert tuples(found.rows) == sorted(expected)
-    assert found.visits + found.skipped_visits == 80 * 47 and found.skipped_visits > 4 * found.visits
+    assert found.visits + found.skipped_visits == 80 * 47
+    assert found.skipped_visits > 4 * found.visits
 
 
 def test_a_model_without_movies_recommends_nothing(spark):
@@ -61,7 +62,9 @@ def test_a_newcomer_gets_the_ridge_fit_to_the_known_movies_that_they_post(spark)
     posts = [(user, movie, star) for user in (0, 7) for movie, star in enumerate(stars)]
     posts += [(7, 99, 1.0), (7, 2, 1e300), (7, 3, None), (8, 99, 5.0)]
     wanted = local_frame(spark, [(0, 5), (7, 5), (8, 5), (9, 5), (9, 99)], PAIRS)
-    newcomers = model.fold_in(wanted, local_frame(spark, posts, f"{PAIRS}, rating double"), 3.0, 1.5)
+    newcomers = model.fold_in(
+        wanted, local_frame(spark, posts, f"{PAIRS}, rating double"), 3.0, 1.5
+    )
 
     given = np.column_stack([np.ones(6), factors])
     normal = given[:3].T @ given[:3] + np.diag([3.0, 1.5, 1.5])

@@ -155,7 +155,8 @@ def test_a_turn_writes_no_more_to_a_long_session_than_to_a_new_one(spark, inbox,
         (session,) = track_sessions(spark, inbox.path, output).collect()
     assert [text for _, text in session.history] == [turn["text"] for turn in turns(range(2000))]
     first, second = (
-        sum(log.stat().st_size for log in Path(output).rglob(f"{version}.changelog")) for version in (1, 2)
+        sum(log.stat().st_size for log in Path(output).rglob(f"{version}.changelog"))
+        for version in (1, 2)
     )
     assert 0 < second < first / 100
     assert read_output(spark, output, "log", "turn long").where("batch = 1").collect() == [(0, 1)]
@@ -179,13 +180,19 @@ def test_each_good_request_gets_one_map_of_predictions(spark, inbox, output, tmp
     assert tuples(read_output(spark, output, "quarantine", "payload string")) == [("[]", 0)]
 
 
-def test_posted_ratings_decide_for_known_unknown_and_missing_callers(spark, inbox, output, tmp_path):
+def test_posted_ratings_decide_for_known_unknown_and_missing_callers(
+    spark, inbox, output, tmp_path
+):
     schema = "{0}_id long, {0}_index int, {0}_bias double, {0}_factors array<float>"
-    sides = (local_frame(spark, [(7, 0, 3, [1])], schema.format(side)) for side in ("user", "movie"))
+    sides = (
+        local_frame(spark, [(7, 0, 3, [1])], schema.format(side)) for side in ("user", "movie")
+    )
     RatingModel(*sides).save(str(tmp_path / "model"))
     for number, (caller, stars) in enumerate([(7, 5), (8, 5), (None, 5), (7, 1)]):
         payload = json.dumps({"7": stars})
-        inbox.deliver({"request_id": number, "route": "/recommend", "user_id": caller, "payload": payload})
+        inbox.deliver(
+            {"request_id": number, "route": "/recommend", "user_id": caller, "payload": payload}
+        )
     answers = recommend(spark, inbox.path, str(tmp_path / "model"), output, from_posts=True)
     # With penalties of 3 and 1.5, one rating moves the prediction halfway to it.
     assert tuples(answers.selectExpr("request_id", "user_id", "round(prediction, 4)")) == [
@@ -198,7 +205,9 @@ def colour_model(spark, tmp_path_factory):
     """A frozen model that gives a picture's colour, and a saved layer that tells red from blue."""
     folder = str(tmp_path_factory.mktemp("layer") / "model")
     examples = [("red", [2, -2, -2]), ("blue", [-2, -2, 2])]
-    SoftmaxLayer.fit(local_frame(spark, examples, "label string, features array<double>"), 5).save(spark, folder)
+    SoftmaxLayer.fit(
+        local_frame(spark, examples, "label string, features array<double>"), 5
+    ).save(spark, folder)
     return Backbone(lambda: lambda tensors: tensors, resize=1, crop=1), folder
 
 
@@ -207,10 +216,14 @@ def picture(name, side, *pixel):
     return {"file_path": name, **fields}
 
 
-def test_uploads_are_classified_by_their_pixels_once_across_a_stop(spark, inbox, output, colour_model):
+def test_uploads_are_classified_by_their_pixels_once_across_a_stop(
+    spark, inbox, output, colour_model
+):
     inbox.deliver(picture("blue/a", 1, 255, 0, 0), picture("two channels", 4, 0, 0))
     before = tuples(classify_uploads(spark, inbox.path, *colour_model, output))
-    inbox.deliver(picture("late", 9, 0, 0, 255, 7), picture("late copy", 1, 255, 0, 0), {"file_path": "null"})
+    inbox.deliver(
+        picture("late", 9, 0, 0, 255, 7), picture("late copy", 1, 255, 0, 0), {"file_path": "null"}
+    )
     after = tuples(classify_uploads(spark, inbox.path, *colour_model, output))
     assert [row[:3] for row in after] == [
         ("blue/a", "ok", ["red", "blue"]),
@@ -224,9 +237,13 @@ def test_uploads_are_classified_by_their_pixels_once_across_a_stop(spark, inbox,
     assert tuples(quarantined) == [("null", 1), ("two channels", 0)]
 
 
-def test_requested_pictures_can_be_classified_by_a_backbone(spark, inbox, output, colour_model, tmp_path):
+def test_requested_pictures_can_be_classified_by_a_backbone(
+    spark, inbox, output, colour_model, tmp_path
+):
     (backbone, model), pictures = colour_model, str(tmp_path / "images.parquet")
-    local_frame(spark, [picture("a", 4, 0, 0, 255).values()], PICTURES.schema).write.parquet(pictures)
+    local_frame(
+        spark, [picture("a", 4, 0, 0, 255).values()], PICTURES.schema
+    ).write.parquet(pictures)
     for number, name in enumerate("ab"):
         payload = json.dumps({"url": f"http://img.invalid/{name}"})
         inbox.deliver({"request_id": number, "route": "/classify_image", "payload": payload})

@@ -1,4 +1,4 @@
-"""Operators on inputs small enough to work out by hand. The chat turns are made up for the tests."""
+"""Operators on inputs that were worked out by hand. The chat turns are made up for the tests."""
 
 import math
 
@@ -89,9 +89,13 @@ def test_formulas_apply_cell_by_cell(spark):
 
 
 def test_a_point_lies_amid_its_nearest_landmarks(spark):
-    landmarks = pa.table({"vector": [[0.0], [2.0], [4.0]], "x": [0.0, 1.0, 5.0], "y": [2.0, 0.0, 8.0]})
+    landmarks = pa.table(
+        {"vector": [[0.0], [2.0], [4.0]], "x": [0.0, 1.0, 5.0], "y": [2.0, 0.0, 8.0]}
+    )
     points = local_frame(spark, enumerate([[2], [9]]), "id int, vector array<double>")
-    assert tuples(place_by_landmarks(points, landmarks, k=2)["id", "x", "y"]) == [(0, 0.5, 1), (1, 3, 4)]
+    assert tuples(
+        place_by_landmarks(points, landmarks, k=2)["id", "x", "y"]
+    ) == [(0, 0.5, 1), (1, 3, 4)]
 
 
 def test_the_divergence_of_three_points_on_a_line(spark):

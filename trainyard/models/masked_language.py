@@ -117,9 +117,10 @@ class MaskedLanguageModel:
     def _epoch(
         self, sequences: DataFrame, epoch: int, weights: np.ndarray
     ) -> tuple[np.ndarray, int, float | None]:
-        """The weights after one Adagrad step per batch, the number of targets and their mean loss."""
+        """The weights after one Adagrad step per batch, and the targets' count and mean loss."""
         # Sorted, a batch lies in few row groups, and a step skips all others.
-        masked = lookup_table(self._masked(sequences, f"epoch {epoch}").sortWithinPartitions("step"))
+        masked = self._masked(sequences, f"epoch {epoch}")
+        masked = lookup_table(masked.sortWithinPartitions("step"))
         squares, targets, loss = _FAINT_GRADIENT**2, 0, 0.0
         for step in range(self.steps_per_epoch):
             sums = self._gradient(masked.where(F.col("step") == step), weights)
@@ -158,7 +159,9 @@ class MaskedLanguageModel:
                 yield np.where(same_text, shown[inside], PAD_ID), targets[places]
 
 
-def _add_slopes(named: _Weights, contexts: np.ndarray, targets: np.ndarray, slopes: _Weights) -> float:
+def _add_slopes(
+    named: _Weights, contexts: np.ndarray, targets: np.ndarray, slopes: _Weights
+) -> float:
     """Add the gradient of some targets to ``slopes``, and return their summed loss."""
     rows, seen = np.arange(len(targets)), named["embeddings"][contexts]
     state = (seen * named["offset_weights"]).sum(axis=1)

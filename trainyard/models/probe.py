@@ -43,8 +43,8 @@ def fit_probe(examples: DataFrame, classes: int, training: ProbeTraining) -> lis
     mean, scale = stats.mean, np.where(stats.deviation > 1e-12, stats.deviation, 1.0)
     width, examples = len(mean) + 1, examples["features", "label"]
 
-    def mean_product(other: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """The mean outer product of the standardised inputs with a function of them and the label."""
+    def mean_product(other: Callable[..., np.ndarray], size: int) -> np.ndarray:
+        """The mean outer product of the standardised inputs with ``other(inputs, labels)``."""
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros((width, size))

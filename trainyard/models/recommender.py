@@ -123,10 +123,8 @@ class RatingModel:
             .join(self.movies, "movie_id")
         )
         given = ["1D", *(f"double(movie_factors[{axis}])" for axis in range(rank))]
-        equations = pairs.groupBy("user_id").agg(
-            vector_to_array(Summarizer.sum(_products(given, "(rating - movie_bias)"))).alias("sums"),
-            F.count("*").alias("n_posted"),
-        )
+        sums = vector_to_array(Summarizer.sum(_products(given, "(rating - movie_bias)")))
+        equations = pairs.groupBy("user_id").agg(sums.alias("sums"), F.count("*").alias("n_posted"))
         solution = _ridge_solution("sums", [bias_damping, *[penalty] * rank]).alias("solution")
         users = (
             people.select("user_id")

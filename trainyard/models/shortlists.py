@@ -92,7 +92,8 @@ class Shortlister:
         def may_enter(bound: Column) -> Column:
             excess = F.col("norm") - typical
             gain = F.greatest(excess * bound["shortest"], excess * bound["longest"])
-            reach = clip(F.col("user_bias") + bound["promise"] + gain + _ROUNDING_MARGIN, *self.scale)
+            highest = F.col("user_bias") + bound["promise"] + gain
+            reach = clip(highest + _ROUNDING_MARGIN, *self.scale)
             last = F.get("best", self.length - 1)
             ties_ahead = (-reach == last["cost"]) & (bound["id"] < last["movie_id"])
             return last.isNull() | (-reach < last["cost"]) | ties_ahead

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import concurrently, local_frame, lookup_table
 from trainyard.functions.draws import DEFAULT_SEED
+from trainyard.functions.text import character_grams
 from trainyard.models.word_vectors import SkipGram, descend, random_vectors, vector_sum
 
 _SPELLING_SCHEMA = "shortest int, longest int, slots int, dimensions int"
@@ -29,12 +30,10 @@ class Spelling:
     dimensions: int = 50
 
     def piece_ids(self) -> Column:
-        """The pieces of ``word``: negative numbers for its substrings, and its ``word_id`` if any."""
+        """The pieces of ``word``: negative numbers for its substrings, and any ``word_id``."""
         wrapped = F.concat(F.lit("<"), "word", F.lit(">"))
-        lengths = range(self.shortest, self.longest + 1)
-        grams = (F.regexp_extract_all(wrapped, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths)
         slots = F.transform(
-            F.array_distinct(F.concat(*grams)),
+            F.array_distinct(character_grams(wrapped, self.shortest, self.longest)),
             lambda gram: (-1 - F.pmod(F.xxhash64(gram), F.lit(self.slots))).cast("int"),
         )
         return F.array_compact(F.array_append(slots, F.col("word_id")))
@@ -42,7 +41,7 @@ class Spelling:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A ``vocabulary`` of ``word`` and ``word_id``, and the ``vector`` of each of its ``pieces``."""
+    """A ``vocabulary`` of ``word`` and ``word_id``, and the vectors of its ``pieces``."""
 
     vocabulary: DataFrame
     pieces: DataFrame

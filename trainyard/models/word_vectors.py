@@ -58,7 +58,7 @@ def fit_word_vectors(
 
 
 class SkipGram:
-    """A corpus as its ``vocabulary`` of ``size`` words, their ``shares`` of all pairs, and tiles."""
+    """A corpus as a ``vocabulary`` of ``size`` words, their ``shares`` of all pairs, and tiles."""
 
     def __init__(
         self,
@@ -95,7 +95,8 @@ class SkipGram:
     def slopes(self, table: DataFrame, epoch: int) -> DataFrame:
         """The ``slope`` for the ``vector`` of each ``word_id``, as a centre and as a context."""
         rows = table.select("word_id", "is_context", "vector").join(self.shares, "word_id")
-        return _slopes(rows, self._tiles, self._blocks, Draws(self._seed, f"noise {epoch}", "word_id"))
+        noise = Draws(self._seed, f"noise {epoch}", "word_id")
+        return _slopes(rows, self._tiles, self._blocks, noise)
 
 
 def random_vectors(rows: DataFrame, dimensions: int, seed: int) -> DataFrame:

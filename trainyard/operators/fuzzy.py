@@ -1,7 +1,7 @@
 """Joining tables on names that are spelt alike, exactly and without a cross join.
 
-A ``NameIndex`` proposes the pairs that could be similar enough. Only those are scored, and only once
-per distinct pair of names. Further keyword arguments of both joins go to that index.
+A ``NameIndex`` proposes the pairs that could be similar enough. Only those are scored, and only
+once per distinct pair of names. Further keyword arguments of both joins go to that index.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def fuzzy_best_match(
 
 def _entry(similarity: Column, match: Column) -> Column:
     """A match in the form whose minimum is the best one."""
-    return F.struct((-similarity).alias("cost"), *(match[n].alias(n) for n in ("tie", "name"))).alias("best")
+    tie, name = match["tie"].alias("tie"), match["name"].alias("name")
+    return F.struct((-similarity).alias("cost"), tie, name).alias("best")
 
 
 def _check(threshold: float) -> None:

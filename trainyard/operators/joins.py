@@ -52,9 +52,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     is copied once per band of the other side. All other rows are shuffled once.
     """
     spark, names = left.sparkSession, ("_left_band", "_right_band")
-    sides = concurrently(spark, *(partial(lookup_table, df.dropna(subset=on)) for df in (left, right)))
-    counts = [df.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(n)) for df, n in zip(sides, names)]
-    hot = lookup_table(counts[0].join(counts[1], list(on)).where(F.greatest(*names) > 1))
+    stores = (partial(lookup_table, df.dropna(subset=on)) for df in (left, right))
+    left, right = concurrently(spark, *stores)
+    bands = F.ceil(F.count("*") / tile_rows)
+    sizes = [df.groupBy(*on).agg(bands.alias(name)) for df, name in zip((left, right), names)]
+    hot = lookup_table(sizes[0].join(sizes[1], list(on)).where(F.greatest(*names) > 1))
 
     def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -65,8 +67,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
             .repartition(task_count(spark), *on, *names)
         )
 
-    by_tile = [*on, *names]
-    return tiled(sides[0], *names).alias("l").join(tiled(sides[1], *names[::-1]).alias("r"), by_tile)
+    left, right = tiled(left, *names), tiled(right, *reversed(names))
+    return left.alias("l").join(right.alias("r"), [*on, *names])
 
 
 class RowPool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import task_count
 from trainyard.functions.core import bind, computed_once, constant
+from trainyard.functions.text import character_grams
 from trainyard.operators.joins import tiled_join
 
 # By gram length, the least similarity for which those grams are used. Longer grams are much rarer,
@@ -77,7 +78,7 @@ class NameIndex:
         return met.select("lot", *self._block, "l.name", "match").distinct()
 
     def meetings(self, queries: DataFrame, q: int, least_floor: float) -> DataFrame:
-        """The postings of queries ``l`` and of indexed names ``r`` with one block, gram and band."""
+        """The postings of queries ``l`` and indexed names ``r`` with one block, gram and band."""
         # A fixed count, because the names are few in bytes but each meets many others.
         dealt = queries.withColumn("lot", F.xxhash64("name"))
         dealt = dealt.repartition(task_count(queries.sparkSession), "lot")
@@ -86,7 +87,7 @@ class NameIndex:
         bands = F.sequence(shortest, F.greatest(shortest, _band(F.expr(longest))))
         asking = self._postings(dealt, q).withColumn("band", F.explode(bands))
 
-        indexed = self._names.select("*", F.struct("*").alias("match"), F.lit(least_floor).alias("floor"))
+        indexed = self._names.withColumns({"match": F.struct("*"), "floor": F.lit(least_floor)})
         asked = self._postings(indexed, q).withColumn("band", _band(F.col("size"))).drop("name")
         on = [*self._block, "token", "band"]
         if self._is_small:
@@ -112,12 +113,13 @@ class NameIndex:
             for word in range(_BITMAP_WORDS)
         )
         rarest = F.sort_array(F.transform(_tokens(q), by_rarity))["token"]
-        may_all_differ = F.expr("int(size * (1 - 2 * overlap / (2 - floor)))")
+        head = F.slice(rarest, 1, F.expr("int(size * (1 - 2 * overlap / (2 - floor))) + 1"))
+        overlap = f"{q - 0.5}D * floor - {q - 1} AS overlap"
         return (
             names.withColumn("floor", F.greatest(F.col("floor") - _ROUNDING_MARGIN, F.lit(0.0)))
             .withColumn("chars", computed_once(_tokens(1)))
-            .selectExpr("*", f"{q - 0.5}D * floor - {q - 1} AS overlap", "size(chars) AS size", *bitmaps)
-            .select("*", F.posexplode_outer(F.slice(rarest, 1, may_all_differ + 1)).alias("at", "token"))
+            .selectExpr("*", overlap, "size(chars) AS size", *bitmaps)
+            .select("*", F.posexplode_outer(head).alias("at", "token"))
             .selectExpr("* EXCEPT (chars, at)", "size - at AS remaining")
         )
 
@@ -125,7 +127,7 @@ class NameIndex:
 def _tokens(q: int) -> Column:
     """A hash of each gram of the padded ``name`` and of how often it has occurred so far."""
     padding = F.lit("\0" * (q - 1))
-    grams = F.regexp_extract_all(F.concat(padding, "name", padding), F.lit(f"(?s)(?=(.{{{q}}}))."), 1)
+    grams = character_grams(F.concat(padding, "name", padding), q, q)
     return bind(
         F.sort_array(grams),
         lambda listed: F.transform(

@@ -8,7 +8,7 @@ any size, and needs no cluster structure.
 Vectors are dealt into blocks by their ids. A round is three shuffles of parcels between blocks:
 
 1. a block learns who lists its vectors, and sends each vector once to every block that needs it;
-2. it compares the members of each of its neighbourhoods, and sends the improvements to their owners;
+2. it compares the members of each of its neighbourhoods, and sends improvements to their owners;
 3. it merges those into its lists, which are stored in the shared folder.
 
 A few random vectors get their exact neighbours by one scan, so that the recall is measured after
@@ -105,12 +105,14 @@ class NeighbourDescent:
             tallies = dict(lists.groupBy("kind").sum("count").collect())
             recall = tallies["right"] / tallies["probed"] if tallies["probed"] else 1.0
             last = history[-1] if history else Progress(steps.breadth, 0.0, 0.0)
-            history.append(Progress(steps.breadth, recall, last.comparisons + tallies["compared"] / count))
+            comparisons = last.comparisons + tallies["compared"] / count
+            history.append(Progress(steps.breadth, recall, comparisons))
             logger.info("neighbour descent: %s", history[-1])
             missing, renewed = goal - recall, tallies["fresh"] / tallies["list"]
             if missing <= 0:
                 break
-            if renewed < _SLOWING and recall - last.recall < 2 * missing and steps.breadth < self.max_breadth:
+            falls_short = renewed < _SLOWING and recall - last.recall < 2 * missing
+            if falls_short and steps.breadth < self.max_breadth:
                 wider = min(math.ceil(1.5 * steps.breadth), self.max_breadth)
                 steps = replace(steps, breadth=wider, all_fresh=True)
             elif renewed < _STALLED:
@@ -198,10 +200,11 @@ class _Steps:
         points, links = self._points(parcels), _opened(parcels, "link", EDGE)
         # A vector that has only just come within the breadth was not asked for yet.
         links = links[np.isin(links["target"], points["id"])] if self.all_fresh else links
-        return self._offers(*local_join(points, links, self.list_length), parcels["block"][0].as_py())
+        edges, compared = local_join(points, links, self.list_length)
+        return self._offers(edges, compared, parcels["block"][0].as_py())
 
     def merge(self, parcels: pa.Table) -> pa.Table:
-        """The block's new lists, word of them to the vectors listed, and tallies of the progress."""
+        """The block's new lists, word of them to the vectors listed, and tallies of progress."""
         known = _opened(parcels, "list", EDGE).copy()
         known["fresh"] = False
         lists = nearest(np.concatenate([known, _opened(parcels, "offer", EDGE)]), self.list_length)

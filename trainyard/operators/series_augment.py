@@ -85,9 +85,11 @@ def time_warp(
 
     def ticks(axis: str) -> Column:
         speed = random_curve(draws.fork(axis).bits(), _share_passed("pos"), sigma, knots)
-        return (F.greatest(speed, F.lit(_SLOWEST_SPEED)) * _TICKS_PER_RECORDING / F.col("n")).cast("long")
+        speed = F.greatest(speed, F.lit(_SLOWEST_SPEED))
+        return (speed * _TICKS_PER_RECORDING / F.col("n")).cast("long")
 
-    timed = _with_segments(samples.withColumns({f"ticks_{axis}": ticks(axis) for axis in axes}), axes)
+    stepped = samples.withColumns({f"ticks_{axis}": ticks(axis) for axis in axes})
+    timed = _with_segments(stepped, axes)
     times = (F.col(f"segment_{axis}.stop").alias(f"time_{axis}") for axis in axes)
     return _merge_times(timed.withColumn("sample", F.struct(*samples.columns, *times)), axes)
 
@@ -102,17 +104,18 @@ def _with_segments(stepped: DataFrame, axes: Sequence[str]) -> DataFrame:
     totals = stepped.groupBy("series_id", home.alias("slice")).agg(
         *(F.sum(f"ticks_{axis}").alias(axis) for axis in axes)
     )
-    recording, columns = Window.partitionBy("series_id"), []
+    recording, sums = Window.partitionBy("series_id"), {}
     for axis in axes:
-        before = F.sum(axis).over(recording.orderBy("slice")) - F.col(axis)
-        columns += [before.alias(f"before_{axis}"), F.sum(axis).over(recording).alias(f"all_{axis}")]
-    offsets = totals.select("series_id", "slice", *columns)
+        sums[f"before_{axis}"] = F.sum(axis).over(recording.orderBy("slice")) - F.col(axis)
+        sums[f"all_{axis}"] = F.sum(axis).over(recording)
+    offsets = totals.withColumns(sums).drop(*axes)
 
     def segment(axis: str) -> Column:
         in_slice = Window.partitionBy("series_id", "slice").orderBy("pos")
         ticks = F.when(F.col("slice") == home, F.col(f"ticks_{axis}"))
         clock = F.col(f"before_{axis}") + F.sum(ticks).over(in_slice)
-        start, stop = (at / F.col(f"all_{axis}") * (F.col("n") - 1) for at in (clock - ticks, clock))
+        total, end = F.col(f"all_{axis}"), F.col("n") - 1
+        start, stop = (clock - ticks) / total * end, clock / total * end
         earlier, value = F.lag(axis).over(in_slice).alias("earlier"), F.col(axis).alias("value")
         return F.struct(start.alias("start"), stop.alias("stop"), earlier, value)
 
@@ -132,12 +135,12 @@ def _merge_times(timed: DataFrame, axes: Sequence[str]) -> DataFrame:
     Segments are sorted in among the samples, each just ahead of the first position that it covers.
     So the segment for a sample is the last one before it in its slice.
     """
-    entries = ["struct(bigint(pos) AS first, bigint(pos) AS last, -1 AS axis, NULL AS segment, sample)"]
-    entries += [
-        f"""struct(if(pos = 0, 0, floor(segment_{axis}.start) + 1) AS first,
-            floor(segment_{axis}.stop) AS last, {n} AS axis, segment_{axis} AS segment, NULL AS sample)"""
-        for n, axis in enumerate(axes)
-    ]
+    entry = "struct({} AS first, {} AS last, {} AS axis, {} AS segment, {} AS sample)"
+    entries = [entry.format("bigint(pos)", "bigint(pos)", -1, "NULL", "sample")]
+    for number, axis in enumerate(axes):
+        first = f"if(pos = 0, 0, floor(segment_{axis}.start) + 1)"
+        last = f"floor(segment_{axis}.stop)"
+        entries.append(entry.format(first, last, number, f"segment_{axis}", "NULL"))
     merged = Window.partitionBy("series_id", "slice").orderBy("first", F.desc("axis"))
     covering = (
         F.last(F.when(F.col("axis") == n, F.col("segment")), ignorenulls=True)

@@ -288,7 +288,8 @@ def _insert(draws: Draws, edits: Column) -> Column:
         old = F.transform("words", lambda word, number: placed(F.array(number), word))
         new = F.transform(inserted, lambda one, number: placed(one["path"], token(number)))
         picks = F.transform(inserted, lambda one, number: _pick(token(number), one["sense"]))
-        return F.struct(F.sort_array(F.concat(old, new))["word"].alias("words"), picks.alias("picks"))
+        words = F.sort_array(F.concat(old, new))["word"]
+        return F.struct(words.alias("words"), picks.alias("picks"))
 
     nothing = F.array().cast(f"array<struct<sense: {_SENSE}, path: array<int>>>")
     return F.aggregate(_steps(edits), nothing, insert, sentence)

@@ -132,7 +132,8 @@ def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
         points = lookup_table(moved.observe(measured, F.sum("cost").alias("cost")).drop("cost"))
         divergences.append(measured.get["cost"])
     rows = [(count, n * settings.steps_per_sweep, cost) for n, cost in enumerate(divergences, 1)]
-    return Layout(points, local_frame(spark, rows, _HISTORY_SCHEMA), len(rows) * settings.steps_per_sweep)
+    history = local_frame(spark, rows, _HISTORY_SCHEMA)
+    return Layout(points, history, len(rows) * settings.steps_per_sweep)
 
 
 def _has_settled(divergences: list[float], tolerance: float) -> bool:
@@ -175,7 +176,8 @@ def _sweep(
             descent.step(neighbours, early)
         reached = start + _SWEEP_DAMPING * (descent.positions - start)
         state = np.hstack([reached, reached - _positions(block), descent.gains])
-        cost = np.bincount(sources, share * (descent.edge_costs() - p * math.log(share)), len(block))
+        costs = share * (descent.edge_costs() - p * math.log(share))
+        cost = np.bincount(sources, costs, len(block))
         return pa.table({"id": block["id"], **dict(zip(_STATE, state.T)), "cost": cost})
 
     def by_block(df: DataFrame) -> GroupedData:

@@ -61,7 +61,8 @@ def train_subword_vectors(
     if not is_finished(spark, f"{output}/model/pieces"):
         corpus = clean_wiki_dump(spark, dump, output)
         task = SkipGram(corpus, "page_id", tokens("clean_text"), min_count=min_count)
-        publish(spark, f"{output}/model", SubwordModel.fit(task, Spelling(dimensions=dimensions)).save)
+        fitted = SubwordModel.fit(task, Spelling(dimensions=dimensions))
+        publish(spark, f"{output}/model", fitted.save)
     model = SubwordModel.load(spark, f"{output}/model")
     return model.embed(model.vocabulary.select("word"))
 
@@ -89,10 +90,11 @@ def wiki_word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_subword_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for every word of the dump or its abstracts, from the pieces of the frequent ones."""
+    """A vector for every word of the dump or its abstracts, from the pieces of frequent ones."""
     output, dump = scratch_folder(spark, "subword-vectors"), WIKI_DUMP.path(data_dir)
     train_subword_vectors(spark, dump, output)
-    in_corpus = clean_wiki_dump(spark, dump, output).select(F.explode(tokens("clean_text")), F.lit(1))
+    corpus = clean_wiki_dump(spark, dump, output)
+    in_corpus = corpus.select(F.explode(tokens("clean_text")), F.lit(1))
     runs = F.explode(F.regexp_extract_all("description", F.lit("[A-Za-z]+"), 0)).alias("run")
     in_abstracts = ABSTRACTS.table(spark, data_dir).select(runs).select(F.lower("run"), F.lit(0))
     words = in_corpus.union(in_abstracts).toDF("word", "n")

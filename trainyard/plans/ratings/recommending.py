@@ -58,7 +58,7 @@ def train_recommender(spark: SparkSession, train: str, holdout: str, output: str
 
 
 def list_top_movies(spark: SparkSession, model: str, seen: str, length: int = 10) -> DataFrame:
-    """Each user's ``length`` best movies by a saved model, among those not in the triples ``seen``."""
+    """Each user's ``length`` best movies by a saved model, but for the triples ``seen``."""
     ratings = read_rating_triples(spark, seen)
     return Shortlister(length).best_unseen(RatingModel.load(spark, model), ratings).rows
 

@@ -40,7 +40,9 @@ def link_neighbours(
     return _graph(vectors, k, recall).withColumnRenamed("id", "vec_id")
 
 
-def weigh_affinities(spark: SparkSession, embeddings: str, recall: float | None = None) -> DataFrame:
+def weigh_affinities(
+    spark: SparkSession, embeddings: str, recall: float | None = None
+) -> DataFrame:
     """Symmetric affinities over each vector's 30 neighbours, exact or found with ``recall``."""
     vectors = usable_vectors(EMBEDDINGS.read(spark, embeddings))
     count = vectors.count()
@@ -51,7 +53,7 @@ def weigh_affinities(spark: SparkSession, embeddings: str, recall: float | None
 def diversify_neighbours(
     spark: SparkSession, embeddings: str, recall: float | None = None
 ) -> DataFrame:
-    """Ten relevant but unlike ones of each vector's 20 neighbours, exact or found with ``recall``."""
+    """Ten relevant but unlike ones of each vector's 20 nearest, exact or found with ``recall``."""
     vectors = usable_vectors(EMBEDDINGS.read(spark, embeddings))
     vectors = vectors.where("exists(vector, value -> value != 0)")
     picks = mmr_rerank(_graph(vectors, 20, recall), vectors, vectors, k=10)

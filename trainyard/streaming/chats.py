@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -38,7 +38,9 @@ def track_sessions(
 
     Turns may come twice, late or out of order.
     """
-    arriving = complete_messages(read_stream(with_settings(spark, STATE_ON_DISK), CONVERSATIONS, turns))
+    # Only the store on disk can append to a list.
+    session = with_settings(spark, STATE_ON_DISK)
+    arriving = complete_messages(read_stream(session, CONVERSATIONS, turns))
     messages = (
         arriving.mapInArrow(_without_nearby_copies, arriving.schema)
         .withColumn("stretch", F.expr(f"turn DIV {_TURNS_PER_STRETCH}"))
@@ -47,12 +49,14 @@ def track_sessions(
         .groupBy("conv_id", "stretch")
         .transformWithState(_NewMessages(), CONVERSATIONS.schema, "Append", "None")
     )
-    run_stream(
-        messages, output, lambda new: {"log": new.write.format("parquet")}, poll_seconds=poll_seconds
-    )
+    run_stream(messages, output, _logged, poll_seconds=poll_seconds)
     return current_sessions(spark, output)
 
 
+def _logged(messages: DataFrame) -> dict[str, DataFrameWriter]:
+    return {"log": messages.write.format("parquet")}
+
+
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop repeats ahead of the shuffle, after which a storm of retries would hit one task."""
     for batch in batches:
@@ -90,7 +94,7 @@ def current_sessions(spark: SparkSession, output: str) -> DataFrame:
     """One row per session, as of the last finished batch. Works while the stream is running."""
     log = read_output(spark, output, "log", CONVERSATIONS.schema)
     exit_turn = F.min(F.when(is_exit("role", "text"), F.col("turn"))).alias("exit_turn")
-    kept = cut_at_exit(log).select("conv_id", "message_no", F.struct("role", "text").alias("history"))
+    kept = cut_at_exit(log).selectExpr("conv_id", "message_no", "struct(role, text) AS history")
     histories = ordered_lists(materialize(kept), ["history"], ["message_no"], ["conv_id"])
     return (
         log.groupBy("conv_id")

@@ -38,8 +38,9 @@ def classify_uploads(
         features = backbone.outputs(batch.where(is_good).withColumns(without_alpha()))
         answered = layer.classify(features, top).drop("features").withColumn("status", F.lit("ok"))
         refused = batch.where(~is_good).select("file_path", F.lit("bad_request").alias("status"))
+        responses = refused.unionByName(answered, allowMissingColumns=True)
         return {
-            "responses": refused.unionByName(answered, allowMissingColumns=True).write.format("json"),
+            "responses": responses.write.format("json"),
             "quarantine": batch.where(~is_good).write.format("parquet"),
         }
 
