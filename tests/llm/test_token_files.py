@@ -24,7 +24,9 @@ RUNS = st.tuples(st.sampled_from(EDGES) | st.integers(0, 70_000), st.sampled_fro
 def packed_word_by_word(values):
     words = []
     for at in range(0, len(values), BLOCK_VALUES):
-        rest = [value if 0 <= value < ALL_ONES else ALL_ONES for value in values[at:][:BLOCK_VALUES]]
+        rest = [
+            value if 0 <= value < ALL_ONES else ALL_ONES for value in values[at:][:BLOCK_VALUES]
+        ]
         while rest:
             for selector, (count, bits) in enumerate(zip(COUNTS, BITS)):
                 if len(rest) >= count and max(rest[:count]) < 1 << bits:
@@ -62,7 +64,8 @@ def stored_rows(sequences):
 def test_texts_come_back_as_the_tokenizers_ids_in_order(spark, tmp_path):
     path = vocabulary_path(WORD_TOKENIZER_FILE)
     texts = [*ODD_TEXTS, "It's ΟΔΟΣ İ e ́<|endoftext|>x 12", " 日本🙂".join(prose(1, 5000))]
-    texts += [" ".join(prose(seed, 60)) for seed in range(30)]
+    letters = "".join(map(chr, range(0x20, 0x250))) + " .,!?;:'s" * 20
+    texts += [" ".join(prose(seed, 60, letters)) for seed in range(30)]
     encode = Tokenizer.from_file(path).encode
     order = sorted([*range(len(texts)), 3])
     expected = [(i, encode(texts[i] or "", add_special_tokens=False).ids + [2]) for i in order]

@@ -1,9 +1,9 @@
 """Simple-8b (Anh and Moffat, 2010): as many integers per 64-bit word as fit in equal fields.
 
-The top four bits of a word select how its other sixty are divided. A value that is negative or needs
-all sixty bits is an escape: its word holds only ones, and the value itself goes to a side list. So
-every word can be decoded without looking at another. Values are packed in blocks, whose offsets let
-a reader start anywhere and let the writer pack all blocks in step.
+The top four bits of a word select how its other sixty are divided. A value that is negative or
+needs all sixty bits is an escape: its word holds only ones, and the value itself goes to a side
+list. So every word can be decoded without looking at another. Values are packed in blocks, whose
+offsets let a reader start anywhere and let the writer pack all blocks in step.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _ESCAPE = (1 << _PAYLOAD_BITS) - 1
 
 
 class Packed(NamedTuple):
-    """Packed integers. ``offsets`` has the first value, word and escape of each block, then totals."""
+    """Packed integers. ``offsets`` has each block's first value, word and escape, then totals."""
 
     offsets: np.ndarray
     words: np.ndarray
@@ -46,8 +46,8 @@ class Packed(NamedTuple):
         cells, block_starts = grid.ravel(), np.arange(blocks + 1) * (BLOCK_VALUES + 1)
         selectors = _densest_selectors(cells)
         starts = _word_starts(selectors, block_starts[:-1], sizes)
-        value_offsets = offsets_of(sizes)
-        offsets = value_offsets, starts.searchsorted(block_starts), escaped.searchsorted(value_offsets)
+        firsts = offsets_of(sizes)
+        offsets = firsts, starts.searchsorted(block_starts), escaped.searchsorted(firsts)
         words = _words(cells, starts, selectors[starts])
         return cls(np.column_stack(offsets), words, values[escaped].astype(np.int64))
 

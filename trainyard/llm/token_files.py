@@ -20,7 +20,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,8 @@ _HEADER = np.dtype(
     + [(name, "<i8") for name in ("crc", *_SUMMARY, "n_blocks", "n_words", "n_escapes")]
 )
 _SUMMARY_SCHEMA = "file string, " + ", ".join(f"{name} long" for name in _SUMMARY)
-_TOKENS_PER_BATCH = 1 << 20
+# Few enough for their arrays to stay in the processor's cache.
+_TOKENS_AT_ONCE = 1 << 18
 _MAX_FILES_PER_RANGE = 10_000
 
 # The ids of a run of documents, and their token sequences.
@@ -101,7 +102,7 @@ class TokenFiles:
         index, paths = self.index(), [f"{self.folder}/tokens"]
         if doc_ids is not None:
             index = index.where(f"last_doc_id >= {doc_ids.start} AND first_doc_id < {doc_ids.stop}")
-            names = collect_bounded(index.select("file"), _MAX_FILES_PER_RANGE, "files in the range")
+            names = collect_bounded(index.select("file"), _MAX_FILES_PER_RANGE, "files in a range")
             paths = [f"{self.folder}/tokens/{name}" for (name,) in names]
         kind = "binary" if as_bytes else "array<long>"
         documents = self._contents(paths).mapInArrow(
@@ -142,7 +143,7 @@ def _files(documents: Iterable[Run], limit: int) -> Iterator[bytes]:
     """The files that hold some runs of documents, less their trailers."""
     parts, held = [], 0
     for doc_ids, (bounds, ids) in documents:
-        for start, stop in runs((held + bounds[:-1]) // limit):
+        for start, stop in runs((held + bounds[:-1]) // limit + bounds[:-1] // _TOKENS_AT_ONCE):
             cuts = bounds[start : stop + 1]
             packed = Packed.of(ids[cuts[0] : cuts[-1]])
             parts.append((doc_ids[start:stop].copy(), np.diff(cuts), packed))
@@ -159,10 +160,12 @@ def _serialised(
 ) -> bytes:
     ids, bounds = np.concatenate(doc_ids), offsets_of(np.concatenate(sizes))
     offsets, words, escapes = Packed.joined(parts)
-    sections = np.concatenate([ids, bounds, offsets.ravel(), words.view(np.int64), escapes])
-    body = sections.astype("<i8", copy=False).tobytes()
+    numbers = ids, bounds, offsets, words.view(np.int64), escapes
+    sections = [section.astype("<i8", copy=False) for section in numbers]
+    crc = reduce(lambda so_far, section: zlib.crc32(section, so_far), sections, 0)
     counts = bounds[-1], len(ids), len(offsets) - 1, len(words), len(escapes)
-    return np.array((MAGIC, zlib.crc32(body), ids[0], ids[-1], *counts), _HEADER).tobytes() + body
+    header = np.array((MAGIC, crc, ids[0], ids[-1], *counts), _HEADER)
+    return b"".join([header.tobytes(), *sections])
 
 
 def parse_file(content: bytes | memoryview, name: str) -> tuple[np.ndarray, np.ndarray, Packed]:
@@ -172,7 +175,8 @@ def parse_file(content: bytes | memoryview, name: str) -> tuple[np.ndarray, np.n
         raise ValueError(f"{name} is damaged")
     documents = header["n_documents"]
     sizes = documents, documents + 1, 3 * (header["n_blocks"] + 1), header["n_words"]
-    doc_ids, bounds, offsets, words, escapes = np.split(np.frombuffer(body, "<i8"), np.cumsum(sizes))
+    numbers = np.frombuffer(body, "<i8")
+    doc_ids, bounds, offsets, words, escapes = np.split(numbers, np.cumsum(sizes))
     return doc_ids, bounds, Packed(offsets.reshape(-1, 3), words.view("<u8"), escapes)
 
 
@@ -197,7 +201,7 @@ def _documents(
             if wanted is not None:
                 first, last = doc_ids.searchsorted([wanted.start, wanted.stop])
                 doc_ids, bounds = doc_ids[first:last], bounds[first : last + 1]
-            for start, stop in runs(bounds[:-1] // _TOKENS_PER_BATCH):
+            for start, stop in runs(bounds[:-1] // _TOKENS_AT_ONCE):
                 places = bounds[start : stop + 1]
                 sequences = places - places[0], packed.values(places[0], places[-1])
                 if as_bytes:

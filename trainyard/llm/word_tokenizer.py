@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,27 +11,29 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from trainyard.llm.memo import ID_TYPE, Sequences, WordMemo
-from trainyard.llm.texts import offsets_of
+from trainyard.llm.texts import WHITE_SPACE, cut_at, flattened
 
-_WORDS_PER_CALL = 512
-_PROBE = "One  word,\tand\nanother one "
+_PUNCTUATION = ".,!?;:"
+_ENDS_A_WORD = np.isin(np.arange(256), list((WHITE_SPACE + _PUNCTUATION).encode()))
+_PROBE = "One  word,\tand\nmore " + "".join(f"One{mark}two{mark}{mark} " for mark in _PUNCTUATION)
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that the ids of a text are those of its words.
+    """A tokenizer that drops white space and cuts before punctuation, so that it works by words.
 
     No special tokens are added, but ``end_id`` follows every text if it is given. Executors need
     not see the file. A worker remembers ``cache_bytes`` of words between tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, end_id: int | None = None, cache_bytes: int = 96 << 20
+        self, spark: SparkSession, path: str, end_id: int | None = None, cache_bytes: int = 64 << 20
     ):
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
-        by_words = _encode_words(tokenizer, _PROBE.split())[1].tolist()
-        if by_words != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError(f"the tokenizer in {path} does not drop white space")
+        model = _WordModel(definition)
+        by_words = model.encode(_words(pa.array([_PROBE]))[1].to_pylist())[1]
+        if by_words.tolist() != model.whole(_PROBE):
+            raise ValueError(f"the tokenizer in {path} does not cut at white space and punctuation")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
         self._end_id, self._cache_bytes = end_id, cache_bytes
 
@@ -41,21 +41,51 @@ class WordTokenizer:
         """The ids of some non-null texts."""
         kept = self._shared.value
         if "memo" not in kept:
-            kept.update(memo=WordMemo(self._cache_bytes), model=Tokenizer.from_str(kept["definition"]))
-        words = pc.ascii_split_whitespace(texts)
-        cuts, ids = kept["memo"].ids(words.flatten(), partial(_encode_words, kept["model"]))
-        bounds = cuts[words.offsets.to_numpy()]
+            kept.update(memo=WordMemo(self._cache_bytes), model=_WordModel(kept["definition"]))
+        firsts, words = _words(texts)
+        cuts, ids = kept["memo"].ids(words, kept["model"].encode)
+        bounds = cuts[firsts]
         if self._end_id is None:
             return bounds, ids
         return bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], self._end_id)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Sequences:
-    """Many words go into one call, and the tokens' offsets tell which word each belongs to."""
-    ids, bounds = [], [np.zeros(1, np.int64)]
-    for some in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
-        word_ends = np.cumsum([len(word) + 1 for word in some])
-        bounds.append(len(ids) + np.searchsorted([at for at, _ in encoding.offsets], word_ends))
-        ids += encoding.ids
-    return np.concatenate(bounds), np.array(ids, ID_TYPE)
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The texts cut before white space, and before punctuation that follows an ASCII letter."""
+    bounds, data = flattened(texts)
+    ends = np.flatnonzero(_ENDS_A_WORD[data[1:]])
+    follows_letter = (data[ends] | 0x20) - np.uint8(ord("a")) < 26
+    firsts, words = cut_at(bounds, data, ends[follows_letter | (data[ends + 1] <= ord(" "))] + 1)
+    return firsts, pc.ascii_ltrim_whitespace(words)
+
+
+class _WordModel:
+    """Gives words of Latin letters straight to the tokenizer's model, which is three times faster.
+
+    What the steps ahead of the model make of each such letter is asked of those steps themselves.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer, self._spelling = Tokenizer.from_str(definition), {}
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer and splitter and not any(token.content.isalpha() for token in added):
+            for letter in _LATIN_LETTERS:
+                within_a_word = normalizer.normalize_str(f"a{letter}a")
+                (piece, _), *others = splitter.pre_tokenize_str(within_a_word)
+                if not others and piece[0] == piece[-1] == "a":
+                    self._spelling[ord(letter)] = piece[1:-1]
+        self._is_plain = frozenset(map(chr, self._spelling)).issuperset
+
+    def whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, words: list[str]) -> Sequences:
+        ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            if self._is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self.whole(word)
+            bounds.append(len(ids))
+        return np.array(bounds), np.array(ids, ID_TYPE)
