@@ -33,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 _Weights = dict[str, np.ndarray]
 
-_TARGETS_AT_ONCE = 4096
+_TARGETS_AT_ONCE = 512
 # A weight whose mean gradient stays well below this, such as that of a rare word, hardly moves.
 _FAINT_GRADIENT = 1e-3
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Observation
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
@@ -127,10 +127,10 @@ def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
     while len(divergences) < settings.sweeps and not _has_settled(divergences, settings.tolerance):
         draws = Draws(settings.seed, f"blocks of sweep {len(divergences)}", "id")
         moved = _sweep(points, edges, count, draws, len(divergences) < _EARLY_SWEEPS, settings)
-        measured = Observation()
         # Checkpoints would inherit size estimates, which every sweep squares.
-        points = lookup_table(moved.observe(measured, F.sum("cost").alias("cost")).drop("cost"))
-        divergences.append(measured.get["cost"])
+        points = lookup_table(moved)
+        # Not an ``Observation``: once a session has used one, MLlib cannot serialise its models.
+        divergences.append(points.agg(F.sum("cost")).first()[0])
     rows = [(count, n * settings.steps_per_sweep, cost) for n, cost in enumerate(divergences, 1)]
     history = local_frame(spark, rows, _HISTORY_SCHEMA)
     return Layout(points, history, len(rows) * settings.steps_per_sweep)
