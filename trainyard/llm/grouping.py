@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ Records = dict[str, np.ndarray]
 
 _RECORDS_PER_BUCKET = 400_000
 _MAX_BROADCAST_ROWS = 500_000
+# What its own batch shows about a record: that it is repeated, or even follows an equal one.
+_REPEATED, _FOLLOWS = 1, 2
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
@@ -51,6 +55,68 @@ def unpack_column(packed: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), kind).cumsum(dtype=kind)
 
 
+@dataclass(frozen=True)
+class RecordExchange:
+    """Brings very many records of the numpy ``fields`` together in ``buckets``, by their ``route``.
+
+    Records cross the shuffle packed by column, one row per sender and destination. A sender has at
+    most ``fan_out`` destinations, so that rows stay well filled: with more buckets than that,
+    records travel in hops, each of which narrows down their range of buckets.
+    """
+
+    fields: dict[str, str]
+    buckets: int
+    route: Callable[[Records], np.ndarray]
+    fan_out: int = 512
+
+    @property
+    def schema(self) -> str:
+        """The columns of packed records."""
+        return ", ".join(["bucket long", *(f"{name} binary" for name in self.fields)])
+
+    def pack(self, records: Records, hop: int = 0) -> pa.Table:
+        """One row for each range of buckets, addressed to a random bucket in that range."""
+        span, tickets = self._spans()[hop], scramble(self.route(records).astype(np.uint64))
+        ranges = (tickets % self.buckets // span).astype(np.min_scalar_type(self.buckets // span))
+        order = np.argsort(ranges, kind="stable")
+        parts = [order[start:stop] for start, stop in runs(ranges[order])]
+
+        def address(part: np.ndarray) -> int:
+            first = int(ranges[part[0]]) * span
+            return first + int(tickets[part].sum()) % min(span, self.buckets - first)
+
+        packed = {"bucket": pa.array(map(address, parts), pa.int64())}
+        for name, kind in self.fields.items():
+            values = records[name].astype(kind, copy=False)
+            packed[name] = pa.array([pack_column(values[part]) for part in parts], pa.binary())
+        return pa.table(packed)
+
+    def gather(
+        self, packed: DataFrame, present: Callable[[Records], pa.Table], schema: str
+    ) -> DataFrame:
+        """Deliver packed records, and ``present`` those of each bucket as rows of ``schema``."""
+        for hop in range(1, len(self._spans())):
+            packed = self._per_bucket(packed, partial(self.pack, hop=hop), self.schema)
+        return self._per_bucket(packed, present, schema)
+
+    def _spans(self) -> list[int]:
+        """How many buckets a range has after each hop."""
+        hops = max(math.ceil(math.log(self.buckets, self.fan_out)), 1)
+        return [math.ceil(self.buckets ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def _per_bucket(
+        self, packed: DataFrame, convert: Callable[[Records], pa.Table], schema: str
+    ) -> DataFrame:
+        def receive(bucket: pa.Table) -> pa.Table:
+            def column(name: str, kind: str) -> np.ndarray:
+                parts = bucket[name].to_pylist()
+                return np.concatenate([unpack_column(part, kind) for part in parts])
+
+            return convert({name: column(name, kind) for name, kind in self.fields.items()})
+
+        return packed.groupBy("bucket").applyInArrow(receive, schema)
+
+
 @dataclass(frozen=True)
 class RepeatFinder:
     """Finds, among very many small records, those whose hash occurs more than once.
@@ -75,21 +141,24 @@ class RepeatFinder:
     ) -> DataFrame:
         """``produce`` records from ``df``, and ``present`` the repeated ones as rows."""
 
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._pack(records) for records in produce(batches) if len(records["key"]))
+        def route(records: Records) -> np.ndarray:
+            return np.where(records["standing"] == _FOLLOWS, records["id"], records["key"])
 
-        def receive(bucket: pa.Table) -> pa.Table:
-            records = {
-                name: np.concatenate([unpack_column(part, kind) for part in bucket[name].to_pylist()])
-                for name, kind in (self.fields | {"settled": "i1"}).items()
-            }
-            _, repeated = self._compare(records)
-            chosen = repeated | (records["settled"] == 1)
+        buckets = self.expected // _RECORDS_PER_BUCKET + 1
+        exchange = RecordExchange(self.fields | {"standing": "i1"}, buckets, route)
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for made in produce(batches):
+                records = {name: made[name].astype(kind) for name, kind in self.fields.items()}
+                if len(records["key"]):
+                    records["standing"] = np.select(self._compare(records), [_FOLLOWS, _REPEATED])
+                    yield from exchange.pack(records).to_batches()
+
+        def receive(records: Records) -> pa.Table:
+            chosen = self._compare(records)[1] | (records["standing"] > 0)
             return present({name: records[name][chosen] for name in self.fields})
 
-        columns = ", ".join(f"{name} binary" for name in [*self.fields, "settled"])
-        packed = df.mapInArrow(send, f"bucket long, {columns}")
-        return packed.groupBy("bucket").applyInArrow(receive, schema)
+        return exchange.gather(df.mapInArrow(send, exchange.schema), receive, schema)
 
     def _compare(self, records: Records) -> tuple[np.ndarray, np.ndarray]:
         """Which records follow another of their hash, and which count as repeated."""
@@ -107,15 +176,3 @@ class RepeatFinder:
         if not self.spare_first:
             repeated[order[:-1][same]] = True
         return follows, repeated
-
-    def _pack(self, records: Records) -> pa.RecordBatch:
-        records = {name: records[name].astype(kind) for name, kind in self.fields.items()}
-        follows, settled = self._compare(records)
-        records["settled"] = settled.astype("i1")
-        route = scramble(np.where(follows, records["id"], records["key"]).astype(np.uint64))
-        buckets = self.expected // _RECORDS_PER_BUCKET + 1
-        bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        parts = [order[start:stop] for start, stop in runs(bucket[order])]
-        columns = {name: [pack_column(data[at]) for at in parts] for name, data in records.items()}
-        return pa.record_batch({"bucket": [int(bucket[part[0]]) for part in parts], **columns})

@@ -7,8 +7,9 @@ those positions are compared across the corpus, and only repeated anchors are ex
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import spread
-from trainyard.llm.grouping import Records, RepeatFinder
+from trainyard.llm.grouping import RecordExchange, Records, RepeatFinder
 from trainyard.llm.texts import (
     MULTIPLIERS,
     Words,
     document_texts,
     offsets_of,
-    runs,
-    scramble,
     text_chunks,
     window_hashes,
 )
@@ -42,7 +41,6 @@ DIFFERENCE_COVERS = {
 _MIN_ANCHOR_WORDS = 8
 _PLACE = {"key": "i8", "id": "i8", "position": "i4"}
 _WORDS_PER_SHELF = 2_000_000
-_SHELVED = "shelf long, id binary, position binary"
 _MARKS = "doc_id long, marks array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, kept_text string,"
@@ -57,6 +55,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
     ``n_words``, ``n_removed``, ``kept_text`` (words joined by one space) and ``removed_spans``
     (half-open word ranges). Null and empty texts have no words, and texts shorter than the window
     lose none. Rows with one id do not count against each other. Windows are compared by 128 bits.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")
@@ -64,16 +63,22 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = document_texts(docs)
     about_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     about_anchors = about_words * len(DIFFERENCE_COVERS[period]) // period
-    shelve = partial(_by_shelf, about_words // _WORDS_PER_SHELF + 1)
-
-    anchors = RepeatFinder(_PLACE, about_anchors).find(
-        spread(texts), partial(_anchors, window, period), shelve, _SHELVED
-    )
-    anchored = texts.join(_gathered(anchors), "doc_id").dropDuplicates(["doc_id"])
-    repeats = RepeatFinder(_PLACE | {"check": "i8"}, about_anchors, spare_first=True).find(
-        anchored, partial(_extensions, window, period), shelve, _SHELVED
-    )
-    marked = texts.join(_gathered(repeats), "doc_id", "left")
+    # A shelf is a random set of documents of bounded length.
+    places = {name: _PLACE[name] for name in ("id", "position")}
+    shelves = RecordExchange(places, about_words // _WORDS_PER_SHELF + 1, itemgetter("id"))
+
+    def shelve(records: Records) -> pa.Table:
+        order = np.lexsort([records["position"], records["id"]])
+        return shelves.pack({name: records[name][order] for name in places})
+
+    def marks(finder: RepeatFinder, rows: DataFrame, produce: Callable) -> DataFrame:
+        found = finder.find(rows, partial(produce, window, period), shelve, shelves.schema)
+        return shelves.gather(found, _by_document, _MARKS)
+
+    anchors = marks(RepeatFinder(_PLACE, about_anchors), spread(texts), _anchors)
+    anchored = texts.join(anchors, "doc_id").dropDuplicates(["doc_id"])
+    windows = RepeatFinder(_PLACE | {"check": "i8"}, about_anchors, spare_first=True)
+    marked = texts.join(marks(windows, anchored, _extensions), "doc_id", "left")
     return marked.mapInArrow(partial(_cut, window), _RESULT)
 
 
@@ -139,26 +144,8 @@ def _places(chunk: pa.RecordBatch, words: Words, starts: np.ndarray) -> Records:
     return {"id": chunk["doc_id"].to_numpy()[words.row[starts]], "position": words.position[starts]}
 
 
-def _by_shelf(shelves: int, records: Records) -> pa.Table:
-    """The places, packed into one row per shelf: a random set of documents of bounded length."""
-    shelf = (scramble(records["id"].astype(np.uint64)) % np.uint64(shelves)).astype(np.int64)
-    order = np.lexsort([records["id"], shelf])
-    parts = [order[start:stop] for start, stop in runs(shelf[order])]
-    packed = {
-        name: pa.array([records[name][part].tobytes() for part in parts], pa.binary())
-        for name in ("id", "position")
-    }
-    return pa.table({"shelf": np.unique(shelf), **packed})
-
-
-def _by_document(shelf: pa.Table) -> pa.Table:
-    owners, positions = (
-        np.frombuffer(b"".join(shelf[name].to_pylist()), _PLACE[name]) for name in ("id", "position")
-    )
-    ids, counts = np.unique(owners, return_counts=True)
-    marks = pa.ListArray.from_arrays(offsets_of(counts), positions[np.argsort(owners)])
+def _by_document(places: Records) -> pa.Table:
+    ids, counts = np.unique(places["id"], return_counts=True)
+    positions = places["position"][np.argsort(places["id"])]
+    marks = pa.ListArray.from_arrays(offsets_of(counts), positions)
     return pa.table({"doc_id": ids, "marks": marks})
-
-
-def _gathered(shelved: DataFrame) -> DataFrame:
-    return shelved.groupBy("shelf").applyInArrow(_by_document, _MARKS)
