@@ -68,6 +68,12 @@ def row_chunks(rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would keep all it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sum_over_partitions(
     df: DataFrame, contribute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
