@@ -6,7 +6,7 @@ import pytest
 from trainyard.functions.chunks import text_chunks
 from trainyard.models.classifiers import TrainingSet, with_score
 from trainyard.models.recommender import RatingModel
-from trainyard.models.shortlists import best_unseen_movies
+from trainyard.models.shortlists import Shortlister
 from trainyard.models.softmax import SoftmaxLayer
 from trainyard.plans.encyclopedia.tagging import tag_texts
 from trainyard.plans.encyclopedia.topics import fit_topic_model, topic_terms
@@ -24,7 +24,8 @@ def test_shortlists_skip_seen_movies_and_break_ties_by_id(spark):
     )
     seen = [(1, 13), (1, 99), (2, 10), (2, 11), (2, 13)]
     seen = spark.createDataFrame(seen, "user_id long, movie_id long")
-    assert sorted(map(tuple, best_unseen_movies(model, seen, 2, tile_side=1).collect())) == [
+    lists = Shortlister(2, block_movies=1, band_users=1).best_unseen(model, seen)
+    assert sorted(map(tuple, lists.rows.collect())) == [
         (1, 10, 4.0, 1),
         (1, 11, 4.0, 2),
         (2, 12, 3.5, 1),
