@@ -53,7 +53,7 @@ def misspelt(originals, most_edits):
         ("ratio", 0.0, BROADCAST),
         ("ratio", 0.6, IN_TILES),
         ("ratio", 0.8, BROADCAST),
-        ("ratio", 0.85, BROADCAST),
+        ("ratio", 0.9, BROADCAST),
         ("levenshtein", 0.5, BROADCAST),
     ],
 )

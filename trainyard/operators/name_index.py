@@ -21,11 +21,12 @@ from trainyard.functions.text import character_grams
 from trainyard.operators.joins import tiled_join
 
 # By gram length, the least similarity for which those grams are used. Longer grams are much rarer,
-# but only names above 0.8 must share any of three characters, and above 2/3 any of two.
-GRAM_LEVELS = {3: 0.85, 2: 0.72, 1: 0.0}
+# but only names above 0.8 must share any of three characters, and above 2/3 any of two. The levels
+# lie well above those limits, so that a name's commonest grams need not be looked up.
+GRAM_LEVELS = {3: 0.9, 2: 0.8, 1: 0.0}
 
 _FREQUENCY_SLOTS = 1 << 13
-_BANDS_PER_DOUBLING = 2
+_BANDS_PER_DOUBLING = 6
 _BITMAP_WORDS = 4
 _POSTING_BYTES = 100
 
