@@ -66,6 +66,15 @@ def test_boosting_goes_on_while_the_loss_falls_slowly(blobs):
     assert TrainingSet(examples, "id", 3).fit_boosted(slowly).getNumTrees == 5
 
 
+def test_caching_nodes_changes_no_score(blobs):
+    examples = TrainingSet(blobs[0], "id", 3)
+    models = (
+        examples.fit_boosted_regressor(Boosting(2, 5, cache_nodes=on)) for on in (False, True)
+    )
+    plain, cached = (tuples(with_score(blobs[1], model)) for model in models)
+    assert plain == cached
+
+
 def test_without_examples_the_model_is_a_constant(blobs):
     model = TrainingSet(blobs[0].limit(0), "id", 3).fit_boosted(Boosting(trees=1), balance=True)
     assert with_score(blobs[1], model).select("score").distinct().count() == 1

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import concurrently, local_frame
 from trainyard.functions.core import clip
 from trainyard.functions.draws import DEFAULT_SEED, Draws
-from trainyard.models.shards import training_shards
+from trainyard.models.shards import shard_count, training_shards
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +48,12 @@ _VALIDATES, _VALIDATION_SHARE = "_validates", 0.1
 class Boosting:
     """The size of a boosted ensemble. Every level of every tree is one pass over the examples.
 
-    Boosting ends after ``trees`` rounds, or at the first that lowers the loss on a held-out tenth of
-    the examples by less than the share ``tolerance``: by default, only when that loss rises. Every
-    leaf holds at least one part in ``max_leaves`` of the examples' weight, which bounds their number
-    at any ``depth``.
+    Boosting ends after ``trees`` rounds, or at the first that lowers the loss on a held-out tenth
+    of the examples by less than the share ``tolerance``: by default, only when that loss rises.
+    Every leaf holds at least one part in ``max_leaves`` of the examples' weight, which bounds their
+    number at any ``depth``. With ``cache_nodes`` the examples remember their node, rather than
+    being routed from the root at every level. That changes no tree, and costs a stored column per
+    level.
     """
 
     trees: int = 200
@@ -61,6 +63,7 @@ class Boosting:
     max_leaves: int | None = None
     tolerance: float = 0.0
     bins: int = 32
+    cache_nodes: bool = False
     seed: int = DEFAULT_SEED
 
     def parameters(self) -> dict:
@@ -74,18 +77,25 @@ class Boosting:
             "validationIndicatorCol": _VALIDATES,
             "validationTol": self.tolerance,
             "maxBins": self.bins,
+            "cacheNodeIds": self.cache_nodes,
             "seed": self.seed,
         }
 
 
 class TrainingSet:
-    """Examples with a unique ``key``, ``width`` features and labels below ``classes``."""
+    """Examples with a unique ``key``, ``width`` features and labels below ``classes``.
 
-    def __init__(self, examples: DataFrame, key: str, width: int, classes: int = 2):
+    Every shard sends a histogram per node of a tree, so deep trees call for ``min_shard_rows``.
+    """
+
+    def __init__(
+        self, examples: DataFrame, key: str, width: int, classes: int = 2, min_shard_rows: int = 1
+    ):
         self._spark, self._width, self._classes = examples.sparkSession, width, max(classes, 2)
         self.size = examples.count()
         if self.size:
-            examples = training_shards(examples, key, self.size * width)
+            shards = min(shard_count(self.size * width), max(self.size // min_shard_rows, 1))
+            examples = training_shards(examples, key, shards)
         else:
             logger.warning("there are no training examples, so the model will be a constant")
             blank = [([0.0] * width, 0)]
