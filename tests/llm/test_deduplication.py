@@ -3,15 +3,17 @@
 import random
 from collections import Counter
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, least_reachable, lower_ascii, prose, words_of
 from trainyard.llm import components, embeddings, jaccard
 from trainyard.llm.components import connected_components
-from trainyard.llm.embeddings import LatticeDeduplicator, e8_neighbours, nearest_e8
-from trainyard.llm.grouping import pack_column, unpack_column
+from trainyard.llm.embeddings import E8_NEIGHBOURS, LatticeDeduplicator, nearest_e8
+from trainyard.llm.grouping import RecordExchange, pack_column, unpack_column
 from trainyard.llm.jaccard import JaccardJoin
 from trainyard.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from trainyard.llm.substrings import DIFFERENCE_COVERS, remove_repeated_substrings
@@ -31,7 +33,9 @@ def test_difference_covers_hold_every_distance():
 @pytest.mark.parametrize("window", [3, 20])
 def test_repeated_substrings_are_removed_at_every_alignment(spark, window):
     passage = prose("passage", 22)
-    texts = [" ".join(prose(i, i) + passage[: 19 + i % 4] + prose(99 + i, i % 3)) for i in range(45)]
+    texts = [
+        " ".join(prose(i, i) + passage[: 19 + i % 4] + prose(99 + i, i % 3)) for i in range(45)
+    ]
     texts += [*ODD_TEXTS, " ".join(prose("long", 30_000) * 2)]
     seen, expected = set(), {}
     for doc_id, words in enumerate(map(words_of, texts)):
@@ -108,7 +112,7 @@ def test_jaccard_components_equal_brute_force(spark, monkeypatch, boundary, slot
 def test_a_passage_that_the_sketch_misses_makes_no_candidates(spark, monkeypatch):
     listed = []
 
-    def record(postings, verify):
+    def record(postings, verify, screen):
         listed.extend(postings.collect())
         return postings.selectExpr("id", "id AS root")
 
@@ -118,16 +122,36 @@ def test_a_passage_that_the_sketch_misses_makes_no_candidates(spark, monkeypatch
     assert listed == []
 
 
+def test_edits_of_one_text_that_do_not_link_are_not_listed_in_pairs(spark, monkeypatch):
+    listed, across = [], components._pairs_across_components
+
+    def counted(*arguments):
+        listed.append((pairs := across(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(components, "_pairs_across_components", counted)
+    draw, base = random.Random(6), prose("base", 200)
+    edits = [draw.sample(range(5, 195, 5), 4) for _ in range(300)]
+    texts = [
+        " ".join(f"edit{n}" if at in places else word for at, word in enumerate(base))
+        for n, places in enumerate(edits)
+    ]
+    JaccardJoin(5, 80).components(documents(spark, texts))
+    assert listed[0] < 0.1 * 300 * 299 / 2
+
+
 def test_a_chain_becomes_one_component(spark):
     order = random.Random(4).sample(range(40), 40)
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
-    assert sorted(map(tuple, connected_components(links).collect())) == [(i, 0) for i in range(1, 40)]
+    assert sorted(
+        map(tuple, connected_components(links).collect())
+    ) == [(i, 0) for i in range(1, 40)]
 
 
 def test_no_neighbour_is_nearer_than_the_decoded_lattice_point():
     points = np.random.default_rng(5).normal(0, 3, (500, 8))
-    assert len(e8_neighbours()) == 240
-    assert ((points - nearest_e8(points)) @ e8_neighbours().T).max() <= 1
+    assert len(E8_NEIGHBOURS) == 240
+    assert ((points - nearest_e8(points)) @ E8_NEIGHBOURS.T).max() <= 1
 
 
 def test_vector_links_equal_brute_force_and_have_high_recall(spark, monkeypatch):
@@ -156,3 +180,32 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert LatticeDeduplicator().components(vectors).collect() == []
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("buckets", [1, 500, 10**4, 10**7])
+def test_a_sender_fills_few_rows_however_many_buckets_there_are(buckets):
+    packed = RecordExchange(
+        {"id": "i8"}, buckets, itemgetter("id")
+    ).pack({"id": np.arange(100_000)})
+    assert len(packed) <= 512 and max(packed["bucket"].to_pylist()) < buckets
+
+
+def test_equal_routes_meet_after_several_hops(spark):
+    exchange = RecordExchange({"id": "i8"}, 23, itemgetter("id"), fan_out=3)
+    packed = pa.concat_tables(exchange.pack({"id": np.arange(n, 900)}) for n in range(0, 900, 100))
+    counted = exchange.gather(
+        spark.createDataFrame(packed),
+        lambda records: pa.table(list(np.unique_counts(records["id"])), ["id", "n"]),
+        "id long, n long",
+    )
+    assert sorted(map(tuple, counted.collect())) == [(n, n // 100 + 1) for n in range(900)]
+
+
+def test_empty_tables_stay_empty(spark):
+    docs, vectors = documents(spark, []), spark.createDataFrame(
+        [], "vec_id long, embedding array<float>"
+    )
+    assert remove_repeated_substrings(docs).isEmpty()
+    assert apply_keep_bitmaps(docs, line_keep_bitmaps(docs)).isEmpty()
+    assert JaccardJoin(4, 85).components(docs).isEmpty()
+    assert LatticeDeduplicator().components(vectors).isEmpty()

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table
+from trainyard.execution import lookup_table, task_count
 from trainyard.llm.grouping import Records, RepeatFinder, with_group_minima
 
 _POSTING = {"key": "i8", "id": "i8", "weight": "i4", "capacity": "i4"}
 _MEMBERS_PER_SHARD = 1024
 
 
+class Screen(NamedTuple):
+    """A small ``sketch`` per ``id``, and a test of two sketches that every linked pair passes."""
+
+    sketches: DataFrame
+    may_link: Callable[[Column, Column], Column]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``: each ``id`` that reaches a smaller one, and the least.
 
@@ -55,13 +63,15 @@ def shared_postings(
     return lookup_table(RepeatFinder(_POSTING, expected).find(df, produce, pa.table, schema))
 
 
-def connect_lists(postings: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect_lists(
+    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], screen: Screen | None = None
+) -> DataFrame:
     """The components of all candidate pairs that ``verify`` keeps, as ``id`` and ``root``.
 
     Two ids are candidates if they are posted under one ``key`` and neither's ``weight`` exceeds the
     other's ``capacity``. First each is tried against its list's roomiest member alone, which
     connects a group of near copies in linear work. Then all candidates that still lie in different
-    components are tried. The result is that of verifying every candidate.
+    components, and pass the ``screen``, are tried. The result is that of verifying every candidate.
     """
     pivot = F.expr("struct(weight - capacity AS tightness, id, weight, capacity)")
     listed = with_group_minima(
@@ -71,13 +81,14 @@ def connect_lists(postings: DataFrame, verify: Callable[[DataFrame], DataFrame])
     members = lookup_table(
         viable.selectExpr(
             *_POSTING,
+            "shard AS lot",
             "pivot.id AS pivot_id",
             "weight <= pivot.capacity AND pivot.weight <= capacity AS fits_pivot",
         )
     )
     spokes = _distinct_pairs(members.where("fits_pivot"), "id", "pivot_id")
     roots = connected_components(verify(spokes))
-    bridges = _pairs_across_components(with_component(members, roots))
+    bridges = _pairs_across_components(with_component(members, roots), screen)
     if bridges.isEmpty():
         return roots
     return connected_components(verify(bridges).unionByName(roots.toDF("a", "b")))
@@ -88,35 +99,46 @@ def _distinct_pairs(df: DataFrame, one: str, other: str) -> DataFrame:
     return lookup_table(pairs.distinct())
 
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    """Join the lists as cells of one shard and component, so that no component meets itself."""
+def _pairs_across_components(members: DataFrame, screen: Screen | None) -> DataFrame:
+    """The candidates in different components, without a row for any pair that is ruled out.
+
+    A list is packed into cells of bounded size. Its ``main`` component is that of a random member,
+    and so most likely its largest. Only the members outside it visit the cells.
+    """
     mixed = (
         members.groupBy("key")
         .agg(
             F.ceil(F.count("*") / _MEMBERS_PER_SHARD).alias("shards"),
             (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
+            F.min_by("component_id", F.xxhash64("key", "id")).alias("main"),
+            F.collect_set("lot").alias("lots"),
         )
         .where("is_mixed")
+        .select("key", "shards", "main", F.explode("lots").alias("lot"))
     )
-    cells = lookup_table(
-        members.join(mixed, "key")
-        .groupBy("key", "shards", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "component_id")
-        .agg(
-            F.min("weight").alias("weight"),
-            F.max("capacity").alias("capacity"),
-            F.collect_list(F.struct("id", "weight", "capacity")).alias("members"),
-        )
-    )
-    visiting = cells.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    meet = F.expr(
-        "x.key = y.key AND x.shard = y.shard AND x.component_id > y.component_id"
-        " AND x.weight <= y.capacity AND y.weight <= x.capacity"
+    listed, fields = members.join(mixed, ["key", "lot"]), [
+        "id", "weight", "capacity", "component_id"
+    ]
+    if screen:
+        listed, fields = listed.join(screen.sketches, "id"), [*fields, "sketch"]
+    listed = lookup_table(listed.select("key", "shards", "main", F.struct(*fields).alias("one")))
+    one = F.col("one")
+
+    def is_candidate(other: Column) -> Column:
+        theirs = other["component_id"]
+        is_due = (theirs == F.col("main")) | (theirs < one["component_id"])
+        fits = is_due & (one["weight"] <= other["capacity"]) & (other["weight"] <= one["capacity"])
+        return fits & screen.may_link(one["sketch"], other["sketch"]) if screen else fits
+
+    cells = listed.groupBy("key", F.pmod(F.xxhash64("one.id"), "shards").alias("shard")).agg(
+        F.collect_list("one").alias("cell")
     )
     pairs = (
-        visiting.alias("x")
-        .join(cells.alias("y"), meet)
-        .selectExpr("explode(x.members) AS one", "y.members")
-        .selectExpr("one", "explode(members) AS other")
-        .where("one.weight <= other.capacity AND other.weight <= one.capacity")
+        listed.where("one.component_id != main")
+        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        # A fixed count, because the visitors are few in bytes but each meets a whole cell.
+        .repartition(task_count(members.sparkSession), "key", "shard")
+        .join(lookup_table(cells), ["key", "shard"])
+        .select("one.id", F.explode(F.filter("cell", is_candidate)["id"]).alias("other_id"))
     )
-    return _distinct_pairs(pairs, "one.id", "other.id")
+    return _distinct_pairs(pairs, "id", "other_id")

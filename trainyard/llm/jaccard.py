@@ -21,12 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.batches import sum_over_partitions
 from trainyard.execution import lookup_table, spread
-from trainyard.llm.components import connect_lists, shared_postings, with_component
+from trainyard.llm.components import Screen, connect_lists, shared_postings, with_component
 from trainyard.llm.grouping import Records, broadcast_if_small, with_group_minima
 from trainyard.llm.texts import (
     MULTIPLIERS,
@@ -46,12 +46,6 @@ _SUMMARY = (
     " scan_cost double"
 )
 
-# A shingle in only one set flips one bit, so the differing bits bound the sets' difference from
-# below. One bitmap may be twice as long as the other, and is then folded in half.
-_DIFFERING_BITS = """aggregate(sequence(0, width - 1), 0, (total, i) -> total + bit_count(
-    parity_a[i] ^ coalesce(get(parity_a, i + width), 0)
-    ^ parity_b[i] ^ coalesce(get(parity_b, i + width), 0)))"""
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -74,7 +68,8 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links.
 
         A text of fewer than ``width`` words is one shingle. Null and wordless texts have none and
-        link with nothing. Texts of any length are compared whole, by 64-bit shingle hashes.
+        link with nothing. Texts of any length are compared whole, by 64-bit shingle hashes. An
+        empty table stays empty.
         """
         texts = spread(document_texts(docs))
         commonness = docs.sparkSession.sparkContext.broadcast(self._commonness(texts))
@@ -88,7 +83,9 @@ class JaccardJoin:
             distinct.select("id", "size", "prefix"), partial(self._postings, boundary), expected
         )
         postings = lookup_table(self._behind_private_shingles(postings, sets, boundary))
-        roots = connect_lists(postings, partial(self._verify, sets, document_texts(docs)))
+        sketches = sets.select("id", F.struct("size", "parity").alias("sketch"))
+        verify = partial(self._verify, sketches, document_texts(docs))
+        roots = connect_lists(postings, verify, Screen(sketches, self._may_link))
         return with_component(copies, roots, "first").selectExpr(
             "id AS doc_id", "size AS n_shingles", "if(size = 0, id, component_id) AS component_id"
         )
@@ -199,7 +196,9 @@ class JaccardJoin:
                     "capacity": overlap * (100 + self.percent) // self.percent - size,
                 }
 
-    def _behind_private_shingles(self, shared: DataFrame, sets: DataFrame, boundary: int) -> DataFrame:
+    def _behind_private_shingles(
+        self, shared: DataFrame, sets: DataFrame, boundary: int
+    ) -> DataFrame:
         """The postings still in a prefix once the shared ones move to the end of their opening.
 
         Those of small sets keep their places, which can only admit more candidates.
@@ -219,17 +218,31 @@ class JaccardJoin:
             .where(f"100L * capacity >= {self.percent}L * weight")
         )
 
-    def _verify(self, sets: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    def _may_link(self, one: Column, other: Column) -> Column:
+        """Whether two sets' sizes and parity bitmaps allow a link.
+
+        A shingle in only one set flips one bit, so the differing bits bound the sets' difference
+        from below. One bitmap may be twice as long as the other, and is then folded in half.
+        """
+        width = F.least(F.size(one["parity"]), F.size(other["parity"]))
+
+        def add_bits(total: Column, at: Column) -> Column:
+            ours, theirs = (
+                F.get(bits, at).bitwiseXOR(F.coalesce(F.get(bits, at + width), F.lit(0)))
+                for bits in (one["parity"], other["parity"])
+            )
+            return total + F.bit_count(ours.bitwiseXOR(theirs))
+
+        differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_bits)
+        allowed = (100 - self.percent) * (one["size"] + other["size"])
+        return differing * (100 + self.percent) <= allowed
+
+    def _verify(self, sketches: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs that link. Texts are fetched only for those that their bitmaps allow."""
         for end in "ab":
-            bitmaps = sets.select("id", "size", "parity").toDF(end, f"size_{end}", f"parity_{end}")
-            pairs = pairs.join(bitmaps, end)
-        allowed = (100 - self.percent) * (F.col("size_a") + F.col("size_b"))
-        likely = lookup_table(
-            pairs.withColumn("width", F.least(F.size("parity_a"), F.size("parity_b")))
-            .where(F.expr(_DIFFERING_BITS).cast("long") * (100 + self.percent) <= allowed)
-            .select("a", "b")
-        )
+            pairs = pairs.join(sketches.toDF(end, f"sketch_{end}"), end)
+        may_link = self._may_link(F.col("sketch_a"), F.col("sketch_b"))
+        likely = lookup_table(pairs.where(may_link).select("a", "b"))
         wanted = broadcast_if_small(likely.selectExpr("explode(array(a, b)) AS doc_id"))
         # Stored, so that adaptive execution can split the many pairs of one list's pivot.
         texts = lookup_table(texts.join(wanted, "doc_id", "semi").dropDuplicates(["doc_id"]))
