@@ -25,7 +25,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return known.encode_ordinary
 
 

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
 from trainyard.execution import lookup_table
@@ -9,10 +11,10 @@ ITEM = " ".join(prose("item", 20))
 
 def write_tables(spark, folder, texts, repeated=()):
     docs = documents(spark, texts, repeated).selectExpr(
-        "*", "if(doc_id = 3, NULL, 'aa') AS lang", "length(text) AS n_chars"
+        "*", "if(doc_id IN (3, 15, 16), NULL, 'aa') AS lang", "length(text) AS n_chars"
     )
     docs.write.parquet(f"{folder}/documents.parquet")
-    benchmark = spark.createDataFrame([(0, ITEM)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(0, ITEM), (1, prose(0, 1)[0])], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
@@ -21,6 +23,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [" ".join(prose(i, 80 if i else 20_000)) for i in range(10)]
     texts = [f"{text}\nShare this page" for text in clean]
     texts += [None, "", "123 456", clean[1] + " more", " ".join([*prose("leak", 40), ITEM])]
+    texts += ["привет мир как дела", "qzxq " * 20]
     docs = write_tables(spark, tmp_path, texts, [2])
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -37,3 +40,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_keeps_null_texts_of_an_unlabelled_corpus(spark, tmp_path, name, stage):
+    docs = write_tables(spark, tmp_path, [None, "", None, "some words"], [0])
+    assert sorted(
+        row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()
+    ) == [0, 0, 1, 2, 3]

@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all white space characters in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 40 << 20
 _BYTES_PER_READ = 1 << 16
 
 
@@ -103,9 +103,9 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 class BytePairCodec:
     """Encodes and decodes tables by the vocabulary in a rank file, which executors need not see.
 
-    Every row with a ``doc_id`` gives one row, repeated ones too, and an empty table gives none. Null
-    counts as empty in both directions, texts of any length are encoded whole, and the strings of
-    special tokens are ordinary text. A worker remembers at most ``cache_bytes`` between tasks.
+    Every row with a ``doc_id`` gives one row, repeated ones too, and an empty table gives none.
+    Null counts as empty in both directions, texts of any length are encoded whole, and the strings
+    of special tokens are ordinary text. A worker remembers at most ``cache_bytes`` between tasks.
     """
 
     def __init__(

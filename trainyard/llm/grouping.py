@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.batches import release_memory
 from trainyard.execution import task_count
 from trainyard.llm.texts import runs, scramble
 
@@ -112,7 +113,9 @@ class RecordExchange:
                 parts = bucket[name].to_pylist()
                 return np.concatenate([unpack_column(part, kind) for part in parts])
 
-            return convert({name: column(name, kind) for name, kind in self.fields.items()})
+            rows = convert({name: column(name, kind) for name, kind in self.fields.items()})
+            release_memory()
+            return rows
 
         return packed.groupBy("bucket").applyInArrow(receive, schema)
 

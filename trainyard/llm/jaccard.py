@@ -114,7 +114,7 @@ class JaccardJoin:
             counts = np.zeros(self.sketch_slots)
             for chunk in text_chunks(batches):
                 slots = self._slots(np.concatenate(list(self._sets(chunk["text"]))))
-                counts += np.bincount(slots, minlength=self.sketch_slots)
+                np.add.at(counts, slots, 1.0)
             return counts
 
         counts = sum_over_partitions(texts.select("text"), count, self.sketch_slots)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import spread
 from trainyard.llm.grouping import RecordExchange, Records, RepeatFinder
 from trainyard.llm.texts import (
+    LARGE_CHUNK_BYTES,
     MULTIPLIERS,
     Words,
     document_texts,
@@ -85,7 +86,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
 def _anchors(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     width = window - period + 1
     in_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
         words = Words(chunk["text"])
         starts = np.flatnonzero(in_cover[words.position % period] & words.starts_window(width))
         yield _places(chunk, words, starts) | {"key": window_hashes(words.hashes(), starts, width)}
@@ -93,7 +94,7 @@ def _anchors(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> Ite
 
 def _extensions(window: int, period: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     """All whole windows that contain a marked anchor."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
         words = Words(chunk["text"])
         near_anchor = _around_marks(chunk, words, 1 - period, 1)
         starts = np.flatnonzero(near_anchor & words.starts_window(window))

@@ -12,11 +12,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.batches import release_memory
+
 WHITE_SPACE = " \t\n\v\f\r"
 # Odd multipliers of two independent polynomial hashes.
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
+# For steps that pay a fixed price per chunk, such as a row for each destination.
+LARGE_CHUNK_BYTES = 4 << 20
 
 
 def document_texts(docs: DataFrame) -> DataFrame:
@@ -38,14 +42,15 @@ def fold_case(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of a few megabytes of ``text``, which bounds a task's working memory."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about so many bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, stop in runs(ends // _CHUNK_BYTES):
+        for start, stop in runs(ends // chunk_bytes):
             yield batch.slice(start, stop - start)
-        # A worker outlives its task, and Arrow would keep all that it ever needed at once.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def id_chunks(

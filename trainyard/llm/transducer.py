@@ -11,8 +11,8 @@ tokens to write are found by following those last tokens back.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
 
 import numpy as np
 
@@ -24,7 +24,6 @@ _TRANSITION = np.dtype([("low", "u8"), ("high", "u8"), ("token", "u4"), ("settle
 _KEY_BYTES = 15
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-_BYTES_PER_PAIR = 256
 _LONGEST_IN_STEP = 256
 
 
@@ -41,11 +40,6 @@ def merged(ranks: dict[bytes, int], data: bytes) -> list[bytes]:
     return parts
 
 
-def _may_follow(ranks: dict[bytes, int], pair: bytes, second_length: int) -> bool:
-    """Tokens are an encoding exactly if the merges give back each two adjacent ones."""
-    return len(merged(ranks, pair)[-1]) == second_length
-
-
 class Transducer:
     """Reads pieces of text as bytes and writes their token ids.
 
@@ -58,8 +52,8 @@ class Transducer:
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int32)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
-        self._table = np.zeros(max(max_bytes // 2 // _TRANSITION.itemsize, 1), _TRANSITION)
-        self._may_follow = lru_cache(max_bytes // 2 // _BYTES_PER_PAIR)(partial(_may_follow, ranks))
+        self._table = np.zeros(max(max_bytes * 7 // 8 // _TRANSITION.itemsize, 1), _TRANSITION)
+        self._pairs = array("q", [-1]) * (max_bytes // 8 // 8 | 1)
 
     def stream(self, piece: Iterable[int]) -> Iterator[int]:
         """The ids of one piece of any length, each as soon as no later byte can change it."""
@@ -128,8 +122,8 @@ class Transducer:
             if rest in self._beginnings:
                 places.add(start)
             if token is None and rest in self._ranks:
-                pair = pending[start - lengths[start - 1] :] if start else rest
-                if self._may_follow(pair, size - start):
+                before = pending[start - lengths[start - 1] : start] if start else b""
+                if self._may_follow(before, rest):
                     token, token_start = self._ranks[rest], start
         if not places:
             return token, size
@@ -140,6 +134,17 @@ class Transducer:
             places.add(latest - lengths[latest - 1])
         return token, places.pop()
 
+    def _may_follow(self, before: bytes, token: bytes) -> bool:
+        """Tokens are an encoding exactly if the merges give back each two adjacent ones.
+
+        A slot holds the number of a pair, followed by one bit for the answer.
+        """
+        pair = (self._ranks[before] + 1 if before else 0) * len(self._lengths) + self._ranks[token]
+        slot = pair % len(self._pairs)
+        if self._pairs[slot] >> 1 != pair:
+            self._pairs[slot] = pair << 1 | (merged(self._ranks, before + token)[-1] == token)
+        return bool(self._pairs[slot] & 1)
+
     def _tokens(self, pending: bytes, lengths: Sequence[int], end: int) -> list[int]:
         ids = []
         while end:
