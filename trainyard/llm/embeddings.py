@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -24,13 +24,15 @@ _IS_USABLE = """coalesce(exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')), false)"""
 
 
-@cache
-def e8_neighbours() -> np.ndarray:
-    """The 240 shortest vectors of E8, which lead from a cell to those that share a face with it."""
+def _shortest_vectors() -> np.ndarray:
     points = np.array([*product((-1, 0, 1), repeat=8), *product((-0.5, 0.5), repeat=8)])
     return points[((points**2).sum(axis=1) == 2) & (points.sum(axis=1) % 2 == 0)]
 
 
+# The 240 shortest vectors of E8, which lead from a cell to those that share a face with it.
+E8_NEIGHBOURS = _shortest_vectors()
+
+
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The nearest lattice point to each row: all whole or all half numbers, with an even sum."""
     whole, half = _nearest_even(points), _nearest_even(points - 0.5) + 0.5
@@ -51,8 +53,8 @@ class LatticeDeduplicator:
     """Links vectors with a cosine of ``threshold`` or more.
 
     Each of the ``tables`` projects a unit vector to ``blocks`` times eight coordinates and files it
-    under their lattice points. The vector also looks into the ``probes`` nearest neighbouring cells.
-    One more block makes chance collisions some 250 times rarer, and needs twice the tables.
+    under their lattice points. The vector also looks into the ``probes`` nearest neighbouring
+    cells. One more block makes chance collisions some 250 times rarer, and needs twice the tables.
     """
 
     threshold: float = 0.95
@@ -64,11 +66,14 @@ class LatticeDeduplicator:
     def components(self, embeddings: DataFrame) -> DataFrame:
         """``vec_id``, ``n_links``, ``component_id`` (the least id reachable) and ``kept``.
 
-        An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, links with
-        nothing, nor do vectors of different lengths. Equal vectors are hashed once. Links are
-        counted exactly within each component, tile by tile, and never listed.
+        An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, links
+        with nothing, nor do vectors of different lengths. Equal vectors are hashed once. Links are
+        counted exactly within each component, tile by tile, and never listed. An empty table stays
+        empty.
         """
-        rows = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS id", "embedding")
+        rows = embeddings.where("vec_id IS NOT NULL").selectExpr(
+            "bigint(vec_id) AS id", "embedding"
+        )
         usable = rows.where(_IS_USABLE)
         digests = usable.selectExpr(
             "id", "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest"
@@ -103,8 +108,8 @@ class LatticeDeduplicator:
         centres = nearest_e8(points)
         own = (2 * centres).astype(np.int64).reshape(len(units), -1) @ factors.ravel()
         # Keys are linear in the lattice point, so a step to a neighbour adds a constant.
-        steps = (factors @ (2 * e8_neighbours()).astype(np.int64).T).ravel()
-        closeness = ((points - centres) @ e8_neighbours().T).reshape(len(units), -1)
+        steps = (factors @ (2 * E8_NEIGHBOURS).astype(np.int64).T).ravel()
+        closeness = ((points - centres) @ E8_NEIGHBOURS.T).reshape(len(units), -1)
         keys = [own]
         for _ in range(self.probes):
             face = closeness.argmax(axis=1)
@@ -115,7 +120,7 @@ class LatticeDeduplicator:
     def _postings(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch in _by_length(batches):
             units, ids = _units(batch["embedding"]), batch["id"].to_numpy()
-            for rows in row_chunks(len(units), len(e8_neighbours()) * self.blocks):
+            for rows in row_chunks(len(units), len(E8_NEIGHBOURS) * self.blocks):
                 keys = np.hstack([self._cells(units[rows], table) for table in range(self.tables)])
                 # A probe meets the vectors filed in a cell, but not other probes.
                 is_probe = np.arange(keys.size) % (1 + self.probes) > 0
