@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from trainyard.llm.fixity import MerkleForest
-from trainyard.llm.warc import pack_pages, read_archives, record_id
+from trainyard.llm.warc import pack_pages, read_archives, record_id, write_archives
 
 RECORDS = "replica string, archive string, offset long, record binary"
 
@@ -34,8 +34,36 @@ def test_compressed_members_and_both_versions_are_read_like_a_plain_file(spark,
     assert sorted(map(tuple, read_archives(spark, str(tmp_path)).collect())) == expected
 
 
+def test_a_flipped_byte_in_a_plain_mirror_of_compressed_files_is_located(spark, tmp_path):
+    pages = spark.range(60).selectExpr(
+        "id AS page_id", "'u' AS url", "repeat('é', id * 99) AS html"
+    )
+    records = pack_pages(pages, "2024-01-01T00:00:00Z", records_per_archive=40)
+    folders = {name: str(tmp_path / name) for name in ("zipped", "plain")}
+    for name, folder in folders.items():
+        write_archives(records, folder, compress=name == "zipped")
+    zipped, plain = (min(tmp_path.glob(f"{name}/*/part-*")) for name in folders)
+    first = sorted(records.where("archive = 'pages-000000.warc'").collect())
+    data = bytearray(plain.read_bytes())
+    assert data == gzip.decompress(zipped.read_bytes()) == b"".join(row.record for row in first)
+
+    data[first[7].offset - 5] ^= 1
+    (tmp_path / "mirror").mkdir()
+    (tmp_path / "mirror/pages-000000.warc").write_bytes(data)
+    (tmp_path / "mirror/pages-000001.warc").write_bytes(
+        max(tmp_path.glob("plain/*/part-*")).read_bytes()
+    )
+    forest = MerkleForest.of_folders(spark, {"p": folders["zipped"], "m": str(tmp_path / "mirror")})
+    assert sorted(map(tuple, forest.audit("p", "m")["archive", "offset", "finding"].collect())) == [
+        ("pages-000000.warc", first[6].offset, "altered"),
+        ("pages-000001.warc", None, None),
+    ]
+
+
 def test_packing_ignores_other_columns_and_leaves_no_pages_empty(spark):
-    pages = spark.createDataFrame([(1, "u", "x"), (None, "u", "y")], "page_id long, url string, html string")
+    pages = spark.createDataFrame(
+        [(1, "u", "x"), (None, "u", "y")], "page_id long, url string, html string"
+    )
     clashing = pages.selectExpr("*", "1 AS archive", "2 AS offset", "3 AS record")
     assert pack_pages(clashing, "").collect() == pack_pages(pages.limit(1), "").collect() != []
     assert pack_pages(pages.limit(0), "").collect() == []
@@ -63,14 +91,20 @@ def test_the_audit_names_exactly_the_damaged_records(spark):
 
 def test_random_damage_is_found_as_by_comparing_every_record(spark):
     dice = random.Random(0)
-    places = sorted({(dice.choice("abc"), dice.getrandbits(dice.randint(1, 30))) for _ in range(900)})
+    places = sorted(
+        {(dice.choice("abc"), dice.getrandbits(dice.randint(1, 30))) for _ in range(900)}
+    )
     ours, theirs = (
         {place: dice.choices([b"x", b"y"], [40, 1])[0] for place in places if dice.random() < 0.98}
         for _ in "pm"
     )
     kinds = {(True, True): "altered", (True, False): "missing", (False, True): "unexpected"}
-    expected = [(*at, kinds[at in ours, at in theirs]) for at in places if ours.get(at) != theirs.get(at)]
-    rows = [(name, *at, data) for name, side in zip("pm", (ours, theirs)) for at, data in side.items()]
+    expected = [
+        (*at, kinds[at in ours, at in theirs]) for at in places if ours.get(at) != theirs.get(at)
+    ]
+    rows = [
+        (name, *at, data) for name, side in zip("pm", (ours, theirs)) for at, data in side.items()
+    ]
     report = MerkleForest.build(spark.createDataFrame(rows, RECORDS)).audit("p", "m")
     assert sorted(map(tuple, report["archive", "offset", "finding"].collect())) == expected
 

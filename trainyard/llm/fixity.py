@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table
-from trainyard.llm.warc import record_id
+from trainyard.llm.warc import read_archives, record_id
+from trainyard.operators.selection import union_named
 
 _NODE = ["archive", "node"]
 
@@ -31,19 +33,30 @@ class MerkleForest:
 
         The lowest ranges span 2 ** ``range_bits`` bytes, and higher nodes 2 ** ``fan_bits`` ranges.
         Rows without replica, archive or a non-negative offset are left out. A null record is an
-        empty one, repeated rows count once, and different records at one offset all count.
+        empty one, repeated rows count once, and different records at one offset all count. Records
+        of any length are hashed whole, and an empty table gives an empty report.
         """
+        record = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
+        return cls._of_digests(records.withColumns(_leaf(record)), range_bits, fan_bits)
+
+    @classmethod
+    def of_folders(
+        cls,
+        spark: SparkSession,
+        folders: Mapping[str, str],
+        range_bits: int = 16,
+        fan_bits: int = 5,
+    ) -> MerkleForest:
+        """Hash the WARC files in each replica's folder as they are read. No record is shuffled."""
+        replicas = {name: read_archives(spark, folder, _leaf) for name, folder in folders.items()}
+        return cls._of_digests(union_named(replicas, "replica"), range_bits, fan_bits)
+
+    @classmethod
+    def _of_digests(cls, digests: DataFrame, range_bits: int, fan_bits: int) -> MerkleForest:
         if min(range_bits, fan_bits) < 1:
             raise ValueError("ranges and nodes must hold at least two places")
-        record = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-        placed = records.dropna(subset=["replica", "archive"]).where(F.col("offset") >= 0)
-        hashed = placed.select(
-            "replica",
-            "archive",
-            F.col("offset").cast("long").alias("node"),
-            F.sha2(record, 256).alias("digest"),
-            record_id(record).alias("record_id"),
-        )
+        placed = digests.dropna(subset=["replica", "archive"]).where(F.col("offset") >= 0)
+        hashed = placed.withColumn("node", F.col("offset").cast("long"))
         leaves = hashed.groupBy("replica", *_NODE).agg(
             F.array_join(F.sort_array(F.collect_set("digest")), "+").alias("digest"),
             F.min("record_id").alias("record_id"),
@@ -66,9 +79,9 @@ class MerkleForest:
     def audit(self, primary: str, mirror: str) -> DataFrame:
         """Compare two replicas: one row per differing record, and one per intact archive.
 
-        Gives ``archive``, ``primary_root``, ``mirror_root``, ``n_records`` and ``intact``, and for a
-        record its ``offset``, ``record_id`` and ``finding``: 'altered', 'missing' from the mirror or
-        'unexpected' in it. Only the children of differing nodes are compared.
+        Gives ``archive``, ``primary_root``, ``mirror_root``, ``n_records`` and ``intact``, and for
+        a record its ``offset``, ``record_id`` and ``finding``: 'altered', 'missing' from the mirror
+        or 'unexpected' in it. Only the children of differing nodes are compared.
         """
 
         def compared(nodes: DataFrame, carried: str) -> DataFrame:
@@ -84,7 +97,9 @@ class MerkleForest:
         differing = roots.where(~agree)
         for depth in reversed(range(len(self.shifts))):
             parents = lookup_table(differing.selectExpr("archive", "node AS parent"))
-            level = self.levels[depth].withColumn("parent", F.shiftright("node", self.shifts[depth]))
+            level = self.levels[depth].withColumn(
+                "parent", F.shiftright("node", self.shifts[depth])
+            )
             children = level.join(parents, ["archive", "parent"], "semi")
             differing = compared(children, "n_records" if depth else "record_id").where(~agree)
         findings = differing.selectExpr(
@@ -98,3 +113,7 @@ class MerkleForest:
             "archive", "ours AS primary_root", "theirs AS mirror_root", "n_records", "intact"
         )
         return archives.join(findings, "archive", "left")
+
+
+def _leaf(record: Column) -> dict[str, Column]:
+    return {"digest": F.sha2(record, 256), "record_id": record_id(record)}

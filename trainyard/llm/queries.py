@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trainyard.llm.bpe import BytePairCodec
 from trainyard.llm.decontamination import find_leaks
 from trainyard.llm.embeddings import LatticeDeduplicator
+from trainyard.llm.fixity import MerkleForest
 from trainyard.llm.jaccard import JaccardJoin
 from trainyard.llm.language import LanguageIdentifier
 from trainyard.llm.licenses import scan_licenses
@@ -18,11 +19,19 @@ from trainyard.llm.negatives import NegativeMiner
 from trainyard.llm.search import LexicalSearch
 from trainyard.llm.substrings import remove_repeated_substrings
 from trainyard.llm.token_files import TokenFiles
+from trainyard.llm.urls import Rule, UrlFilter
 from trainyard.llm.word_tokenizer import WordTokenizer
 from trainyard.storage import scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +55,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, items)
 
 
+def judge_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The verdict on every page's URL, by the rules or else by a model of the labelled URLs."""
+    return UrlFilter.fit(labelled).judge(pages, URL_RULES)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that occurred before."""
     cut = remove_repeated_substrings(read_table(spark, data_dir, "documents"), window=20)
@@ -93,6 +107,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_replicas(spark: SparkSession, primary: str, mirror: str) -> DataFrame:
+    """Each archive's Merkle roots in two folders of WARC files, and the records that differ."""
+    folders = {"primary": primary, "mirror": mirror}
+    return MerkleForest.of_folders(spark, folders).audit(*folders)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents")

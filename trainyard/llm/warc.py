@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainyard.execution import lookup_table
 from trainyard.operators.ordering import with_running_sums
 
-_VERSION_LINE = "WARC/1.1\r\n"
+_VERSION_START, _RECORD_END = "WARC/1.", "\r\n\r\n"
+_VERSION_LINE = f"{_VERSION_START}1\r\n"
 _HEADER = (
     "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nWARC-Date: %s\r\n"
     "WARC-Target-URI: %s\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n"
@@ -18,15 +21,16 @@ _HEADER = (
 def pack_pages(pages: DataFrame, captured_at: str, records_per_archive: int = 1000) -> DataFrame:
     """Lay out pages as resource records in archives of about ``records_per_archive``.
 
-    Gives ``archive``, ``offset``, ``record`` and ``page_id``. A null ``html`` is an empty body, and a
-    null ``url`` is 'about:blank'. Line breaks in a URL are dropped. Repeated rows are all stored.
+    Gives ``archive``, ``offset``, ``record`` and ``page_id``. A null ``html`` is an empty body, and
+    a null ``url`` is 'about:blank'. Line breaks in a URL are dropped. Repeated rows are all stored,
+    a page of any length is one record, and an empty table gives none.
     """
     pages = pages.where("page_id IS NOT NULL")
     number = F.pmod(F.xxhash64("page_id"), F.lit(pages.count() // records_per_archive + 1))
     body = F.coalesce("html", F.lit(""))
     target = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\r\n]", "")
     header = F.format_string(_HEADER, "page_id", F.lit(captured_at), target, F.octet_length(body))
-    record = F.concat(F.lit(_VERSION_LINE), header, body, F.lit("\r\n\r\n")).cast("binary")
+    record = F.concat(F.lit(_VERSION_LINE), header, body, F.lit(_RECORD_END)).cast("binary")
     records = pages.select(
         F.format_string("pages-%06d.warc", number).alias("archive"),
         record.alias("record"),
@@ -38,33 +42,64 @@ def pack_pages(pages: DataFrame, captured_at: str, records_per_archive: int = 10
     return records.select("archive", offset.alias("offset"), "record", "page_id")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files in a folder: WARC 1.0 or 1.1, plain or in gzip members (``.gz``).
+def write_archives(
+    records: DataFrame, folder: str, compress: bool = True, by: Sequence[str] = ()
+) -> None:
+    """Write each archive's records in order as one file, in a folder ``archive=<name>``.
+
+    The columns ``by``, such as a replica's name, make folders above those. Spark's text writer
+    copies the bytes, and supplies the two line breaks with which every record ends.
+    """
+    content = F.expr(f"string(substring(record, 1, octet_length(record) - {len(_RECORD_END)}))")
+    in_order = records.repartition("archive").sortWithinPartitions(*by, "archive", "offset")
+    writer = in_order.select(*by, "archive", content).write.partitionBy(*by, "archive")
+    writer.option("zlib.compress.level", "BEST_SPEED").text(
+        folder, compression="gzip" if compress else "none", lineSep=_RECORD_END
+    )
+
 
-    An archive is named by its file without ``.gz``, and offsets count uncompressed bytes, so a
-    compressed replica equals a plain one. A gzip stream that cannot be read raises an error.
+def read_archives(
+    spark: SparkSession, folder: str, keep: Callable[[Column], Mapping[str, Column]] | None = None
+) -> DataFrame:
+    """The records of all files below a folder: WARC 1.0 or 1.1, plain or in gzip members (``.gz``).
+
+    An archive is named by its folder ``archive=<name>``, or else by its file without ``.gz``.
+    Offsets count uncompressed bytes, so a compressed replica equals a plain one. A gzip stream that
+    cannot be read raises an error. ``keep`` turns a ``record`` into the columns that are wanted in
+    its place, such as a digest; only those are then stored and shuffled to work out the offsets.
 
     Files are cut at version lines rather than by declared lengths, so that large ones are read in
     parallel and a damaged header does not hide the records after it. A body that quotes a version
     line is cut there too, alike in all replicas. Bytes before the first such line are one record.
     """
-    line = _VERSION_LINE.removesuffix("1\r\n")
-    pieces = spark.read.text(folder, lineSep=line).select(
-        F.regexp_replace("_metadata.file_name", r"\.gz$", "").alias("archive"),
+    named = F.url_decode(F.regexp_extract("_metadata.file_path", "/archive=([^/]+)/[^/]+$", 1))
+    file_name = F.regexp_replace("_metadata.file_name", r"\.gz$", "")
+    piece = F.col("value").cast("binary")
+
+    def kept(record: Column) -> Column:
+        columns = keep(record) if keep else {"record": record}
+        return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+    # A piece without the rest of a version line may be what precedes a file's first record.
+    may_lead = ~F.substring(piece, 2, 2).eqNullSafe(b"\r\n")
+    pieces = spark.read.text(folder, lineSep=_VERSION_START, recursiveFileLookup=True).select(
+        F.coalesce(F.nullif(named, F.lit("")), file_name).alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").cast("binary").alias("piece"),
+        F.octet_length(piece).cast("long").alias("size"),
+        kept(F.concat(F.lit(_VERSION_START.encode()), piece)).alias("whole"),
+        F.when(may_lead, kept(piece)).alias("leading"),
     )
-    length = F.octet_length("piece").cast("long") + len(line)
+    step = len(_VERSION_START)
     placed = with_running_sums(
-        lookup_table(pieces), {"end": length}, ["split", "serial"], ["archive"]
+        lookup_table(pieces), {"end": F.col("size") + step}, ["split", "serial"], ["archive"]
+    )
+    return (
+        placed.withColumn("offset", F.col("end") - F.col("size") - 2 * step)
+        .where("offset >= 0 OR size > 0")
+        .withColumn("whole", F.expr("if(offset < 0, coalesce(leading, whole), whole)"))
+        .selectExpr("archive", "greatest(offset, 0) AS offset", "whole.*")
     )
-    offset = F.col("end") - length - len(line)
-    whole = F.concat(F.lit(line.encode()), "piece")
-    record = F.when(offset < 0, F.col("piece")).otherwise(whole)
-    return placed.select(
-        "archive", F.greatest(offset, F.lit(0)).alias("offset"), record.alias("record")
-    ).where("octet_length(record) > 0")
 
 
 def record_id(record: Column) -> Column:
