@@ -17,7 +17,9 @@ def brute_force(rows, is_anchor):
     points = {
         vec_id: (label, [math.floor(256 * x) for x in vector])
         for vec_id, vector, label in rows
-        if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e9 for x in vector)
+        if None not in (vec_id, vector, label) and all(
+            x is not None and abs(x) < 1e9 for x in vector
+        )
     }
     triples = []
     for anchor in filter(is_anchor, points):
@@ -28,7 +30,9 @@ def brute_force(rows, is_anchor):
             low, high = 30 * scores[positive], 90 * scores[positive]
             hard = [i for i in ranked if points[i][0] != label and low <= 100 * scores[i] <= high]
             for rank, negative in enumerate(hard[:10], 1):
-                triples.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
+                triples.append(
+                    (anchor, positive, rank, negative, scores[positive], scores[negative])
+                )
     return sorted(triples)
 
 
@@ -50,7 +54,9 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     dice = np.random.default_rng(1)
     vectors = dice.choice([2.0**21, 2.0**20], (60, 1)) + dice.integers(0, 3, (60, 3)) / 256
     rows = [(i, vector, i % 3) for i, vector in enumerate(vectors.tolist())]
-    found = tuples(NegativeMiner(leaf_rows=2).mine(spark.createDataFrame(rows, SCHEMA), F.lit(True)))
+    found = tuples(
+        NegativeMiner(leaf_rows=2).mine(spark.createDataFrame(rows, SCHEMA), F.lit(True))
+    )
     assert found == brute_force(rows, lambda _: True) and found[0][-1] > 2**53
 
 

@@ -34,7 +34,8 @@ def brute_force(docs, items, top):
 
 
 @pytest.mark.parametrize(
-    "search", [LexicalSearch(owners=1), LexicalSearch(7, owners=4, bundle_items=5, shard_documents=16)]
+    "search",
+    [LexicalSearch(owners=1), LexicalSearch(7, owners=4, bundle_items=5, shard_documents=16)],
 )
 def test_ranking_equals_brute_force_however_the_work_is_cut(spark, search):
     dice, words = random.Random(0), [*prose(0, 300), "É", "é", "日本🙂", "x_1", "A B"]
@@ -54,6 +55,10 @@ def test_ranking_equals_brute_force_however_the_work_is_cut(spark, search):
     assert tuples(found) == brute_force(docs, enumerate(items), search.top)
 
 
-@pytest.mark.parametrize("texts, items", [([], [(0, "one")]), (["one"], []), ([None], [(0, "one")])])
+@pytest.mark.parametrize(
+    "texts, items", [([], [(0, "one")]), (["one"], []), ([None], [(0, "one")])]
+)
 def test_nothing_to_rank_gives_no_rows(spark, texts, items):
-    assert LexicalSearch().rank(documents(spark, texts), spark.createDataFrame(items, ITEMS)).isEmpty()
+    assert LexicalSearch().rank(
+        documents(spark, texts), spark.createDataFrame(items, ITEMS)
+    ).isEmpty()

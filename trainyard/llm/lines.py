@@ -19,7 +19,8 @@ def line_keep_bitmaps(
     A line's key is the line trimmed and with A-Z lower-cased. A key in ``min_documents`` documents
     loses all its lines, or with ``keep_first`` all but the corpus's first. Blank lines stay, and
     rows with one id count as one document. The bitmap maps the number of a block of 64 lines to one
-    bit per line, set if it stays; blocks that stay whole are left out.
+    bit per line, set if it stays; blocks that stay whole are left out. So a text of any length has
+    a short one, and an empty table has none.
 
     Ranges are cut by hash and document, so a hot line spans many. Each range reports one summary
     per hash and receives one verdict.

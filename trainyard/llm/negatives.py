@@ -59,8 +59,8 @@ class NegativeMiner:
         rows = lookup_table(self._quantised(embeddings, is_anchor))
         forest = _Forest(rows, self.tile_values, self.leaf_rows)
         anchors = forest.rows.where("is_anchor").select("id", "label", "point")
-        unbounded = {"partner_id": 0, "partner_score": 0, "lowest": -_ANY_SCORE, "highest": _ANY_SCORE}
-        asked = anchors.withColumns({name: F.lit(n).cast("long") for name, n in unbounded.items()})
+        any_score = f"-{_ANY_SCORE} AS lowest", f"{_ANY_SCORE} AS highest"
+        asked = anchors.selectExpr("*", "0L AS partner_id", "0L AS partner_score", *any_score)
         positives = forest.search(asked, self.positives, same_label=True)
 
         low, high = (f"CAST(score AS decimal(20)) * {percent} / 100" for percent in self.percents)
@@ -107,10 +107,9 @@ class _Forest:
         self._tiles = max(math.ceil(count / tile_rows), 1)
 
         first, second = F.col("point")[0], F.col("point")[1]
-        slabs = with_position(self.rows, ["label", first, "id"]).withColumn(
-            "slab", whole_quotient("position", tile_rows * math.isqrt(self._tiles))
-        )
-        ordered = with_position(lookup_table(slabs.drop("position")), ["slab", "label", second, "id"])
+        slab = whole_quotient("position", tile_rows * math.isqrt(self._tiles))
+        slabs = with_position(self.rows, ["label", first, "id"]).withColumn("slab", slab)
+        ordered = with_position(lookup_table(slabs), ["slab", "label", second, "id"])
         tiles = ordered.withColumn("tile", whole_quotient("position", tile_rows)).groupBy("tile")
         schema = "tile long, ids binary, labels binary, points binary, point_type string"
 

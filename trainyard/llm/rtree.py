@@ -67,7 +67,8 @@ def packing_order(labels: np.ndarray, points: np.ndarray, leaf_rows: int = LEAF_
             keys, slabs = points[rows, axes[depth]], math.ceil(leaves ** (1 / (len(axes) - depth)))
             depth += 1
         rows, size = rows[np.argsort(keys, kind="stable")], leaf_rows * math.ceil(leaves / slabs)
-        return [run for at in range(0, len(rows), size) for run in tiled(rows[at : at + size], depth)]
+        cut = np.split(rows, range(size, len(rows), size))
+        return [run for slab in cut for run in tiled(slab, depth)]
 
     return np.concatenate(tiled(np.arange(len(points)), 0))
 
@@ -131,7 +132,8 @@ class PackedTree:
         members = slice(leaf * self._leaf_rows, (leaf + 1) * self._leaf_rows)
         scores = _exact_products(searches.points[rows], self._points[members])
         floors = np.maximum(searches.lowest[rows], found.scores[rows, -1])
-        asked, at = np.nonzero((scores >= floors[:, None]) & (scores <= searches.highest[rows, None]))
+        ceilings = searches.highest[rows]
+        asked, at = np.nonzero((scores >= floors[:, None]) & (scores <= ceilings[:, None]))
         rows, ids, scores = rows[asked], self._ids[members][at], scores[asked, at]
         allowed = (self._labels[members][at] == searches.labels[rows]) == same_label
         allowed &= ids != searches.ids[rows]

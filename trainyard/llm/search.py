@@ -48,8 +48,12 @@ _FILTER_BITS = 1 << 24
 # Each owner's terms are up to this many times as common as those of the owner before it.
 _OWNER_STEP = 8
 _PLACE, _COUNT = np.dtype("<u2"), np.dtype("<u4")
-_INDEX_SCHEMA = "shard long, term string, n_documents long, n_terms long, members binary, counts binary"
-_BUNDLE_SCHEMA = "shard long, bundle long, doc_ids binary, lengths binary, cells binary, sums binary"
+_INDEX_SCHEMA = (
+    "shard long, term string, n_documents long, n_terms long, members binary, counts binary"
+)
+_BUNDLE_SCHEMA = (
+    "shard long, bundle long, doc_ids binary, lengths binary, cells binary, sums binary"
+)
 _HIT_SCHEMA = "bundle long, slot long, doc_id long, score long"
 
 
@@ -81,8 +85,8 @@ class LexicalSearch:
         """
         asked = lookup_table(self._item_terms(items))
         wanted = docs.sparkSession.sparkContext.broadcast(_term_filter(asked))
-        inverted = spread(document_texts(docs)).mapInArrow(partial(self._invert, wanted), _INDEX_SCHEMA)
-        index = lookup_table(inverted)
+        texts = spread(document_texts(docs))
+        index = lookup_table(texts.mapInArrow(partial(self._invert, wanted), _INDEX_SCHEMA))
         shards, lists = index.where("term IS NULL"), index.where("term IS NOT NULL")
         totals = shards.selectExpr("sum(n_documents)", "sum(n_terms)").first()
         documents, terms = (total or 1 for total in totals)
@@ -138,15 +142,21 @@ class LexicalSearch:
             asked.join(known, "term")
             .groupBy("term", "owner", "bundle")
             .agg(F.expr("collect_list(struct(slot, weight * repeats AS weight)) AS askers"))
-            .selectExpr("term", "owner", "bundle", "askers.slot AS slots", "askers.weight AS weights")
+            .selectExpr(
+                "term", "owner", "bundle", "askers.slot AS slots", "askers.weight AS weights"
+            )
         )
 
-    def _invert(self, wanted: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _invert(
+        self, wanted: Broadcast, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for chunk in text_chunks(batches):
             for start in range(0, len(chunk), self.shard_documents):
                 shard += 1
-                yield from _shard_rows(shard, chunk.slice(start, self.shard_documents), wanted.value)
+                yield from _shard_rows(
+                    shard, chunk.slice(start, self.shard_documents), wanted.value
+                )
 
     def _stage(
         self, carried: DataFrame, owned: DataFrame, documents: int, terms: int, is_last: bool
@@ -165,7 +175,9 @@ class LexicalSearch:
     ) -> pa.Table:
         """Add one owner's contributions to a bundle's accumulators for one shard."""
         (bundle,) = arrived.to_pylist()
-        doc_ids, lengths = (np.frombuffer(bundle[name], np.int64) for name in ("doc_ids", "lengths"))
+        doc_ids, lengths = (
+            np.frombuffer(bundle[name], np.int64) for name in ("doc_ids", "lengths")
+        )
         sums = np.zeros(self.bundle_items * len(doc_ids), np.int64)
         sums[unpack_column(bundle["cells"], "i8")] = np.frombuffer(bundle["sums"], np.int64)
 
@@ -187,10 +199,10 @@ class LexicalSearch:
 
 
 def _term_filter(asked: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the CRC of every item term. A false hit only costs a spare list."""
-    bit = F.crc32("term") % _FILTER_BITS
+    """A bitmap of fixed size with the CRC of every item term. A false hit costs a spare list."""
+    bits = asked.selectExpr(f"crc32(term) % {_FILTER_BITS} AS bit")
     mask = F.expr("shiftleft(1L, int(bit % 64))")
-    words = asked.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64")).agg(F.bit_or(mask)).toArrow()
+    words = bits.groupBy(F.expr("bit DIV 64")).agg(F.bit_or(mask)).toArrow()
     bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
     bitmap[words[0].to_numpy()] = words[1].to_numpy()
     return bitmap
@@ -229,7 +241,7 @@ def _shard_rows(shard: int, docs: pa.RecordBatch, bitmap: np.ndarray) -> Iterato
 def _asked_postings(
     lists: pa.Table, bounds: np.ndarray, at_once: int = 1 << 19
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Every posting once per slot that wants its term: runs of slots, weights and posting numbers."""
+    """Every posting once per slot that wants its term: runs of slots, weights and postings."""
     slots, weights = (pc.list_flatten(lists[name]).to_numpy() for name in ("slots", "weights"))
     terms = pc.list_parent_indices(lists["slots"]).to_numpy()
     sizes = np.diff(bounds)[terms]

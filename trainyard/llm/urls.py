@@ -59,8 +59,9 @@ class UrlFilter:
     ) -> DataFrame:
         """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row.
 
-        The longest rule that fits decides, and 'block' among equally long ones. Without one, a score
-        above ``threshold`` blocks. A null or malformed ``url`` has no host to judge, and is allowed.
+        The longest rule that fits decides, and 'block' among equally long ones. Without one, a
+        score above ``threshold`` blocks. A null or malformed ``url`` has no host to judge, and is
+        allowed. URLs of any length are read whole, and an empty table stays empty.
         """
         parts = spread(pages.select("page_id", "url")).select("page_id", *url_parts())
         vectors = with_term_vector(parts, _grams(), self.classifier.buckets)
