@@ -17,6 +17,7 @@ many tasks were retried. A Parquet index lists the documents in each and its fir
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -24,14 +25,16 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import collect_bounded, lookup_table
+from trainyard.execution import collect_bounded, estimated_bytes, lookup_table, task_count
 from trainyard.llm.grouping import broadcast_if_small
 from trainyard.llm.memo import Sequences, as_binary
 from trainyard.llm.simple8b import Packed
 from trainyard.llm.texts import (
+    LARGE_CHUNK_BYTES,
     document_texts,
     id_chunks,
     offsets_of,
@@ -53,6 +56,7 @@ _SUMMARY_SCHEMA = "file string, " + ", ".join(f"{name} long" for name in _SUMMAR
 # Few enough for their arrays to stay in the processor's cache.
 _TOKENS_AT_ONCE = 1 << 18
 _MAX_FILES_PER_RANGE = 10_000
+_MIN_RANGE_BYTES = 1 << 20
 
 # The ids of a run of documents, and their token sequences.
 Run = tuple[np.ndarray, Sequences]
@@ -83,7 +87,7 @@ class TokenFiles:
         """Store the ids of each ``text``. Texts are sorted first, so no unpacked id is shuffled."""
 
         def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Run]:
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
                 yield chunk["doc_id"].to_numpy(), tokenize(chunk["text"])
 
         self._write(document_texts(docs), tokenized, tokens_per_file)
@@ -117,10 +121,8 @@ class TokenFiles:
         def files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"file": [data]}) for data in _files(to_runs(batches), limit))
 
-        order = "doc_id", F.xxhash64(*rows.columns)
-        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # The text writer copies the bytes of a row as they are, and ends them with the trailer.
-        contents = in_order.mapInArrow(files, "file binary").selectExpr("string(file)")
+        contents = _in_order(rows).mapInArrow(files, "file binary").selectExpr("string(file)")
         contents.write.option("maxRecordsPerFile", 1).text(f"{self.folder}/tokens", lineSep=TRAILER)
 
         heads = self._contents([f"{self.folder}/tokens"]).withColumn(
@@ -139,6 +141,20 @@ class TokenFiles:
         return files.select(F.col("_metadata.file_name").alias("file"), "content")
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows in ranges of ``doc_id``, which are cut by the ids alone.
+
+    Spark's own range partitioning would read every text a second time to take its sample.
+    """
+    ranges = min(task_count(rows.sparkSession), estimated_bytes(rows) // _MIN_RANGE_BYTES + 2)
+    rows = rows.withColumn("place", F.col("doc_id").cast("double"))
+    cuts = rows.approxQuantile("place", [n / ranges for n in range(1, ranges + 1)], 0.05 / ranges)
+    splits = [-math.inf, *sorted(set(cuts[:-1]) or {0.0}), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows)
+    dealt = ranged.repartitionById(len(splits) - 1, F.expr("int(range)")).drop("place", "range")
+    return dealt.sortWithinPartitions(*dealt.columns)
+
+
 def _files(documents: Iterable[Run], limit: int) -> Iterator[bytes]:
     """The files that hold some runs of documents, less their trailers."""
     parts, held = [], 0
