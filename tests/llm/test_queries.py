@@ -19,16 +19,7 @@ from tokenizers import Tokenizer
 
 import trainyard
 from tests.llm.corpora import least_reachable, lower_ascii, prose, words_of
-from tests.support import (
-    Tables,
-    assert_same_table,
-    each_query,
-    finite,
-    keyed,
-    query,
-    sample_folder,
-    tuples,
-)
+from tests.support import assert_same_table, each_query, finite, keyed, query, sample_folder, tuples
 from trainyard.llm import queries
 from trainyard.llm.bpe import SPLIT_PATTERN, read_ranks
 from trainyard.statements import read_statements
@@ -51,9 +42,10 @@ def as_bytes(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@each_query(queries.hard_negatives, queries.ranked_documents, scale="sf0.01")
-def test_query_equals_its_statement(name, result):
-    assert_same_table(result, Tables(sample_folder("sf0.01")).sql(read_statements()[name]))
+@each_query(queries.hard_negatives, queries.ranked_documents)
+def test_query_equals_its_statement(name, result, tables):
+    assert result.num_rows
+    assert_same_table(result, tables.sql(read_statements()[name]))
 
 
 @query(queries.benchmark_leaks)

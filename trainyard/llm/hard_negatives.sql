@@ -3,9 +3,10 @@ WITH points AS (
         list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS point
     FROM embeddings
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND coalesce(list_sum(list_transform(point, lambda x: x * x)), 0) < 9.2e18
 ), scores AS (
     SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_positive,
-        list_dot_product(a.point, b.point)::BIGINT AS score
+        list_dot_product(a.point[:len(b.point)], b.point[:len(a.point)])::BIGINT AS score
     FROM points a, points b WHERE a.vec_id % 100 = 0 AND a.vec_id != b.vec_id
 ), positives AS (
     FROM scores WHERE is_positive

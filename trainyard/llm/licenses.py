@@ -118,6 +118,7 @@ def scan_licenses(
 
     A match has a ``label``, ``is_base`` and a word range. The score is 1 if the wording of a notice
     matches, 0.5 if only a base phrase names a license, and else 0, as for null and empty texts.
+    An empty table stays empty.
     """
     templates = [(label, True, Template(markup)) for label, markup in base_phrases]
     templates += [(label, False, Template(markup)) for label, markup in notices]
