@@ -9,11 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import lookup_table, task_count
+from trainyard.execution import lookup_table
 from trainyard.llm.grouping import Records, RepeatFinder, with_group_minima
+from trainyard.operators.joins import tiled_join
 
 _POSTING = {"key": "i8", "id": "i8", "weight": "i4", "capacity": "i4"}
 _MEMBERS_PER_SHARD = 1024
+_VISITORS_PER_TILE = 128
 
 
 class Screen(NamedTuple):
@@ -133,12 +135,9 @@ def _pairs_across_components(members: DataFrame, screen: Screen | None) -> DataF
     cells = listed.groupBy("key", F.pmod(F.xxhash64("one.id"), "shards").alias("shard")).agg(
         F.collect_list("one").alias("cell")
     )
-    pairs = (
-        listed.where("one.component_id != main")
-        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        # A fixed count, because the visitors are few in bytes but each meets a whole cell.
-        .repartition(task_count(members.sparkSession), "key", "shard")
-        .join(lookup_table(cells), ["key", "shard"])
-        .select("one.id", F.explode(F.filter("cell", is_candidate)["id"]).alias("other_id"))
+    visitors = listed.where("one.component_id != main").withColumn(
+        "shard", F.expr("explode(sequence(0, shards - 1))")
     )
+    met = tiled_join(visitors, cells, ["key", "shard"], _VISITORS_PER_TILE)
+    pairs = met.select("one.id", F.explode(F.filter("cell", is_candidate)["id"]).alias("other_id"))
     return _distinct_pairs(pairs, "id", "other_id")
