@@ -7,6 +7,7 @@ from tests.support import tuples
 from trainyard.batches import from_matrix
 from trainyard.operators.distances import closest
 from trainyard.operators.neighbour_descent import NeighbourDescent
+from trainyard.session import with_settings
 
 
 def frame(spark, points):
@@ -38,7 +39,8 @@ def true_recall(edges, points, k, every=1):
 
 def test_nine_in_ten_neighbours_of_unclustered_vectors_are_found(spark):
     points = on_a_sphere(20_000, 64)
-    edges, history = NeighbourDescent(30, recall=0.9).graph(frame(spark, points))
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": "8"})
+    edges, history = NeighbourDescent(30, recall=0.9).graph(frame(session, points))
     recall = true_recall(edges, points, 30, every=10)
     assert recall >= 0.9 and abs(recall - history[-1].recall) < 0.02 and history[0].recall < 0.3
 

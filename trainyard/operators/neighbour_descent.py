@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import to_matrix
+from trainyard.batches import release_memory, to_matrix
 from trainyard.execution import lookup_table, task_count
 from trainyard.functions.draws import DEFAULT_SEED
 from trainyard.operators.distances import closest
@@ -41,12 +41,12 @@ logger = logging.getLogger(__name__)
 
 # A parcel holds records of one kind for one block. A tally is a parcel with only a count.
 _PARCELS = pa.schema(
-    {"block": pa.int64(), "kind": pa.string(), "count": pa.int64(), "records": pa.binary()}
+    {"block": pa.int32(), "kind": pa.string(), "count": pa.int64(), "records": pa.binary()}
 )
-_PARCEL_SCHEMA = "block long, kind string, count long, records binary"
+_PARCEL_SCHEMA = "block int, kind string, count long, records binary"
 _GRAPH_SCHEMA = "id long, place int, neighbor_id long, distance double"
 
-_MIN_BLOCKS, _MAX_BLOCK_ROWS, _BLOCK_BYTES = 8, 8192, 192 << 20
+_MIN_BLOCKS, _MAX_BLOCK_ROWS, _BLOCK_BYTES = 8, 3072, 96 << 20
 # The shares of the lists that a round renews when the descent is slowing down, and when it is over.
 _SLOWING, _STALLED = 0.2, 0.01
 # About two standard errors of the measured recall.
@@ -230,8 +230,8 @@ class _Steps:
         return pa.concat_tables([*sent, _tallies(parcels["block"][0].as_py(), tallies)])
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = _opened(batch, "list", EDGE)
+        for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            lists = _opened(parcel, "list", EDGE)
             lists = lists.take(np.lexsort((lists["target"], lists["distance"], lists["source"])))
             place = places(lists["source"]).astype(np.int32) + 1
             columns = lists["source"], place, lists["target"], lists["distance"]
@@ -249,10 +249,13 @@ class _Steps:
 
 def _per_block(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], blocks: int) -> DataFrame:
     def run(arrived: pa.Table) -> pa.Table:
-        return step(arrived)
+        sent = step(arrived)
+        release_memory()
+        return sent
 
-    tasks = min(task_count(parcels.sparkSession), 4 * blocks)
-    return parcels.repartition(tasks, "block").groupBy("block").applyInArrow(run, _PARCEL_SCHEMA)
+    # Blocks are of one size, so taking turns shares them out more evenly than a hash would.
+    dealt = parcels.repartitionById(min(task_count(parcels.sparkSession), blocks), "block")
+    return dealt.groupBy("block").applyInArrow(run, _PARCEL_SCHEMA)
 
 
 def _parcels(kind: str, records: np.ndarray, blocks: np.ndarray) -> pa.Table:
