@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.functions.arrays import as_vector
 from trainyard.functions.core import all_finite, sigmoid
+from trainyard.models.boosting import BoostedTrees
 from trainyard.models.classifiers import Boosting, TrainingSet, with_score
 from trainyard.sources.datasets import PAYMENT_FEATURES
+from trainyard.storage import exists
 
 # Frauds are few, and deeper trees learn them by heart.
 FRAUD_BOOSTING = Boosting(trees=300, depth=3)
@@ -25,9 +27,7 @@ def labelled_payments(payments: DataFrame, features: Sequence[str] = PAYMENT_FEA
     )
 
 
-def fit_fraud_model(
-    examples: DataFrame, boosting: Boosting = FRAUD_BOOSTING
-) -> GBTClassificationModel:
+def fit_fraud_model(examples: DataFrame, boosting: Boosting = FRAUD_BOOSTING) -> BoostedTrees:
     """Boosted trees for which the frauds weigh as much as all other payments."""
     training_set = TrainingSet(examples, "payment_id", len(PAYMENT_FEATURES))
     return training_set.fit_boosted(boosting, balance=True)
@@ -43,5 +43,7 @@ def load_scorer(model: str | None) -> Callable[[DataFrame], DataFrame]:
     if model is None:
         v14 = F.col("features")[PAYMENT_FEATURES.index("v14")]
         return lambda payments: payments.withColumn("score", scorecard(v14))
-    trees = GBTClassificationModel.load(model)
+    spark = SparkSession.active()
+    is_from_mllib = exists(spark, f"{model}/metadata")
+    trees = GBTClassificationModel.load(model) if is_from_mllib else BoostedTrees.load(spark, model)
     return lambda payments: with_score(payments, trees)
