@@ -9,7 +9,7 @@ from trainyard.execution import local_frame
 from trainyard.operators import neighbours
 from trainyard.operators.affinities import kernel_total
 from trainyard.operators.cells import Cells
-from trainyard.operators.tsne import Tsne, tsne_layout
+from trainyard.operators.tsne import Tsne, _Deal, tsne_layout
 
 
 def frame(spark, points):
@@ -82,3 +82,21 @@ def test_every_point_descends_until_the_divergence_settles(spark):
     assert {row.n_points for row in history} == {1000} and layout.steps == history[-1].step
     first, *_, last = (row.divergence for row in history[-5:])
     assert len(history) < settings.sweeps and 0 < first - 4 * settings.tolerance < last < first
+
+
+def test_a_position_is_sent_once_to_each_team_of_its_neighbours(spark):
+    deal = _Deal(seed=1, blocks=20, teams=6)
+    points = spark.range(200).selectExpr("id", "sequence(id % 160, id % 160 + id % 40) AS dst")
+    team_of = dict(deal.members(points).select("id", "team").collect())
+    sent = dict(deal.addressed(points).collect())
+    for point, dst in points.collect():
+        assert sorted(sent[point]) == sorted({team_of[other] for other in dst})
+
+
+def test_the_size_of_the_teams_does_not_change_a_layout(spark):
+    points = frame(spark, clusters(300, 4))
+    few, many = (
+        tuples(tsne_layout(points, Tsne(5, sweeps=2, block_rows=30, team_rows=n)).points["x", "y"])
+        for n in (300, 40)
+    )
+    np.testing.assert_allclose(few, many, atol=1e-9)

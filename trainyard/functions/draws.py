@@ -42,6 +42,11 @@ class Draws:
         bits = F.expr(self._hash)
         return F.xxhash64(bits, *more) if more else bits
 
+    def bits_of_each(self, keys: str) -> Column:
+        """The ``bits`` of every element of the array ``keys``, taken as a value of the one key."""
+        (key,) = self._keys
+        return F.expr(f"transform({quoted(keys)}, {quoted(key)} -> {self._hash})")
+
     def below(self, count: Column | int, *more: ColumnOrName) -> Column:
         """A whole number from 0 to ``count - 1``."""
         return F.pmod(self.bits(*more), count)

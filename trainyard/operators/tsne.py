@@ -4,7 +4,8 @@ Plain t-SNE takes hundreds of steps that each need all positions, which would be
 shuffles. So all points start from their principal components and descend in sweeps. A sweep deals
 them into random blocks. A point is attracted by its neighbours, wherever they were after the last
 sweep, and repelled by its block, which stands for everyone (the random batch method of Jin, Li and
-Liu, 2020). Blocks move independently, so one shuffle pays for many steps.
+Liu, 2020). Blocks move independently, so one shuffle pays for many steps. They travel in teams of
+bounded size: a point's edges go along as one row, and a team hears only once of each neighbour.
 
 A point's gains and its last move stay with it in the table. Each sweep starts from where that
 momentum would carry everyone, and sweeps end when the measured divergence has stopped falling.
@@ -13,16 +14,17 @@ momentum would carry everyone, and sweeps end when the measured divergence has s
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
-from trainyard.execution import concurrently, local_frame, lookup_table, materialize, task_count
+from trainyard.execution import concurrently, local_frame, lookup_table, materialize
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.affinities import conditional_affinities, symmetrize
 from trainyard.operators.descent import Descent
@@ -48,6 +50,7 @@ class Tsne:
     """The settings of a layout. Every point takes every step of every sweep.
 
     The descent ends after ``sweeps``, or once a sweep lowers the divergence by under ``tolerance``.
+    ``team_rows`` bounds the points of one task, and does not change the layout.
     """
 
     perplexity: float = 30.0
@@ -57,6 +60,7 @@ class Tsne:
     tolerance: float = 0.03
     block_rows: int = 640
     seed: int = DEFAULT_SEED
+    team_rows: int = 1 << 16
 
     @property
     def neighbours(self) -> int:
@@ -72,6 +76,33 @@ class Layout(NamedTuple):
     steps: int
 
 
+@dataclass(frozen=True)
+class _Deal:
+    """How one ``sweep`` deals the points into ``blocks``, and those into ``teams``."""
+
+    seed: int
+    blocks: int
+    teams: int
+    sweep: int = 0
+
+    def members(self, df: DataFrame) -> DataFrame:
+        """Add the ``block`` and the ``team`` of each ``id``."""
+        block = self._draws.below(self.blocks)
+        return df.withColumns({"block": block, "team": self._team(block)})
+
+    def addressed(self, points: DataFrame) -> DataFrame:
+        """Replace each point's neighbours ``dst`` by the ``teams`` that they are in."""
+        teams = F.transform(self._draws.bits_of_each("dst"), self._team)
+        return points.withColumn("teams", F.array_distinct(teams)).drop("dst")
+
+    @property
+    def _draws(self) -> Draws:
+        return Draws(self.seed, f"blocks of sweep {self.sweep}", "id")
+
+    def _team(self, bits: Column) -> Column:
+        return (F.pmod(bits, self.blocks) % self.teams).cast("int")
+
+
 def tsne_layout(df: DataFrame, settings: Tsne, vector: str = "vector") -> Layout:
     """Lay out the rows of ``df`` around the origin. Equal vectors share one position."""
     rows = materialize(df.withColumn("_node", F.xxhash64(vector)))
@@ -118,17 +149,21 @@ def _positions(points: pa.Table, prefix: str = "") -> np.ndarray:
 def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
     def affinities() -> DataFrame:
         graph = NeighbourDescent(settings.neighbours, _NEIGHBOUR_RECALL).graph(nodes).edges
-        return lookup_table(symmetrize(conditional_affinities(graph, settings.perplexity), count))
+        edges = symmetrize(conditional_affinities(graph, settings.perplexity), count)
+        lists = edges.groupBy("src").agg(F.expr("sort_array(collect_list(struct(dst, p))) AS near"))
+        return lookup_table(lists.selectExpr("src AS id", "near.dst", "near.p"))
 
     spark, divergences = nodes.sparkSession, []
-    edges, points = concurrently(
-        spark, affinities, lambda: lookup_table(_starting_points(nodes, settings.seed))
-    )
+    links, points = concurrently(spark, affinities, lambda: _starting_points(nodes, settings.seed))
+    blocks = math.ceil(count / settings.block_rows)
+    teams = max(math.ceil(count / settings.team_rows), spark.sparkContext.defaultParallelism)
+    deal = _Deal(settings.seed, blocks, min(teams, blocks))
+    points = lookup_table(deal.addressed(points.join(links.drop("p"), "id")))
     while len(divergences) < settings.sweeps and not _has_settled(divergences, settings.tolerance):
-        draws = Draws(settings.seed, f"blocks of sweep {len(divergences)}", "id")
-        moved = _sweep(points, edges, count, draws, len(divergences) < _EARLY_SWEEPS, settings)
+        moved = _sweep(points, links, count, deal, settings)
+        deal = replace(deal, sweep=deal.sweep + 1)
         # Checkpoints would inherit size estimates, which every sweep squares.
-        points = lookup_table(moved)
+        points = lookup_table(deal.addressed(moved))
         # Not an ``Observation``: once a session has used one, MLlib cannot serialise its models.
         divergences.append(points.agg(F.sum("cost")).first()[0])
     rows = [(count, n * settings.steps_per_sweep, cost) for n, cost in enumerate(divergences, 1)]
@@ -158,18 +193,18 @@ def _starting_points(nodes: DataFrame, seed: int) -> DataFrame:
 
 
 def _sweep(
-    points: DataFrame, edges: DataFrame, count: int, draws: Draws, early: bool, settings: Tsne
+    points: DataFrame, links: DataFrame, count: int, deal: _Deal, settings: Tsne
 ) -> DataFrame:
-    """New positions after one sweep, with each point's share ``cost`` of the divergence."""
+    """New positions after one sweep, with each point's ``dst`` and share ``cost`` of divergence."""
+    early = deal.sweep < _EARLY_SWEEPS
 
-    def move(block: pa.Table, pulls: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        pulls = pulls.sort_by([("id", "ascending"), ("dst", "ascending")])
-        start, neighbours = _positions(block, "ahead_"), _positions(pulls, "ahead_")
-        sources = np.searchsorted(block["id"].to_numpy(), pulls["id"].to_numpy())
+    def move(block: pa.Table, pulls: pa.Table, ids: np.ndarray, places: np.ndarray) -> pa.Table:
+        dst, start = pulls["dst"].combine_chunks(), _positions(block, "ahead_")
+        neighbours = places[ids.searchsorted(dst.flatten().to_numpy())]
+        sources = np.arange(len(block)).repeat(dst.value_lengths())
         # Scaled so, the block's affinities sum to about 1, as if it were the whole table.
         share = len(block) / count
-        p = pulls["p"].to_numpy() / share
+        p = pc.list_flatten(pulls["p"]).to_numpy() / share
 
         descent = Descent(start, _positions(block, "gain_"), sources, p, settings.learning_rate)
         for _ in range(settings.steps_per_sweep):
@@ -178,13 +213,25 @@ def _sweep(
         state = np.hstack([reached, reached - _positions(block), descent.gains])
         costs = share * (descent.edge_costs() - p * math.log(share))
         cost = np.bincount(sources, costs, len(block))
-        return pa.table({"id": block["id"], **dict(zip(_STATE, state.T)), "cost": cost})
-
-    def by_block(df: DataFrame) -> GroupedData:
-        dealt = df.withColumn("block", draws.below(math.ceil(count / settings.block_rows)))
-        return dealt.repartition(task_count(df.sparkSession), "block").groupBy("block")
+        return pa.table({"id": block["id"], **dict(zip(_STATE, state.T)), "cost": cost, "dst": dst})
+
+    def move_team(members: pa.Table, heard: pa.Table) -> pa.Table:
+        members = members.sort_by([("block", "ascending"), ("id", "ascending")])
+        heard = heard.sort_by("dst")
+        known = heard["dst"].to_numpy(), _positions(heard, "ahead_")
+        _, *runs = np.unique(members["block"].to_numpy(), return_index=True, return_counts=True)
+        moved = []
+        for rows in map(members.slice, *runs):
+            block, pulls = rows.filter(rows["dst"].is_null()), rows.filter(rows["dst"].is_valid())
+            moved.append(move(block, pulls, *known))
+        return pa.concat_tables(moved)
+
+    def by_team(df: DataFrame) -> GroupedData:
+        return df.repartitionById(deal.teams, "team").groupBy("team")
 
     ahead = [f"{axis} + {_SWEEP_MOMENTUM}D * move_{axis} AS ahead_{axis}" for axis in "xy"]
-    pulls = edges.join(points.selectExpr("id AS dst", *ahead), "dst").withColumnRenamed("src", "id")
-    paired = by_block(points.selectExpr("*", *ahead)).cogroup(by_block(pulls))
-    return paired.applyInArrow(move, f"id long, {' double, '.join(_STATE)} double, cost double")
+    own = points.selectExpr("id", "x", "y", "gain_x", "gain_y", *ahead)
+    members = deal.members(own.unionByName(links, allowMissingColumns=True))
+    heard = points.selectExpr("id AS dst", *ahead, "explode(teams) AS team")
+    schema = f"id long, {' double, '.join(_STATE)} double, cost double, dst array<long>"
+    return by_team(members).cogroup(by_team(heard)).applyInArrow(move_team, schema)
