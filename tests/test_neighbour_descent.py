@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from tests.support import tuples
 from trainyard.batches import from_matrix
+from trainyard.operators import neighbour_descent
 from trainyard.operators.distances import closest
 from trainyard.operators.neighbour_descent import NeighbourDescent
 from trainyard.session import with_settings
@@ -75,3 +76,28 @@ def test_tiny_tables_get_all_that_there_is(spark):
         NeighbourDescent(5).graph(frame(spark, points)).edges
     ) == [(0, 1, 1, 2), (1, 1, 0, 2)]
     assert NeighbourDescent(5).graph(frame(spark, points[:1])).edges.isEmpty()
+
+
+def test_cells_reach_the_recall_without_sending_vectors_along_every_link(spark):
+    points = on_a_sphere(6000, 32)
+    search = NeighbourDescent(10, breadth=16, group_rows=256, cells_from=1000)
+    edges, history = search.graph(frame(spark, points))
+    assert true_recall(edges, points, 10, every=5) >= 0.9
+    assert {progress.breadth for progress in history} == {10} and len(history) <= 5
+
+
+def test_cells_cope_with_copies_a_hub_and_any_partitioning(spark):
+    points = on_a_sphere(1200, 12).astype(float) + 1e6
+    points[::3], points[1] = points[0], 1e6
+    search = NeighbourDescent(5, breadth=16, group_rows=128, cells_from=1000)
+    first, second = (search.graph(frame(spark, points).repartition(n)).edges for n in (1, 5))
+    assert true_recall(first, points, 5) >= 0.88 and tuples(first) == tuples(second)
+
+
+def test_descent_finds_what_the_cells_leave(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_descent, "_TOTAL_VISITS", 4)
+    points = on_a_sphere(2000, 24)
+    search = NeighbourDescent(12, recall=0.95, breadth=24, group_rows=128, cells_from=1000)
+    edges, history = search.graph(frame(spark, points))
+    assert [progress.breadth for progress in history[:3]] == [12, 12, 24]
+    assert true_recall(edges, points, 12) >= 0.95

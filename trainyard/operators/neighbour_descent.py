@@ -11,6 +11,10 @@ Vectors are dealt into blocks by their ids. A round is three shuffles of parcels
 2. it compares the members of each of its neighbourhoods, and sends improvements to their owners;
 3. it merges those into its lists, which are stored in the shared folder.
 
+Among many blocks, such a round sends a copy of a vector for nearly every link that it has. So a
+large table first takes cheaper rounds, in which each vector visits the cells of a few nearby random
+centres and is compared with the other visitors. Descent only has to find what those leave.
+
 A few random vectors get their exact neighbours by one scan, so that the recall is measured after
 every round. Rounds end when it is reached. If they stop paying before that, the lists are widened.
 """
@@ -29,10 +33,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import release_memory, to_matrix
+from trainyard.batches import release_memory, row_chunks, to_matrix
 from trainyard.execution import lookup_table, task_count
 from trainyard.functions.draws import DEFAULT_SEED
-from trainyard.operators.distances import closest
+from trainyard.operators.distances import closest, kth_smallest, squared_distances
 from trainyard.operators.local_join import EDGE, edges_of, hashed, local_join, nearest, places
 from trainyard.operators.neighbours import nearest_neighbours
 from trainyard.operators.selection import random_rows
@@ -51,6 +55,9 @@ _MIN_BLOCKS, _MAX_BLOCK_ROWS, _BLOCK_BYTES = 8, 3072, 96 << 20
 _SLOWING, _STALLED = 0.2, 0.01
 # About two standard errors of the measured recall.
 _RECALL_MARGIN = 0.01
+# The cells that a vector visits in one round, and in all rounds together.
+_MIN_VISITS, _MAX_VISITS, _TOTAL_VISITS = 4, 24, 192
+_MAX_CELLS, _MAX_CENTRE_VALUES = 1 << 14, 1 << 22
 
 
 class Progress(NamedTuple):
@@ -73,7 +80,8 @@ class NeighbourDescent:
     """The ``k`` nearest other vectors by Euclidean distance, at least ``recall`` of them right.
 
     Each vector introduces its ``breadth`` nearest, and up to ``max_breadth`` if that does not reach
-    the recall, which is measured on ``probes`` vectors. The first groups have ``group_rows``.
+    the recall, which is measured on ``probes`` vectors. The first groups have ``group_rows``, and
+    so on average do the cells, which are used for tables of more than ``cells_from`` vectors.
     """
 
     k: int
@@ -83,6 +91,7 @@ class NeighbourDescent:
     group_rows: int = 2048
     probes: int = 256
     seed: int = DEFAULT_SEED
+    cells_from: int = _MIN_BLOCKS * _MAX_BLOCK_ROWS
 
     def graph(self, vectors: DataFrame) -> Graph:
         """The graph of a table with a unique integer ``id`` and equally long, finite ``vector``.
@@ -95,6 +104,9 @@ class NeighbourDescent:
             return Graph(vectors.sparkSession.createDataFrame([], _GRAPH_SCHEMA), [])
         groups = math.ceil(count / max(self.group_rows, 8 * max(self.k, self.breadth)))
         steps = self._steps(vectors, count, width, is_exact=groups == 1)
+        by_cells, visits = count > self.cells_from, []
+        if by_cells:
+            steps = replace(steps, breadth=min(self.k, self.breadth))
         points = lookup_table(vectors.mapInArrow(steps.store, _PARCEL_SCHEMA))
         dealt = points.mapInArrow(lambda batches: steps.deal(batches, groups), _PARCEL_SCHEMA)
         offers = _per_block(dealt, steps.compare_group, 2 * groups)
@@ -102,6 +114,7 @@ class NeighbourDescent:
         history, goal = [], min(self.recall + _RECALL_MARGIN, 1)
         while True:
             lists = lookup_table(_per_block(offers, steps.merge, steps.blocks))
+            known = lists.where("kind = 'list'")
             tallies = dict(lists.groupBy("kind").sum("count").collect())
             recall = tallies["right"] / tallies["probed"] if tallies["probed"] else 1.0
             last = history[-1] if history else Progress(steps.breadth, 0.0, 0.0)
@@ -111,19 +124,27 @@ class NeighbourDescent:
             missing, renewed = goal - recall, tallies["fresh"] / tallies["list"]
             if missing <= 0:
                 break
+            if by_cells and (due := _visits_due(history, visits, goal)):
+                visits.append(due)
+                salt, cells = self.seed + 2 + len(visits), due * groups
+                centres = _centres(vectors, count, min(cells, _MAX_CENTRE_VALUES // width), salt)
+                met = _meet_in_cells(points, known, steps, centres, due, 2 * count // groups, salt)
+                offers = known.union(met)
+                continue
+            news = known.union(known.mapInArrow(steps.announce, _PARCEL_SCHEMA))
             falls_short = renewed < _SLOWING and recall - last.recall < 2 * missing
-            if falls_short and steps.breadth < self.max_breadth:
+            if by_cells:
+                by_cells, steps = False, replace(steps, breadth=self.breadth, all_fresh=True)
+            elif falls_short and steps.breadth < self.max_breadth:
                 wider = min(math.ceil(1.5 * steps.breadth), self.max_breadth)
                 steps = replace(steps, breadth=wider, all_fresh=True)
             elif renewed < _STALLED:
                 logger.warning("neighbour descent ends at a recall of only %.3f", recall)
                 break
-            introduced = _per_block(points.union(lists), steps.introduce, steps.blocks)
-            improved = _per_block(introduced, steps.compare_neighbours, steps.blocks)
-            offers = lists.where("kind = 'list'").union(improved)
+            introduced = _per_block(points.union(news), steps.introduce, steps.blocks)
+            offers = known.union(_per_block(introduced, steps.compare_neighbours, steps.blocks))
             steps = replace(steps, all_fresh=False)
-        edges = lists.where("kind = 'list'").mapInArrow(steps.unpack, _GRAPH_SCHEMA)
-        return Graph(edges, history)
+        return Graph(known.mapInArrow(steps.unpack, _GRAPH_SCHEMA), history)
 
     def _steps(self, vectors: DataFrame, count: int, width: int, is_exact: bool) -> _Steps:
         precision = "f4" if dict(vectors.dtypes)["vector"] == "array<float>" else "f8"
@@ -179,15 +200,40 @@ class _Steps:
         edges = edges_of(ids[rows], ids[columns], distances)[rows != columns]
         return self._offers(edges, math.comb(len(ids), 2), self.home(ids[:1])[0])
 
-    def introduce(self, parcels: pa.Table) -> pa.Table:
-        """Keep each vector's neighbourhood here, and send the vector to those of its neighbours."""
+    def compare_visitors(self, parcels: pa.Table) -> pa.Table:
+        """Offer each visitor of a cell the others that beat its last neighbour."""
+        points = self._points(parcels)
+        vectors, hopeful = points["vector"].astype(np.float64), np.flatnonzero(points["reach"])
+        ids, reach = points["id"], points["reach"][hopeful]
+        rows, columns, distances = closest(
+            vectors[hopeful], vectors, self.list_length + 1, reach=np.square(reach)
+        )
+        edges = edges_of(ids[hopeful[rows]], ids[columns], distances)
+        edges = edges[(hopeful[rows] != columns) & (distances < reach[rows])]
+        return self._offers(edges, math.comb(len(ids), 2), self.home(ids[:1])[0])
+
+    def reaching(self, parcels: pa.Table) -> np.ndarray:
+        """The block's vectors, each with the distance that a new neighbour has to beat."""
         points, lists = self._points(parcels), _opened(parcels, "list", EDGE)
-        place = places(lists["source"])
         points["reach"] = np.inf
-        last = lists[place == self.list_length - 1]
+        last = lists[places(lists["source"]) == self.list_length - 1]
         points["reach"][points["id"].searchsorted(last["source"])] = last["distance"]
+        return points
 
-        links = np.concatenate([lists[place < self.breadth], _opened(parcels, "listed by", EDGE)])
+    def announce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send word of each block's lists to the vectors listed."""
+        for lists in _lists(batches):
+            back = lists[places(lists["source"]) < self.breadth]
+            back["source"], back["target"] = back["target"].copy(), back["source"].copy()
+            # A vector that everyone lists hears of just a few from each block.
+            back = nearest(back, 4 * self.breadth // self.blocks + 2)
+            yield from _parcels("listed by", back, self.home(back["source"])).to_batches()
+
+    def introduce(self, parcels: pa.Table) -> pa.Table:
+        """Keep each vector's neighbourhood here, and send the vector to those of its neighbours."""
+        points, lists = self.reaching(parcels), _opened(parcels, "list", EDGE)
+        listed = lists[places(lists["source"]) < self.breadth]
+        links = np.concatenate([listed, _opened(parcels, "listed by", EDGE)])
         links["fresh"] |= self.all_fresh
         needed_in = self.home(np.stack([links["source"], links["target"]]))
         routes = needed_in * len(points) + points["id"].searchsorted(links["source"])
@@ -204,17 +250,11 @@ class _Steps:
         return self._offers(edges, compared, parcels["block"][0].as_py())
 
     def merge(self, parcels: pa.Table) -> pa.Table:
-        """The block's new lists, word of them to the vectors listed, and tallies of progress."""
+        """The block's new lists, and tallies of progress."""
         known = _opened(parcels, "list", EDGE).copy()
         known["fresh"] = False
         lists = nearest(np.concatenate([known, _opened(parcels, "offer", EDGE)]), self.list_length)
         place = places(lists["source"])
-
-        back = lists[place < self.breadth]
-        back["source"], back["target"] = back["target"].copy(), back["source"].copy()
-        # A vector that everyone lists hears of just a few from each block.
-        back = nearest(back, 4 * self.breadth // self.blocks + 2)
-
         probed = lists[(place < self.k) & np.isin(lists["source"], self.truth["id"])]
         exact = self.truth["reach"][self.truth["id"].searchsorted(probed["source"])]
         tallies = {
@@ -223,15 +263,11 @@ class _Steps:
             "fresh": np.count_nonzero(lists["fresh"]),
             "compared": parcels.filter(pc.field("kind") == "compared")["count"].to_numpy().sum(),
         }
-        sent = (
-            _parcels(kind, edges, self.home(edges["source"]))
-            for kind, edges in (("list", lists), ("listed by", back))
-        )
-        return pa.concat_tables([*sent, _tallies(parcels["block"][0].as_py(), tallies)])
+        sent = _parcels("list", lists, self.home(lists["source"]))
+        return pa.concat_tables([sent, _tallies(parcels["block"][0].as_py(), tallies)])
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            lists = _opened(parcel, "list", EDGE)
+        for lists in _lists(batches):
             lists = lists.take(np.lexsort((lists["target"], lists["distance"], lists["source"])))
             place = places(lists["source"]).astype(np.int32) + 1
             columns = lists["source"], place, lists["target"], lists["distance"]
@@ -247,6 +283,73 @@ class _Steps:
         return pa.concat_tables([sent, _tallies(block, {"compared": compared})])
 
 
+def _visits_due(history: list[Progress], visits: list[int], goal: float) -> int:
+    """How many cells each vector visits next: none if, at the last round's rate, too many are due.
+
+    Every visit finds about the same share of the neighbours that are still missing.
+    """
+    if not visits:
+        return _MIN_VISITS
+    recalls = history[-2].recall, history[-1].recall, goal
+    before, now, wanted = (-math.log(max(1 - recall, 1e-4)) for recall in recalls)
+    due = 1.2 * visits[-1] * (wanted - now) / (now - before) if now > before else math.inf
+    if sum(visits) + due > _TOTAL_VISITS:
+        return 0
+    return min(max(math.ceil(due), _MIN_VISITS), _MAX_VISITS)
+
+
+def _centres(vectors: DataFrame, count: int, cells: int, seed: int) -> np.ndarray:
+    drawn = random_rows(vectors, "id", min(cells, _MAX_CELLS), count, seed)
+    return to_matrix(drawn.toArrow().sort_by("id")["vector"])
+
+
+def _meet_in_cells(
+    points: DataFrame,
+    lists: DataFrame,
+    steps: _Steps,
+    centres: np.ndarray,
+    visits: int,
+    max_rows: int,
+    salt: int,
+) -> DataFrame:
+    """The offers from so many ``visits`` per vector. Cells above ``max_rows`` are cut at random."""
+    origin, cells = np.median(centres, axis=0), len(centres)
+    centres, visits = centres - origin, min(visits, cells)
+    # Distances count from a radius that holds equally many centres, or central cells draw all.
+    handicaps = np.square(centres).sum(axis=1)
+    for chunk in row_chunks(cells, cells):
+        squares = squared_distances(centres[chunk], centres)
+        handicaps[chunk] -= kth_smallest(squares, min(2 * visits, cells))
+    shared = points.sparkSession.sparkContext.broadcast((-2 * centres.T, handicaps))
+
+    def visited(members: np.ndarray) -> np.ndarray:
+        (factors, offsets), chosen = shared.value, np.empty((len(members), visits), np.int64)
+        for chunk in row_chunks(len(members), cells):
+            scores = (members["vector"][chunk] - origin) @ factors + offsets
+            chosen[chunk] = scores.argpartition(visits - 1)[:, :visits]
+        return chosen.ravel()
+
+    def count_visitors(parcels: pa.Table) -> pa.Table:
+        chosen = visited(steps.reaching(parcels))
+        return _parcels("visit", chosen, chosen)
+
+    # Blocks are random, so some of them tell how crowded each cell will be.
+    polled = max(steps.blocks // 16, _MIN_BLOCKS)
+    poll = _per_block(points.where(F.col("block") < polled), count_visitors, polled)
+    parts = np.ones(cells, np.int64)
+    for cell, visitors in poll.groupBy("block").sum("count").collect():
+        parts[cell] = math.ceil(visitors * steps.blocks / polled / max_rows)
+
+    def send(parcels: pa.Table) -> pa.Table:
+        members = steps.reaching(parcels)
+        chosen, copies = visited(members), members.repeat(visits)
+        part = hashed(copies["id"], chosen + salt * cells) % parts[chosen]
+        return _parcels("point", copies, (parts.cumsum() - parts)[chosen] + part)
+
+    sent = _per_block(points.union(lists), send, steps.blocks)
+    return _per_block(sent, steps.compare_visitors, int(parts.sum()))
+
+
 def _per_block(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], blocks: int) -> DataFrame:
     def run(arrived: pa.Table) -> pa.Table:
         sent = step(arrived)
@@ -273,6 +376,13 @@ def _tallies(block: int, counts: dict[str, int]) -> pa.Table:
     return pa.Table.from_pylist(rows, _PARCELS)
 
 
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The lists of one block after another."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield _opened(batch.slice(row, 1), "list", EDGE)
+
+
 def _opened(parcels: pa.Table | pa.RecordBatch, kind: str, record: np.dtype) -> np.ndarray:
     contents = parcels["records"].filter(pc.equal(parcels["kind"], kind))
     return np.frombuffer(b"".join(part.as_buffer() for part in contents), record)
