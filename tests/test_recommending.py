@@ -6,7 +6,7 @@ import pytest
 from tests.support import tuples
 from trainyard.execution import local_frame
 from trainyard.models.recommender import RatingModel
-from trainyard.models.shortlists import Shortlister
+from trainyard.models.shortlists import Shortlister, _cheapest
 
 SIDE = "{0}_id long, {0}_bias double, {0}_factors array<float>"
 PAIRS = "user_id long, movie_id long"
@@ -50,6 +50,18 @@ def test_top_lists_equal_brute_force_and_skip_most_of_the_catalogue(spark):
     assert found.skipped_visits > 4 * found.visits
 
 
+def test_the_best_of_a_tile_are_those_of_a_stable_sort():
+    dice = np.random.default_rng(2)
+    costs, allowed = dice.integers(6, size=(200, 30)).astype(float), dice.random((200, 30)) < 0.6
+    limits = dice.choice([-1, 0, 2, np.inf], 200)
+    expected = [
+        (row, column)
+        for row, ranking in enumerate(costs.argsort(kind="stable"))
+        for column in [c for c in ranking if allowed[row, c] and costs[row, c] <= limits[row]][:4]
+    ]
+    assert list(zip(*_cheapest(costs, allowed, limits, 4))) == sorted(expected)
+
+
 def test_a_model_without_movies_recommends_nothing(spark):
     model = rating_model(spark, [0.5], np.ones((1, 2)), [], np.ones((0, 2)))
     assert Shortlister().best_unseen(model, local_frame(spark, [], PAIRS)).rows.isEmpty()

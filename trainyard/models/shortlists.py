@@ -15,15 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.batches import to_matrix
+from trainyard.batches import row_chunks, to_matrix
 from trainyard.execution import lookup_table, task_count
 from trainyard.functions.arrays import dot
 from trainyard.functions.core import clip, constant, whole_quotient
 from trainyard.models.recommender import RatingModel
+from trainyard.operators.distances import kth_smallest
 from trainyard.operators.ordering import with_position
 from trainyard.operators.selection import union_all
 
@@ -63,6 +63,8 @@ class Shortlister:
         ranked = with_position(movies, [-F.col("promise"), "movie_id"])
         block = whole_quotient("position", self.block_movies)
         catalogue = lookup_table(ranked.withColumn("block", block))
+        seen = seen.select("user_id", "movie_id").dropna()
+        seen = lookup_table(seen.join(catalogue["movie_id", "block"], "movie_id").distinct())
 
         finished, visits, start, size = [], 0, 0, 1
         while True:
@@ -75,8 +77,9 @@ class Shortlister:
             remaining, due = users.selectExpr("count(*)", "sum(size(blocks))").first()
             if not remaining:
                 break
-            wave = catalogue.where(F.col("block").between(start, stop - 1))
-            users = lookup_table(self._after_wave(users, remaining, wave, seen))
+            is_due = F.col("block").between(start, stop - 1)
+            wave, watched = catalogue.where(is_due), seen.where(is_due)
+            users = lookup_table(self._after_wave(users, remaining, wave, watched))
             visits, start, size = visits + due, stop, min(_WAVE_GROWTH * size, _MAX_WAVE_BLOCKS)
 
         entries = union_all(finished).selectExpr("user_id", "posexplode(best) AS (at, entry)")
@@ -105,20 +108,16 @@ class Shortlister:
     ) -> DataFrame:
         """Merge the best of each user's ``blocks`` into their list."""
         bands = math.ceil(count / self.band_users)
-        # Cut by block, nobody's list of seen movies is longer than one block.
-        watched = (
-            seen.join(wave.select("movie_id", "block"), "movie_id")
-            .groupBy("user_id", "block")
-            .agg(F.collect_set("movie_id").alias("seen"))
-        )
+        band = F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(bands)).alias("band")
+        # The pairs seen go straight to their tile, as rows with a movie among the visitors.
         visitors = users.select(
             "user_id",
             "user_bias",
             "user_factors",
             F.coalesce(F.get("best", self.length - 1)["cost"], F.lit(math.inf)).alias("last_cost"),
-            F.pmod(F.xxhash64("user_id"), F.lit(bands)).alias("band"),
+            band,
             F.explode("blocks").alias("block"),
-        ).join(watched, ["user_id", "block"], "left")
+        ).unionByName(seen.select("*", band), allowMissingColumns=True)
         offered = wave.withColumn("band", F.expr(f"explode(sequence(0L, {bands - 1}L))"))
 
         def search(band: pa.Table, block: pa.Table) -> pa.Table:
@@ -139,21 +138,40 @@ class Shortlister:
         joined = users.join(found, "user_id", "left")
         return joined.withColumn("best", F.coalesce(merged, "best")).drop("found", "blocks")
 
-    def _best_in_tile(self, users: pa.Table, movies: pa.Table) -> pa.Table:
-        movies = movies.sort_by("movie_id")
-        movie_ids, factors = movies["movie_id"].to_numpy(), to_matrix(movies["movie_factors"])
-        scores = to_matrix(users["user_factors"]).reshape(-1, factors.shape[1]) @ factors.T
-        scores += users["user_bias"].to_numpy()[:, None] + movies["movie_bias"].to_numpy()
-        costs = -scores.clip(*self.scale)
-        seen = users["seen"].combine_chunks()
-        watched = movie_ids.searchsorted(seen.flatten().to_numpy())
-        costs[pc.list_parent_indices(seen).to_numpy(), watched] = np.inf
-
-        best = np.argsort(costs, axis=1, kind="stable")[:, : self.length]
-        costs = np.take_along_axis(costs, best, axis=1)
-        useful = np.isfinite(costs) & (costs <= users["last_cost"].to_numpy()[:, None])
-        columns = users["user_id"].take(useful.nonzero()[0]), costs[useful], movie_ids[best[useful]]
-        return pa.table(list(columns), ["user_id", "cost", "movie_id"])
+    def _best_in_tile(self, band: pa.Table, movies: pa.Table) -> pa.Table:
+        users = band.filter(band["movie_id"].is_null()).sort_by("user_id")
+        seen, movies = band.select(["user_id", "movie_id"]).drop_null(), movies.sort_by("movie_id")
+        user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
+        seen = seen.filter(np.isin(seen["user_id"].to_numpy(), user_ids))
+        watchers = user_ids.searchsorted(seen["user_id"].to_numpy())
+        unseen = np.ones((len(users), len(movies)), bool)
+        unseen[watchers, movie_ids.searchsorted(seen["movie_id"].to_numpy())] = False
+
+        factors, movie_bias = to_matrix(movies["movie_factors"]), movies["movie_bias"].to_numpy()
+        tastes, user_bias = to_matrix(users["user_factors"]), users["user_bias"].to_numpy()
+        limits = users["last_cost"].to_numpy()
+        found = [(user_ids[:0], limits[:0], movie_ids[:0])]
+        for chunk in row_chunks(len(users), 32 * len(movies)):
+            scores = tastes[chunk] @ factors.T
+            scores += user_bias[chunk, None] + movie_bias
+            costs = np.negative(scores.clip(*self.scale, out=scores), out=scores)
+            rows, columns = _cheapest(costs, unseen[chunk], limits[chunk], self.length)
+            found.append((user_ids[chunk][rows], costs[rows, columns], movie_ids[columns]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["user_id", "cost", "movie_id"])
+
+
+def _cheapest(
+    costs: np.ndarray, allowed: np.ndarray, limits: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``count`` cheapest allowed cells up to its limit, unsorted. The first win ties."""
+    chosen = allowed & (costs <= limits[:, None])
+    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > count)
+    rivals = np.where(chosen[crowded], costs[crowded], np.inf)
+    last = kth_smallest(rivals, count)[:, None]
+    cheaper, tied = rivals < last, rivals == last
+    room = count - np.count_nonzero(cheaper, axis=1, keepdims=True)
+    chosen[crowded] = cheaper | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)
+    return np.divmod(np.flatnonzero(chosen), costs.shape[1])
 
 
 def _norm(side: str) -> Column:
