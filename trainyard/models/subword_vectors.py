@@ -69,15 +69,16 @@ class SubwordModel:
                 table.where("NOT is_context")
                 .join(parts, "word_id")
                 .groupBy(F.col("whole_id").alias("word_id"), "is_context")
-                .agg(vector_sum("vector", weight="part").alias("vector"))
+                .agg(vector_sum("vector", spelling.dimensions, "part").alias("vector"))
             )
             words = means.unionByName(table.where("is_context").select(means.columns))
-            of_words = task.slopes(words, epoch).withColumnRenamed("word_id", "whole_id")
+            of_words = task.slopes(words, epoch, spelling.dimensions)
             shared = parts.withColumn("is_context", F.lit(False))
             return (
-                of_words.join(shared, ["whole_id", "is_context"], "left")
+                of_words.withColumnRenamed("word_id", "whole_id")
+                .join(shared, ["whole_id", "is_context"], "left")
                 .groupBy(F.coalesce("word_id", "whole_id").alias("word_id"), "is_context")
-                .agg(vector_sum("slope", weight=F.coalesce("part", F.lit(1.0))).alias("slope"))
+                .agg(vector_sum("slope", spelling.dimensions, "coalesce(part, 1D)").alias("slope"))
             )
 
         start = random_vectors(rows.union(contexts), spelling.dimensions, seed)
@@ -109,12 +110,13 @@ class SubwordModel:
         A null word, or one that shares no piece with the vocabulary, gets zeros.
         """
         known = words.select("word").distinct().join(self.vocabulary, "word", "left")
+        total = vector_sum("vector", self.spelling.dimensions)
         mean = F.expr("transform(total, value -> float(value / n_pieces))")
         vectors = (
             known.select("word", "word_id", F.explode(self.spelling.piece_ids()).alias("piece_id"))
             .join(self.pieces, "piece_id")
             .groupBy("word", "word_id")
-            .agg(vector_sum("vector").alias("total"), F.count("*").alias("n_pieces"))
+            .agg(total.alias("total"), F.count("*").alias("n_pieces"))
             .select("word", F.isnotnull("word_id").alias("in_vocabulary"), mean.alias("vector"))
         )
         zeros = F.array_repeat(F.lit(0).cast("float"), self.spelling.dimensions)

@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, row_chunks, to_matrix
 from trainyard.execution import lookup_table, materialize, spread, task_count
 from trainyard.functions.arrays import dot
-from trainyard.functions.core import ColumnOrName, as_column, computed_once
+from trainyard.functions.core import computed_once
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.operators.vocabulary import build_vocabulary, encode_words
 
@@ -53,7 +52,8 @@ def fit_word_vectors(
     task = SkipGram(corpus, key, words, window, min_count, words_per_block, seed)
     roles = task.vocabulary.select("word_id", F.explode(F.lit([False, True])).alias("is_context"))
     start = random_vectors(roles, dimensions, seed)
-    learned = descend(start, task.slopes, epochs if task.size else 0).where("NOT is_context")
+    slopes = partial(task.slopes, dimensions=dimensions)
+    learned = descend(start, slopes, epochs if task.size else 0).where("NOT is_context")
     return task.vocabulary.join(learned, "word_id").select("word", "n_occurrences", "vector")
 
 
@@ -92,11 +92,11 @@ class SkipGram:
             .fillna({"share": 0.0})
         )
 
-    def slopes(self, table: DataFrame, epoch: int) -> DataFrame:
+    def slopes(self, table: DataFrame, epoch: int, dimensions: int) -> DataFrame:
         """The ``slope`` for the ``vector`` of each ``word_id``, as a centre and as a context."""
         rows = table.select("word_id", "is_context", "vector").join(self.shares, "word_id")
         noise = Draws(self._seed, f"noise {epoch}", "word_id")
-        return _slopes(rows, self._tiles, self._blocks, noise)
+        return _slopes(rows, self._tiles, self._blocks, noise, dimensions)
 
 
 def random_vectors(rows: DataFrame, dimensions: int, seed: int) -> DataFrame:
@@ -120,10 +120,13 @@ def descend(
     return table
 
 
-def vector_sum(vector: str, weight: ColumnOrName | None = None) -> Column:
-    """The aggregate sum of equally long arrays, each times its positive ``weight`` if given."""
-    weights = None if weight is None else as_column(weight)
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weights))
+def vector_sum(vector: str, dimensions: int, weight: str = "1D") -> Column:
+    """The aggregate sum of arrays of one length, each times the SQL expression ``weight``.
+
+    Plain sums stay in generated code, where a vector aggregate would serialise an object per group.
+    """
+    sums = (f"sum(double({vector}[{axis}]) * ({weight}))" for axis in range(dimensions))
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _pair_weights(encoded: DataFrame, window: int) -> DataFrame:
@@ -143,7 +146,9 @@ def _tile(word_id: Column, context_id: Column, blocks: int) -> Column:
     return word_id % blocks * blocks + context_id % blocks
 
 
-def _slopes(table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws) -> DataFrame:
+def _slopes(
+    table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws, dimensions: int
+) -> DataFrame:
     """The ``slope`` of the log-likelihood of all pairs, for each row of ``table``."""
 
     def by_tile(df: DataFrame) -> GroupedData:
@@ -166,7 +171,7 @@ def _slopes(table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws) -> Da
         .cogroup(by_tile(tiles))
         .applyInArrow(_tile_slopes, "word_id int, is_context boolean, slope array<double>")
         .groupBy("word_id", "is_context")
-        .agg(vector_sum("slope").alias("slope"))
+        .agg(vector_sum("slope", dimensions).alias("slope"))
     )
 
 
