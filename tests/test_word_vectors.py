@@ -1,5 +1,8 @@
 """The sums that an epoch of word vector training is made of."""
 
+import numpy as np
+import pytest
+
 from tests.support import tuples
 from trainyard.models import word_vectors
 
@@ -9,3 +12,15 @@ def test_vectors_are_summed_without_an_object_per_group(spark):
     sums = rows.groupBy("word_id").agg(word_vectors.vector_sum("v", 2, "part / 2"))
     assert tuples(sums) == [(0, [2, 1]), (1, [5, 2])]
     assert "ObjectHashAggregate" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("pairs", [0, 3000])
+def test_pulls_by_matrix_products_equal_those_pair_by_pair(pairs):
+    dice = np.random.default_rng(0)
+    vectors, shares = dice.normal(size=(300, 50)), dice.random(pairs)
+    own, other = dice.zipf(1.5, pairs) % 300, dice.integers(300, size=pairs)
+    expected = np.zeros_like(vectors)
+    for row, partner, share in zip(own, vectors[other], shares):
+        expected[row] += share * partner * 5 / (5 + np.exp(vectors[row] @ partner))
+    found = word_vectors._pulls(vectors, own, other, shares)
+    np.testing.assert_allclose(found, expected, atol=1e-10)

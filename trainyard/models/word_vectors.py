@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from trainyard.operators.vocabulary import build_vocabulary, encode_words
 
 _TOO_RARE = -1
 _PAIRS_PER_TILE = 1_000_000
+# Chunks this much smaller than usual stay in the processor's cache.
+_CHUNK_DIVISOR = 32
 
 # Noise weighs five times as much as the corpus. Each epoch draws about so many words to be it.
 _NOISE_RATIO, _NOISE_WORDS = 5, 1000
@@ -185,24 +188,39 @@ def _tile_slopes(members: pa.Table, pairs: pa.Table) -> pa.Table:
         pairs[name].combine_chunks().flatten().to_numpy()
         for name in ("word_id", "context_id", "share")
     )
-    left = centres[np.searchsorted(ids[centres], word_ids)]
-    right = contexts[np.searchsorted(ids[contexts], context_ids)]
-
-    # Going axis by axis spares a copy of both vectors for every pair.
-    axes = np.ascontiguousarray(to_matrix(members["vector"]).T)
-    pull = pair_shares * (1 - _seems_real(sum(axis[left] * axis[right] for axis in axes)))
-    slopes = np.zeros_like(axes)
-    for axis, slope in zip(axes, slopes):
-        slope += np.bincount(left, pull * axis[right], len(ids))
-        slope += np.bincount(right, pull * axis[left], len(ids))
+    left = centres[pc.index_in(word_ids, pa.array(ids[centres])).to_numpy()]
+    right = contexts[pc.index_in(context_ids, pa.array(ids[contexts])).to_numpy()]
 
+    vectors = to_matrix(members["vector"])
+    slopes = _pulls(vectors, left, right, pair_shares) + _pulls(vectors, right, left, pair_shares)
     for own, others in ((centres, contexts), (contexts, centres)):
         drawn = others[noise[others] > 0]
-        for chunk in row_chunks(len(own), len(drawn)):
+        for chunk in row_chunks(len(own), _CHUNK_DIVISOR * len(drawn)):
             rows = own[chunk]
-            push = noise[drawn, None] * _seems_real(axes[:, drawn].T @ axes[:, rows])
-            slopes[:, rows] -= _NOISE_RATIO * shares[rows] * (axes[:, drawn] @ push)
-    return members.select(["word_id", "is_context"]).append_column("slope", from_matrix(slopes.T))
+            push = noise[drawn] * _seems_real(vectors[rows] @ vectors[drawn].T)
+            slopes[rows] -= _NOISE_RATIO * shares[rows, None] * (push @ vectors[drawn])
+    return members.select(["word_id", "is_context"]).append_column("slope", from_matrix(slopes))
+
+
+def _pulls(
+    vectors: np.ndarray, own: np.ndarray, other: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """How the pairs of rows ``own`` and ``other`` pull at the former.
+
+    Rows with equally many pairs share two matrix products, so each partner is fetched only once.
+    """
+    order = own.astype(np.min_scalar_type(len(vectors))).argsort(kind="stable")
+    other, shares, counts = other[order], shares[order], np.bincount(own, minlength=len(vectors))
+    starts, by_count, slopes = counts.cumsum() - counts, counts.argsort(), np.zeros_like(vectors)
+    sizes, firsts = np.unique(counts[by_count], return_index=True)
+    for size, alike in zip(sizes, np.split(by_count, firsts[1:])):
+        for chunk in row_chunks(len(alike), _CHUNK_DIVISOR * size * vectors.shape[1]):
+            rows = alike[chunk]
+            at = starts[rows, None] + np.arange(size)
+            partners = vectors.take(other[at], axis=0)
+            pull = shares[at] * (1 - _seems_real((partners @ vectors[rows, :, None])[..., 0]))
+            slopes[rows] = (pull[:, None] @ partners)[:, 0]
+    return slopes
 
 
 def _seems_real(scores: np.ndarray) -> np.ndarray:
