@@ -31,6 +31,9 @@ KERNELS = {
     "sobel_y": (-1, -2, -1, 0, 0, 0, 1, 2, 1),
 }
 
+# About so many arrays of the size of its pictures or its results are alive while a function runs.
+_WORKING_COPIES = 8
+
 # Takes pictures as (count, height, width, channels) and a seed for each; gives one row for each.
 StackFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -61,16 +64,23 @@ def map_pictures(function: StackFunction, element: str, seed: Column | None = No
     @F.arrow_udf(f"array<{element}>")
     def apply(shapes: pa.Array, pixels: pa.Array, seeds: pa.Array) -> pa.Array:
         kinds, kind_of_row = np.unique(to_matrix(shapes).astype(int), axis=0, return_inverse=True)
-        seeds, order, results = seeds.to_numpy().astype(np.uint64), [], []
-        for kind, shape in enumerate(kinds):
-            members = np.flatnonzero(kind_of_row == kind)
-            for chunk in row_chunks(len(members), shape.prod()):
-                rows = members[chunk]
-                stack = to_matrix(pixels.take(rows)).reshape(len(rows), *shape)
-                result = function(stack, seeds[rows]).reshape(len(rows), -1)
-                results.append(from_matrix(result.astype(dtype)))
-                order.append(rows)
-        return pa.concat_arrays(results).take(np.concatenate(order).argsort())
+        seeds = seeds.to_numpy().astype(np.uint64)
+
+        def results(rows: np.ndarray) -> np.ndarray:
+            stack = to_matrix(pixels.take(rows)).reshape(len(rows), *kinds[kind_of_row[rows[0]]])
+            return function(stack, seeds[rows]).reshape(len(rows), -1).astype(dtype, copy=False)
+
+        # One picture of each shape tells the length of its results, so all are written in place.
+        members = [np.flatnonzero(kind_of_row == kind) for kind in range(len(kinds))]
+        firsts = [results(rows[:1])[0] for rows in members]
+        bounds = np.append(0, np.array([len(first) for first in firsts])[kind_of_row].cumsum())
+        values = np.empty(bounds[-1], dtype)
+        for shape, rows, first in zip(kinds, members, firsts):
+            places, rest = np.arange(len(first)), rows[1:]
+            values[bounds[rows[0]] + places] = first
+            for chunk in row_chunks(len(rest), _WORKING_COPIES * max(shape.prod(), len(first))):
+                values[bounds[rest[chunk], None] + places] = results(rest[chunk])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
     shape = F.array("height", "width", "channels")
     return apply(shape, "pixels", F.lit(0) if seed is None else seed)
