@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -15,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.execution import spread
 from trainyard.functions.characters import WINDOW_LENGTH
 from trainyard.functions.core import bind
 from trainyard.functions.text import character_grams, join_texts, tokens, word_pairs
@@ -23,6 +25,8 @@ from trainyard.storage import exists
 
 _FOLDERS = {LogisticRegressionModel: "logistic", NaiveBayesModel: "naive_bayes"}
 _GRAM_LENGTH = 5
+# A term vector takes up to twelve bytes per character, so this is about 50 MB.
+_CHARACTERS_PER_TASK = 1 << 22
 
 
 def word_terms(*fields: str) -> Column:
@@ -46,6 +50,20 @@ def character_terms(*fields: str, window: int | None = WINDOW_LENGTH) -> Column:
     )
 
 
+def spread_texts(
+    df: DataFrame, *fields: str, characters_per_task: int = _CHARACTERS_PER_TASK
+) -> DataFrame:
+    """Deal texts out so that the term vectors of a partition stay small in a table of any size.
+
+    Spark sizes partitions by the compressed texts, which are many times smaller than their vectors.
+    """
+    characters = df.agg(F.sum(F.length(join_texts(" ", *fields)))).first()[0] or 0
+    if characters <= characters_per_task:
+        return spread(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * math.ceil(characters / characters_per_task / cores))
+
+
 def with_term_vector(df: DataFrame, terms: Column, buckets: int = 1 << 18) -> DataFrame:
     """Add the sparse vector that says which ``terms`` a text has, each hashed to a bucket.
 

@@ -17,7 +17,7 @@ from trainyard.functions.text import (
     normalize_text,
     tokens,
 )
-from trainyard.models.text import TextClassifier, character_terms, with_term_vector
+from trainyard.models.text import TextClassifier, character_terms, spread_texts, with_term_vector
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.ordering import shuffle_rows
 from trainyard.operators.profiles import describe_texts
@@ -85,7 +85,7 @@ def train_topic_classifier(
     """
     pages = ABSTRACTS.read(spark, abstracts).where(F.col("topic").between(1, len(TOPIC_NAMES)))
     terms = topic_terms("title", "description", by_characters=by_characters)
-    split = spread(holdout(pages, "page_id", test_share))
+    split = spread_texts(holdout(pages, "page_id", test_share), "title", "description")
     pages = materialize(with_term_vector(split, terms, _TERM_BUCKETS).drop("title", "description"))
     train = pages.where("split = 'train'").withColumn("label", zero_based("topic"))
     classifier = TextClassifier.fit_naive_bayes(train, len(TOPIC_NAMES))

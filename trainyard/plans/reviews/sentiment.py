@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from trainyard.execution import concurrently, materialize, spread
+from trainyard.execution import concurrently, materialize
 from trainyard.functions.labels import binarize
 from trainyard.functions.markup import html_title
 from trainyard.functions.text import labelled_line
-from trainyard.models.text import TextClassifier, character_terms, with_term_vector, word_terms
+from trainyard.models.text import (
+    TextClassifier,
+    character_terms,
+    spread_texts,
+    with_term_vector,
+    word_terms,
+)
 from trainyard.operators.metrics import accuracy_report
 from trainyard.operators.splits import holdout
 from trainyard.plans.reviews.dataset import polar_reviews
@@ -50,7 +56,7 @@ def score_page_titles(spark: SparkSession, pages: str, model: str) -> DataFrame:
 
 def _examples(reviews: DataFrame, terms: Column, test_share: float) -> DataFrame:
     split = holdout(polar_reviews(reviews), "review_id", test_share)
-    return materialize(with_term_vector(spread(split), terms))
+    return materialize(with_term_vector(spread_texts(split, *_FIELDS), terms))
 
 
 def _train_and_score(examples: DataFrame, output: str) -> DataFrame:
@@ -93,7 +99,7 @@ def review_word_sentiment_train(spark: SparkSession, data_dir: str) -> DataFrame
 
 def page_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of each web page's title, by a word classifier of all reviews."""
-    reviews = spread(polar_reviews(REVIEWS.table(spark, data_dir)))
+    reviews = spread_texts(polar_reviews(REVIEWS.table(spark, data_dir)), *_FIELDS)
     examples = with_term_vector(reviews, word_terms(*_FIELDS)).drop(*_FIELDS)
     classifier = TextClassifier.fit_logistic(materialize(examples))
     return _title_sentiment(WEB_PAGES.table(spark, data_dir), classifier)
