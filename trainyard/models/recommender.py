@@ -123,7 +123,7 @@ class RatingModel:
             .join(self.movies, "movie_id")
         )
         given = ["1D", *(f"double(movie_factors[{axis}])" for axis in range(rank))]
-        sums = vector_to_array(Summarizer.sum(_products(given, "(rating - movie_bias)")))
+        sums = _normal_equations(given, "(rating - movie_bias)")
         equations = pairs.groupBy("user_id").agg(sums.alias("sums"), F.count("*").alias("n_posted"))
         solution = _ridge_solution("sums", [bias_damping, *[penalty] * rank]).alias("solution")
         users = (
@@ -191,24 +191,31 @@ def _solved(
     """
     (other,) = set(_SIDES) - {side}
     given = [f"double({other}_factors[{axis}])" for axis in range(rank)]
-    means = vector_to_array(Summarizer.mean(_products(given, "rating")))
+    means = _normal_equations(given, "rating", averaged=True)
     equations = residuals.groupBy(f"{side}_id").agg(means.alias("means"))
     factors = _ridge_solution("means", [penalty] * rank).alias(f"{side}_factors")
     solved = equations.select(f"{side}_id", factors)
     return lookup_table(entities.drop(f"{side}_parts").join(solved, f"{side}_id"))
 
 
-def _products(given: Sequence[str], target: str) -> Column:
-    """One row's terms of the normal equations, with their right-hand side as the last column."""
-    products = ", ".join(f"{row} * {column}" for row in given for column in (*given, target))
-    return array_to_vector(F.expr(f"array({products})"))
+def _normal_equations(given: Sequence[str], target: str, averaged: bool = False) -> Column:
+    """The upper triangle of a group's normal equations, with the right-hand side as last column.
+
+    Plain sums stay in generated code, where a vector aggregate would serialise an object per group.
+    """
+    columns, divisor = (*given, target), " / count(*)" if averaged else ""
+    products = (f"{row} * {column}" for at, row in enumerate(given) for column in columns[at:])
+    return F.expr(f"array({', '.join(f'sum({product}){divisor}' for product in products)})")
 
 
 def _ridge_solution(equations: str, penalties: Sequence[float]) -> Column:
     @F.arrow_udf("array<float>")
     def solve(terms: pa.Array) -> pa.Array:
-        systems = to_matrix(terms).reshape(-1, len(penalties), len(penalties) + 1)
-        solutions = np.linalg.solve(systems[..., :-1] + np.diag(penalties), systems[..., -1:])
+        size = len(penalties)
+        rows, columns = np.triu_indices(size, m=size + 1)
+        systems = np.zeros((len(terms), size + 1, size + 1))
+        systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(terms)
+        solutions = np.linalg.solve(systems[:, :-1, :-1] + np.diag(penalties), systems[:, :-1, -1:])
         return from_matrix(solutions[..., 0].astype(np.float32))
 
     return solve(equations)
