@@ -25,7 +25,6 @@ from trainyard.batches import sum_over_partitions
 from trainyard.execution import lookup_table
 from trainyard.functions.draws import DEFAULT_SEED, Draws
 from trainyard.models.checkpoints import Checkpoint, CheckpointStore
-from trainyard.models.probe import log_softmax
 from trainyard.operators.masking import PAD_ID, Masking, mask_tokens
 from trainyard.operators.metrics import masked_loss
 
@@ -73,8 +72,7 @@ class MaskedLanguageModel:
             named = self._named(shared.value)
             for contexts, targets in self._examples(batches):
                 state = (named["embeddings"][contexts] * named["offset_weights"]).sum(axis=1)
-                stages = _stages(named, state, targets)
-                log_p = sum(scores[np.arange(len(state)), truth] for *_, truth, scores in stages)
+                log_p = sum(part for *_, part in _stages(named, state, targets))
                 yield pa.record_batch({"target": targets, "log_p": log_p})
 
         masked = self._masked(sequences, "evaluation")
@@ -164,34 +162,41 @@ def _add_slopes(
 ) -> float:
     """Add the gradient of some targets to ``slopes``, and return their summed loss."""
     rows, seen = np.arange(len(targets)), named["embeddings"][contexts]
-    state = (seen * named["offset_weights"]).sum(axis=1)
+    state = np.einsum("tod,od->td", seen, named["offset_weights"])
     loss, state_slope = 0.0, np.zeros_like(state)
-    for stage, given, truth, scores in _stages(named, state, targets):
-        loss -= float(scores[rows, truth].sum())
-        errors = np.exp(scores)
+    for stage, given, truth, errors, log_p in _stages(named, state, targets):
+        loss -= float(log_p.sum())
         errors[rows, truth] -= 1
         state_slope += errors @ named[f"to_{stage}"].T
         slopes[f"to_{stage}"] += state.T @ errors
         _add_rows(slopes[f"{stage}_bias"], given, errors)
     by_offset = state_slope[:, None] * named["offset_weights"]
     _add_rows(slopes["embeddings"], contexts.ravel(), by_offset.reshape(contexts.size, -1))
-    slopes["offset_weights"] += (state_slope[:, None] * seen).sum(axis=0)
+    slopes["offset_weights"] += np.einsum("td,tod->od", state_slope, seen)
     return loss
 
 
 def _stages(named: _Weights, state: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-    """For both steps of a prediction: its name, what is given, the truth, and log probabilities."""
+    """Per step of a prediction: name, what is given, truth, all chances, and the truth's log."""
     groups, places = np.divmod(targets, len(named["place_bias"]))
     for stage, given, truth in (("group", 0 * groups, groups), ("place", groups, places)):
-        scores = state @ named[f"to_{stage}"] + named[f"{stage}_bias"][given]
-        yield stage, given, truth, log_softmax(scores)
+        scores, bias = state @ named[f"to_{stage}"], named[f"{stage}_bias"]
+        scores += bias if len(bias) == 1 else bias[given]
+        scores -= scores.max(axis=1, keepdims=True)
+        of_truth = scores[np.arange(len(truth)), truth]
+        chances = np.exp(scores, out=scores)
+        totals = chances.sum(axis=1)
+        chances *= 1 / totals[:, None]
+        yield stage, given, truth, chances, of_truth - np.log(totals)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
     """Add each term to its row of ``table``, summing those for the same row."""
-    order = rows.argsort(kind="stable")
-    touched, starts = np.unique(rows[order], return_index=True)
-    table[touched] += np.add.reduceat(terms[order], starts)
+    if len(table) == 1:
+        table += terms.sum(axis=0)
+    else:
+        cells = rows.astype(np.intp)[:, None] * table.shape[1] + np.arange(table.shape[1])
+        np.add.at(table.reshape(-1), cells.ravel(), terms.ravel())
 
 
 def unigram_loss(positions: DataFrame, token: str, is_masked: str) -> DataFrame:
