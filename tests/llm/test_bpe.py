@@ -3,6 +3,8 @@
 import os
 import random
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +72,12 @@ def test_tokens_are_written_after_a_bounded_lookahead(ranks):
 
 
 def test_full_caches_forget_without_changing_any_id(ranks, expected_ids):
+    # Memory is counted per process, and other threads of this one are running queries.
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        alone.submit(encode_with_full_caches, ranks, expected_ids).result()
+
+
+def encode_with_full_caches(ranks, expected_ids):
     budget, pool_before = 1 << 17, pa.total_allocated_bytes()
     tight = BatchCodec(ranks, cache_bytes=budget)
     texts = [" ".join(prose(seed % 4, 2000)) for seed in range(6)]
