@@ -145,3 +145,13 @@ def trustworthiness(vectors: np.ndarray, layout: np.ndarray, k: int = 10) -> flo
     ranks = distance_matrix(vectors).argsort().argsort() + 1
     shown = np.take_along_axis(ranks, distance_matrix(layout).argsort()[:, :k], axis=1)
     return 1 - 2 * np.maximum(shown - k, 0).sum() / (count * k * (2 * count - 3 * k - 1))
+
+
+def shuffled_columns(df: DataFrame) -> list[str]:
+    """The columns of each shuffle that ``df`` is planned with, leaving out those behind a cache."""
+    nodes, found = [df._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            found.append(node.output().toString())
+    return found

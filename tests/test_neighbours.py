@@ -1,12 +1,14 @@
 """Neighbour joins and layouts on clustered data, where cells really are skipped."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from tests.support import distance_matrix, trustworthiness, tuples
+from tests.support import distance_matrix, shuffled_columns, trustworthiness, tuples
 from trainyard.batches import packed
 from trainyard.execution import local_frame
-from trainyard.operators import neighbours
+from trainyard.operators import neighbours, tsne
 from trainyard.operators.affinities import kernel_total
 from trainyard.operators.cells import Cells
 from trainyard.operators.tsne import Tsne, _Deal, tsne_layout
@@ -100,3 +102,34 @@ def test_the_size_of_the_teams_does_not_change_a_layout(spark):
         for n in (300, 40)
     )
     np.testing.assert_allclose(few, many, atol=1e-9)
+
+
+def test_pooled_points_change_their_block_but_keep_their_team(spark):
+    deal = _Deal.of(2000, Tsne(block_rows=20), cores=3)
+    points = spark.range(2000).selectExpr("id", "array(id * 7 % 2000) AS dst")
+    first, later = (
+        np.array(tuples(replace(deal, sweep=n).members(points).drop("dst"))) for n in (0, 1)
+    )
+    assert (first[:, 2] == later[:, 2]).all() and np.mean(first[:, 1] == later[:, 1]) < 0.2
+    assert len(np.unique(first[:, 1])) == len(np.unique(first[:, 1:], axis=0)) == deal.blocks
+    assert all(teams == [first[n * 7 % 2000, 2]] for n, teams in deal.addressed(points).collect())
+
+
+def test_the_sweeps_of_a_large_table_shuffle_no_edges(spark, monkeypatch):
+    sweep, shuffled = tsne._sweep, []
+
+    def watched(points, links, count, *settings):
+        moved = sweep(points, links, count, *settings)
+        if count == 1400:
+            shuffled.extend(shuffled_columns(moved))
+        return moved
+
+    monkeypatch.setattr(tsne, "_sweep", watched)
+    points = frame(spark, clusters(1400, 4))
+    few, many = (
+        tuples(tsne_layout(points, Tsne(5, sweeps=2, block_rows=20, team_rows=n)).points["x", "y"])
+        for n in (1400, 200)
+    )
+    assert len(shuffled) == 4 and not any("dst" in columns for columns in shuffled)
+    assert len(set(few)) == 1400
+    np.testing.assert_allclose(few, many, atol=1e-9)

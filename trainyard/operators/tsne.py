@@ -7,6 +7,9 @@ sweep, and repelled by its block, which stands for everyone (the random batch me
 Liu, 2020). Blocks move independently, so one shuffle pays for many steps. They travel in teams of
 bounded size: a point's edges go along as one row, and a team hears only once of each neighbour.
 
+A large table is first dealt into random pools, for good, and sweeps draw their blocks within the
+pools. A team is then made of whole pools, so the edges stay where they are and only positions move.
+
 A point's gains and its last move stay with it in the table. Each sweep starts from where that
 momentum would carry everyone, and sweeps end when the measured divergence has stopped falling.
 """
@@ -20,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, to_matrix
@@ -42,6 +45,8 @@ _HISTORY_SCHEMA = "n_points long, step int, divergence double"
 _SWEEP_DAMPING, _SWEEP_MOMENTUM = 0.7, 0.75
 # The divergence is measured on random blocks, so its fall is averaged over this many sweeps.
 _SWEEPS_COMPARED = 4
+# So many blocks make a pool. A table with fewer pools than this is dealt as a whole.
+_POOL_BLOCKS, _MIN_POOLS = 8, 8
 _STATE = ("x", "y", "move_x", "move_y", "gain_x", "gain_y")
 
 
@@ -78,29 +83,53 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class _Deal:
-    """How one ``sweep`` deals the points into ``blocks``, and those into ``teams``."""
+    """How one ``sweep`` deals the points into ``blocks``, and those into ``teams``.
+
+    With ``pools``, each pool has an equal share of the blocks, and stays in one team.
+    """
 
     seed: int
     blocks: int
     teams: int
     sweep: int = 0
+    pools: int = 0
+
+    @classmethod
+    def of(cls, count: int, settings: Tsne, cores: int) -> _Deal:
+        """The first deal of so many points."""
+        blocks = math.ceil(count / settings.block_rows)
+        teams = max(math.ceil(count / settings.team_rows), cores)
+        if blocks < _MIN_POOLS * _POOL_BLOCKS:
+            return cls(settings.seed, blocks, min(teams, blocks))
+        pools = math.ceil(blocks / _POOL_BLOCKS)
+        return cls(settings.seed, pools * _POOL_BLOCKS, min(teams, pools), pools=pools)
 
     def members(self, df: DataFrame) -> DataFrame:
         """Add the ``block`` and the ``team`` of each ``id``."""
-        block = self._draws.below(self.blocks)
-        return df.withColumns({"block": block, "team": self._team(block)})
+        block, bits = self._block_draws.below(self.blocks), self._team_draws.bits()
+        if self.pools:
+            block += F.pmod(bits, self.pools) - block % self.pools
+        return df.withColumns({"block": block, "team": self._team(bits)})
 
     def addressed(self, points: DataFrame) -> DataFrame:
         """Replace each point's neighbours ``dst`` by the ``teams`` that they are in."""
-        teams = F.transform(self._draws.bits_of_each("dst"), self._team)
+        teams = F.transform(self._team_draws.bits_of_each("dst"), self._team)
         return points.withColumn("teams", F.array_distinct(teams)).drop("dst")
 
+    def delivered(self, links: DataFrame) -> DataFrame:
+        """Each point's edges in the partition of its ``team``."""
+        return self.members(links).drop("block").repartitionById(self.teams, "team")
+
     @property
-    def _draws(self) -> Draws:
+    def _block_draws(self) -> Draws:
         return Draws(self.seed, f"blocks of sweep {self.sweep}", "id")
 
+    @property
+    def _team_draws(self) -> Draws:
+        return Draws(self.seed, "pools", "id") if self.pools else self._block_draws
+
     def _team(self, bits: Column) -> Column:
-        return (F.pmod(bits, self.blocks) % self.teams).cast("int")
+        return (F.pmod(bits, self.pools or self.blocks) % self.teams).cast("int")
 
 
 def tsne_layout(df: DataFrame, settings: Tsne, vector: str = "vector") -> Layout:
@@ -155,17 +184,23 @@ def _lay_out(nodes: DataFrame, count: int, settings: Tsne) -> Layout:
 
     spark, divergences = nodes.sparkSession, []
     links, points = concurrently(spark, affinities, lambda: _starting_points(nodes, settings.seed))
-    blocks = math.ceil(count / settings.block_rows)
-    teams = max(math.ceil(count / settings.team_rows), spark.sparkContext.defaultParallelism)
-    deal = _Deal(settings.seed, blocks, min(teams, blocks))
+    deal = _Deal.of(count, settings, spark.sparkContext.defaultParallelism)
     points = lookup_table(deal.addressed(points.join(links.drop("p"), "id")))
-    while len(divergences) < settings.sweeps and not _has_settled(divergences, settings.tolerance):
-        moved = _sweep(points, links, count, deal, settings)
-        deal = replace(deal, sweep=deal.sweep + 1)
-        # Checkpoints would inherit size estimates, which every sweep squares.
-        points = lookup_table(deal.addressed(moved))
-        # Not an ``Observation``: once a session has used one, MLlib cannot serialise its models.
-        divergences.append(points.agg(F.sum("cost")).first()[0])
+    resident = deal.delivered(links)
+    try:
+        if deal.pools:
+            # Unlike a checkpoint, a cache keeps its partitioning, once it has been filled.
+            resident.persist().count()
+        while deal.sweep < settings.sweeps and not _has_settled(divergences, settings.tolerance):
+            pulls = resident if deal.pools else deal.delivered(links)
+            moved = _sweep(points, pulls, count, deal, settings)
+            deal = replace(deal, sweep=deal.sweep + 1)
+            # Checkpoints would inherit size estimates, which every sweep squares.
+            points = lookup_table(deal.addressed(moved))
+            # Not an ``Observation``: after one, MLlib cannot serialise the session's models.
+            divergences.append(points.agg(F.sum("cost")).first()[0])
+    finally:
+        resident.unpersist()
     rows = [(count, n * settings.steps_per_sweep, cost) for n, cost in enumerate(divergences, 1)]
     history = local_frame(spark, rows, _HISTORY_SCHEMA)
     return Layout(points, history, len(rows) * settings.steps_per_sweep)
@@ -215,23 +250,22 @@ def _sweep(
         cost = np.bincount(sources, costs, len(block))
         return pa.table({"id": block["id"], **dict(zip(_STATE, state.T)), "cost": cost, "dst": dst})
 
-    def move_team(members: pa.Table, heard: pa.Table) -> pa.Table:
-        members = members.sort_by([("block", "ascending"), ("id", "ascending")])
-        heard = heard.sort_by("dst")
-        known = heard["dst"].to_numpy(), _positions(heard, "ahead_")
+    def move_team(pulls: pa.Table, heard: pa.Table) -> pa.Table:
+        pulls, heard = pulls.sort_by("id"), heard.sort_by("id")
+        owners = pulls["id"].to_numpy()
+        known = heard["id"].to_numpy(), _positions(heard, "ahead_")
+        members = heard.filter(heard["own"].is_valid()).flatten().sort_by("own.block")
+        members = members.rename_columns([n.removeprefix("own.") for n in members.column_names])
         _, *runs = np.unique(members["block"].to_numpy(), return_index=True, return_counts=True)
-        moved = []
-        for rows in map(members.slice, *runs):
-            block, pulls = rows.filter(rows["dst"].is_null()), rows.filter(rows["dst"].is_valid())
-            moved.append(move(block, pulls, *known))
-        return pa.concat_tables(moved)
-
-    def by_team(df: DataFrame) -> GroupedData:
-        return df.repartitionById(deal.teams, "team").groupBy("team")
+        return pa.concat_tables(
+            move(block, pulls.take(owners.searchsorted(block["id"].to_numpy())), *known)
+            for block in map(members.slice, *runs)
+        )
 
     ahead = [f"{axis} + {_SWEEP_MOMENTUM}D * move_{axis} AS ahead_{axis}" for axis in "xy"]
-    own = points.selectExpr("id", "x", "y", "gain_x", "gain_y", *ahead)
-    members = deal.members(own.unionByName(links, allowMissingColumns=True))
-    heard = points.selectExpr("id AS dst", *ahead, "explode(teams) AS team")
+    points = deal.members(points)
+    own = points.selectExpr("id", *ahead, "team", "struct(block, x, y, gain_x, gain_y) AS own")
+    others = points.selectExpr("id", *ahead, "explode(array_remove(teams, team)) AS team")
+    heard = own.unionByName(others, allowMissingColumns=True).repartitionById(deal.teams, "team")
     schema = f"id long, {' double, '.join(_STATE)} double, cost double, dst array<long>"
-    return by_team(members).cogroup(by_team(heard)).applyInArrow(move_team, schema)
+    return links.groupBy("team").cogroup(heard.groupBy("team")).applyInArrow(move_team, schema)
