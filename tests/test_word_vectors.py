@@ -1,9 +1,13 @@
 """The sums that an epoch of word vector training is made of."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import shuffled_columns, tuples
+from trainyard.execution import local_frame
 from trainyard.models import word_vectors
 
 
@@ -24,3 +28,37 @@ def test_pulls_by_matrix_products_equal_those_pair_by_pair(pairs):
         expected[row] += share * partner * 5 / (5 + np.exp(vectors[row] @ partner))
     found = word_vectors._pulls(vectors, own, other, shares)
     np.testing.assert_allclose(found, expected, atol=1e-10)
+
+
+@pytest.mark.parametrize("pairs", [0, 1, 50_000, 1_000_000])
+def test_pulls_of_frequent_words_by_whole_products_equal_those_of_rare_ones(pairs):
+    dice = np.random.default_rng(0)
+    left, right = np.unique(dice.zipf(1.3, (pairs, 2)) % 1500 + [0, 1500], axis=0).T
+    vectors, shares = dice.normal(size=(3000, 8)), dice.random(len(left))
+    ends = (left, right), (right, left)
+    expected = sum(word_vectors._pulls(vectors, *rows, shares) for rows in ends)
+    found = word_vectors._attraction(vectors, left, right, shares)
+    np.testing.assert_allclose(found, expected, atol=1e-10)
+
+
+def test_a_pair_is_counted_once_for_both_directions(spark):
+    ids, expected = [0, 1, 0, -1, 2, 2, 1], Counter()
+    for at, one in enumerate(ids):
+        for near, other in enumerate(ids):
+            if 0 < abs(at - near) <= 3 and min(one, other) >= 0:
+                expected[one, other] += 4 - abs(at - near)
+    counted = word_vectors._pair_weights(local_frame(spark, [(ids,)], "word_ids array<int>"), 3)
+    assert counted.count() == len({frozenset(pair) for pair in expected})
+    assert tuples(word_vectors._both_ways(counted)) == sorted((*k, n) for k, n in expected.items())
+
+
+def test_an_epoch_shuffles_no_pairs(spark):
+    corpus = spark.range(30).selectExpr("id", "split('one two three four five', ' ') AS words")
+    task = word_vectors.SkipGram(corpus, "id", F.col("words"), words_per_block=2)
+    roles = task.vocabulary.selectExpr("word_id", "explode(array(false, true)) AS is_context")
+    with task.resident_tiles():
+        slopes = task.slopes(word_vectors.random_vectors(roles, 4, seed=0), 0, dimensions=4)
+        shuffled = shuffled_columns(slopes)
+        assert len(shuffled) == 2 and not any("pairs" in columns for columns in shuffled)
+        assert slopes.count() == 10
+    assert not task._tiles.is_cached

@@ -82,7 +82,8 @@ class SubwordModel:
             )
 
         start = random_vectors(rows.union(contexts), spelling.dimensions, seed)
-        learned = descend(start, slopes, epochs if task.size else 0).where("NOT is_context")
+        with task.resident_tiles():
+            learned = descend(start, slopes, epochs if task.size else 0).where("NOT is_context")
         pieces = learned.selectExpr("word_id AS piece_id", "vector")
         return cls(task.vocabulary.select("word", "word_id"), pieces, spelling)
 

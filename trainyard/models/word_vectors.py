@@ -3,19 +3,19 @@
 The corpus is reduced to counts of word and context, and the vectors stay in a table, so no machine
 holds the vocabulary. Words are dealt into blocks; the counts between two blocks form a tile. Each
 epoch sends the vectors to their tiles, sums the tiles' gradients per word, and moves every word
-once. How the words are dealt changes nothing but rounding.
+once. The tiles themselves stay where they are. How the words are dealt changes only the rounding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.batches import from_matrix, row_chunks, to_matrix
@@ -29,6 +29,14 @@ _TOO_RARE = -1
 _PAIRS_PER_TILE = 1_000_000
 # Chunks this much smaller than usual stay in the processor's cache.
 _CHUNK_DIVISOR = 32
+# A word that is paired with this share of a tile's other side is multiplied with all of that side.
+_DENSE_SHARE = 0.04
+
+# The words of a pair are given by their places in their blocks.
+_PAIR = np.dtype([("centre", "i4"), ("context", "i4"), ("share", "f8")])
+# Slopes are summed in stripes of so many words, which are known by their first.
+_STRIPE_WORDS = 1024
+_STRIPE_SCHEMA = "first_id int, is_context boolean, word_ids binary, slopes binary"
 
 # Noise weighs five times as much as the corpus. Each epoch draws about so many words to be it.
 _NOISE_RATIO, _NOISE_WORDS = 5, 1000
@@ -56,7 +64,8 @@ def fit_word_vectors(
     roles = task.vocabulary.select("word_id", F.explode(F.lit([False, True])).alias("is_context"))
     start = random_vectors(roles, dimensions, seed)
     slopes = partial(task.slopes, dimensions=dimensions)
-    learned = descend(start, slopes, epochs if task.size else 0).where("NOT is_context")
+    with task.resident_tiles():
+        learned = descend(start, slopes, epochs if task.size else 0).where("NOT is_context")
     return task.vocabulary.join(learned, "word_id").select("word", "n_occurrences", "vector")
 
 
@@ -76,7 +85,7 @@ class SkipGram:
         vocabulary = lookup_table(build_vocabulary(corpus, words, min_count=min_count, first_id=0))
         self.vocabulary, self.size, self._seed = vocabulary, vocabulary.count(), seed
         encoded = encode_words(spread(corpus), key, words, vocabulary, _TOO_RARE)
-        pairs = lookup_table(_pair_weights(encoded, window))
+        pairs = _both_ways(lookup_table(_pair_weights(encoded, window)))
         count, total = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
         pairs = pairs.withColumn("share", F.col("weight") / total)
         self._blocks = blocks = max(
@@ -84,17 +93,23 @@ class SkipGram:
             math.ceil(math.sqrt(count / _PAIRS_PER_TILE)),
             math.isqrt(corpus.sparkSession.sparkContext.defaultParallelism),
         )
-        self._tiles = materialize(
-            pairs.groupBy(_tile(F.col("word_id"), F.col("context_id"), blocks).alias("tile"))
-            .agg(F.collect_list(F.struct("word_id", "context_id", "share")).alias("pairs"))
-            .select("tile", "pairs.word_id", "pairs.context_id", "pairs.share")
-        )
+        self._tiles = _by_tile(_packed(pairs, blocks), blocks)
         self.shares = lookup_table(
             vocabulary.select("word_id")
             .join(pairs.groupBy("word_id").agg(F.sum("share").alias("share")), "word_id", "left")
             .fillna({"share": 0.0})
         )
 
+    @contextmanager
+    def resident_tiles(self) -> Iterator[None]:
+        """Keep the tiles on the executors for a while, so that ``slopes`` shuffles only vectors."""
+        try:
+            # Unlike a checkpoint, a cache keeps its partitioning, once it has been filled.
+            self._tiles.persist().count()
+            yield
+        finally:
+            self._tiles.unpersist()
+
     def slopes(self, table: DataFrame, epoch: int, dimensions: int) -> DataFrame:
         """The ``slope`` for the ``vector`` of each ``word_id``, as a centre and as a context."""
         rows = table.select("word_id", "is_context", "vector").join(self.shares, "word_id")
@@ -133,31 +148,63 @@ def vector_sum(vector: str, dimensions: int, weight: str = "1D") -> Column:
 
 
 def _pair_weights(encoded: DataFrame, window: int) -> DataFrame:
-    """How often each ``context_id`` stands near each ``word_id``. Nearer places weigh more."""
-    both_ways = "inline(array(struct(one, other), struct(other AS one, one AS other)))"
+    """How often the ids ``low`` and ``high`` stand near each other. Nearer places weigh more."""
     return (
         encoded.selectExpr("word_ids", "posexplode_outer(word_ids) AS (at, one)")
         .selectExpr("one", f"posexplode(slice(word_ids, at + 2, {window})) AS (gap, other)")
         .where(f"one != {_TOO_RARE} AND other != {_TOO_RARE}")
-        .selectExpr("gap", f"{both_ways} AS (word_id, context_id)")
-        .groupBy("word_id", "context_id")
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .agg(F.sum(window - F.col("gap")).alias("weight"))
     )
 
 
-def _tile(word_id: Column, context_id: Column, blocks: int) -> Column:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``context_id`` for each ``word_id``."""
+    return pairs.selectExpr("*", "explode(sequence(0, int(low != high))) AS turned").selectExpr(
+        "if(turned = 1, high, low) AS word_id",
+        "if(turned = 1, low, high) AS context_id",
+        "if(low = high, 2, 1) * weight AS weight",
+    )
+
+
+def _tile[Ids: (Column, np.ndarray)](word_id: Ids, context_id: Ids, blocks: int) -> Ids:
     return word_id % blocks * blocks + context_id % blocks
 
 
+def _packed(pairs: DataFrame, blocks: int) -> DataFrame:
+    """The pairs as bytes, in a few rows per ``tile``."""
+
+    def parcels(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words, contexts, shares = map(np.asarray, pa.Table.from_batches(batches).columns)
+        records = np.rec.fromarrays([words // blocks, contexts // blocks, shares], _PAIR)
+        tiles = _tile(words, contexts, blocks)
+        order = tiles.argsort(kind="stable")
+        tiles, starts = np.unique(tiles[order], return_index=True)
+        contents = [part.tobytes() for part in np.split(records.take(order), starts)[1:]]
+        return pa.record_batch({"tile": tiles, "pairs": pa.array(contents, pa.binary())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= _PAIRS_PER_TILE:
+                yield parcels(held)
+                held, rows = [], 0
+        if held:
+            yield parcels(held)
+
+    return pairs.select("word_id", "context_id", "share").mapInArrow(pack, "tile int, pairs binary")
+
+
+def _by_tile(df: DataFrame, blocks: int) -> DataFrame:
+    return df.repartitionById(blocks**2, "tile")
+
+
 def _slopes(
     table: DataFrame, tiles: DataFrame, blocks: int, noise: Draws, dimensions: int
 ) -> DataFrame:
     """The ``slope`` of the log-likelihood of all pairs, for each row of ``table``."""
-
-    def by_tile(df: DataFrame) -> GroupedData:
-        tasks = min(task_count(df.sparkSession), 4 * blocks**2)
-        return df.repartition(tasks, "tile").groupBy("tile")
-
     # A noise word is weighted against its chance of being drawn, so the gradient has no bias.
     chance = F.least(F.lit(1.0), _NOISE_WORDS * F.col("share"))
     weight = F.when(noise.uniform() < chance, F.col("share") / chance).otherwise(0.0)
@@ -170,36 +217,91 @@ def _slopes(
         .drop("other_block")
     )
     return (
-        by_tile(sent)
-        .cogroup(by_tile(tiles))
-        .applyInArrow(_tile_slopes, "word_id int, is_context boolean, slope array<double>")
-        .groupBy("word_id", "is_context")
-        .agg(vector_sum("slope", dimensions).alias("slope"))
+        _by_tile(sent, blocks)
+        .groupBy("tile")
+        .cogroup(tiles.groupBy("tile"))
+        .applyInArrow(lambda members, pairs: _tile_slopes(members, pairs, blocks), _STRIPE_SCHEMA)
+        .groupBy("first_id", "is_context")
+        .applyInArrow(_stripe_sum, "word_id int, is_context boolean, slope array<double>")
     )
 
 
-def _tile_slopes(members: pa.Table, pairs: pa.Table) -> pa.Table:
-    """One tile's part of the slopes: its pairs attract, and its noise words repel."""
+def _tile_slopes(members: pa.Table, parcels: pa.Table, blocks: int) -> pa.Table:
+    """One tile's part of the slopes, in stripes: its pairs attract, and its noise words repel."""
     members = members.sort_by("word_id")
     ids, shares, noise = (members[name].to_numpy() for name in ("word_id", "share", "noise"))
     is_context = members["is_context"].to_numpy()
     centres, contexts = np.flatnonzero(~is_context), np.flatnonzero(is_context)
-    word_ids, context_ids, pair_shares = (
-        pairs[name].combine_chunks().flatten().to_numpy()
-        for name in ("word_id", "context_id", "share")
-    )
-    left = centres[pc.index_in(word_ids, pa.array(ids[centres])).to_numpy()]
-    right = contexts[pc.index_in(context_ids, pa.array(ids[contexts])).to_numpy()]
+    pairs = np.frombuffer(b"".join(part.as_buffer() for part in parcels["pairs"]), _PAIR)
+    row_at = np.zeros((2, ids[-1] // blocks + 1), np.int32)
+    row_at[is_context.astype(int), ids // blocks] = np.arange(len(ids))
+    left, right = row_at[0].take(pairs["centre"]), row_at[1].take(pairs["context"])
 
     vectors = to_matrix(members["vector"])
-    slopes = _pulls(vectors, left, right, pair_shares) + _pulls(vectors, right, left, pair_shares)
+    slopes = _attraction(vectors, left, right, pairs["share"].copy())
     for own, others in ((centres, contexts), (contexts, centres)):
         drawn = others[noise[others] > 0]
         for chunk in row_chunks(len(own), _CHUNK_DIVISOR * len(drawn)):
             rows = own[chunk]
             push = noise[drawn] * _seems_real(vectors[rows] @ vectors[drawn].T)
             slopes[rows] -= _NOISE_RATIO * shares[rows, None] * (push @ vectors[drawn])
-    return members.select(["word_id", "is_context"]).append_column("slope", from_matrix(slopes))
+    stripes = [
+        side[start : start + _STRIPE_WORDS]
+        for side in (centres, contexts)
+        for start in range(0, len(side), _STRIPE_WORDS)
+    ]
+    firsts = [rows[0] for rows in stripes]
+    contents = ([values[rows].tobytes() for rows in stripes] for values in (ids, slopes))
+    names = ["first_id", "is_context", "word_ids", "slopes"]
+    return pa.table([ids[firsts], is_context[firsts], *contents], names=names)
+
+
+def _stripe_sum(parts: pa.Table) -> pa.Table:
+    """The ``slope`` of each word of a stripe, over all its tiles."""
+    ids = np.frombuffer(parts["word_ids"][0].as_py(), np.int32)
+    total = sum(np.frombuffer(part.as_py()) for part in parts["slopes"]).reshape(len(ids), -1)
+    is_context = pa.repeat(parts["is_context"][0], len(ids))
+    return pa.table({"word_id": ids, "is_context": is_context, "slope": from_matrix(total)})
+
+
+def _attraction(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """How the distinct pairs of rows ``left`` and ``right`` pull at both.
+
+    Most pairs hold a frequent word, whose partners are too many to be worth fetching one by one.
+    """
+    slopes = np.zeros_like(vectors)
+    for _ in range(2):
+        is_frequent = np.bincount(left) >= _DENSE_SHARE * np.count_nonzero(np.bincount(right))
+        dense = is_frequent.take(left)
+        slopes += _dense_pulls(vectors, left[dense], right[dense], shares[dense])
+        left, right, shares = right[~dense], left[~dense], shares[~dense]
+    return slopes + _pulls(vectors, left, right, shares) + _pulls(vectors, right, left, shares)
+
+
+def _dense_pulls(
+    vectors: np.ndarray, own: np.ndarray, other: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """How distinct pairs pull at both ends, from the products of all ``own`` and ``other`` rows."""
+    order = own.astype(np.min_scalar_type(len(vectors))).argsort(kind="stable")
+    is_row, is_column = np.bincount(own) > 0, np.bincount(other) > 0
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
+    cells = (is_row.cumsum() - 1).take(own) * len(columns) + (is_column.cumsum() - 1).take(other)
+    own, cells, shares = own.take(order), cells.take(order), shares.take(order)
+    slopes, partners = np.zeros_like(vectors), vectors[columns]
+    pulled = np.zeros_like(partners)
+    for chunk in row_chunks(len(rows), 2 * len(columns)):
+        some = rows[chunk]
+        run = slice(*own.searchsorted(np.array([some[0], some[-1] + 1], own.dtype)))
+        grid, at = vectors[some] @ partners.T, cells[run] - chunk.start * len(columns)
+        pull = shares[run] * (1 - _seems_real(grid.take(at)))
+        grid.fill(0)
+        grid.put(at, pull)
+        slopes[some] = grid @ partners
+        pulled += grid.T @ vectors[some]
+    slopes[columns] += pulled
+    return slopes
 
 
 def _pulls(
